@@ -7,7 +7,8 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import column, exact
+from ledgerloom.functions.columns import column
+from ledgerloom.functions.money import exact
 from ledgerloom.functions.text import or_text
 
 LANGUAGES = ("tr", "en")

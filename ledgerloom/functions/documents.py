@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import evaluated_once
+
 ANY_OBJECT = "struct<>"
 
 
@@ -21,11 +23,10 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The text is parsed as the first item of a list whose second item is the text's own hash. That item is found in
-    # second place only if nothing follows the value. Going through a generator keeps the optimizer from repeating
-    # the parse in every filter on the result.
-    parsed = f"explode(array(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))))"
-    whole = f"CASE WHEN try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({text}) THEN parsed END"
-    return rows.withColumn("parsed", F.expr(parsed)).withColumn("document", F.expr(whole)).drop("parsed")
+    # second place only if nothing follows the value.
+    parsed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    whole = F.expr(f"CASE WHEN try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({text}) THEN parsed END")
+    return rows.withColumn("parsed", evaluated_once(parsed)).withColumn("document", whole).drop("parsed")
 
 
 def value_at(path: str, data_type: str) -> Column:

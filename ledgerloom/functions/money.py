@@ -7,11 +7,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
-
+from ledgerloom.functions.columns import column
 
-def column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+MONEY = "decimal(18,2)"
 
 
 def exact(number: float) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import MONEY, column
+from ledgerloom.functions.columns import column
+from ledgerloom.functions.money import MONEY
 
 UNKNOWN = "Unknown"
 

@@ -11,47 +11,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import given
 from ledgerloom.functions.text import counterparty, or_text
+from ledgerloom.operators.scope import Scope
+from ledgerloom.session import materialize
 
 ANY_LINE = 0
 """The context that every line falls into."""
 
+SETTLED = 0.98
+"""A chart account that predicts the reporting account this reliably needs no narrower rules."""
 
-def _chart_name_context() -> Column:
+
+def _chart_name() -> Column:
     return F.xxhash64(F.lit("chart name"), or_text("coa_name"))
 
 
-def _with_contexts(lines: DataFrame) -> DataFrame:
-    """One row per line and ``context``. Nothing here may look at the line's reporting account."""
-    chart, own_chart, words = F.col("chart"), F.col("own_chart"), F.col("words")
+def _chart_account() -> Column:
+    return F.xxhash64(or_text("coa_code"), or_text("coa_name"))
+
+
+def _broad_contexts() -> Column:
+    return F.array(F.lit(ANY_LINE), _chart_name(), _chart_account())
+
+
+def _narrow_contexts() -> Column:
+    """Contexts within a chart account: the company's use of it, by counterparty and by size, and single words."""
+    own_chart = F.xxhash64(_chart_account(), "company_id")
     magnitude = F.floor(F.signum("amount") * F.log1p(F.abs("amount")))
-    fixed = F.array(
-        F.lit(ANY_LINE),
-        _chart_name_context(),
-        chart,
-        own_chart,
-        F.xxhash64(own_chart, F.lit("counterparty"), words),
-        F.xxhash64(own_chart, F.lit("magnitude"), magnitude),
-    )
-    chart_account = F.xxhash64(or_text("coa_code"), or_text("coa_name"))
-    described = lines.withColumns(
-        {
-            "chart": chart_account,
-            "own_chart": F.xxhash64(chart_account, "company_id"),
-            # Only longer runs of letters count, which leaves out the invoice numbers that make each text unique.
-            "words": F.regexp_extract_all(or_text(counterparty()), F.lit(r"\p{L}{3,}"), 0),
-        }
-    )
-    by_word = F.transform(F.array_distinct(words), lambda word: F.xxhash64(chart, F.lit("word"), word))
-    return described.withColumn("context", F.explode(F.concat(fixed, by_word)))
 
+    def contexts(words: Column) -> Column:
+        own = F.array(own_chart, F.xxhash64(own_chart, F.lit("party"), words), F.xxhash64(own_chart, magnitude))
+        return F.concat(own, F.transform(F.array_distinct(words), lambda word: F.xxhash64(word, _chart_account())))
 
-def train(labelled: DataFrame) -> DataFrame:
-    """The rules: for each context its commonest ``account_name``, with a ``confidence`` that discounts thin evidence."""
+    # Only longer runs of letters count, which leaves out the invoice numbers that make each text unique.
+    return given(F.regexp_extract_all(or_text(counterparty()), F.lit(r"\p{L}{3,}"), 0), contexts)
+
+
+def _rules(counted: DataFrame, contexts: Column) -> DataFrame:
     return (
-        _with_contexts(labelled)
+        counted.withColumn("context", F.explode(contexts))
         .groupBy("context", "account_name")
-        .agg(F.count("*").alias("lines"))
+        .agg(F.sum("lines").alias("lines"))
         .groupBy("context")
         .agg(
             F.expr("min_by(account_name, struct(-lines, account_name)) AS account_name"),
@@ -61,6 +62,15 @@ def train(labelled: DataFrame) -> DataFrame:
     )
 
 
+def train(labelled: DataFrame) -> DataFrame:
+    """The rules: for each context its commonest ``account_name``, with a ``confidence`` that discounts thin evidence."""
+    charts = labelled.groupBy("coa_code", "coa_name", "account_name").agg(F.count("*").alias("lines"))
+    broad = materialize(_rules(charts, _broad_contexts()), "broad-account-rules")
+    unsettled = Scope(broad.where(F.col("confidence") < SETTLED).selectExpr("context AS chart_account"))
+    doubtful = unsettled.keep(labelled.withColumns({"chart_account": _chart_account(), "lines": F.lit(1)}))
+    return broad.union(_rules(doubtful, _narrow_contexts()))
+
+
 def _overall(rules: DataFrame, column: str) -> Column:
     return rules.where(F.col("context") == ANY_LINE).select(column).scalar()
 
@@ -72,10 +82,11 @@ def suggest(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """
     candidates = rules.selectExpr("context", "account_name AS candidate", "confidence")
     # The context that all lines share is not joined on; its one rule is the default.
-    matched = _with_contexts(lines).where(F.col("context") != ANY_LINE).join(candidates, "context", "left")
+    contexts = lines.withColumn("context", F.explode(F.concat(_broad_contexts(), _narrow_contexts())))
+    matched = contexts.where(F.col("context") != ANY_LINE).join(candidates, "context", "left")
     best = matched.groupBy("line_id", "account_name").agg(
         F.expr("max(struct(confidence, candidate)) AS best"),
-        F.max(F.when(F.col("context") == _chart_name_context(), F.col("candidate"))).alias("lookup_account"),
+        F.max(F.when(F.col("context") == _chart_name(), F.col("candidate"))).alias("lookup_account"),
     )
     return best.select(
         *("line_id", "account_name"),

@@ -18,13 +18,13 @@ SEED = 20
 def expense_mixes(kpis: DataFrame, expense_metrics: list[str]) -> DataFrame:
     """Each spending company's ``expense_total`` and its ``mix``: the share of each of ``expense_metrics`` in it."""
     size = F.abs("value")
-    sums = [F.zeroifnull(F.sum(F.when(F.col("metric_name") == name, size))) for name in expense_metrics]
+    spent = [F.zeroifnull(F.sum(F.when(F.col("metric_name") == name, size))) for name in expense_metrics]
+    mix = F.array(*(ratio(part, F.sum(size)) for part in spent)).cast("array<double>")
     return (
         kpis.where(F.col("metric_name").isin(expense_metrics))
         .groupBy("company_id")
-        .agg(total(size).alias("expense_total"), F.array(*sums).cast("array<double>").alias("sums"))
+        .agg(total(size).alias("expense_total"), mix.alias("mix"))
         .where("expense_total > 0")
-        .selectExpr("company_id", "expense_total", "transform(sums, spent -> spent / expense_total) AS mix")
     )
 
 
@@ -35,17 +35,19 @@ def peer_groups(mixes: DataFrame, groups: int = 6) -> tuple[DataFrame, DataFrame
     ``distance`` from the group's mean.
     """
     mixes = materialize(mixes, "expense-mixes")
-    companies, width = mixes.selectExpr("count(*)", "coalesce(max(size(mix)), 0)").first()
-    if companies:
-        # The starting centres are drawn per partition, so the layout is made to depend on the data alone.
-        laid_out = mixes.repartition(companies // COMPANIES_PER_TASK + 1, "company_id").sortWithinPartitions("company_id")
-        points = laid_out.withColumn("features", array_to_vector("mix"))
-        model = KMeans(k=groups, seed=SEED, predictionCol="cluster").fit(points)
+    companies, distinct, width = mixes.selectExpr("count(*)", "count(DISTINCT mix)", "max(size(mix))").first()
+    groups = min(groups, distinct)
+    if groups > 1:
+        # The starting centres are drawn per partition, so the layout is made to depend on the data alone. With as many
+        # drawing steps as groups, enough different ones are found even where most companies are alike.
+        laid_out = mixes.repartition(companies // COMPANIES_PER_TASK + 1, "company_id")
+        points = laid_out.sortWithinPartitions("company_id").withColumn("features", array_to_vector("mix"))
+        model = KMeans(k=groups, initSteps=groups, seed=SEED, predictionCol="cluster").fit(points)
         clustered = model.transform(points).drop("features")
     else:
         clustered = mixes.withColumn("cluster", F.lit(0))
 
-    mean_mix = F.array(*(F.avg(F.col("mix")[index]) for index in range(width))).cast("array<double>")
+    mean_mix = F.array(*(F.avg(F.col("mix")[index]) for index in range(width or 0))).cast("array<double>")
     clusters = clustered.groupBy("cluster").agg(
         F.count("*").alias("group_size"), F.min("company_id").alias("first_member"), mean_mix.alias("mean_mix")
     )

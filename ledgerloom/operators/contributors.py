@@ -1,8 +1,7 @@
 """Tracing a KPI to the counterparties and postings behind it.
 
-Every step that sees ledger lines is an aggregation or a top-k, both of which Spark starts inside the scan tasks. The
-join that picks the KPIs of interest comes last, when a KPI has at most a few rows left. That way the busiest month
-of the largest company never has to pass through one task.
+Every step that sees ledger lines or labels is an aggregation or a top-k, both of which Spark begins before it
+shuffles. So the busiest month of the largest company never has to pass through one task.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import MONEY, exact, or_zero, ratio, total
 from ledgerloom.functions.text import counterparty_label
 from ledgerloom.operators.ranking import ranked
+from ledgerloom.operators.scope import Scope
 from ledgerloom.tables import ANOMALY_CONTRIBUTORS, KPI_KEY, POSTING_COLUMNS, SERIES_KEY
 
 EVIDENCE_LIMIT = 10
@@ -32,14 +32,6 @@ class ContributorRule:
             raise ValueError("top_n must be at least 1, and coverage above 0 and at most 1")
 
 
-def for_kpis(rows: DataFrame, kpis: DataFrame) -> DataFrame:
-    """The rows that belong to one of ``kpis``, which must hold each KPI once.
-
-    It is an inner join on purpose: the optimizer would push a semi join below a top-k and shuffle all its input.
-    """
-    return rows.join(kpis.select(*KPI_KEY), KPI_KEY)
-
-
 def label_totals(tagged: DataFrame) -> DataFrame:
     """The signed ``amount`` and ``line_count`` of each counterparty label within each KPI."""
     return tagged.groupBy(*KPI_KEY, counterparty_label().alias("label")).agg(
@@ -83,18 +75,20 @@ def largest_postings(tagged: DataFrame, limit: int = EVIDENCE_LIMIT) -> DataFram
     return largest.selectExpr(*KPI_KEY, "evidence_rank", "line_id", *POSTING_COLUMNS)
 
 
-def largest_movers(totals: DataFrame, anomalies: DataFrame, limit: int = 5) -> DataFrame:
+def largest_movers(tagged: DataFrame, anomalies: DataFrame, limit: int = 5) -> DataFrame:
     """The labels whose amounts moved most between each anomaly and the previous KPI of its series.
 
     Lost and new counterparties count, with 0 on the side where they are absent.
     """
     sides = anomalies.selectExpr(
-        *KPI_KEY, "curr_value - prev_value AS change", "explode(array(month, prev_month)) AS source_month"
+        *SERIES_KEY, "month AS target", "curr_value - prev_value AS change", "explode(array(month, prev_month)) AS month"
     )
-    is_current = F.col("source_month") == F.col("month")
+    is_current = F.col("source") == F.col("month")
     compared = (
-        totals.withColumnRenamed("month", "source_month")
-        .join(sides, [*SERIES_KEY, "source_month"])
+        label_totals(Scope(sides.select(*KPI_KEY)).prune(tagged))
+        .join(sides, KPI_KEY)
+        .withColumnRenamed("month", "source")
+        .withColumnRenamed("target", "month")
         .groupBy(*KPI_KEY, "change", "label")
         .agg(
             or_zero(F.max(F.when(~is_current, F.col("amount")))).alias("prev_amount"),

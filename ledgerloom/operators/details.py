@@ -1,7 +1,7 @@
 """An anomaly together with its contributors, evidence and explanations, shaped for a reader or for a model.
 
 Each child table is reduced to one row per KPI before it is joined, so no join multiplies rows, and Spark skips a
-child altogether when none of its columns is used. The children may hold KPIs that are no anomalies.
+child altogether when none of its columns is used.
 """
 
 from __future__ import annotations
@@ -49,9 +49,8 @@ def anomaly_payloads(
 ) -> DataFrame:
     """Add what a model needs to explain each anomaly: ``company``, ``anomaly``, ``contributors``, ``evidence_sample``."""
     posting = F.expr("struct(tx_date AS date, description, customer_name AS customer, amount)")
-    sample = evidence.where(F.col("evidence_rank") <= PAYLOAD_EVIDENCE_LIMIT)
     nested = _with_contributors(with_company(anomalies, companies), contributors)
-    return _with_list(nested, sample, "evidence_sample", "evidence_rank", posting).withColumns(
+    return _with_list(nested, evidence, "evidence_sample", "evidence_rank", posting).withColumns(
         {
             "company": F.expr("struct(company_name AS name, business_model)"),
             "anomaly": F.struct(

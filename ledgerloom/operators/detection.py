@@ -13,6 +13,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import evaluated_once
 from ledgerloom.functions.dates import month_number
 from ledgerloom.functions.money import exact, total
 from ledgerloom.tables import ANOMALIES, SERIES_KEY
@@ -108,11 +109,12 @@ def _first_reason(yoy: Column, rolling: Column, zscore: Column) -> Column:
     )
 
 
-def detection_reason(thresholds: Thresholds) -> Column:
+def _detection_reason(thresholds: Thresholds) -> Column:
     """Why a row of ``with_signals`` is an anomaly, or null. The change from the previous month never triggers."""
-    return _first_reason(
+    reason = _first_reason(
         _fires("yoy", thresholds.yoy), _fires("rolling", thresholds.rolling), _fires("zscore", thresholds.zscore)
     )
+    return evaluated_once(reason)
 
 
 def with_reason(
@@ -123,14 +125,14 @@ def with_reason(
     series: Sequence[str] = tuple(SERIES_KEY),
 ) -> DataFrame:
     """Keep all rows and add only the reason, so that several versions of a KPI can be judged side by side."""
-    return with_signals(kpis, value, series).select(*kpis.columns, detection_reason(thresholds).alias(name))
+    return with_signals(kpis, value, series).select(*kpis.columns, _detection_reason(thresholds).alias(name))
 
 
 def detect_anomalies(kpis: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The flagged KPIs with their signals, reason and severity. Pass whole series, and filter months afterwards."""
     return (
         with_signals(kpis)
-        .withColumn("detection_reason", detection_reason(thresholds))
+        .withColumn("detection_reason", _detection_reason(thresholds))
         .where("detection_reason IS NOT NULL")
         .withColumnsRenamed({"value": "curr_value", "mom_pct": "pct_change"})
         .selectExpr(*ANOMALIES.columns)

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 LANES = 4096
 
 
-def highest(rows: DataFrame, id_column: str) -> Column:
-    """The greatest id in use, or 0, as a scalar subquery."""
-    return rows.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()
-
-
-def assign_ids(rows: DataFrame, name: str, key: list[str], after: Column, count: Column | None = None) -> DataFrame:
+def assign_ids(rows: DataFrame, name: str, key: list[str], after: int, count: Column | None = None) -> DataFrame:
     """Add the column ``name`` with a distinct id above ``after`` for each row.
 
     Rows are hashed by their unique ``key`` into lanes, and each lane counts through its own residue class. The ids
@@ -23,8 +18,13 @@ def assign_ids(rows: DataFrame, name: str, key: list[str], after: Column, count:
     count = F.lit(1) if count is None else count
     laned = rows.withColumn("lane", F.pmod(F.xxhash64(*key), F.lit(LANES)))
     so_far = Window.partitionBy("lane").orderBy(*key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = laned.withColumn(name, (F.sum(count).over(so_far) - count) * LANES + F.col("lane") + 1)
-    return counted.withColumn(name, F.col(name) + after).drop("lane")
+    return laned.withColumn(name, (F.sum(count).over(so_far) - count) * LANES + F.col("lane") + (after + 1)).drop("lane")
+
+
+def fill_ids(rows: DataFrame, name: str, key: list[str], after: int) -> DataFrame:
+    """As ``assign_ids``, but rows that already have an id in the column ``name`` keep it."""
+    numbered = assign_ids(rows, "new_id", key, after, count=F.isnull(name).cast("int"))
+    return numbered.withColumn(name, F.coalesce(name, "new_id")).drop("new_id")
 
 
 def reserved_id(first_id: Column, index: Column) -> Column:

@@ -47,6 +47,15 @@ def describe_kpis(kpis: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def add_up(parts: DataFrame) -> DataFrame:
+    """Merge the rows of each KPI, which cover different lines, into one."""
+    return parts.groupBy(*KPI_KEY).agg(
+        total("value").alias("value"),
+        F.sum("line_count").alias("line_count"),
+        F.max("last_tx_date").alias("last_tx_date"),
+    )
+
+
 def total_kpis(kpis: DataFrame, members: Mapping[str, Sequence[str]]) -> DataFrame:
     """One KPI for each total and month in which one of its ``members`` has a row.
 
@@ -54,15 +63,7 @@ def total_kpis(kpis: DataFrame, members: Mapping[str, Sequence[str]]) -> DataFra
     to avoid that.
     """
     names = [F.when(F.col("metric_name").isin(list(metrics)), name) for name, metrics in members.items()]
-    return (
-        _one_row_per_name(kpis, names)
-        .groupBy(*KPI_KEY)
-        .agg(
-            total("value").alias("value"),
-            F.sum("line_count").alias("line_count"),
-            F.max("last_tx_date").alias("last_tx_date"),
-        )
-    )
+    return add_up(_one_row_per_name(kpis, names))
 
 
 def with_change(kpis: DataFrame) -> DataFrame:

@@ -39,19 +39,26 @@ def accepted_requests(requests: DataFrame, companies: DataFrame) -> DataFrame:
     return dated.join(company_names(companies), "company_id")
 
 
-def metrics_overview(kpis: DataFrame, anomalies: DataFrame, catalog: Catalog) -> DataFrame:
+def metrics_overview(judged: DataFrame, catalog: Catalog) -> DataFrame:
     """Each month's KPIs beside the previous calendar month's, formatted, with the anomalous ones marked.
 
-    A metric is listed if either month has it, so one that has stopped is seen once more.
+    ``judged`` holds KPIs with their ``detection_reason``. A metric is listed if either month has it, so one that has
+    stopped is seen once more.
     """
-    both_months = kpis.selectExpr(
-        *SERIES_KEY, "value", "posexplode(array(month, add_months(month, 1))) AS (months_back, month)"
+    in_order = f"OVER (PARTITION BY {', '.join(SERIES_KEY)} ORDER BY month)"
+    neighboured = judged.selectExpr(
+        "*",
+        f"if(add_months(lag(month) {in_order}, 1) = month, lag(value) {in_order}, NULL) AS value_before",
+        f"lead(month) {in_order} IS DISTINCT FROM add_months(month, 1) AS stops",
     )
-    paired = both_months.groupBy(*KPI_KEY).agg(
-        F.expr("max(if(months_back = 1, value, NULL)) AS previous"),
-        F.expr("max(if(months_back = 0, value, NULL)) AS current"),
+    paired = neighboured.selectExpr("*", "explode(if(stops, array(0, 1), array(0))) AS months_on").selectExpr(
+        *SERIES_KEY,
+        "add_months(month, months_on) AS month",
+        "if(months_on = 0, value_before, value) AS previous",
+        "if(months_on = 0, value, NULL) AS current",
+        "if(months_on = 0, detection_reason, NULL) AS detection_reason",
     )
-    return paired.join(anomalies.select(*KPI_KEY, "detection_reason"), KPI_KEY, "left").select(
+    return paired.select(
         *KPI_KEY,
         catalog.name_tr().alias("metric_name_tr"),
         F.nullifzero("previous").alias("prev_value"),

@@ -5,11 +5,10 @@ Each series is gathered into an array, which the calendar bounds, and folded ins
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import given
 from ledgerloom.functions.money import MONEY, cents
 from ledgerloom.operators.detection import ROLLING_ROWS, Thresholds, reaches_percent
 from ledgerloom.tables import KPI_KEY, SERIES_KEY
@@ -20,11 +19,6 @@ def _series(kpis: DataFrame) -> DataFrame:
     return kpis.groupBy(*SERIES_KEY).agg(F.sort_array(F.collect_list(point)).alias("points"))
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses; inside a fold Spark would otherwise repeat it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def clean_baseline_flags(kpis: DataFrame, threshold: float = Thresholds().rolling) -> DataFrame:
     """Apply the rolling rule with flagged rows left out of later baselines.
 
@@ -69,7 +63,7 @@ def _moments(points: Column) -> Column:
         return F.struct(origin.alias("origin"), mean.alias("mean"), deviation.alias("deviation"))
 
     offsets = F.aggregate(points, F.lit(0.0), lambda total, point: total + (point.cents - origin))
-    return _given(offsets / count, with_deviation)
+    return given(offsets / count, with_deviation)
 
 
 def peel_outliers(kpis: DataFrame, limit: float = 3) -> DataFrame:
@@ -100,9 +94,9 @@ def peel_outliers(kpis: DataFrame, limit: float = 3) -> DataFrame:
                     (F.size(outliers) == 0).alias("finished"),
                 )
 
-            return _given(F.filter(state.kept, is_outlier), without)
+            return given(F.filter(state.kept, is_outlier), without)
 
-        return F.when(state.finished, state).otherwise(_given(_moments(state.kept), split))
+        return F.when(state.finished, state).otherwise(given(_moments(state.kept), split))
 
     start = F.expr(f"struct(points AS kept, cast(array() AS array<{outlier_type}>) AS removed, false AS finished)")
     peeled = F.aggregate(

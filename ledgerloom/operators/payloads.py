@@ -114,7 +114,7 @@ def load_outcomes(items: DataFrame) -> DataFrame:
     )
 
 
-def new_ledger_lines(items: DataFrame, outcomes: DataFrame, after_line_id: Column) -> DataFrame:
+def new_ledger_lines(items: DataFrame, outcomes: DataFrame, after_line_id: int) -> DataFrame:
     """The items of the sound reports as ledger lines. Their ids are unused and ascend within each report."""
     loaded = outcomes.where("lines_added > 0")
     first_ids = assign_ids(loaded, "first_line_id", ["report_id"], after_line_id, count=F.col("lines_added"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import column
+from ledgerloom.functions.columns import column
 
 
 def most_severe_first() -> Column:

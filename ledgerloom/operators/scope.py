@@ -50,6 +50,7 @@ class Scope:
         """Finish what ``prune`` began: drop the rows that are outside a scope too large to have been applied."""
         on = on or self.keys.columns
         if self.size > MAX_BROADCAST_KEYS:
+            # An inner join on purpose: the optimizer would push a semi join below a top-k and shuffle all its input.
             return rows.join(self.keys.select(*on).distinct(), on)
         return rows
 

@@ -70,7 +70,8 @@ def heavy_counterparties(lines: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy("group")
         .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(label, {tracked}) AS sketch"))
     )
-    merged = partial.agg(
+    # Grouping by a constant keeps empty partitions out of the merge, which cannot handle a sketch of nothing.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("lines").alias("labelled_lines"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     return (

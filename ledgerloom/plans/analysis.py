@@ -16,6 +16,7 @@ from ledgerloom.operators.detection import Thresholds
 from ledgerloom.operators.distortions import newest_loaded_reports
 from ledgerloom.operators.month_views import metrics_overview
 from ledgerloom.operators.scope import Scope
+from ledgerloom.session import materialize
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.tables import COMPANY_KEY, KPI_KEY
 
@@ -44,10 +45,10 @@ def load_catalog(store: Warehouse | Transaction, settings: Settings = Settings()
 
 
 class Analysis:
-    """Results computed afresh from the ledger. Every attribute is a lazy DataFrame, built when first asked for.
+    """Results computed afresh from the ledger, each when it is first asked for.
 
-    A ``scope`` of companies, months or KPIs limits the results to those. Detection still sees the whole history of
-    the companies concerned. ``ledger`` replaces the stored ledger, for instance by an earlier state of it.
+    A ``scope`` of companies, or of companies and months, limits the results to those; detection still sees those
+    companies' whole history. ``ledger`` replaces the stored ledger, for instance by an earlier state of it.
     """
 
     def __init__(
@@ -68,13 +69,7 @@ class Analysis:
         """The same analysis, limited to ``scope`` instead."""
         return type(self)(self.store, self.settings, scope, self._ledger, self.catalog)
 
-    def _pruned(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
-        return self.scope.prune(rows, on) if self.scope else rows
-
-    def _settled(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
-        return self.scope.settle(rows, on) if self.scope else rows
-
-    def _kept(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
+    def _in_scope(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
         return self.scope.keep(rows, on) if self.scope else rows
 
     @cached_property
@@ -88,46 +83,63 @@ class Analysis:
 
     @cached_property
     def tagged(self) -> DataFrame:
-        """One row per line and metric. It covers the scope, and may hold more."""
-        return self._pruned(kpis.tag_lines(self.lines, self.catalog))
+        """One row per line and metric, before any scope."""
+        return kpis.tag_lines(self.lines, self.catalog)
 
     @cached_property
     def kpis(self) -> DataFrame:
         """The whole KPI history of the companies in scope."""
-        tagged = kpis.tag_lines(self._pruned(self.lines, COMPANY_KEY), self.catalog)
-        monthly = self._settled(kpis.monthly_kpis(tagged), COMPANY_KEY)
+        if self.scope:
+            tagged = kpis.tag_lines(self.scope.prune(self.lines, COMPANY_KEY), self.catalog)
+            monthly = self.scope.settle(kpis.monthly_kpis(tagged), COMPANY_KEY)
+        else:
+            monthly = kpis.monthly_kpis(self.tagged)
         if self.settings.with_totals:
             return monthly.unionByName(kpis.total_kpis(monthly, self.catalog.total_members()))
         return monthly
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        return self._kept(detection.detect_anomalies(self.kpis, self.settings.thresholds))
+        return self._in_scope(detection.detect_anomalies(self.kpis, self.settings.thresholds))
 
     @cached_property
-    def label_totals(self) -> DataFrame:
-        return contributors.label_totals(self.tagged)
+    def pinned_anomalies(self) -> DataFrame:
+        """``anomalies`` as a plain scan, for uses that read them more than once."""
+        return materialize(self.anomalies, "anomalies")
 
     @cached_property
-    def _kpi_contributors(self) -> DataFrame:
-        return contributors.leading_contributors(self.label_totals, self.settings.contributor_rule)
+    def anomalous(self) -> Scope:
+        """The keys of the anomalies."""
+        return Scope(self.pinned_anomalies.select(*KPI_KEY))
+
+    def contributors_of(self, anomalous: Scope) -> DataFrame:
+        totals = contributors.label_totals(anomalous.prune(self.tagged))
+        return anomalous.settle(contributors.leading_contributors(totals, self.settings.contributor_rule))
+
+    def evidence_of(self, anomalous: Scope, limit: int = contributors.EVIDENCE_LIMIT) -> DataFrame:
+        return anomalous.settle(contributors.largest_postings(anomalous.prune(self.tagged), limit))
 
     @cached_property
     def contributors(self) -> DataFrame:
-        return contributors.for_kpis(self._kpi_contributors, self.anomalies)
-
-    def payloads(self, anomalies: DataFrame) -> DataFrame:
-        """``anomalies``, which must lie in scope, with the records from which a model explains them."""
-        evidence = contributors.largest_postings(self.tagged, details.PAYLOAD_EVIDENCE_LIMIT)
-        companies = self.store.read(tables.COMPANIES)
-        return details.anomaly_payloads(anomalies, self._kpi_contributors, evidence, companies, self.catalog)
+        return self.contributors_of(self.anomalous)
+
+    def payloads(self, anomalies: DataFrame | None = None) -> DataFrame:
+        """All anomalies, or a plain scan of some of them, with the records from which a model explains them."""
+        anomalous = self.anomalous if anomalies is None else Scope(anomalies.select(*KPI_KEY))
+        return details.anomaly_payloads(
+            self.pinned_anomalies if anomalies is None else anomalies,
+            self.contributors_of(anomalous),
+            self.evidence_of(anomalous, details.PAYLOAD_EVIDENCE_LIMIT),
+            self.store.read(tables.COMPANIES),
+            self.catalog,
+        )
 
     @cached_property
     def details(self) -> DataFrame:
         return details.anomaly_details(
-            self.anomalies,
-            self._kpi_contributors,
-            contributors.largest_postings(self.tagged),
+            self.pinned_anomalies,
+            self.contributors,
+            self.evidence_of(self.anomalous),
             self.store.read(tables.ANOMALY_REGISTER),
             self.store.read(tables.ANOMALY_HIGHLIGHTS),
             self.catalog,
@@ -135,7 +147,8 @@ class Analysis:
 
     @cached_property
     def overview(self) -> DataFrame:
-        return self._kept(metrics_overview(self.kpis, self.anomalies, self.catalog))
+        judged = detection.with_reason(self.kpis.select(*KPI_KEY, "value"), self.settings.thresholds)
+        return self._in_scope(metrics_overview(judged, self.catalog))
 
 
 class StoredAnalysis(Analysis):
@@ -143,19 +156,26 @@ class StoredAnalysis(Analysis):
 
     @cached_property
     def kpis(self) -> DataFrame:
-        return self._kept(self.store.read(tables.MONTHLY_KPIS), COMPANY_KEY)
+        return self._in_scope(self.store.read(tables.MONTHLY_KPIS), COMPANY_KEY)
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        return self._kept(self.store.read(tables.ANOMALIES))
+        return self._in_scope(self.store.read(tables.ANOMALIES))
+
+    @property
+    def pinned_anomalies(self) -> DataFrame:
+        return self.anomalies
+
+    def contributors_of(self, anomalous: Scope) -> DataFrame:
+        return anomalous.keep(self.store.read(tables.ANOMALY_CONTRIBUTORS))
 
     @cached_property
     def contributors(self) -> DataFrame:
-        return self._kept(self.store.read(tables.ANOMALY_CONTRIBUTORS))
+        return self._in_scope(self.store.read(tables.ANOMALY_CONTRIBUTORS))
 
-    @property
-    def _kpi_contributors(self) -> DataFrame:
-        return self.contributors
+    @cached_property
+    def overview(self) -> DataFrame:
+        return self._in_scope(metrics_overview(kpis.with_verdicts(self.kpis, self.anomalies), self.catalog))
 
 
 def preview_metrics(store: Warehouse | Transaction, metrics: Sequence[Metric], settings: Settings = Settings()) -> DataFrame:

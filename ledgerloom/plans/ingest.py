@@ -17,7 +17,7 @@ from ledgerloom.operators.deliveries import (
     screen,
     with_already_stored,
 )
-from ledgerloom.operators.identifiers import assign_ids, highest
+from ledgerloom.operators.identifiers import assign_ids
 from ledgerloom.session import materialize
 from ledgerloom.sources.landing import read_landing_folder
 from ledgerloom.sources.services import Service
@@ -44,8 +44,8 @@ def screen_deliveries(tx: Transaction, deliveries: DataFrame) -> DataFrame:
 
 def with_report_ids(tx: Transaction, rows: DataFrame) -> DataFrame:
     """Add a new ``report_id`` per company and period, one that not even a line of a lost report points to."""
-    in_use = tx.read(tables.RAW_REPORTS).select("report_id").union(tx.read(tables.LEDGER_LINES).select("source_report_id"))
-    return assign_ids(rows, "report_id", PERIOD_KEY, highest(in_use, "report_id"))
+    highest = max(tx.highest(tables.RAW_REPORTS, "report_id"), tx.highest(tables.LEDGER_LINES, "source_report_id"))
+    return assign_ids(rows, "report_id", PERIOD_KEY, highest)
 
 
 def withdraw_reports(tx: Transaction, periods: DataFrame) -> None:
@@ -82,7 +82,7 @@ def fetch_reports(tx: Transaction, requests: DataFrame, source: Service, run_tim
     """
     requests = with_already_stored(requests.select(*PERIOD_KEY, "forced"), tx.read(tables.RAW_REPORTS))
     is_due = F.col("forced") | ~F.col("already_stored")
-    answers = source.ask(requests.where(is_due).select("company_id").distinct(), "company_id")
+    answers = source.ask(requests.where(is_due).selectExpr("company_id", "company_id AS asked").distinct(), "asked")
     answered = requests.where(is_due).join(answers.withColumnRenamed("body", "payload"), "company_id")
     answered = materialize(answered, "fetched-reports")
 
@@ -101,26 +101,32 @@ def fetch_reports(tx: Transaction, requests: DataFrame, source: Service, run_tim
     return everything.selectExpr(*PERIOD_KEY, "forced", f"{outcome} AS outcome", "payload", "error")
 
 
+def without_lines(tx: Transaction, reports: DataFrame) -> DataFrame:
+    """Those of ``reports`` that have no ledger line, whatever their status says."""
+    loaded = tx.read(tables.LEDGER_LINES).selectExpr("source_report_id AS report_id").distinct()
+    return reports.join(loaded, "report_id", "left_anti")
+
+
 def load_reports(tx: Transaction, reports: DataFrame, run_date: date) -> DataFrame:
-    """Turn those of the stored ``reports`` that have no lines yet into ledger lines.
+    """Turn ``reports``, which have no lines yet, into ledger lines, and store them with their new status.
 
     A report is loaded wholly and marked processed, or not at all and marked error, with its problems quarantined.
-    Lines and statuses are part of one commit, so no stop can leave one without the other. Returns the ``status``,
-    ``lines_added`` and ``amount_added`` of each report that was read.
+    Lines and statuses are part of one commit, so no stop can leave one without the other. Returns each report's
+    ``status``, ``lines_added`` and ``amount_added``.
     """
-    ledger = tx.read(tables.LEDGER_LINES)
-    unloaded = reports.join(ledger.selectExpr("source_report_id AS report_id").distinct(), "report_id", "left_anti")
-    items = materialize(payloads.check_items(unloaded, run_date), "report-items")
+    items = materialize(payloads.check_items(reports, run_date), "report-items")
     outcomes = payloads.load_outcomes(items)
-    tx.append(tables.LEDGER_LINES, payloads.new_ledger_lines(items, outcomes, highest(ledger, "line_id")))
+    last_line_id = tx.highest(tables.LEDGER_LINES, "line_id")
+    tx.append(tables.LEDGER_LINES, payloads.new_ledger_lines(items, outcomes, last_line_id))
     tx.upsert(tables.RAW_REPORTS, reports.drop("status").join(outcomes, "report_id"))
     tx.upsert(tables.REJECTED_ITEMS, payloads.item_problems(items), on=["report_id"])
     return outcomes
 
 
-def drain_pending(tx: Transaction, run_date: date) -> DataFrame:
-    """Load every pending report; see ``load_reports``."""
-    return load_reports(tx, tx.read(tables.RAW_REPORTS).where("status = 'pending'"), run_date)
+def drain_pending(tx: Transaction, run_date: date, reports: DataFrame | None = None) -> DataFrame:
+    """Load the pending reports, of all stored ones or of ``reports``. One that already has lines is left alone."""
+    reports = tx.read(tables.RAW_REPORTS) if reports is None else reports
+    return load_reports(tx, without_lines(tx, reports.where("status = 'pending'")), run_date)
 
 
 def quarantine_problems(tx: Transaction, run_date: date) -> None:

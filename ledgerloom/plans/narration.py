@@ -14,7 +14,7 @@ from ledgerloom import tables
 from ledgerloom.operators import explanations, prompts, reports, triage
 from ledgerloom.operators.companies import with_company
 from ledgerloom.operators.details import executive_digest
-from ledgerloom.operators.identifiers import assign_ids, highest
+from ledgerloom.operators.identifiers import fill_ids
 from ledgerloom.operators.kpis import latest_months
 from ledgerloom.operators.ranking import most_severe_first, ranked
 from ledgerloom.operators.replies import DETECTION, EXECUTIVE, HIGHLIGHT, read_highlights
@@ -30,11 +30,9 @@ HIGHLIGHT_BATCH_SIZE = 200
 REPORT_FOLDER = "reports"
 
 
-def _with_highlight_ids(rows: DataFrame, highlights: DataFrame) -> DataFrame:
-    """Fill in ``highlight_id`` where it is null."""
-    is_new = F.col("highlight_id").isNull().cast("int")
-    numbered = assign_ids(rows, "new_id", tables.ANOMALY_HIGHLIGHTS.key, highest(highlights, "highlight_id"), is_new)
-    return numbered.withColumn("highlight_id", F.coalesce("highlight_id", "new_id"))
+def _upsert_highlights(tx: Transaction, highlights: DataFrame) -> None:
+    table = tables.ANOMALY_HIGHLIGHTS
+    tx.upsert(table, fill_ids(highlights, "highlight_id", table.key, tx.highest(table, "highlight_id")))
 
 
 def generate_highlights(
@@ -53,7 +51,7 @@ def generate_highlights(
     order = [most_severe_first(), "month", "metric_name"]
     queue = ranked(triage.lacking(analysis.anomalies, stored), "queue_rank", COMPANY_KEY, order, batch_size)
     queue = materialize(queue, "highlight-queue")
-    payloads = analysis.within(Scope(queue.select(*KPI_KEY))).payloads(queue)
+    payloads = analysis.payloads(queue)
     if model is None:
         explained = explanations.plain_highlights(payloads)
     else:
@@ -64,7 +62,7 @@ def generate_highlights(
     texts = explanations.texts_by_language(explained).withColumns(
         {"highlight_id": F.lit(None).cast("bigint"), "created_at": F.lit(run_time)}
     )
-    tx.upsert(tables.ANOMALY_HIGHLIGHTS, _with_highlight_ids(texts, stored))
+    _upsert_highlights(tx, texts)
     failed = explained.where("error IS NOT NULL").withColumn("failed_at", F.lit(run_time))
     tx.replace(tables.FAILED_HIGHLIGHTS, failed, scope=explained.select(*KPI_KEY))
 
@@ -88,7 +86,7 @@ def merge_highlight_replies(tx: Transaction, replies: DataFrame) -> DataFrame:
     tx.upsert(tables.UNMATCHED_REPLIES, unmatched.distinct())
     explained = read_highlights(replies.join(register, KPI_KEY, "left_semi"))
     merged = materialize(explanations.merge_replies(explained, stored), "merged-highlights")
-    tx.upsert(tables.ANOMALY_HIGHLIGHTS, _with_highlight_ids(merged.where("action != 'kept'"), stored))
+    _upsert_highlights(tx, merged.where("action != 'kept'"))
     return merged.drop("highlight_id")
 
 

@@ -9,13 +9,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.catalog import Catalog
 from ledgerloom.operators import contributors, triage
 from ledgerloom.operators.detection import detect_anomalies
-from ledgerloom.operators.identifiers import assign_ids, highest
+from ledgerloom.operators.identifiers import fill_ids
 from ledgerloom.operators.kpis import describe_kpis, tag_lines_and_accounts, total_kpis
 from ledgerloom.operators.scope import Scope
 from ledgerloom.plans.analysis import Analysis
@@ -36,27 +35,27 @@ def upsert_totals(tx: Transaction, catalog: Catalog) -> None:
 
 def register_anomalies(tx: Transaction, detected: DataFrame, run_time: datetime) -> None:
     """Put new detections into the register as open, and refresh the signals of known ones, keeping their verdicts."""
-    register = tx.read(tables.ANOMALY_REGISTER)
-    changed = triage.merge_detections(detected, register, run_time, how="left").where("differs")
-    is_new = F.col("stored_id").isNull().cast("int")
-    numbered = assign_ids(changed, "new_id", KPI_KEY, highest(register, "anomaly_id"), count=is_new)
-    tx.upsert(tables.ANOMALY_REGISTER, numbered.withColumn("anomaly_id", F.coalesce("stored_id", "new_id")))
+    register = tables.ANOMALY_REGISTER
+    changed = triage.merge_detections(detected, tx.read(register), run_time, how="left").where("differs")
+    changed = changed.withColumnRenamed("stored_id", "anomaly_id")
+    tx.upsert(register, fill_ids(changed, "anomaly_id", KPI_KEY, tx.highest(register, "anomaly_id")))
 
 
-def rebuild_results(tx: Transaction, analysis: Analysis, run_time: datetime, with_contributors: bool = True) -> None:
-    """Recompute and store the KPIs, anomalies and contributors of the companies in the scope of ``analysis``.
+def rebuild_results(
+    tx: Transaction, analysis: Analysis, run_time: datetime, with_contributors: bool = True, kpis: DataFrame | None = None
+) -> None:
+    """Store the KPIs of ``analysis`` with their anomalies and contributors, for the companies in its scope.
 
-    A back-dated posting moves the baselines of the year after it, so a company is always redone from its whole ledger
-    and its stored rows are replaced as a whole. Other companies' rows are not touched.
+    A back-dated posting moves the baselines of the year after it, so a company's stored rows are always replaced as a
+    whole. Other companies' rows are not touched. A caller who has a cheaper way to the same ``kpis`` can pass them.
     """
     companies = analysis.scope.keys if analysis.scope else None
-    tx.replace(tables.MONTHLY_KPIS, describe_kpis(analysis.kpis, analysis.catalog), companies)
+    tx.replace(tables.MONTHLY_KPIS, describe_kpis(analysis.kpis if kpis is None else kpis, analysis.catalog), companies)
     detected = detect_anomalies(tx.written(tables.MONTHLY_KPIS), analysis.settings.thresholds)
     tx.replace(tables.ANOMALIES, detected, companies)
     detected = tx.written(tables.ANOMALIES)
     if with_contributors:
-        leading = contributors.leading_contributors(analysis.label_totals, analysis.settings.contributor_rule)
-        tx.replace(tables.ANOMALY_CONTRIBUTORS, contributors.for_kpis(leading, detected), companies)
+        tx.replace(tables.ANOMALY_CONTRIBUTORS, analysis.contributors_of(Scope(detected.select(*KPI_KEY))), companies)
     register_anomalies(tx, detected, run_time)
 
 

@@ -106,7 +106,7 @@ def export_prompts(warehouse: Warehouse, analysis: Analysis, requests: DataFrame
     months = requested_months(month_views.accepted_requests(requests, companies))
     analysis = analysis.within(Scope(months.select(*MONTH_KEY)))
     briefs = narration.brief_months(analysis.details, companies)
-    exports = prompt_exports(months, analysis.payloads(analysis.anomalies), briefs, analysis.settings.thresholds)
+    exports = prompt_exports(months, analysis.payloads(), briefs, analysis.settings.thresholds)
     exports = materialize(exports, "prompt-exports")
     write_json_lines(exports, "export_json", warehouse.new_path(PROMPT_FOLDER))
     return exports

@@ -26,19 +26,20 @@ def anomaly_contributors(
 def contributor_candidates(spark: SparkSession, data_dir: str, rule: ContributorRule = ContributorRule()) -> DataFrame:
     """All labels that were considered for each anomaly, with running shares, to show where and why the list was cut."""
     analysis = Analysis(Warehouse.over(spark, data_dir))
-    return contributors.for_kpis(contributors.candidates(analysis.label_totals, rule), analysis.anomalies)
+    totals = contributors.label_totals(analysis.anomalous.prune(analysis.tagged))
+    return analysis.anomalous.settle(contributors.candidates(totals, rule))
 
 
 def evidence_transactions(spark: SparkSession, data_dir: str, limit: int = EVIDENCE_LIMIT) -> DataFrame:
     """The largest postings behind each anomaly, for a person to verify."""
     analysis = Analysis(Warehouse.over(spark, data_dir))
-    return contributors.for_kpis(contributors.largest_postings(analysis.tagged, limit), analysis.anomalies)
+    return analysis.evidence_of(analysis.anomalous, limit)
 
 
 def anomaly_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting behind each anomaly, as a full extract for auditors."""
     analysis = Analysis(Warehouse.over(spark, data_dir))
-    return Scope.of(analysis.anomalies, KPI_KEY).keep(analysis.tagged).select(*KPI_KEY, "line_id", *POSTING_COLUMNS)
+    return analysis.anomalous.keep(analysis.tagged).select(*KPI_KEY, "line_id", *POSTING_COLUMNS)
 
 
 def metric_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def metric_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_drivers(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The counterparties that moved most since the previous KPI, which explain an anomaly's change and not its level."""
     analysis = Analysis(Warehouse.over(spark, data_dir))
-    return contributors.largest_movers(analysis.label_totals, analysis.anomalies, limit)
+    return contributors.largest_movers(analysis.tagged, analysis.pinned_anomalies, limit)
 
 
 def customer_concentration(spark: SparkSession, data_dir: str, metric_name: str = "net_sales") -> DataFrame:

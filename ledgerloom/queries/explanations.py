@@ -22,7 +22,7 @@ from ledgerloom.tables import KPI_KEY
 def anomaly_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each anomaly, the record from which a model explains it: company, figures, contributors and evidence."""
     analysis = Analysis(Warehouse.over(spark, data_dir))
-    return analysis.payloads(analysis.anomalies).select(*prompts.PAYLOAD_COLUMNS)
+    return analysis.payloads().select(*prompts.PAYLOAD_COLUMNS)
 
 
 def prompt_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def prompt_table(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     with Warehouse.over(spark, data_dir, out_dir).transaction() as tx:
         analysis = Analysis(tx)
         briefs = narration.brief_months(analysis.details, tx.read(tables.COMPANIES))
-        payloads = analysis.payloads(analysis.anomalies)
+        payloads = analysis.payloads()
         tx.replace(tables.PROMPTS, prompts.prompt_table(payloads, briefs, analysis.settings.thresholds))
     return tx.read(tables.PROMPTS)
 

@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.identifiers import assign_ids, highest
+from ledgerloom.operators.identifiers import assign_ids
 from ledgerloom.operators.replies import SUBJECT_KEYS, latest_replies, usable_replies
 from ledgerloom.session import materialize
 from ledgerloom.sources.services import Service
@@ -58,8 +58,7 @@ class HostedModel:
             repeated = journal.join(prompts, key, "left_semi")
             reused = materialize(latest_replies(usable_replies(repeated, kind), key), "reused-replies")
             fresh = self.service.ask(prompts.join(reused, key, "left_anti").select(*key, "prompt"), "prompt")
-            fresh = fresh.drop("prompt")
-            entries = assign_ids(fresh, "reply_id", key, highest(journal, "reply_id")).withColumns(
+            entries = assign_ids(fresh, "reply_id", key, tx.highest(MODEL_REPLIES, "reply_id")).withColumns(
                 {"kind": F.lit(kind), "received_at": F.lit(datetime.now(timezone.utc))}
             )
             tx.append(MODEL_REPLIES, entries.to(MODEL_REPLIES.schema))

@@ -31,7 +31,7 @@ class Service:
             raise ValueError("concurrency and attempts must be at least 1")
 
     def ask(self, rows: DataFrame, argument: str) -> DataFrame:
-        """Call the service with each row's ``argument``, and add the answer as ``body`` or the failure as ``error``.
+        """Call the service with each row's ``argument``, and put in its place the ``body`` or the ``error``.
 
         The answers are stored before they are returned, so however often the result is read, no call is repeated.
         Only the calls of a task that is lost half-way are made again.
@@ -57,4 +57,4 @@ class Service:
 
         answer = F.pandas_udf(attempt_all, "body string, error string").asNondeterministic()
         answered = rows.repartition(self.concurrency).withColumn("answer", answer(argument))
-        return materialize(answered.select(*rows.columns, "answer.*"), "answers")
+        return materialize(answered.select(*rows.drop(argument).columns, "answer.*"), "answers")

@@ -6,12 +6,13 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. Names are relative to it."""
+    """A folder on a Hadoop-compatible file system. ``path`` is its full address, and names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        location = self._hadoop_path(str(path))
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(location).toString()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -22,6 +23,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._at("")).getLength()
+
     def count_entries(self, name: str) -> int:
         return len(self._files.listStatus(self._at(name))) if self.exists(name) else 0
 

@@ -1,9 +1,9 @@
 """Parquet tables that jobs can append to, upsert into and delete from, several at a time and all or nothing.
 
 Plain Parquet has no MERGE, and rewriting a ledger to change a few reports is out of the question. So each write
-goes to a new folder, and a small manifest, published last, lists the folders that make up every table. An upsert or
-a delete is read as an anti join on its keys. A write therefore costs as much as the change and not as much as the
-table, readers never see half of it, and a job that dies leaves the tables as they were.
+goes to a new numbered folder, and a small manifest, published last, lists the folders that make up every table.
+Upserts and deletes are read as one anti join on their keys. A write therefore costs as much as the change and not as
+much as the table, readers never see half of it, and a job that dies leaves the tables as they were.
 
 No file is ever overwritten or removed, so a DataFrame keeps showing the state it was read from.
 """
@@ -16,29 +16,31 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.session import scratch_path
 from ledgerloom.sources.storage import Folder
 from ledgerloom.tables import Table
 
-MAX_PATCHES = 12
-"""Upserts and deletes that a table may pile up before it is compacted; each costs its readers one anti join."""
-
 PARALLEL_WRITES = 6
+MIN_PATCHES_TO_COMPACT = 8
 
 _publishing = threading.Lock()
 
 
 class Layer(NamedTuple):
-    """One write to a table: earlier rows that match ``drop`` on the columns ``on`` go, then ``rows`` are added."""
+    """One write to a table. Earlier rows that match its rows in the columns ``replaces`` go; its own count if it ``adds``."""
 
-    rows: str | None = None
-    drop: str | None = None
-    on: list[str] | None = None
+    number: int
+    path: str
+    adds: bool = True
+    replaces: list[str] | None = None
 
 
 class WriteConflict(RuntimeError):
@@ -65,7 +67,7 @@ class Warehouse:
         return cls(spark, out_dir or scratch_path(spark, "warehouse"), seed=data_dir)
 
     def path(self, name: str) -> str:
-        """A location inside the warehouse for what belongs to it but is no table, such as exports and models."""
+        """A location inside the warehouse, also for what belongs to it but is no table, such as exports and models."""
         return f"{self._root.path}/{name}"
 
     def new_path(self, name: str) -> str:
@@ -77,11 +79,11 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the latest commit."""
-        return self._scan(table, self._layers(table, self._manifest()))
+        return self._current_rows(table, self._layers(table, self._manifest()))
 
     def last_batch(self, stream: str) -> int:
         """The number of the last batch that ``stream`` has committed, or -1."""
-        return self._manifest()["streams"].get(stream, -1)
+        return self._manifest()["marks"].get(f"stream {stream}", -1)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -92,47 +94,56 @@ class Warehouse:
             transaction._commit()
 
     def write_folder(self, table: Table, rows: DataFrame, path: str) -> None:
-        """Write the rows or keys of one layer of ``table``. Override it to set a physical layout of your own."""
+        """Write the rows or keys of one layer of ``table``. Override it to sort or size the files your own way."""
         rows.write.parquet(path)
 
     def _manifest(self) -> dict:
         version = self._root.count_entries("commits")
         if not version:
-            return {"version": 0, "tables": {}, "streams": {}}
+            return {"version": 0, "tables": {}, "marks": {}}
         return json.loads(self._root.read_text(f"commits/{version:012d}.json"))
 
-    def _publish(self, base: dict, tables: dict[str, list[Layer]], streams: dict[str, int]) -> None:
+    def _publish(self, base: dict, tables: dict[str, list[Layer]], marks: dict) -> None:
         with _publishing:
             latest = self._manifest()
             overtaken = [name for name in tables if latest["tables"].get(name) != base["tables"].get(name)]
-            manifest = {
-                "version": latest["version"] + 1,
-                "tables": {**latest["tables"], **tables},
-                "streams": {**latest["streams"], **streams},
-            }
-            name, draft = f"commits/{manifest['version']:012d}.json", f"drafts/{uuid.uuid4().hex}.json"
-            if overtaken or not self._root.publish_text(name, json.dumps(manifest, indent=1), draft):
+            version = latest["version"] + 1
+            manifest = {"version": version, "tables": latest["tables"] | tables, "marks": latest["marks"] | marks}
+            name, draft = f"commits/{version:012d}.json", f"drafts/{uuid.uuid4().hex}.json"
+            if overtaken or not self._root.publish_text(name, json.dumps(manifest), draft):
                 raise WriteConflict(f"Another job committed first to {overtaken or self._root.path}")
 
     def _layers(self, table: Table, manifest: dict) -> list[Layer]:
         if table.name in manifest["tables"]:
             return [Layer(*layer) for layer in manifest["tables"][table.name]]
         if self._seed and self._seed.exists(f"{table.name}.parquet"):
-            return [Layer(rows=f"{self._seed.path}/{table.name}.parquet")]
+            return [Layer(0, f"{self._seed.path}/{table.name}.parquet")]
         return []
 
     def _scan(self, table: Table, layers: list[Layer]) -> DataFrame:
         if not layers:
             return self.spark.range(1).select().to(table.schema).limit(0)
-        reader = self.spark.read.schema(table.schema)
-        # The last layer that drops rows and the appends after it are one scan, on top of all that came before.
-        cut = max((index for index, layer in enumerate(layers) if layer.drop), default=0)
-        paths = [layer.rows for layer in layers[cut:] if layer.rows]
-        if cut == 0:
-            return reader.parquet(*paths)
-        _, drop, on = layers[cut]
-        kept = self._scan(table, layers[:cut]).join(reader.parquet(drop).select(*on), on, "left_anti")
-        return reader.parquet(*paths).unionByName(kept) if paths else kept.to(table.schema)
+        return self.spark.read.schema(table.schema).parquet(*(layer.path for layer in layers))
+
+    def _scan_numbered(self, table: Table, layers: list[Layer]) -> DataFrame:
+        """As ``_scan``, with each row's ``layer`` number, which Spark takes from the folder's name."""
+        scans = [self._scan(table, [layer]).withColumn("layer", F.lit(0)) for layer in layers if not layer.number]
+        if written := [layer.path for layer in layers if layer.number]:
+            reader = self.spark.read.schema(table.schema).option("basePath", self.path(f"tables/{table.name}"))
+            scans.append(reader.parquet(*written))
+        return reduce(DataFrame.union, scans)
+
+    def _current_rows(self, table: Table, layers: list[Layer]) -> DataFrame:
+        additions = [layer for layer in layers if layer.adds]
+        key_sets = sorted({tuple(layer.replaces) for layer in layers if layer.replaces})
+        if not key_sets:
+            return self._scan(table, additions)
+        rows = self._scan_numbered(table, additions).alias("earlier")
+        for key in key_sets:
+            later = self._scan_numbered(table, [layer for layer in layers if layer.replaces == list(key)])
+            replaced = [*(f"earlier.{name} = later.{name}" for name in key), "earlier.layer < later.layer"]
+            rows = rows.join(later.alias("later"), F.expr(" AND ".join(replaced)), "left_anti")
+        return rows.drop("layer").alias(table.name)
 
 
 class Transaction:
@@ -145,91 +156,97 @@ class Transaction:
         self.warehouse = warehouse
         self._workers = workers
         self._base = warehouse._manifest()
+        self._numbers = count(1 + max((layers[-1][0] for layers in self._base["tables"].values()), default=0))
+        self._changed: dict[Table, list[Layer]] = {}
+        self._writes: dict[int, Future] = {}
         self._started: list[Future] = []
-        self._writes: dict[Table, list[Future]] = {}
-        self._cleared: set[Table] = set()
-        self._streams: dict[str, int] = {}
+        self._marks: dict = {}
 
     def has(self, table: Table) -> bool:
-        return table in self._writes or bool(self._layers(table))
+        return bool(self._layers(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table with this transaction's writes so far."""
-        return self.warehouse._scan(table, self._layers(table))
+        return self.warehouse._current_rows(table, self._finished(self._layers(table)))
 
     def written(self, table: Table) -> DataFrame:
         """Only the rows that this transaction's last write, an append, upsert or replace, put into ``table``."""
-        return self.warehouse._scan(table, [Layer(rows=self._writes[table][-1].result().rows)])
+        return self.warehouse._scan(table, self._finished(self._changed[table][-1:]))
+
+    def highest(self, table: Table, id_column: str) -> int:
+        """The greatest id that the table has ever held, or 0. It is remembered, so only newer layers are scanned."""
+        name = f"highest {table.name}.{id_column}"
+        highest, scanned = self._marks.get(name) or self._base["marks"].get(name, (0, -1))
+        if newer := [layer for layer in self._layers(table) if layer.adds and layer.number > scanned]:
+            found = self.warehouse._scan(table, self._finished(newer)).agg(F.max(id_column)).first()[0]
+            highest = max(highest, found or 0)
+            self._marks[name] = (highest, newer[-1].number)
+        return highest
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        rows = _conform(rows, table)
-        self._add(table, lambda: Layer(rows=self._write(table, rows)))
+        self._write(table, _conform(rows, table))
 
     def upsert(self, table: Table, rows: DataFrame, on: list[str] | None = None) -> None:
         """Add ``rows`` in place of the stored ones with equal values in ``on``, by default the table's key."""
-        if not self.has(table):
-            return self.append(table, rows)
-        rows = _conform(rows, table)
-
-        def write() -> Layer:
-            path = self._write(table, rows)
-            return self._dropping(table, path, on or table.key)._replace(rows=path)
-
-        self._add(table, write)
+        self._write(table, _conform(rows, table), replaces=(on or table.key) if self.has(table) else None)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Remove the rows that agree with a row of ``keys`` in all of its columns."""
         if self.has(table):
-            self._add(table, lambda: self._dropping(table, self._write(table, keys), keys.columns))
+            self._write(table, keys, adds=False, replaces=keys.columns)
 
     def replace(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the whole table, or of the rows that match the keys in ``scope``."""
         if scope is None:
-            self._cleared.add(table)
-            self._writes.pop(table, None)
+            self._changed[table] = []
         else:
             self.delete(table, scope)
         self.append(table, rows)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one layer with the same rows."""
+        """Rewrite the table as one layer with the same rows, which spares its readers the anti join."""
         self.replace(table, self.read(table))
 
     def mark_batch(self, stream: str, batch_id: int) -> None:
         """Record with this commit that it holds the effects of a stream's batch, so that a replay can be skipped."""
-        self._streams[stream] = batch_id
+        self._marks[f"stream {stream}"] = batch_id
 
     def start(self, work: Callable[[], object]) -> Future:
         """Run other Spark work, such as an export, beside the writes. The commit waits for it and fails with it."""
         self._started.append(self._workers.submit(inheritable_thread_target(self.warehouse.spark)(work)))
         return self._started[-1]
 
+    def _layers(self, table: Table) -> list[Layer]:
+        return self._changed[table] if table in self._changed else self.warehouse._layers(table, self._base)
+
+    def _finished(self, layers: list[Layer]) -> list[Layer]:
+        for layer in layers:
+            if layer.number in self._writes:
+                self._writes[layer.number].result()
+        return layers
+
+    def _write(self, table: Table, rows: DataFrame, adds: bool = True, replaces: list[str] | None = None) -> None:
+        number = next(self._numbers)
+        path = self.warehouse.new_path(f"tables/{table.name}/layer={number}")
+        self._changed[table] = [*self._layers(table), Layer(number, path, adds, replaces)]
+        self._writes[number] = self.start(lambda: self.warehouse.write_folder(table, rows, path))
+
+    def _is_worth_compacting(self, layers: list[Layer]) -> bool:
+        """Only once later writes outweigh the first, so that rewriting costs at most twice what was written since."""
+        if sum(1 for layer in layers if layer.replaces) < MIN_PATCHES_TO_COMPACT:
+            return False
+        first, *later = (Folder(self.warehouse.spark, layer.path).size() for layer in self._finished(layers))
+        return sum(later) > first
+
     def _commit(self) -> None:
-        for table in list(self._writes):
-            if sum(1 for layer in self._layers(table) if layer.drop) > MAX_PATCHES:
+        for table, layers in list(self._changed.items()):
+            if self._is_worth_compacting(layers):
                 self.compact(table)
         for work in self._started:
             work.result()
-        if self._writes or self._streams:
-            changed = {table.name: self._layers(table) for table in self._writes}
-            self.warehouse._publish(self._base, changed, self._streams)
-
-    def _layers(self, table: Table) -> list[Layer]:
-        stored = [] if table in self._cleared else self.warehouse._layers(table, self._base)
-        added = [write.result() for write in self._writes.get(table, [])]
-        return stored + [layer for layer in added if layer.rows or layer.drop]
-
-    def _add(self, table: Table, write: Callable[[], Layer]) -> None:
-        self._writes.setdefault(table, []).append(self.start(write))
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        path = self.warehouse.new_path(f"tables/{table.name}")
-        self.warehouse.write_folder(table, rows, path)
-        return path
-
-    def _dropping(self, table: Table, path: str, on: list[str]) -> Layer:
-        has_keys = not self.warehouse._scan(table, [Layer(rows=path)]).isEmpty()
-        return Layer(drop=path, on=on) if has_keys else Layer()
+        if self._changed or self._marks:
+            changed = {table.name: layers for table, layers in self._changed.items()}
+            self.warehouse._publish(self._base, changed, self._marks)
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:

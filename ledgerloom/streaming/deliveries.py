@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import tables
+from ledgerloom.catalog import Catalog
 from ledgerloom.operators.deliveries import as_pending_reports, daily_health, earliest_winners
-from ledgerloom.operators.kpis import with_verdicts
+from ledgerloom.operators.kpis import add_up, monthly_kpis, tag_lines, with_verdicts
 from ledgerloom.operators.scope import Scope
 from ledgerloom.plans import ingest
 from ledgerloom.plans.analysis import Analysis, Settings, load_catalog
@@ -19,6 +22,21 @@ from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import start_stream
 
 
+def _refresh_results(
+    tx: Transaction, companies: DataFrame, settings: Settings, catalog: Catalog, run_time: datetime
+) -> None:
+    """Update the results of ``companies`` after lines were appended. Only those marked ``afresh`` read the ledger."""
+    afresh, carried = (Scope(companies.where(which).select("company_id")) for which in ("afresh", "NOT afresh"))
+    parts = []
+    if afresh.size:
+        parts.append(Analysis(tx, settings, afresh, catalog=catalog).kpis)
+    if carried.size:
+        added = monthly_kpis(tag_lines(tx.written(tables.LEDGER_LINES), catalog))
+        parts.append(add_up(carried.keep(added.union(tx.read(tables.MONTHLY_KPIS).select(*added.columns)))))
+    analysis = Analysis(tx, settings, Scope(companies.select("company_id")), catalog=catalog)
+    rebuild_results(tx, analysis, run_time, tx.has(tables.ANOMALY_CONTRIBUTORS), reduce(DataFrame.union, parts))
+
+
 def stream_reports(
     warehouse: Warehouse,
     deliveries: DataFrame,
@@ -30,24 +48,36 @@ def stream_reports(
 
     The first delivery for a company and period wins, going by when it was received and not by when the stream sees
     it: a report that this stream loaded gives way to an earlier delivery that turns up late. Reports stored by other
-    jobs are never touched. ``run_time`` fixes the clock; by default each batch takes the current time.
+    jobs are never touched.
+
+    A company's KPIs are computed from its whole ledger when the stream first meets it. From then on only the new lines
+    are added to them, so a batch costs what it brings. After changing the catalogue, rebuild with a batch run.
+    ``run_time`` fixes the clock; by default each batch takes the current time.
     """
     catalog = load_catalog(warehouse, settings)
+    is_additive = not (settings.with_totals or settings.latest_only)
 
     def handle(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
         now = run_time or datetime.now(timezone.utc)
-        screened = ingest.screen_deliveries(tx, batch)
-        winners = earliest_winners(screened, tx.read(tables.RAW_REPORTS), tx.read(tables.STREAMED_REPORTS))
+        streamed = tx.read(tables.STREAMED_REPORTS)
+        winners = earliest_winners(ingest.screen_deliveries(tx, batch), tx.read(tables.RAW_REPORTS), streamed)
         winners = materialize(ingest.with_report_ids(tx, winners), "winning-deliveries")
-        companies = Scope(winners.select("company_id"))
-        if not companies.size:
+        stored, replaced = winners.selectExpr("count(*)", "count_if(action = 'replaced')").first()
+        if not stored:
             return
+        if replaced:
+            ingest.withdraw_reports(tx, winners.where("action = 'replaced'"))
         ingest.register_companies(tx, winners, now)
-        ingest.withdraw_reports(tx, winners.where("action = 'replaced'"))
         tx.append(tables.STREAMED_REPORTS, winners)
+        companies = (
+            winners.groupBy("company_id")
+            .agg(F.expr("bool_or(action = 'replaced') AS lost_lines"))
+            .join(streamed.selectExpr("company_id", "true AS met").distinct(), "company_id", "left")
+            .selectExpr("company_id", f"met IS NULL OR lost_lines OR NOT {is_additive} AS afresh")
+        )
+        listed = tx.start(lambda: materialize(companies, "batch-companies"))
         ingest.load_reports(tx, as_pending_reports(winners, batch), now.date())
-        analysis = Analysis(tx, settings, companies, catalog=catalog)
-        rebuild_results(tx, analysis, now, with_contributors=tx.has(tables.ANOMALY_CONTRIBUTORS))
+        _refresh_results(tx, listed.result(), settings, catalog, now)
 
     return start_stream(warehouse, "reports", deliveries, handle, every)
 
@@ -63,6 +93,6 @@ def stream_delivery_health(warehouse: Warehouse, deliveries: DataFrame, every: s
 
 def streamed_kpis(warehouse: Warehouse) -> DataFrame:
     """The stored KPIs of the companies for which ``stream_reports`` has stored a report, with their verdicts."""
-    streamed = warehouse.read(tables.RAW_REPORTS).join(warehouse.read(tables.STREAMED_REPORTS), "report_id")
-    kpis = warehouse.read(tables.MONTHLY_KPIS).join(streamed, "company_id", "left_semi")
+    companies = warehouse.read(tables.STREAMED_REPORTS).select("company_id").distinct()
+    kpis = warehouse.read(tables.MONTHLY_KPIS).join(companies, "company_id")
     return with_verdicts(kpis, warehouse.read(tables.ANOMALIES))

@@ -178,7 +178,7 @@ INTEGRITY_VIOLATIONS = Table(
 
 # Kept current by streams.
 
-STREAMED_REPORTS = Table("streamed_reports", ["report_id"], "report_id bigint")
+STREAMED_REPORTS = Table("streamed_reports", ["report_id"], "report_id bigint, company_id string")
 ACTIVE_ALERTS = Table(
     "active_alerts",
     KPI_KEY,

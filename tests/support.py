@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable
+from dataclasses import asdict
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from itertools import count
@@ -16,7 +17,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerloom import tables
+from ledgerloom import STANDARD_CATALOG, Warehouse, tables
+from ledgerloom.queries.plain_sql import SqlFiles
 from ledgerloom.tables import Table
 
 NOW = datetime(2025, 4, 30, tzinfo=timezone.utc)
@@ -120,6 +122,18 @@ def request(request_id: int, month_text: str, company_id: str = "acme", **flags:
     return {**asked, "skip_compute": False, "no_highlights": False, **flags}
 
 
+def catalog_rows() -> list[dict]:
+    """The standard catalogue as rows of ``metric_catalog``."""
+    return [
+        asdict(metric) | {"metric_name": metric.name, "metric_name_tr": metric.name_tr}
+        for metric in STANDARD_CATALOG.metrics
+    ]
+
+
+def local_path(warehouse: Warehouse, name: str) -> Path:
+    return Path(warehouse.path(name).removeprefix("file:"))
+
+
 def _arrow(table: Table, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(table.schema))
 
@@ -195,3 +209,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
+
+
+def differences_from_sql(result: DataFrame, files: SqlFiles, name: str, data_dir: str) -> list:
+    """Compare a result with the SQL file ``name``, or in the columns that it states with ``<name>_facts``."""
+    is_whole = name in files
+    with connect(data_dir) as connection:
+        expected = connection.sql(files.statement(name if is_whole else f"{name}_facts")).to_arrow_table()
+    if not expected.num_rows:
+        return ["The SQL gives no rows, so the comparison shows nothing"]
+    actual = result.toArrow()
+    return differences(actual if is_whole else actual.select(expected.column_names), expected)
