@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT = ["fingerprint_high", "fingerprint_low"]
+
 
 def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -24,3 +26,14 @@ def evaluated_once(value: Column) -> Column:
 def given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once. Inside a lambda, Spark would repeat it for every mention."""
     return F.transform(F.array(value), use)[0]
+
+
+def fingerprint(*names: str) -> list[Column]:
+    """The two ``FINGERPRINT`` columns: 128 bits that stand in for the named columns, however long their texts are.
+
+    Null equals null and differs from everything else. Even among a trillion different values, the chance that any two
+    share a fingerprint is about one in 10^15.
+    """
+    parts = [part for name in names for part in (f"{name} IS NULL", name)]
+    orders = (parts, parts[::-1])
+    return [F.expr(f"xxhash64({', '.join(order)}) AS {name}") for order, name in zip(orders, FINGERPRINT)]

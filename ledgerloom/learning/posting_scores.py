@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import counterparty, or_text
-from ledgerloom.operators.skew import join_salted, salts_in_use, with_salt
+from ledgerloom.operators.skew import join_salted, lookup_side, salts_in_use, with_salt
 from ledgerloom.session import materialize
 
 MONTH_PARTS = 4
@@ -54,7 +54,7 @@ def _habits(described: DataFrame) -> DataFrame:
     )
     accounts = materialize(accounts, "account-habits")
     companies = accounts.groupBy("company_id").agg(F.sum("account_lines").alias("company_lines"))
-    return parties.join(accounts.join(companies, "company_id"), ["company_id", "account"])
+    return parties.join(accounts.join(lookup_side(companies), "company_id"), ["company_id", "account"])
 
 
 def _surprises(rows: DataFrame) -> DataFrame:

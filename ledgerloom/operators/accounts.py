@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.catalog import Catalog
 from ledgerloom.functions.money import MONEY, ratio, total
+from ledgerloom.operators.skew import lookup_side
 from ledgerloom.tables import MONTH_KEY
 
 
@@ -26,7 +27,7 @@ def unmapped_accounts(lines: DataFrame, catalog: Catalog) -> DataFrame:
     )
     ledgers = lines.groupBy("company_id").agg(F.sum(F.abs("amount")).alias("ledger_volume"))
     return (
-        accounts.join(ledgers, "company_id")
+        accounts.join(lookup_side(ledgers), "company_id")
         .withColumn("share_of_ledger", ratio("volume", "ledger_volume"))
         .drop("volume", "ledger_volume")
     )

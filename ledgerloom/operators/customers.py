@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import MONEY, exact, ratio, total
+from ledgerloom.functions.columns import FINGERPRINT, fingerprint
+from ledgerloom.functions.money import exact, ratio, total
 from ledgerloom.functions.text import counterparty_label, name_form, non_empty
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.ranking import ranked
 from ledgerloom.operators.running_totals import find_crossings
-from ledgerloom.operators.skew import join_salted, salts_in_use, with_salt
+from ledgerloom.operators.skew import join_salted, lookup_side, salts_in_use, with_salt
 from ledgerloom.session import materialize
 
 MIN_TYPO_LENGTH = 8
 """Shorter names that differ by one character are more likely two customers than one typo."""
 
 
+def _by_size(sums: DataFrame) -> list[Column]:
+    """Slices from the largest sums down: bands a hundredth of a percent wide, then the single sums."""
+    return [-F.floor(F.ln("amount") * 10_000), F.col("descending")]
+
+
 def concentration(sales: DataFrame) -> DataFrame:
     """Per company and year, how its sales lines are spread over the customers whose sum is positive.
 
@@ -24,32 +30,29 @@ def concentration(sales: DataFrame) -> DataFrame:
     shares (the Herfindahl-Hirschman index).
     """
     group = ["company_id", "year"]
-    customers = (
-        sales.groupBy("company_id", F.year("month").alias("year"), counterparty_label().alias("label"))
-        .agg(total("amount").alias("amount"))
-        .where("amount > 0")
-    )
+    customers = sales.groupBy("company_id", F.year("month").alias("year"), counterparty_label().alias("label"))
+    customers = materialize(customers.agg(total("amount").alias("amount")).where("amount > 0"), "customer-sales")
     leaders = (
         ranked(customers, "position", group, [F.desc("amount"), "label"], limit=5)
         .groupBy(*group)
-        .agg(F.min_by("label", "position").alias("top_label"), F.max("amount").alias("top1"), total("amount").alias("top5"))
+        .agg(F.expr("min_by(label, position) AS top_label"), F.max("amount").alias("top1"), total("amount").alias("top5"))
     )
     # Customers with equal sums are interchangeable, so the 80% mark is searched among sums, the largest first.
-    tiers = (
+    sums = (
         customers.groupBy(*group, "amount")
         .agg(F.count("*").alias("customers"), total("amount").alias("sales"))
-        .selectExpr("*", "customers * pow(amount, 2) AS squares", "-floor(8 * ln(amount)) AS band", "-amount AS step")
+        .selectExpr("*", "customers * pow(amount, 2) AS squares", "-amount AS descending")
     )
     shortfall = F.col("sales_total") * exact(0.8) - F.col("sales_before")
     crosses = (shortfall > 0) & (shortfall <= F.col("sales"))
-    marks = find_crossings(tiers, group, ["band", "step"], ["customers", "sales", "squares"], crosses)
+    marks = find_crossings(sums, group, ["descending"], _by_size, ["customers", "sales", "squares"], crosses)
     return (
         marks.withColumn("shortfall", shortfall)
         .join(leaders, group)
         .select(
             *group,
             F.col("customers_total").alias("customers"),
-            F.col("sales_total").cast(MONEY),
+            "sales_total",
             "top_label",
             ratio("top1", "sales_total").alias("top1_share"),
             ratio("top5", "sales_total").alias("top5_share"),
@@ -59,19 +62,42 @@ def concentration(sales: DataFrame) -> DataFrame:
     )
 
 
+def _shared_halves(forms: DataFrame) -> DataFrame:
+    """The stretches of each form in which a cut could link it to another: those whose opposite half is not unique.
+
+    A cut that replaces a character keeps the form's length, and one that inserts a character ``grows`` it. The cuts
+    in a stretch have from ``first`` to ``last`` characters before them.
+    """
+    halves = (
+        forms.selectExpr("node", "company_id", "form", "explode(array(0, 1)) AS grows")
+        .selectExpr("*", "length(form) + grows AS size", "explode(array(true, false)) AS is_front")
+        .selectExpr(
+            *("node", "company_id", "form", "grows"),
+            "if(is_front, 0, size DIV 2) AS first",
+            "if(is_front, size DIV 2, size) - 1 AS last",
+            """xxhash64(
+                company_id, size, is_front, if(is_front, right(form, size - size DIV 2), left(form, size DIV 2))
+            ) AS other_half""",
+        )
+    )
+    shared = halves.groupBy("other_half").count().where("count > 1")
+    return halves.join(lookup_side(shared), "other_half", "left_semi")
+
+
 def _typo_links(forms: DataFrame) -> DataFrame:
     """Edges that connect all forms of a company that are one inserted, deleted or replaced character apart.
 
-    Each form is cut open at every character and at every gap between characters. Two forms are one edit apart exactly
-    if they share a cut: the same text before and after it. At most 37 forms can share one, and each is linked to
-    the first of them, so forms are never compared in pairs. A cut is known by a 128-bit hash, whatever its length.
+    Think of each form as cut open at every character and at every gap between characters. Two forms are one edit apart
+    exactly if they share a cut: the same text before and after it. At most 37 forms can share one, and each is linked
+    to the first of them, so forms are never compared in pairs.
     """
-    cuts = forms.selectExpr("*", "explode(sequence(0, 2 * length(form))) AS cut").selectExpr(
-        "node", "company_id", "left(form, cut DIV 2) AS head", "substr(form, (cut + 1) DIV 2 + 1) AS tail"
+    cuts = (
+        _shared_halves(forms)
+        .selectExpr("*", "explode(sequence(first, last)) AS cut")
+        .selectExpr("node", "company_id", "left(form, cut) AS head", "substr(form, cut + 2 - grows) AS tail")
     )
-    hashed = cuts.selectExpr("node", "xxhash64(company_id, head, tail) AS high", "xxhash64(tail, head, company_id) AS low")
-    first = F.min("node").over(Window.partitionBy("high", "low"))
-    return hashed.select(first.alias("left"), F.col("node").alias("right"))
+    first = F.min("node").over(Window.partitionBy(*FINGERPRINT))
+    return cuts.select("node", *fingerprint("company_id", "head", "tail")).select(first, "node").toDF("left", "right")
 
 
 def name_groups(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import utc_day
 from ledgerloom.functions.documents import is_object, with_document
 from ledgerloom.operators.payloads import item_count
-from ledgerloom.operators.skew import join_salted, salts_in_use, with_salt
+from ledgerloom.operators.skew import join_salted, lookup_side, salts_in_use, with_salt
 from ledgerloom.tables import PERIOD_KEY
 
 _SCREENED = ["delivery_id", *PERIOD_KEY, "received_at", "force_refresh", "body_bytes", "reject_reason"]
@@ -46,7 +46,7 @@ def screen(deliveries: DataFrame) -> DataFrame:
 def with_already_stored(rows: DataFrame, reports: DataFrame) -> DataFrame:
     """Add ``already_stored``: whether ``reports`` has the row's company and period."""
     stored = reports.select(*PERIOD_KEY).distinct().withColumn("already_stored", F.lit(True))
-    return rows.join(stored, PERIOD_KEY, "left").fillna(False, "already_stored")
+    return rows.join(lookup_side(stored), PERIOD_KEY, "left").fillna(False, "already_stored")
 
 
 def first_wins(screened: DataFrame, reports: DataFrame) -> DataFrame:

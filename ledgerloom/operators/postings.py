@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_number
@@ -11,6 +11,8 @@ from ledgerloom.functions.text import counterparty
 from ledgerloom.operators.running_totals import find_crossings
 from ledgerloom.operators.skew import join_salted, salts_in_use, with_salt
 
+ID_BLOCK_BITS = 16
+
 _VOLUME = "decimal(28,2)"
 
 
@@ -71,23 +73,29 @@ def large_postings(lines: DataFrame, factor: float = 10, months: int = 6, min_hi
     )
 
 
+def _days_and_id_blocks(lines: DataFrame) -> list[Column]:
+    """Slices by date, then by ever smaller blocks of line ids, in as many steps as the range of the ids calls for."""
+    lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    shifts = range(0, max((highest - lowest).bit_length(), 1), ID_BLOCK_BITS)
+    return [F.col("tx_date"), *(F.shiftright("line_id", shift) for shift in reversed(shifts))]
+
+
 def audit_sample(lines: DataFrame, points: int = 25) -> DataFrame:
     """A monetary-unit sample of each company's lines: repeatable, with chances in proportion to size.
 
     The lines are laid end to end by date and id, each as long as its absolute amount, and ``points`` evenly spaced
     points are placed on them. ``hits`` is the number of points that fall on a line.
     """
-    sized = lines.selectExpr(
-        *("line_id", "company_id", "tx_date", "amount"),
-        f"cast(abs(amount) AS {_VOLUME}) AS size",
-        "shiftright(line_id, 20) AS id_block",
-    ).where("amount != 0")
+    sized = lines.where("amount != 0").selectExpr(
+        "line_id", "company_id", "tx_date", "amount", f"cast(abs(amount) AS {_VOLUME}) AS size"
+    )
 
     def points_up_to(position: str) -> str:
         return f"(({2 * points} * ({position}) + size_total) DIV (2 * size_total))"
 
     hits = F.expr(f"{points_up_to('size_before + size')} - {points_up_to('size_before')}")
-    return find_crossings(sized, ["company_id"], ["tx_date", "id_block", "line_id"], ["size"], hits > 0).select(
+    drawn = find_crossings(sized, ["company_id"], ["tx_date", "line_id"], _days_and_id_blocks, ["size"], hits > 0)
+    return drawn.select(
         *("line_id", "company_id", "tx_date", "amount"),
         hits.cast("int").alias("hits"),
         F.expr("size_before + size").cast(MONEY).alias("running_total"),

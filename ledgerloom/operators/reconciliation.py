@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.columns import FINGERPRINT, fingerprint
 from ledgerloom.functions.dates import month_number
-from ledgerloom.functions.documents import json_text
 from ledgerloom.functions.money import or_zero
 from ledgerloom.operators.scope import Scope
 from ledgerloom.session import materialize
 from ledgerloom.tables import POSTING_COLUMNS
 
 
-def fingerprint(columns: list[str]) -> Column:
-    """A SHA-256 digest that is equal exactly where the columns are, with null apart from the empty text."""
-    return F.unhex(F.sha2(json_text(F.array(*(F.col(name).cast("string") for name in columns))), 256))
-
-
 def line_counts(lines: DataFrame) -> DataFrame:
     """The ``line_count`` of each ``report_id`` that has lines."""
     return lines.groupBy(F.col("source_report_id").alias("report_id")).agg(F.count("*").alias("line_count"))
@@ -72,18 +67,13 @@ def overlapping_reports(reports: DataFrame, lines: DataFrame) -> DataFrame:
     pair = ["first_report_id", "second_report_id"]
     pairs = materialize(overlapping_periods(reports), "overlaps")
     involved = Scope(pairs.select(F.explode(F.array(*pair)).alias("source_report_id")))
-    postings = (
-        involved.prune(lines)
-        .groupBy("source_report_id", fingerprint(POSTING_COLUMNS).alias("posting"), "amount")
-        .agg(F.count("*").alias("copies"))
-    )
+    posting = [*FINGERPRINT, "amount"]
+    marked = lines.select("source_report_id", "amount", *fingerprint(*POSTING_COLUMNS))
+    postings = involved.keep(marked).groupBy("source_report_id", *posting).count()
     shared = (
-        postings.toDF("first_report_id", "posting", "amount", "first_copies")
+        postings.toDF("first_report_id", *posting, "first_copies")
         .join(pairs.select(*pair), "first_report_id")
-        .join(
-            postings.toDF("second_report_id", "posting", "amount", "second_copies"),
-            ["second_report_id", "posting", "amount"],
-        )
+        .join(postings.toDF("second_report_id", *posting, "second_copies"), ["second_report_id", *posting])
         .withColumn("copies", F.least("first_copies", "second_copies"))
         .groupBy(*pair)
         .agg(F.sum("copies").alias("shared_lines"), F.expr("sum(copies * amount) AS shared_amount"))

@@ -1,46 +1,80 @@
-"""Finding where a group's running total crosses given points, without sorting the group in one task."""
+"""Finding where a group's running total crosses given points, without sorting a large group in one task."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.scope import Scope
 
-def find_crossings(
-    rows: DataFrame, group: list[str], levels: list[str], measures: list[str], crosses: Column
-) -> DataFrame:
-    """The rows at which a running total crosses a point of interest.
+MAX_WINDOW_ROWS = 2**16
+"""Groups of up to this many rows are summed by a plain window."""
 
-    Within a ``group``, rows are ordered by ``levels``, from coarse to fine, which together identify a row. Each of the
-    non-negative ``measures`` gets two more columns: ``<measure>_before``, its sum over the earlier rows, and
-    ``<measure>_total``, its sum over the group. ``crosses`` tests these for a point within the row.
 
-    The search narrows down level by level. The coarse slices are summed, only those with a crossing are split into
-    the next level, and so on down to single rows. A window therefore never holds more than the parts of one slice.
-    """
+def _with_totals(rows: DataFrame, group: list[str], measures: list[str]) -> DataFrame:
+    types, whole_group = dict(rows.dtypes), Window.partitionBy(*group)
+    totals = {f"{measure}_total": F.sum(measure).over(whole_group).cast(types[measure]) for measure in measures}
+    return rows.withColumns(totals | {f"{measure}_before": F.lit(0) for measure in measures})
+
+
+def _accumulate(rows: DataFrame, within: list[str], order: list[str], measures: list[str]) -> DataFrame:
+    """Add to each ``<measure>_before`` the measure of the earlier rows of the same slice."""
     types = dict(rows.dtypes)
-    tiers = [rows]
-    for depth in range(len(levels) - 1, 0, -1):
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns(
+        {
+            f"{name}_before": (F.col(f"{name}_before") + F.sum(name).over(so_far) - F.col(name)).cast(types[name])
+            for name in measures
+        }
+    )
+
+
+def _narrow_down(
+    rows: DataFrame, group: list[str], levels: list[Column], measures: list[str], crosses: Column
+) -> DataFrame:
+    """Sum the coarse slices, split only those with a crossing into the next level, and so on down to single rows."""
+    names, types = [f"level{depth}" for depth in range(len(levels))], dict(rows.dtypes)
+    tiers = [rows.withColumns(dict(zip(names, levels)))]
+    for depth in range(len(names) - 1, 0, -1):
         sums = [F.sum(measure).cast(types[measure]).alias(measure) for measure in measures]
-        tiers.insert(0, tiers[0].groupBy(*group, *levels[:depth]).agg(*sums))
+        tiers.insert(0, tiers[0].groupBy(*group, *names[:depth]).agg(*sums))
 
     carried = [f"{measure}_{part}" for measure in measures for part in ("before", "total")]
-    whole_group = Window.partitionBy(*group)
-    slices = tiers[0].withColumns(
-        {f"{measure}_total": F.sum(measure).over(whole_group).cast(types[measure]) for measure in measures}
-        | {f"{measure}_before": F.lit(0) for measure in measures}
-    )
-    for depth, level in enumerate(levels):
-        parent = [*group, *levels[:depth]]
+    slices = _with_totals(tiers[0], group, measures)
+    for depth, level in enumerate(names):
+        parent = [*group, *names[:depth]]
         if depth:
             slices = tiers[depth].join(slices.select(*parent, *carried), parent)
-        earlier = Window.partitionBy(*parent).orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
-        slices = slices.withColumns(
-            {
-                f"{measure}_before": (F.col(f"{measure}_before") + F.zeroifnull(F.sum(measure).over(earlier))).cast(
-                    types[measure]
-                )
-                for measure in measures
-            }
-        ).where(crosses)
-    return slices
+        slices = _accumulate(slices, parent, [level], measures).where(crosses)
+    return slices.drop(*names)
+
+
+def find_crossings(
+    rows: DataFrame,
+    group: list[str],
+    order: list[str],
+    slices: Callable[[DataFrame], list[Column]],
+    measures: list[str],
+    crosses: Column,
+) -> DataFrame:
+    """The rows at which a running total, taken within each ``group`` in the unique ``order``, crosses a point.
+
+    Each of the non-negative ``measures`` gets two more columns: ``<measure>_before``, its sum over the earlier rows,
+    and ``<measure>_total``, its sum over the group. ``crosses`` tests these for a point within a row or run of rows.
+
+    Large groups are searched level by level, so that a window holds only the parts of one slice. Given their rows,
+    ``slices`` names the levels: ever finer cuts along ``order``, the last of which tells single rows apart. ``rows``
+    is read several times and should be a plain scan.
+    """
+
+    def directly(small: DataFrame) -> DataFrame:
+        return _accumulate(_with_totals(small, group, measures), group, order, measures).where(crosses)
+
+    large = Scope.of(rows.groupBy(*group).count().where(F.col("count") > MAX_WINDOW_ROWS), group)
+    if not large.size:
+        return directly(rows)
+    large_rows = large.keep(rows)
+    narrowed = _narrow_down(large_rows, group, slices(large_rows), measures, crosses)
+    return directly(rows.join(large.keys, group, "left_anti")).unionByName(narrowed)

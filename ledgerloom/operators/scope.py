@@ -35,25 +35,27 @@ class Scope:
     def size(self) -> int:
         return self.keys.count()
 
+    @property
+    def is_small(self) -> bool:
+        return self.size <= MAX_BROADCAST_KEYS
+
+    def keep(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
+        """Exactly the rows inside the scope, going by the key columns ``on`` or else by all of them."""
+        keys = self.keys.select(*on) if on else self.keys
+        return rows.join(F.broadcast(keys) if self.is_small else keys, keys.columns, "left_semi")
+
     def prune(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
         """Drop rows outside the scope if that can be done without shuffling them; otherwise keep them all.
 
         This is for ledger lines on their way into an aggregation. Shuffling them just to filter them would cost more
-        than it saves and pile up the largest company, so a large scope is applied by ``settle`` afterwards.
+        than it saves, so a large scope is applied by ``settle`` afterwards.
         """
-        on = on or self.keys.columns
-        if self.size > MAX_BROADCAST_KEYS:
-            return rows
-        return rows.join(F.broadcast(self.keys.select(*on)), on, "left_semi")
+        return self.keep(rows, on) if self.is_small else rows
 
     def settle(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
         """Finish what ``prune`` began: drop the rows that are outside a scope too large to have been applied."""
+        if self.is_small:
+            return rows
+        # An inner join on purpose: the optimizer would push a semi join below a top-k and shuffle all its input.
         on = on or self.keys.columns
-        if self.size > MAX_BROADCAST_KEYS:
-            # An inner join on purpose: the optimizer would push a semi join below a top-k and shuffle all its input.
-            return rows.join(self.keys.select(*on).distinct(), on)
-        return rows
-
-    def keep(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
-        """Exactly the rows inside the scope, going by the key columns ``on`` or else by all of them."""
-        return self.settle(self.prune(rows, on), on)
+        return rows.join(self.keys.select(*on).distinct(), on)

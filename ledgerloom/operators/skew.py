@@ -32,3 +32,12 @@ def join_salted(rows: DataFrame, groups: DataFrame, on: list[str], how: str = "i
     """Join salted ``rows`` to ``groups``, which has one row per key and the ``salts`` that those rows use."""
     copies = groups.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))")).where("getbit(salts, salt) = 1")
     return rows.join(copies.drop("salts"), [*on, "salt"], how).drop("salt")
+
+
+def lookup_side(groups: DataFrame) -> DataFrame:
+    """Ready an aggregated side of a join for skew handling, where salting does not apply.
+
+    Adaptive execution splits a large join partition only if both sides come straight from a shuffle. A side that was
+    just grouped by the join key would skip its shuffle, and so keep the other side's hot key in one task.
+    """
+    return groups.hint("rebalance")

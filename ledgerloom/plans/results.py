@@ -61,7 +61,9 @@ def rebuild_results(
 
 def registered_label_totals(analysis: Analysis, anomalies: Scope) -> DataFrame:
     """Label totals that cover these registered anomalies, whose names may be metrics or plain account names."""
-    return contributors.label_totals(anomalies.prune(tag_lines_and_accounts(analysis.lines, analysis.catalog)))
+    # Where the anomalies are too many to filter by, their few distinct names still rule out most plain accounts.
+    wanted = anomalies if anomalies.is_small else Scope.of(anomalies.keys, ["metric_name"])
+    return contributors.label_totals(wanted.prune(tag_lines_and_accounts(analysis.lines, analysis.catalog)))
 
 
 def _registered_contributors(analysis: Analysis, anomalies: Scope) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import tables
-from ledgerloom.operators.reconciliation import fingerprint
+from ledgerloom.functions.columns import FINGERPRINT, fingerprint
 from ledgerloom.session import materialize
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import start_stream
@@ -20,8 +20,8 @@ from ledgerloom.tables import POSTING_COLUMNS
 
 def _flag_copies(tx: Transaction, postings: DataFrame, batch_id: int) -> None:
     """Of each set of copies the lowest line id is the original, so a late line can take that place from a known one."""
-    shared = ["fingerprint", "company_id", "tx_date", "amount"]
-    known = tx.read(tables.ORIGINAL_POSTINGS).toDF("fingerprint", "known_id", "known_report_id")
+    shared = [*FINGERPRINT, "company_id", "tx_date", "amount"]
+    known = tx.read(tables.ORIGINAL_POSTINGS).toDF(*FINGERPRINT, "known_id", "known_report_id")
     sets = (
         postings.groupBy(*shared)
         .agg(
@@ -29,15 +29,15 @@ def _flag_copies(tx: Transaction, postings: DataFrame, batch_id: int) -> None:
             F.min_by("source_report_id", "line_id").alias("source_report_id"),
             F.count("*").alias("lines"),
         )
-        .join(known, "fingerprint", "left")
+        .join(known, FINGERPRINT, "left")
     )
     sets = materialize(sets, "posting-sets")
     tx.upsert(tables.ORIGINAL_POSTINGS, sets.where("line_id < known_id"))
     tx.append(tables.ORIGINAL_POSTINGS, sets.where("known_id IS NULL"))
 
     repeated = sets.where("lines > 1 OR known_id IS NOT NULL")
-    originals = repeated.selectExpr("fingerprint", "least(line_id, known_id) AS original_id")
-    copies = postings.join(originals, "fingerprint").where("line_id != original_id")
+    originals = repeated.selectExpr(*FINGERPRINT, "least(line_id, known_id) AS original_id")
+    copies = postings.join(originals, FINGERPRINT).where("line_id != original_id")
     displaced = sets.where("line_id < known_id").select(*shared, "known_id", "known_report_id")
     tx.append(tables.COPIED_POSTINGS, copies.select(*shared, "line_id", "source_report_id").union(displaced))
 
@@ -45,7 +45,7 @@ def _flag_copies(tx: Transaction, postings: DataFrame, batch_id: int) -> None:
 def stream_duplicates(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep in ``copied_postings`` every line that equals one with a lower id. The ledger is not changed."""
     postings = lines.select(
-        fingerprint(["company_id", *POSTING_COLUMNS]).alias("fingerprint"),
+        *fingerprint("company_id", *POSTING_COLUMNS),
         *("line_id", "source_report_id", "company_id", "tx_date", "amount"),
     )
     return start_stream(warehouse, "duplicate_postings", postings, _flag_copies, every)
@@ -53,10 +53,10 @@ def stream_duplicates(warehouse: Warehouse, lines: DataFrame, every: str | None
 
 def flagged_copies(warehouse: Warehouse) -> DataFrame:
     """Each flagged line with its original. ``same_report`` tells double booking from a period loaded twice."""
-    originals = warehouse.read(tables.ORIGINAL_POSTINGS).toDF("fingerprint", "original_line_id", "original_report_id")
+    originals = warehouse.read(tables.ORIGINAL_POSTINGS).toDF(*FINGERPRINT, "original_line_id", "original_report_id")
     return (
         warehouse.read(tables.COPIED_POSTINGS)
-        .join(originals, "fingerprint")
+        .join(originals, FINGERPRINT)
         .selectExpr(
             *("line_id", "original_line_id", "company_id", "tx_date", "amount"),
             "source_report_id = original_report_id AS same_report",

@@ -197,14 +197,13 @@ LATEST_DECISIONS = Table(
 )
 ORIGINAL_POSTINGS = Table(
     "original_postings",
-    ["fingerprint"],
-    "fingerprint binary, line_id bigint, source_report_id bigint",
+    ["fingerprint_high", "fingerprint_low"],
+    "fingerprint_high bigint, fingerprint_low bigint, line_id bigint, source_report_id bigint",
 )
 COPIED_POSTINGS = Table(
     "copied_postings",
     ["line_id"],
-    """fingerprint binary, line_id bigint, source_report_id bigint, company_id string, tx_date date,
-    amount decimal(18,2)""",
+    f"{ORIGINAL_POSTINGS.ddl}, company_id string, tx_date date, amount decimal(18,2)",
 )
 DELIVERY_HEALTH = Table(
     "delivery_health",

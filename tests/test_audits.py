@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 
 from ledgerloom import Warehouse, tables
-from ledgerloom.operators import postings
+from ledgerloom.operators import postings, running_totals
 from ledgerloom.queries import audits, kpis
 from ledgerloom.queries.plain_sql import SqlFiles
 from tests.support import (
@@ -84,6 +84,11 @@ def test_untidy_data_gives_what_the_sql_gives(spark, untidy_data, query):
     assert differences_from_sql(query(spark, untidy_data), SqlFiles(), query.__name__, untidy_data) == []
 
 
+def test_large_companies_with_scattered_ids_are_sampled_like_small_ones(spark, untidy_data, monkeypatch):
+    monkeypatch.setattr(running_totals, "MAX_WINDOW_ROWS", 1000)
+    assert differences_from_sql(audits.audit_sample(spark, untidy_data), SqlFiles(), "audit_sample", untidy_data) == []
+
+
 def test_every_integrity_rule_finds_its_rows(spark, data_with, tmp_path):
     data = data_with(
         companies=[company()],
@@ -133,7 +138,9 @@ def test_a_posting_exactly_ten_times_the_mean_is_large(spark):
     assert values(found, "amount", "history_lines", "history_mean", "ratio") == [(-1, 10, 0.1, 10)]
 
 
-def test_the_audit_sample_matches_a_plain_running_sum(spark):
+@pytest.mark.parametrize("window_rows", [10, 1000])
+def test_the_audit_sample_matches_a_plain_running_sum(spark, monkeypatch, window_rows):
+    monkeypatch.setattr(running_totals, "MAX_WINDOW_ROWS", window_rows)
     rng = random.Random(5)
     amounts = [rng.choice([0, 1, 1, -2, 3, 400]) for _ in range(500)]
     lines = [line(amount, line_id=number * 50_000) for number, amount in enumerate(amounts)]

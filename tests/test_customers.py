@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import customers, sketches
+from ledgerloom.operators import customers, running_totals, sketches
 from ledgerloom.operators.components import connected_components
 from ledgerloom.queries import counterparties
 from ledgerloom.queries.plain_sql import SqlFiles
@@ -46,7 +46,9 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     assert values(sizes, "count") == [301, 5000]
 
 
-def test_concentration_with_many_equal_customers(spark, data_with):
+@pytest.mark.parametrize("window_rows", [0, 1, 1000])
+def test_concentration_with_many_equal_customers(spark, data_with, monkeypatch, window_rows):
+    monkeypatch.setattr(running_totals, "MAX_WINDOW_ROWS", window_rows)
     rng = random.Random(13)
     spreads = {"equal": [10] * 50, "exact": [80, 20], "one": [5, 0, -3], "mixed": [rng.randint(1, 40) for _ in range(900)]}
     lines = [
