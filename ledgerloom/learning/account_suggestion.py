@@ -63,7 +63,7 @@ def _rules(counted: DataFrame, contexts: Column) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> DataFrame:
-    """The rules: for each context its commonest ``account_name``, with a ``confidence`` that discounts thin evidence."""
+    """For each context its commonest ``account_name``, with a ``confidence`` that discounts thin evidence."""
     charts = labelled.groupBy("coa_code", "coa_name", "account_name").agg(F.count("*").alias("lines"))
     broad = materialize(_rules(charts, _broad_contexts()), "broad-account-rules")
     unsettled = Scope(broad.where(F.col("confidence") < SETTLED).selectExpr("context AS chart_account"))
@@ -89,7 +89,7 @@ def suggest(lines: DataFrame, rules: DataFrame) -> DataFrame:
         F.max(F.when(F.col("context") == _chart_name(), F.col("candidate"))).alias("lookup_account"),
     )
     return best.select(
-        *("line_id", "account_name"),
+        "line_id", "account_name",
         F.coalesce("best.candidate", _overall(rules, "account_name")).alias("suggested_account"),
         F.coalesce("best.confidence", _overall(rules, "confidence")).alias("confidence"),
         F.coalesce("lookup_account", _overall(rules, "account_name")).alias("lookup_account"),

@@ -69,13 +69,17 @@ def forecast(kpis: DataFrame, first_month: date, horizon: int = 3) -> DataFrame:
         _with_levels(history)
         .where(is_origin)
         .selectExpr("*", f"explode(sequence(1, {horizon})) AS months_ahead")
-        .selectExpr(*SERIES_KEY, "add_months(month, months_ahead) AS month", "months_ahead", "levels", "value AS last_value")
+        .selectExpr(
+            *SERIES_KEY, "add_months(month, months_ahead) AS month", "months_ahead", "levels", "value AS last_value"
+        )
     )
     # The model has one row per catalogue metric and horizon, however large the ledger is.
     return (
         targets.join(F.broadcast(train(history, horizon)), ["metric_name", "months_ahead"], "left")
         .join(kpis.where(F.col("month") >= first_month), KPI_KEY, "left")
-        .selectExpr(*KPI_KEY, "coalesce(levels[estimate] * growth, levels[0]) AS forecast", "value AS actual", "last_value")
+        .selectExpr(
+            *KPI_KEY, "coalesce(levels[estimate] * growth, levels[0]) AS forecast", "value AS actual", "last_value"
+        )
     )
 
 

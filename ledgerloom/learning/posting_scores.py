@@ -30,7 +30,7 @@ _SUMS = ["lines", "sum", "squares", *(f"part{index}" for index in range(MONTH_PA
 def _described(lines: DataFrame) -> DataFrame:
     account = F.xxhash64("account_code", "account_name")
     return lines.select(
-        *("line_id", "company_id", "tx_date", "amount"),
+        "line_id", "company_id", "tx_date", "amount",
         account.alias("account"),
         # Digits are left out so that invoice numbers don't make every line a new counterparty.
         F.xxhash64(F.regexp_replace(or_text(counterparty()), r"\d+", "")).alias("party"),
@@ -76,7 +76,7 @@ def _surprises(rows: DataFrame) -> DataFrame:
     )
     variance = f"greatest(square - mean * mean, 0) + {MIN_VARIANCE} + 1 / account_lines"
     return blended.selectExpr(
-        *("line_id", "company_id", "tx_date", "amount"),
+        "line_id", "company_id", "tx_date", "amount",
         "ln(company_lines / account_lines) AS account_surprise",
         # Measured against the account's typical counterparty: where every customer is new, a new one is no surprise.
         "greatest(ln(account_lines / account_parties / lines), 0d) AS counterparty_surprise",

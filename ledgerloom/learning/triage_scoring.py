@@ -34,7 +34,7 @@ SCORE_STEPS = 100_000
 def examples(register: DataFrame, signals: DataFrame) -> DataFrame:
     """Each registered anomaly's features, which use no month after its own, and its verdict as ``label``, if any."""
     return register.select("anomaly_id", *KPI_KEY, "status").join(signals, KPI_KEY, "left").selectExpr(
-        *("anomaly_id", "month", "metric_name", "status"),
+        "anomaly_id", "month", "metric_name", "status",
         f"CASE status WHEN '{CONFIRMED}' THEN 1d WHEN '{MUTED}' THEN 0d END AS label",
         *(f"coalesce(double({expression}), 0d) AS {name}" for name, expression in FEATURES.items()),
     )

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from ledgerloom.session import materialize
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the one of itself and its neighbours with the lowest hash, as its ``component``."""
+    lower_end = f"if(xxhash64(left, {seed}) < xxhash64(right, {seed}), left, right) AS target"
+    offers = edges.selectExpr("explode(array(left, right)) AS node", lower_end)
+    return offers.groupBy("node").agg(F.expr(f"min_by(target, xxhash64(target, {seed})) AS component"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the edges ``(left, right)`` its ``component``, named after one of its nodes.
 
@@ -19,11 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where("left != right").distinct(), "edges")
     merges = []
     while not merges or not edges.isEmpty():
-        priority = F.xxhash64("neighbour", F.lit(len(merges)))
-        neighbours = edges.selectExpr("explode(array(left, right)) AS node", "left", "right").selectExpr(
-            "node", "explode(array(left, right)) AS neighbour"
-        )
-        merged = materialize(neighbours.groupBy("node").agg(F.min_by("neighbour", priority).alias("component")), "merges")
+        merged = materialize(_merge_targets(edges, seed=len(merges)), "merges")
         merges.append(merged)
         renamed = edges.join(merged.toDF("left", "a"), "left").join(merged.toDF("right", "b"), "right").where("a != b")
         edges = materialize(renamed.selectExpr("least(a, b) AS left", "greatest(a, b) AS right").distinct(), "edges")

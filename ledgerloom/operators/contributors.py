@@ -81,7 +81,10 @@ def largest_movers(tagged: DataFrame, anomalies: DataFrame, limit: int = 5) -> D
     Lost and new counterparties count, with 0 on the side where they are absent.
     """
     sides = anomalies.selectExpr(
-        *SERIES_KEY, "month AS target", "curr_value - prev_value AS change", "explode(array(month, prev_month)) AS month"
+        *SERIES_KEY,
+        "month AS target",
+        "curr_value - prev_value AS change",
+        "explode(array(month, prev_month)) AS month",
     )
     is_current = F.col("source") == F.col("month")
     compared = (
@@ -99,7 +102,7 @@ def largest_movers(tagged: DataFrame, anomalies: DataFrame, limit: int = 5) -> D
     )
     return ranked(compared, "driver_rank", KPI_KEY, [F.abs("delta").desc(), "label"], limit).select(
         *KPI_KEY,
-        *("label", "driver_rank", "prev_amount", "curr_amount", "delta"),
+        "label", "driver_rank", "prev_amount", "curr_amount", "delta",
         ratio("delta", "change").alias("share_of_change"),
     )
 

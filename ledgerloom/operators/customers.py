@@ -35,7 +35,9 @@ def concentration(sales: DataFrame) -> DataFrame:
     leaders = (
         ranked(customers, "position", group, [F.desc("amount"), "label"], limit=5)
         .groupBy(*group)
-        .agg(F.expr("min_by(label, position) AS top_label"), F.max("amount").alias("top1"), total("amount").alias("top5"))
+        .agg(
+            F.expr("min_by(label, position) AS top_label"), F.max("amount").alias("top1"), total("amount").alias("top5")
+        )
     )
     # Customers with equal sums are interchangeable, so the 80% mark is searched among sums, the largest first.
     sums = (
@@ -72,7 +74,7 @@ def _shared_halves(forms: DataFrame) -> DataFrame:
         forms.selectExpr("node", "company_id", "form", "explode(array(0, 1)) AS grows")
         .selectExpr("*", "length(form) + grows AS size", "explode(array(true, false)) AS is_front")
         .selectExpr(
-            *("node", "company_id", "form", "grows"),
+            "node", "company_id", "form", "grows",
             "if(is_front, 0, size DIV 2) AS first",
             "if(is_front, size DIV 2, size) - 1 AS last",
             """xxhash64(

@@ -162,7 +162,7 @@ def daily_health(deliveries: DataFrame) -> DataFrame:
     facts = inspect(deliveries).select(
         "delivery_id",
         utc_day("received_at").alias("received_day"),
-        *("channel", "force_refresh", "item_count", "body_bytes"),
+        "channel", "force_refresh", "item_count", "body_bytes",
         F.col("reject_reason").isNotNull().alias("is_rejected"),
     )
     return (

@@ -47,7 +47,7 @@ def _with_contributors(anomalies: DataFrame, contributors: DataFrame) -> DataFra
 def anomaly_payloads(
     anomalies: DataFrame, contributors: DataFrame, evidence: DataFrame, companies: DataFrame, catalog: Catalog
 ) -> DataFrame:
-    """Add what a model needs to explain each anomaly: ``company``, ``anomaly``, ``contributors``, ``evidence_sample``."""
+    """Add what a model needs to know: ``company``, ``anomaly``, ``contributors`` and ``evidence_sample``."""
     posting = F.expr("struct(tx_date AS date, description, customer_name AS customer, amount)")
     nested = _with_contributors(with_company(anomalies, companies), contributors)
     return _with_list(nested, evidence, "evidence_sample", "evidence_rank", posting).withColumns(
@@ -108,7 +108,7 @@ def executive_digest(details: DataFrame) -> DataFrame:
     leaders = f"slice(contributors, 1, {DIGEST_CONTRIBUTOR_LIMIT})"
     return details.withColumn("change_text", fixed_point(F.col("pct_change"), 1, prefix="%")).selectExpr(
         *KPI_KEY,
-        *("severity_rank", "metric_name_tr", "prev_formatted", "curr_formatted", "change_text"),
+        "severity_rank", "metric_name_tr", "prev_formatted", "curr_formatted", "change_text",
         "if(pct_change > 0, 'artış', 'azalış') AS direction",
         "detection.reason AS detection_reason",
         "highlights.tr AS root_cause_tr",

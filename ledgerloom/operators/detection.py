@@ -79,7 +79,7 @@ def with_signals(kpis: DataFrame, value: str = "value", series: Sequence[str] =
     )
     signals = gaps.selectExpr(
         *kpis.columns,
-        *("prev_month", "prev_value", "yoy_value", "yoy_gap", "yoy_base", "rolling_gap", "rolling_base"),
+        "prev_month", "prev_value", "yoy_value", "yoy_gap", "yoy_base", "rolling_gap", "rolling_base",
         "rolling_base / (100 * short_n) AS rolling_3m_avg",
         "long_sum / (100 * long_n) AS rolling_6m_avg",
         "sqrt(try_divide(spread, long_n * (long_n - 1))) / 100 AS rolling_6m_stddev",

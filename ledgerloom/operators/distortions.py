@@ -34,9 +34,9 @@ def duplicate_impact(lines: DataFrame, catalog: Catalog, thresholds: Thresholds
     )
     judged = with_reason(with_reason(kpis, thresholds, "curr_value"), thresholds, "clean_value", "clean_reason")
     return judged.where("detection_reason IS NOT NULL AND surplus_lines > 0").selectExpr(
-        *(*KPI_KEY, "curr_value", "surplus_lines"),
+        *KPI_KEY, "curr_value", "surplus_lines",
         f"cast(curr_value - clean_value AS {MONEY}) AS surplus_amount",
-        *("clean_value", "clean_reason"),
+        "clean_value", "clean_reason",
     )
 
 

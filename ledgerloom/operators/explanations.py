@@ -45,6 +45,15 @@ def with_highlights(anomalies: DataFrame, highlights: DataFrame) -> DataFrame:
     return anomalies.join(texts, KPI_KEY, "left").withColumn("highlights", both)
 
 
+def unexplained(anomalies: DataFrame, highlights: DataFrame) -> DataFrame:
+    """The anomalies without a highlight in any language. One written about a value that has since changed is void."""
+    applies = [
+        *(f"anomaly.{name} = highlight.{name}" for name in KPI_KEY),
+        "coalesce(highlight.explained_value = anomaly.curr_value, true)",
+    ]
+    return anomalies.alias("anomaly").join(highlights.alias("highlight"), F.expr(" AND ".join(applies)), "left_anti")
+
+
 def texts_by_language(explained: DataFrame, *keep: str) -> DataFrame:
     """One row with ``language`` and ``text`` for each of a row's two explanations that is not empty."""
     texts = [F.col(f"{language}_explanation").alias(language) for language in LANGUAGES]
@@ -101,7 +110,7 @@ def plain_highlights(payloads: DataFrame) -> DataFrame:
 
 
 def with_signal_texts(anomalies: DataFrame) -> DataFrame:
-    """Add the three signals as text: ``yoy_text`` and ``rolling_text`` like ``-12.3%``, ``zscore_text`` like ``2.12``."""
+    """Add the signals as text: ``yoy_text`` and ``rolling_text`` like ``-12.3%``, ``zscore_text`` like ``2.12``."""
     return anomalies.withColumns(
         {
             "yoy_text": fixed_point(F.bround("yoy_pct", 1), 1, suffix="%"),

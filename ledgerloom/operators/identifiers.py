@@ -18,7 +18,8 @@ def assign_ids(rows: DataFrame, name: str, key: list[str], after: int, count: Co
     count = F.lit(1) if count is None else count
     laned = rows.withColumn("lane", F.pmod(F.xxhash64(*key), F.lit(LANES)))
     so_far = Window.partitionBy("lane").orderBy(*key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return laned.withColumn(name, (F.sum(count).over(so_far) - count) * LANES + F.col("lane") + (after + 1)).drop("lane")
+    taken_before = F.sum(count).over(so_far) - count
+    return laned.withColumn(name, taken_before * LANES + F.col("lane") + (after + 1)).drop("lane")
 
 
 def fill_ids(rows: DataFrame, name: str, key: list[str], after: int) -> DataFrame:

@@ -91,7 +91,7 @@ def series_coverage(kpis: DataFrame) -> DataFrame:
 
 
 def kpi_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each KPI of ``after`` with its ``old_value`` from ``before``, and whether it was inserted, updated or unchanged."""
+    """Each KPI of ``after`` with its ``old_value``, and whether it was inserted, updated or unchanged."""
     action = "CASE WHEN old_value IS NULL THEN 'inserted' WHEN old_value != value THEN 'updated' ELSE 'unchanged' END"
     compared = after.join(before.selectExpr(*KPI_KEY, "value AS old_value"), KPI_KEY, "left")
     return compared.selectExpr(*KPI_KEY, "old_value", "value", f"{action} AS action")

@@ -116,12 +116,12 @@ def month_views(wanted: DataFrame, contents: DataFrame, reports: DataFrame) -> D
     )
     document = F.struct(
         F.expr("struct(company_id AS id, company_name AS name, business_model) AS company"),
-        *("month", "month_label_tr"),
+        "month", "month_label_tr",
         F.struct(*SUMMARY_COLUMNS).alias("summary"),
-        *("metrics_overview", "anomalies", "executive_report"),
+        "metrics_overview", "anomalies", "executive_report",
     )
     return gathered.select(
-        *(*MONTH_KEY, "no_highlights", "month_label_tr", *SUMMARY_COLUMNS),
+        *MONTH_KEY, "no_highlights", "month_label_tr", *SUMMARY_COLUMNS,
         F.col("anomalies.metric_name").alias("anomaly_metrics"),
         F.col("executive_report.source").alias("report_source"),
         json_text(document).alias("view_json"),

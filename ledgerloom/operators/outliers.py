@@ -45,7 +45,7 @@ def clean_baseline_flags(kpis: DataFrame, threshold: float = Thresholds().rollin
         _series(kpis)
         .select(*SERIES_KEY, F.inline(judged))
         .selectExpr(
-            *(*KPI_KEY, "value", "rows AS baseline_rows"),
+            *KPI_KEY, "value", "rows AS baseline_rows",
             "try_divide(base, 100 * rows) AS baseline",
             "try_divide(100d * (rows * cents - base), abs(base)) AS deviation_pct",
             "flagged",
@@ -112,7 +112,7 @@ def peel_outliers(kpis: DataFrame, limit: float = 3) -> DataFrame:
         .select(*SERIES_KEY, F.inline(F.array(peeled)))
         .selectExpr(*SERIES_KEY, "clean", "inline(removed)")
         .selectExpr(
-            *(*KPI_KEY, "value", "removed_in", "zscore"),
+            *KPI_KEY, "value", "removed_in", "zscore",
             "(clean.origin + clean.mean) / 100 AS clean_mean",
             "clean.deviation / 100 AS clean_stddev",
         )

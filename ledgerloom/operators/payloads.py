@@ -72,7 +72,7 @@ def check_items(reports: DataFrame, default_date: date) -> DataFrame:
         )
         .selectExpr("*", "entry.item AS item")
         .selectExpr(
-            *("report_id", "company_id", "item_pos", "bad_payload", *_ITEM_FIELDS),
+            "report_id", "company_id", "item_pos", "bad_payload", *_ITEM_FIELDS,
             "CASE WHEN item_pos IS NOT NULL AND item IS NULL THEN coalesce(entry.text, 'null') END AS bad_item",
         )
     )

@@ -23,7 +23,8 @@ def near_duplicates(lines: DataFrame, within_days: int = 7) -> DataFrame:
     a million times is thus counted, never paired.
     """
     charge = ["company_id", "account_code", "label", "amount"]
-    labelled = with_salt(lines.withColumn("label", counterparty()).where("label IS NOT NULL AND amount != 0"), "line_id")
+    labelled = lines.withColumn("label", counterparty()).where("label IS NOT NULL AND amount != 0")
+    labelled = with_salt(labelled, "line_id")
     days = labelled.groupBy(*charge, "tx_date").agg(
         F.count("*").alias("lines"), F.min("line_id").alias("first_line_id"), salts_in_use()
     )
@@ -31,7 +32,7 @@ def near_duplicates(lines: DataFrame, within_days: int = 7) -> DataFrame:
     repeats = (
         days.withColumn("day", F.unix_date("tx_date"))
         .select(
-            *(*charge, "tx_date", "salts"),
+            *charge, "tx_date", "salts",
             F.lag("first_line_id").over(by_day).alias("earlier_line_id"),
             (F.col("day") - F.lag("day").over(by_day)).alias("days_apart"),
             F.sum("lines").over(by_day.rangeBetween(-within_days, -1)).alias("match_count"),
@@ -55,7 +56,7 @@ def large_postings(lines: DataFrame, factor: float = 10, months: int = 6, min_hi
     # Only months whose largest line passes the test are joined back to the lines.
     suspect_months = (
         monthly.select(
-            *(*account_month, "size", "salts"),
+            *account_month, "size", "salts",
             F.sum("lines").over(history).alias("history_lines"),
             F.sum("volume").over(history).cast(_VOLUME).alias("history_volume"),
         )
@@ -66,7 +67,7 @@ def large_postings(lines: DataFrame, factor: float = 10, months: int = 6, min_hi
         join_salted(sized, suspect_months, account_month)
         .where(is_large)
         .select(
-            *("line_id", "company_id", "month", "account_code", "amount", "history_lines"),
+            "line_id", "company_id", "month", "account_code", "amount", "history_lines",
             ratio("history_volume", "history_lines").alias("history_mean"),
             ratio(F.col("size") * F.col("history_lines"), "history_volume").alias("ratio"),
         )
@@ -96,7 +97,7 @@ def audit_sample(lines: DataFrame, points: int = 25) -> DataFrame:
     hits = F.expr(f"{points_up_to('size_before + size')} - {points_up_to('size_before')}")
     drawn = find_crossings(sized, ["company_id"], ["tx_date", "line_id"], _days_and_id_blocks, ["size"], hits > 0)
     return drawn.select(
-        *("line_id", "company_id", "tx_date", "amount"),
+        "line_id", "company_id", "tx_date", "amount",
         hits.cast("int").alias("hits"),
         F.expr("size_before + size").cast(MONEY).alias("running_total"),
     )

@@ -108,7 +108,9 @@ def prompt_exports(months: DataFrame, payloads: DataFrame, briefs: DataFrame, th
         "metric_name", "month", F.struct(*PAYLOAD_COLUMNS).alias("payload"), highlight_prompt().alias("prompt")
     )
     detection = F.struct("metric_name", "month", detection_prompt(thresholds).alias("prompt"), signals.alias("signals"))
-    lists = {"metric_names": "metric_name", "anomaly_highlight_prompts": highlight, "anomaly_detection_prompts": detection}
+    lists = {
+        "metric_names": "metric_name", "anomaly_highlight_prompts": highlight, "anomaly_detection_prompts": detection
+    }
     per_month = (
         with_severity_rank(with_signal_texts(payloads))
         .groupBy(*MONTH_KEY)
@@ -121,11 +123,11 @@ def prompt_exports(months: DataFrame, payloads: DataFrame, briefs: DataFrame, th
     )
     document = F.struct(
         F.expr("struct(company_id AS id, company_name AS name, business_model) AS company"),
-        *("month", "month_label_tr", "anomaly_highlight_prompts", "anomaly_detection_prompts"),
+        "month", "month_label_tr", "anomaly_highlight_prompts", "anomaly_detection_prompts",
         executive_prompt().alias("executive_report_prompt"),
     )
     return gathered.select(
-        *(*MONTH_KEY, "company_name", "month_label_tr", "metric_names"),
+        *MONTH_KEY, "company_name", "month_label_tr", "metric_names",
         F.expr("2L * size(metric_names) + 1 AS prompt_count"),
         json_text(document).alias("export_json"),
     )

@@ -48,7 +48,9 @@ def overlapping_periods(reports: DataFrame) -> DataFrame:
         month_number("period_start").alias("first_month"),
         month_number("period_end").alias("last_month"),
     )
-    covering = periods.selectExpr("company_id", "period AS early", "explode(sequence(first_month, last_month)) AS month")
+    covering = periods.selectExpr(
+        "company_id", "period AS early", "explode(sequence(first_month, last_month)) AS month"
+    )
     starting = periods.selectExpr("company_id", "period AS late", "first_month AS month")
     return (
         covering.join(starting, ["company_id", "month"])

@@ -55,7 +55,9 @@ WORDING = {
     ),
     "actions_section": ("## Yapılacaklar\n\n{text}", "## Next steps\n\n{text}"),
     "narrative_section": ("## Ayın öyküsü\n\n{text}", "## The month in brief\n\n{text}"),
-    "footer": ("---\n\n*Defter kayıtlarından otomatik derlenmiştir.*", "---\n\n*Compiled automatically from the ledger.*"),
+    "footer": (
+        "---\n\n*Defter kayıtlarından otomatik derlenmiştir.*", "---\n\n*Compiled automatically from the ledger.*"
+    ),
     "notice": ("Bu ay için Türkçe rapor bulunmuyor.", "There is no English report for this month."),
 }
 
@@ -115,7 +117,7 @@ def fallback_reports(briefs: DataFrame, forms: tuple[str, ...] = FORMS) -> DataF
     """Each month's report from the data alone, as the struct ``content``, in each form (``source``) and language."""
     variants = _in_each(_in_each(briefs, "source", forms), "language", LANGUAGES)
     return variants.select(
-        *(*MONTH_KEY, "language", "anomalies", "source"),
+        *MONTH_KEY, "language", "anomalies", "source",
         _fallback_content("source").alias("content"),
         F.lit(None).cast("string").alias("error"),
         F.lit(False).alias("is_missing"),
@@ -146,7 +148,7 @@ def executive_reports(answered: DataFrame) -> DataFrame:
         _in_each(read_executive(answered), "language", LANGUAGES)
         .withColumn("report", _by_language(lambda language: value_at(f"report_{language}", MODEL_REPORT_SCHEMA)))
         .select(
-            *(*MONTH_KEY, "language", "anomalies", "source"),
+            *MONTH_KEY, "language", "anomalies", "source",
             F.when(by_model, written).otherwise(_fallback_content("source")).alias("content"),
             "error",
             (by_model & (F.zeroifnull(F.size(keys)) <= 0)).alias("is_missing"),

@@ -94,10 +94,22 @@ def _latest_valid() -> Column:
     return F.max(F.when(has_valid_status(), F.struct("changed_at", "update_id", "status")))
 
 
-def latest_decisions(updates: DataFrame) -> DataFrame:
-    """Each anomaly's valid update that was made last, whenever it arrived."""
-    valid = updates.where(has_valid_status())
-    return valid.groupBy("anomaly_id").agg(_latest_valid().alias("latest")).select("anomaly_id", "latest.*")
+def newly_decided(register: DataFrame, updates: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The register's rows for which ``updates`` hold a later valid decision than ``decisions`` do, with it applied.
+
+    ``old_status`` is the status until now, and ``first_status`` the one before any decision.
+    """
+    offered = updates.groupBy("anomaly_id").agg(_latest_valid().alias("offer")).where("offer IS NOT NULL")
+    standing = decisions.selectExpr("anomaly_id", "first_status", "struct(changed_at, update_id, status) AS standing")
+    return (
+        register.withColumnRenamed("status", "old_status")
+        .join(offered, "anomaly_id")
+        .join(standing, "anomaly_id", "left")
+        .where("standing IS NULL OR offer > standing")
+        .withColumn("first_status", F.coalesce("first_status", "old_status"))
+        .select("*", "offer.*")
+        .drop("offer", "standing")
+    )
 
 
 def unusable_updates(updates: DataFrame, register: DataFrame) -> DataFrame:
@@ -129,20 +141,14 @@ def update_outcomes(updates: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def with_decisions(register: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The register with each anomaly's latest decision as its ``status``, beside ``old_status`` and ``changed_at``."""
-    decided = register.withColumnRenamed("status", "old_status").join(decisions.drop("update_id"), "anomaly_id", "left")
-    return decided.withColumn("status", F.coalesce("status", "old_status"))
-
-
 def status_board(register: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Per company and current status: how many anomalies have it, how many were moved there, and when last."""
+    """Per company and status: how many anomalies have it, how many a decision moved there, and the last decision."""
     return (
-        with_decisions(register, decisions)
+        register.join(decisions.drop("status"), "anomaly_id", "left")
         .groupBy("company_id", "status")
         .agg(
             F.count("*").alias("anomalies"),
-            F.count_if(F.col("status") != F.col("old_status")).alias("changed"),
+            F.count_if(F.col("status") != F.col("first_status")).alias("changed"),
             F.max("changed_at").alias("last_change"),
         )
     )

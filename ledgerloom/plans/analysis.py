@@ -178,7 +178,9 @@ class StoredAnalysis(Analysis):
         return self._in_scope(metrics_overview(kpis.with_verdicts(self.kpis, self.anomalies), self.catalog))
 
 
-def preview_metrics(store: Warehouse | Transaction, metrics: Sequence[Metric], settings: Settings = Settings()) -> DataFrame:
+def preview_metrics(
+    store: Warehouse | Transaction, metrics: Sequence[Metric], settings: Settings = Settings()
+) -> DataFrame:
     """Try out new metrics before they go into the catalogue.
 
     Returns their KPIs and the totals that they now enter, each with its ``detection_reason``. An anomaly of a new
@@ -195,7 +197,7 @@ def preview_metrics(store: Warehouse | Transaction, metrics: Sequence[Metric], s
         judged.join(leaders.where("contributor_rank = 1").select(*KPI_KEY, "label"), KPI_KEY, "left")
         .join(contributors.largest_postings(tagged, limit=1).select(*KPI_KEY, "line_id"), KPI_KEY, "left")
         .selectExpr(
-            *(*KPI_KEY, "value", "detection_reason"),
+            *KPI_KEY, "value", "detection_reason",
             "nvl2(detection_reason, label, NULL) AS top_label",
             "nvl2(detection_reason, line_id, NULL) AS top_line_id",
         )

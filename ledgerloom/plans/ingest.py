@@ -139,7 +139,7 @@ def inspect_landing_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """What a landing folder holds, before loading it: each file's keys, size and items, and whether it is new."""
     files = inspect(read_landing_folder(warehouse.spark, folder))
     return with_already_stored(files, warehouse.read(tables.RAW_REPORTS)).selectExpr(
-        *("delivery_id", *PERIOD_KEY, "received_at", "size_bytes", "is_valid"),
+        "delivery_id", *PERIOD_KEY, "received_at", "size_bytes", "is_valid",
         "if(is_valid, item_count, NULL) AS item_count",
         "already_stored",
     )

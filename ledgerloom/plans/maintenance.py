@@ -27,13 +27,14 @@ def refresh_kpis(warehouse: Warehouse, analysis: Analysis) -> DataFrame:
 
 
 def refresh_contributors(warehouse: Warehouse, analysis: Analysis, only_missing: bool = False) -> DataFrame:
-    """Recompute the contributors of all registered anomalies, or of those without any. Returns ``contributor_changes``."""
+    """Recompute the contributors of all registered anomalies, or of those without any, and list what is stored."""
     table = tables.ANOMALY_CONTRIBUTORS
     before = warehouse.read(table)
     with warehouse.transaction() as tx:
         step = results.backfill_contributors if only_missing else results.replace_contributors
         step(tx, analysis)
-    return contributor_changes(warehouse.read(tables.ANOMALY_REGISTER), before, warehouse.read(table), tx.written(table))
+    register = warehouse.read(tables.ANOMALY_REGISTER)
+    return contributor_changes(register, before, warehouse.read(table), tx.written(table))
 
 
 def purge_anomalies(warehouse: Warehouse, analysis: Analysis) -> DataFrame:
@@ -43,9 +44,10 @@ def purge_anomalies(warehouse: Warehouse, analysis: Analysis) -> DataFrame:
     with warehouse.transaction() as tx:
         judged = results.purge_stale_anomalies(tx, analysis.anomalies)
     left = {f"{name}_left": warehouse.read(table) for name, table in children.items()}
-    counted = judged.join(month_views.row_counts(KPI_KEY, **before, **left), KPI_KEY, "left").fillna(0, [*before, *left])
+    counts = month_views.row_counts(KPI_KEY, **before, **left)
+    counted = judged.join(counts, KPI_KEY, "left").fillna(0, [*before, *left])
     return counted.select(
-        *("anomaly_id", "status"),
+        "anomaly_id", "status",
         F.col("is_stale").alias("deleted"),
         *(F.expr(f"{name}_before - {name}_left AS {name}_deleted") for name in children),
         *left,
@@ -55,7 +57,7 @@ def purge_anomalies(warehouse: Warehouse, analysis: Analysis) -> DataFrame:
 def prepare_requested_months(
     warehouse: Warehouse, requests: DataFrame, run_time: datetime, settings: Settings = Settings()
 ) -> DataFrame:
-    """Rebuild the companies whose requested month is not stored. Returns each accepted request with what is stored now."""
+    """Rebuild the companies whose requested month is not stored. Returns what each accepted request now finds."""
     accepted = month_views.accepted_requests(requests, warehouse.read(tables.COMPANIES))
     with warehouse.transaction() as tx:
         served = rebuild_missing_months(tx, accepted, settings, run_time)

@@ -42,25 +42,24 @@ def generate_highlights(
     run_time: datetime,
     batch_size: int | None = HIGHLIGHT_BATCH_SIZE,
 ) -> DataFrame:
-    """Explain each company's ``batch_size`` most severe unexplained anomalies, or all for ``None``, and store the texts.
+    """Explain each company's ``batch_size`` most severe unexplained anomalies (``None``: all) and store the texts.
 
     A failure goes to ``failed_highlights`` and is never stored as an explanation, so the next run tries again. Returns
     each queued anomaly's ``queue_rank``, its ``outcome`` (stored, empty or failed) and its texts.
     """
-    stored = tx.read(tables.ANOMALY_HIGHLIGHTS)
+    waiting = explanations.unexplained(analysis.anomalies, tx.read(tables.ANOMALY_HIGHLIGHTS))
     order = [most_severe_first(), "month", "metric_name"]
-    queue = ranked(triage.lacking(analysis.anomalies, stored), "queue_rank", COMPANY_KEY, order, batch_size)
-    queue = materialize(queue, "highlight-queue")
+    queue = materialize(ranked(waiting, "queue_rank", COMPANY_KEY, order, batch_size), "highlight-queue")
     payloads = analysis.payloads(queue)
     if model is None:
         explained = explanations.plain_highlights(payloads)
     else:
         explained = read_highlights(model.answer(payloads.withColumn("prompt", prompts.highlight_prompt()), HIGHLIGHT))
-    explained = explained.select(*KPI_KEY, "queue_rank", "tr_explanation", "en_explanation", "error")
+    explained = explained.select(*KPI_KEY, "queue_rank", "curr_value", "tr_explanation", "en_explanation", "error")
     explained = materialize(explained, "explained-anomalies")
 
-    texts = explanations.texts_by_language(explained).withColumns(
-        {"highlight_id": F.lit(None).cast("bigint"), "created_at": F.lit(run_time)}
+    texts = explanations.texts_by_language(explained, "curr_value").withColumns(
+        {"highlight_id": F.lit(None), "created_at": F.lit(run_time), "explained_value": F.col("curr_value")}
     )
     _upsert_highlights(tx, texts)
     failed = explained.where("error IS NOT NULL").withColumn("failed_at", F.lit(run_time))
@@ -86,7 +85,7 @@ def merge_highlight_replies(tx: Transaction, replies: DataFrame) -> DataFrame:
     tx.upsert(tables.UNMATCHED_REPLIES, unmatched.distinct())
     explained = read_highlights(replies.join(register, KPI_KEY, "left_semi"))
     merged = materialize(explanations.merge_replies(explained, stored), "merged-highlights")
-    _upsert_highlights(tx, merged.where("action != 'kept'"))
+    _upsert_highlights(tx, merged.where("action != 'kept'").withColumn("explained_value", F.lit(None)))
     return merged.drop("highlight_id")
 
 

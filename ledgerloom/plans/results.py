@@ -42,7 +42,11 @@ def register_anomalies(tx: Transaction, detected: DataFrame, run_time: datetime)
 
 
 def rebuild_results(
-    tx: Transaction, analysis: Analysis, run_time: datetime, with_contributors: bool = True, kpis: DataFrame | None = None
+    tx: Transaction,
+    analysis: Analysis,
+    run_time: datetime,
+    with_contributors: bool = True,
+    kpis: DataFrame | None = None,
 ) -> None:
     """Store the KPIs of ``analysis`` with their anomalies and contributors, for the companies in its scope.
 
@@ -88,23 +92,16 @@ def without_contributors(store: Warehouse | Transaction) -> DataFrame:
     return triage.lacking(store.read(tables.ANOMALY_REGISTER), store.read(tables.ANOMALY_CONTRIBUTORS))
 
 
-def record_decisions(tx: Transaction, updates: DataFrame) -> None:
-    """Keep each registered anomaly's last valid update in ``latest_decisions``, and quarantine the unusable ones.
+def apply_status_updates(tx: Transaction, updates: DataFrame) -> None:
+    """Give each registered anomaly the status that was decided last, and quarantine the unusable updates.
 
-    An older decision that turns up in a later run does not undo a newer one.
+    Nothing else in the register changes. The winning decision is kept in ``latest_decisions``, so an older one that
+    turns up in a later run does not undo it.
     """
     register = tx.read(tables.ANOMALY_REGISTER)
     tx.upsert(tables.REJECTED_UPDATES, triage.unusable_updates(updates, register))
-    offered = triage.latest_decisions(updates).join(register.select("anomaly_id"), "anomaly_id")
-    standing = tx.read(tables.LATEST_DECISIONS).selectExpr("anomaly_id", "struct(changed_at, update_id) AS standing")
-    newer = offered.join(standing, "anomaly_id", "left").where("standing IS NULL OR (changed_at, update_id) > standing")
-    tx.upsert(tables.LATEST_DECISIONS, newer)
-
-
-def apply_status_updates(tx: Transaction, updates: DataFrame) -> None:
-    """Record the updates and give each registered anomaly the status that was decided last. Nothing else changes."""
-    record_decisions(tx, updates)
-    decided = triage.with_decisions(tx.read(tables.ANOMALY_REGISTER), tx.read(tables.LATEST_DECISIONS))
+    decided = triage.newly_decided(register, updates, tx.read(tables.LATEST_DECISIONS))
+    tx.upsert(tables.LATEST_DECISIONS, decided)
     tx.upsert(tables.ANOMALY_REGISTER, decided.where("status != old_status"))
 
 

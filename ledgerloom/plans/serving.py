@@ -75,7 +75,8 @@ def rebuild_missing_months(tx: Transaction, accepted: DataFrame, settings: Setti
     return (
         accepted.join(missing.withColumn("triggered", F.lit(True)), MONTH_KEY, "left")
         .join(companies.keys.withColumn("rebuilt", F.lit(True)), COMPANY_KEY, "left")
-        .withColumns({"triggered": F.expr("triggered IS TRUE AND NOT skip_compute"), "rebuilt": F.expr("rebuilt IS TRUE")})
+        .withColumn("triggered", F.expr("triggered AND NOT skip_compute"))
+        .fillna(False, ["triggered", "rebuilt"])
     )
 
 

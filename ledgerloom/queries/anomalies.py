@@ -32,8 +32,8 @@ def detect_anomalies(
 def kpi_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baselines, change signals and severity of every KPI, flagged or not."""
     return detection.with_signals(Analysis(Warehouse.over(spark, data_dir)).kpis).select(
-        *(*KPI_KEY, "value", "prev_value", "yoy_value", "rolling_3m_avg", "rolling_6m_avg", "rolling_6m_stddev"),
-        *("mom_pct", "yoy_pct", "rolling_pct", "zscore", "severity_score"),
+        *KPI_KEY, "value", "prev_value", "yoy_value", "rolling_3m_avg", "rolling_6m_avg", "rolling_6m_stddev",
+        "mom_pct", "yoy_pct", "rolling_pct", "zscore", "severity_score",
     )
 
 

@@ -51,7 +51,7 @@ def metric_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_drivers(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """The counterparties that moved most since the previous KPI, which explain an anomaly's change and not its level."""
+    """The counterparties that moved most since the previous KPI, which explain an anomaly's change, not its level."""
     analysis = Analysis(Warehouse.over(spark, data_dir))
     return contributors.largest_movers(analysis.tagged, analysis.pinned_anomalies, limit)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.operators import prompts, triage
-from ledgerloom.operators.explanations import with_highlights
+from ledgerloom.operators.explanations import unexplained, with_highlights
 from ledgerloom.operators.replies import HIGHLIGHT, read_highlights
 from ledgerloom.plans import narration, serving
 from ledgerloom.plans.analysis import Analysis
@@ -79,7 +79,7 @@ def anomalies_with_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unexplained(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.over(spark, data_dir)
-    return triage.lacking(Analysis(warehouse).anomalies, warehouse.read(tables.ANOMALY_HIGHLIGHTS))
+    return unexplained(Analysis(warehouse).anomalies, warehouse.read(tables.ANOMALY_HIGHLIGHTS))
 
 
 def missing_highlights(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:

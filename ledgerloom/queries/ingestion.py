@@ -97,7 +97,7 @@ def pending_drain(
         .join(outcomes.drop("status"), "report_id", "left")
         .join(line_counts(tx.read(tables.LEDGER_LINES)), "report_id", "left")
         .select(
-            *("report_id", "company_id", F.expr(action).alias("action"), "status"),
+            "report_id", "company_id", F.expr(action).alias("action"), "status",
             F.zeroifnull("lines_added").alias("lines_added"),
             or_zero("amount_added").alias("amount_added"),
             F.zeroifnull("line_count").alias("line_count"),

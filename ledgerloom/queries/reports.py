@@ -53,9 +53,9 @@ def fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each anomalous month's report from the data alone, itemised and as a bare count, in both languages."""
     fallbacks = reports.fallback_reports(reports.month_briefs(executive_digest(spark, data_dir)))
     return fallbacks.selectExpr(
-        *(*MONTH_KEY, "source AS form", "language", "anomalies"),
+        *MONTH_KEY, "source AS form", "language", "anomalies",
         "transform(content.entries, entry -> struct(entry.metric, entry.change, entry.root_cause)) AS entries",
-        *("content.title", "content.overview", "content.actions", "content.narrative"),
+        "content.title", "content.overview", "content.actions", "content.narrative",
     )
 
 
@@ -72,7 +72,7 @@ def report_sink(
     model: TextModel | None = None,
     company_ids: list[str] | None = None,
 ) -> DataFrame:
-    """Store the requested months' reports under their file names, and export those of ``company_ids`` (all) as files."""
+    """Store the requested months' reports under their file names, and export all, or those of ``company_ids``."""
     with Warehouse.over(spark, data_dir, out_dir).transaction() as tx:
         accepted = month_views.accepted_requests(tx.read(tables.VIEW_REQUESTS), tx.read(tables.COMPANIES))
         analysis = Analysis(tx, scope=Scope.of(accepted.where("NOT no_highlights"), MONTH_KEY))
@@ -102,9 +102,9 @@ def month_view(
         model = model or RecordedModel(tx.read(tables.MODEL_REPLIES))
         answers = serving.answer_requests(tx, Analysis(tx), tx.read(tables.VIEW_REQUESTS), model)
     return answers.select(
-        *("request_id", "outcome", "month", "company_name", "business_model", "month_label_tr"),
+        "request_id", "outcome", "month", "company_name", "business_model", "month_label_tr",
         *month_views.SUMMARY_COLUMNS,
-        *("anomaly_metrics", "report_source", "view_json"),
+        "anomaly_metrics", "report_source", "view_json",
     )
 
 

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     # One company can hold a large part of a table: split its join partitions even if that costs a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run or a stream's batch generates several hundred classes; keep them compiled from one batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

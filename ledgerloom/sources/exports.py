@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -22,6 +24,11 @@ def write_json_lines(rows: DataFrame, document: str, folder: str) -> None:
     rows.select(document).write.text(folder)
 
 
+def _arrow_address(folder: str) -> str:
+    folder = re.sub("^s3a:", "s3:", re.sub("^file:(//)?", "", folder))
+    return folder if "://" in folder else os.path.abspath(folder)
+
+
 def write_text_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row's ``text`` as a UTF-8 file at its relative ``path`` under ``folder``, straight from the executors.
 
@@ -29,10 +36,10 @@ def write_text_files(files: DataFrame, folder: str) -> DataFrame:
     paths, HDFS, S3, GCS, Azure). Each file appears at once and replaces an older one of that name, which makes a
     retried task harmless. A file that cannot be written stops no other; its ``path`` and ``error`` are returned.
     """
-    uri = folder.replace("s3a://", "s3://", 1) if ":/" in folder else os.path.abspath(folder)
+    address = _arrow_address(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+        file_system, root = FileSystem.from_uri(address)
         for batch in batches:
             failures = []
             for path, text in zip(batch["path"].to_pylist(), batch["text"]):
@@ -46,6 +53,8 @@ def write_text_files(files: DataFrame, folder: str) -> DataFrame:
                     file_system.move(draft, target)
                 except (OSError, pa.ArrowException) as failure:
                     failures.append({"path": path, "error": str(failure)})
+                    with suppress(OSError, pa.ArrowException):
+                        file_system.delete_file(draft)
             if failures:
                 yield pa.RecordBatch.from_pylist(failures)
 

@@ -35,7 +35,11 @@ _publishing = threading.Lock()
 
 
 class Layer(NamedTuple):
-    """One write to a table. Earlier rows that match its rows in the columns ``replaces`` go; its own count if it ``adds``."""
+    """One write to a table; the seed is number 0.
+
+    Earlier rows that agree with one of its rows in the columns ``replaces`` no longer count. Its own rows count if it
+    ``adds`` them, and are only keys otherwise.
+    """
 
     number: int
     path: str

@@ -46,7 +46,7 @@ def stream_duplicates(warehouse: Warehouse, lines: DataFrame, every: str | None
     """Keep in ``copied_postings`` every line that equals one with a lower id. The ledger is not changed."""
     postings = lines.select(
         *fingerprint("company_id", *POSTING_COLUMNS),
-        *("line_id", "source_report_id", "company_id", "tx_date", "amount"),
+        "line_id", "source_report_id", "company_id", "tx_date", "amount",
     )
     return start_stream(warehouse, "duplicate_postings", postings, _flag_copies, every)
 
@@ -58,7 +58,7 @@ def flagged_copies(warehouse: Warehouse) -> DataFrame:
         warehouse.read(tables.COPIED_POSTINGS)
         .join(originals, FINGERPRINT)
         .selectExpr(
-            *("line_id", "original_line_id", "company_id", "tx_date", "amount"),
+            "line_id", "original_line_id", "company_id", "tx_date", "amount",
             "source_report_id = original_report_id AS same_report",
         )
     )

@@ -7,16 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import tables
 from ledgerloom.operators.triage import status_board
-from ledgerloom.plans.results import record_decisions
+from ledgerloom.plans.results import apply_status_updates
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import start_stream
 
 
 def stream_decisions(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each anomaly's current status in ``latest_decisions``, and unusable updates in ``rejected_updates``."""
+    """Keep each anomaly's current status in ``anomaly_register``, and unusable updates in ``rejected_updates``."""
 
     def handle(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
-        record_decisions(tx, batch)
+        apply_status_updates(tx, batch)
 
     return start_stream(warehouse, "decisions", updates, handle, every)
 

@@ -128,7 +128,7 @@ ANOMALY_CONTRIBUTORS = Table(
 ANOMALY_HIGHLIGHTS = Table(
     "anomaly_highlights",
     [*KPI_KEY, "language"],
-    f"highlight_id bigint, {_KPI}, language string, text string, created_at timestamp",
+    f"highlight_id bigint, {_KPI}, language string, text string, created_at timestamp, explained_value decimal(18,2)",
 )
 PROMPTS = Table("prompts", [*KPI_KEY, "kind"], f"{_KPI}, kind string, anomaly_count bigint, prompt string")
 EXECUTIVE_REPORTS = Table(
@@ -193,7 +193,7 @@ ALERT_EVENTS = Table(
 LATEST_DECISIONS = Table(
     "latest_decisions",
     ["anomaly_id"],
-    "anomaly_id bigint, status string, changed_at timestamp, update_id bigint",
+    "anomaly_id bigint, status string, changed_at timestamp, update_id bigint, first_status string",
 )
 ORIGINAL_POSTINGS = Table(
     "original_postings",

@@ -52,6 +52,8 @@ def data_with(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture
-def warehouse_with(spark: SparkSession, data_with, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Warehouse]:
+def warehouse_with(
+    spark: SparkSession, data_with, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., Warehouse]:
     """Makes a warehouse that starts from the given rows."""
     return lambda **rows: Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), seed=data_with(**rows))

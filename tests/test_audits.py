@@ -92,7 +92,9 @@ def test_large_companies_with_scattered_ids_are_sampled_like_small_ones(spark, u
 def test_every_integrity_rule_finds_its_rows(spark, data_with, tmp_path):
     data = data_with(
         companies=[company()],
-        report_deliveries=[delivery(1), delivery(1), delivery(2), delivery(3, company_id=None), delivery(4, company_id="x")],
+        report_deliveries=[
+            delivery(1), delivery(1), delivery(2), delivery(3, company_id=None), delivery(4, company_id="x")
+        ],
         raw_reports=[report(1), report(2, company_id="x")],
         ledger_lines=[
             line(1, line_id=1, company_id="x"),
@@ -105,7 +107,9 @@ def test_every_integrity_rule_finds_its_rows(spark, data_with, tmp_path):
         status_updates=[update(1, 1, "open"), update(2, 9, None), update(2, 9, None)],
     )
     summary = audits.integrity_check(spark, data, str(tmp_path))
-    offences = values(Warehouse(spark, str(tmp_path)).read(tables.INTEGRITY_VIOLATIONS), "rule", "row_id", "occurrences")
+    offences = values(
+        Warehouse(spark, str(tmp_path)).read(tables.INTEGRITY_VIOLATIONS), "rule", "row_id", "occurrences"
+    )
     assert offences == [
         ("anomaly_unknown_company", 2, 1),
         ("delivery_duplicate_key", 1, 1),
@@ -146,6 +150,8 @@ def test_the_audit_sample_matches_a_plain_running_sum(spark, monkeypatch, window
     lines = [line(amount, line_id=number * 50_000) for number, amount in enumerate(amounts)]
     running = list(accumulate(map(abs, amounts)))
     points = [Fraction(2 * number + 1, 2) * running[-1] / 200 for number in range(200)]
-    expected = Counter(next(index for index, total in enumerate(running) if total >= point) * 50_000 for point in points)
+    expected = Counter(
+        next(index for index, total in enumerate(running) if total >= point) * 50_000 for point in points
+    )
     sample = postings.audit_sample(frame(spark, tables.LEDGER_LINES, [*lines, line(0, company_id="zero")]), points=200)
     assert dict(values(sample, "line_id", "hits")) == expected

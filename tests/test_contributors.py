@@ -81,11 +81,15 @@ def outdated(spark, warehouse_with):
 
 def test_a_backfill_leaves_stored_contributors_alone(outdated):
     stored = refresh_contributors(outdated, Analysis(outdated), only_missing=True)
-    assert values(stored, "anomaly_id", "label", "is_written") == [(1, "old", False), (2, "gone", False), (3, "late", True)]
+    assert values(stored, "anomaly_id", "label", "is_written") == [
+        (1, "old", False), (2, "gone", False), (3, "late", True)
+    ]
     assert values(without_contributors(outdated), "anomaly_id") == [4]
     assert values(refresh_contributors(outdated, Analysis(outdated), only_missing=True), "is_written") == [False] * 3
 
 
 def test_a_refresh_replaces_whole_sets_unless_the_new_one_is_empty(outdated):
     stored = refresh_contributors(outdated, Analysis(outdated))
-    assert values(stored, "anomaly_id", "label", "is_written") == [(1, "new", True), (2, "gone", False), (3, "late", True)]
+    assert values(stored, "anomaly_id", "label", "is_written") == [
+        (1, "new", True), (2, "gone", False), (3, "late", True)
+    ]

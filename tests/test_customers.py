@@ -23,7 +23,9 @@ def groups(spark, names):
 def test_spellings_are_grouped_under_the_most_used(spark):
     together = ["Çağrı Tekstil", "CAGRI TEKSTIL.", "Cagri Tekstl", "Kagri Tekstl", "Kagri Tekstl"]
     apart = ["Cagri Teksitl x", "Abcdefg", "Abcdefh", "Abcdefgh", "---", "???", " "]
-    assert groups(spark, [*together, *apart, "", None]) == dict.fromkeys(together, "Kagri Tekstl") | dict(zip(apart, apart))
+    assert groups(
+        spark, [*together, *apart, "", None]
+    ) == dict.fromkeys(together, "Kagri Tekstl") | dict(zip(apart, apart))
 
 
 def test_long_names_are_compared_in_full(spark):
@@ -36,7 +38,9 @@ def test_dense_typos_give_what_comparing_all_pairs_gives(spark, data_with):
     names = ["".join(rng.choices("abc", k=rng.randint(7, 9))) for _ in range(1500)]
     lines = [line(rng.randint(-5, 5), customer_name=name, company_id=rng.choice("xy")) for name in names]
     data = data_with(ledger_lines=lines)
-    assert differences_from_sql(counterparties.customer_name_groups(spark, data), SqlFiles(), "customer_name_groups", data) == []
+    assert differences_from_sql(
+        counterparties.customer_name_groups(spark, data), SqlFiles(), "customer_name_groups", data
+    ) == []
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
@@ -50,7 +54,9 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 def test_concentration_with_many_equal_customers(spark, data_with, monkeypatch, window_rows):
     monkeypatch.setattr(running_totals, "MAX_WINDOW_ROWS", window_rows)
     rng = random.Random(13)
-    spreads = {"equal": [10] * 50, "exact": [80, 20], "one": [5, 0, -3], "mixed": [rng.randint(1, 40) for _ in range(900)]}
+    spreads = {
+        "equal": [10] * 50, "exact": [80, 20], "one": [5, 0, -3], "mixed": [rng.randint(1, 40) for _ in range(900)]
+    }
     lines = [
         line(amount, account_code="1.1", company_id=name, customer_name=f"c{number}")
         for name, amounts in spreads.items()

@@ -83,7 +83,9 @@ def test_detection_matches_exact_arithmetic(spark, random_series):
             tests = (yoy >= 30 and rolling >= 25, yoy >= 30, rolling >= 25, round(zscore, 9) >= 2)
             if any(tests):
                 severity, reason = float(max(yoy, rolling, 15 * zscore)), detection.REASONS[tests.index(True)]
-                expected.append({name: row[name] for name in KPI_KEY} | {"severity_score": severity, "detection_reason": reason})
+                expected.append(
+                    {name: row[name] for name in KPI_KEY} | {"severity_score": severity, "detection_reason": reason}
+                )
     found = detection.detect_anomalies(all_kpis(spark, random_series).repartition(5))
     assert {row["detection_reason"] for row in expected} == set(detection.REASONS)
     assert differences(records(found.select(*expected[0])), expected) == []

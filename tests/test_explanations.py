@@ -97,6 +97,17 @@ def test_highlights_can_be_written_without_a_model(warehouse_with):
     ]
 
 
+def test_a_highlight_is_rewritten_when_its_figure_has_changed(spark, warehouse_with):
+    warehouse = warehouse_with(ledger_lines=RISING[:2])
+    generate(warehouse, None)
+    assert generate(warehouse, None).isEmpty()
+    with warehouse.transaction() as tx:
+        tx.append(tables.LEDGER_LINES, frame(spark, tables.LEDGER_LINES, monthly_lines([None, 300])))
+    assert values(generate(warehouse, None), "outcome") == ["stored"]
+    texts = values(warehouse.read(tables.ANOMALY_HIGHLIGHTS), "text")
+    assert len(texts) == 2 and all("500 TL" in text for text in texts)
+
+
 def test_merged_replies_set_each_language_by_itself(spark, warehouse_with):
     stored = [highlight(1, "tr", "eski", highlight_id=1), highlight(1, "de", "alt", highlight_id=2)]
     warehouse = warehouse_with(anomaly_register=[registered(1)], anomaly_highlights=stored)
@@ -123,7 +134,9 @@ def test_a_failing_model_leaves_the_rule_to_explain_a_detection(warehouse_with):
     (_, echoed), (source, sentence) = values(explained, "source", "explanation")
     assert source == "rule" and "100.0%" in sentence
     assert echoed == echoed.strip()
-    assert all(part in echoed for part in ("marketing", "2022-03", "900.00", "150.00", "500.0%", "10.61", "12.5%", "N/A"))
+    assert all(
+        part in echoed for part in ("marketing", "2022-03", "900.00", "150.00", "500.0%", "10.61", "12.5%", "N/A")
+    )
 
 
 def test_an_anomaly_without_signals_still_gets_a_sentence(spark):

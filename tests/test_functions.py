@@ -88,7 +88,9 @@ def test_typed_months(apply):
 def test_amount_texts(apply):
     good = {"1.005": 1.01, "-1.005": -1.01, "1.0049": 1, " 12.5 ": 12.5, "1.5e+3": 1500, "+.5": 0.5, "7.": 7}
     good |= {"0.005": 0.01, "0e99": 0, "1e-999999999": 0, "9999999999999999.99": "9999999999999999.99"}
-    bad = ["abc", "1.234,56", "12 TL", " ", "NaN", "Infinity", "1e16", "9999999999999999.995", "1e999999999", "1d", "0x1"]
+    bad = [
+        "abc", "1.234,56", "12 TL", " ", "NaN", "Infinity", "1e16", "9999999999999999.995", "1e999999999", "1d", "0x1"
+    ]
     expected = {given: money(amount) for given, amount in good.items()} | dict.fromkeys(bad)
     assert apply(text.parse_amount, expected) == expected
 
@@ -117,10 +119,14 @@ def test_only_a_whole_text_counts_as_a_json_object(spark):
     objects = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}']
     other_json = ["[{}]", "null", "12", '"{}"']
     # Deliberately broken JSON, made up for this test.
-    broken = [None, "", "{} x", "{}{}", "{},", "{}]", "{}}", "{}, 1", "{}, 1]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "{"]
+    broken = [
+        None, "", "{} x", "{}{}", "{},", "{}]", "{}}", "{}, 1", "{}, 1]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "{"
+    ]
     texts = objects + other_json + broken
     rows = with_document(spark.createDataFrame([(value,) for value in texts], "body string"), "body")
-    found = rows.select("body", is_object().alias("is_object"), F.col("document").isNotNull().alias("is_json")).collect()
+    found = rows.select(
+        "body", is_object().alias("is_object"), F.col("document").isNotNull().alias("is_json")
+    ).collect()
     assert [row.body for row in found if row.is_object] == objects
     assert [row.body for row in found if row.is_json] == objects + other_json
 
@@ -133,4 +139,6 @@ def test_documents_keep_types_digits_and_the_last_of_repeated_keys(spark):
 
 
 def test_written_json_keeps_nulls_and_turkish_letters(apply):
-    assert apply(lambda value: json_text(F.struct(value)), ["ş", None]) == {"ş": '{"value":"ş"}', None: '{"value":null}'}
+    assert apply(lambda value: json_text(F.struct(value)), ["ş", None]) == {
+        "ş": '{"value":"ş"}', None: '{"value":null}'
+    }

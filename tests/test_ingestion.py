@@ -115,10 +115,14 @@ def test_exploding_keeps_values_as_sent(spark):
 
 
 def test_the_key_profile_counts_repeated_keys_and_rows_once(spark):
-    twice = delivery(1, '{"data": {"reportData": [{"amount": 1, "amount": "", "Tax": {"rate": 1}}, 5, {"amount": null}]}}')
+    twice = delivery(
+        1, '{"data": {"reportData": [{"amount": 1, "amount": "", "Tax": {"rate": 1}}, 5, {"amount": null}]}}'
+    )
     deliveries = [twice, twice, delivery(2, payload({"amount": 0}), day=1, company_id=None), delivery(3, "<html>")]
     profile = payloads.key_profile(frame(spark, tables.REPORT_DELIVERIES, deliveries))
-    assert values(profile, *profile.columns) == [("Tax", 1, 0, 1, moment(2), False), ("amount", 3, 2, 2, moment(1), True)]
+    assert values(profile, *profile.columns) == [
+        ("Tax", 1, 0, 1, moment(2), False), ("amount", 3, 2, 2, moment(1), True)
+    ]
 
 
 def test_the_first_usable_delivery_of_a_new_period_is_stored(warehouse_with, deliver):
@@ -202,7 +206,9 @@ def test_fetching_asks_once_per_company_and_retries_failures_later(spark, wareho
         return "{}"
 
     warehouse = warehouse_with(raw_reports=[report(1, "old"), report(2, "old")], ledger_lines=[line(1)])
-    asked = [delivery(1, force_refresh=True), delivery(2, number=2), delivery(3, number=3), delivery(4, company_id="down")]
+    asked = [
+        delivery(1, force_refresh=True), delivery(2, number=2), delivery(3, number=3), delivery(4, company_id="down")
+    ]
     requests = fetch_requests(frame(spark, tables.REPORT_DELIVERIES, asked))
     with warehouse.transaction() as tx:
         outcomes = ingest.fetch_reports(tx, requests, Service(flaky, attempts=2, pause_seconds=0), NOW)

@@ -37,7 +37,13 @@ def test_tagging(spark, fields, expected):
 
 
 def test_patterns_are_literal_and_odd_rules_match_nothing(spark):
-    odd = [None, ("account_name", None, "x"), ("amount", "equals", "1"), ("account_name", "regex", "."), ("coa_name", "prefix", None)]
+    odd = [
+        None,
+        ("account_name", None, "x"),
+        ("amount", "equals", "1"),
+        ("account_name", "regex", "."),
+        ("coa_name", "prefix", None),
+    ]
     rules = {"literal": [("account_name", "contains", "A.(%_\\E ")], "odd": odd, "none": []}
     rows = [{"metric_name": name, "is_revenue": False, "rules": value} for name, value in rules.items()]
     catalog = Catalog.from_table(frame(spark, METRIC_CATALOG, rows))
@@ -146,7 +152,9 @@ def test_a_users_metric_flows_through_totals_detection_and_causes(warehouse_with
 def test_months_are_listed_latest_first_for_one_company(spark, data_with):
     lines = [*monthly_lines([1, None, 3]), line(1, month(4), account_name="Other"), line(1, company_id="b")]
     data = data_with(companies=[company(), company("b")], ledger_lines=lines)
-    assert values(kpi_queries.available_months(spark, data, "acme"), "month_rank", "month") == [(1, month(3)), (2, month(1))]
+    assert values(kpi_queries.available_months(spark, data, "acme"), "month_rank", "month") == [
+        (1, month(3)), (2, month(1))
+    ]
 
 
 def test_the_account_tree_follows_whole_segments(spark):

@@ -32,7 +32,9 @@ def test_suggestions_beat_a_lookup_by_chart_name(spark, data_root, tmp_path, sca
             for chart_name in (row["coa_name"] or "", None):
                 seen[chart_name][row["account_name"]] += 1
     held_out = [row for row in labelled if row["tx_date"] >= date(2024, 7, 1)]
-    lookup = mean((seen[row["coa_name"] or ""] or seen[None]).most_common(1)[0][0] == row["account_name"] for row in held_out)
+    lookup = mean(
+        (seen[row["coa_name"] or ""] or seen[None]).most_common(1)[0][0] == row["account_name"] for row in held_out
+    )
 
     suggestions = learned.account_suggestion(spark, data, str(tmp_path))
     suggested = dict(values(suggestions, "line_id", "suggested_account"))
@@ -47,14 +49,18 @@ def test_suggestions_beat_a_lookup_by_chart_name(spark, data_root, tmp_path, sca
 def test_unseen_lines_get_the_commonest_account_and_none_without_training(spark, data_with):
     stranger = line(-5, account_name="", company_id="new", coa_name="never seen")
     trained = data_with(ledger_lines=[line(1), line(1), line(1, account_name="Travel"), stranger])
-    assert values(learned.account_suggestion(spark, trained), "role", "suggested_account") == [("unlabelled", "Marketing")]
+    assert values(learned.account_suggestion(spark, trained), "role", "suggested_account") == [
+        ("unlabelled", "Marketing")
+    ]
     untrained = learned.account_suggestion(spark, data_with(ledger_lines=[stranger]))
     assert values(untrained, "suggested_account", "confidence") == [(None, None)]
 
 
 def test_triage_scores_tell_confirmed_from_muted(spark, large_data, tmp_path):
     scored = learned.triage_scoring(spark, large_data, str(tmp_path))
-    confirmed, muted = (np.array(values(scored.where(f"status = '{s}'"), "confirm_score")) for s in ("confirmed", "muted"))
+    confirmed, muted = (
+        np.array(values(scored.where(f"status = '{s}'"), "confirm_score")) for s in ("confirmed", "muted")
+    )
     area = (np.sign(confirmed[:, None] - muted).mean() + 1) / 2
     assert area >= 0.6
     assert reported_quality(spark, tmp_path).score == pytest.approx(area, abs=1e-3)
@@ -83,7 +89,10 @@ def test_one_kind_of_verdict_teaches_nothing(spark, data_with):
 
 def test_forecasts_beat_repeating_the_last_value(spark, large_data, tmp_path):
     scored = [row for row in records(learned.kpi_forecast(spark, large_data, str(tmp_path))) if row["actual"]]
-    errors = [median(abs(float(row[guess]) / float(row["actual"]) - 1) for row in scored) for guess in ("forecast", "last_value")]
+    errors = [
+        median(abs(float(row[guess]) / float(row["actual"]) - 1) for row in scored)
+        for guess in ("forecast", "last_value")
+    ]
     assert len(scored) > 1000 and errors[0] < errors[1]
     quality = reported_quality(spark, tmp_path)
     assert [quality.score, quality.baseline_score] == pytest.approx(errors, rel=0.01)
@@ -120,7 +129,9 @@ def test_peer_groups_halve_the_spread_and_do_not_depend_on_partitioning(spark, d
         own = [row for row in members if row["peer_group"] == group]
         centre = np.mean([points[row["company_id"]] for row in own], axis=0)
         assert 0 <= group <= 5 and {row["group_size"] for row in own} == {len(own)}
-        assert [row["distance"] for row in own] == pytest.approx([np.linalg.norm(points[row["company_id"]] - centre) for row in own])
+        assert [row["distance"] for row in own] == pytest.approx(
+            [np.linalg.norm(points[row["company_id"]] - centre) for row in own]
+        )
     everyone = np.array(list(points.values()))
     assert sum(row["distance"] ** 2 for row in members) <= ((everyone - everyone.mean(axis=0)) ** 2).sum() / 2
     assert differences(records(peer_groups.peer_groups(mixes.repartition(5))[0]), members) == []
@@ -151,6 +162,10 @@ def test_planted_oddities_get_the_highest_scores(spark):
     }
     others = [usual(5, amount=100_000, company_id="big"), line(0, company_id="tiny", account_name="")]
     lines = [*map(usual, range(400)), *planted.values(), *others]
-    scored = sorted(records(posting_scores.score_postings(frame(spark, tables.LEDGER_LINES, lines))), key=lambda row: -row["score"])
+    scored = sorted(
+        records(posting_scores.score_postings(frame(spark, tables.LEDGER_LINES, lines))), key=lambda row: -row["score"]
+    )
     assert len(scored) == len(lines) and all(isfinite(row["score"]) and row["score"] >= 0 for row in scored)
-    assert {row["main_factor"]: row["line_id"] for row in scored[:4]} == {name: row["line_id"] for name, row in planted.items()}
+    assert {row["main_factor"]: row["line_id"] for row in scored[:4]} == {
+        name: row["line_id"] for name, row in planted.items()
+    }

@@ -39,7 +39,9 @@ RESULT_TABLES = [
 
 START = {
     "companies": [company()],
-    "raw_reports": [report(1, status="processed"), report(2, payload(item(250, "2022-02-03"), item(250, "2022-02-03")))],
+    "raw_reports": [
+        report(1, status="processed"), report(2, payload(item(250, "2022-02-03"), item(250, "2022-02-03")))
+    ],
     "ledger_lines": [line(999)],
     "anomaly_register": [registered(1, 2, "muted")],
     "report_deliveries": [
