@@ -24,6 +24,10 @@ TOTAL_EXPENSES = "total_expenses"
 TOTALS = (TOTAL_REVENUE, TOTAL_EXPENSES)
 
 
+def _look_up(key: str, values: dict, data_type: str = "string") -> Column:
+    return F.try_element_at(F.from_json(F.lit(json.dumps(values)), f"map<string, {data_type}>"), key)
+
+
 @dataclass(frozen=True)
 class Rule:
     """A test of one account field of a line against a literal pattern.
@@ -66,6 +70,13 @@ class Metric:
             tests.append(F.expr(self.condition))
         return reduce(lambda left, right: left | right, tests) if tests else F.lit(False)
 
+    @property
+    def account(self) -> str | None:
+        """The name of the account that this metric consists of, if it is no more than that."""
+        if not self.condition and [(rule.field, rule.test) for rule in self.rules] == [("account_name", "equals")]:
+            return self.rules[0].pattern
+        return None
+
     @property
     def definition(self) -> str:
         """The rules and condition as JSON, stored with every KPI so that a reader can tell what it sums."""
@@ -118,8 +129,18 @@ class Catalog:
 
     @cached_property
     def tags(self) -> list[Column]:
-        """For each metric, its name if the line counts in it, else null."""
-        return [F.when(metric.matches(), metric.name) for metric in self.metrics if metric.rules or metric.condition]
+        """Columns that each give a metric which a line counts in, or null. Together they give all its metrics.
+
+        Most metrics are one account. A line is on only one account, so a single lookup serves all of these.
+        """
+        by_account: dict[str, str] = {}
+        others = []
+        for metric in self.metrics:
+            if metric.account is not None and metric.account not in by_account:
+                by_account[metric.account] = metric.name
+            elif metric.rules or metric.condition:
+                others.append(F.when(metric.matches(), metric.name))
+        return [_look_up("account_name", by_account), *others]
 
     def total_members(self) -> dict[str, list[str]]:
         """The metrics that each total adds up. Returns are left out of revenue, and totals never enter totals."""
@@ -131,8 +152,7 @@ class Catalog:
 
     def lookup(self, attribute: str, data_type: str = "string") -> Column:
         """An attribute of the metric that a row's ``metric_name`` names; null for a name outside the catalogue."""
-        values = json.dumps({metric.name: getattr(metric, attribute) for metric in self.metrics})
-        return F.try_element_at(F.from_json(F.lit(values), f"map<string, {data_type}>"), "metric_name")
+        return _look_up("metric_name", {metric.name: getattr(metric, attribute) for metric in self.metrics}, data_type)
 
     def name_tr(self) -> Column:
         """The Turkish display name of a row's metric; a metric without one goes by its own name."""

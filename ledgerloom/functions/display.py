@@ -13,6 +13,7 @@ from ledgerloom.functions.text import or_text
 
 LANGUAGES = ("tr", "en")
 NOT_AVAILABLE = "N/A"
+TIE_TOLERANCE = 1e-14
 
 # The months of the year in Turkish.
 TURKISH_MONTHS = "Ocak Şubat Mart Nisan Mayıs Haziran Temmuz Ağustos Eylül Ekim Kasım Aralık"
@@ -49,22 +50,28 @@ def format_value(value: Column | str) -> Column:
     return F.when(column(value) != 0, format_amount(value)).otherwise("-")
 
 
-def shown_percent(percent: Column | str) -> Column:
-    """A percentage to one place; no change at all shows as null."""
-    return F.bround(F.nullifzero(percent), 1)
+def round_half_even(number: Column | str, places: int) -> Column:
+    """Round a computed double as its exact value would be rounded, and without a sign on zero.
 
+    A value that should lie on a tie may be a few bits off it. Rounding it once nudged up and once nudged down, and
+    averaging, puts it back on the tie and leaves every other value on its nearest whole number.
+    """
+    number, scale = column(number), 10.0**places
+    nudged_up, nudged_down = (F.rint(number * (scale + sign * scale * TIE_TOLERANCE)) for sign in (1, -1))
+    return F.rint((nudged_up + nudged_down) / 2) / scale + 0.0
 
-def round_score(score: Column | str, places: int) -> Column:
-    """Round a value that went through a square root, first clearing the noise that could tip an exact tie."""
-    return F.bround(F.round(score, 10), places)
+
+def shown(number: Column | str, places: int = 1) -> Column:
+    """A percentage or score for display: rounded, and null if it is exactly 0."""
+    return F.when(column(number) != 0, round_half_even(number, places))
 
 
 def share_percent(share: Column | str) -> Column:
-    """A share from 0 to 1 as a percentage to one place. It is rounded before scaling, which would move a tie."""
-    return F.round(F.bround(share, 3) * 100, 1)
+    """A share from 0 to 1 as a percentage to one place."""
+    return round_half_even(column(share) * 100, 1)
 
 
-def fixed_point(number: Column, places: int, prefix: str = "", suffix: str = "") -> Column:
-    """A rounded double as text with exactly ``places`` decimals and no exponent; ``N/A`` for null."""
-    digits = number.cast(f"decimal(38,{places})")
+def fixed_point(number: Column | str, places: int, prefix: str = "", suffix: str = "") -> Column:
+    """A double as text with exactly ``places`` decimals and no exponent; ``N/A`` for null."""
+    digits = round_half_even(number, places).cast(f"decimal(38,{places})")
     return or_text(F.concat(F.lit(prefix), digits, F.lit(suffix)), NOT_AVAILABLE)

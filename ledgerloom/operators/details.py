@@ -10,15 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.catalog import Catalog
-from ledgerloom.functions.display import (
-    fixed_point,
-    format_amount,
-    format_value,
-    month_label_tr,
-    round_score,
-    share_percent,
-    shown_percent,
-)
+from ledgerloom.functions.display import fixed_point, format_amount, format_value, month_label_tr, share_percent, shown
 from ledgerloom.operators.companies import with_company
 from ledgerloom.operators.explanations import with_highlights
 from ledgerloom.operators.ranking import collect_in_order
@@ -30,7 +22,7 @@ DIGEST_CONTRIBUTOR_LIMIT = 3
 
 
 def _with_list(anomalies: DataFrame, children: DataFrame, name: str, position: str, entry: Column) -> DataFrame:
-    lists = children.groupBy(*KPI_KEY).agg(collect_in_order(position, entry).alias(name))
+    lists = children.withColumn("entry", entry).groupBy(*KPI_KEY).agg(collect_in_order(position, "entry").alias(name))
     return anomalies.join(lists, KPI_KEY, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
@@ -58,55 +50,51 @@ def anomaly_payloads(
                 month_label_tr("month").alias("month_label_tr"),
                 F.nullifzero("prev_value").alias("prev_value"),
                 "curr_value",
-                shown_percent("pct_change").alias("pct_change"),
+                shown("pct_change").alias("pct_change"),
             ),
         }
     )
 
 
-def anomaly_details(
-    anomalies: DataFrame,
-    contributors: DataFrame,
-    evidence: DataFrame,
-    register: DataFrame,
-    highlights: DataFrame,
-    catalog: Catalog,
-) -> DataFrame:
-    """Each anomaly's full display record. Values and signals of exactly 0 show as null; lists are never null."""
-    posting = F.struct(
-        F.col("tx_date").alias("date"), *POSTING_COLUMNS[1:], format_amount("amount").alias("amount_formatted")
-    )
-    described = with_highlights(with_status(with_severity_rank(anomalies), register), highlights)
-    nested = _with_contributors(described, contributors)
-    return _with_list(nested, evidence, "evidence_sample", "evidence_rank", posting).select(
+def for_display(anomalies: DataFrame, contributors: DataFrame, highlights: DataFrame, catalog: Catalog) -> DataFrame:
+    """Anomalies ranked, rounded and formatted, with their contributors and highlights. Exactly 0 shows as null."""
+    return _with_contributors(with_highlights(with_severity_rank(anomalies), highlights), contributors).select(
         *KPI_KEY,
         "severity_rank",
-        "status",
         catalog.name_tr().alias("metric_name_tr"),
         F.nullifzero("prev_value").alias("prev_value"),
         F.nullifzero("curr_value").alias("curr_value"),
         format_value("prev_value").alias("prev_formatted"),
         format_value("curr_value").alias("curr_formatted"),
-        shown_percent("pct_change").alias("pct_change"),
-        round_score(F.nullifzero("severity_score"), 1).alias("severity_score"),
+        shown("pct_change").alias("pct_change"),
+        shown("severity_score").alias("severity_score"),
         F.struct(
             F.col("detection_reason").alias("reason"),
             "yoy_value",
-            shown_percent("yoy_pct").alias("yoy_pct"),
+            shown("yoy_pct").alias("yoy_pct"),
             "rolling_3m_avg",
-            shown_percent("rolling_pct").alias("rolling_pct"),
-            round_score(F.nullifzero("zscore"), 2).alias("zscore"),
+            shown("rolling_pct").alias("rolling_pct"),
+            shown("zscore", 2).alias("zscore"),
         ).alias("detection"),
         "contributors",
         "highlights",
-        "evidence_sample",
     )
 
 
-def executive_digest(details: DataFrame) -> DataFrame:
-    """Condense each anomaly's details into the short texts from which a month's report is written."""
+def anomaly_details(displayed: DataFrame, evidence: DataFrame, register: DataFrame) -> DataFrame:
+    """Each anomaly's full record: its row of ``for_display`` with its status and its ``evidence_sample``."""
+    posting = F.struct(
+        F.col("tx_date").alias("date"), *POSTING_COLUMNS[1:], format_amount("amount").alias("amount_formatted")
+    )
+    leading = [*KPI_KEY, "severity_rank", "status"]
+    complete = _with_list(with_status(displayed, register), evidence, "evidence_sample", "evidence_rank", posting)
+    return complete.selectExpr(*leading, *(name for name in complete.columns if name not in leading))
+
+
+def executive_digest(displayed: DataFrame) -> DataFrame:
+    """Condense each row of ``for_display`` into the short texts from which a month's report is written."""
     leaders = f"slice(contributors, 1, {DIGEST_CONTRIBUTOR_LIMIT})"
-    return details.withColumn("change_text", fixed_point(F.col("pct_change"), 1, prefix="%")).selectExpr(
+    return displayed.withColumn("change_text", fixed_point(F.col("pct_change"), 1, prefix="%")).selectExpr(
         *KPI_KEY,
         "severity_rank", "metric_name_tr", "prev_formatted", "curr_formatted", "change_text",
         "if(pct_change > 0, 'artış', 'azalış') AS direction",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import evaluated_once
 from ledgerloom.functions.dates import month_number
 from ledgerloom.functions.money import exact, total
+from ledgerloom.operators.ranking import comparable_severity
 from ledgerloom.tables import ANOMALIES, SERIES_KEY
 
 YEAR_ROWS = 12
@@ -24,6 +25,9 @@ DEVIATION_ROWS = 6
 ZSCORE_WEIGHT = 15
 """Puts a z-score on the scale of the percentages when severity compares them."""
 
+ZSCORE_TOLERANCE = 5e-10
+"""A z-score counts to nine places, since its square root makes the last bits unreliable."""
+
 REASONS = ("yoy_and_rolling", "yoy", "rolling", "zscore")
 
 
@@ -93,13 +97,17 @@ def with_signals(kpis: DataFrame, value: str = "value", series: Sequence[str] =
 
 
 def reaches_percent(gap: Column, base: Column, threshold: float) -> Column:
-    """Whether a gap in cents is at least ``threshold`` percent of a base other than 0, by cross-multiplying."""
-    return (base != 0) & (F.abs(gap) * exact(100) >= F.abs(base) * exact(threshold))
+    """Whether a gap in cents is at least ``threshold`` percent of a base other than 0.
+
+    The answer comes from cross-multiplying decimals. A generous test on doubles first spares most rows that cost.
+    """
+    gap, base = F.abs(gap), F.abs(base)
+    return (base > 0) & (gap >= base * (threshold * 0.0099)) & (gap * exact(100) >= base * exact(threshold))
 
 
 def _fires(signal: str, threshold: float) -> Column:
     if signal == "zscore":
-        return F.round(F.abs("zscore"), 9) >= threshold
+        return F.abs("zscore") >= threshold - ZSCORE_TOLERANCE
     return reaches_percent(F.col(f"{signal}_gap"), F.col(f"{signal}_base"), threshold)
 
 
@@ -144,44 +152,54 @@ def sweep_thresholds(
 ) -> DataFrame:
     """Count per metric the anomalies that each combination of thresholds would give.
 
-    Signals are computed once. A series' rows are then reduced to the few patterns of thresholds they reach, and only
-    those patterns are multiplied by the combinations.
+    Signals are computed once, and each KPI is reduced to a bit for every threshold that it reaches. Only the few
+    distinct bit patterns are then multiplied by the combinations.
     """
-    grid = {"yoy": yoy, "rolling": rolling, "zscore": zscore}
-    flags = {(signal, level): f"{signal}_{index}" for signal in grid for index, level in enumerate(grid[signal])}
+    grid = {"yoy": set(yoy), "rolling": set(rolling), "zscore": set(zscore)}
+    tests = [(signal, threshold) for signal in grid for threshold in grid[signal]]
+    if not all(grid.values()) or len(tests) > 62:
+        raise ValueError("A sweep needs at least one threshold per signal, and at most 62 in all")
+    reached = sum(F.when(_fires(*test), 1 << bit).otherwise(0) for bit, test in enumerate(tests))
+    whole_series = Window.partitionBy(*SERIES_KEY)
     patterns = (
         with_signals(kpis)
-        .groupBy(*SERIES_KEY, *(_fires(*test).alias(flag) for test, flag in flags.items()))
-        .agg(F.count("*").alias("kpi_rows"))
-    )
-    trials = ", ".join(
-        f"""named_struct('yoy_threshold', {y}, 'rolling_threshold', {r}, 'z_threshold', {z},
-        'yoy', {flags["yoy", y]}, 'rolling', {flags["rolling", r]}, 'zscore', {flags["zscore", z]})"""
-        for y, r, z in sorted(set(product(yoy, rolling, zscore)))
+        .groupBy(*SERIES_KEY, reached.alias("reached"))
+        .count()
+        .withColumns(
+            {
+                "ever_reached": F.bit_or("reached").over(whole_series),
+                "stands_for_series": F.col("reached") == F.min("reached").over(whole_series),
+            }
+        )
+        .groupBy("metric_name", "reached", "ever_reached")
+        .agg(F.sum("count").alias("kpi_rows"), F.count_if("stands_for_series").alias("companies"))
     )
-    trial = ["yoy_threshold", "rolling_threshold", "z_threshold"]
-    counts = dict(zip(("by_both", "by_yoy", "by_rolling", "by_zscore"), REASONS))
-    per_series = (
-        patterns.selectExpr(*SERIES_KEY, "kpi_rows", f"inline(array({trials}))")
-        .withColumn("reason", _first_reason(F.col("yoy"), F.col("rolling"), F.col("zscore")))
-        .groupBy(*trial, *SERIES_KEY)
+
+    def trial(thresholds: tuple[float, ...]) -> str:
+        bits = [1 << tests.index(test) for test in zip(grid, thresholds)]
+        return f"struct({', '.join(map(str, [*thresholds, *bits]))})"
+
+    trials = ", ".join(map(trial, product(*grid.values())))
+    names = ["yoy_threshold", "rolling_threshold", "z_threshold"]
+    counts = zip(("by_both", "by_yoy", "by_rolling", "by_zscore"), REASONS)
+    return (
+        patterns.select("*", F.expr(f"inline(array({trials}))").alias(*names, *grid))
+        .withColumn("reason", _first_reason(*(F.expr(f"(reached & {signal}) != 0") for signal in grid)))
+        .groupBy(*names, "metric_name")
         .agg(
             F.sum("kpi_rows").alias("kpi_rows"),
             F.expr("sum(if(reason IS NULL, 0, kpi_rows)) AS anomalies"),
-            *(F.expr(f"sum(if(reason = '{reason}', kpi_rows, 0)) AS {name}") for name, reason in counts.items()),
+            *(F.expr(f"sum(if(reason = '{reason}', kpi_rows, 0)) AS {name}") for name, reason in counts),
+            F.expr("sum(if((ever_reached & (yoy | rolling | zscore)) != 0, companies, 0)) AS companies_flagged"),
         )
     )
-    return per_series.groupBy(*trial, "metric_name").agg(
-        *(F.sum(name).alias(name) for name in ("kpi_rows", "anomalies", *counts)),
-        F.count_if(F.col("anomalies") > 0).alias("companies_flagged"),
-    )
 
 
 def episodes(anomalies: DataFrame) -> DataFrame:
     """Merge a series' anomalies in consecutive calendar months, so that a lasting shift is looked at once."""
     # Within a run of consecutive months, the month number and the row number grow in step.
     position = F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy("month"))
-    peak = F.min(F.struct((-F.round("severity_score", 6)).alias("order"), "month", "severity_score"))
+    peak = F.min(F.struct((-comparable_severity()).alias("order"), "month", "severity_score"))
     return (
         anomalies.withColumn("episode", month_number("month") - position)
         .groupBy(*SERIES_KEY, "episode")

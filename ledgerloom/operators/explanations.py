@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.display import LANGUAGES, fill, fixed_point, format_amount, round_score
+from ledgerloom.functions.display import LANGUAGES, fill, fixed_point, format_amount
 from ledgerloom.functions.text import or_text, strip
 from ledgerloom.tables import ANOMALY_HIGHLIGHTS, KPI_KEY
 
@@ -113,9 +113,9 @@ def with_signal_texts(anomalies: DataFrame) -> DataFrame:
     """Add the signals as text: ``yoy_text`` and ``rolling_text`` like ``-12.3%``, ``zscore_text`` like ``2.12``."""
     return anomalies.withColumns(
         {
-            "yoy_text": fixed_point(F.bround("yoy_pct", 1), 1, suffix="%"),
-            "rolling_text": fixed_point(F.bround("rolling_pct", 1), 1, suffix="%"),
-            "zscore_text": fixed_point(round_score("zscore", 2), 2),
+            "yoy_text": fixed_point("yoy_pct", 1, suffix="%"),
+            "rolling_text": fixed_point("rolling_pct", 1, suffix="%"),
+            "zscore_text": fixed_point("zscore", 2),
         }
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.catalog import Catalog
-from ledgerloom.functions.display import LANGUAGES, format_value, month_label_tr, shown_percent
+from ledgerloom.functions.display import LANGUAGES, format_value, month_label_tr, shown
 from ledgerloom.functions.documents import json_text
 from ledgerloom.functions.money import percent_change
 from ledgerloom.functions.text import parse_month
@@ -65,7 +65,7 @@ def metrics_overview(judged: DataFrame, catalog: Catalog) -> DataFrame:
         F.nullifzero("current").alias("curr_value"),
         format_value("previous").alias("prev_formatted"),
         format_value("current").alias("curr_formatted"),
-        shown_percent(percent_change("current", "previous")).alias("pct_change"),
+        shown(percent_change("current", "previous")).alias("pct_change"),
         F.col("detection_reason").isNotNull().alias("is_anomalous"),
     )
 

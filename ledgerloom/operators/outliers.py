@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import given
 from ledgerloom.functions.money import MONEY, cents
-from ledgerloom.operators.detection import ROLLING_ROWS, Thresholds, reaches_percent
+from ledgerloom.operators.detection import ROLLING_ROWS, ZSCORE_TOLERANCE, Thresholds, reaches_percent
 from ledgerloom.tables import KPI_KEY, SERIES_KEY
 
 
@@ -82,7 +82,7 @@ def peel_outliers(kpis: DataFrame, limit: float = 3) -> DataFrame:
                 return F.zeroifnull(F.try_divide(point.cents - moments.origin - moments.mean, moments.deviation))
 
             def is_outlier(point: Column) -> Column:
-                return F.round(F.abs(zscore(point)), 9) > limit
+                return F.abs(zscore(point)) >= limit + ZSCORE_TOLERANCE
 
             def described(point: Column) -> Column:
                 return F.struct(point.month, point.value, number, zscore(point)).cast(outlier_type)

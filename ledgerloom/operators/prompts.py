@@ -71,7 +71,7 @@ def detection_prompt(thresholds: Thresholds) -> Column:
         current="curr_value",
         previous=or_text(F.col("prev_value").cast("string"), NOT_AVAILABLE),
         yoy_value=or_text(F.col("yoy_value").cast("string"), NOT_AVAILABLE),
-        rolling_average=fixed_point(F.bround("rolling_3m_avg", 2), 2),
+        rolling_average=fixed_point("rolling_3m_avg", 2),
         yoy="yoy_text",
         rolling="rolling_text",
         zscore="zscore_text",
@@ -109,12 +109,15 @@ def prompt_exports(months: DataFrame, payloads: DataFrame, briefs: DataFrame, th
     )
     detection = F.struct("metric_name", "month", detection_prompt(thresholds).alias("prompt"), signals.alias("signals"))
     lists = {
-        "metric_names": "metric_name", "anomaly_highlight_prompts": highlight, "anomaly_detection_prompts": detection
+        "metric_names": F.col("metric_name"),
+        "anomaly_highlight_prompts": highlight,
+        "anomaly_detection_prompts": detection,
     }
     per_month = (
         with_severity_rank(with_signal_texts(payloads))
+        .withColumns(lists)
         .groupBy(*MONTH_KEY)
-        .agg(*(collect_in_order("severity_rank", entry).alias(name) for name, entry in lists.items()))
+        .agg(*(collect_in_order("severity_rank", name).alias(name) for name in lists))
     )
     gathered = (
         months.join(per_month, MONTH_KEY, "left")

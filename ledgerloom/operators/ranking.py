@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import column
 
 
+def comparable_severity() -> Column:
+    """Severity in whole millionths, so that floating-point noise never decides between equal scores."""
+    return F.expr("rint(severity_score * 1e6)")
+
+
 def most_severe_first() -> Column:
-    """Severity in descending order, rounded so that floating-point noise never decides between equal scores."""
-    return F.round("severity_score", 6).desc()
+    return comparable_severity().desc()
 
 
 def ranked(
@@ -26,5 +30,8 @@ def ranked(
 
 
 def collect_in_order(position: str, entry: Column | str) -> Column:
-    """The aggregate list of ``entry`` in the order of the unique column ``position``, for groups of bounded size."""
+    """The aggregate list of ``entry`` in the order of the unique column ``position``, for groups of bounded size.
+
+    Spark interprets expressions inside such an aggregate, so compute a costly ``entry`` as a column first.
+    """
     return F.sort_array(F.collect_list(F.struct(position, column(entry).alias("entry"))))["entry"]

@@ -20,9 +20,9 @@ MERGE_GROUPS = 256
 
 def counterparty_sketches(tagged: DataFrame) -> DataFrame:
     """Per metric and month, the ``line_count`` and a HyperLogLog ``sketch`` of its pairs of company and label."""
-    identity = F.xxhash64("company_id", counterparty_label())
-    return tagged.groupBy("metric_name", "month").agg(
-        F.count("*").alias("line_count"), F.hll_sketch_agg(identity, HLL_BITS).alias("sketch")
+    identified = tagged.withColumn("identity", F.xxhash64("company_id", counterparty_label()))
+    return identified.groupBy("metric_name", "month").agg(
+        F.count("*").alias("line_count"), F.hll_sketch_agg("identity", HLL_BITS).alias("sketch")
     )
 
 
@@ -44,9 +44,10 @@ def amount_quantiles(tagged: DataFrame) -> DataFrame:
 
     The KLL sketch holds whole cents, so each estimate is an amount that was really posted.
     """
-    summaries = tagged.groupBy(*SERIES_KEY).agg(
+    sized = tagged.withColumn("size", F.abs(cents("amount")))
+    summaries = sized.groupBy(*SERIES_KEY).agg(
         F.count("*").alias("line_count"),
-        F.kll_sketch_agg_bigint(F.abs(cents("amount")), KLL_SIZE).alias("sketch"),
+        F.kll_sketch_agg_bigint("size", KLL_SIZE).alias("sketch"),
         F.max(F.abs("amount")).alias("max_amount"),
     )
     estimates = [

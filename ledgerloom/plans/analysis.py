@@ -134,22 +134,29 @@ class Analysis:
             self.catalog,
         )
 
+    def _displayed(self, shown_contributors: DataFrame) -> DataFrame:
+        highlights = self.store.read(tables.ANOMALY_HIGHLIGHTS)
+        return details.for_display(self.pinned_anomalies, shown_contributors, highlights, self.catalog)
+
     @cached_property
     def details(self) -> DataFrame:
-        return details.anomaly_details(
-            self.pinned_anomalies,
-            self.contributors,
-            self.evidence_of(self.anomalous),
-            self.store.read(tables.ANOMALY_REGISTER),
-            self.store.read(tables.ANOMALY_HIGHLIGHTS),
-            self.catalog,
-        )
+        register = self.store.read(tables.ANOMALY_REGISTER)
+        return details.anomaly_details(self._displayed(self.contributors), self.evidence_of(self.anomalous), register)
+
+    @cached_property
+    def digest(self) -> DataFrame:
+        leaders = self.contributors.where(f"contributor_rank <= {details.DIGEST_CONTRIBUTOR_LIMIT}")
+        return details.executive_digest(self._displayed(leaders))
 
     @cached_property
     def overview(self) -> DataFrame:
         judged = detection.with_reason(self.kpis.select(*KPI_KEY, "value"), self.settings.thresholds)
         return self._in_scope(metrics_overview(judged, self.catalog))
 
+    def pin_kpis(self) -> None:
+        """Compute the KPIs now, ahead of several uses that would otherwise each sum the ledger."""
+        self.kpis = materialize(self.kpis, "kpis")
+
 
 class StoredAnalysis(Analysis):
     """The same results as the last run stored them. Only the evidence is still looked up in the ledger."""
@@ -177,6 +184,9 @@ class StoredAnalysis(Analysis):
     def overview(self) -> DataFrame:
         return self._in_scope(metrics_overview(kpis.with_verdicts(self.kpis, self.anomalies), self.catalog))
 
+    def pin_kpis(self) -> None:
+        """They are stored already."""
+
 
 def preview_metrics(
     store: Warehouse | Transaction, metrics: Sequence[Metric], settings: Settings = Settings()

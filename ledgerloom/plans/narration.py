@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ledgerloom import tables
 from ledgerloom.operators import explanations, prompts, reports, triage
 from ledgerloom.operators.companies import with_company
-from ledgerloom.operators.details import executive_digest
 from ledgerloom.operators.identifiers import fill_ids
 from ledgerloom.operators.kpis import latest_months
 from ledgerloom.operators.ranking import most_severe_first, ranked
@@ -100,17 +99,17 @@ def explain_detections(analysis: Analysis, model: TextModel | None = None) -> Da
     return explanations.with_detection_explanation(answered)
 
 
-def brief_months(details: DataFrame, companies: DataFrame) -> DataFrame:
-    """One row per company and month in ``details`` with everything that its executive prompt is made of."""
-    return with_company(reports.month_briefs(executive_digest(details)), companies)
+def brief_months(digest: DataFrame, companies: DataFrame) -> DataFrame:
+    """One row per company and month in ``digest`` with everything that its executive prompt is made of."""
+    return with_company(reports.month_briefs(digest), companies)
 
 
-def write_reports(details: DataFrame, companies: DataFrame, model: TextModel | None) -> DataFrame:
-    """The executive report of every company and month in ``details``, in both languages.
+def write_reports(digest: DataFrame, companies: DataFrame, model: TextModel | None) -> DataFrame:
+    """The executive report of every company and month in ``digest``, in both languages.
 
     The model is asked once per month, and a month whose reply is unusable gets a fallback.
     """
-    briefs = brief_months(details, companies)
+    briefs = brief_months(digest, companies)
     if model is None:
         return reports.fallback_reports(briefs, forms=("itemised",))
     return reports.executive_reports(model.answer(briefs.withColumn("prompt", prompts.executive_prompt()), EXECUTIVE))
@@ -135,4 +134,4 @@ def publish_latest_reports(tx: Transaction, analysis: Analysis, model: TextModel
     """Publish each registered company's report for its latest month with KPIs, if that month has anomalies."""
     companies = tx.read(tables.COMPANIES)
     latest = Scope.of(latest_months(analysis.kpis).join(companies, "company_id"), MONTH_KEY)
-    return publish_reports(tx, write_reports(analysis.within(latest).details, companies, model), run_date)
+    return publish_reports(tx, write_reports(analysis.within(latest).digest, companies, model), run_date)

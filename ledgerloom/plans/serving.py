@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.operators import month_views
+from ledgerloom.operators.details import executive_digest
 from ledgerloom.operators.explanations import with_highlights
 from ledgerloom.operators.kpis import with_change
 from ledgerloom.operators.prompts import prompt_exports
@@ -47,10 +48,11 @@ def answer_requests(tx: Transaction, analysis: Analysis, requests: DataFrame, mo
     companies = tx.read(tables.COMPANIES)
     wanted = requested_months(month_views.accepted_requests(requests, companies), "no_highlights")
     analysis = analysis.within(Scope(wanted.select(*MONTH_KEY)))
+    analysis.pin_kpis()
     overview = tx.start(lambda: materialize(analysis.overview, "overview"))
     details = materialize(analysis.details, "anomaly-details")
 
-    reported = details.join(wanted.where("NOT no_highlights"), MONTH_KEY, "left_semi")
+    reported = executive_digest(details).join(wanted.where("NOT no_highlights"), MONTH_KEY, "left_semi")
     reports = materialize(narration.write_reports(reported, companies, model), "executive-reports")
     views = month_views.month_views(wanted, month_views.month_contents(overview.result(), details), reports)
     stored_views = tx.start(lambda: materialize(views, "month-views"))
@@ -106,7 +108,7 @@ def export_prompts(warehouse: Warehouse, analysis: Analysis, requests: DataFrame
     companies = warehouse.read(tables.COMPANIES)
     months = requested_months(month_views.accepted_requests(requests, companies))
     analysis = analysis.within(Scope(months.select(*MONTH_KEY)))
-    briefs = narration.brief_months(analysis.details, companies)
+    briefs = narration.brief_months(analysis.digest, companies)
     exports = prompt_exports(months, analysis.payloads(), briefs, analysis.settings.thresholds)
     exports = materialize(exports, "prompt-exports")
     write_json_lines(exports, "export_json", warehouse.new_path(PROMPT_FOLDER))

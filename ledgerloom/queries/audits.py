@@ -40,6 +40,7 @@ def transaction_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What has been computed for each company and calendar month. A month without a KPI is a hole in the books."""
     analysis = Analysis(Warehouse.over(spark, data_dir))
+    analysis.pin_kpis()
     calendar = month_views.booked_calendar(analysis.lines)
     counted = month_views.with_result_counts(calendar, analysis.kpis, analysis.pinned_anomalies, analysis.contributors)
     return counted.withColumn("complete", F.col("kpi_rows") > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.operators import details, month_views, reports
+from ledgerloom.operators import month_views, reports
 from ledgerloom.operators.companies import company_names
 from ledgerloom.operators.scope import Scope
 from ledgerloom.plans import narration, serving
@@ -26,12 +26,12 @@ def anomaly_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each anomaly condensed into the short texts from which its month's report is written."""
-    return details.executive_digest(anomaly_details(spark, data_dir))
+    return Analysis(Warehouse.over(spark, data_dir)).digest
 
 
 def _reports(analysis: Analysis, model: TextModel | None) -> DataFrame:
     model = model or RecordedModel(analysis.store.read(tables.MODEL_REPLIES))
-    return narration.write_reports(analysis.details, analysis.store.read(tables.COMPANIES), model)
+    return narration.write_reports(analysis.digest, analysis.store.read(tables.COMPANIES), model)
 
 
 def executive_report(
@@ -111,6 +111,7 @@ def month_view(
 def month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline counts of every company and month: metrics shown, and anomalies upwards and downwards."""
     analysis = Analysis(Warehouse.over(spark, data_dir))
+    analysis.pin_kpis()
     contents = month_views.month_contents(analysis.overview, analysis.details)
     return contents.select(*MONTH_KEY, *month_views.SUMMARY_COLUMNS)
 

@@ -55,7 +55,7 @@ def test_month_labels(apply):
 def test_percentages_and_shares_round_like_exact_fractions(spark):
     pairs = [(Decimal(cents) / 100, Decimal(base)) for base in (20, -40, 30) for cents in range(-3000, 3001)]
     rows = spark.createDataFrame(pairs, f"value {MONEY}, base {MONEY}").select(
-        display.shown_percent(percent_change("value", "base")), display.share_percent(ratio("value", "base"))
+        display.shown(percent_change("value", "base")), display.share_percent(ratio("value", "base"))
     )
     for (value, base), (change, share) in zip(pairs, rows.collect()):
         exact_change = Fraction(value - base) / abs(Fraction(base)) * 100
@@ -63,9 +63,14 @@ def test_percentages_and_shares_round_like_exact_fractions(spark):
         assert share == float(round(Fraction(value) / Fraction(base) * 100, 1))
 
 
+def test_a_value_that_noise_moved_off_a_tie_is_rounded_as_the_tie(apply):
+    expected = {15 * 2.03: 30.4, 15 * 2.09: 31.4, 0.1 + 0.35: 0.4, 30.450000001: 30.5, 98765432.15: 98765432.2}
+    assert apply(lambda value: display.round_half_even(value, 1), expected, "double") == expected
+
+
 def test_fixed_point_has_no_exponent_and_no_negative_zero(apply):
     expected = {-0.04: "%0.0", -4.0: "%-4.0", 123456789.25: "%123456789.2", None: "N/A"}
-    assert apply(lambda value: display.fixed_point(F.bround(value, 1), 1, prefix="%"), expected, "double") == expected
+    assert apply(lambda value: display.fixed_point(value, 1, prefix="%"), expected, "double") == expected
 
 
 def test_a_null_field_leaves_a_template_blank(apply):

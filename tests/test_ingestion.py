@@ -58,7 +58,8 @@ def test_items_get_types_and_defaults(warehouse_with):
 
 
 def test_numbers_keep_all_their_digits(warehouse_with):
-    text = '{"data": {"reportData": [{"amount": 9999999999999999.99}, {"amount": 2.675}, {"amount": 1, "amount": 12e2}]}}'
+    items = '[{"amount": 9999999999999999.99}, {"amount": 2.675}, {"amount": 1, "amount": 12e2}]'
+    text = '{"data": {"reportData": ' + items + "}}"
     warehouse = warehouse_with(raw_reports=[report(1, text)])
     drain(warehouse)
     assert values(warehouse.read(tables.LEDGER_LINES), "amount") == [money(2.68), 1200, money("9999999999999999.99")]
