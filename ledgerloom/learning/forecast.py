@@ -9,15 +9,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import month_number
 from ledgerloom.tables import KPI_KEY, SERIES_KEY
 
 MIN_HISTORY = 12
 MEDIAN_SPANS = (1, 3, 6, 12)
 """The level estimates: the median of this many latest values. One value is the plain "as last month"."""
 
+MAX_RATIO = 4
+"""Backtest ratios of actual to estimate are counted in thousandths from 0 to this, which bounds their histogram."""
+
 _IN_ORDER = f"PARTITION BY {', '.join(SERIES_KEY)} ORDER BY month"
 
 
@@ -34,25 +38,34 @@ def _with_levels(history: DataFrame) -> DataFrame:
 
 
 def train(history: DataFrame, horizon: int = 3) -> DataFrame:
-    """For each metric and number of ``months_ahead``: the best ``estimate``, by its index, and its ``growth``."""
+    """For each metric and number of ``months_ahead``: the best ``estimate``, by its index, and its ``growth``.
+
+    The quartiles of the errors come from a histogram. Unlike a quantile sketch, its counts do not depend on how the
+    rows are partitioned, so the same history always gives the same model.
+    """
     ahead = ", ".join(f"lead(struct(month, value), {n}) OVER ({_IN_ORDER})" for n in range(1, horizon + 1))
-    trials = (
+    trial = ["metric_name", "months_ahead", "estimate"]
+    histogram = (
         _with_levels(history.selectExpr(*KPI_KEY, "value", f"array({ahead}) AS ahead"))
         .selectExpr("metric_name", "month", "levels", "explode(ahead) AS later")
-        .selectExpr("*", "int(months_between(later.month, month)) AS months_ahead", "double(later.value) AS actual")
-        .where(F.col("months_ahead").between(1, horizon))
+        .withColumn("months_ahead", month_number("later.month") - month_number("month"))
+        .where(F.col("months_ahead") <= horizon)
+        .selectExpr("metric_name", "months_ahead", "levels", "double(later.value) AS actual")
+        .selectExpr("*", "posexplode(levels) AS (estimate, level)")
+        .where("level != 0")
+        .groupBy(*trial, F.expr(f"rint(least(greatest(actual / level, 0), {MAX_RATIO}) * 1000) / 1000 AS ratio"))
+        .count()
     )
-    quartiles = [
-        f"percentile_approx(try_divide(actual, levels[{index}]), array(0.25, 0.5, 0.75), 1000)"
-        for index in range(len(MEDIAN_SPANS))
-    ]
+    each_trial = Window.partitionBy(*trial)
+    share_so_far = F.sum("count").over(each_trial.orderBy("ratio")) / F.sum("count").over(each_trial)
+    quartiles = [F.expr(f"min(if(share >= {number / 4}, ratio, NULL)) AS q{number}") for number in (1, 2, 3)]
     return (
-        trials.groupBy("metric_name", "months_ahead")
-        .agg(F.expr(f"array({', '.join(quartiles)}) AS ratios"))
-        .selectExpr("metric_name", "months_ahead", "posexplode(ratios) AS (estimate, ratio)")
-        .where("ratio[1] > 0")
+        histogram.withColumn("share", share_so_far)
+        .groupBy(*trial)
+        .agg(*quartiles)
+        .where("q2 > 0")
         .groupBy("metric_name", "months_ahead")
-        .agg(F.expr("min(struct((ratio[2] - ratio[0]) / ratio[1] AS scatter, estimate, ratio[1] AS growth)) AS best"))
+        .agg(F.expr("min(struct((q3 - q1) / q2 AS scatter, estimate, q2 AS growth)) AS best"))
         .select("metric_name", "months_ahead", "best.estimate", "best.growth")
     )
 

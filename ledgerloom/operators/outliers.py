@@ -27,7 +27,7 @@ def clean_baseline_flags(kpis: DataFrame, threshold: float = Thresholds().rollin
     """
     judged_type = f"struct<month: date, value: {MONEY}, cents: bigint, rows: int, base: bigint, flagged: boolean>"
 
-    def judge(earlier: Column, point: Column) -> Column:
+    def assess(earlier: Column, point: Column) -> Column:
         def verdict(baseline: Column) -> Column:
             rows, base = baseline["rows"], baseline["base"]
             flagged = F.coalesce(reaches_percent(rows * point.cents - base, base, threshold), F.lit(False))
@@ -40,7 +40,7 @@ def clean_baseline_flags(kpis: DataFrame, threshold: float = Thresholds().rollin
         unflagged = F.filter(F.slice(earlier, 1, ROLLING_ROWS), lambda row: ~row.flagged)
         return F.concat(F.array(F.aggregate(unflagged, F.expr("struct(0 AS rows, 0L AS base)"), add, verdict)), earlier)
 
-    judged = F.aggregate("points", F.array().cast(f"array<{judged_type}>"), judge)
+    judged = F.aggregate("points", F.array().cast(f"array<{judged_type}>"), assess)
     return (
         _series(kpis)
         .select(*SERIES_KEY, F.inline(judged))

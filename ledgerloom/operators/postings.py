@@ -1,4 +1,4 @@
-"""Checks on single postings: likely double billing, outsized amounts, and a sample for auditors."""
+"""Checks on single postings: likely double billing, outsized amounts, forgotten bills, and a sample for auditors."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from ledgerloom.functions.dates import month_number
 from ledgerloom.functions.money import MONEY, exact, ratio
 from ledgerloom.functions.text import counterparty
 from ledgerloom.operators.running_totals import find_crossings
-from ledgerloom.operators.skew import join_salted, salts_in_use, with_salt
+from ledgerloom.operators.skew import join_salted, lookup_side, salts_in_use, with_salt
 
 ID_BLOCK_BITS = 16
 
@@ -74,6 +74,30 @@ def large_postings(lines: DataFrame, factor: float = 10, months: int = 6, min_hi
     )
 
 
+def missing_recurring(lines: DataFrame, min_run: int = 6) -> DataFrame:
+    """The months in which a counterparty is absent from an account after ``min_run`` or more months in a row.
+
+    Detection cannot see a KPI that has no row, nor one small bill among many, so this is where a forgotten rent or a
+    lost subscriber shows. Only months up to the company's last booked one count. ``usual_amount`` is the run's mean.
+    """
+    habit = ["company_id", "account_code", "label"]
+    months = lines.withColumn("label", counterparty()).where("label IS NOT NULL").groupBy(*habit, "month")
+    position = F.row_number().over(Window.partitionBy(*habit).orderBy("month"))
+    runs = (
+        months.agg(F.sum("amount").alias("amount"))
+        .withColumn("run", month_number("month") - position)
+        .groupBy(*habit, "run")
+        .agg(
+            F.add_months(F.max("month"), 1).alias("month"),
+            F.count("*").alias("months_before"),
+            F.avg("amount").cast(MONEY).alias("usual_amount"),
+        )
+        .where(F.col("months_before") >= min_run)
+    )
+    books = lines.groupBy("company_id").agg(F.max("month").alias("last_month"))
+    return runs.join(lookup_side(books), "company_id").where("month <= last_month").drop("run", "last_month")
+
+
 def _days_and_id_blocks(lines: DataFrame) -> list[Column]:
     """Slices by date, then by ever smaller blocks of line ids, in as many steps as the range of the ids calls for."""
     lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()

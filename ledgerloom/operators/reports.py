@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.display import LANGUAGES, fill, month_label_tr
 from ledgerloom.functions.documents import ANY_OBJECT, only_string, string_at, value_at
 from ledgerloom.functions.text import UNKNOWN, file_slug, non_empty, or_text
+from ledgerloom.operators.detection import REASONS
 from ledgerloom.operators.ranking import collect_in_order
 from ledgerloom.operators.replies import read_executive
 from ledgerloom.tables import MONTH_KEY
@@ -81,18 +82,17 @@ def month_briefs(digest: DataFrame) -> DataFrame:
     ``digest`` is all that a model is told. ``outline`` is the part that a fallback report uses; it is a column of its
     own so that a job which needs no prompt does not compute contributors.
     """
-    everything = [name for name in digest.columns if name not in MONTH_KEY]
-    outline = [name for name in everything if name not in ("prev_formatted", "curr_formatted", "top_contributors")]
+    outline = digest.drop(*MONTH_KEY, "prev_formatted", "curr_formatted", "top_contributors").columns
     return digest.groupBy(*MONTH_KEY).agg(
         F.count("*").alias("anomalies"),
-        collect_in_order("severity_rank", F.struct(*everything)).alias("digest"),
+        collect_in_order("severity_rank", F.struct(*digest.columns)).alias("digest"),
         collect_in_order("severity_rank", F.struct(*outline)).alias("outline"),
     )
 
 
 def _fallback_entry(item: Column) -> Column:
     is_turkish = F.expr("language = 'tr'")
-    reasons = [F.when(item.detection_reason == r, _worded(r)) for r in ("yoy_and_rolling", "yoy", "rolling", "zscore")]
+    reasons = [F.when(item.detection_reason == reason, _worded(reason)) for reason in REASONS]
     return F.struct(
         F.when(is_turkish, item.metric_name_tr).otherwise(item.metric_name).alias("metric"),
         F.concat_ws(" ", item.change_text, F.when(is_turkish, item.direction)).alias("change"),

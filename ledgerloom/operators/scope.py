@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.session import materialize
 
 MAX_BROADCAST_KEYS = 500_000
 
+MAX_PUSHED_KEYS = 10
+"""Up to this many keys are also spelled out as a filter, which lets a Parquet scan skip what cannot hold them."""
+
 
 class Scope:
     """A set of keys that is counted once, so that its size can decide how it is applied.
 
-    ``keys`` is read several times and should be a plain scan; ``Scope.of`` makes one from any DataFrame.
+    ``keys`` is read several times and should be cheap to read; ``Scope.of`` first stores those of any DataFrame.
     """
 
     def __init__(self, keys: DataFrame):
@@ -35,6 +38,10 @@ class Scope:
     def size(self) -> int:
         return self.keys.count()
 
+    @cached_property
+    def _few_keys(self) -> list[Row]:
+        return self.keys.take(MAX_PUSHED_KEYS)
+
     @property
     def is_small(self) -> bool:
         return self.size <= MAX_BROADCAST_KEYS
@@ -42,6 +49,9 @@ class Scope:
     def keep(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
         """Exactly the rows inside the scope, going by the key columns ``on`` or else by all of them."""
         keys = self.keys.select(*on) if on else self.keys
+        if self.size <= MAX_PUSHED_KEYS:
+            for name in keys.columns:
+                rows = rows.where(F.col(name).isin([key[name] for key in self._few_keys]))
         return rows.join(F.broadcast(keys) if self.is_small else keys, keys.columns, "left_semi")
 
     def prune(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:

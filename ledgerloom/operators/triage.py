@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import or_text
 from ledgerloom.operators.ranking import most_severe_first, ranked
+from ledgerloom.operators.skew import lookup_side
 from ledgerloom.tables import ANOMALIES, COMPANY_KEY, KPI_KEY, MONTH_KEY
 
 OPEN, MUTED, CONFIRMED = "open", "muted", "confirmed"
@@ -54,6 +55,24 @@ def oldest_first(anomalies: DataFrame, limit: int = 50) -> DataFrame:
     return ranked(counted, "list_rank", COMPANY_KEY, ["month", most_severe_first(), "metric_name"], limit)
 
 
+def with_peer_context(anomalies: DataFrame, kpis: DataFrame, companies: DataFrame) -> DataFrame:
+    """Tell a company's own anomalies from movements of its whole trade.
+
+    ``peers`` is the number of other companies with the same business model that have this KPI in this month, and
+    ``peers_alike`` the number of those flagged with a move in the same direction. Both are 0 without a business model.
+    """
+    models = companies.select("company_id", "business_model")
+    market = ["business_model", "month", "metric_name"]
+    moves = anomalies.selectExpr(*KPI_KEY, "curr_value > prev_value AS is_rise").join(models, "company_id", "left")
+    sizes = kpis.join(models, "company_id").groupBy(*market).agg(F.expr("count(*) - 1 AS peers"))
+    alike = moves.groupBy(*market, "is_rise").agg(F.expr("count(*) - 1 AS peers_alike"))
+    return (
+        moves.join(lookup_side(alike.join(sizes, market)), [*market, "is_rise"], "left")
+        .fillna(0, ["peers", "peers_alike"])
+        .select(*KPI_KEY, "business_model", "is_rise", "peers", "peers_alike")
+    )
+
+
 def merge_detections(detected: DataFrame, register: DataFrame, run_time: datetime, how: str = "full") -> DataFrame:
     """Line up detections with the register. A registered anomaly keeps its ``stored_id``, status and ``created_at``.
 

@@ -18,7 +18,7 @@ from ledgerloom.operators.month_views import metrics_overview
 from ledgerloom.operators.scope import Scope
 from ledgerloom.session import materialize
 from ledgerloom.sources.warehouse import Transaction, Warehouse
-from ledgerloom.tables import COMPANY_KEY, KPI_KEY
+from ledgerloom.tables import COMPANY_KEY, KPI_KEY, Table
 
 
 @dataclass(frozen=True)
@@ -44,30 +44,37 @@ def load_catalog(store: Warehouse | Transaction, settings: Settings = Settings()
     return catalog.extended(*settings.extra_metrics)
 
 
+@dataclass(eq=False)
 class Analysis:
     """Results computed afresh from the ledger, each when it is first asked for.
 
     A ``scope`` of companies, or of companies and months, limits the results to those; detection still sees those
-    companies' whole history. ``ledger`` replaces the stored ledger, for instance by an earlier state of it.
+    companies' whole history. ``ledger`` replaces the stored ledger, for instance by an earlier state of it. A caller
+    who already has the ``catalog``, or the KPIs of the scope's companies as ``known_kpis``, can pass them in.
     """
 
-    def __init__(
-        self,
-        store: Warehouse | Transaction,
-        settings: Settings = Settings(),
-        scope: Scope | None = None,
-        ledger: DataFrame | None = None,
-        catalog: Catalog | None = None,
-    ):
-        self.store = store
-        self.settings = settings
-        self.scope = scope
-        self.catalog = catalog or load_catalog(store, settings)
-        self._ledger = ledger
+    store: Warehouse | Transaction
+    settings: Settings = Settings()
+    scope: Scope | None = None
+    ledger: DataFrame | None = None
+    catalog: Catalog | None = None
+    known_kpis: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        self.catalog = self.catalog or load_catalog(self.store, self.settings)
 
     def within(self, scope: Scope) -> Analysis:
-        """The same analysis, limited to ``scope`` instead."""
-        return type(self)(self.store, self.settings, scope, self._ledger, self.catalog)
+        """The same analysis, narrowed to ``scope``, which must lie inside the present one."""
+        known_kpis = None if self.known_kpis is None else scope.keep(self.known_kpis, COMPANY_KEY)
+        return replace(self, scope=scope, known_kpis=known_kpis)
+
+    def with_pinned_kpis(self) -> Analysis:
+        """The same analysis with its KPIs computed now, ahead of several uses that would each sum the ledger."""
+        return replace(self, known_kpis=materialize(self.kpis, "kpis"))
+
+    def read_pruned(self, table: Table) -> DataFrame:
+        """A table to look things up in, less the rows outside the scope if those are cheap to drop."""
+        return self.scope.prune(self.store.read(table)) if self.scope else self.store.read(table)
 
     def _in_scope(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
         return self.scope.keep(rows, on) if self.scope else rows
@@ -75,7 +82,7 @@ class Analysis:
     @cached_property
     def lines(self) -> DataFrame:
         """The ledger that is analysed, before any scope."""
-        lines = self.store.read(tables.LEDGER_LINES) if self._ledger is None else self._ledger
+        lines = self.store.read(tables.LEDGER_LINES) if self.ledger is None else self.ledger
         if self.settings.latest_only:
             newest = newest_loaded_reports(lines, self.store.read(tables.RAW_REPORTS))
             return Scope.of(newest, newest.columns).keep(lines)
@@ -89,6 +96,8 @@ class Analysis:
     @cached_property
     def kpis(self) -> DataFrame:
         """The whole KPI history of the companies in scope."""
+        if self.known_kpis is not None:
+            return self.known_kpis
         if self.scope:
             tagged = kpis.tag_lines(self.scope.prune(self.lines, COMPANY_KEY), self.catalog)
             monthly = self.scope.settle(kpis.monthly_kpis(tagged), COMPANY_KEY)
@@ -135,12 +144,12 @@ class Analysis:
         )
 
     def _displayed(self, shown_contributors: DataFrame) -> DataFrame:
-        highlights = self.store.read(tables.ANOMALY_HIGHLIGHTS)
+        highlights = self.read_pruned(tables.ANOMALY_HIGHLIGHTS)
         return details.for_display(self.pinned_anomalies, shown_contributors, highlights, self.catalog)
 
     @cached_property
     def details(self) -> DataFrame:
-        register = self.store.read(tables.ANOMALY_REGISTER)
+        register = self.read_pruned(tables.ANOMALY_REGISTER)
         return details.anomaly_details(self._displayed(self.contributors), self.evidence_of(self.anomalous), register)
 
     @cached_property
@@ -153,10 +162,6 @@ class Analysis:
         judged = detection.with_reason(self.kpis.select(*KPI_KEY, "value"), self.settings.thresholds)
         return self._in_scope(metrics_overview(judged, self.catalog))
 
-    def pin_kpis(self) -> None:
-        """Compute the KPIs now, ahead of several uses that would otherwise each sum the ledger."""
-        self.kpis = materialize(self.kpis, "kpis")
-
 
 class StoredAnalysis(Analysis):
     """The same results as the last run stored them. Only the evidence is still looked up in the ledger."""
@@ -184,8 +189,8 @@ class StoredAnalysis(Analysis):
     def overview(self) -> DataFrame:
         return self._in_scope(metrics_overview(kpis.with_verdicts(self.kpis, self.anomalies), self.catalog))
 
-    def pin_kpis(self) -> None:
-        """They are stored already."""
+    def with_pinned_kpis(self) -> Analysis:
+        return self
 
 
 def preview_metrics(

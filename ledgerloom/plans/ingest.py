@@ -22,7 +22,7 @@ from ledgerloom.session import materialize
 from ledgerloom.sources.landing import read_landing_folder
 from ledgerloom.sources.services import Service
 from ledgerloom.sources.warehouse import Transaction, Warehouse
-from ledgerloom.tables import PERIOD_KEY
+from ledgerloom.tables import MONTH_KEY, PERIOD_KEY
 
 
 def register_companies(tx: Transaction, rows: DataFrame, run_time: datetime) -> None:
@@ -116,8 +116,9 @@ def load_reports(tx: Transaction, reports: DataFrame, run_date: date) -> DataFra
     """
     items = materialize(payloads.check_items(reports, run_date), "report-items")
     outcomes = payloads.load_outcomes(items)
-    last_line_id = tx.highest(tables.LEDGER_LINES, "line_id")
-    tx.append(tables.LEDGER_LINES, payloads.new_ledger_lines(items, outcomes, last_line_id))
+    lines = payloads.new_ledger_lines(items, outcomes, tx.highest(tables.LEDGER_LINES, "line_id"))
+    # In this order, a read of one company or month can skip most of each file.
+    tx.append(tables.LEDGER_LINES, lines.sortWithinPartitions(*MONTH_KEY))
     tx.upsert(tables.RAW_REPORTS, reports.drop("status").join(outcomes, "report_id"))
     tx.upsert(tables.REJECTED_ITEMS, payloads.item_problems(items), on=["report_id"])
     return outcomes

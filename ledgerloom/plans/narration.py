@@ -69,8 +69,8 @@ def generate_highlights(
         WHEN tr_explanation = '' AND en_explanation = '' THEN 'empty'
         ELSE 'stored'
     END AS outcome"""
-    texts = ["nullif(tr_explanation, '') AS highlight_tr", "nullif(en_explanation, '') AS highlight_en"]
-    return explained.selectExpr(*KPI_KEY, "queue_rank", outcome, *texts)
+    highlights = ["nullif(tr_explanation, '') AS highlight_tr", "nullif(en_explanation, '') AS highlight_en"]
+    return explained.selectExpr(*KPI_KEY, "queue_rank", outcome, *highlights)
 
 
 def merge_highlight_replies(tx: Transaction, replies: DataFrame) -> DataFrame:
@@ -132,6 +132,6 @@ def publish_reports(
 
 def publish_latest_reports(tx: Transaction, analysis: Analysis, model: TextModel | None, run_date: date) -> DataFrame:
     """Publish each registered company's report for its latest month with KPIs, if that month has anomalies."""
-    companies = tx.read(tables.COMPANIES)
+    analysis, companies = analysis.with_pinned_kpis(), tx.read(tables.COMPANIES)
     latest = Scope.of(latest_months(analysis.kpis).join(companies, "company_id"), MONTH_KEY)
     return publish_reports(tx, write_reports(analysis.within(latest).digest, companies, model), run_date)

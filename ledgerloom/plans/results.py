@@ -20,7 +20,7 @@ from ledgerloom.operators.scope import Scope
 from ledgerloom.plans.analysis import Analysis
 from ledgerloom.session import materialize
 from ledgerloom.sources.warehouse import Transaction, Warehouse
-from ledgerloom.tables import KPI_KEY
+from ledgerloom.tables import COMPANY_KEY, KPI_KEY
 
 
 def upsert_kpis(tx: Transaction, kpis: DataFrame, catalog: Catalog) -> None:
@@ -33,34 +33,32 @@ def upsert_totals(tx: Transaction, catalog: Catalog) -> None:
     upsert_kpis(tx, total_kpis(tx.read(tables.MONTHLY_KPIS), catalog.total_members()), catalog)
 
 
-def register_anomalies(tx: Transaction, detected: DataFrame, run_time: datetime) -> None:
-    """Put new detections into the register as open, and refresh the signals of known ones, keeping their verdicts."""
-    register = tables.ANOMALY_REGISTER
-    changed = triage.merge_detections(detected, tx.read(register), run_time, how="left").where("differs")
+def register_anomalies(tx: Transaction, detected: DataFrame, run_time: datetime, scope: Scope | None = None) -> None:
+    """Put new detections into the register as open, and refresh the signals of known ones, keeping their verdicts.
+
+    If all detections are of the companies in a ``scope``, only their part of the register is looked at.
+    """
+    table = tables.ANOMALY_REGISTER
+    register = scope.prune(tx.read(table), COMPANY_KEY) if scope else tx.read(table)
+    changed = triage.merge_detections(detected, register, run_time, how="left").where("differs")
     changed = changed.withColumnRenamed("stored_id", "anomaly_id")
-    tx.upsert(register, fill_ids(changed, "anomaly_id", KPI_KEY, tx.highest(register, "anomaly_id")))
+    tx.upsert(table, fill_ids(changed, "anomaly_id", KPI_KEY, tx.highest(table, "anomaly_id")))
 
 
-def rebuild_results(
-    tx: Transaction,
-    analysis: Analysis,
-    run_time: datetime,
-    with_contributors: bool = True,
-    kpis: DataFrame | None = None,
-) -> None:
+def rebuild_results(tx: Transaction, analysis: Analysis, run_time: datetime, with_contributors: bool = True) -> None:
     """Store the KPIs of ``analysis`` with their anomalies and contributors, for the companies in its scope.
 
     A back-dated posting moves the baselines of the year after it, so a company's stored rows are always replaced as a
-    whole. Other companies' rows are not touched. A caller who has a cheaper way to the same ``kpis`` can pass them.
+    whole. Other companies' rows are not touched.
     """
-    companies = analysis.scope.keys if analysis.scope else None
-    tx.replace(tables.MONTHLY_KPIS, describe_kpis(analysis.kpis if kpis is None else kpis, analysis.catalog), companies)
+    companies = analysis.scope.keys.select(*COMPANY_KEY) if analysis.scope else None
+    tx.replace(tables.MONTHLY_KPIS, describe_kpis(analysis.kpis, analysis.catalog), companies)
     detected = detect_anomalies(tx.written(tables.MONTHLY_KPIS), analysis.settings.thresholds)
     tx.replace(tables.ANOMALIES, detected, companies)
     detected = tx.written(tables.ANOMALIES)
     if with_contributors:
         tx.replace(tables.ANOMALY_CONTRIBUTORS, analysis.contributors_of(Scope(detected.select(*KPI_KEY))), companies)
-    register_anomalies(tx, detected, run_time)
+    register_anomalies(tx, detected, run_time, analysis.scope)
 
 
 def registered_label_totals(analysis: Analysis, anomalies: Scope) -> DataFrame:

@@ -1,6 +1,6 @@
 """Answering batches of requests for a company's month.
 
-A month is worked out once however often it is asked for, and only the requested companies and months are read.
+A month is worked out once however often it is asked for, and only for the companies and months that are.
 """
 
 from __future__ import annotations
@@ -47,8 +47,7 @@ def answer_requests(tx: Transaction, analysis: Analysis, requests: DataFrame, mo
     """
     companies = tx.read(tables.COMPANIES)
     wanted = requested_months(month_views.accepted_requests(requests, companies), "no_highlights")
-    analysis = analysis.within(Scope(wanted.select(*MONTH_KEY)))
-    analysis.pin_kpis()
+    analysis = analysis.within(Scope(wanted.select(*MONTH_KEY))).with_pinned_kpis()
     overview = tx.start(lambda: materialize(analysis.overview, "overview"))
     details = materialize(analysis.details, "anomaly-details")
 

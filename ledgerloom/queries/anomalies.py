@@ -53,6 +53,12 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.episodes(Analysis(Warehouse.over(spark, data_dir)).anomalies)
 
 
+def anomaly_peer_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each anomaly, how many companies with the same business model moved the same way in that month."""
+    analysis = Analysis(Warehouse.over(spark, data_dir)).with_pinned_kpis()
+    return triage.with_peer_context(analysis.pinned_anomalies, analysis.kpis, analysis.store.read(tables.COMPANIES))
+
+
 def clean_baseline_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling rule with flagged months kept out of later baselines."""
     return outliers.clean_baseline_flags(Analysis(Warehouse.over(spark, data_dir)).kpis)

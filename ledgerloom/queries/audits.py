@@ -39,8 +39,7 @@ def transaction_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What has been computed for each company and calendar month. A month without a KPI is a hole in the books."""
-    analysis = Analysis(Warehouse.over(spark, data_dir))
-    analysis.pin_kpis()
+    analysis = Analysis(Warehouse.over(spark, data_dir)).with_pinned_kpis()
     calendar = month_views.booked_calendar(analysis.lines)
     counted = month_views.with_result_counts(calendar, analysis.kpis, analysis.pinned_anomalies, analysis.contributors)
     return counted.withColumn("complete", F.col("kpi_rows") > 0)
@@ -68,6 +67,11 @@ def large_postings(spark: SparkSession, data_dir: str, factor: float = 10) -> Da
     return postings.large_postings(Warehouse.over(spark, data_dir).read(tables.LEDGER_LINES), factor)
 
 
+def missing_recurring_postings(spark: SparkSession, data_dir: str, min_run: int = 6) -> DataFrame:
+    """Counterparties that were booked month after month and are then absent: forgotten bills and lost subscribers."""
+    return postings.missing_recurring(Warehouse.over(spark, data_dir).read(tables.LEDGER_LINES), min_run)
+
+
 def unmapped_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts whose postings reach no KPI, and how much of each company's ledger they are."""
     analysis = Analysis(Warehouse.over(spark, data_dir))

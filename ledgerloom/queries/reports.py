@@ -110,8 +110,7 @@ def month_view(
 
 def month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline counts of every company and month: metrics shown, and anomalies upwards and downwards."""
-    analysis = Analysis(Warehouse.over(spark, data_dir))
-    analysis.pin_kpis()
+    analysis = Analysis(Warehouse.over(spark, data_dir)).with_pinned_kpis()
     contents = month_views.month_contents(analysis.overview, analysis.details)
     return contents.select(*MONTH_KEY, *month_views.SUMMARY_COLUMNS)
 

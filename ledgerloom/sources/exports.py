@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import materialize
 
+FILES_PER_TASK = 1000
+"""Writing a small file takes a request to the store, so tasks are sized by their number of files, not of bytes."""
+
 log = logging.getLogger(__name__)
 
 
@@ -67,7 +70,8 @@ def export_markdown(reports: DataFrame, folder: str) -> DataFrame:
     Companies with equal names get equal file names, so each has a folder of its own.
     """
     path = F.concat(F.lit("company_id="), F.url_encode("company_id"), F.lit("/"), "file_name")
-    failures = write_text_files(reports.select(path.alias("path"), F.col("markdown").alias("text")), folder)
+    files = reports.select(path.alias("path"), F.col("markdown").alias("text"))
+    failures = write_text_files(files.repartition(reports.count() // FILES_PER_TASK + 1, "path"), folder)
     for failure in failures.take(1):
         log.warning("%d report files were not written, such as %s: %s", failures.count(), failure.path, failure.error)
     return failures

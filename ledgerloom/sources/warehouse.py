@@ -55,13 +55,14 @@ class Warehouse:
     """The tables under ``root``.
 
     A table that has never been written starts out as ``<seed>/<name>.parquet`` if that exists, and empty otherwise.
-    The seed folder is only read.
+    The seed is only read, and not copied: its tables must stay in place while the warehouse builds on them.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark
         self._root = Folder(spark, root)
         self._seed = Folder(spark, seed) if seed else None
+        self._last_manifest = {"version": 0, "tables": {}, "marks": {}}
         if self._seed and not self._seed.exists():
             raise FileNotFoundError(f"No folder of tables at {seed}")
 
@@ -102,10 +103,14 @@ class Warehouse:
         rows.write.parquet(path)
 
     def _manifest(self) -> dict:
-        version = self._root.count_entries("commits")
-        if not version:
-            return {"version": 0, "tables": {}, "marks": {}}
-        return json.loads(self._root.read_text(f"commits/{version:012d}.json"))
+        """The latest manifest. Versions have no gaps, so after one listing it is enough to look for the next."""
+        manifest = self._last_manifest
+        version = manifest["version"] or self._root.count_entries("commits")
+        while self._root.exists(_manifest_name(version + 1)):
+            version += 1
+        if version != manifest["version"]:
+            manifest = self._last_manifest = json.loads(self._root.read_text(_manifest_name(version)))
+        return manifest
 
     def _publish(self, base: dict, tables: dict[str, list[Layer]], marks: dict) -> None:
         with _publishing:
@@ -113,7 +118,7 @@ class Warehouse:
             overtaken = [name for name in tables if latest["tables"].get(name) != base["tables"].get(name)]
             version = latest["version"] + 1
             manifest = {"version": version, "tables": latest["tables"] | tables, "marks": latest["marks"] | marks}
-            name, draft = f"commits/{version:012d}.json", f"drafts/{uuid.uuid4().hex}.json"
+            name, draft = _manifest_name(version), f"drafts/{uuid.uuid4().hex}.json"
             if overtaken or not self._root.publish_text(name, json.dumps(manifest), draft):
                 raise WriteConflict(f"Another job committed first to {overtaken or self._root.path}")
 
@@ -253,6 +258,10 @@ class Transaction:
             self.warehouse._publish(self._base, changed, self._marks)
 
 
+def _manifest_name(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     missing = set(table.columns) - set(rows.columns)
     if missing:

@@ -33,8 +33,9 @@ def _refresh_results(
     if carried.size:
         added = monthly_kpis(tag_lines(tx.written(tables.LEDGER_LINES), catalog))
         parts.append(add_up(carried.keep(added.union(tx.read(tables.MONTHLY_KPIS).select(*added.columns)))))
-    analysis = Analysis(tx, settings, Scope(companies.select("company_id")), catalog=catalog)
-    rebuild_results(tx, analysis, run_time, tx.has(tables.ANOMALY_CONTRIBUTORS), reduce(DataFrame.union, parts))
+    scope, kpis = Scope(companies.select("company_id")), reduce(DataFrame.union, parts)
+    analysis = Analysis(tx, settings, scope, catalog=catalog, known_kpis=kpis)
+    rebuild_results(tx, analysis, run_time, with_contributors=tx.has(tables.ANOMALY_CONTRIBUTORS))
 
 
 def stream_reports(
@@ -60,7 +61,9 @@ def stream_reports(
     def handle(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
         now = run_time or datetime.now(timezone.utc)
         streamed = tx.read(tables.STREAMED_REPORTS)
-        winners = earliest_winners(ingest.screen_deliveries(tx, batch), tx.read(tables.RAW_REPORTS), streamed)
+        screened = ingest.screen_deliveries(tx, batch)
+        reports = Scope(screened.select("company_id")).prune(tx.read(tables.RAW_REPORTS))
+        winners = earliest_winners(screened, reports, streamed)
         winners = materialize(ingest.with_report_ids(tx, winners), "winning-deliveries")
         stored, replaced = winners.selectExpr("count(*)", "count_if(action = 'replaced')").first()
         if not stored:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import tables
 from ledgerloom.functions.columns import FINGERPRINT, fingerprint
+from ledgerloom.operators.scope import Scope
 from ledgerloom.session import materialize
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import start_stream
@@ -21,7 +22,8 @@ from ledgerloom.tables import POSTING_COLUMNS
 def _flag_copies(tx: Transaction, postings: DataFrame, batch_id: int) -> None:
     """Of each set of copies the lowest line id is the original, so a late line can take that place from a known one."""
     shared = [*FINGERPRINT, "company_id", "tx_date", "amount"]
-    known = tx.read(tables.ORIGINAL_POSTINGS).toDF(*FINGERPRINT, "known_id", "known_report_id")
+    known = Scope(postings.select(*FINGERPRINT)).prune(tx.read(tables.ORIGINAL_POSTINGS))
+    known = known.toDF(*FINGERPRINT, "known_id", "known_report_id")
     sets = (
         postings.groupBy(*shared)
         .agg(

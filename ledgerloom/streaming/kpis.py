@@ -14,6 +14,7 @@ from ledgerloom import tables
 from ledgerloom.operators import triage
 from ledgerloom.operators.detection import detect_anomalies
 from ledgerloom.operators.kpis import monthly_kpis, tag_lines
+from ledgerloom.operators.scope import Scope
 from ledgerloom.plans.analysis import Settings, load_catalog
 from ledgerloom.plans.results import upsert_kpis
 from ledgerloom.sources.warehouse import Transaction, Warehouse
@@ -57,13 +58,14 @@ def stream_alerts(
     catalog = load_catalog(warehouse, settings)
 
     def handle(tx: Transaction, changed: DataFrame, batch_id: int) -> None:
-        touched = changed.select(*SERIES_KEY).distinct()
-        unchanged = tx.read(tables.MONTHLY_KPIS).join(touched, SERIES_KEY).join(changed, KPI_KEY, "left_anti")
+        touched = Scope(changed.select(*SERIES_KEY).distinct())
+        unchanged = touched.keep(tx.read(tables.MONTHLY_KPIS)).join(changed, KPI_KEY, "left_anti")
         upsert_kpis(tx, changed, catalog)
 
         detected = detect_anomalies(changed.unionByName(unchanged.select(*changed.columns)), settings.thresholds)
-        due = triage.with_status(detected, tx.read(tables.ANOMALY_REGISTER)).where(F.col("status") != triage.MUTED)
-        events = alert_events(due, tx.read(tables.ACTIVE_ALERTS).join(touched, SERIES_KEY))
+        register = touched.prune(tx.read(tables.ANOMALY_REGISTER))
+        due = triage.with_status(detected, register).where(F.col("status") != triage.MUTED)
+        events = alert_events(due, touched.keep(tx.read(tables.ACTIVE_ALERTS)))
         tx.append(tables.ALERT_EVENTS, events.withColumn("batch_id", F.lit(batch_id)))
         events = tx.written(tables.ALERT_EVENTS)
         outdated = events.where("event != 'raised'").select(*KPI_KEY)

@@ -22,6 +22,7 @@ from tests.support import (
     line,
     moment,
     month,
+    monthly_lines,
     registered,
     report,
     update,
@@ -135,6 +136,15 @@ def test_a_week_is_seven_days_and_the_same_day_is_no_match(spark):
     assert values(found, "line_id", "earlier_line_id", "days_apart", "match_count") == [(3, 1, 7, 2)]
 
 
+def test_a_bill_is_missed_only_after_a_run_and_within_the_books(spark):
+    habits = {
+        "rent": [10, 10, 13, None, 10], "new": [None, 5, 5, None, 5], "running": [None, None, 1, 1, 1], "": [1] * 3
+    }
+    lines = [row for label, amounts in habits.items() for row in monthly_lines(amounts, description=label)]
+    found = postings.missing_recurring(frame(spark, tables.LEDGER_LINES, lines), min_run=3)
+    assert values(found, "label", "month", "months_before", "usual_amount") == [("rent", month(4), 3, 11)]
+
+
 def test_a_posting_exactly_ten_times_the_mean_is_large(spark):
     history = [line(amount) for amount in [0, -0.2, *[0.1] * 8]]
     candidates = [line(-1, month(7)), line(0.99, month(7)), line(1000, month(8))]

@@ -19,7 +19,7 @@ def detect(spark, amounts, thresholds=Thresholds()):
 
 @pytest.fixture(scope="module")
 def random_series():
-    """Series with gaps, zeros, sign changes, spikes, constant stretches, round values and very large ones."""
+    """Series with gaps, zeros, sign changes, spikes, constant stretches, whole values and very large ones."""
     rng = random.Random(7)
     draws = [
         lambda: rng.choice([0, 75, 100, 100, 100, 125, 130, 200, -100, None]),

@@ -98,6 +98,13 @@ def test_forecasts_beat_repeating_the_last_value(spark, large_data, tmp_path):
     assert [quality.score, quality.baseline_score] == pytest.approx(errors, rel=0.01)
 
 
+def test_forecasts_do_not_depend_on_partitioning_or_later_months(spark, medium_data):
+    kpis = Analysis(Warehouse.over(spark, medium_data)).with_pinned_kpis().kpis
+    variants = (kpis, kpis.where("month < '2024-10-01'").repartition(7))
+    whole, cut = (values(forecast.forecast(rows, date(2024, 10, 1)), *tables.KPI_KEY, "forecast") for rows in variants)
+    assert whole == cut != []
+
+
 def test_forecasts_cover_odd_series_and_never_see_the_future(spark):
     histories = {
         "constant": [5] * 14,
