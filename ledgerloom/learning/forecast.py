@@ -1,8 +1,8 @@
 """Forecasting KPIs a few months ahead.
 
-One series is too short and too spiky to fit by itself, so the learning is pooled. Several robust estimates of a
-series' level are backtested on the history of all companies. For each metric and horizon, the estimate whose errors
-scatter least is chosen, and scaled by the typical growth that it failed to foresee.
+A series is short and spiky, so no single estimate can be trusted. The forecast is the median of five: the last value;
+the recent and the yearly level, both carried forward by the growth that all companies show in this metric; and the
+same month and the same season of last year, both carried forward by the series' own growth.
 """
 
 from __future__ import annotations
@@ -13,61 +13,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_number
+from ledgerloom.session import materialize
 from ledgerloom.tables import KPI_KEY, SERIES_KEY
 
 MIN_HISTORY = 12
-MEDIAN_SPANS = (1, 3, 6, 12)
-"""The level estimates: the median of this many latest values. One value is the plain "as last month"."""
 
-MAX_RATIO = 4
-"""Backtest ratios of actual to estimate are counted in thousandths from 0 to this, which bounds their histogram."""
 
-_IN_ORDER = f"PARTITION BY {', '.join(SERIES_KEY)} ORDER BY month"
-
-
-def _with_levels(history: DataFrame) -> DataFrame:
-    """Add ``position`` in the series and ``levels``, the estimates that could be made at each month."""
-    latest = f"reverse(collect_list(double(value)) OVER ({_IN_ORDER} ROWS {max(MEDIAN_SPANS) - 1} PRECEDING))"
-    ordered = [f"sort_array(slice(latest, 1, {span})) AS last{span}" for span in MEDIAN_SPANS]
-    medians = [f"(last{n}[(size(last{n}) - 1) DIV 2] + last{n}[size(last{n}) DIV 2]) / 2" for n in MEDIAN_SPANS]
+def _profiles(history: DataFrame, first_month: date, horizon: int) -> DataFrame:
+    """The levels, seasons and yearly growth of each series that is long enough and reaches up to ``first_month``."""
+    months_ahead = range(1, horizon + 1)
+    same_months = ", ".join(f"max(if(age = {12 - ahead}, amount, NULL))" for ahead in months_ahead)
+    same_seasons = ", ".join(f"median(if(abs(age - {12 - ahead}) <= 1, amount, NULL))" for ahead in months_ahead)
+    a_year_before = Window.partitionBy(*SERIES_KEY).orderBy("age").rangeBetween(12, 12)
+    age = month_number(F.lit(first_month)) - 1 - month_number("month")
     return (
-        history.selectExpr("*", f"{latest} AS latest", f"row_number() OVER ({_IN_ORDER}) AS position")
-        .selectExpr("*", *ordered)
-        .selectExpr(*history.columns, "position", f"array({', '.join(medians)}) AS levels")
+        history.withColumns({"age": age, "amount": F.col("value").cast("double")})
+        .withColumn("growth", F.try_divide("amount", F.max("amount").over(a_year_before)))
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.count("*").alias("months"),
+            F.expr("max(if(age = 0, value, NULL)) AS last_value"),
+            F.expr("median(if(age < 3, amount, NULL)) AS recent_level"),
+            F.expr("median(if(age < 12, amount, NULL)) AS yearly_level"),
+            F.expr("median(if(age < 12, growth, NULL)) AS own_growth"),
+            F.expr(f"array({same_months}) AS same_month"),
+            F.expr(f"array({same_seasons}) AS same_season"),
+        )
+        .where(f"months >= {MIN_HISTORY} AND last_value IS NOT NULL")
     )
 
 
-def train(history: DataFrame, horizon: int = 3) -> DataFrame:
-    """For each metric and number of ``months_ahead``: the best ``estimate``, by its index, and its ``growth``.
+def _common_growth(profiles: DataFrame) -> DataFrame:
+    """Each metric's median yearly growth.
 
-    The quartiles of the errors come from a histogram. Unlike a quantile sketch, its counts do not depend on how the
-    rows are partitioned, so the same history always gives the same model.
+    It is taken over thousandths in a fixed range. That bounds the aggregate's state as a sketch would, but keeps it
+    exact, so the same history gives the same forecasts however it is partitioned.
     """
-    ahead = ", ".join(f"lead(struct(month, value), {n}) OVER ({_IN_ORDER})" for n in range(1, horizon + 1))
-    trial = ["metric_name", "months_ahead", "estimate"]
-    histogram = (
-        _with_levels(history.selectExpr(*KPI_KEY, "value", f"array({ahead}) AS ahead"))
-        .selectExpr("metric_name", "month", "levels", "explode(ahead) AS later")
-        .withColumn("months_ahead", month_number("later.month") - month_number("month"))
-        .where(F.col("months_ahead") <= horizon)
-        .selectExpr("metric_name", "months_ahead", "levels", "double(later.value) AS actual")
-        .selectExpr("*", "posexplode(levels) AS (estimate, level)")
-        .where("level != 0")
-        .groupBy(*trial, F.expr(f"rint(least(greatest(actual / level, 0), {MAX_RATIO}) * 1000) / 1000 AS ratio"))
-        .count()
-    )
-    each_trial = Window.partitionBy(*trial)
-    share_so_far = F.sum("count").over(each_trial.orderBy("ratio")) / F.sum("count").over(each_trial)
-    quartiles = [F.expr(f"min(if(share >= {number / 4}, ratio, NULL)) AS q{number}") for number in (1, 2, 3)]
-    return (
-        histogram.withColumn("share", share_so_far)
-        .groupBy(*trial)
-        .agg(*quartiles)
-        .where("q2 > 0")
-        .groupBy("metric_name", "months_ahead")
-        .agg(F.expr("min(struct((q3 - q1) / q2 AS scatter, estimate, q2 AS growth)) AS best"))
-        .select("metric_name", "months_ahead", "best.estimate", "best.growth")
-    )
+    plausible = profiles.where("own_growth BETWEEN 0.25 AND 4")
+    return plausible.groupBy("metric_name").agg(F.expr("median(rint(own_growth * 1000)) / 1000 AS common_growth"))
 
 
 def forecast(kpis: DataFrame, first_month: date, horizon: int = 3) -> DataFrame:
@@ -76,23 +59,25 @@ def forecast(kpis: DataFrame, first_month: date, horizon: int = 3) -> DataFrame:
     A series qualifies with ``MIN_HISTORY`` earlier KPIs, the last of them in the month just before. Each forecast comes
     with that ``last_value`` and with the ``actual`` value, if it is known.
     """
-    history = kpis.where(F.col("month") < first_month).select(*KPI_KEY, "value")
-    is_origin = (F.col("month") == F.add_months(F.lit(first_month), -1)) & (F.col("position") >= MIN_HISTORY)
-    targets = (
-        _with_levels(history)
-        .where(is_origin)
-        .selectExpr("*", f"explode(sequence(1, {horizon})) AS months_ahead")
-        .selectExpr(
-            *SERIES_KEY, "add_months(month, months_ahead) AS month", "months_ahead", "levels", "value AS last_value"
-        )
-    )
-    # The model has one row per catalogue metric and horizon, however large the ledger is.
+    profiles = materialize(_profiles(kpis.where(F.col("month") < first_month), first_month, horizon), "series-profiles")
+    # The two levels stand for the middle of their spans, 1 and 5.5 months before the last value.
+    estimates = """array_sort(array_compact(array(
+        double(last_value),
+        recent_level * pow(common_growth, (months_ahead + 1) / 12),
+        yearly_level * pow(common_growth, (months_ahead + 5.5) / 12),
+        element_at(same_month, months_ahead) * own_growth,
+        element_at(same_season, months_ahead) * own_growth
+    )))"""
+    middle = "(estimates[(size(estimates) - 1) DIV 2] + estimates[size(estimates) DIV 2]) / 2"
+    # The growth table has one row per catalogue metric, however large the ledger is.
     return (
-        targets.join(F.broadcast(train(history, horizon)), ["metric_name", "months_ahead"], "left")
+        profiles.join(F.broadcast(_common_growth(profiles)), "metric_name", "left")
+        .fillna(1.0, "common_growth")
+        .selectExpr("*", f"explode(sequence(1, {horizon})) AS months_ahead")
+        .withColumn("month", F.add_months(F.lit(first_month), F.col("months_ahead") - 1))
+        .withColumn("estimates", F.expr(estimates))
         .join(kpis.where(F.col("month") >= first_month), KPI_KEY, "left")
-        .selectExpr(
-            *KPI_KEY, "coalesce(levels[estimate] * growth, levels[0]) AS forecast", "value AS actual", "last_value"
-        )
+        .selectExpr(*KPI_KEY, f"{middle} AS forecast", "value AS actual", "last_value")
     )
 
 
