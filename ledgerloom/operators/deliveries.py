@@ -1,6 +1,6 @@
 """Deciding which delivered reports enter the raw store, which holds one report per company and period.
 
-The decisions are made on a few small columns per delivery. Only the bodies of the winners are ever moved.
+The decisions are made on a few small columns per delivery. Bodies are shuffled once, on their way into the store.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import utc_day
 from ledgerloom.functions.documents import is_object, with_document
 from ledgerloom.operators.payloads import item_count
+from ledgerloom.operators.scope import Scope
 from ledgerloom.operators.skew import join_salted, lookup_side, salts_in_use, with_salt
 from ledgerloom.tables import PERIOD_KEY
 
@@ -118,12 +119,11 @@ def earliest_winners(screened: DataFrame, reports: DataFrame, provisional: DataF
 
 
 def as_pending_reports(winners: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Raw report rows for ``winners``, which pair a ``delivery_id`` with its new ``report_id``."""
-    return (
-        deliveries.join(winners.select("delivery_id", "report_id"), "delivery_id")
-        .selectExpr("report_id", *PERIOD_KEY, "body AS payload", "received_at AS ingested_at", "delivery_id")
-        .dropDuplicates(["delivery_id"])
-        .withColumn("status", F.lit("pending"))
+    """Raw report rows for the stored ``winners``, which pair a ``delivery_id`` with its new ``report_id``."""
+    bodies = Scope(winners.select("delivery_id")).prune(deliveries).select("delivery_id", "body")
+    # The hint keeps the bodies where their one shuffle put them; they must never be the side that is broadcast.
+    return bodies.dropDuplicates(["delivery_id"]).hint("merge").join(winners, "delivery_id").selectExpr(
+        "report_id", *PERIOD_KEY, "body AS payload", "received_at AS ingested_at", "'pending' AS status", "delivery_id"
     )
 
 

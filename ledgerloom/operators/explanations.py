@@ -60,17 +60,18 @@ def texts_by_language(explained: DataFrame, *keep: str) -> DataFrame:
     return explained.unpivot([*KPI_KEY, *keep], texts, "language", "text").where("text != ''")
 
 
-def merge_replies(explained: DataFrame, highlights: DataFrame) -> DataFrame:
+def merge_replies(explained: DataFrame, register: DataFrame, highlights: DataFrame) -> DataFrame:
     """The highlights after applying read replies in the order they were received, with each row's ``action``.
 
     The last non-empty text of each language wins. A stored row keeps its ``highlight_id`` and ``created_at``; a new
-    one has no id yet and dates from the first reply that gave it a text.
+    one has no id yet and dates from the first reply that gave it a text. Unregistered anomalies get none.
     """
     key = ANOMALY_HIGHLIGHTS.key
     offered = (
         texts_by_language(explained, "received_at", "reply_id")
         .groupBy(*key)
         .agg(F.expr("max_by(text, struct(received_at, reply_id)) AS new_text"), F.expr("min(received_at) AS first_at"))
+        .join(register, KPI_KEY, "left_semi")
     )
     stored = highlights.groupBy(*key).agg(F.expr("max(struct(highlight_id, text, created_at)) AS stored"))
     return offered.join(stored, key, "full").selectExpr(

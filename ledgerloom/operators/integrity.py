@@ -80,6 +80,7 @@ def check_highlights(highlights: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def check_updates(updates: DataFrame, register: DataFrame) -> DataFrame:
-    unknown = _offences(_orphans(updates, register, ["anomaly_id"]), "update_unknown_anomaly", "update_id")
-    invalid = _offences(updates.where(~has_valid_status()), "update_bad_status", "update_id")
-    return unknown.union(invalid).groupBy("rule", "row_id").agg(F.sum("occurrences").alias("occurrences"))
+    copies = F.col("copies")
+    distinct = updates.groupBy("update_id", "anomaly_id", "status").agg(F.count("*").alias("copies"))
+    unknown = _offences(_orphans(distinct, register, ["anomaly_id"]), "update_unknown_anomaly", "update_id", copies)
+    return unknown.union(_offences(distinct.where(~has_valid_status()), "update_bad_status", "update_id", copies))

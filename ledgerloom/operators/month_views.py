@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.catalog import Catalog
@@ -14,6 +14,7 @@ from ledgerloom.functions.money import percent_change
 from ledgerloom.functions.text import parse_month
 from ledgerloom.operators.companies import company_names
 from ledgerloom.operators.ranking import collect_in_order
+from ledgerloom.operators.skew import lookup_side
 from ledgerloom.tables import KPI_KEY, MONTH_KEY, SERIES_KEY
 
 SUMMARY_COLUMNS = ["total_metrics", "total_anomalies", "positive_anomalies", "negative_anomalies"]
@@ -33,10 +34,15 @@ def resolve_requests(requests: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def accepted_requests(requests: DataFrame, companies: DataFrame) -> DataFrame:
-    """Only the requests that ``resolve_requests`` calls ok, with their month and company."""
-    dated = requests.withColumn("month", parse_month("month_text")).where("month IS NOT NULL")
-    return dated.join(company_names(companies), "company_id")
+def accepted_months(requests: DataFrame, companies: DataFrame, *flags: str) -> DataFrame:
+    """Each company and month of the requests that are ok, once, or once for each value of the ``flags``."""
+    months = requests.select("company_id", parse_month("month_text").alias("month"), *flags).distinct()
+    return months.where("month IS NOT NULL").join(company_names(companies), "company_id")
+
+
+def for_each_request(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Hand ``answers``, which were worked out once per company and month, to every request for them."""
+    return requests.withColumn("month", parse_month("month_text")).join(lookup_side(answers), MONTH_KEY)
 
 
 def metrics_overview(judged: DataFrame, catalog: Catalog) -> DataFrame:
@@ -76,7 +82,7 @@ def month_contents(overview: DataFrame, details: DataFrame) -> DataFrame:
     An anomaly is positive if its change shows as above 0; all others count as negative.
     """
 
-    def nested(rows: DataFrame, position: str):
+    def nested(rows: DataFrame, position: str) -> Column:
         return collect_in_order(position, F.struct(*(name for name in rows.columns if name not in MONTH_KEY)))
 
     metrics = overview.groupBy(*MONTH_KEY).agg(

@@ -133,9 +133,9 @@ def newly_decided(register: DataFrame, updates: DataFrame, decisions: DataFrame)
 
 def unusable_updates(updates: DataFrame, register: DataFrame) -> DataFrame:
     """The updates that cannot be applied, once each, with their ``reject_reason``."""
-    unmatched = updates.where(has_valid_status()).join(register, "anomaly_id", "left_anti")
-    invalid = updates.where(~has_valid_status()).withColumn("reject_reason", F.lit("bad_status"))
-    return invalid.unionByName(unmatched.withColumn("reject_reason", F.lit("unknown_anomaly"))).distinct()
+    reason = F.when(~has_valid_status(), "bad_status").when(F.isnull("is_registered"), "unknown_anomaly")
+    matched = updates.distinct().join(register.selectExpr("anomaly_id", "true AS is_registered"), "anomaly_id", "left")
+    return matched.withColumn("reject_reason", reason).where("reject_reason IS NOT NULL").drop("is_registered")
 
 
 def update_outcomes(updates: DataFrame, register: DataFrame) -> DataFrame:

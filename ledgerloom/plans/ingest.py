@@ -59,7 +59,7 @@ def withdraw_reports(tx: Transaction, periods: DataFrame) -> None:
 def append_deliveries(tx: Transaction, deliveries: DataFrame) -> DataFrame:
     """Store the first usable delivery of each new company and period as a pending report; returns every outcome."""
     outcomes = first_wins(screen_deliveries(tx, deliveries), tx.read(tables.RAW_REPORTS))
-    winners = with_report_ids(tx, outcomes.where("outcome = 'stored'"))
+    winners = materialize(with_report_ids(tx, outcomes.where("outcome = 'stored'")), "winning-deliveries")
     tx.append(tables.RAW_REPORTS, as_pending_reports(winners, deliveries))
     return outcomes
 

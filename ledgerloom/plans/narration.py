@@ -80,10 +80,9 @@ def merge_highlight_replies(tx: Transaction, replies: DataFrame) -> DataFrame:
     """
     register, stored = tx.read(tables.ANOMALY_REGISTER), tx.read(tables.ANOMALY_HIGHLIGHTS)
     replies = replies.where(F.col("kind") == HIGHLIGHT)
-    unmatched = triage.lacking(replies.select(*tables.UNMATCHED_REPLIES.columns), register)
-    tx.upsert(tables.UNMATCHED_REPLIES, unmatched.distinct())
-    explained = read_highlights(replies.join(register, KPI_KEY, "left_semi"))
-    merged = materialize(explanations.merge_replies(explained, stored), "merged-highlights")
+    unmatched = triage.lacking(replies.select(*tables.UNMATCHED_REPLIES.columns).distinct(), register)
+    tx.upsert(tables.UNMATCHED_REPLIES, unmatched)
+    merged = materialize(explanations.merge_replies(read_highlights(replies), register, stored), "merged-highlights")
     _upsert_highlights(tx, merged.where("action != 'kept'").withColumn("explained_value", F.lit(None)))
     return merged.drop("highlight_id")
 

@@ -33,12 +33,6 @@ KPIS_WITH_CHANGE_VIEW = "kpis_with_change"
 ANOMALIES_WITH_HIGHLIGHTS_VIEW = "anomalies_with_highlights"
 
 
-def requested_months(accepted: DataFrame, *flags: str) -> DataFrame:
-    """The distinct companies and months of accepted requests, with the company's name and business model."""
-    months = accepted.select(*MONTH_KEY, "company_name", "business_model", *flags).distinct()
-    return materialize(months, "requested-months")
-
-
 def answer_requests(tx: Transaction, analysis: Analysis, requests: DataFrame, model: TextModel | None) -> DataFrame:
     """One row per request with its ``outcome`` and, if it is ok, its month view as columns and as ``view_json``.
 
@@ -46,7 +40,7 @@ def answer_requests(tx: Transaction, analysis: Analysis, requests: DataFrame, mo
     published as Markdown. A refused request stops no other.
     """
     companies = tx.read(tables.COMPANIES)
-    wanted = requested_months(month_views.accepted_requests(requests, companies), "no_highlights")
+    wanted = materialize(month_views.accepted_months(requests, companies, "no_highlights"), "requested-months")
     analysis = analysis.within(Scope(wanted.select(*MONTH_KEY))).with_pinned_kpis()
     overview = tx.start(lambda: materialize(analysis.overview, "overview"))
     details = materialize(analysis.details, "anomaly-details")
@@ -62,22 +56,32 @@ def answer_requests(tx: Transaction, analysis: Analysis, requests: DataFrame, mo
     return resolved.join(stored_views.result(), [*MONTH_KEY, "no_highlights"], "left")
 
 
-def rebuild_missing_months(tx: Transaction, accepted: DataFrame, settings: Settings, run_time: datetime) -> DataFrame:
+def rebuild_missing_months(
+    warehouse: Warehouse, requests: DataFrame, run_time: datetime, settings: Settings = Settings()
+) -> DataFrame:
     """Recompute the companies for which a request wants a month without stored KPIs, unless it has ``skip_compute``.
 
-    Returns the accepted requests with ``triggered`` (this one caused a rebuild) and ``rebuilt`` (its company had one).
+    Returns each accepted request with ``triggered`` (it caused a rebuild), ``rebuilt`` (its company had one) and the
+    numbers of KPIs, anomalies and contributors that are now stored for it.
     """
-    stored = tx.read(tables.MONTHLY_KPIS).select(*MONTH_KEY)
-    missing = accepted.where("NOT skip_compute").select(*MONTH_KEY).distinct().join(stored, MONTH_KEY, "left_anti")
-    missing = materialize(missing, "missing-months")
+    registered = warehouse.read(tables.COMPANIES)
+    wanted = month_views.accepted_months(requests.where("NOT skip_compute"), registered).select(*MONTH_KEY)
+    missing = materialize(wanted.join(warehouse.read(tables.MONTHLY_KPIS), MONTH_KEY, "left_anti"), "missing-months")
     companies = Scope.of(missing, COMPANY_KEY)
     if companies.size:
-        rebuild_results(tx, Analysis(tx, settings, companies), run_time)
-    return (
-        accepted.join(missing.withColumn("triggered", F.lit(True)), MONTH_KEY, "left")
+        with warehouse.transaction() as tx:
+            rebuild_results(tx, Analysis(tx, settings, companies), run_time)
+
+    stored = (warehouse.read(table) for table in (tables.MONTHLY_KPIS, tables.ANOMALIES, tables.ANOMALY_CONTRIBUTORS))
+    months = (
+        month_views.with_result_counts(month_views.accepted_months(requests, registered), *stored)
+        .join(missing.withColumn("was_missing", F.lit(True)), MONTH_KEY, "left")
         .join(companies.keys.withColumn("rebuilt", F.lit(True)), COMPANY_KEY, "left")
-        .withColumn("triggered", F.expr("triggered AND NOT skip_compute"))
-        .fillna(False, ["triggered", "rebuilt"])
+        .fillna(False, ["was_missing", "rebuilt"])
+    )
+    return month_views.for_each_request(requests, months).selectExpr(
+        "request_id", *MONTH_KEY, "was_missing AND NOT skip_compute AS triggered", "rebuilt",
+        "kpi_rows", "anomalies", "contributors",
     )
 
 
@@ -89,12 +93,11 @@ def serve_month_views(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Answer requests from the stored results, first computing and explaining whatever they need that is missing."""
-    accepted = month_views.accepted_requests(requests, warehouse.read(tables.COMPANIES))
-    with warehouse.transaction() as tx:
-        rebuild_missing_months(tx, accepted, settings, run_time)
+    rebuild_missing_months(warehouse, requests, run_time, settings)
     with warehouse.transaction() as tx:
-        to_explain = Scope.of(accepted.where("NOT no_highlights"), MONTH_KEY)
-        narration.generate_highlights(tx, StoredAnalysis(tx, settings, to_explain), model, run_time, batch_size=None)
+        to_explain = month_views.accepted_months(requests.where("NOT no_highlights"), tx.read(tables.COMPANIES))
+        analysis = StoredAnalysis(tx, settings, Scope.of(to_explain, MONTH_KEY))
+        narration.generate_highlights(tx, analysis, model, run_time, batch_size=None)
     with warehouse.transaction() as tx:
         return answer_requests(tx, StoredAnalysis(tx, settings), requests, model)
 
@@ -105,7 +108,7 @@ def export_prompts(warehouse: Warehouse, analysis: Analysis, requests: DataFrame
     No model is called and no table is changed. Returns one row per month with its document.
     """
     companies = warehouse.read(tables.COMPANIES)
-    months = requested_months(month_views.accepted_requests(requests, companies))
+    months = materialize(month_views.accepted_months(requests, companies), "requested-months")
     analysis = analysis.within(Scope(months.select(*MONTH_KEY)))
     briefs = narration.brief_months(analysis.digest, companies)
     exports = prompt_exports(months, analysis.payloads(), briefs, analysis.settings.thresholds)

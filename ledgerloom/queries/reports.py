@@ -74,8 +74,9 @@ def report_sink(
 ) -> DataFrame:
     """Store the requested months' reports under their file names, and export all, or those of ``company_ids``."""
     with Warehouse.over(spark, data_dir, out_dir).transaction() as tx:
-        accepted = month_views.accepted_requests(tx.read(tables.VIEW_REQUESTS), tx.read(tables.COMPANIES))
-        analysis = Analysis(tx, scope=Scope.of(accepted.where("NOT no_highlights"), MONTH_KEY))
+        requests = tx.read(tables.VIEW_REQUESTS).where("NOT no_highlights")
+        months = month_views.accepted_months(requests, tx.read(tables.COMPANIES))
+        analysis = Analysis(tx, scope=Scope.of(months, MONTH_KEY))
         stored = narration.publish_reports(tx, _reports(analysis, model), company_ids=company_ids)
     return stored.select(*MONTH_KEY, "language", "file_name", "source", "markdown")
 

@@ -7,7 +7,7 @@ import json
 import pytest
 
 from ledgerloom import Warehouse, serve_month_views, tables
-from ledgerloom.plans.maintenance import prepare_requested_months
+from ledgerloom.plans.serving import rebuild_missing_months
 from ledgerloom.queries import reports
 from tests.support import (
     NOW,
@@ -162,7 +162,7 @@ def test_only_companies_with_a_missing_month_are_rebuilt(spark, warehouse_with):
         monthly_kpis=series([5], company_id="a") + series([5], company_id="b"),
     )
     asked = [request(1, "2022-01", "a"), request(2, "2022-02", "a"), request(3, "2022-02", "b", skip_compute=True)]
-    served = prepare_requested_months(warehouse, frame(spark, tables.VIEW_REQUESTS, asked), NOW)
+    served = rebuild_missing_months(warehouse, frame(spark, tables.VIEW_REQUESTS, asked), NOW)
     assert values(served, "request_id", "triggered", "rebuilt", "kpi_rows", "anomalies", "contributors") == [
         (1, False, True, 1, 0, 0),
         (2, True, True, 1, 1, 1),
