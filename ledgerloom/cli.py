@@ -52,8 +52,12 @@ def run(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def fetch(warehouse: Warehouse, options: Options) -> DataFrame:
-    """fetch the missing and forced periods of the delivery feed from --source"""
-    requests = fetch_requests(_selection(options).periods(warehouse.read(tables.REPORT_DELIVERIES)))
+    """fetch from --source the given companies and period, or else what the delivery feed asks for"""
+    if options.company and options.period_start and options.period_end:
+        rows = [(name, options.period_start, options.period_end, options.refresh) for name in set(options.company)]
+        requests = warehouse.spark.createDataFrame(rows, [*tables.PERIOD_KEY, "forced"])
+    else:
+        requests = fetch_requests(_selection(options).periods(warehouse.read(tables.REPORT_DELIVERIES)))
     with warehouse.transaction() as tx:
         return ingest.fetch_reports(tx, requests, _service(options.source, options), options.run_time).drop("payload")
 
@@ -117,6 +121,7 @@ def parse_options(arguments: Sequence[str] | None) -> Options:
     parser.add_argument("--company", action="append", default=[], help="only this company; may be repeated")
     parser.add_argument("--period-start", type=date.fromisoformat, help="only reports from this date on")
     parser.add_argument("--period-end", type=date.fromisoformat, help="only reports up to this date")
+    parser.add_argument("--refresh", action="store_true", help="fetch the given period even if it is stored")
     parser.add_argument("--month", help="YYYY-MM to ask for, instead of reading the feed of view requests")
     parser.add_argument("--skip-compute", action="store_true", help="with --month: use stored results only")
     parser.add_argument("--no-highlights", action="store_true", help="with --month: write no new texts")

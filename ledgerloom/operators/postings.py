@@ -9,7 +9,7 @@ from ledgerloom.functions.dates import month_number
 from ledgerloom.functions.money import MONEY, exact, ratio
 from ledgerloom.functions.text import counterparty
 from ledgerloom.operators.running_totals import find_crossings
-from ledgerloom.operators.skew import join_salted, lookup_side, salts_in_use, with_salt
+from ledgerloom.operators.skew import lookup_side, rows_of_groups, salts_in_use, with_salt
 
 ID_BLOCK_BITS = 16
 
@@ -39,7 +39,7 @@ def near_duplicates(lines: DataFrame, within_days: int = 7) -> DataFrame:
         )
         .where("match_count > 0")
     )
-    return join_salted(labelled, repeats, [*charge, "tx_date"]).select(
+    return rows_of_groups(labelled, repeats, [*charge, "tx_date"]).select(
         "line_id", "company_id", "label", "amount", "earlier_line_id", "days_apart", "match_count"
     )
 
@@ -64,7 +64,7 @@ def large_postings(lines: DataFrame, factor: float = 10, months: int = 6, min_hi
         .drop("size")
     )
     return (
-        join_salted(sized, suspect_months, account_month)
+        rows_of_groups(sized, suspect_months, account_month)
         .where(is_large)
         .select(
             "line_id", "company_id", "month", "account_code", "amount", "history_lines",

@@ -69,6 +69,7 @@ def _by_language(expression: Callable[[str], Column]) -> Column:
 
 
 def _worded(phrase: str, **values: Column | str) -> Column:
+    """A phrase in the row's language, with its fields filled in."""
     return _by_language(lambda language: fill(WORDING[phrase][LANGUAGES.index(language)], **values))
 
 

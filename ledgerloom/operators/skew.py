@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.scope import Scope
+from ledgerloom.session import materialize
+
 SALTS = 64
 """One for each bit of the mask that ``salts_in_use`` keeps."""
 
@@ -28,10 +31,16 @@ def salts_in_use() -> Column:
     return F.expr("bit_or(shiftleft(1L, salt)) AS salts")
 
 
-def join_salted(rows: DataFrame, groups: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def join_salted(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
     """Join salted ``rows`` to ``groups``, which has one row per key and the ``salts`` that those rows use."""
     copies = groups.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))")).where("getbit(salts, salt) = 1")
-    return rows.join(copies.drop("salts"), [*on, "salt"], how).drop("salt")
+    return rows.join(copies.drop("salts"), [*on, "salt"]).drop("salt")
+
+
+def rows_of_groups(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
+    """``join_salted`` for when only a few groups are left: most other rows are dropped before any is shuffled."""
+    groups = materialize(groups, "groups")
+    return join_salted(Scope(groups.select(*on)).prune(rows), groups, on)
 
 
 def lookup_side(groups: DataFrame) -> DataFrame:

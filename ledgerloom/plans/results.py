@@ -49,7 +49,8 @@ def rebuild_results(tx: Transaction, analysis: Analysis, run_time: datetime, wit
     """Store the KPIs of ``analysis`` with their anomalies and contributors, for the companies in its scope.
 
     A back-dated posting moves the baselines of the year after it, so a company's stored rows are always replaced as a
-    whole. Other companies' rows are not touched.
+    whole. Other companies' rows are not touched. An anomaly that no longer holds stays in the register but loses its
+    contributors, which ``backfill_contributors`` can supply from today's ledger.
     """
     companies = analysis.scope.keys.select(*COMPANY_KEY) if analysis.scope else None
     tx.replace(tables.MONTHLY_KPIS, describe_kpis(analysis.kpis, analysis.catalog), companies)
@@ -63,9 +64,11 @@ def rebuild_results(tx: Transaction, analysis: Analysis, run_time: datetime, wit
 
 def registered_label_totals(analysis: Analysis, anomalies: Scope) -> DataFrame:
     """Label totals that cover these registered anomalies, whose names may be metrics or plain account names."""
-    # Where the anomalies are too many to filter by, their few distinct names still rule out most plain accounts.
-    wanted = anomalies if anomalies.is_small else Scope.of(anomalies.keys, ["metric_name"])
-    return contributors.label_totals(wanted.prune(tag_lines_and_accounts(analysis.lines, analysis.catalog)))
+    tagged = tag_lines_and_accounts(analysis.lines, analysis.catalog)
+    if not anomalies.is_small:
+        # However many the anomalies are, their few distinct names rule out most plain accounts.
+        tagged = Scope.of(anomalies.keys, ["metric_name"]).prune(tagged)
+    return contributors.label_totals(anomalies.prune(tagged))
 
 
 def _registered_contributors(analysis: Analysis, anomalies: Scope) -> DataFrame:

@@ -64,17 +64,20 @@ def rebuild_missing_months(
     Returns each accepted request with ``triggered`` (it caused a rebuild), ``rebuilt`` (its company had one) and the
     numbers of KPIs, anomalies and contributors that are now stored for it.
     """
-    registered = warehouse.read(tables.COMPANIES)
-    wanted = month_views.accepted_months(requests.where("NOT skip_compute"), registered).select(*MONTH_KEY)
-    missing = materialize(wanted.join(warehouse.read(tables.MONTHLY_KPIS), MONTH_KEY, "left_anti"), "missing-months")
+    asked = month_views.accepted_months(requests, warehouse.read(tables.COMPANIES), "skip_compute")
+    asked = asked.groupBy(*MONTH_KEY).agg(F.expr("bool_or(NOT skip_compute) AS is_due"))
+    asked = materialize(asked, "requested-months")
+    scope = Scope(asked.select(*MONTH_KEY))
+    missing = asked.where("is_due").join(scope.prune(warehouse.read(tables.MONTHLY_KPIS)), MONTH_KEY, "left_anti")
+    missing = materialize(missing.select(*MONTH_KEY), "missing-months")
     companies = Scope.of(missing, COMPANY_KEY)
     if companies.size:
         with warehouse.transaction() as tx:
             rebuild_results(tx, Analysis(tx, settings, companies), run_time)
 
-    stored = (warehouse.read(table) for table in (tables.MONTHLY_KPIS, tables.ANOMALIES, tables.ANOMALY_CONTRIBUTORS))
+    results = (tables.MONTHLY_KPIS, tables.ANOMALIES, tables.ANOMALY_CONTRIBUTORS)
     months = (
-        month_views.with_result_counts(month_views.accepted_months(requests, registered), *stored)
+        month_views.with_result_counts(scope.keys, *(scope.prune(warehouse.read(table)) for table in results))
         .join(missing.withColumn("was_missing", F.lit(True)), MONTH_KEY, "left")
         .join(companies.keys.withColumn("rebuilt", F.lit(True)), COMPANY_KEY, "left")
         .fillna(False, ["was_missing", "rebuilt"])

@@ -30,6 +30,8 @@ from ledgerloom.tables import Table
 
 PARALLEL_WRITES = 6
 MIN_PATCHES_TO_COMPACT = 8
+BULKY_BYTES = 8 * 2**20
+MAX_BROADCAST_KEYS = 500_000
 
 _publishing = threading.Lock()
 
@@ -142,6 +144,15 @@ class Warehouse:
             scans.append(reader.parquet(*written))
         return reduce(DataFrame.union, scans)
 
+    def _replacing_rows(self, table: Table, layers: list[Layer]) -> DataFrame:
+        """The side of the anti join that holds the keys, marked for broadcast if they are few.
+
+        Spark goes by file size. That serves for small files, but in large ones a few keys may sit beside long texts.
+        """
+        rows = self._scan_numbered(table, layers)
+        is_bulky = sum(Folder(self.spark, layer.path).size() for layer in layers) > BULKY_BYTES
+        return F.broadcast(rows) if is_bulky and rows.count() <= MAX_BROADCAST_KEYS else rows
+
     def _current_rows(self, table: Table, layers: list[Layer]) -> DataFrame:
         additions = [layer for layer in layers if layer.adds]
         key_sets = sorted({tuple(layer.replaces) for layer in layers if layer.replaces})
@@ -149,7 +160,7 @@ class Warehouse:
             return self._scan(table, additions)
         rows = self._scan_numbered(table, additions).alias("earlier")
         for key in key_sets:
-            later = self._scan_numbered(table, [layer for layer in layers if layer.replaces == list(key)])
+            later = self._replacing_rows(table, [layer for layer in layers if layer.replaces == list(key)])
             replaced = [*(f"earlier.{name} = later.{name}" for name in key), "earlier.layer < later.layer"]
             rows = rows.join(later.alias("later"), F.expr(" AND ".join(replaced)), "left_anti")
         return rows.drop("layer").alias(table.name)

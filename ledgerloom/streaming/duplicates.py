@@ -55,10 +55,11 @@ def stream_duplicates(warehouse: Warehouse, lines: DataFrame, every: str | None
 
 def flagged_copies(warehouse: Warehouse) -> DataFrame:
     """Each flagged line with its original. ``same_report`` tells double booking from a period loaded twice."""
-    originals = warehouse.read(tables.ORIGINAL_POSTINGS).toDF(*FINGERPRINT, "original_line_id", "original_report_id")
+    copies = warehouse.read(tables.COPIED_POSTINGS)
+    originals = Scope(copies.select(*FINGERPRINT)).prune(warehouse.read(tables.ORIGINAL_POSTINGS))
     return (
-        warehouse.read(tables.COPIED_POSTINGS)
-        .join(originals, FINGERPRINT)
+        originals.toDF(*FINGERPRINT, "original_line_id", "original_report_id")
+        .join(copies, FINGERPRINT)
         .selectExpr(
             "line_id", "original_line_id", "company_id", "tx_date", "amount",
             "source_report_id = original_report_id AS same_report",

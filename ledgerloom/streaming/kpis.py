@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import tables
+from ledgerloom.catalog import Catalog
 from ledgerloom.operators import triage
 from ledgerloom.operators.detection import detect_anomalies
 from ledgerloom.operators.kpis import monthly_kpis, tag_lines
@@ -22,6 +23,12 @@ from ledgerloom.streaming.sink import start_stream
 from ledgerloom.tables import KPI_KEY, SERIES_KEY
 
 
+def _running_kpis(lines: DataFrame, catalog: Catalog, settings: Settings) -> DataFrame:
+    if settings.with_totals or settings.latest_only:
+        raise ValueError("A stream of single lines supports neither with_totals nor latest_only")
+    return monthly_kpis(tag_lines(lines, catalog))
+
+
 def stream_kpis(
     warehouse: Warehouse, lines: DataFrame, settings: Settings = Settings(), every: str | None = None
 ) -> StreamingQuery:
@@ -31,7 +38,7 @@ def stream_kpis(
     def handle(tx: Transaction, changed: DataFrame, batch_id: int) -> None:
         upsert_kpis(tx, changed, catalog)
 
-    return start_stream(warehouse, "monthly_kpis", monthly_kpis(tag_lines(lines, catalog)), handle, every)
+    return start_stream(warehouse, "monthly_kpis", _running_kpis(lines, catalog, settings), handle, every)
 
 
 def alert_events(due: DataFrame, active: DataFrame) -> DataFrame:
@@ -71,4 +78,4 @@ def stream_alerts(
         outdated = events.where("event != 'raised'").select(*KPI_KEY)
         tx.replace(tables.ACTIVE_ALERTS, events.where("event != 'withdrawn'"), scope=outdated)
 
-    return start_stream(warehouse, "anomaly_alerts", monthly_kpis(tag_lines(lines, catalog)), handle, every)
+    return start_stream(warehouse, "anomaly_alerts", _running_kpis(lines, catalog, settings), handle, every)

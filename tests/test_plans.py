@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from ledgerloom import Analysis, Scope, Warehouse
 from ledgerloom.operators import scope, skew
 from ledgerloom.queries import anomalies, audits, counterparties, ingestion, kpis, reports
+from ledgerloom.tables import RAW_REPORTS
+from tests.support import frame, report
 
 
 @pytest.fixture
@@ -71,12 +74,33 @@ def test_without_a_broadcast_lines_are_still_cut_before_their_shuffle(
     spark, small_data, plan_of, with_settings, monkeypatch
 ):
     monkeypatch.setattr(scope, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(scope, "MAX_FILTERED_KEYS", 0)
     with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     names = operators(plan_of(counterparties.evidence_transactions(spark, small_data)))
     assert "BroadcastExchange" not in names
     assert names.index("WindowGroupLimit") < names.index("Exchange")
 
 
+def test_a_few_replaced_reports_do_not_make_readers_shuffle_payloads(spark, warehouse_with, plan_of, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    rng = random.Random(1)
+    bulky = frame(spark, RAW_REPORTS, [report(number, rng.randbytes(2**20).hex()) for number in range(1, 11)])
+    warehouse = warehouse_with(raw_reports=[report(1)])
+    with warehouse.transaction() as tx:
+        tx.upsert(RAW_REPORTS, bulky)
+    assert "Exchange" not in operators(plan_of(warehouse.read(RAW_REPORTS)))
+    assert warehouse.read(RAW_REPORTS).count() == 10
+
+
+def test_a_large_scope_still_prunes_nearly_all_other_rows_and_none_of_its_own(spark):
+    numbers = spark.range(3_000_000)
+    fifths = Scope.of(numbers.where("id % 5 = 0"), ["id"])
+    inside, outside = fifths.prune(numbers).selectExpr("count_if(id % 5 = 0)", "count_if(id % 5 != 0)").first()
+    assert not fifths.is_small
+    assert inside == fifths.keep(numbers).count() == 600_000
+    assert 0 < outside < 0.03 * 2_400_000
+
+
 @pytest.fixture
 def lopsided(spark, with_settings):
     """Rows of which a third share one key, in a session that broadcasts nothing and treats them as large."""

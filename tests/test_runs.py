@@ -149,20 +149,23 @@ def test_loading_a_folder_touches_only_what_its_valid_files_name(warehouse_with,
     assert differences(contents(warehouse), before) == []
 
 
-def test_commands_work_on_one_warehouse(spark, data_with, tmp_path, monkeypatch):
+def test_commands_work_on_one_warehouse(spark, data_with, tmp_path, tmp_path_factory, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     data = data_with(**START, status_updates=[update(1, 1, "confirmed")])
     place = ["--warehouse", str(tmp_path / "warehouse"), "--data", data]
 
     def command(name, *options):
-        cli.main([name, *place, "--output", str(tmp_path / name), *options])
-        texts = [path.read_text("utf-8") for path in sorted((tmp_path / name).glob("part-*"))]
+        output = tmp_path_factory.mktemp(name) / "result"
+        cli.main([name, *place, "--output", str(output), *options])
+        texts = [path.read_text("utf-8") for path in sorted(output.glob("part-*"))]
         return [json.loads(row) for text in texts for row in text.splitlines()]
 
     assert len(command("run")) == 3
     assert [row["month"] for row in command("months", "--company", "acme")] == ["2022-02-01", "2022-01-01"]
     assert command("view", "--company", "acme", "--month", "2022-02")[0]["anomaly_metrics"] == ["marketing"]
     assert command("export-prompts", "--company", "acme", "--month", "2022-02")[0]["prompt_count"] == 3
+    january = ["--company", "newco", "--period-start", "2022-01-01", "--period-end", "2022-01-28", "--refresh"]
+    assert [row["outcome"] for row in command("fetch", *january, "--source", "json:dumps")] == ["fetched"]
     assert [row["outcome"] for row in command("fetch", "--company", "silent", "--source", "json:dumps")] == ["fetched"]
     assert command("purge") == []
     assert [row["status"] for row in command("apply-updates")] == ["confirmed"]
