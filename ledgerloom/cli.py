@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from ledgerloom import tables
 from ledgerloom.operators.deliveries import fetch_requests
 from ledgerloom.operators.kpis import available_months
+from ledgerloom.operators.scope import Scope
 from ledgerloom.operators.triage import update_outcomes
 from ledgerloom.plans import ingest, maintenance, results, runs, serving
-from ledgerloom.plans.analysis import Analysis, StoredAnalysis
+from ledgerloom.plans.analysis import StoredAnalysis
 from ledgerloom.plans.checks import check_integrity
 from ledgerloom.session import build_session
 from ledgerloom.sources.models import HostedModel, TextModel
@@ -93,8 +94,9 @@ def apply_updates(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def purge(warehouse: Warehouse, options: Options) -> DataFrame:
-    """delete open anomalies that no longer hold"""
-    return maintenance.purge_anomalies(warehouse, Analysis(warehouse)).where("deleted")
+    """delete open anomalies that the last run over their company did not find"""
+    analysed = Scope.of(_selection(options).companies(warehouse.read(tables.MONTHLY_KPIS)), tables.COMPANY_KEY)
+    return maintenance.purge_anomalies(warehouse, StoredAnalysis(warehouse, scope=analysed)).where("deleted")
 
 
 def check(warehouse: Warehouse, options: Options) -> DataFrame:

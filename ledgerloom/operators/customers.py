@@ -18,9 +18,9 @@ MIN_TYPO_LENGTH = 8
 """Shorter names that differ by one character are more likely two customers than one typo."""
 
 
-def _by_size(sums: DataFrame) -> list[Column]:
-    """Slices from the largest sums down: bands a hundredth of a percent wide, then the single sums."""
-    return [-F.floor(F.ln("amount") * 10_000), F.col("descending")]
+def _by_size(customers: DataFrame) -> list[Column]:
+    """Slices from the largest customers down: narrow bands of sums, single sums, and then customers in any order."""
+    return [-F.floor(F.ln("sales") * 1000), F.col("descending"), F.xxhash64("label") % 2**15, F.col("label")]
 
 
 def concentration(sales: DataFrame) -> DataFrame:
@@ -31,36 +31,29 @@ def concentration(sales: DataFrame) -> DataFrame:
     """
     group = ["company_id", "year"]
     customers = sales.groupBy("company_id", F.year("month").alias("year"), counterparty_label().alias("label"))
-    customers = materialize(customers.agg(total("amount").alias("amount")).where("amount > 0"), "customer-sales")
+    customers = materialize(customers.agg(total("amount").alias("sales")).where("sales > 0"), "customer-sales")
     leaders = (
-        ranked(customers, "position", group, [F.desc("amount"), "label"], limit=5)
+        ranked(customers, "position", group, [F.desc("sales"), "label"], limit=5)
         .groupBy(*group)
         .agg(
-            F.expr("min_by(label, position) AS top_label"), F.max("amount").alias("top1"), total("amount").alias("top5")
+            F.min_by("label", "position").alias("top_label"),
+            F.max("sales").alias("top1"),
+            total("sales").alias("top5"),
         )
     )
-    # Customers with equal sums are interchangeable, so the 80% mark is searched among sums, the largest first.
-    sums = (
-        customers.groupBy(*group, "amount")
-        .agg(F.count("*").alias("customers"), total("amount").alias("sales"))
-        .selectExpr("*", "customers * pow(amount, 2) AS squares", "-amount AS descending")
-    )
+    measured = customers.selectExpr("*", "1L AS customers", "pow(sales, 2) AS squares", "-sales AS descending")
     shortfall = F.col("sales_total") * exact(0.8) - F.col("sales_before")
     crosses = (shortfall > 0) & (shortfall <= F.col("sales"))
-    marks = find_crossings(sums, group, ["descending"], _by_size, ["customers", "sales", "squares"], crosses)
-    return (
-        marks.withColumn("shortfall", shortfall)
-        .join(leaders, group)
-        .select(
-            *group,
-            F.col("customers_total").alias("customers"),
-            "sales_total",
-            "top_label",
-            ratio("top1", "sales_total").alias("top1_share"),
-            ratio("top5", "sales_total").alias("top5_share"),
-            F.expr("customers_before + shortfall DIV amount + int(shortfall % amount > 0) AS customers_for_80"),
-            F.expr("squares_total / pow(sales_total, 2) AS hhi"),
-        )
+    marks = find_crossings(measured, group, ["descending"], _by_size, ["customers", "sales", "squares"], crosses)
+    return marks.join(leaders, group).select(
+        *group,
+        F.col("customers_total").alias("customers"),
+        "sales_total",
+        "top_label",
+        ratio("top1", "sales_total").alias("top1_share"),
+        ratio("top5", "sales_total").alias("top5_share"),
+        F.expr("customers_before + 1 AS customers_for_80"),
+        F.expr("squares_total / pow(sales_total, 2) AS hhi"),
     )
 
 

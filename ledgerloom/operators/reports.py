@@ -102,8 +102,9 @@ def _fallback_entry(item: Column) -> Column:
     )
 
 
-def _fallback_content(form: str) -> Column:
-    itemised = F.col(form) == "itemised"
+def _fallback_content() -> Column:
+    """A report from the row's ``outline``, in its ``language`` and in the form that its ``source`` names."""
+    itemised = F.col("source") == "itemised"
     facts = {"month": month_label_tr("month"), "count": "anomalies"}
     return F.struct(
         _worded("title", **facts).alias("title"),
@@ -119,7 +120,7 @@ def fallback_reports(briefs: DataFrame, forms: tuple[str, ...] = FORMS) -> DataF
     variants = _in_each(_in_each(briefs, "source", forms), "language", LANGUAGES)
     return variants.select(
         *MONTH_KEY, "language", "anomalies", "source",
-        _fallback_content("source").alias("content"),
+        _fallback_content().alias("content"),
         F.lit(None).cast("string").alias("error"),
         F.lit(False).alias("is_missing"),
     )
@@ -150,7 +151,7 @@ def executive_reports(answered: DataFrame) -> DataFrame:
         .withColumn("report", _by_language(lambda language: value_at(f"report_{language}", MODEL_REPORT_SCHEMA)))
         .select(
             *MONTH_KEY, "language", "anomalies", "source",
-            F.when(by_model, written).otherwise(_fallback_content("source")).alias("content"),
+            F.when(by_model, written).otherwise(_fallback_content()).alias("content"),
             "error",
             (by_model & (F.zeroifnull(F.size(keys)) <= 0)).alias("is_missing"),
         )

@@ -59,7 +59,7 @@ def find_crossings(
     measures: list[str],
     crosses: Column,
 ) -> DataFrame:
-    """The rows at which a running total, taken within each ``group`` in the unique ``order``, crosses a point.
+    """The rows at which a running total, taken within each ``group`` in the given ``order``, crosses a point.
 
     Each of the non-negative ``measures`` gets two more columns: ``<measure>_before``, its sum over the earlier rows,
     and ``<measure>_total``, its sum over the group. ``crosses`` tests these for a point within a row or run of rows.

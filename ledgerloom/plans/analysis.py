@@ -76,7 +76,8 @@ class Analysis:
         """A table to look things up in, less the rows outside the scope if those are cheap to drop."""
         return self.scope.prune(self.store.read(table)) if self.scope else self.store.read(table)
 
-    def _in_scope(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
+    def in_scope(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
+        """Exactly those of ``rows`` that this analysis is about."""
         return self.scope.keep(rows, on) if self.scope else rows
 
     @cached_property
@@ -109,7 +110,7 @@ class Analysis:
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        return self._in_scope(detection.detect_anomalies(self.kpis, self.settings.thresholds))
+        return self.in_scope(detection.detect_anomalies(self.kpis, self.settings.thresholds))
 
     @cached_property
     def pinned_anomalies(self) -> DataFrame:
@@ -122,10 +123,12 @@ class Analysis:
         return Scope(self.pinned_anomalies.select(*KPI_KEY))
 
     def contributors_of(self, anomalous: Scope) -> DataFrame:
+        """The contributors of the KPIs with these keys."""
         totals = contributors.label_totals(anomalous.prune(self.tagged))
         return anomalous.settle(contributors.leading_contributors(totals, self.settings.contributor_rule))
 
     def evidence_of(self, anomalous: Scope, limit: int = contributors.EVIDENCE_LIMIT) -> DataFrame:
+        """The largest postings of the KPIs with these keys."""
         return anomalous.settle(contributors.largest_postings(anomalous.prune(self.tagged), limit))
 
     @cached_property
@@ -160,7 +163,7 @@ class Analysis:
     @cached_property
     def overview(self) -> DataFrame:
         judged = detection.with_reason(self.kpis.select(*KPI_KEY, "value"), self.settings.thresholds)
-        return self._in_scope(metrics_overview(judged, self.catalog))
+        return self.in_scope(metrics_overview(judged, self.catalog))
 
 
 class StoredAnalysis(Analysis):
@@ -168,11 +171,11 @@ class StoredAnalysis(Analysis):
 
     @cached_property
     def kpis(self) -> DataFrame:
-        return self._in_scope(self.store.read(tables.MONTHLY_KPIS), COMPANY_KEY)
+        return self.in_scope(self.store.read(tables.MONTHLY_KPIS), COMPANY_KEY)
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        return self._in_scope(self.store.read(tables.ANOMALIES))
+        return self.in_scope(self.store.read(tables.ANOMALIES))
 
     @property
     def pinned_anomalies(self) -> DataFrame:
@@ -183,11 +186,11 @@ class StoredAnalysis(Analysis):
 
     @cached_property
     def contributors(self) -> DataFrame:
-        return self._in_scope(self.store.read(tables.ANOMALY_CONTRIBUTORS))
+        return self.in_scope(self.store.read(tables.ANOMALY_CONTRIBUTORS))
 
     @cached_property
     def overview(self) -> DataFrame:
-        return self._in_scope(metrics_overview(kpis.with_verdicts(self.kpis, self.anomalies), self.catalog))
+        return self.in_scope(metrics_overview(kpis.with_verdicts(self.kpis, self.anomalies), self.catalog))
 
     def with_pinned_kpis(self) -> Analysis:
         return self

@@ -39,7 +39,7 @@ def purge_anomalies(warehouse: Warehouse, analysis: Analysis) -> DataFrame:
     children = {"highlights": tables.ANOMALY_HIGHLIGHTS, "contributors": tables.ANOMALY_CONTRIBUTORS}
     before = {f"{name}_before": warehouse.read(table) for name, table in children.items()}
     with warehouse.transaction() as tx:
-        judged = results.purge_stale_anomalies(tx, analysis.anomalies)
+        judged = results.purge_stale_anomalies(tx, analysis)
     left = {f"{name}_left": warehouse.read(table) for name, table in children.items()}
     counts = month_views.row_counts(KPI_KEY, **before, **left)
     counted = judged.join(counts, KPI_KEY, "left").fillna(0, [*before, *left])

@@ -106,14 +106,16 @@ def apply_status_updates(tx: Transaction, updates: DataFrame) -> None:
     tx.upsert(tables.ANOMALY_REGISTER, decided.where("status != old_status"))
 
 
-def purge_stale_anomalies(tx: Transaction, detected: DataFrame) -> DataFrame:
-    """Delete the open anomalies that are not among ``detected``, and every contributor and highlight left without one.
+def purge_stale_anomalies(tx: Transaction, analysis: Analysis) -> DataFrame:
+    """Delete the open anomalies that ``analysis`` does not find, and every contributor and highlight left without one.
 
-    Returns the register from before, with ``is_stale`` marking the deleted rows.
+    Nothing outside the scope of ``analysis`` is touched. Returns the scope's part of the register from before, with
+    ``is_stale`` marking the deleted rows.
     """
-    register = tx.read(tables.ANOMALY_REGISTER).select("anomaly_id", *KPI_KEY, "status")
-    judged = materialize(triage.with_staleness(register, detected), "judged-anomalies")
+    register = analysis.in_scope(tx.read(tables.ANOMALY_REGISTER)).select("anomaly_id", *KPI_KEY, "status")
+    judged = materialize(triage.with_staleness(register, analysis.anomalies), "judged-anomalies")
     tx.delete(tables.ANOMALY_REGISTER, judged.where("is_stale").select("anomaly_id"))
-    for children in (tables.ANOMALY_CONTRIBUTORS, tables.ANOMALY_HIGHLIGHTS, tables.FAILED_HIGHLIGHTS):
-        tx.delete(children, triage.lacking(tx.read(children).select(*KPI_KEY), judged.where("NOT is_stale")))
+    for table in (tables.ANOMALY_CONTRIBUTORS, tables.ANOMALY_HIGHLIGHTS, tables.FAILED_HIGHLIGHTS):
+        children = analysis.in_scope(tx.read(table)).select(*KPI_KEY)
+        tx.delete(table, triage.lacking(children, judged.where("NOT is_stale")))
     return judged

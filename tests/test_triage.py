@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from ledgerloom import Analysis, Warehouse, tables
+from ledgerloom import Analysis, Scope, Warehouse, tables
 from ledgerloom.plans import results
 from ledgerloom.plans.maintenance import purge_anomalies
 from ledgerloom.queries import anomalies
@@ -76,6 +76,16 @@ def test_a_purge_takes_stale_open_anomalies_with_their_children(warehouse_with):
     assert values(purge_anomalies(warehouse, Analysis(warehouse)), "anomaly_id", "deleted") == [(2, False), (8, False)]
 
 
+def test_a_purge_for_one_company_leaves_the_others_alone(spark, warehouse_with):
+    warehouse = warehouse_with(
+        anomaly_register=[registered(1), registered(2, company_id="other")],
+        anomaly_highlights=[highlight(1, "tr", "a"), highlight(1, "tr", "b", company_id="other")],
+    )
+    purge_anomalies(warehouse, Analysis(warehouse, scope=Scope.of_companies(spark, ["acme"])))
+    assert values(warehouse.read(tables.ANOMALY_REGISTER), "anomaly_id") == [2]
+    assert values(warehouse.read(tables.ANOMALY_HIGHLIGHTS), "text") == ["b"]
+
+
 def test_a_month_filter_does_not_cut_the_history(spark, data_with):
     data = data_with(ledger_lines=RISING + monthly_lines([1, 1, 9], company_id="other"))
     found = anomalies.anomalies_for_month(spark, data, "acme", month(3).replace(day=17))
