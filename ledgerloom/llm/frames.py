@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.session import materialize
@@ -37,6 +37,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def draw_rows(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows with their ``draw``, a hash: the same ones however ``rows`` is partitioned."""
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("*"), 1) / float(1 << 63))
+    return drawn.where(F.col("draw") * rows.count() <= 2 * max_rows).distinct().orderBy("draw").limit(max_rows)
+
+
+def sample_texts(rows: DataFrame, max_rows: int, max_bytes: int) -> list[Row]:
+    """Fetch what ``draw_rows`` draws, as far as the whole values of its column ``text`` fit into ``max_bytes``."""
+    size = F.octet_length("text")
+    so_far = F.sum(size).over(Window.partitionBy(F.lit(0)).orderBy("draw"))
+    fitting = draw_rows(rows, max_rows).where(size <= max_bytes).withColumn("bytes", so_far)
+    return fitting.where(F.col("bytes") <= max_bytes).sortWithinPartitions("draw").select(rows.columns).collect()
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table is within ``BROADCAST_SETTING``, going by its rows' count and their length as JSON."""
     room = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

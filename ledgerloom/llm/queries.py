@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import quality
 from ledgerloom.llm.decontamination import bare_words, find_benchmark_leaks
 from ledgerloom.llm.frames import text_of
+from ledgerloom.llm.language_model import count_vocabulary, score_language, score_unigrams, train_language_model
+from ledgerloom.llm.main_text import extract_main_text
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.near_duplicates import find_near_duplicates
 from ledgerloom.llm.sharding import assign_shards, stored_size
 from ledgerloom.llm.similarity import Similarity
+from ledgerloom.llm.toxicity import score_toxicity, train_toxicity_model
 from ledgerloom.sources.storage import Folder
 
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -32,8 +35,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(cores) if is_small else table
 
 
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+def _is_held_out(fold: int, folds: int) -> Column:
+    """Whether the checksum of ``doc_id`` falls into this fold. A row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +49,29 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *(count.name for count in counts), base_failed, "kept")
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a unigram and a context-mixing model of six sevenths of the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _is_held_out(2, 7).alias("held_out"))
+    training = docs.where("NOT held_out")
+    vocabulary = count_vocabulary(training)
+    scored = score_unigrams(score_language(docs, train_language_model(training)), vocabulary)
+    return scored.withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the site around it."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of two thirds of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(1, 3)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "worst_word")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mixture as large as the corpus with more even sources, none of them repeated over four times."""
     return mix_sources(read_table(spark, data_dir, "documents"))
