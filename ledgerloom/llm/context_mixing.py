@@ -1,8 +1,10 @@
 """Logistic context mixing over the bits of a text (Mahoney, 2005), as array arithmetic inside one task.
 
-Four predictors each hash a context, the last two, three or five bytes or the word so far, to counts of what followed
-it, and give every bit its log-odds. A weight set, gated by the place in the word and in the byte, scales them. A second
-set sums them and keeps learning while a text is read. A last table refines that sum by the byte before.
+Five predictors each hash a context to counts of what followed it, and give every bit its log-odds. The contexts are the
+last two and four bytes, and the last three, five and eight within the word. The shortest of each kind also hold the
+latest non-ASCII character, which hints at the language. A weight set, gated by the place in the word and in the byte,
+scales the log-odds. A second set sums them and keeps learning while a text is read. A last table refines that sum by
+the byte before.
 
 Counts are kept per half byte, so one look-up serves four bits. All log-odds are those of the bit that really came.
 """
@@ -14,13 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ORDERS = (2, 3, 5)
-PREDICTORS = len(_ORDERS) + 1
+_ORDERS = (2, 4)
+_WORD_ORDERS = (3, 5, 8)
+PREDICTORS = len(_ORDERS) + len(_WORD_ORDERS)
 
 _END = b"\n"
-_HISTORY = 16
+_HISTORY = 128
+_GATES = 16
 _PIECE_BYTES = 4096
-_ORDER_SHIFTS = np.array([[64 - 8 * order] for order in _ORDERS], np.uint64)
+_BYTES_BY_DEPTH = [[*_ORDERS, *(min(order, depth + 1) for order in _WORD_ORDERS)] for depth in range(_GATES)]
+_SHIFTS_BY_DEPTH = 64 - 8 * np.array(_BYTES_BY_DEPTH, np.uint64).T.copy()
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 _PSEUDO_COUNT = 0.3
@@ -57,20 +62,21 @@ class Piece(NamedTuple):
 
 
 def pieces(stream: bytes, table_bits: int, piece_bytes: int = _PIECE_BYTES) -> Iterator[Piece]:
-    """Hash the contexts of every byte. Contexts reach back across pieces, which only bound the memory."""
+    """Hash the contexts of every byte. Pieces bound the memory; contexts reach back into the one before."""
     padded = _END * _HISTORY + stream
     table_starts = np.arange(PREDICTORS)[:, None] << (table_bits + 4)
     for start in range(0, len(stream), piece_bytes):
         size = min(piece_bytes, len(stream) - start)
-        window = np.frombuffer(padded, np.uint8, size + _HISTORY, start).astype(np.int64)
-        current, places = window[_HISTORY:], np.arange(len(window))
-        depth = (places - np.maximum.accumulate(places * (window <= 32)))[_HISTORY - 1 : -1]
-        depth = np.minimum(depth, _HISTORY - 1)
+        window = np.frombuffer(padded, np.uint8, size + _HISTORY, start)
+        current, places, before = window[_HISTORY:].astype(np.int64), np.arange(len(window)), slice(_HISTORY - 1, -1)
+        depth = np.minimum((places - np.maximum.accumulate(places * (window <= 32)))[before], _GATES - 1)
+        script = window.take(np.maximum.accumulate(places * (window >> 6 == 2))[before]).astype(np.uint64)
 
         last_eight = np.ndarray(size, "<u8", padded, start + _HISTORY - 8, (1,)).copy()
-        contexts = np.empty((PREDICTORS, size), np.uint64)
-        np.right_shift(last_eight, _ORDER_SHIFTS, out=contexts[:-1])
-        contexts[-1] = (last_eight >> np.maximum(56 - 8 * depth, 0).view(np.uint64)) + depth.view(np.uint64)
+        contexts = last_eight >> _SHIFTS_BY_DEPTH.take(depth, axis=1)
+        contexts[len(_ORDERS) :] += depth.view(np.uint64) << 41
+        contexts[0] += script << 48
+        contexts[len(_ORDERS)] += script << 48
         contexts *= _GOLDEN_RATIO
         contexts >>= 64 - table_bits
         first = (contexts.view(np.int64) << 4) + table_starts
@@ -78,7 +84,7 @@ def pieces(stream: bytes, table_bits: int, piece_bytes: int = _PIECE_BYTES) -> I
         slots = np.empty((PREDICTORS, size, 2), np.int64)
         np.add(first, current >> 4, out=slots[..., 0])
         np.add(first, current + 16, out=slots[..., 1])
-        yield Piece(slots, depth, window[_HISTORY - 1 : -1])
+        yield Piece(slots, depth, window[before])
 
 
 def _log_odds(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -143,7 +149,7 @@ class ContextMixer(NamedTuple):
 def _learn_weights(mixer: ContextMixer, streams: Iterable[bytes]) -> None:
     """One pass of online gradient descent on the code length, with a step size for each weight (AdaGrad)."""
     squares = np.ones_like(mixer.weights)
-    gates = np.eye(_HISTORY, dtype=np.float32)
+    gates = np.eye(_GATES, dtype=np.float32)
     for stream in streams:
         for piece in pieces(stream, mixer.table_bits, 512):
             inputs = mixer.predictions(piece).astype(np.float32)
@@ -168,7 +174,7 @@ def fit_mixer(counts: np.ndarray, table_bits: int, streams: list[bytes]) -> Cont
 
     Each bit's own sighting is left out meanwhile. Otherwise the rarest contexts would seem never to be wrong.
     """
-    weights = np.full((PREDICTORS, _HISTORY, 8), _LOG_ODDS_STEP / PREDICTORS, np.float32)
+    weights = np.full((PREDICTORS, _GATES, 8), _LOG_ODDS_STEP / PREDICTORS, np.float32)
     mixer = ContextMixer(table_bits, _log_odds(counts, left_out=1), weights, np.empty((256, 2 * _LARGEST_STEP + 1)))
     _learn_weights(mixer, streams)
     _learn_costs(mixer, streams)

@@ -97,7 +97,7 @@ def train_language_model(
 ) -> ContextMixer:
     """Count the contexts of all ``docs`` into ``2 ** table_bits`` hashed contexts per predictor, and fit the mixer.
 
-    The model takes ``256 << table_bits`` bytes on every worker. The gated weights and the refinement, a classifier of
+    The model takes ``320 << table_bits`` bytes on every worker. The gated weights and the refinement, a classifier of
     bits, are fitted on at most ``tuning_rows`` whole texts of ``tuning_bytes`` together. Without any documents, every
     bit costs one bit.
     """

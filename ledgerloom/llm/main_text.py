@@ -26,7 +26,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -212,6 +212,7 @@ def _score(page: _Page, blocks: list[_Block]) -> None:
         element.chars += len(text)
         element.link_chars += link_chars
         points = min(len(text) / 25, 1) + text.count(",") + text.count("，") + len(text) / 100
+        points *= max(1 - link_chars / len(text), 0)
         container = containers[element]
         for share in _ANCESTOR_SHARES:
             if container:
@@ -241,7 +242,7 @@ def _article_parts(page: _Page) -> list[_Element]:
         if best.parent.is_marked_content or (best.names and (sibling.tag, sibling.names) == (best.tag, best.names)):
             return True
         is_prose = sibling.tag in _PARAGRAPHS | _GROUPINGS and sibling.chars > 80
-        return is_prose or sibling.score >= _SIBLING_SHARE * best.score
+        return is_prose or sibling.score >= _SIBLING_SHARE * best.score * (1 if sibling.names == best.names else 2)
 
     return [part for part in page.elements if part is best or (part.parent is best.parent and belongs(part))]
 

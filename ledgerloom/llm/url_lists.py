@@ -116,7 +116,7 @@ def judge_urls(captures: DataFrame, entries: DataFrame, *, url: str = "url", fet
     deciding = F.max(F.struct("entry.labels", "entry.segments", "entry.pattern", "entry.action", "entry.valid_from"))
     verdicts = Lookup(active.groupBy("key").agg(deciding.alias("entry")))
 
-    name = spare_name(captures, "verdict")
+    name, row_hash = spare_name(captures, "verdict"), spare_name(captures, "row_hash")
     entry = F.col(name).entry
     results = {
         "blocked": entry.action.eqNullSafe("block"),
@@ -124,5 +124,5 @@ def judge_urls(captures: DataFrame, entries: DataFrame, *, url: str = "url", fet
         "action": entry.action,
         "listed_since": entry.valid_from,
     }
-    whole_row = F.to_json(F.struct(captures["*"]))
-    return verdicts.attach(captures, key, name, whole_row).withColumns(results).drop(name)
+    hashed = captures.withColumn(row_hash, F.xxhash64(F.to_json(F.struct("*"))))
+    return verdicts.attach(hashed, key, name, F.col(row_hash)).withColumns(results).drop(name, row_hash)
