@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import given
 from ledgerloom.functions.text import counterparty, or_text
 from ledgerloom.operators.scope import Scope
+from ledgerloom.operators.skew import join_salted, salts_in_use, with_salt
 from ledgerloom.session import materialize
 
 ANY_LINE = 0
@@ -75,19 +76,43 @@ def _overall(rules: DataFrame, column: str) -> Column:
     return rules.where(F.col("context") == ANY_LINE).select(column).scalar()
 
 
+def _rule_for(rules: DataFrame, context: str, name: str) -> DataFrame:
+    return rules.selectExpr(f"context AS {context}", f"struct(confidence, account_name AS candidate) AS {name}")
+
+
+def _best_rules(profiles: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each profile's ``best`` rule and ``lookup_account``.
+
+    A chart account's broad rules are looked up once, however many companies share it, and handed back with a salt.
+    Narrow rules are looked up only for the chart accounts that have any.
+    """
+    chart = ["chart_name", "chart_account"]
+    salted = with_salt(profiles.drop("salts"), "profile")
+    charts = (
+        salted.groupBy(*chart)
+        .agg(salts_in_use())
+        .join(_rule_for(rules, "chart_name", "by_name"), "chart_name", "left")
+        .join(_rule_for(rules, "chart_account", "by_account"), "chart_account", "left")
+    )
+    broad = join_salted(salted, charts, chart)
+    doubtful = broad.where(F.col("by_account.confidence") < SETTLED).selectExpr("profile", "explode(narrow) AS context")
+    narrow = doubtful.join(_rule_for(rules, "context", "rule"), "context").select("profile", "rule")
+    offers = broad.selectExpr("profile", "greatest(by_name, by_account) AS rule", "by_name.candidate AS lookup_account")
+    offers = offers.unionByName(narrow, allowMissingColumns=True).groupBy("profile")
+    return offers.agg(F.max("rule").alias("best"), F.max("lookup_account").alias("lookup_account"))
+
+
 def suggest(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Each line's ``suggested_account`` and ``confidence``, beside its own ``account_name``.
 
-    ``lookup_account`` is what the chart account's name alone would suggest, as a yardstick.
+    Lines with the same contexts share a profile, which is scored once. ``lookup_account`` is what the chart account's
+    name alone would suggest, as a yardstick. The one rule of the context that all lines share is the default.
     """
-    candidates = rules.selectExpr("context", "account_name AS candidate", "confidence")
-    # The context that all lines share is not joined on; its one rule is the default.
-    contexts = lines.withColumn("context", F.explode(F.concat(_broad_contexts(), _narrow_contexts())))
-    matched = contexts.where(F.col("context") != ANY_LINE).join(candidates, "context", "left")
-    best = matched.groupBy("line_id", "account_name").agg(
-        F.expr("max(struct(confidence, candidate)) AS best"),
-        F.max(F.when(F.col("context") == _chart_name(), F.col("candidate"))).alias("lookup_account"),
-    )
+    contexts = {"chart_name": _chart_name(), "chart_account": _chart_account(), "narrow": _narrow_contexts()}
+    described = with_salt(lines.withColumns(contexts).withColumn("profile", F.xxhash64("narrow")), "line_id")
+    profiles = materialize(described.groupBy("profile", *contexts).agg(salts_in_use()), "line-profiles")
+    scored = _best_rules(profiles, rules).join(profiles.select("profile", "salts"), "profile")
+    best = join_salted(described, scored, ["profile"])
     return best.select(
         "line_id", "account_name",
         F.coalesce("best.candidate", _overall(rules, "account_name")).alias("suggested_account"),

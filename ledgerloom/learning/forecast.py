@@ -46,11 +46,11 @@ def _profiles(history: DataFrame, first_month: date, horizon: int) -> DataFrame:
 def _common_growth(profiles: DataFrame) -> DataFrame:
     """Each metric's median yearly growth.
 
-    It is taken over thousandths in a fixed range. That bounds the aggregate's state as a sketch would, but keeps it
-    exact, so the same history gives the same forecasts however it is partitioned.
+    Every series counts, with its growth clamped to a fixed range and rounded to thousandths. That bounds the
+    aggregate's state as a sketch would, but the same history gives the same forecasts however it is partitioned.
     """
-    plausible = profiles.where("own_growth BETWEEN 0.25 AND 4")
-    return plausible.groupBy("metric_name").agg(F.expr("median(rint(own_growth * 1000)) / 1000 AS common_growth"))
+    median = F.expr("median(rint(least(greatest(own_growth, 0.25), 4) * 1000)) / 1000 AS common_growth")
+    return profiles.where("own_growth IS NOT NULL").groupBy("metric_name").agg(median)
 
 
 def forecast(kpis: DataFrame, first_month: date, horizon: int = 3) -> DataFrame:
