@@ -100,8 +100,9 @@ def _names_and_hiding(attributes: str) -> tuple[frozenset[str], bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = [{part.lower() for part in _NAME_PART.findall(label)} for label in labels]
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return frozenset().union(*(parts for parts in words if not parts & _STATE_NAMES)), bool(is_hidden)
+    names = frozenset().union(*(parts for parts in words if not parts & _STATE_NAMES))
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    return names, is_hidden or bool(_HIDING_STYLE.search(values.get("style", "")))
 
 
 class _Page:

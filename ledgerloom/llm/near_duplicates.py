@@ -17,7 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import Lookup, content_key, spare_name, text_of
@@ -49,8 +49,9 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
             buckets.append(similarity.buckets(shingles))
         return pa.StructArray.from_arrays([pa.array(sizes), _long_lists(buckets)], ["n_shingles", "buckets"])
 
-    texts = docs.select("key", "doc_id", sketch("text").alias("sketch")).groupBy("key")
-    texts = texts.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
+    texts = docs.select("key", "doc_id", sketch("text").alias("sketch")).groupBy("key").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
+    )
     node = F.monotonically_increasing_id().alias("node")
     return materialize(texts.select(node, "key", "first_id", "copies", "sketch.*"), "texts")
 
@@ -100,7 +101,7 @@ class _Verifier:
         return self.nodes
 
     def _links(self, seating: DataFrame) -> DataFrame:
-        """Compare the nodes at each ``table`` of ``(table, node, component)``; link components ``left`` to ``right``."""
+        """Compare the nodes at each table of ``(table, node, component)``; link components ``left`` to ``right``."""
         similarity = self._similarity
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,9 +204,9 @@ class _Verifier:
         return blocked.where("block != other").selectExpr(table, "node", "component")
 
 
-def _text_classes(docs: DataFrame, key: Column, doc_id: str, text: str, similarity: Similarity, seats: int) -> DataFrame:
+def _text_classes(docs: DataFrame, doc_id: str, text: str, similarity: Similarity, seats: int) -> DataFrame:
     """Per distinct text: ``key``, ``n_shingles``, ``copies``, its class's ``component_id``, and if it ``stays``."""
-    plain = docs.select(key.alias("key"), F.col(doc_id).alias("doc_id"), text_of(text).cast("binary").alias("text"))
+    plain = docs.select(content_key(text), doc_id, text_of(text).cast("binary")).toDF("key", "doc_id", "text")
     texts = _distinct_texts(plain, similarity)
     nodes = _Verifier(plain, texts, similarity, seats).run()
     texts = texts.drop("buckets").where("n_shingles > 0").join(nodes.select("node", "component"), "node", "left")
@@ -235,7 +236,7 @@ def find_near_duplicates(
     the least unless its class has no other. ``pack_seats`` bounds the texts compared at once, not the result.
     """
     key_name, class_name = spare_name(docs, "key"), spare_name(docs, "class")
-    classes = _text_classes(docs, content_key(text), doc_id, text, similarity, pack_seats)
+    classes = _text_classes(docs, doc_id, text, similarity, pack_seats)
     keyed, found = docs.withColumn(key_name, content_key(text)), F.col(class_name)
     component_id = F.when(found.isNull(), F.col(doc_id)).otherwise(found.component_id)
     results = {
@@ -260,7 +261,7 @@ def drop_near_duplicates(
 
     Among rows with the same id, hashes of their content decide. Rows without words all stay.
     """
-    classes = _text_classes(docs, content_key(text), doc_id, text, similarity, pack_seats)
+    classes = _text_classes(docs, doc_id, text, similarity, pack_seats)
     contested = Lookup(classes.where("copies > 1 OR NOT stays").select("key", "component_id", "stays"))
     wrapped = docs.select(F.struct("*").alias("row"), content_key(text).alias("key"), F.col(doc_id).alias("doc_id"))
     marked = contested.attach(wrapped, F.col("key"), "class", F.col("doc_id"))

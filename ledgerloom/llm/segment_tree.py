@@ -35,7 +35,7 @@ def _with_sums(leaves: list[int]) -> list[int]:
 
 
 class SegmentTree:
-    """The segments of a text, with the ``chars`` and ``tokens`` below each node. ``encoded`` counts re-read characters."""
+    """A text's segments, the ``chars`` and ``tokens`` below each node, and how many characters were ``encoded``."""
 
     def __init__(self, text: str, chars: list[int], tokens: list[int], count: Callable[[str], int], length: int):
         self.chars, self.tokens, self.encoded = chars, tokens, 0

@@ -9,9 +9,11 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -24,18 +26,29 @@ from ledgerloom.session import materialize
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SEGMENT_CHARS = 256
 
+_LONGEST_SPLIT = 100_000
 _TREE_FIELDS = {"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())}
 
 
 def load_vocabulary(path: str | None = None) -> dict[bytes, int]:
-    """The ranks in a ``.tiktoken`` file, by default ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names."""
+    """The ranks in a ``.tiktoken`` file, by default ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``."""
     lines = (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 def _counter(ranks: Broadcast) -> Callable[[str], int]:
-    encoding = tiktoken.Encoding("corpus", pat_str=PRE_TOKEN, mergeable_ranks=ranks.value, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text))
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks.value, special_tokens={})
+        return encoding.encode_ordinary
+
+    def count(segment: str) -> int:
+        if len(segment) <= _LONGEST_SPLIT:
+            return len(encoder(PRE_TOKEN)(segment))
+        # The tokenizer's own splitter overflows its stack on a very long run of white space.
+        return sum(len(encoder("(?s).+")(pre_token[0])) for pre_token in regex.finditer(PRE_TOKEN, segment))
+
+    return count
 
 
 def _decoded(text: pa.Scalar) -> str:
@@ -65,7 +78,9 @@ def count_tokens(
     return counted.withColumns(_tree_columns(F.col(name), text_of(text))).drop(name)
 
 
-def _replay(docs: DataFrame, scripts: Lookup, ranks: Broadcast, segment_chars: int, doc_id: str, text: str) -> DataFrame:
+def _replay(
+    docs: DataFrame, scripts: Lookup, ranks: Broadcast, segment_chars: int, doc_id: str, text: str
+) -> DataFrame:
     """Apply to each document its script, the array ``edits`` under its id."""
 
     @F.arrow_udf("text string, encoded long, chars array<int>, tokens array<int>")
@@ -108,7 +123,7 @@ def apply_edits(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Apply ``edits (doc_id, sequence, start, deleted, inserted)`` to the result of ``count_tokens`` or of this function.
+    """Apply ``edits (doc_id, sequence, start, deleted, inserted)`` to documents that have a ``segment_tree``.
 
     An edit puts the text ``inserted`` in place of ``deleted`` code points from the zero-based ``start``, in the text as
     the edits before it left it. Edits go by ``sequence``, nulls first, and ties by their other columns. Ranges are
@@ -128,7 +143,8 @@ def apply_edits(
     change = F.struct("sequence", "start", "deleted", "inserted")
     earlier = F.row_number().over(Window.partitionBy("key").orderBy(change)) - 1
     turns = changes.where("key IS NOT NULL").distinct().withColumn("turn", F.floor(earlier / edits_per_pass))
-    scripts = materialize(turns.groupBy("key", "turn").agg(F.sort_array(F.collect_list(change)).alias("edits")), "edits")
+    in_order = F.sort_array(F.collect_list(change)).alias("edits")
+    scripts = materialize(turns.groupBy("key", "turn").agg(in_order), "edits")
 
     ranks = counted.sparkSession.sparkContext.broadcast(vocabulary)
     docs = counted.withColumn("reencoded_chars", F.lit(0).cast("long"))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.batches import slices
 from ledgerloom.llm.frames import draw_rows, sample_texts, spare_name, text_of
 from ledgerloom.llm.similarity import shingle_set
 from ledgerloom.llm.string_kernel import combine, fit_svm, project
@@ -37,7 +38,7 @@ _VARIANTS_PER_WORD = 3
 _MAX_TOXIC_WORDS = 1000
 _ERROR_COST = 10.0
 _SURPRISE = 9.0
-_CHARACTERS_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 2 << 20
 _REMEMBERED_WORDS = 600_000
 
 
@@ -205,7 +206,8 @@ def train_toxicity_model(
     """
     known = labels.select(F.col(doc_id).alias("id"), (F.col(label).cast("int") > 0).alias("is_toxic")).dropna()
     known = materialize(known.groupBy("id").agg(F.max("is_toxic").alias("is_toxic")), "labels")
-    drawn = draw_rows(known.where("is_toxic"), rows_per_class).union(draw_rows(known.where("!is_toxic"), rows_per_class))
+    toxic, clean = (draw_rows(known.where(which), rows_per_class) for which in ("is_toxic", "NOT is_toxic"))
+    drawn = toxic.union(clean)
     labelled = docs.select(F.col(doc_id).alias("id"), text_of(text).alias("text")).join(F.broadcast(drawn), "id")
     rows = sample_texts(materialize(labelled.select("text", "is_toxic"), "labelled"), 2 * rows_per_class, sample_bytes)
     return fit_toxicity_model([row.text for row in rows], [row.is_toxic for row in rows], landmarks)
@@ -216,9 +218,8 @@ def _score_texts(model: ToxicityModel, batches: Iterator[pa.Array]) -> Iterator[
     margin_of: dict[str, float] = {}
     for texts in batches:
         evidence, worst_words = [], []
-        ends = np.cumsum([text.as_buffer().size for text in texts]) // _CHARACTERS_AT_ONCE
-        for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-            split = [split_words(text.decode(errors="replace")) for text in texts.take(part).to_pylist()]
+        for part in slices(texts, _BYTES_AT_ONCE):
+            split = [split_words(text.decode(errors="replace")) for text in part.to_pylist()]
             if len(margin_of) > _REMEMBERED_WORDS:
                 margin_of.clear()
             new = list(set(chain.from_iterable(split)).difference(margin_of))
@@ -243,6 +244,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float =
 
     name = spare_name(docs, "toxicity")
     found = F.col(name)
-    results = {"score": found.score, "predicted": (found.score >= threshold).cast("int"), "worst_word": found.worst_word}
+    predicted = (found.score >= threshold).cast("int")
+    results = {"score": found.score, "predicted": predicted, "worst_word": found.worst_word}
     scored = docs.withColumn(name, toxicity.asNondeterministic()(text_of(text).cast("binary")))
     return scored.withColumns(results).drop(name)

@@ -18,7 +18,9 @@ ACTIONS = ("remove", "allow", "block")
 
 _PERIOD_MICROS = 30 * 24 * 3600 * 10**6
 _NEVER = (1 << 63) - 1
-_ADDRESS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:[/\\]{2,}|//)?(?:[^/\\?#]*@)?(?:\*\.)?(\[[^\]]*\]|[^/\\?#:\s]*)(?::\d*)?([^?#\s]*)"
+_SCHEME, _LOGIN = r"[A-Za-z][A-Za-z0-9+.-]*:[/\\]{2,}|//", r"[^/\\?#]*@"
+_HOST, _PATH = r"\[[^\]]*\]|[^/\\?#:\s]*", r"[^?#\s]*"
+_ADDRESS = rf"^\s*(?:{_SCHEME})?(?:{_LOGIN})?(?:\*\.)?({_HOST})(?::\d*)?({_PATH})"
 _ESCAPED_RESERVED = r"(?i)%(?!2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 
 
@@ -103,7 +105,9 @@ def _active_entries(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     return entries.attach(probes, F.struct("pattern", "span.period"), "entry", F.col("key"), "inner", in_entry)
 
 
-def judge_urls(captures: DataFrame, entries: DataFrame, *, url: str = "url", fetched_at: str = "fetched_at") -> DataFrame:
+def judge_urls(
+    captures: DataFrame, entries: DataFrame, *, url: str = "url", fetched_at: str = "fetched_at"
+) -> DataFrame:
     """Add ``blocked``, and the ``matched_pattern``, ``action`` and ``listed_since`` of the entry that decided.
 
     Of the entries valid at ``fetched_at``, the one with the longest domain and then the longest path decides. A capture

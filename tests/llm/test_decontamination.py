@@ -39,7 +39,8 @@ def test_leaks_equal_a_search_of_every_window(spark, request, is_large):
     def babble(words):
         return "".join(chance.choice(["a", "A", "b", "É"]) + chance.choice([" ", ", ", "_\n"]) for _ in range(words))
 
-    items = [*enumerate(map(babble, [0, 3, 5, 6, 7, 8, 9, 10, 11, 40, 300, 300])), (20, "ONE!"), (21, None), (9, "a " * 12)]
+    items = [*enumerate(map(babble, [0, 3, 5, 6, 7, 8, 9, 10, 11, 40, 300, 300]))]
+    items += [(20, "ONE!"), (21, None), (9, "a " * 12)]
     texts = [*ODD_TEXTS, *map(babble, range(0, 400, 5)), *(text for _, text in items), "a " * 30]
     found = records(find_benchmark_leaks(corpus(spark, texts), benchmark(spark, items)).orderBy("doc_id"))
     for row, text in zip(found, texts, strict=True):
@@ -49,9 +50,10 @@ def test_leaks_equal_a_search_of_every_window(spark, request, is_large):
 
 def test_ten_shared_words_are_found_anywhere_in_a_long_text_and_nine_are_not(spark):
     item = [f"w{number}" for number in range(40)]
-    texts = [f"{prose(start, start)} {' '.join(item[start:start + size])} end" for size in (9, 10) for start in range(30)]
+    texts = [f"{prose(at, at)} {' '.join(item[at:at + size])} end" for size in (9, 10) for at in range(30)]
     texts.append(f"{prose(1, 200_000)} {' '.join(item)}")
-    found = records(find_benchmark_leaks(corpus(spark, texts), benchmark(spark, [(1, " ".join(item))])).orderBy("doc_id"))
+    items = benchmark(spark, [(1, " ".join(item))])
+    found = records(find_benchmark_leaks(corpus(spark, texts), items).orderBy("doc_id"))
     expected = [[]] * 30 + [[{"start": start, "end": start + 10}] for start in range(30)]
     assert [row["leaked_spans"] for row in found] == [*expected, [{"start": 200_000, "end": 200_040}]]
 

@@ -31,7 +31,8 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, length):
 def test_unseen_text_costs_less_than_its_shuffled_words_and_those_less_than_noise(spark, model):
     text, chance = phrases(1000), random.Random(1)
     shuffled, noise = " ".join(chance.sample(text.split(), 120)), "".join(chance.sample(text, len(text)))
-    rows = records(score_language(corpus(spark, [text, shuffled, noise, f" {text.upper()}\n"]), model).orderBy("doc_id"))
+    docs = corpus(spark, [text, shuffled, noise, f" {text.upper()}\n"])
+    rows = records(score_language(docs, model).orderBy("doc_id"))
     costs = [row["bits_per_byte"] for row in rows]
     assert 2 * costs[0] < costs[1] < costs[2] and costs[0] < 1 and costs[3] == costs[0]
     assert rows[0]["score"] == pytest.approx(-costs[0] * (len(text) + 2) * math.log10(2))
@@ -79,5 +80,6 @@ def test_unigram_scores_equal_a_plain_count_with_most_words_shuffled(spark, with
 
 def test_without_training_texts_every_bit_costs_one(spark):
     nothing, docs = corpus(spark, []), corpus(spark, ["ab"])
-    scored = score_unigrams(score_language(docs, train_language_model(nothing, table_bits=8)), count_vocabulary(nothing))
+    untrained = train_language_model(nothing, table_bits=8)
+    scored = score_unigrams(score_language(docs, untrained), count_vocabulary(nothing))
     assert values(scored, "total_bits", "n_known", "base_score") == [(32.0, 0, 0.0)]

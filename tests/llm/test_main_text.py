@@ -49,15 +49,18 @@ def test_commas_decide_between_equally_long_containers():
     assert main_text(f"<div><div><p>{plain}</p></div></div><div><div><p>{listing}</p></div></div>") == listing.strip()
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<ul><li>x", "<a ", "<!--", "</p>", "<p a='", "<svg>", "&#1", "9", "<p>x, y"])
+@pytest.mark.parametrize("piece", "<div>x|<ul><li>x|<a |<!--|</p>|<p a='|<svg>|&#1|9|<p>x, y".split("|"))
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     main_text("&#" + piece * 20_000)
     assert time.process_time() - started < 5
 
 
+SOUP = [" ", *"< > </ / p div body li article h1 svg a script ' = & x".split()]
+
+
 @settings(deadline=None, database=None)
-@given(strategies.lists(strategies.sampled_from("< > </ / p div body li article h1 svg a script ' = & x".split() + [" "])))
+@given(strategies.lists(strategies.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

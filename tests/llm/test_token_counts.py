@@ -35,13 +35,17 @@ def test_the_root_equals_a_fresh_count_after_every_edit(text, edits):
 
 
 def test_counts_of_odd_texts_equal_whole_encoding(spark):
-    texts = [*ODD_TEXTS[:-1], "x" * 5000, prose(1, 50_000)]
+    texts = [*ODD_TEXTS, "a1" * 60_000 + " " * 150_000 + "b", prose(1, 50_000)]
     docs = with_clashing_columns(corpus(spark, texts), "n_tokens")
     counted = count_tokens(docs, load_vocabulary())
     assert values(counted, "doc_id", "n_tokens") == list(enumerate(map(whole_count, texts)))
     assert passes_through(counted, docs)
 
 
+def test_a_million_spaces_are_counted(spark):
+    assert values(count_tokens(corpus(spark, [" " * 1_100_000]), load_vocabulary()), "n_tokens") == [1_100_000]
+
+
 def test_stored_trees_follow_edits_by_encoding_only_their_surroundings(spark):
     vocabulary, text = load_vocabulary(), prose(1, 20_000)
     stored = materialize(count_tokens(corpus(spark, [text, text]), vocabulary), "counted")

@@ -29,7 +29,9 @@ def test_entries_become_disjoint_intervals(spark):
         ("b.test", "block", 5, 5), (None, "block", 1, None), ("c.test", "maybe", 1, None), ("c.test", "block", None, 9),
     ]
     assert values(validity_intervals(history(spark, entries)), "valid_from", "valid_to", "pattern", "action") == [
-        (day(1), day(100), "a.test", "block"), (day(200), day(210), "a.test", "block"), (day(300), None, "a.test", "allow"),
+        (day(1), day(100), "a.test", "block"),
+        (day(200), day(210), "a.test", "block"),
+        (day(300), None, "a.test", "allow"),
     ]
 
 
