@@ -5,10 +5,11 @@ from ledgerloom.operators.contributors import ContributorRule
 from ledgerloom.operators.detection import Thresholds
 from ledgerloom.operators.scope import Scope
 from ledgerloom.plans.analysis import Analysis, Settings, StoredAnalysis
-from ledgerloom.plans.runs import Selection, full_run, load_folder, load_pending
+from ledgerloom.plans.runs import Selection, fetch_and_run, full_run, load_folder, load_pending
 from ledgerloom.plans.serving import register_sql_views, serve_month_views
 from ledgerloom.session import build_session
 from ledgerloom.sources.models import HostedModel, RecordedModel
+from ledgerloom.sources.report_sources import RecordedSource
 from ledgerloom.sources.services import Service
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -20,6 +21,7 @@ __all__ = [
     "HostedModel",
     "Metric",
     "RecordedModel",
+    "RecordedSource",
     "Rule",
     "Scope",
     "Selection",
@@ -29,6 +31,7 @@ __all__ = [
     "Thresholds",
     "Warehouse",
     "build_session",
+    "fetch_and_run",
     "full_run",
     "load_folder",
     "load_pending",

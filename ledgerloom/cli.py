@@ -46,6 +46,13 @@ def _requests(warehouse: Warehouse, options: Options) -> DataFrame:
     return warehouse.spark.createDataFrame(rows, tables.VIEW_REQUESTS.schema)
 
 
+def _fetch_requests(warehouse: Warehouse, options: Options) -> DataFrame:
+    if not (options.company and options.period_start and options.period_end):
+        return fetch_requests(_selection(options).periods(warehouse.read(tables.REPORT_DELIVERIES)))
+    rows = [(name, options.period_start, options.period_end, options.refresh) for name in set(options.company)]
+    return warehouse.spark.createDataFrame(rows, [*tables.PERIOD_KEY, "forced"])
+
+
 def run(warehouse: Warehouse, options: Options) -> DataFrame:
     """take the delivery feed through every stage"""
     deliveries, model = warehouse.read(tables.REPORT_DELIVERIES), _model(warehouse, options)
@@ -54,13 +61,14 @@ def run(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def fetch(warehouse: Warehouse, options: Options) -> DataFrame:
     """fetch from --source the given companies and period, or else what the delivery feed asks for"""
-    if options.company and options.period_start and options.period_end:
-        rows = [(name, options.period_start, options.period_end, options.refresh) for name in set(options.company)]
-        requests = warehouse.spark.createDataFrame(rows, [*tables.PERIOD_KEY, "forced"])
-    else:
-        requests = fetch_requests(_selection(options).periods(warehouse.read(tables.REPORT_DELIVERIES)))
-    with warehouse.transaction() as tx:
-        return ingest.fetch_reports(tx, requests, _service(options.source, options), options.run_time).drop("payload")
+    requests, source = _fetch_requests(warehouse, options), _service(options.source, options)
+    return ingest.fetch_reports(warehouse, requests, source, options.run_time).drop("payload")
+
+
+def fetch_and_run(warehouse: Warehouse, options: Options) -> DataFrame:
+    """fetch, and then take those companies through every stage"""
+    requests, source = _fetch_requests(warehouse, options), _service(options.source, options)
+    return runs.fetch_and_run(warehouse, requests, source, options.run_time, _model(warehouse, options))
 
 
 def load_files(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -107,7 +115,7 @@ def check(warehouse: Warehouse, options: Options) -> DataFrame:
 
 COMMANDS = {
     command.__name__.replace("_", "-"): command
-    for command in (run, fetch, load_files, view, export_prompts, months, apply_updates, purge, check)
+    for command in (run, fetch, fetch_and_run, load_files, view, export_prompts, months, apply_updates, purge, check)
 }
 
 
@@ -133,7 +141,7 @@ def parse_options(arguments: Sequence[str] | None) -> Options:
     parser.add_argument("--concurrency", type=int, default=8, help="calls to --source or --model at a time")
     parser.set_defaults(run_time=datetime.now(timezone.utc))
     options = parser.parse_args(arguments)
-    for command, needed in (("fetch", "source"), ("load-files", "folder")):
+    for command, needed in (("fetch", "source"), ("fetch-and-run", "source"), ("load-files", "folder")):
         if options.command == command and not getattr(options, needed):
             parser.error(f"{command} needs --{needed}")
     if options.month and not options.company:

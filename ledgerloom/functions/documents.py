@@ -1,8 +1,8 @@
 """Strict JSON: whole-text validation, reading by path and declared type, and writing that keeps nulls.
 
 Spark's JSON readers stop at the end of the first value and ignore what follows, and ``from_json`` passes numbers
-through doubles. Reports and model replies need better, so they are parsed once into a variant, which keeps every
-value's type and digits, and then read with the functions below.
+through doubles. Model replies need better, so they are parsed once into a variant, which keeps every value's type,
+and then read with the functions below.
 """
 
 from __future__ import annotations

@@ -18,12 +18,13 @@ def exact(number: float) -> Column:
 
 
 def total(amount: Column | str) -> Column:
-    """The aggregate sum, as money."""
-    return F.sum(amount).cast(MONEY)
+    """The aggregate sum, as money. It is null if it does not fit, so that one absurd ledger stops no other."""
+    return F.sum(amount).try_cast(MONEY)
 
 
 def or_zero(amount: Column | str) -> Column:
-    return F.coalesce(amount, F.lit(0)).cast(MONEY)
+    """An amount as money: 0 if there is none, and null if it does not fit."""
+    return F.coalesce(amount, F.lit(0)).try_cast(MONEY)
 
 
 def cents(amount: Column | str) -> Column:

@@ -43,4 +43,4 @@ def account_tree(lines: DataFrame) -> DataFrame:
         .agg(F.sum("lines").alias("line_count"), total("amount").alias("amount"))
     )
     year_so_far = Window.partitionBy("company_id", "node", F.year("month")).orderBy("month")
-    return nodes.withColumn("year_to_date", F.sum("amount").over(year_so_far).cast(MONEY))
+    return nodes.withColumn("year_to_date", F.sum("amount").over(year_so_far).try_cast(MONEY))

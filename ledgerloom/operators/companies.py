@@ -7,11 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.documents import value_at, with_document
 from ledgerloom.functions.text import UNKNOWN, or_text
-
-COMPANY_INFO_PATH = "data.companyInfo"
-COMPANY_INFO_SCHEMA = "struct<companyName: string, businessModelName: string>"
+from ledgerloom.operators.payloads import outline
+from ledgerloom.tables import PERIOD_KEY
 
 
 def unregistered(rows: DataFrame, companies: DataFrame, created_at: datetime) -> DataFrame:
@@ -27,14 +25,19 @@ def unregistered(rows: DataFrame, companies: DataFrame, created_at: datetime) ->
     )
 
 
-def enriched(companies: DataFrame, reports: DataFrame) -> DataFrame:
+def company_statements(reports: DataFrame) -> DataFrame:
+    """What each report's payload says of its company: ``stated_name`` and ``stated_model``, null if nothing."""
+    read = reports.withColumn("outline", outline("payload"))
+    return read.select("report_id", *PERIOD_KEY, "ingested_at", "outline.stated_name", "outline.stated_model")
+
+
+def enriched(companies: DataFrame, statements: DataFrame) -> DataFrame:
     """Companies with the name and the business model from the latest report that states each, and ``changed``."""
-    stated = with_document(reports, "payload").withColumn("info", value_at(COMPANY_INFO_PATH, COMPANY_INFO_SCHEMA))
     recency = F.struct("ingested_at", "period_end", "period_start", "report_id")
-    latest = stated.groupBy("company_id").agg(
+    latest = statements.groupBy("company_id").agg(
         *(
             F.max_by(F.col(field), F.when(F.col(field) != "", recency)).alias(name)
-            for name, field in (("new_name", "info.companyName"), ("new_model", "info.businessModelName"))
+            for name, field in (("new_name", "stated_name"), ("new_model", "stated_model"))
         )
     )
     name, model = F.coalesce("new_name", "name"), F.coalesce("new_model", "business_model")

@@ -97,7 +97,7 @@ def largest_movers(tagged: DataFrame, anomalies: DataFrame, limit: int = 5) -> D
             or_zero(F.max(F.when(~is_current, F.col("amount")))).alias("prev_amount"),
             or_zero(F.max(F.when(is_current, F.col("amount")))).alias("curr_amount"),
         )
-        .withColumn("delta", F.expr("curr_amount - prev_amount").cast(MONEY))
+        .withColumn("delta", F.expr("curr_amount - prev_amount").try_cast(MONEY))
         .where("delta != 0")
     )
     return ranked(compared, "driver_rank", KPI_KEY, [F.abs("delta").desc(), "label"], limit).select(

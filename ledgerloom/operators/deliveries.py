@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_day
-from ledgerloom.functions.documents import is_object, with_document
-from ledgerloom.operators.payloads import item_count
+from ledgerloom.operators.payloads import outline
 from ledgerloom.operators.scope import Scope
 from ledgerloom.operators.skew import join_salted, lookup_side, salts_in_use, with_salt
 from ledgerloom.tables import PERIOD_KEY
@@ -24,11 +23,11 @@ def inspect(deliveries: DataFrame) -> DataFrame:
     A delivery is usable if it names a company and period and its whole body is one JSON object. What the object
     holds is judged later, when the report is loaded.
     """
-    measured = with_document(deliveries, "body").withColumns(
+    measured = deliveries.withColumn("outline", outline("body")).withColumns(
         {
             "body_bytes": F.expr("bigint(coalesce(octet_length(body), 0))"),
-            "is_valid": is_object(),
-            "item_count": item_count(),
+            "is_valid": F.col("outline.is_valid"),
+            "item_count": F.col("outline.item_count"),
         }
     )
     reason = """CASE
@@ -36,7 +35,7 @@ def inspect(deliveries: DataFrame) -> DataFrame:
         WHEN body_bytes = 0 THEN 'no_body'
         WHEN NOT is_valid THEN 'bad_json'
     END"""
-    return measured.withColumn("reject_reason", F.expr(reason)).drop("document")
+    return measured.withColumn("reject_reason", F.expr(reason)).drop("outline")
 
 
 def screen(deliveries: DataFrame) -> DataFrame:

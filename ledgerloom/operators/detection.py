@@ -136,11 +136,15 @@ def with_reason(
     return with_signals(kpis, value, series).select(*kpis.columns, _detection_reason(thresholds).alias(name))
 
 
+def judge(kpis: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Every KPI with its signals and its ``detection_reason``, which is null for an ordinary one."""
+    return with_signals(kpis).withColumn("detection_reason", _detection_reason(thresholds))
+
+
 def detect_anomalies(kpis: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The flagged KPIs with their signals, reason and severity. Pass whole series, and filter months afterwards."""
     return (
-        with_signals(kpis)
-        .withColumn("detection_reason", _detection_reason(thresholds))
+        judge(kpis, thresholds)
         .where("detection_reason IS NOT NULL")
         .withColumnsRenamed({"value": "curr_value", "mom_pct": "pct_change"})
         .selectExpr(*ANOMALIES.columns)

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.display import LANGUAGES, fill, fixed_point, format_amount
+from ledgerloom.functions.money import total
 from ledgerloom.functions.text import or_text, strip
+from ledgerloom.operators.scope import Scope
 from ledgerloom.tables import ANOMALY_HIGHLIGHTS, KPI_KEY
 
 RULE_SENTENCES = {
@@ -46,12 +48,29 @@ def with_highlights(anomalies: DataFrame, highlights: DataFrame) -> DataFrame:
 
 
 def unexplained(anomalies: DataFrame, highlights: DataFrame) -> DataFrame:
-    """The anomalies without a highlight in any language. One written about a value that has since changed is void."""
-    applies = [
-        *(f"anomaly.{name} = highlight.{name}" for name in KPI_KEY),
-        "coalesce(highlight.explained_value = anomaly.curr_value, true)",
-    ]
-    return anomalies.alias("anomaly").join(highlights.alias("highlight"), F.expr(" AND ".join(applies)), "left_anti")
+    """The anomalies without a highlight in any language."""
+    return anomalies.join(highlights, KPI_KEY, "left_anti")
+
+
+def outdated(highlights: DataFrame, tagged: DataFrame, reports: DataFrame) -> DataFrame:
+    """The KPIs whose ``value`` is no longer the ``old_value`` that they had when their first highlight was written.
+
+    A line was there then unless its report was ingested later. ``highlights`` is the number of stored texts.
+    """
+    written = highlights.groupBy(*KPI_KEY).agg(
+        F.min("created_at").alias("written_at"), F.count("*").alias("highlights")
+    )
+    lines = Scope(highlights.select(*KPI_KEY)).prune(tagged).withColumnRenamed("source_report_id", "report_id")
+    amount_then = F.expr("if(ingested_at > written_at, NULL, amount)")
+    return (
+        lines.groupBy(*KPI_KEY, "report_id")
+        .agg(F.sum("amount").alias("amount"))
+        .join(reports.select("report_id", "ingested_at"), "report_id", "left")
+        .join(written, KPI_KEY)
+        .groupBy(*written.columns)
+        .agg(total(amount_then).alias("old_value"), total("amount").alias("value"))
+        .where("value IS NOT NULL AND old_value IS DISTINCT FROM value")
+    )
 
 
 def texts_by_language(explained: DataFrame, *keep: str) -> DataFrame:

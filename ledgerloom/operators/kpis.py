@@ -29,13 +29,18 @@ def tag_lines_and_accounts(lines: DataFrame, catalog: Catalog) -> DataFrame:
     return _one_row_per_name(lines, [*catalog.tags, own_account])
 
 
-def monthly_kpis(tagged: DataFrame) -> DataFrame:
-    """The signed sum of tagged lines per company, month and metric. A month without a matching line has no row."""
+def monthly_sums(tagged: DataFrame) -> DataFrame:
+    """The signed sum of tagged lines per company, month and metric, null if it is too large to be money."""
     return tagged.groupBy(*KPI_KEY).agg(
         total("amount").alias("value"), F.count("*").alias("line_count"), F.max("tx_date").alias("last_tx_date")
     )
 
 
+def monthly_kpis(tagged: DataFrame) -> DataFrame:
+    """The ``monthly_sums`` that have a value. A month without a matching line has no row."""
+    return monthly_sums(tagged).where("value IS NOT NULL")
+
+
 def describe_kpis(kpis: DataFrame, catalog: Catalog) -> DataFrame:
     """Add each metric's ``description``, ``is_revenue`` and ``definition``."""
     return kpis.withColumns(
@@ -48,9 +53,9 @@ def describe_kpis(kpis: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def add_up(parts: DataFrame) -> DataFrame:
-    """Merge the rows of each KPI, which cover different lines, into one."""
+    """Merge the rows of each KPI, which cover different lines, into one. If one has no value, nor has the sum."""
     return parts.groupBy(*KPI_KEY).agg(
-        total("value").alias("value"),
+        F.when(F.count("value") == F.count("*"), total("value")).alias("value"),
         F.sum("line_count").alias("line_count"),
         F.max("last_tx_date").alias("last_tx_date"),
     )

@@ -14,7 +14,7 @@ from ledgerloom.functions.money import percent_change
 from ledgerloom.functions.text import parse_month
 from ledgerloom.operators.companies import company_names
 from ledgerloom.operators.ranking import collect_in_order
-from ledgerloom.operators.skew import lookup_side
+from ledgerloom.operators.skew import join_salted, salts_in_use, with_salt
 from ledgerloom.tables import KPI_KEY, MONTH_KEY, SERIES_KEY
 
 SUMMARY_COLUMNS = ["total_metrics", "total_anomalies", "positive_anomalies", "negative_anomalies"]
@@ -40,9 +40,18 @@ def accepted_months(requests: DataFrame, companies: DataFrame, *flags: str) -> D
     return months.where("month IS NOT NULL").join(company_names(companies), "company_id")
 
 
+def hand_out(requests: DataFrame, answers: DataFrame, how: str = "left") -> DataFrame:
+    """Join ``answers``, which were worked out once each, to all ``requests`` that agree in their common columns.
+
+    The join is salted. A popular answer is far larger than the requests for it, which adaptive execution cannot see.
+    """
+    on, salted = [name for name in answers.columns if name in requests.columns], with_salt(requests, "request_id")
+    return join_salted(salted, answers.join(salted.groupBy(*on).agg(salts_in_use()), on), on, how)
+
+
 def for_each_request(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """Hand ``answers``, which were worked out once per company and month, to every request for them."""
-    return requests.withColumn("month", parse_month("month_text")).join(lookup_side(answers), MONTH_KEY)
+    """Each request that has answers for its company and month, with each of those."""
+    return hand_out(requests.withColumn("month", parse_month("month_text")), answers, "inner")
 
 
 def metrics_overview(judged: DataFrame, catalog: Catalog) -> DataFrame:

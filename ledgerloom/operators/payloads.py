@@ -6,17 +6,20 @@ are ignored, and a null counts as missing.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from datetime import date
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.documents import ANY_OBJECT, is_object, value_at, with_document
+from ledgerloom.functions.columns import evaluated_once
 from ledgerloom.functions.money import or_zero
 from ledgerloom.functions.text import or_text, parse_amount, parse_date
 from ledgerloom.operators.identifiers import assign_ids, reserved_id
-
-ITEMS_PATH = "data.reportData"
+from ledgerloom.operators.payload_reader import as_text, read_payload
 
 # The keys of a report item, and the columns they are read into.
 ITEM_COLUMNS = {
@@ -29,26 +32,64 @@ ITEM_COLUMNS = {
     "receiptDate": "receipt_date",
     "amount": "amount_text",
 }
-ITEMS_SCHEMA = "array<struct<{}>>".format(", ".join(f"{key}: string" for key in ITEM_COLUMNS))
 
 PROBLEMS = ("bad_payload", "bad_item", "bad_date", "bad_amount")
 
-_ITEM_FIELDS = [f"item.{key} AS {name}" for key, name in ITEM_COLUMNS.items()]
 _BLANK_IF_MISSING = ("account_code", "account_name", "coa_code", "coa_name", "description")
+_ITEMS_PER_BATCH = 8192
+
+
+def outline(text: str) -> Column:
+    """Of a payload column: whether it ``is_valid``, its ``item_count``, its ``stated_name`` and ``stated_model``."""
+    kind = pa.struct({"is_valid": "bool", "item_count": "int64", "stated_name": "string", "stated_model": "string"})
+
+    def describe(payload: pa.Scalar) -> tuple:
+        is_valid, items, info, _ = read_payload(payload.as_py(), lambda items: sum(1 for _ in items))
+        return is_valid, items, as_text(info.get("companyName")), as_text(info.get("businessModelName"))
+
+    @F.arrow_udf("is_valid boolean, item_count bigint, stated_name string, stated_model string")
+    def outlines(payloads: pa.Array) -> pa.Array:
+        return pa.array(list(map(describe, payloads)), kind)
+
+    return evaluated_once(outlines(F.col(text).cast("binary")))
 
 
-def item_count() -> Column:
-    """How many items a parsed payload has; 0 if it has no list of them."""
-    return F.zeroifnull(F.array_size(value_at(ITEMS_PATH, f"array<{ANY_OBJECT}>"))).cast("bigint")
+def _read_items(reports: DataFrame) -> DataFrame:
+    """Each item's fields as text, and one row without an ``item_pos`` for a report that has no item."""
+    keys, texts = list(ITEM_COLUMNS), ["bad_payload", "bad_item", *ITEM_COLUMNS.values()]
+    kind, no_fields = pa.struct({"item_pos": "int32", **dict.fromkeys(texts, "string")}), [None] * len(keys)
+
+    def as_row(position: int, item: object) -> tuple:
+        if isinstance(item, dict):
+            return position, None, None, *map(as_text, map(item.get, keys))
+        return position, None, b"null" if item is None else as_text(item), *no_fields
+
+    def in_chunks(items: Iterator[object]) -> list[pa.Array]:
+        rows = (as_row(position, item) for position, item in enumerate(items))
+        return [pa.array(chunk, kind) for chunk in iter(lambda: list(islice(rows, _ITEMS_PER_BATCH)), [])]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, chunks = [], []
+            for index, text in enumerate(batch["payload"]):
+                payload = read_payload(text.as_py(), in_chunks)
+                for chunk in payload.items or [pa.array([(None, payload.misshapen, None, *no_fields)], kind)]:
+                    owners += [index] * len(chunk)
+                    chunks.append(chunk)
+                    if len(owners) >= _ITEMS_PER_BATCH or index + 1 == len(batch):
+                        yield batch.drop_columns("payload").take(owners).append_column("item", pa.concat_arrays(chunks))
+                        owners, chunks = [], []
+
+    fields = ", ".join(f"{name}: string" for name in texts)
+    sources = reports.select("report_id", "company_id", F.col("payload").cast("binary"))
+    items = sources.mapInArrow(read, f"report_id bigint, company_id string, item struct<item_pos: int, {fields}>")
+    return items.select("report_id", "company_id", "item.*")
 
 
 def explode_items(reports: DataFrame) -> DataFrame:
     """One untyped row per item, exactly as sent. An item that is no object gives a row of nulls."""
-    return (
-        with_document(reports, "payload")
-        .select("report_id", "company_id", F.posexplode(value_at(ITEMS_PATH, ITEMS_SCHEMA)).alias("item_pos", "item"))
-        .selectExpr("report_id", "item_pos", "company_id", *_ITEM_FIELDS)
-    )
+    items = _read_items(reports).where("item_pos IS NOT NULL")
+    return items.select("report_id", "item_pos", "company_id", *ITEM_COLUMNS.values())
 
 
 def check_items(reports: DataFrame, default_date: date) -> DataFrame:
@@ -58,25 +99,7 @@ def check_items(reports: DataFrame, default_date: date) -> DataFrame:
     columns holds the offending text, or null. An item without a date is booked on ``default_date``, and one without
     an amount is worth 0.
     """
-    listed = with_document(reports, "payload").withColumn("item", value_at(ITEMS_PATH, ITEMS_SCHEMA))
-    misshapen = (
-        F.when(~is_object(), F.col("payload"))
-        .when(~is_object("data"), value_at("data", "string"))
-        .when(F.col("item").isNull(), value_at(ITEMS_PATH, "string"))
-    )
-    item_texts = F.when(F.exists("item", F.isnull), value_at(ITEMS_PATH, "array<string>")).otherwise(F.array())
-    items = (
-        listed.select("report_id", "company_id", "item", misshapen.alias("bad_payload"), item_texts.alias("text"))
-        .selectExpr(
-            "report_id", "company_id", "bad_payload", "posexplode_outer(arrays_zip(item, text)) AS (item_pos, entry)"
-        )
-        .selectExpr("*", "entry.item AS item")
-        .selectExpr(
-            "report_id", "company_id", "item_pos", "bad_payload", *_ITEM_FIELDS,
-            "CASE WHEN item_pos IS NOT NULL AND item IS NULL THEN coalesce(entry.text, 'null') END AS bad_item",
-        )
-    )
-    typed = items.withColumns(
+    typed = _read_items(reports).withColumns(
         {
             **{name: or_text(name) for name in _BLANK_IF_MISSING},
             "tx_date": F.when(F.col("receipt_date") != "", parse_date("receipt_date")).otherwise(default_date),
@@ -100,7 +123,10 @@ def item_problems(items: DataFrame) -> DataFrame:
 
 
 def load_outcomes(items: DataFrame) -> DataFrame:
-    """Each checked report's new ``status`` and what it adds to the ledger. One problem keeps a whole report out."""
+    """Each checked report's new ``status`` and what it adds to the ledger. One problem keeps a whole report out.
+
+    Sound amounts can add up to more than money holds. ``amount_added`` is then null, and ``warning`` says why.
+    """
     totals = items.groupBy("report_id").agg(
         F.bool_and(F.coalesce(*PROBLEMS).isNull()).alias("is_sound"),
         F.count("item_pos").alias("item_count"),
@@ -111,6 +137,7 @@ def load_outcomes(items: DataFrame) -> DataFrame:
         F.expr("if(is_sound, 'processed', 'error') AS status"),
         F.expr("if(is_sound, item_count, 0) AS lines_added"),
         or_zero(F.expr("if(is_sound, amount, 0)")).alias("amount_added"),
+        F.expr("if(amount_added IS NULL, 'The amounts add up to too much: ' || amount, NULL) AS warning"),
     )
 
 
@@ -129,22 +156,28 @@ def new_ledger_lines(items: DataFrame, outcomes: DataFrame, after_line_id: int)
 
 def key_profile(deliveries: DataFrame) -> DataFrame:
     """Which item keys the deliveries use, how often they are blank, and since when they have been sent."""
-    entries = (
-        with_document(deliveries, "body")
-        .select("delivery_id", "received_at", F.explode(value_at(ITEMS_PATH, "array<map<string, string>>")))
-        .selectExpr("delivery_id", "received_at", "explode(col) AS (item_key, value)")
-    )
-    per_delivery = entries.groupBy("delivery_id", "received_at", "item_key").agg(
-        F.count("*").alias("item_count"), F.count_if(or_text("value") == "").alias("blank_count")
-    )
-    # Repeated deliveries are divided out of the counts, which saves shuffling their bodies to drop them.
-    copies = deliveries.groupBy("delivery_id").agg(F.count("*").alias("copies"))
+    kind = pa.list_(pa.struct({"item_key": "string", "items": "int64", "blanks": "int64"}))
+
+    def count_keys(items: Iterator[object]) -> list[tuple]:
+        seen, blank = Counter(), Counter()
+        for item in items:
+            if isinstance(item, dict):
+                seen.update(item.keys())
+                blank.update(key for key, value in item.items() if value is None or value == "")
+        return [(as_text(key), count, blank[key]) for key, count in seen.items()]
+
+    @F.arrow_udf("array<struct<item_key: string, items: bigint, blanks: bigint>>")
+    def key_counts(bodies: pa.Array) -> pa.Array:
+        return pa.array([read_payload(body.as_py(), count_keys).items for body in bodies], kind)
+
     return (
-        per_delivery.join(copies, "delivery_id")
+        deliveries.select("delivery_id", "received_at", F.inline_outer(key_counts(F.col("body").cast("binary"))))
+        .where("item_key IS NOT NULL")
+        .distinct()
         .groupBy("item_key")
         .agg(
-            F.expr("sum(item_count DIV copies) AS item_count"),
-            F.expr("sum(blank_count DIV copies) AS blank_count"),
+            F.sum("items").alias("item_count"),
+            F.sum("blanks").alias("blank_count"),
             F.count("*").alias("deliveries"),
             F.min("received_at").alias("first_seen"),
         )

@@ -90,7 +90,7 @@ def missing_recurring(lines: DataFrame, min_run: int = 6) -> DataFrame:
         .agg(
             F.add_months(F.max("month"), 1).alias("month"),
             F.count("*").alias("months_before"),
-            F.avg("amount").cast(MONEY).alias("usual_amount"),
+            F.avg("amount").try_cast(MONEY).alias("usual_amount"),
         )
         .where(F.col("months_before") >= min_run)
     )
@@ -123,5 +123,5 @@ def audit_sample(lines: DataFrame, points: int = 25) -> DataFrame:
     return drawn.select(
         "line_id", "company_id", "tx_date", "amount",
         hits.cast("int").alias("hits"),
-        F.expr("size_before + size").cast(MONEY).alias("running_total"),
+        F.expr("size_before + size").try_cast(MONEY).alias("running_total"),
     )

@@ -9,9 +9,12 @@ from ledgerloom.functions.columns import FINGERPRINT, fingerprint
 from ledgerloom.functions.dates import month_number
 from ledgerloom.functions.money import or_zero
 from ledgerloom.operators.scope import Scope
+from ledgerloom.operators.skew import rows_of_groups, salts_in_use, with_salt
 from ledgerloom.session import materialize
 from ledgerloom.tables import POSTING_COLUMNS
 
+_POSTING = ["company_id", *FINGERPRINT, "amount"]
+
 
 def line_counts(lines: DataFrame) -> DataFrame:
     """The ``line_count`` of each ``report_id`` that has lines."""
@@ -64,18 +67,31 @@ def overlapping_periods(reports: DataFrame) -> DataFrame:
     )
 
 
+def shared_postings(lines: DataFrame, reports: DataFrame) -> DataFrame:
+    """The ``count`` of each posting in each of ``reports``, for postings found in several of one company's.
+
+    ``reports`` is a plain scan of ``source_report_id`` and ``company_id``.
+    """
+    marked = lines.select("source_report_id", "amount", *fingerprint(*POSTING_COLUMNS))
+    counted = Scope(reports.select("source_report_id")).prune(marked).groupBy(*marked.columns).count()
+    counted = with_salt(materialize(counted.join(reports, "source_report_id"), "postings"), "source_report_id")
+    spread = counted.groupBy(*_POSTING).agg(F.count("*").alias("reports"), salts_in_use())
+    return rows_of_groups(counted, spread.where("reports > 1"), _POSTING).select(*_POSTING, "source_report_id", "count")
+
+
 def overlapping_reports(reports: DataFrame, lines: DataFrame) -> DataFrame:
-    """Overlapping reports with the number and the sum of the postings that both brought into the ledger."""
+    """Overlapping reports with the number and the sum of the postings that both brought into the ledger.
+
+    Only reports that do share a posting meet over it, so the work follows the lines and not lines times overlaps.
+    """
     pair = ["first_report_id", "second_report_id"]
     pairs = materialize(overlapping_periods(reports), "overlaps")
-    involved = Scope(pairs.select(F.explode(F.array(*pair)).alias("source_report_id")))
-    posting = [*FINGERPRINT, "amount"]
-    marked = lines.select("source_report_id", "amount", *fingerprint(*POSTING_COLUMNS))
-    postings = involved.keep(marked).groupBy("source_report_id", *posting).count()
+    involved = pairs.select(F.explode(F.array(*pair)).alias("source_report_id"), "company_id").distinct()
+    postings = materialize(shared_postings(lines, materialize(involved, "overlapping-reports")), "shared-postings")
     shared = (
-        postings.toDF("first_report_id", *posting, "first_copies")
-        .join(pairs.select(*pair), "first_report_id")
-        .join(postings.toDF("second_report_id", *posting, "second_copies"), ["second_report_id", *posting])
+        postings.toDF(*_POSTING, "first_report_id", "first_copies")
+        .join(postings.toDF(*_POSTING, "second_report_id", "second_copies"), _POSTING)
+        .where("first_report_id < second_report_id")
         .withColumn("copies", F.least("first_copies", "second_copies"))
         .groupBy(*pair)
         .agg(F.sum("copies").alias("shared_lines"), F.expr("sum(copies * amount) AS shared_amount"))

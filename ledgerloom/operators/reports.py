@@ -122,6 +122,7 @@ def fallback_reports(briefs: DataFrame, forms: tuple[str, ...] = FORMS) -> DataF
         *MONTH_KEY, "language", "anomalies", "source",
         _fallback_content().alias("content"),
         F.lit(None).cast("string").alias("error"),
+        F.lit(None).cast("string").alias("prompt_digest"),
         F.lit(False).alias("is_missing"),
     )
 
@@ -130,8 +131,20 @@ def _model_entry(entry: Column) -> Column:
     return F.when(entry.isNotNull(), F.struct(*(only_string(entry[name]).alias(name) for name in ENTRY_FIELDS)))
 
 
+def _in_languages(answered: DataFrame) -> DataFrame:
+    """One row per reply and ``language``, with its ``source`` and that language's untyped ``report``."""
+    report = _by_language(lambda language: value_at(f"report_{language}", MODEL_REPORT_SCHEMA))
+    return _in_each(read_executive(answered), "language", LANGUAGES).withColumn("report", report)
+
+
+def model_entries(replies: DataFrame) -> DataFrame:
+    """The ``entries`` of both languages' reports, for each executive reply that is usable."""
+    usable = _in_languages(replies).where("source = 'model'")
+    return usable.select(*MONTH_KEY, "language", F.transform("report.anomalies", _model_entry).alias("entries"))
+
+
 def executive_reports(answered: DataFrame) -> DataFrame:
-    """Each month's report in both languages, from briefs with the ``body`` and ``error`` of the model's reply.
+    """Each month's report in both languages, from briefs with a ``prompt_digest`` and the reply's columns.
 
     ``content`` is what the model wrote, with null for whatever is missing or of the wrong type, or else the fallback
     that ``source`` names. ``is_missing`` marks a language that an otherwise usable reply left out.
@@ -146,15 +159,11 @@ def executive_reports(answered: DataFrame) -> DataFrame:
         _by_language(lambda language: string_at(f"narrative_{language}")).alias("narrative"),
     )
     by_model = F.col("source") == "model"
-    return (
-        _in_each(read_executive(answered), "language", LANGUAGES)
-        .withColumn("report", _by_language(lambda language: value_at(f"report_{language}", MODEL_REPORT_SCHEMA)))
-        .select(
-            *MONTH_KEY, "language", "anomalies", "source",
-            F.when(by_model, written).otherwise(_fallback_content()).alias("content"),
-            "error",
-            (by_model & (F.zeroifnull(F.size(keys)) <= 0)).alias("is_missing"),
-        )
+    return _in_languages(answered).select(
+        *MONTH_KEY, "language", "anomalies", "source",
+        F.when(by_model, written).otherwise(_fallback_content()).alias("content"),
+        "error", "prompt_digest",
+        (by_model & (F.zeroifnull(F.size(keys)) <= 0)).alias("is_missing"),
     )
 
 

@@ -8,7 +8,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import evaluated_once
 from ledgerloom.session import materialize
 
 MAX_PUSHED_KEYS = 10
@@ -17,10 +16,6 @@ MAX_PUSHED_KEYS = 10
 MAX_BROADCAST_KEYS = 500_000
 """Up to this many keys are broadcast as they are."""
 
-MAX_FILTER_WORDS = 2**21
-MAX_FILTERED_KEYS = 24 * MAX_FILTER_WORDS
-"""More keys are broadcast as a Bloom filter of at most 16 MiB of bits, until it would let a third of all rows pass."""
-
 
 class Scope:
     """A set of keys that is counted once, so that its size can decide how it is applied.
@@ -56,17 +51,15 @@ class Scope:
     def prune(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
         """Drop as many rows outside the scope as can be dropped without shuffling them.
 
-        That is all of them for a small scope, most for a larger one, and none for a huge one. It is meant for ledger
-        lines on their way into an aggregation, where a shuffle just to filter them would cost more than it saves;
-        ``settle`` removes the rest afterwards. ``on`` names the key columns to go by, by default all.
+        That is all of them for a small scope and none for a large one. It is meant for ledger lines on their way into
+        an aggregation, where a shuffle just to filter them would cost more than it saves; ``settle`` removes the rest
+        afterwards. ``on`` names the key columns to go by, by default all.
         """
         on = on or self.keys.columns
         if self.size <= MAX_PUSHED_KEYS:
             for name in on:
                 rows = rows.where(F.col(name).isin([key[name] for key in self._few_keys]))
-        if self.is_small:
-            return rows.join(F.broadcast(self.keys.select(*on)), on, "left_semi")
-        return self._bloom_filtered(rows, on) if self.size <= MAX_FILTERED_KEYS else rows
+        return rows.join(F.broadcast(self.keys.select(*on)), on, "left_semi") if self.is_small else rows
 
     def settle(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
         """Drop what ``prune`` let through, from rows that have since been reduced to a few per key."""
@@ -81,14 +74,3 @@ class Scope:
         on = on or self.keys.columns
         pruned = self.prune(rows, on)
         return pruned if self.is_small else pruned.join(self.keys.select(*on), on, "left_semi")
-
-    def _bloom_filtered(self, rows: DataFrame, on: list[str]) -> DataFrame:
-        """Each key sets two bits in one of a bounded number of 64-bit words; a row passes if both its bits are set."""
-        hashed = f"xxhash64({', '.join(on)})"
-        word = f"pmod(key_hash >> 12, {min(self.size // 4 + 1, MAX_FILTER_WORDS)})"
-        bits = "(shiftleft(1L, int(key_hash & 63)) | shiftleft(1L, int((key_hash >> 6) & 63)))"
-        words = self.keys.selectExpr(f"{hashed} AS key_hash").groupBy(F.expr(f"{word} AS filter_word"))
-        words = F.broadcast(words.agg(F.expr(f"bit_or({bits}) AS filter_bits")))
-        passes = F.expr(f"{word} = filter_word AND ({bits} & ~filter_bits) = 0")
-        probes = rows.withColumn("key_hash", evaluated_once(F.expr(hashed)))
-        return probes.join(words, passes, "left_semi").drop("key_hash")

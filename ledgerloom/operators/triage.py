@@ -55,22 +55,31 @@ def oldest_first(anomalies: DataFrame, limit: int = 50) -> DataFrame:
     return ranked(counted, "list_rank", COMPANY_KEY, ["month", most_severe_first(), "metric_name"], limit)
 
 
-def with_peer_context(anomalies: DataFrame, kpis: DataFrame, companies: DataFrame) -> DataFrame:
-    """Tell a company's own anomalies from movements of its whole trade.
+def with_peer_context(judged: DataFrame, companies: DataFrame) -> DataFrame:
+    """Tell a company's own anomalies from movements of its whole trade, given all KPIs with signals and reasons.
 
-    ``peers`` is the number of other companies with the same business model that have this KPI in this month, and
-    ``peers_alike`` the number of those flagged with a move in the same direction. Both are 0 without a business model.
+    ``signal`` is the one that flagged the anomaly, year on year if two did, and ``is_rise`` its direction. ``peers``
+    counts the other companies with the same business model that have this KPI in this month, ``peers_alike`` those
+    whose same signal points the same way, and ``peers_flagged`` those of them that are anomalies too. All three are 0
+    without a business model.
     """
-    models = companies.select("company_id", "business_model")
     market = ["business_model", "month", "metric_name"]
-    moves = anomalies.selectExpr(*KPI_KEY, "curr_value > prev_value AS is_rise").join(models, "company_id", "left")
-    sizes = kpis.join(models, "company_id").groupBy(*market).agg(F.expr("count(*) - 1 AS peers"))
-    alike = moves.groupBy(*market, "is_rise").agg(F.expr("count(*) - 1 AS peers_alike"))
-    return (
-        moves.join(lookup_side(alike.join(sizes, market)), [*market, "is_rise"], "left")
-        .fillna(0, ["peers", "peers_alike"])
-        .select(*KPI_KEY, "business_model", "is_rise", "peers", "peers_alike")
+    move = [*market, "signal", "direction"]
+    moves = judged.join(companies.select("company_id", "business_model"), "company_id", "left").selectExpr(
+        *KPI_KEY, "business_model", "detection_reason",
+        "stack(3, 'yoy', sign(yoy_pct), 'rolling', sign(rolling_pct), 'zscore', sign(zscore)) AS (signal, direction)",
+    )
+    alike = moves.groupBy(*move).agg(F.count("*").alias("moved"), F.count("detection_reason").alias("flagged"))
+    counts = alike.select(
+        *move,
+        (F.sum("moved").over(Window.partitionBy(*market, "signal")) - 1).alias("peers"),
+        F.expr("moved - 1 AS peers_alike"),
+        F.expr("flagged - 1 AS peers_flagged"),
     )
+    numbers = counts.drop(*move).columns
+    triggers = moves.where("signal = substring_index(detection_reason, '_', 1)")
+    compared = triggers.join(lookup_side(counts), move, "left").fillna(0, numbers)
+    return compared.selectExpr(*KPI_KEY, "business_model", "signal", "direction > 0 AS is_rise", *numbers)
 
 
 def merge_detections(detected: DataFrame, register: DataFrame, run_time: datetime, how: str = "full") -> DataFrame:

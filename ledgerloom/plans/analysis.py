@@ -63,6 +63,11 @@ class Analysis:
     def __post_init__(self) -> None:
         self.catalog = self.catalog or load_catalog(self.store, self.settings)
 
+    @classmethod
+    def of_companies(cls, warehouse: Warehouse, company_ids: Sequence[str] | None) -> Analysis:
+        """The analysis of the named companies as if there were no others, or of all for ``None``."""
+        return cls(warehouse, scope=None if company_ids is None else Scope.of_companies(warehouse.spark, company_ids))
+
     def within(self, scope: Scope) -> Analysis:
         """The same analysis, narrowed to ``scope``, which must lie inside the present one."""
         known_kpis = None if self.known_kpis is None else scope.keep(self.known_kpis, COMPANY_KEY)
@@ -97,13 +102,18 @@ class Analysis:
     @cached_property
     def kpis(self) -> DataFrame:
         """The whole KPI history of the companies in scope."""
+        return self.sums.where("value IS NOT NULL")
+
+    @cached_property
+    def sums(self) -> DataFrame:
+        """``kpis``, and with a null value those sums that are too large to be money."""
         if self.known_kpis is not None:
             return self.known_kpis
         if self.scope:
             tagged = kpis.tag_lines(self.scope.prune(self.lines, COMPANY_KEY), self.catalog)
-            monthly = self.scope.settle(kpis.monthly_kpis(tagged), COMPANY_KEY)
+            monthly = self.scope.settle(kpis.monthly_sums(tagged), COMPANY_KEY)
         else:
-            monthly = kpis.monthly_kpis(self.tagged)
+            monthly = kpis.monthly_sums(self.tagged)
         if self.settings.with_totals:
             return monthly.unionByName(kpis.total_kpis(monthly, self.catalog.total_members()))
         return monthly

@@ -18,11 +18,28 @@ from ledgerloom.operators.deliveries import (
     with_already_stored,
 )
 from ledgerloom.operators.identifiers import assign_ids
+from ledgerloom.operators.ranking import ranked
+from ledgerloom.operators.restatements import restatement_differences
+from ledgerloom.operators.scope import Scope
+from ledgerloom.plans.analysis import load_catalog
 from ledgerloom.session import materialize
 from ledgerloom.sources.landing import read_landing_folder
-from ledgerloom.sources.services import Service
+from ledgerloom.sources.report_sources import ReportSource
 from ledgerloom.sources.warehouse import Transaction, Warehouse
-from ledgerloom.tables import MONTH_KEY, PERIOD_KEY
+from ledgerloom.tables import PERIOD_KEY
+
+
+def read_reports(store: Warehouse | Transaction) -> DataFrame:
+    """The raw reports with their present ``status``. Leave ``payload`` unused, or the join has to move it."""
+    statuses = store.read(tables.REPORT_STATUSES).withColumnRenamed("status", "later_status")
+    reports = store.read(tables.RAW_REPORTS).join(statuses, "report_id", "left")
+    return reports.withColumn("status", F.coalesce("later_status", "status")).drop("later_status")
+
+
+def with_payloads(tx: Transaction, reports: DataFrame) -> DataFrame:
+    """The stored rows of ``reports``, which are picked by their ids so that no other payload is moved or parsed."""
+    wanted = Scope.of(reports, ["report_id", "period_start"])
+    return wanted.keep(tx.read(tables.RAW_REPORTS, near=wanted.keys), ["report_id"])
 
 
 def register_companies(tx: Transaction, rows: DataFrame, run_time: datetime) -> None:
@@ -30,9 +47,21 @@ def register_companies(tx: Transaction, rows: DataFrame, run_time: datetime) ->
     tx.append(tables.COMPANIES, companies.unregistered(rows, tx.read(tables.COMPANIES), run_time))
 
 
-def enrich_companies(tx: Transaction, reports: DataFrame) -> None:
-    """Take company names and business models from ``reports``. Only companies that change are written."""
-    tx.upsert(tables.COMPANIES, companies.enriched(tx.read(tables.COMPANIES), reports).where("changed"))
+def enrich_companies(tx: Transaction, scope: Scope | None = None) -> None:
+    """Take the names and business models of all companies, or those in ``scope``, from their stored reports.
+
+    What a payload says is kept in ``company_statements``, so each is parsed once. Only changed companies are upserted.
+    """
+
+    def in_scope(table: tables.Table) -> DataFrame:
+        return scope.keep(tx.read(table)) if scope else tx.read(table)
+
+    unread = in_scope(tables.RAW_REPORTS)
+    if scope or tx.has(tables.COMPANY_STATEMENTS):
+        unread = with_payloads(tx, unread.join(tx.read(tables.COMPANY_STATEMENTS), "report_id", "left_anti"))
+    tx.append(tables.COMPANY_STATEMENTS, companies.company_statements(unread))
+    enriched = companies.enriched(tx.read(tables.COMPANIES), in_scope(tables.COMPANY_STATEMENTS))
+    tx.upsert(tables.COMPANIES, enriched.where("changed"))
 
 
 def screen_deliveries(tx: Transaction, deliveries: DataFrame) -> DataFrame:
@@ -51,9 +80,11 @@ def with_report_ids(tx: Transaction, rows: DataFrame) -> DataFrame:
 def withdraw_reports(tx: Transaction, periods: DataFrame) -> None:
     """Delete the stored reports of these companies and periods, together with their lines and their rejected items."""
     withdrawn = tx.read(tables.RAW_REPORTS).join(periods.select(*PERIOD_KEY), PERIOD_KEY).select("report_id")
-    tx.delete(tables.RAW_REPORTS, withdrawn)
-    tx.delete(tables.REJECTED_ITEMS, withdrawn)
-    tx.delete(tables.LEDGER_LINES, withdrawn.toDF("source_report_id"))
+    withdrawn = materialize(withdrawn, "withdrawn-reports")
+    if not withdrawn.isEmpty():
+        tx.delete(tables.LEDGER_LINES, withdrawn.toDF("source_report_id"))
+        for table in (tables.RAW_REPORTS, tables.REPORT_STATUSES, tables.COMPANY_STATEMENTS, tables.REJECTED_ITEMS):
+            tx.delete(table, withdrawn)
 
 
 def append_deliveries(tx: Transaction, deliveries: DataFrame) -> DataFrame:
@@ -73,69 +104,92 @@ def merge_deliveries(tx: Transaction, deliveries: DataFrame) -> DataFrame:
     return winners
 
 
-def fetch_reports(tx: Transaction, requests: DataFrame, source: Service, run_time: datetime) -> DataFrame:
+def _ask_source(warehouse: Warehouse, due: DataFrame, source: ReportSource) -> DataFrame:
+    """Each due company's ``payload`` or ``error``. Answers are kept as they come, so a stopped fetch can go on."""
+    table = tables.FETCHED_ANSWERS
+    unanswered = due.join(warehouse.read(table).where("error IS NULL"), "company_id", "left_anti")
+    for wave in source.ask(unanswered.selectExpr("company_id", "company_id AS asked").distinct(), "asked"):
+        with warehouse.transaction() as tx:
+            tx.append(table, wave)
+    best = ranked(warehouse.read(table), "attempt", table.key, [F.asc_nulls_first("error")], limit=1)
+    return best.selectExpr("company_id", "body AS payload", "error")
+
+
+def fetch_reports(warehouse: Warehouse, requests: DataFrame, source: ReportSource, run_time: datetime) -> DataFrame:
     """Fetch the requested periods that are missing or ``forced``, and store them as pending reports.
 
     The source is asked by company id alone, so it is called once per company however many periods are due. Failures
     go to ``failed_fetches``, which has the shape of ``requests`` and can be passed to a later run. Returns each request
     with its ``outcome``, ``payload`` and ``error``.
     """
-    requests = with_already_stored(requests.select(*PERIOD_KEY, "forced"), tx.read(tables.RAW_REPORTS))
+    requests = with_already_stored(requests.select(*PERIOD_KEY, "forced"), warehouse.read(tables.RAW_REPORTS))
     is_due = F.col("forced") | ~F.col("already_stored")
-    answers = source.ask(requests.where(is_due).selectExpr("company_id", "company_id AS asked").distinct(), "asked")
-    answered = requests.where(is_due).join(answers.withColumnRenamed("body", "payload"), "company_id")
-    answered = materialize(answered, "fetched-reports")
-
-    fetched = answered.where("payload IS NOT NULL")
-    reports = with_report_ids(tx, fetched).withColumns(
-        {"ingested_at": F.lit(run_time), "status": F.lit("pending"), "delivery_id": F.lit(None)}
-    )
-    register_companies(tx, fetched, run_time)
-    withdraw_reports(tx, fetched.where("already_stored"))
-    tx.append(tables.RAW_REPORTS, reports)
-    failed = answered.where("payload IS NULL").withColumn("failed_at", F.lit(run_time))
-    tx.replace(tables.FAILED_FETCHES, failed, scope=answered.select(*PERIOD_KEY))
-
-    outcome = "CASE WHEN payload IS NOT NULL THEN 'fetched' WHEN error IS NOT NULL THEN 'failed' ELSE 'skipped' END"
+    due = requests.where(is_due)
+    answered = materialize(due.join(_ask_source(warehouse, due, source).hint("merge"), "company_id"), "fetched-reports")
+
+    fetched = answered.where("error IS NULL")
+    with warehouse.transaction() as tx:
+        reports = with_report_ids(tx, fetched).withColumns(
+            {"ingested_at": F.lit(run_time), "status": F.lit("pending"), "delivery_id": F.lit(None)}
+        )
+        register_companies(tx, fetched, run_time)
+        withdraw_reports(tx, fetched.where("already_stored"))
+        tx.append(tables.RAW_REPORTS, reports)
+        failed = answered.where("error IS NOT NULL").withColumn("failed_at", F.lit(run_time))
+        tx.replace(tables.FAILED_FETCHES, failed, scope=answered.select(*PERIOD_KEY))
+        tx.delete(tables.FETCHED_ANSWERS, answered.select("company_id"))
+
+    outcome = "if(already_stored AND NOT forced, 'skipped', if(error IS NULL, 'fetched', 'failed'))"
     everything = answered.unionByName(requests.where(~is_due), allowMissingColumns=True)
     return everything.selectExpr(*PERIOD_KEY, "forced", f"{outcome} AS outcome", "payload", "error")
 
 
 def without_lines(tx: Transaction, reports: DataFrame) -> DataFrame:
-    """Those of ``reports`` that have no ledger line, whatever their status says."""
+    """Those of ``reports`` that have no ledger line, whatever their status says, with their payloads."""
     loaded = tx.read(tables.LEDGER_LINES).selectExpr("source_report_id AS report_id").distinct()
-    return reports.join(loaded, "report_id", "left_anti")
+    return with_payloads(tx, reports.join(loaded, "report_id", "left_anti"))
 
 
 def load_reports(tx: Transaction, reports: DataFrame, run_date: date) -> DataFrame:
-    """Turn ``reports``, which have no lines yet, into ledger lines, and store them with their new status.
+    """Turn ``reports``, which have no lines yet, into ledger lines, and record their new status.
 
     A report is loaded wholly and marked processed, or not at all and marked error, with its problems quarantined.
-    Lines and statuses are part of one commit, so no stop can leave one without the other. Returns each report's
+    Lines and statuses are published together, so no stop can leave one without the other. Returns each report's
     ``status``, ``lines_added`` and ``amount_added``.
     """
     items = materialize(payloads.check_items(reports, run_date), "report-items")
     outcomes = payloads.load_outcomes(items)
     lines = payloads.new_ledger_lines(items, outcomes, tx.highest(tables.LEDGER_LINES, "line_id"))
-    # In this order, a read of one company or month can skip most of each file.
-    tx.append(tables.LEDGER_LINES, lines.sortWithinPartitions(*MONTH_KEY))
-    tx.upsert(tables.RAW_REPORTS, reports.drop("status").join(outcomes, "report_id"))
+    tx.append(tables.LEDGER_LINES, lines)
+    tx.upsert(tables.REPORT_STATUSES, outcomes)
     tx.upsert(tables.REJECTED_ITEMS, payloads.item_problems(items), on=["report_id"])
     return outcomes
 
 
 def drain_pending(tx: Transaction, run_date: date, reports: DataFrame | None = None) -> DataFrame:
     """Load the pending reports, of all stored ones or of ``reports``. One that already has lines is left alone."""
-    reports = tx.read(tables.RAW_REPORTS) if reports is None else reports
+    reports = read_reports(tx) if reports is None else reports
     return load_reports(tx, without_lines(tx, reports.where("status = 'pending'")), run_date)
 
 
 def quarantine_problems(tx: Transaction, run_date: date) -> None:
     """List in ``rejected_items`` everything that is wrong with the pending and failed reports, loading nothing."""
-    unsettled = tx.read(tables.RAW_REPORTS).where("status IN ('pending', 'error')")
+    unsettled = with_payloads(tx, read_reports(tx).where("status IN ('pending', 'error')"))
     tx.replace(tables.REJECTED_ITEMS, payloads.item_problems(payloads.check_items(unsettled, run_date)))
 
 
+def preview_restatements(tx: Transaction, deliveries: DataFrame, run_date: date) -> None:
+    """List in ``restated_postings`` what merging the forced ``deliveries`` would change. No report or line changes."""
+    reports = tx.read(tables.RAW_REPORTS)
+    winners = forced_winners(screen(deliveries.where("force_refresh")), reports).where("action = 'replaced'")
+    winners = materialize(winners.withColumn("report_id", F.col("delivery_id")), "winning-deliveries")
+    items = materialize(payloads.check_items(as_pending_reports(winners, deliveries), run_date), "report-items")
+    displaced = reports.select("report_id", *PERIOD_KEY).join(winners.drop("report_id"), PERIOD_KEY)
+    displaced = materialize(displaced.select("report_id", "company_id", "delivery_id"), "displaced-reports")
+    differences = restatement_differences(displaced, tx.read(tables.LEDGER_LINES), items, load_catalog(tx))
+    tx.replace(tables.RESTATED_POSTINGS, differences)
+
+
 def inspect_landing_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """What a landing folder holds, before loading it: each file's keys, size and items, and whether it is new."""
     files = inspect(read_landing_folder(warehouse.spark, folder))

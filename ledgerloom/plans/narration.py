@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
@@ -20,7 +20,7 @@ from ledgerloom.operators.replies import DETECTION, EXECUTIVE, HIGHLIGHT, read_h
 from ledgerloom.operators.scope import Scope
 from ledgerloom.plans.analysis import Analysis
 from ledgerloom.session import materialize
-from ledgerloom.sources.exports import export_markdown
+from ledgerloom.sources.exports import export_markdown, report_path
 from ledgerloom.sources.models import TextModel
 from ledgerloom.sources.warehouse import Transaction
 from ledgerloom.tables import COMPANY_KEY, KPI_KEY, MONTH_KEY
@@ -29,9 +29,41 @@ HIGHLIGHT_BATCH_SIZE = 200
 REPORT_FOLDER = "reports"
 
 
-def _upsert_highlights(tx: Transaction, highlights: DataFrame) -> None:
+def _with_highlight_ids(tx: Transaction, highlights: DataFrame) -> DataFrame:
     table = tables.ANOMALY_HIGHLIGHTS
-    tx.upsert(table, fill_ids(highlights, "highlight_id", table.key, tx.highest(table, "highlight_id")))
+    return fill_ids(highlights, "highlight_id", table.key, tx.highest(table, "highlight_id"))
+
+
+def _ask(model: TextModel, rows: DataFrame, prompt: Column, kind: str) -> DataFrame:
+    """The model's answers, each with the ``prompt_digest`` that ties a stored text to the prompt that it came from."""
+    return model.answer(rows.withColumn("prompt", prompt).withColumn("prompt_digest", F.sha2("prompt", 256)), kind)
+
+
+def _explain(
+    tx: Transaction, analysis: Analysis, queue: DataFrame, model: TextModel | None, run_time: datetime, *keep: str
+) -> DataFrame:
+    """Store highlights for ``queue``, a plain scan of anomalies that have none. Returns their outcomes and texts."""
+    payloads = analysis.payloads(queue)
+    if model is None:
+        explained = explanations.plain_highlights(payloads).withColumn("prompt_digest", F.lit(None).cast("string"))
+    else:
+        explained = read_highlights(_ask(model, payloads, prompts.highlight_prompt(), HIGHLIGHT))
+    explained = explained.select(*KPI_KEY, *keep, "prompt_digest", "tr_explanation", "en_explanation", "error")
+    explained = materialize(explained, "explained-anomalies")
+
+    texts = explanations.texts_by_language(explained, "prompt_digest")
+    texts = texts.withColumns({"highlight_id": F.lit(None), "created_at": F.lit(run_time)})
+    tx.append(tables.ANOMALY_HIGHLIGHTS, _with_highlight_ids(tx, texts))
+    failed = explained.where("error IS NOT NULL").withColumn("failed_at", F.lit(run_time))
+    tx.replace(tables.FAILED_HIGHLIGHTS, failed, scope=explained.select(*KPI_KEY))
+
+    outcome = """CASE
+        WHEN error IS NOT NULL THEN 'failed'
+        WHEN tr_explanation = '' AND en_explanation = '' THEN 'empty'
+        ELSE 'stored'
+    END AS outcome"""
+    highlights = ["nullif(tr_explanation, '') AS highlight_tr", "nullif(en_explanation, '') AS highlight_en"]
+    return explained.selectExpr(*KPI_KEY, *keep, outcome, *highlights)
 
 
 def generate_highlights(
@@ -49,28 +81,28 @@ def generate_highlights(
     waiting = explanations.unexplained(analysis.anomalies, tx.read(tables.ANOMALY_HIGHLIGHTS))
     order = [most_severe_first(), "month", "metric_name"]
     queue = materialize(ranked(waiting, "queue_rank", COMPANY_KEY, order, batch_size), "highlight-queue")
-    payloads = analysis.payloads(queue)
-    if model is None:
-        explained = explanations.plain_highlights(payloads)
-    else:
-        explained = read_highlights(model.answer(payloads.withColumn("prompt", prompts.highlight_prompt()), HIGHLIGHT))
-    explained = explained.select(*KPI_KEY, "queue_rank", "curr_value", "tr_explanation", "en_explanation", "error")
-    explained = materialize(explained, "explained-anomalies")
+    return _explain(tx, analysis, queue, model, run_time, "queue_rank")
 
-    texts = explanations.texts_by_language(explained, "curr_value").withColumns(
-        {"highlight_id": F.lit(None), "created_at": F.lit(run_time), "explained_value": F.col("curr_value")}
-    )
-    _upsert_highlights(tx, texts)
-    failed = explained.where("error IS NOT NULL").withColumn("failed_at", F.lit(run_time))
-    tx.replace(tables.FAILED_HIGHLIGHTS, failed, scope=explained.select(*KPI_KEY))
 
-    outcome = """CASE
-        WHEN error IS NOT NULL THEN 'failed'
-        WHEN tr_explanation = '' AND en_explanation = '' THEN 'empty'
-        ELSE 'stored'
-    END AS outcome"""
-    highlights = ["nullif(tr_explanation, '') AS highlight_tr", "nullif(en_explanation, '') AS highlight_en"]
-    return explained.selectExpr(*KPI_KEY, "queue_rank", outcome, *highlights)
+def refresh_outdated_highlights(
+    tx: Transaction, analysis: Analysis, model: TextModel | None, run_time: datetime
+) -> DataFrame:
+    """Delete, in every language, the highlights about a value that late postings have changed, and explain afresh.
+
+    Returns each such KPI with both values, the number of texts ``dropped``, and an ``outcome`` and texts as from
+    ``generate_highlights``. The outcome is withdrawn, and no model is asked, if the KPI is no anomaly any more.
+    """
+    stored = analysis.in_scope(tx.read(tables.ANOMALY_HIGHLIGHTS))
+    outdated = explanations.outdated(stored, analysis.tagged, tx.read(tables.RAW_REPORTS))
+    outdated = materialize(outdated, "outdated-highlights")
+    tx.delete(tables.ANOMALY_HIGHLIGHTS, outdated.select(*KPI_KEY))
+
+    analysis = analysis.within(Scope.of(outdated, COMPANY_KEY))
+    queue = materialize(analysis.anomalies.join(outdated, KPI_KEY, "left_semi"), "highlight-queue")
+    return outdated.join(_explain(tx, analysis, queue, model, run_time), KPI_KEY, "left").selectExpr(
+        *KPI_KEY, "written_at", "old_value", "value", "highlights AS dropped",
+        "coalesce(outcome, 'withdrawn') AS outcome", "highlight_tr", "highlight_en",
+    )
 
 
 def merge_highlight_replies(tx: Transaction, replies: DataFrame) -> DataFrame:
@@ -83,7 +115,8 @@ def merge_highlight_replies(tx: Transaction, replies: DataFrame) -> DataFrame:
     unmatched = triage.lacking(replies.select(*tables.UNMATCHED_REPLIES.columns).distinct(), register)
     tx.upsert(tables.UNMATCHED_REPLIES, unmatched)
     merged = materialize(explanations.merge_replies(read_highlights(replies), register, stored), "merged-highlights")
-    _upsert_highlights(tx, merged.where("action != 'kept'").withColumn("explained_value", F.lit(None)))
+    changed = merged.where("action != 'kept'").withColumn("prompt_digest", F.lit(None))
+    tx.upsert(tables.ANOMALY_HIGHLIGHTS, _with_highlight_ids(tx, changed))
     return merged.drop("highlight_id")
 
 
@@ -94,7 +127,7 @@ def explain_detections(analysis: Analysis, model: TextModel | None = None) -> Da
         answered = anomalies.withColumn("body", F.lit(None).cast("string"))
     else:
         prompt = prompts.detection_prompt(analysis.settings.thresholds)
-        answered = model.answer(anomalies.withColumn("prompt", prompt), DETECTION)
+        answered = _ask(model, anomalies, prompt, DETECTION)
     return explanations.with_detection_explanation(answered)
 
 
@@ -111,7 +144,20 @@ def write_reports(digest: DataFrame, companies: DataFrame, model: TextModel | No
     briefs = brief_months(digest, companies)
     if model is None:
         return reports.fallback_reports(briefs, forms=("itemised",))
-    return reports.executive_reports(model.answer(briefs.withColumn("prompt", prompts.executive_prompt()), EXECUTIVE))
+    return reports.executive_reports(_ask(model, briefs, prompts.executive_prompt(), EXECUTIVE))
+
+
+def _in_editions(reports: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give ``reports`` their company's ``edition``. One that starts a new edition brings its other reports along."""
+    key = tables.REPORT_FILES.key
+    stored = Scope(reports.select(*COMPANY_KEY)).keep(stored)
+    compared = stored.join(reports.select(*key, F.col("file_name").alias("new_name")), key, "left")
+    editions = compared.groupBy("company_id").agg(
+        F.expr("max(edition) + int(bool_or(new_name != file_name) IS TRUE) AS current_edition")
+    )
+    others = compared.where("new_name IS NULL").join(editions, "company_id").where("edition < current_edition")
+    everything = reports.join(editions, "company_id", "left").unionByName(others, allowMissingColumns=True)
+    return everything.withColumn("edition", F.coalesce("current_edition", F.lit(1)))
 
 
 def publish_reports(
@@ -119,14 +165,27 @@ def publish_reports(
 ) -> DataFrame:
     """Render reports as Markdown into ``report_files``, and export those of ``company_ids``, or all, as named files.
 
-    The files go to the warehouse's ``reports`` folder. Returns the rows that were stored.
+    The files go to a folder for each company and ``edition`` under the warehouse's ``reports``, which holds one file
+    per month and language. No file is ever removed, so a report that returns under another name, as after a renaming,
+    starts its company's next edition. Files that cannot be written go to ``failed_exports``. Returns the new reports.
     """
+    table = tables.REPORT_FILES
     named = with_company(reports.with_markdown(written), tx.read(tables.COMPANIES))
-    tx.upsert(tables.REPORT_FILES, named.withColumn("file_name", reports.report_file_name(run_date)))
-    stored = tx.written(tables.REPORT_FILES)
-    chosen = stored if company_ids is None else stored.where(F.col("company_id").isin(company_ids))
-    tx.start(lambda: export_markdown(chosen, tx.warehouse.path(REPORT_FOLDER)))
-    return stored
+    named = named.withColumns({"file_name": reports.report_file_name(run_date), "edition": F.lit(1)}).to(table.schema)
+    if tx.has(table):
+        named = materialize(named, "report-files")
+        tx.upsert(table, _in_editions(named, tx.read(table)))
+    else:
+        tx.append(table, named)
+        named = tx.written(table)
+    chosen = tx.written(table).where(F.lit(True) if company_ids is None else F.col("company_id").isin(company_ids))
+
+    def export() -> None:
+        failures = export_markdown(chosen, tx.warehouse.path(REPORT_FOLDER))
+        tx.replace(tables.FAILED_EXPORTS, failures, scope=chosen.select(report_path()))
+
+    tx.start(export)
+    return named
 
 
 def publish_latest_reports(tx: Transaction, analysis: Analysis, model: TextModel | None, run_date: date) -> DataFrame:

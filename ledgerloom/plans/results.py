@@ -7,11 +7,14 @@ was ever put up for review, with its id and its verdict.
 from __future__ import annotations
 
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.catalog import Catalog
+from ledgerloom.catalog import TOTALS, Catalog
+from ledgerloom.functions.money import total
 from ledgerloom.operators import contributors, triage
 from ledgerloom.operators.detection import detect_anomalies
 from ledgerloom.operators.identifiers import fill_ids
@@ -20,7 +23,10 @@ from ledgerloom.operators.scope import Scope
 from ledgerloom.plans.analysis import Analysis
 from ledgerloom.session import materialize
 from ledgerloom.sources.warehouse import Transaction, Warehouse
-from ledgerloom.tables import COMPANY_KEY, KPI_KEY
+from ledgerloom.tables import COMPANY_KEY, KPI_KEY, Table
+
+_REGISTER_PLACE = ["month", "anomaly_id"]
+"""The id alone identifies a registered anomaly. Its month spares an upsert the search through other partitions."""
 
 
 def upsert_kpis(tx: Transaction, kpis: DataFrame, catalog: Catalog) -> None:
@@ -42,26 +48,81 @@ def register_anomalies(tx: Transaction, detected: DataFrame, run_time: datetime,
     register = scope.prune(tx.read(table), COMPANY_KEY) if scope else tx.read(table)
     changed = triage.merge_detections(detected, register, run_time, how="left").where("differs")
     changed = changed.withColumnRenamed("stored_id", "anomaly_id")
-    tx.upsert(table, fill_ids(changed, "anomaly_id", KPI_KEY, tx.highest(table, "anomaly_id")))
+    tx.upsert(table, fill_ids(changed, "anomaly_id", KPI_KEY, tx.highest(table, "anomaly_id")), on=_REGISTER_PLACE)
+
 
+def _write_differences(tx: Transaction, table: Table, stored: DataFrame, rows: DataFrame) -> None:
+    """Turn ``stored``, a part of ``table``, into ``rows``. Partitions in which nothing differs are not written."""
+    rows, stored = rows.to(table.schema), stored.select(*table.columns)
+    if tx.has(table):
+        rows = materialize(rows, table.name)
+        tx.replace(table, rows.subtract(stored), scope=stored.subtract(rows).select(*table.key))
+    else:
+        tx.append(table, rows)
 
-def rebuild_results(tx: Transaction, analysis: Analysis, run_time: datetime, with_contributors: bool = True) -> None:
-    """Store the KPIs of ``analysis`` with their anomalies and contributors, for the companies in its scope.
 
-    A back-dated posting moves the baselines of the year after it, so a company's stored rows are always replaced as a
-    whole. Other companies' rows are not touched. An anomaly that no longer holds stays in the register but loses its
-    contributors, which ``backfill_contributors`` can supply from today's ledger.
+def rebuild_results(
+    tx: Transaction, analysis: Analysis, run_time: datetime, with_contributors: bool = True, from_scratch: bool = False
+) -> None:
+    """Bring the stored KPIs, anomalies and contributors of the companies in the scope of ``analysis`` in line with it.
+
+    A back-dated posting moves the baselines of the year after it, so whole histories are compared. Totals are renewed
+    for companies that have them stored. What the analysis does not speak for stays, unless it is ``from_scratch``: the
+    rows of metrics outside its catalogue, and the contributors of anomalies that it does not find. A sum that is too
+    large to be money goes to ``overflowing_kpis``.
     """
-    companies = analysis.scope.keys.select(*COMPANY_KEY) if analysis.scope else None
-    tx.replace(tables.MONTHLY_KPIS, describe_kpis(analysis.kpis, analysis.catalog), companies)
-    detected = detect_anomalies(tx.written(tables.MONTHLY_KPIS), analysis.settings.thresholds)
-    tx.replace(tables.ANOMALIES, detected, companies)
-    detected = tx.written(tables.ANOMALIES)
+    catalog = analysis.catalog
+    is_analysed = F.lit(from_scratch) | F.col("metric_name").isin(*catalog.names, *TOTALS)
+
+    def stored(table: Table) -> DataFrame:
+        return analysis.in_scope(tx.read(table), COMPANY_KEY).where(is_analysed)
+
+    sums = materialize(analysis.sums, "kpis")
+    if tx.has(tables.MONTHLY_KPIS) and not (analysis.settings.with_totals or from_scratch):
+        old_totals = stored(tables.MONTHLY_KPIS).where(F.col("metric_name").isin(*TOTALS))
+        totals = total_kpis(sums.join(old_totals, COMPANY_KEY, "left_semi"), catalog.total_members())
+        sums = materialize(sums.unionByName(totals), "kpis")
+    kpis = sums.where("value IS NOT NULL")
+    _write_differences(tx, tables.MONTHLY_KPIS, stored(tables.MONTHLY_KPIS), describe_kpis(kpis, catalog))
+    overflowing = sums.where("value IS NULL")
+    if tx.has(tables.OVERFLOWING_KPIS) or not overflowing.isEmpty():
+        _write_differences(tx, tables.OVERFLOWING_KPIS, stored(tables.OVERFLOWING_KPIS), overflowing)
+
+    detected = materialize(detect_anomalies(kpis, analysis.settings.thresholds), "anomalies")
+    _write_differences(tx, tables.ANOMALIES, stored(tables.ANOMALIES), detected)
     if with_contributors:
-        tx.replace(tables.ANOMALY_CONTRIBUTORS, analysis.contributors_of(Scope(detected.select(*KPI_KEY))), companies)
+        anomalous, before = Scope(detected.select(*KPI_KEY)), stored(tables.ANOMALY_CONTRIBUTORS)
+        before = before if from_scratch else anomalous.keep(before)
+        _write_differences(tx, tables.ANOMALY_CONTRIBUTORS, before, analysis.contributors_of(anomalous))
     register_anomalies(tx, detected, run_time, analysis.scope)
 
 
+def refresh_results(tx: Transaction, analysis: Analysis, run_time: datetime, with_contributors: bool = True) -> None:
+    """``rebuild_results`` for only those companies whose ledger, catalogue or settings changed since the last refresh.
+
+    ``analysed_ledgers`` keeps a checksum of each. To force a company's rebuild, delete its row there.
+    """
+    table, scope = tables.ANALYSED_LEDGERS, analysis.scope
+    recipe = sha256(repr((analysis.settings, analysis.catalog, with_contributors)).encode()).hexdigest()
+    lines = tx.read(tables.LEDGER_LINES)
+    ledgers = (scope.prune(lines) if scope else lines).groupBy("company_id").agg(
+        F.count("*").alias("line_count"),
+        total("amount").alias("amount_total"),
+        F.bit_xor(F.xxhash64("line_id", "source_report_id")).alias("checksum"),
+        F.lit(recipe).alias("recipe"),
+    )
+    ledgers = scope.settle(ledgers) if scope else ledgers
+    if not tx.has(table):
+        tx.append(table, ledgers)
+        rebuild_results(tx, analysis, run_time, with_contributors)
+        return
+    ledgers, known = materialize(ledgers, "ledgers"), analysis.in_scope(tx.read(table))
+    changed = Scope.of(ledgers.subtract(known).union(known.subtract(ledgers)), COMPANY_KEY)
+    if changed.size:
+        tx.replace(table, changed.keep(ledgers), scope=changed.keys)
+        rebuild_results(tx, analysis.within(changed), run_time, with_contributors)
+
+
 def registered_label_totals(analysis: Analysis, anomalies: Scope) -> DataFrame:
     """Label totals that cover these registered anomalies, whose names may be metrics or plain account names."""
     tagged = tag_lines_and_accounts(analysis.lines, analysis.catalog)
@@ -99,11 +160,12 @@ def apply_status_updates(tx: Transaction, updates: DataFrame) -> None:
     Nothing else in the register changes. The winning decision is kept in ``latest_decisions``, so an older one that
     turns up in a later run does not undo it.
     """
-    register = tx.read(tables.ANOMALY_REGISTER)
+    named = Scope(updates.select("anomaly_id"))
+    register = named.prune(tx.read(tables.ANOMALY_REGISTER))
     tx.upsert(tables.REJECTED_UPDATES, triage.unusable_updates(updates, register))
-    decided = triage.newly_decided(register, updates, tx.read(tables.LATEST_DECISIONS))
+    decided = triage.newly_decided(register, updates, named.prune(tx.read(tables.LATEST_DECISIONS)))
     tx.upsert(tables.LATEST_DECISIONS, decided)
-    tx.upsert(tables.ANOMALY_REGISTER, decided.where("status != old_status"))
+    tx.upsert(tables.ANOMALY_REGISTER, decided.where("status != old_status"), on=_REGISTER_PLACE)
 
 
 def purge_stale_anomalies(tx: Transaction, analysis: Analysis) -> DataFrame:
@@ -114,7 +176,7 @@ def purge_stale_anomalies(tx: Transaction, analysis: Analysis) -> DataFrame:
     """
     register = analysis.in_scope(tx.read(tables.ANOMALY_REGISTER)).select("anomaly_id", *KPI_KEY, "status")
     judged = materialize(triage.with_staleness(register, analysis.anomalies), "judged-anomalies")
-    tx.delete(tables.ANOMALY_REGISTER, judged.where("is_stale").select("anomaly_id"))
+    tx.delete(tables.ANOMALY_REGISTER, judged.where("is_stale").select(*_REGISTER_PLACE))
     for table in (tables.ANOMALY_CONTRIBUTORS, tables.ANOMALY_HIGHLIGHTS, tables.FAILED_HIGHLIGHTS):
         children = analysis.in_scope(tx.read(table)).select(*KPI_KEY)
         tx.delete(table, triage.lacking(children, judged.where("NOT is_stale")))

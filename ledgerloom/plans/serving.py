@@ -11,20 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.operators import month_views
+from ledgerloom.operators import month_views, triage
+from ledgerloom.operators.contributors import EVIDENCE_LIMIT
 from ledgerloom.operators.details import executive_digest
-from ledgerloom.operators.explanations import with_highlights
+from ledgerloom.operators.explanations import unexplained, with_highlights
 from ledgerloom.operators.kpis import with_change
 from ledgerloom.operators.prompts import prompt_exports
+from ledgerloom.operators.ranking import collect_in_order, most_severe_first, ranked
 from ledgerloom.operators.scope import Scope
-from ledgerloom.plans import narration
+from ledgerloom.plans import ingest, narration
 from ledgerloom.plans.analysis import Analysis, Settings, StoredAnalysis
 from ledgerloom.plans.results import rebuild_results
 from ledgerloom.session import materialize
 from ledgerloom.sources.exports import write_json_lines
 from ledgerloom.sources.models import TextModel
 from ledgerloom.sources.warehouse import Transaction, Warehouse
-from ledgerloom.tables import COMPANY_KEY, MONTH_KEY
+from ledgerloom.tables import COMPANY_KEY, KPI_KEY, MONTH_KEY, POSTING_COLUMNS
 
 VIEW_FOLDER = "exports/month_views"
 PROMPT_FOLDER = "exports/prompts"
@@ -42,18 +44,41 @@ def answer_requests(tx: Transaction, analysis: Analysis, requests: DataFrame, mo
     companies = tx.read(tables.COMPANIES)
     wanted = materialize(month_views.accepted_months(requests, companies, "no_highlights"), "requested-months")
     analysis = analysis.within(Scope(wanted.select(*MONTH_KEY))).with_pinned_kpis()
-    overview = tx.start(lambda: materialize(analysis.overview, "overview"))
     details = materialize(analysis.details, "anomaly-details")
 
     reported = executive_digest(details).join(wanted.where("NOT no_highlights"), MONTH_KEY, "left_semi")
     reports = materialize(narration.write_reports(reported, companies, model), "executive-reports")
-    views = month_views.month_views(wanted, month_views.month_contents(overview.result(), details), reports)
+    views = month_views.month_views(wanted, month_views.month_contents(analysis.overview, details), reports)
     stored_views = tx.start(lambda: materialize(views, "month-views"))
     narration.publish_reports(tx, reports)
     write_json_lines(stored_views.result(), "view_json", tx.warehouse.new_path(VIEW_FOLDER))
 
-    resolved = month_views.resolve_requests(requests, companies)
-    return resolved.join(stored_views.result(), [*MONTH_KEY, "no_highlights"], "left")
+    return month_views.hand_out(month_views.resolve_requests(requests, companies), stored_views.result())
+
+
+def review_lists(
+    analysis: Analysis,
+    status: str | None = triage.OPEN,
+    inbox_limit: int = 100,
+    unexplained_limit: int = 100,
+    evidence_limit: int = EVIDENCE_LIMIT,
+) -> DataFrame:
+    """Two lists for each company of ``analysis``: its latest anomalies of one ``status``, and its worst unexplained.
+
+    There is one row per anomaly on either, with its ``inbox_rank`` and ``unexplained_rank`` (null where it is not
+    listed) and its largest postings as ``evidence``. No table is changed.
+    """
+    anomalies = triage.with_status(analysis.pinned_anomalies, analysis.read_pruned(tables.ANOMALY_REGISTER))
+    inbox = triage.inbox(anomalies, status, inbox_limit).select(*KPI_KEY, F.col("list_rank").alias("inbox_rank"))
+    waiting = unexplained(analysis.pinned_anomalies, analysis.read_pruned(tables.ANOMALY_HIGHLIGHTS))
+    order = [most_severe_first(), "month", "metric_name"]
+    worst = ranked(waiting, "unexplained_rank", COMPANY_KEY, order, unexplained_limit)
+    listed = materialize(inbox.join(worst.select(*KPI_KEY, "unexplained_rank"), KPI_KEY, "full"), "review-lists")
+
+    postings = analysis.evidence_of(Scope(listed.select(*KPI_KEY)), evidence_limit).groupBy(*KPI_KEY)
+    evidence = postings.agg(collect_in_order("evidence_rank", F.struct("line_id", *POSTING_COLUMNS)).alias("evidence"))
+    measures = anomalies.select(*KPI_KEY, "status", "curr_value", "severity_score")
+    return listed.join(measures, KPI_KEY).join(evidence, KPI_KEY)
 
 
 def rebuild_missing_months(
@@ -73,7 +98,7 @@ def rebuild_missing_months(
     companies = Scope.of(missing, COMPANY_KEY)
     if companies.size:
         with warehouse.transaction() as tx:
-            rebuild_results(tx, Analysis(tx, settings, companies), run_time)
+            rebuild_results(tx, Analysis(tx, settings, companies), run_time, from_scratch=True)
 
     results = (tables.MONTHLY_KPIS, tables.ANOMALIES, tables.ANOMALY_CONTRIBUTORS)
     months = (
@@ -125,6 +150,7 @@ def register_sql_views(warehouse: Warehouse) -> None:
     for table in tables.all_tables():
         if warehouse.has(table):
             warehouse.read(table).createOrReplaceTempView(table.name)
+    ingest.read_reports(warehouse).createOrReplaceTempView(tables.RAW_REPORTS.name)
     with_change(warehouse.read(tables.MONTHLY_KPIS)).createOrReplaceTempView(KPIS_WITH_CHANGE_VIEW)
     explained = with_highlights(warehouse.read(tables.ANOMALY_REGISTER), warehouse.read(tables.ANOMALY_HIGHLIGHTS))
     explained.createOrReplaceTempView(ANOMALIES_WITH_HIGHLIGHTS_VIEW)

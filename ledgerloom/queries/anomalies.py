@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from ledgerloom import tables
 from ledgerloom.operators import detection, outliers, triage
 from ledgerloom.operators.detection import Thresholds
-from ledgerloom.plans import results
+from ledgerloom.operators.scope import Scope
+from ledgerloom.plans import results, serving
 from ledgerloom.plans.analysis import Analysis, Settings
 from ledgerloom.queries import AS_OF
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.tables import KPI_KEY
+from ledgerloom.tables import COMPANY_KEY, KPI_KEY
 
 _MEASURES = ["prev_value", "curr_value", "pct_change", "severity_score"]
 
@@ -56,7 +57,7 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_peer_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each anomaly, how many companies with the same business model moved the same way in that month."""
     analysis = Analysis(Warehouse.over(spark, data_dir)).with_pinned_kpis()
-    return triage.with_peer_context(analysis.pinned_anomalies, analysis.kpis, analysis.store.read(tables.COMPANIES))
+    return triage.with_peer_context(detection.judge(analysis.kpis), analysis.store.read(tables.COMPANIES))
 
 
 def clean_baseline_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +90,9 @@ def anomaly_status_update(spark: SparkSession, data_dir: str, out_dir: str | Non
     return triage.update_outcomes(updates, register)
 
 
-def _with_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse.over(spark, data_dir)
-    return triage.with_status(Analysis(warehouse).anomalies, warehouse.read(tables.ANOMALY_REGISTER))
+def _with_status(spark: SparkSession, data_dir: str, company_ids: Sequence[str] | None = None) -> DataFrame:
+    analysis = Analysis.of_companies(Warehouse.over(spark, data_dir), company_ids)
+    return triage.with_status(analysis.anomalies, analysis.read_pruned(tables.ANOMALY_REGISTER))
 
 
 def anomalies_for_month(
@@ -109,7 +110,26 @@ def anomalies_for_month(
 
 
 def anomalies_for_company(
-    spark: SparkSession, data_dir: str, status: str | None = triage.OPEN, limit: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    status: str | None = triage.OPEN,
+    limit: int = 100,
+    company_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Each company's inbox: its most recent anomalies of one status, or of any for ``None``."""
-    return triage.inbox(_with_status(spark, data_dir), status, limit).select(*KPI_KEY, "list_rank", *_MEASURES)
+    """The inbox of each company, or each named one: its most recent anomalies of one status, or of any for ``None``."""
+    listed = triage.inbox(_with_status(spark, data_dir, company_ids), status, limit)
+    return listed.select(*KPI_KEY, "list_rank", *_MEASURES)
+
+
+def company_review_lists(
+    spark: SparkSession,
+    data_dir: str,
+    companies: DataFrame | None = None,
+    status: str | None = triage.OPEN,
+    inbox_limit: int = 100,
+    unexplained_limit: int = 100,
+) -> DataFrame:
+    """The inbox and the worst unexplained anomalies, with evidence, of ``companies``: by default those in requests."""
+    warehouse = Warehouse.over(spark, data_dir)
+    named = Scope.of(warehouse.read(tables.VIEW_REQUESTS) if companies is None else companies, COMPANY_KEY)
+    return serving.review_lists(Analysis(warehouse, scope=named), status, inbox_limit, unexplained_limit)

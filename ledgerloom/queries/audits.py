@@ -10,6 +10,7 @@ from ledgerloom.operators import accounts, distortions, month_views, postings, r
 from ledgerloom.operators.companies import posting_date_ranges
 from ledgerloom.plans.analysis import Analysis
 from ledgerloom.plans.checks import check_integrity
+from ledgerloom.plans.ingest import read_reports
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -22,7 +23,7 @@ def integrity_check(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def reports_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw report against its ledger lines: how many there are, and whether its status agrees."""
     warehouse = Warehouse.over(spark, data_dir)
-    return reconciliation.reconcile_reports(warehouse.read(tables.RAW_REPORTS), warehouse.read(tables.LEDGER_LINES))
+    return reconciliation.reconcile_reports(read_reports(warehouse), warehouse.read(tables.LEDGER_LINES))
 
 
 def overlapping_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import tables
@@ -30,9 +32,11 @@ def contributor_candidates(spark: SparkSession, data_dir: str, rule: Contributor
     return analysis.anomalous.settle(contributors.candidates(totals, rule))
 
 
-def evidence_transactions(spark: SparkSession, data_dir: str, limit: int = EVIDENCE_LIMIT) -> DataFrame:
-    """The largest postings behind each anomaly, for a person to verify."""
-    analysis = Analysis(Warehouse.over(spark, data_dir))
+def evidence_transactions(
+    spark: SparkSession, data_dir: str, limit: int = EVIDENCE_LIMIT, company_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """The largest postings behind each anomaly of all companies or the named ones, for a person to verify."""
+    analysis = Analysis.of_companies(Warehouse.over(spark, data_dir), company_ids)
     return analysis.evidence_of(analysis.anomalous, limit)
 
 

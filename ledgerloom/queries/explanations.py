@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,19 @@ def generate_highlights(
         return narration.generate_highlights(tx, Analysis(tx), model, run_time, batch_size)
 
 
+def outdated_highlights(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = AS_OF,
+    model: TextModel | None = None,
+) -> DataFrame:
+    """Drop the highlights whose value late postings have changed, and have ``model`` explain what is still flagged."""
+    with Warehouse.over(spark, data_dir, out_dir).transaction() as tx:
+        model = model or RecordedModel(tx.read(tables.MODEL_REPLIES))
+        return narration.refresh_outdated_highlights(tx, Analysis(tx), model, run_time)
+
+
 def highlight_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the recorded replies into the stored highlights. Returns all highlights with what happened to each."""
     with Warehouse.over(spark, data_dir, out_dir).transaction() as tx:
@@ -77,14 +91,16 @@ def anomalies_with_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained
 
 
-def _unexplained(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse.over(spark, data_dir)
-    return unexplained(Analysis(warehouse).anomalies, warehouse.read(tables.ANOMALY_HIGHLIGHTS))
+def _unexplained(spark: SparkSession, data_dir: str, company_ids: Sequence[str] | None = None) -> DataFrame:
+    analysis = Analysis.of_companies(Warehouse.over(spark, data_dir), company_ids)
+    return unexplained(analysis.anomalies, analysis.read_pruned(tables.ANOMALY_HIGHLIGHTS))
 
 
-def missing_highlights(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    """The most severe anomalies of all companies that have no explanation in any language."""
-    listed = triage.most_severe(_unexplained(spark, data_dir), limit)
+def missing_highlights(
+    spark: SparkSession, data_dir: str, limit: int = 100, company_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """The most severe anomalies, of all companies or the named ones, that have no explanation in any language."""
+    listed = triage.most_severe(_unexplained(spark, data_dir, company_ids), limit)
     return listed.select(*KPI_KEY, "list_rank", "prev_value", "curr_value", "pct_change", "severity_score")
 
 

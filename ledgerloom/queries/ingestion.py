@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import tables
-from ledgerloom.functions.money import or_zero
 from ledgerloom.operators import payloads
-from ledgerloom.operators.deliveries import refresh_summary
+from ledgerloom.operators.deliveries import fetch_requests, refresh_summary
 from ledgerloom.operators.reconciliation import line_counts
-from ledgerloom.plans import ingest
-from ledgerloom.plans.runs import Selection, full_run
+from ledgerloom.plans import ingest, runs
+from ledgerloom.plans.runs import Selection
 from ledgerloom.queries import AS_OF
 from ledgerloom.sources.models import RecordedModel
+from ledgerloom.sources.report_sources import RecordedSource
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.tables import PERIOD_KEY, POSTING_COLUMNS
 
@@ -30,7 +30,16 @@ def ledger_full_run(
     """Run every stage on the delivery feed, with the recorded replies as the model, and sum up each company."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)
     model = RecordedModel(warehouse.read(tables.MODEL_REPLIES))
-    return full_run(warehouse, warehouse.read(tables.REPORT_DELIVERIES), run_time, model, selection=selection)
+    return runs.full_run(warehouse, warehouse.read(tables.REPORT_DELIVERIES), run_time, model, selection=selection)
+
+
+def fetch_and_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = AS_OF
+) -> DataFrame:
+    """Fetch what was asked for over the API and run every later stage, with recorded deliveries and replies."""
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    deliveries, model = warehouse.read(tables.REPORT_DELIVERIES), RecordedModel(warehouse.read(tables.MODEL_REPLIES))
+    return runs.fetch_and_run(warehouse, fetch_requests(deliveries), RecordedSource(deliveries), run_time, model)
 
 
 def _companies_marked(tx: Transaction, flag: str) -> DataFrame:
@@ -51,7 +60,7 @@ def company_register(
 def company_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update names and business models from the stored reports. Returns all companies, with ``changed``."""
     with Warehouse.over(spark, data_dir, out_dir).transaction() as tx:
-        ingest.enrich_companies(tx, tx.read(tables.RAW_REPORTS))
+        ingest.enrich_companies(tx)
     return _companies_marked(tx, "changed").drop("created_at")
 
 
@@ -70,6 +79,15 @@ def bronze_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return refresh_summary(winners, reports, lines)
 
 
+def restatement_diff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = AS_OF
+) -> DataFrame:
+    """Which postings the forced deliveries would add, remove or amend, and in which metrics, before they are merged."""
+    with Warehouse.over(spark, data_dir, out_dir).transaction() as tx:
+        ingest.preview_restatements(tx, tx.read(tables.REPORT_DELIVERIES), run_time.date())
+    return tx.read(tables.RESTATED_POSTINGS)
+
+
 def payload_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every stored report as it was sent, for audits."""
     return payloads.explode_items(Warehouse.over(spark, data_dir).read(tables.RAW_REPORTS))
@@ -93,13 +111,13 @@ def pending_drain(
         outcomes = ingest.drain_pending(tx, run_time.date())
     action = "CASE WHEN lines_added IS NULL THEN 'skipped' WHEN status = 'error' THEN 'failed' ELSE 'loaded' END"
     return (
-        tx.read(tables.RAW_REPORTS)
-        .join(outcomes.drop("status"), "report_id", "left")
+        ingest.read_reports(tx)
+        .join(outcomes.drop("status").alias("outcome"), "report_id", "left")
         .join(line_counts(tx.read(tables.LEDGER_LINES)), "report_id", "left")
         .select(
             "report_id", "company_id", F.expr(action).alias("action"), "status",
             F.zeroifnull("lines_added").alias("lines_added"),
-            or_zero("amount_added").alias("amount_added"),
+            F.expr("if(outcome.lines_added IS NULL, 0, amount_added) AS amount_added"),
             F.zeroifnull("line_count").alias("line_count"),
         )
     )

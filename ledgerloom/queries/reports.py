@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from ledgerloom import tables
 from ledgerloom.operators import month_views, reports
 from ledgerloom.operators.companies import company_names
+from ledgerloom.operators.fact_checks import check_reports
+from ledgerloom.operators.replies import EXECUTIVE, latest_replies
 from ledgerloom.operators.scope import Scope
 from ledgerloom.plans import narration, serving
 from ledgerloom.plans.analysis import Analysis
 from ledgerloom.queries import AS_OF
+from ledgerloom.session import materialize
 from ledgerloom.sources.models import RecordedModel, TextModel
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import MONTH_KEY
@@ -49,6 +52,20 @@ def executive_report(
     )
 
 
+def report_fact_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which anomalies each month's latest model-written report covers, omits or invents. No model is called.
+
+    Those that do not pass are stored in ``questioned_reports``, for a person to read before they go out.
+    """
+    with Warehouse.over(spark, data_dir, out_dir).transaction() as tx:
+        analysis = Analysis(tx)
+        replies = latest_replies(tx.read(tables.MODEL_REPLIES).where(F.col("kind") == EXECUTIVE), MONTH_KEY)
+        checked = check_reports(reports.model_entries(replies), analysis.anomalies, analysis.catalog)
+        checked = materialize(checked, "checked-reports")
+        tx.replace(tables.QUESTIONED_REPORTS, checked.where("NOT passed"))
+    return checked
+
+
 def fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each anomalous month's report from the data alone, itemised and as a bare count, in both languages."""
     fallbacks = reports.fallback_reports(reports.month_briefs(executive_digest(spark, data_dir)))

@@ -17,6 +17,13 @@ DEFAULT_SETTINGS = {
     # One company can hold a large part of a table: split its join partitions even if that costs a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams remember every delivery and KPI, which would outgrow the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A table has a folder or two per month. Listing that many needs no job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # A run or a stream's batch generates several hundred classes; keep them compiled from one batch to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
@@ -48,7 +55,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the result.
 
     Use it before several readers share an expensive or unrepeatable step. Unlike a cache, the result outlives lost
@@ -56,5 +63,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import os
 import re
 import uuid
@@ -19,8 +18,6 @@ from ledgerloom.session import materialize
 FILES_PER_TASK = 1000
 """Writing a small file takes a request to the store, so tasks are sized by their number of files, not of bytes."""
 
-log = logging.getLogger(__name__)
-
 
 def write_json_lines(rows: DataFrame, document: str, folder: str) -> None:
     """Write the JSON texts in the column ``document`` to the new ``folder``, one per line."""
@@ -64,14 +61,13 @@ def write_text_files(files: DataFrame, folder: str) -> DataFrame:
     return materialize(files.select("path", "text").mapInArrow(write, "path string, error string"), "unwritten-files")
 
 
-def export_markdown(reports: DataFrame, folder: str) -> DataFrame:
-    """Write each report's ``markdown`` as ``<folder>/company_id=<id>/<file_name>``; returns the files that failed.
+def report_path() -> Column:
+    """A stored report's ``path``. Companies with equal names get equal file names, so each has a folder of its own."""
+    parts = (F.url_encode("company_id"), "edition", "file_name")
+    return F.format_string("company_id=%s/edition=%d/%s", *parts).alias("path")
 
-    Companies with equal names get equal file names, so each has a folder of its own.
-    """
-    path = F.concat(F.lit("company_id="), F.url_encode("company_id"), F.lit("/"), "file_name")
-    files = reports.select(path.alias("path"), F.col("markdown").alias("text"))
-    failures = write_text_files(files.repartition(reports.count() // FILES_PER_TASK + 1, "path"), folder)
-    for failure in failures.take(1):
-        log.warning("%d report files were not written, such as %s: %s", failures.count(), failure.path, failure.error)
-    return failures
+
+def export_markdown(reports: DataFrame, folder: str) -> DataFrame:
+    """Write each report's ``markdown`` at its ``report_path`` under ``folder``; returns the files that failed."""
+    files = reports.select(report_path(), F.col("markdown").alias("text"))
+    return write_text_files(files.repartition(reports.count() // FILES_PER_TASK + 1, "path"), folder)

@@ -43,8 +43,8 @@ class RecordedModel:
 class HostedModel:
     """Answers from a live service, with every reply kept once in the warehouse's ``model_replies``.
 
-    Replies are committed before a job goes on to use them. A prompt that already has a usable reply is not sent
-    again, so a repeated or restarted run pays only for what is new, has changed or failed.
+    Each wave of replies is published before the next is asked for. A prompt that already has a usable reply is not
+    sent again, so a repeated or restarted run pays only for what is new, has changed or failed.
     """
 
     service: Service
@@ -53,13 +53,12 @@ class HostedModel:
     def answer(self, prompts: DataFrame, kind: str) -> DataFrame:
         key = [*SUBJECT_KEYS[kind], "prompt_digest"]
         prompts = materialize(prompts.withColumn("prompt_digest", F.sha2("prompt", 256)), "prompts")
-        with self.warehouse.transaction() as tx:
-            journal = tx.read(MODEL_REPLIES)
-            repeated = journal.join(prompts, key, "left_semi")
-            reused = materialize(latest_replies(usable_replies(repeated, kind), key), "reused-replies")
-            fresh = self.service.ask(prompts.join(reused, key, "left_anti").select(*key, "prompt"), "prompt")
-            entries = assign_ids(fresh, "reply_id", key, tx.highest(MODEL_REPLIES, "reply_id")).withColumns(
-                {"kind": F.lit(kind), "received_at": F.lit(datetime.now(timezone.utc))}
-            )
-            tx.append(MODEL_REPLIES, entries.to(MODEL_REPLIES.schema))
-        return prompts.join(reused.unionByName(fresh), key).drop("prompt_digest")
+        answered = usable_replies(self.warehouse.read(MODEL_REPLIES).join(prompts, key, "left_semi"), kind)
+        for wave in self.service.ask(prompts.join(answered, key, "left_anti").select(*key, "prompt"), "prompt"):
+            with self.warehouse.transaction() as tx:
+                entries = assign_ids(wave, "reply_id", key, tx.highest(MODEL_REPLIES, "reply_id")).withColumns(
+                    {"kind": F.lit(kind), "received_at": F.lit(datetime.now(timezone.utc))}
+                )
+                tx.append(MODEL_REPLIES, entries.to(MODEL_REPLIES.schema))
+        journal = self.warehouse.read(MODEL_REPLIES).where((F.col("kind") == kind) & F.isnotnull("prompt_digest"))
+        return prompts.join(latest_replies(journal, key), key)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -17,25 +18,35 @@ from ledgerloom.session import materialize
 class Service:
     """A caller-supplied function from text to text, and how hard it may be pressed.
 
-    At most ``concurrency`` calls run at a time. A call that raises is made up to ``attempts`` times, with a pause that
-    starts at ``pause_seconds`` and doubles.
+    Calls are made in chunks of about ``chunk_size``, at most ``concurrency`` chunks at a time. A call that raises is
+    made up to ``attempts`` times, with a pause that starts at ``pause_seconds`` and doubles.
     """
 
     call: Callable[[str], str]
     concurrency: int = 8
     attempts: int = 3
     pause_seconds: float = 1.0
+    chunk_size: int = 100
 
     def __post_init__(self) -> None:
-        if self.concurrency < 1 or self.attempts < 1:
-            raise ValueError("concurrency and attempts must be at least 1")
+        if min(self.concurrency, self.attempts, self.chunk_size) < 1:
+            raise ValueError("concurrency, attempts and chunk_size must be at least 1")
 
-    def ask(self, rows: DataFrame, argument: str) -> DataFrame:
+    def ask(self, rows: DataFrame, argument: str) -> Iterator[DataFrame]:
         """Call the service with each row's ``argument``, and put in its place the ``body`` or the ``error``.
 
-        The answers are stored before they are returned, so however often the result is read, no call is repeated.
-        Only the calls of a task that is lost half-way are made again.
+        The answers come in waves of ``concurrency`` chunks, and the next wave starts only when it is asked for. A
+        caller that keeps each wave therefore loses at most one to a stop. Reading a wave again repeats no call.
         """
+        rows = materialize(rows, "questions")
+        waves = math.ceil(rows.count() / (self.concurrency * self.chunk_size))
+        if waves:
+            dealt = rows.withColumn("wave", F.pmod(F.xxhash64("*"), F.lit(waves))).repartition("wave")
+            dealt = materialize(dealt, "waves", partition_by="wave")
+            for wave in range(waves):
+                yield self._answer(dealt.where(F.col("wave") == wave).drop("wave"), argument)
+
+    def _answer(self, rows: DataFrame, argument: str) -> DataFrame:
         call, attempts, pause_seconds = self.call, self.attempts, self.pause_seconds
 
         def attempt(text: str) -> tuple[str | None, str | None]:

@@ -26,8 +26,10 @@ class Folder:
     def size(self) -> int:
         return self._files.getContentSummary(self._at("")).getLength()
 
-    def count_entries(self, name: str) -> int:
-        return len(self._files.listStatus(self._at(name))) if self.exists(name) else 0
+    def names(self, name: str) -> list[str]:
+        """What the subfolder ``name`` holds, if it exists."""
+        entries = self._files.listStatus(self._at(name)) if self.exists(name) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -36,8 +38,8 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft_name: str) -> bool:
-        """Make a new small file appear at once, by way of a draft. Returns false if the name is taken."""
+    def publish_text(self, name: str, text: str, draft_name: str) -> None:
+        """Make a new small file appear at once, by way of a draft."""
         stream = self._files.create(self._at(draft_name), False)
         try:
             stream.write(bytearray(text.encode()))
@@ -45,4 +47,5 @@ class Folder:
             stream.close()
         target = self._at(name)
         self._files.mkdirs(target.getParent())
-        return not self._files.exists(target) and self._files.rename(self._at(draft_name), target)
+        if self._files.exists(target) or not self._files.rename(self._at(draft_name), target):
+            raise FileExistsError(f"Could not publish {self.path}/{name}")

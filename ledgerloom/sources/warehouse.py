@@ -1,11 +1,11 @@
-"""Parquet tables that jobs can append to, upsert into and delete from, several at a time and all or nothing.
+"""Plain Parquet tables that change by writing new folders and then publishing one pointer.
 
-Plain Parquet has no MERGE, and rewriting a ledger to change a few reports is out of the question. So each write
-goes to a new numbered folder, and a small manifest, published last, lists the folders that make up every table.
-Upserts and deletes are read as one anti join on their keys. A write therefore costs as much as the change and not as
-much as the table, readers never see half of it, and a job that dies leaves the tables as they were.
+The pointer is a small file that names the folders of every table, so reading a table is a scan of those. An append
+adds folders. An upsert or a delete is an anti join over the partitions that hold one of its keys, written out in their
+place. Readers never see half of a change, and a job that dies leaves the tables as they were.
 
-No file is ever overwritten or removed, so a DataFrame keeps showing the state it was read from.
+No file is ever overwritten or removed, so a DataFrame keeps showing the state it was read from. A table must have one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -17,157 +17,144 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
-from itertools import count
-from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.session import scratch_path
+from ledgerloom.session import materialize, scratch_path
 from ledgerloom.sources.storage import Folder
 from ledgerloom.tables import Table
 
-PARALLEL_WRITES = 6
-MIN_PATCHES_TO_COMPACT = 8
-BULKY_BYTES = 8 * 2**20
-MAX_BROADCAST_KEYS = 500_000
+PARALLEL_STEPS = 16
 
+_WRITTEN_FOLDER = r"/(write=\w+(/\w+=[^/]+)?)/[^/]+$"
 _publishing = threading.Lock()
 
 
-class Layer(NamedTuple):
-    """One write to a table; the seed is number 0.
-
-    Earlier rows that agree with one of its rows in the columns ``replaces`` no longer count. Its own rows count if it
-    ``adds`` them, and are only keys otherwise.
-    """
-
-    number: int
-    path: str
-    adds: bool = True
-    replaces: list[str] | None = None
-
-
-class WriteConflict(RuntimeError):
-    """Another job changed one of the same tables first. Nothing was published; run the job again."""
-
-
 class Warehouse:
-    """The tables under ``root``.
+    """The tables under ``root``, or without one in a scratch folder that is chosen when it is first needed.
 
     A table that has never been written starts out as ``<seed>/<name>.parquet`` if that exists, and empty otherwise.
-    The seed is only read, and not copied: its tables must stay in place while the warehouse builds on them.
+    The seed is only read. It counts as one partition, so it must stay in place until a row of it is replaced.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None, seed: str | None = None):
         self.spark = spark
-        self._root = Folder(spark, root)
+        self._root = Folder(spark, root) if root else None
         self._seed = Folder(spark, seed) if seed else None
-        self._last_manifest = {"version": 0, "tables": {}, "marks": {}}
+        self._last_pointer = {"number": 0, "tables": {}, "batches": {}}
+        self._highest_ids: dict[Table, tuple[dict[str, int], set[str]]] = {}
         if self._seed and not self._seed.exists():
             raise FileNotFoundError(f"No folder of tables at {seed}")
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
-        """The tables in ``data_dir``, with changes kept in ``out_dir`` or else in a new scratch folder."""
-        return cls(spark, out_dir or scratch_path(spark, "warehouse"), seed=data_dir)
+        """The tables in ``data_dir``. Changes are kept in ``out_dir``, or else only as long as scratch data is."""
+        return cls(spark, out_dir, seed=data_dir)
 
     def path(self, name: str) -> str:
         """A location inside the warehouse, also for what belongs to it but is no table, such as exports and models."""
-        return f"{self._root.path}/{name}"
+        return f"{self._writable_root().path}/{name}"
 
     def new_path(self, name: str) -> str:
         """An unused folder under ``path(name)``."""
         return self.path(f"{name}/{uuid.uuid4().hex}")
 
     def has(self, table: Table) -> bool:
-        return bool(self._layers(table, self._manifest()))
+        return table.name in self._pointer()["tables"] or bool(self._folders(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the latest commit."""
-        return self._current_rows(table, self._layers(table, self._manifest()))
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table as last published. With ``near``, partitions into which none of those rows fall are left out."""
+        return self._scan(table, _near(table, self._folders(table), near))
 
     def last_batch(self, stream: str) -> int:
-        """The number of the last batch that ``stream`` has committed, or -1."""
-        return self._manifest()["marks"].get(f"stream {stream}", -1)
+        """The number of the last batch that ``stream`` has published, or -1."""
+        return self._pointer()["batches"].get(stream, -1)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect writes and publish them together when the block ends. An exception publishes none of them."""
-        with ThreadPoolExecutor(PARALLEL_WRITES) as workers:
+        self._writable_root()
+        with ThreadPoolExecutor(PARALLEL_STEPS) as workers:
             transaction = Transaction(self, workers)
             yield transaction
-            transaction._commit()
+            transaction._publish()
 
     def write_folder(self, table: Table, rows: DataFrame, path: str) -> None:
-        """Write the rows or keys of one layer of ``table``. Override it to sort or size the files your own way."""
-        rows.write.parquet(path)
-
-    def _manifest(self) -> dict:
-        """The latest manifest. Versions have no gaps, so after one listing it is enough to look for the next."""
-        manifest = self._last_manifest
-        version = manifest["version"] or self._root.count_entries("commits")
-        while self._root.exists(_manifest_name(version + 1)):
-            version += 1
-        if version != manifest["version"]:
-            manifest = self._last_manifest = json.loads(self._root.read_text(_manifest_name(version)))
-        return manifest
-
-    def _publish(self, base: dict, tables: dict[str, list[Layer]], marks: dict) -> None:
+        """Write rows of ``table`` to a new folder. Within a partition they go by company, for readers to skip."""
+        if table.partitioning:
+            unit = table.partitioning.unit
+            dealt = rows.withColumn(unit, table.partitioning.value()).hint("rebalance", unit)
+            order = [unit, "company_id"] if "company_id" in table.columns else [unit]
+            dealt.sortWithinPartitions(*order).write.partitionBy(unit).parquet(path)
+        else:
+            rows.write.parquet(path)
+
+    def _writable_root(self) -> Folder:
+        self._root = self._root or Folder(self.spark, scratch_path(self.spark, "warehouse"))
+        return self._root
+
+    def _pointer(self) -> dict:
+        """The pointer with the highest number. Numbers have no gaps, so after one listing only the next is sought."""
+        if not self._root:
+            return self._last_pointer
+        pointer = self._last_pointer
+        number = pointer["number"] or len(self._root.names("pointers"))
+        while self._root.exists(_pointer_name(number + 1)):
+            number += 1
+        if number != pointer["number"]:
+            pointer = self._last_pointer = json.loads(self._root.read_text(_pointer_name(number)))
+        return pointer
+
+    def _publish(self, tables: dict[str, list[str]], batches: dict[str, int]) -> None:
         with _publishing:
-            latest = self._manifest()
-            overtaken = [name for name in tables if latest["tables"].get(name) != base["tables"].get(name)]
-            version = latest["version"] + 1
-            manifest = {"version": version, "tables": latest["tables"] | tables, "marks": latest["marks"] | marks}
-            name, draft = _manifest_name(version), f"drafts/{uuid.uuid4().hex}.json"
-            if overtaken or not self._root.publish_text(name, json.dumps(manifest), draft):
-                raise WriteConflict(f"Another job committed first to {overtaken or self._root.path}")
-
-    def _layers(self, table: Table, manifest: dict) -> list[Layer]:
-        if table.name in manifest["tables"]:
-            return [Layer(*layer) for layer in manifest["tables"][table.name]]
-        if self._seed and self._seed.exists(f"{table.name}.parquet"):
-            return [Layer(0, f"{self._seed.path}/{table.name}.parquet")]
-        return []
-
-    def _scan(self, table: Table, layers: list[Layer]) -> DataFrame:
-        if not layers:
-            return self.spark.range(1).select().to(table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*(layer.path for layer in layers))
-
-    def _scan_numbered(self, table: Table, layers: list[Layer]) -> DataFrame:
-        """As ``_scan``, with each row's ``layer`` number, which Spark takes from the folder's name."""
-        scans = [self._scan(table, [layer]).withColumn("layer", F.lit(0)) for layer in layers if not layer.number]
-        if written := [layer.path for layer in layers if layer.number]:
+            last = self._pointer()
+            number = last["number"] + 1
+            pointer = {"number": number, "tables": last["tables"] | tables, "batches": last["batches"] | batches}
+            self._root.publish_text(_pointer_name(number), json.dumps(pointer), f"drafts/{uuid.uuid4().hex}.json")
+
+    def _folders(self, table: Table) -> list[str]:
+        """The seed by its full address, and written folders by their names inside the table's own."""
+        published = self._pointer()["tables"]
+        if table.name in published:
+            return published[table.name]
+        is_seeded = self._seed and self._seed.exists(f"{table.name}.parquet")
+        return [f"{self._seed.path}/{table.name}.parquet"] if is_seeded else []
+
+    def _scan(self, table: Table, folders: list[str], *more: Column) -> DataFrame:
+        written = [self.path(f"tables/{table.name}/{folder}") for folder in folders if _is_written(folder)]
+        scans = [self.spark.read.schema(table.schema).parquet(seed) for seed in folders if not _is_written(seed)]
+        if written:
             reader = self.spark.read.schema(table.schema).option("basePath", self.path(f"tables/{table.name}"))
             scans.append(reader.parquet(*written))
-        return reduce(DataFrame.union, scans)
-
-    def _replacing_rows(self, table: Table, layers: list[Layer]) -> DataFrame:
-        """The side of the anti join that holds the keys, marked for broadcast if they are few.
-
-        Spark goes by file size. That serves for small files, but in large ones a few keys may sit beside long texts.
-        """
-        rows = self._scan_numbered(table, layers)
-        is_bulky = sum(Folder(self.spark, layer.path).size() for layer in layers) > BULKY_BYTES
-        return F.broadcast(rows) if is_bulky and rows.count() <= MAX_BROADCAST_KEYS else rows
-
-    def _current_rows(self, table: Table, layers: list[Layer]) -> DataFrame:
-        additions = [layer for layer in layers if layer.adds]
-        key_sets = sorted({tuple(layer.replaces) for layer in layers if layer.replaces})
-        if not key_sets:
-            return self._scan(table, additions)
-        rows = self._scan_numbered(table, additions).alias("earlier")
-        for key in key_sets:
-            later = self._replacing_rows(table, [layer for layer in layers if layer.replaces == list(key)])
-            replaced = [*(f"earlier.{name} = later.{name}" for name in key), "earlier.layer < later.layer"]
-            rows = rows.join(later.alias("later"), F.expr(" AND ".join(replaced)), "left_anti")
-        return rows.drop("layer").alias(table.name)
+        if not scans:
+            return self.spark.range(1).select().to(table.schema).limit(0)
+        return reduce(DataFrame.union, (scan.select(*table.columns, *more) for scan in scans))
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        name = f"write=w{uuid.uuid4().hex}"
+        self.write_folder(table, rows, self.path(f"tables/{table.name}/{name}"))
+        if not table.partitioning:
+            return [name]
+        entries = self._root.names(f"tables/{table.name}/{name}")
+        return [f"{name}/{entry}" for entry in sorted(entries) if "=" in entry]
+
+    def _without(self, table: Table, folders: list[str], keys: DataFrame) -> list[str]:
+        """``folders`` less the rows that match ``keys``. Only folders that hold such a row are written again."""
+        if touched := _near(table, folders, keys):
+            origin = F.regexp_extract("_metadata.file_path", _WRITTEN_FOLDER, 1).alias("origin")
+            matches = self._scan(table, touched, origin).join(keys, keys.columns, "left_semi")
+            origins = set(matches.agg(F.collect_set("origin")).first()[0])
+            touched = [folder for folder in touched if (folder if _is_written(folder) else "") in origins]
+        if not touched:
+            return folders
+        kept = self._scan(table, touched).join(keys, keys.columns, "left_anti").select(*table.columns)
+        return sorted(set(folders) - set(touched)) + self._write(table, kept)
 
 
 class Transaction:
-    """Writes to any number of tables that become visible together.
+    """New folders for any number of tables, which one pointer makes visible together.
 
     Each write starts at once and runs beside the others; ``read`` and ``written`` wait for those they depend on.
     """
@@ -175,106 +162,107 @@ class Transaction:
     def __init__(self, warehouse: Warehouse, workers: ThreadPoolExecutor):
         self.warehouse = warehouse
         self._workers = workers
-        self._base = warehouse._manifest()
-        self._numbers = count(1 + max((layers[-1][0] for layers in self._base["tables"].values()), default=0))
-        self._changed: dict[Table, list[Layer]] = {}
-        self._writes: dict[int, Future] = {}
+        self._staged: dict[Table, Future] = {}
+        self._written: dict[Table, Future] = {}
         self._started: list[Future] = []
-        self._marks: dict = {}
+        self._batches: dict[str, int] = {}
 
     def has(self, table: Table) -> bool:
-        return bool(self._layers(table))
+        return table in self._staged or self.warehouse.has(table)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table with this transaction's writes so far."""
-        return self.warehouse._current_rows(table, self._finished(self._layers(table)))
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """As ``Warehouse.read``, with this transaction's writes so far."""
+        return self.warehouse._scan(table, _near(table, self._folders(table)(), near))
 
     def written(self, table: Table) -> DataFrame:
-        """Only the rows that this transaction's last write, an append, upsert or replace, put into ``table``."""
-        return self.warehouse._scan(table, self._finished(self._changed[table][-1:]))
+        """Only the rows that this transaction's last append, upsert or replace put into ``table``."""
+        return self.warehouse._scan(table, self._written[table].result() if table in self._written else [])
 
     def highest(self, table: Table, id_column: str) -> int:
-        """The greatest id that the table has ever held, or 0. It is remembered, so only newer layers are scanned."""
-        name = f"highest {table.name}.{id_column}"
-        highest, scanned = self._marks.get(name) or self._base["marks"].get(name, (0, -1))
-        if newer := [layer for layer in self._layers(table) if layer.adds and layer.number > scanned]:
-            found = self.warehouse._scan(table, self._finished(newer)).agg(F.max(id_column)).first()[0]
-            highest = max(highest, found or 0)
-            self._marks[name] = (highest, newer[-1].number)
-        return highest
+        """The greatest value of an id column, or 0. One scan serves all of a table's ids; no folder is read twice."""
+        known, scanned = self.warehouse._highest_ids.get(table, ({}, set()))
+        if unscanned := set(self._folders(table)()) - scanned:
+            rows = self.warehouse._scan(table, sorted(unscanned))
+            ids = [name for name, kind in rows.dtypes if name.endswith("_id") and kind == "bigint"]
+            found = rows.agg(*(F.greatest(F.max(name), F.lit(known.get(name, 0))) for name in ids)).first()
+            known = dict(zip(ids, found))
+            self.warehouse._highest_ids[table] = (known, scanned | unscanned)
+        return known.get(id_column, 0)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, _conform(rows, table))
+        added = self._add(table, rows)
+        self._stage(table, lambda folders: folders + added.result())
 
     def upsert(self, table: Table, rows: DataFrame, on: list[str] | None = None) -> None:
         """Add ``rows`` in place of the stored ones with equal values in ``on``, by default the table's key."""
-        self._write(table, _conform(rows, table), replaces=(on or table.key) if self.has(table) else None)
+        added = self._add(table, rows)
+
+        def merge(folders: list[str]) -> list[str]:
+            if folders and added.result():
+                keys = self.warehouse._scan(table, added.result()).select(*(on or table.key))
+                folders = self.warehouse._without(table, folders, keys)
+            return folders + added.result()
+
+        self._stage(table, merge)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Remove the rows that agree with a row of ``keys`` in all of its columns."""
         if self.has(table):
-            self._write(table, keys, adds=False, replaces=keys.columns)
+            self._stage(table, lambda folders: self.warehouse._without(table, folders, materialize(keys, "keys")))
 
     def replace(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the whole table, or of the rows that match the keys in ``scope``."""
         if scope is None:
-            self._changed[table] = []
+            self._staged[table] = self._add(table, rows)
         else:
             self.delete(table, scope)
-        self.append(table, rows)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one layer with the same rows, which spares its readers the anti join."""
-        self.replace(table, self.read(table))
+            self.append(table, rows)
 
     def mark_batch(self, stream: str, batch_id: int) -> None:
-        """Record with this commit that it holds the effects of a stream's batch, so that a replay can be skipped."""
-        self._marks[f"stream {stream}"] = batch_id
+        """Record in the pointer that it holds the effects of a stream's batch, so that a replay can be skipped."""
+        self._batches[stream] = batch_id
 
     def start(self, work: Callable[[], object]) -> Future:
-        """Run other Spark work, such as an export, beside the writes. The commit waits for it and fails with it."""
-        self._started.append(self._workers.submit(inheritable_thread_target(self.warehouse.spark)(work)))
-        return self._started[-1]
-
-    def _layers(self, table: Table) -> list[Layer]:
-        return self._changed[table] if table in self._changed else self.warehouse._layers(table, self._base)
-
-    def _finished(self, layers: list[Layer]) -> list[Layer]:
-        for layer in layers:
-            if layer.number in self._writes:
-                self._writes[layer.number].result()
-        return layers
-
-    def _write(self, table: Table, rows: DataFrame, adds: bool = True, replaces: list[str] | None = None) -> None:
-        number = next(self._numbers)
-        path = self.warehouse.new_path(f"tables/{table.name}/layer={number}")
-        self._changed[table] = [*self._layers(table), Layer(number, path, adds, replaces)]
-        self._writes[number] = self.start(lambda: self.warehouse.write_folder(table, rows, path))
-
-    def _is_worth_compacting(self, layers: list[Layer]) -> bool:
-        """Only once later writes outweigh the first, so that rewriting costs at most twice what was written since."""
-        if sum(1 for layer in layers if layer.replaces) < MIN_PATCHES_TO_COMPACT:
-            return False
-        first, *later = (Folder(self.warehouse.spark, layer.path).size() for layer in self._finished(layers))
-        return sum(later) > first
-
-    def _commit(self) -> None:
-        for table, layers in list(self._changed.items()):
-            if self._is_worth_compacting(layers):
-                self.compact(table)
+        """Run other Spark work, such as an export, beside the writes. Publishing waits for it and fails with it."""
+        started = self._workers.submit(inheritable_thread_target(self.warehouse.spark)(work))
+        self._started.append(started)
+        return started
+
+    def _folders(self, table: Table) -> Callable[[], list[str]]:
+        """A function that waits for the table's writes up to now and gives its folders after them."""
+        return self._staged[table].result if table in self._staged else self.warehouse._folders(table).copy
+
+    def _stage(self, table: Table, change: Callable[[list[str]], list[str]]) -> None:
+        earlier = self._folders(table)
+        self._staged[table] = self.start(lambda: change(earlier()))
+
+    def _add(self, table: Table, rows: DataFrame) -> Future:
+        if missing := set(table.columns) - set(rows.columns):
+            raise ValueError(f"Rows for {table.name} lack the columns {sorted(missing)}")
+        self._written[table] = self.start(lambda: self.warehouse._write(table, rows.to(table.schema)))
+        return self._written[table]
+
+    def _publish(self) -> None:
         for work in self._started:
             work.result()
-        if self._changed or self._marks:
-            changed = {table.name: layers for table, layers in self._changed.items()}
-            self.warehouse._publish(self._base, changed, self._marks)
+        if self._staged or self._batches:
+            tables = {table.name: folders.result() for table, folders in self._staged.items()}
+            self.warehouse._publish(tables, self._batches)
+
+
+def _pointer_name(number: int) -> str:
+    return f"pointers/{number:012d}.json"
 
 
-def _manifest_name(version: int) -> str:
-    return f"commits/{version:012d}.json"
+def _is_written(folder: str) -> bool:
+    return folder.startswith("write=")
 
 
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    missing = set(table.columns) - set(rows.columns)
-    if missing:
-        raise ValueError(f"Rows for {table.name} lack the columns {sorted(missing)}")
-    return rows.to(table.schema)
+def _near(table: Table, folders: list[str], rows: DataFrame | None) -> list[str]:
+    """Those of a table's folders into which ``rows`` could fall, as far as their columns tell."""
+    by = table.partitioning
+    if rows is None or by is None or by.column not in rows.columns or not any(map(_is_written, folders)):
+        return folders
+    value = F.coalesce(by.value().cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    values = set(rows.agg(F.collect_set(value)).first()[0])
+    return [folder for folder in folders if not _is_written(folder) or folder.rpartition("=")[2] in values]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import tables
-from ledgerloom.catalog import Catalog
+from ledgerloom.catalog import TOTALS, Catalog
 from ledgerloom.operators.deliveries import as_pending_reports, daily_health, earliest_winners
-from ledgerloom.operators.kpis import add_up, monthly_kpis, tag_lines, with_verdicts
+from ledgerloom.operators.kpis import add_up, monthly_sums, tag_lines, with_verdicts
 from ledgerloom.operators.scope import Scope
 from ledgerloom.plans import ingest
 from ledgerloom.plans.analysis import Analysis, Settings, load_catalog
@@ -29,10 +29,12 @@ def _refresh_results(
     afresh, carried = (Scope(companies.where(which).select("company_id")) for which in ("afresh", "NOT afresh"))
     parts = []
     if afresh.size:
-        parts.append(Analysis(tx, settings, afresh, catalog=catalog).kpis)
+        parts.append(Analysis(tx, settings, afresh, catalog=catalog).sums)
     if carried.size:
-        added = monthly_kpis(tag_lines(tx.written(tables.LEDGER_LINES), catalog))
-        parts.append(add_up(carried.keep(added.union(tx.read(tables.MONTHLY_KPIS).select(*added.columns)))))
+        added = monthly_sums(tag_lines(tx.written(tables.LEDGER_LINES), catalog))
+        stored = tx.read(tables.MONTHLY_KPIS).unionByName(tx.read(tables.OVERFLOWING_KPIS), allowMissingColumns=True)
+        summed = stored.where(F.col("metric_name").isin([name for name in catalog.names if name not in TOTALS]))
+        parts.append(add_up(carried.keep(added.union(summed.select(*added.columns)))))
     scope, kpis = Scope(companies.select("company_id")), reduce(DataFrame.union, parts)
     analysis = Analysis(tx, settings, scope, catalog=catalog, known_kpis=kpis)
     rebuild_results(tx, analysis, run_time, with_contributors=tx.has(tables.ANOMALY_CONTRIBUTORS))
@@ -45,7 +47,7 @@ def stream_reports(
     run_time: datetime | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load each new report once, and bring the KPIs and anomalies of its company up to date in the same commit.
+    """Load each new report once, and bring the KPIs and anomalies of its company up to date at the same time.
 
     The first delivery for a company and period wins, going by when it was received and not by when the stream sees
     it: a report that this stream loaded gives way to an earlier delivery that turns up late. Reports stored by other
@@ -62,7 +64,7 @@ def stream_reports(
         now = run_time or datetime.now(timezone.utc)
         streamed = tx.read(tables.STREAMED_REPORTS)
         screened = ingest.screen_deliveries(tx, batch)
-        reports = Scope(screened.select("company_id")).prune(tx.read(tables.RAW_REPORTS))
+        reports = Scope(screened.select("company_id")).prune(tx.read(tables.RAW_REPORTS, near=screened))
         winners = earliest_winners(screened, reports, streamed)
         winners = materialize(ingest.with_report_ids(tx, winners), "winning-deliveries")
         stored, replaced = winners.selectExpr("count(*)", "count_if(action = 'replaced')").first()
@@ -79,7 +81,8 @@ def stream_reports(
             .selectExpr("company_id", f"met IS NULL OR lost_lines OR NOT {is_additive} AS afresh")
         )
         listed = tx.start(lambda: materialize(companies, "batch-companies"))
-        ingest.load_reports(tx, as_pending_reports(winners, batch), now.date())
+        tx.append(tables.RAW_REPORTS, as_pending_reports(winners, batch))
+        ingest.load_reports(tx, tx.written(tables.RAW_REPORTS), now.date())
         _refresh_results(tx, listed.result(), settings, catalog, now)
 
     return start_stream(warehouse, "reports", deliveries, handle, every)

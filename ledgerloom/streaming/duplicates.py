@@ -1,7 +1,8 @@
 """Flagging identical postings as they are booked.
 
 A copy can come any time after its original, so the stream must remember every posting it has seen. That is as many
-rows as the ledger has, too many for executors' state stores, so they are kept in a table, by fingerprint.
+rows as the ledger has, too many for executors' state stores, so they are kept in a table, by fingerprint. A batch
+reads only the partitions of the months that its postings are dated in.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from ledgerloom.tables import POSTING_COLUMNS
 def _flag_copies(tx: Transaction, postings: DataFrame, batch_id: int) -> None:
     """Of each set of copies the lowest line id is the original, so a late line can take that place from a known one."""
     shared = [*FINGERPRINT, "company_id", "tx_date", "amount"]
-    known = Scope(postings.select(*FINGERPRINT)).prune(tx.read(tables.ORIGINAL_POSTINGS))
-    known = known.toDF(*FINGERPRINT, "known_id", "known_report_id")
+    known = Scope(postings.select(*FINGERPRINT)).prune(tx.read(tables.ORIGINAL_POSTINGS, near=postings))
+    known = known.selectExpr(*FINGERPRINT, "line_id AS known_id", "source_report_id AS known_report_id")
     sets = (
         postings.groupBy(*shared)
         .agg(
@@ -58,7 +59,7 @@ def flagged_copies(warehouse: Warehouse) -> DataFrame:
     copies = warehouse.read(tables.COPIED_POSTINGS)
     originals = Scope(copies.select(*FINGERPRINT)).prune(warehouse.read(tables.ORIGINAL_POSTINGS))
     return (
-        originals.toDF(*FINGERPRINT, "original_line_id", "original_report_id")
+        originals.selectExpr(*FINGERPRINT, "line_id AS original_line_id", "source_report_id AS original_report_id")
         .join(copies, FINGERPRINT)
         .selectExpr(
             "line_id", "original_line_id", "company_id", "tx_date", "amount",

@@ -27,7 +27,7 @@ def start_stream(
 ) -> StreamingQuery:
     """Apply each batch of ``rows`` to the warehouse with ``handle``, in one transaction per batch.
 
-    The batch number is committed together with the batch's writes, so a batch that Spark replays after a stop is
+    The batch number is published together with the batch's writes, so a batch that Spark replays after a stop is
     recognised and skipped. The stream looks for new rows ``every`` so often, such as ``"1 minute"``; without that it
     works off what has arrived and ends. Its checkpoint lives in the warehouse under ``name``.
     """

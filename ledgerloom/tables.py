@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMPANY_KEY = ["company_id"]
@@ -30,13 +33,27 @@ POSTING_COLUMNS = [
 ]
 
 
+class Partitioning(NamedTuple):
+    """One folder for each ``unit``, month or year, of a date ``column``."""
+
+    column: str
+    unit: str
+
+    def value(self) -> Column:
+        return F.col(self.column) if self.column == self.unit else F.trunc(self.column, self.unit)
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, the columns that identify one of its rows, and all its columns as DDL."""
+    """A table's name, the columns that identify one of its rows, and all its columns as DDL.
+
+    Tables as long as the ledger are partitioned by month, and its far shorter results by year.
+    """
 
     name: str
     key: list[str]
     ddl: str
+    partitioning: Partitioning | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -47,6 +64,7 @@ class Table:
         return self.schema.fieldNames()
 
 
+_BY_YEAR = Partitioning("month", "year")
 _KPI = "company_id string, month date, metric_name string"
 _PERIOD = "company_id string, period_start date, period_end date"
 _RULES = "array<struct<field: string, test: string, pattern: string>>"
@@ -84,6 +102,8 @@ MODEL_REPLIES = Table(
     ["reply_id"],
     f"reply_id bigint, kind string, {_KPI}, body string, error string, received_at timestamp, prompt_digest string",
 )
+FETCHED_ANSWERS = Table("fetched_answers", COMPANY_KEY, "company_id string, body string, error string")
+"""What a source has answered during a fetch that is not finished yet."""
 VIEW_REQUESTS = Table(
     "view_requests",
     ["request_id"],
@@ -97,6 +117,14 @@ RAW_REPORTS = Table(
     "raw_reports",
     ["report_id"],
     f"report_id bigint, {_PERIOD}, payload string, ingested_at timestamp, status string, delivery_id bigint",
+    Partitioning("period_start", "month"),
+)
+"""``status`` is the one that a report arrived with. ``report_statuses`` overrides it once the report was read."""
+REPORT_STATUSES = Table("report_statuses", ["report_id"], "report_id bigint, status string, warning string")
+COMPANY_STATEMENTS = Table(
+    "company_statements",
+    ["report_id"],
+    f"report_id bigint, {_PERIOD}, ingested_at timestamp, stated_name string, stated_model string",
 )
 LEDGER_LINES = Table(
     "ledger_lines",
@@ -104,6 +132,7 @@ LEDGER_LINES = Table(
     """line_id bigint, company_id string, tx_date date, month date, account_code string, account_name string,
     coa_code string, coa_name string, description string, customer_name string, amount decimal(18,2),
     source_report_id bigint, item_pos int""",
+    Partitioning("month", "month"),
 )
 
 # Gold: what is computed from the ledger, and what people and models have said about it.
@@ -113,22 +142,30 @@ MONTHLY_KPIS = Table(
     KPI_KEY,
     f"""{_KPI}, value decimal(18,2), line_count bigint, last_tx_date date, description string, is_revenue boolean,
     definition string""",
+    _BY_YEAR,
 )
-ANOMALIES = Table("anomalies", KPI_KEY, f"{_KPI}, {_SIGNALS}, prev_month date")
+ANOMALIES = Table("anomalies", KPI_KEY, f"{_KPI}, {_SIGNALS}, prev_month date", _BY_YEAR)
 ANOMALY_REGISTER = Table(
     "anomaly_register",
     ["anomaly_id"],
     f"anomaly_id bigint, {_KPI}, status string, created_at timestamp, {_SIGNALS}",
+    _BY_YEAR,
 )
 ANOMALY_CONTRIBUTORS = Table(
     "anomaly_contributors",
     [*KPI_KEY, "label"],
     f"{_KPI}, label string, contributor_rank int, amount decimal(18,2), share_of_total double, line_count bigint",
+    _BY_YEAR,
+)
+ANALYSED_LEDGERS = Table(
+    "analysed_ledgers",
+    COMPANY_KEY,
+    "company_id string, line_count bigint, amount_total decimal(18,2), checksum bigint, recipe string",
 )
 ANOMALY_HIGHLIGHTS = Table(
     "anomaly_highlights",
     [*KPI_KEY, "language"],
-    f"highlight_id bigint, {_KPI}, language string, text string, created_at timestamp, explained_value decimal(18,2)",
+    f"highlight_id bigint, {_KPI}, language string, text string, created_at timestamp, prompt_digest string",
 )
 PROMPTS = Table("prompts", [*KPI_KEY, "kind"], f"{_KPI}, kind string, anomaly_count bigint, prompt string")
 EXECUTIVE_REPORTS = Table(
@@ -136,13 +173,26 @@ EXECUTIVE_REPORTS = Table(
     [*MONTH_KEY, "language"],
     """company_id string, month date, language string, anomalies bigint, source string, title string,
     overview string, entries array<struct<metric: string, change: string, why_anomaly: string, root_cause: string>>,
-    actions array<string>, narrative string, error string""",
+    actions array<string>, narrative string, error string, prompt_digest string""",
 )
 REPORT_FILES = Table(
     "report_files",
     [*MONTH_KEY, "language"],
     """company_id string, month date, language string, anomalies bigint, source string, file_name string,
-    markdown string""",
+    markdown string, prompt_digest string, edition int""",
+)
+QUESTIONED_REPORTS = Table(
+    "questioned_reports",
+    [*MONTH_KEY, "language"],
+    """company_id string, month date, language string, entry_count bigint, unrecognised bigint, covered array<string>,
+    omitted array<string>, invented array<string>""",
+)
+RESTATED_POSTINGS = Table(
+    "restated_postings",
+    ["report_id", *POSTING_COLUMNS[:-1]],
+    """report_id bigint, company_id string, delivery_id bigint, bad_report boolean, tx_date date, account_code string,
+    account_name string, coa_code string, coa_name string, description string, customer_name string, change string,
+    old_lines bigint, new_lines bigint, old_amount decimal(18,2), new_amount decimal(18,2), metrics array<string>""",
 )
 COUNTERPARTY_SKETCHES = Table(
     "counterparty_sketches",
@@ -169,7 +219,13 @@ REJECTED_UPDATES = Table(
 )
 UNMATCHED_REPLIES = Table("unmatched_replies", ["reply_id"], f"reply_id bigint, {_KPI}, received_at timestamp")
 FAILED_FETCHES = Table("failed_fetches", PERIOD_KEY, f"{_PERIOD}, forced boolean, error string, failed_at timestamp")
-FAILED_HIGHLIGHTS = Table("failed_highlights", KPI_KEY, f"{_KPI}, error string, failed_at timestamp")
+FAILED_HIGHLIGHTS = Table(
+    "failed_highlights",
+    KPI_KEY,
+    f"{_KPI}, error string, failed_at timestamp, prompt_digest string",
+)
+FAILED_EXPORTS = Table("failed_exports", ["path"], "path string, error string")
+OVERFLOWING_KPIS = Table("overflowing_kpis", KPI_KEY, f"{_KPI}, line_count bigint, last_tx_date date")
 INTEGRITY_VIOLATIONS = Table(
     "integrity_violations",
     ["rule", "row_id"],
@@ -197,13 +253,14 @@ LATEST_DECISIONS = Table(
 )
 ORIGINAL_POSTINGS = Table(
     "original_postings",
-    ["fingerprint_high", "fingerprint_low"],
-    "fingerprint_high bigint, fingerprint_low bigint, line_id bigint, source_report_id bigint",
+    ["tx_date", "fingerprint_high", "fingerprint_low"],
+    "tx_date date, fingerprint_high bigint, fingerprint_low bigint, line_id bigint, source_report_id bigint",
+    Partitioning("tx_date", "month"),
 )
 COPIED_POSTINGS = Table(
     "copied_postings",
     ["line_id"],
-    f"{ORIGINAL_POSTINGS.ddl}, company_id string, tx_date date, amount decimal(18,2)",
+    f"{ORIGINAL_POSTINGS.ddl}, company_id string, amount decimal(18,2)",
 )
 DELIVERY_HEALTH = Table(
     "delivery_health",

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import date, datetime, timezone
 from decimal import Decimal
@@ -220,3 +221,16 @@ def differences_from_sql(result: DataFrame, files: SqlFiles, name: str, data_dir
         return ["The SQL gives no rows, so the comparison shows nothing"]
     actual = result.toArrow()
     return differences(actual if is_whole else actual.select(expected.column_names), expected)
+
+
+@contextmanager
+def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, once the block has ended, holds the ids of the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, f"watched-{next(_ids)}", []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
+from hashlib import sha256
 
 import pytest
 
-from ledgerloom import Analysis, HostedModel, RecordedModel, Service, Settings, Thresholds, tables
+from ledgerloom import Analysis, HostedModel, RecordedModel, Service, Settings, Thresholds, Warehouse, tables
 from ledgerloom.operators.explanations import with_detection_explanation, with_signal_texts
 from ledgerloom.operators.replies import read_highlights
 from ledgerloom.plans import narration
 from ledgerloom.plans.results import rebuild_results
 from ledgerloom.plans.runs import narrate_everything
 from ledgerloom.queries import explanations
+from ledgerloom.queries.reports import executive_report
 from tests.support import (
     NOW,
     company,
@@ -24,6 +26,7 @@ from tests.support import (
     records,
     registered,
     reply,
+    report,
     request,
     subject,
     values,
@@ -97,15 +100,34 @@ def test_highlights_can_be_written_without_a_model(warehouse_with):
     ]
 
 
-def test_a_highlight_is_rewritten_when_its_figure_has_changed(spark, warehouse_with):
-    warehouse = warehouse_with(ledger_lines=RISING[:2])
-    generate(warehouse, None)
-    assert generate(warehouse, None).isEmpty()
-    with warehouse.transaction() as tx:
-        tx.append(tables.LEDGER_LINES, frame(spark, tables.LEDGER_LINES, monthly_lines([None, 300])))
-    assert values(generate(warehouse, None), "outcome") == ["stored"]
-    texts = values(warehouse.read(tables.ANOMALY_HIGHLIGHTS), "text")
-    assert len(texts) == 2 and all("500 TL" in text for text in texts)
+def test_stored_texts_carry_the_digest_of_their_prompt(spark, data_with, tmp_path):
+    data = data_with(ledger_lines=RISING[:2], model_replies=[reply(1, both("a", "b"), 2)])
+    prompts = dict(values(explanations.prompt_table(spark, data), "kind", "prompt"))
+    executive_report(spark, data, str(tmp_path))
+    explanations.generate_highlights(spark, data, str(tmp_path))
+    for table, kind in ((tables.ANOMALY_HIGHLIGHTS, "highlight"), (tables.EXECUTIVE_REPORTS, "executive")):
+        digests = values(Warehouse(spark, str(tmp_path)).read(table), "prompt_digest")
+        assert digests == [sha256(prompts[kind].encode()).hexdigest()] * 2
+
+
+def test_no_text_about_an_old_value_survives_a_refresh(spark, data_with, tmp_path):
+    late = monthly_lines([1, 600, 5, None, 10**7], source_report_id=2) + monthly_lines([0, 0, -5], source_report_id=2)
+    data = data_with(
+        raw_reports=[report(2, ingested_at=moment(9))],
+        ledger_lines=monthly_lines([100, 300, 9000, 90_000]) + late,
+        anomaly_highlights=[highlight(number, language, "old") for number in range(1, 7) for language in ("en", "de")],
+        model_replies=[reply(1, "yeni", 2)],
+    )
+    refreshed = explanations.outdated_highlights(spark, data, str(tmp_path))
+    assert values(refreshed, "month", "old_value", "value", "dropped", "outcome", "highlight_tr", "highlight_en") == [
+        (month(1), 100, 101, 2, "withdrawn", None, None),
+        (month(2), 300, 900, 2, "stored", "yeni", None),
+        (month(5), None, 10**7, 2, "failed", None, None),
+    ]
+    stored = Warehouse(spark, str(tmp_path), data).read(tables.ANOMALY_HIGHLIGHTS)
+    unchanged = [(month(number), "old", moment(1)) for number in (3, 3, 4, 4, 6, 6)]
+    assert values(stored, "month", "text", "created_at") == [(month(2), "yeni", NOW), *unchanged]
+    assert explanations.outdated_highlights(spark, data, str(tmp_path)).isEmpty()
 
 
 def test_merged_replies_set_each_language_by_itself(spark, warehouse_with):
@@ -171,8 +193,31 @@ def test_a_hosted_model_is_asked_once_for_each_prompt_that_it_answered(warehouse
     assert len(set(values(warehouse.read(tables.MODEL_REPLIES), "reply_id"))) == 5
 
 
+def test_a_stop_loses_only_the_replies_of_the_wave_in_progress(spark, warehouse_with, tmp_path, monkeypatch):
+    calls, write, writes = tmp_path / "calls", Warehouse.write_folder, []
+
+    def model(prompt):
+        with calls.open("a") as log:
+            log.write(f"{prompt}\n")
+        return "Because."
+
+    def stop_at_the_third_wave(self, table, rows, path):
+        writes.append(rows.count())
+        if len(writes) == 3:
+            raise InterruptedError
+        write(self, table, rows, path)
+
+    monkeypatch.setattr(Warehouse, "write_folder", stop_at_the_third_wave)
+    prompts = frame(spark, tables.PROMPTS, [{**subject(number), "prompt": str(number)} for number in range(1, 41)])
+    hosted = HostedModel(Service(model, concurrency=2, chunk_size=5), warehouse_with())
+    with pytest.raises(InterruptedError):
+        hosted.answer(prompts, "detection")
+    assert values(hosted.answer(prompts, "detection"), "body") == ["Because."] * 40
+    assert len(calls.read_text().split()) == 40 + writes[2] < 60
+
+
 def test_a_service_must_answer_with_text(spark):
-    answered = Service(lambda text: None).ask(spark.sql("SELECT 1 AS id, 'hello' AS prompt"), "prompt")
+    (answered,) = Service(lambda text: None).ask(spark.sql("SELECT 1 AS id, 'hello' AS prompt"), "prompt")
     assert values(answered, "body", "error") == [(None, "Expected text but got NoneType")]
     with pytest.raises(ValueError):
         Service(str, concurrency=0)

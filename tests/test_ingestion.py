@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pytest
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from ledgerloom import Service, tables
 from ledgerloom.operators import payloads
-from ledgerloom.operators.companies import enriched
+from ledgerloom.operators.companies import company_statements, enriched
 from ledgerloom.operators.deliveries import fetch_requests
+from ledgerloom.operators.payload_reader import read_payload
 from ledgerloom.plans import ingest
 from ledgerloom.sources.exports import write_text_files
 from ledgerloom.sources.landing import landing_file_name, read_landing_folder
@@ -22,6 +25,7 @@ from tests.support import (
     frame,
     item,
     line,
+    local_path,
     moment,
     money,
     month,
@@ -65,6 +69,29 @@ def test_numbers_keep_all_their_digits(warehouse_with):
     assert values(warehouse.read(tables.LEDGER_LINES), "amount") == [money(2.68), 1200, money("9999999999999999.99")]
 
 
+def test_numbers_with_an_exponent_keep_their_cents(spark):
+    text = '{"data": {"reportData": [{"amount": 1.23456789012345678e15}, {"amount": 1e400}]}}'
+    items = payloads.check_items(frame(spark, tables.RAW_REPORTS, [report(1, text)]), NOW.date())
+    assert values(items, "item_pos", "amount", "bad_amount") == [
+        (0, money("1234567890123456.78"), None), (1, None, "1e400"),
+    ]
+
+
+JSON_PIECES = ['{"data":', '{"reportData":', *"[{}],: 1", "01", '"a"', '"data"', "null", "NaN"]
+
+
+@settings(max_examples=2000, deadline=None, database=None)
+@given(strategies.lists(strategies.sampled_from(JSON_PIECES), max_size=4), strategies.integers(0, 37))
+def test_a_payload_is_valid_exactly_if_a_whole_text_parser_takes_it(pieces, place):
+    sound = '{"data": {"reportData": [{}, 2]} }'
+    text = sound[:place] + "".join(pieces) + sound[place:]
+    try:
+        is_object = isinstance(json.loads(text, parse_constant=int), dict)
+    except ValueError:
+        is_object = False
+    assert read_payload(text.encode(), list).is_valid == is_object
+
+
 def test_a_report_loads_wholly_or_not_at_all(warehouse_with):
     sound = [payload(item(), item()), "{}", '{"data": null}', '{"data": {"reportData": null}}', payload()]
     bad = {
@@ -79,7 +106,7 @@ def test_a_report_loads_wholly_or_not_at_all(warehouse_with):
     }
     warehouse = warehouse_with(raw_reports=[report(number, text) for number, text in enumerate([*sound, *bad], 1)])
     drain(warehouse)
-    statuses = [status for _, status in values(warehouse.read(tables.RAW_REPORTS), "report_id", "status")]
+    statuses = [status for _, status in values(ingest.read_reports(warehouse), "report_id", "status")]
     assert statuses == ["processed"] * len(sound) + ["error"] * len(bad)
     assert values(warehouse.read(tables.LEDGER_LINES), "source_report_id") == [1, 1]
     assert values(warehouse.read(tables.REJECTED_ITEMS), "report_id", "item_pos", "problem", "raw_value") == [
@@ -92,16 +119,23 @@ def test_a_drain_skips_loaded_reports_and_can_be_repeated(warehouse_with):
     reports = [report(1, text), report(2, text), report(3, text, "error"), report(4, text, "PENDING")]
     warehouse = warehouse_with(raw_reports=reports, ledger_lines=[line(9, line_id=500)])
     assert values(drain(warehouse), "report_id", "lines_added", "amount_added") == [(2, 2, 3)]
-    assert drain(warehouse).isEmpty()
+    assert drain(warehouse).isEmpty() and not local_path(warehouse, "tables/raw_reports").exists()
     assert [amount for _, amount in values(warehouse.read(tables.LEDGER_LINES), "line_id", "amount")] == [9, 1, 2]
-    assert values(warehouse.read(tables.RAW_REPORTS), "report_id", "status", "payload") == [
+    assert values(ingest.read_reports(warehouse), "report_id", "status", "payload") == [
         (number, status, text) for number, status in enumerate(["pending", "processed", "error", "PENDING"], 1)
     ]
 
 
-def test_a_report_of_many_megabytes_is_read_whole(warehouse_with):
-    text = payload(*(item(1, description=f"{number} {'x' * 900}") for number in range(20_000)))
-    assert values(drain(warehouse_with(raw_reports=[report(1, text)])), "lines_added") == [20_000]
+def test_a_report_beyond_128_mebibytes_is_stored_and_loaded_whole(warehouse_with):
+    text = payload(*(item(1, description=f"{number} {'x' * 7000}") for number in range(20_000)), companyName="Large")
+    assert len(text) > 128 * 2**20
+    warehouse = warehouse_with(companies=[company()], report_deliveries=[delivery(1, text), delivery(2, text + "]", 2)])
+    with warehouse.transaction() as tx:
+        outcomes = ingest.append_deliveries(tx, tx.read(tables.REPORT_DELIVERIES))
+        ingest.enrich_companies(tx)
+    assert values(outcomes, "delivery_id", "outcome") == [(1, "stored"), (2, "rejected")]
+    assert values(drain(warehouse), "lines_added") == [20_000]
+    assert values(warehouse.read(tables.COMPANIES), "name") == ["Large"]
 
 
 def test_exploding_keeps_values_as_sent(spark):
@@ -192,7 +226,7 @@ def test_name_and_business_model_each_come_from_the_latest_report_that_has_one(s
         report(4, payload(companyName="Cut off")[:-1]),
     ]
     companies = frame(spark, tables.COMPANIES, [company(), company("quiet", "Quiet")])
-    found = enriched(companies, frame(spark, tables.RAW_REPORTS, reports))
+    found = enriched(companies, company_statements(frame(spark, tables.RAW_REPORTS, reports)))
     assert values(found, "name", "business_model", "changed") == [(" ", "Retail", True), ("Quiet", None, False)]
 
 
@@ -211,16 +245,14 @@ def test_fetching_asks_once_per_company_and_retries_failures_later(spark, wareho
         delivery(1, force_refresh=True), delivery(2, number=2), delivery(3, number=3), delivery(4, company_id="down")
     ]
     requests = fetch_requests(frame(spark, tables.REPORT_DELIVERIES, asked))
-    with warehouse.transaction() as tx:
-        outcomes = ingest.fetch_reports(tx, requests, Service(flaky, attempts=2, pause_seconds=0), NOW)
+    outcomes = ingest.fetch_reports(warehouse, requests, Service(flaky, attempts=2, pause_seconds=0), NOW)
     assert values(outcomes, "outcome") == ["failed", "fetched", "fetched", "skipped"]
     assert sorted(calls.read_text().split()) == ["acme", "down", "down"]
     assert values(warehouse.read(tables.RAW_REPORTS), "payload") == ["old", "{}", "{}"]
     assert warehouse.read(tables.LEDGER_LINES).isEmpty()
     assert values(warehouse.read(tables.FAILED_FETCHES), "error") == ["ConnectionError: no route"]
 
-    with warehouse.transaction() as tx:
-        ingest.fetch_reports(tx, tx.read(tables.FAILED_FETCHES), Service(lambda company_id: "{}"), NOW)
+    ingest.fetch_reports(warehouse, warehouse.read(tables.FAILED_FETCHES), Service(lambda company_id: "{}"), NOW)
     assert warehouse.read(tables.FAILED_FETCHES).isEmpty()
     assert values(warehouse.read(tables.COMPANIES), "company_id") == ["acme", "down"]
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 import re
 
 import pytest
@@ -10,9 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom import Analysis, Scope, Warehouse
 from ledgerloom.operators import scope, skew
+from ledgerloom.operators.month_views import hand_out
+from ledgerloom.operators.reconciliation import shared_postings
 from ledgerloom.queries import anomalies, audits, counterparties, ingestion, kpis, reports
-from ledgerloom.tables import RAW_REPORTS
-from tests.support import frame, report
+from ledgerloom.tables import LEDGER_LINES
+from tests.support import frame, line, values
 
 
 @pytest.fixture
@@ -58,7 +59,7 @@ def test_asking_for_one_company_reaches_the_ledger_scan(spark, small_data, plan_
 
 
 def test_a_payload_is_parsed_once(spark, small_data, plan_of):
-    assert plan_of(ingestion.payload_explode(spark, small_data)).count("parseJson") == 1
+    assert operators(plan_of(ingestion.payload_explode(spark, small_data))).count("MapInArrow") == 1
 
 
 @pytest.mark.parametrize(
@@ -74,31 +75,17 @@ def test_without_a_broadcast_lines_are_still_cut_before_their_shuffle(
     spark, small_data, plan_of, with_settings, monkeypatch
 ):
     monkeypatch.setattr(scope, "MAX_BROADCAST_KEYS", 0)
-    monkeypatch.setattr(scope, "MAX_FILTERED_KEYS", 0)
     with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     names = operators(plan_of(counterparties.evidence_transactions(spark, small_data)))
     assert "BroadcastExchange" not in names
     assert names.index("WindowGroupLimit") < names.index("Exchange")
 
 
-def test_a_few_replaced_reports_do_not_make_readers_shuffle_payloads(spark, warehouse_with, plan_of, with_settings):
-    with_settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
-    rng = random.Random(1)
-    bulky = frame(spark, RAW_REPORTS, [report(number, rng.randbytes(2**20).hex()) for number in range(1, 11)])
-    warehouse = warehouse_with(raw_reports=[report(1)])
-    with warehouse.transaction() as tx:
-        tx.upsert(RAW_REPORTS, bulky)
-    assert "Exchange" not in operators(plan_of(warehouse.read(RAW_REPORTS)))
-    assert warehouse.read(RAW_REPORTS).count() == 10
-
-
-def test_a_large_scope_still_prunes_nearly_all_other_rows_and_none_of_its_own(spark):
-    numbers = spark.range(3_000_000)
-    fifths = Scope.of(numbers.where("id % 5 = 0"), ["id"])
-    inside, outside = fifths.prune(numbers).selectExpr("count_if(id % 5 = 0)", "count_if(id % 5 != 0)").first()
-    assert not fifths.is_small
-    assert inside == fifths.keep(numbers).count() == 600_000
-    assert 0 < outside < 0.03 * 2_400_000
+def test_only_shared_postings_go_on_to_be_paired(spark):
+    own = [line(number, source_report_id=number % 40) for number in range(400)]
+    lines = frame(spark, LEDGER_LINES, [*own, line(7, source_report_id=9)])
+    shared = shared_postings(lines, lines.select("source_report_id", "company_id").distinct())
+    assert values(shared, "source_report_id", "amount") == [(7, 7), (9, 7)]
 
 
 @pytest.fixture
@@ -132,3 +119,9 @@ def test_a_hot_key_is_split_when_it_is_looked_up_or_filtered(lopsided, monkeypat
     assert largest_share(lopsided.join(skew.lookup_side(lopsided.groupBy("key").count()), "key")) < 0.06
     monkeypatch.setattr(scope, "MAX_BROADCAST_KEYS", 0)
     assert largest_share(Scope.of(lopsided, ["key"]).keep(lopsided)) < 0.06
+
+
+def test_a_popular_answer_is_copied_by_many_tasks_without_adaptive_help(lopsided, with_settings):
+    with_settings({"spark.sql.adaptive.enabled": "false"})
+    answers = lopsided.select("key").distinct().withColumn("view", F.lit("{}"))
+    assert largest_share(hand_out(lopsided.withColumn("request_id", F.col("id")), answers)) < 0.06

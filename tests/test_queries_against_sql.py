@@ -40,14 +40,10 @@ def test_query_matches_its_sql(spark, medium_data, query):
     assert differences_from_sql(query(spark, medium_data), SQL, query.__name__, medium_data) == []
 
 
-@pytest.fixture(params=["crowded filter", "no filter"])
-def nothing_is_small(spark, monkeypatch, request):
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(scope, "MAX_PUSHED_KEYS", 0)
     monkeypatch.setattr(scope, "MAX_BROADCAST_KEYS", 0)
-    if request.param == "crowded filter":
-        monkeypatch.setattr(scope, "MAX_FILTER_WORDS", 8)
-    else:
-        monkeypatch.setattr(scope, "MAX_FILTERED_KEYS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

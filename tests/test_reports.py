@@ -91,7 +91,7 @@ def test_fallbacks_name_the_month_and_the_count(spark, data):
             assert (row["entries"], row["actions"], row["narrative"]) == ([], [], None)
 
 
-def test_report_files_are_kept_apart_and_one_failure_stops_no_other(spark, data_with, tmp_path, caplog):
+def test_report_files_are_kept_apart_and_one_failure_stops_no_other(spark, data_with, tmp_path):
     names = {"a": "Göl A.Ş.", "../b": "Göl A.Ş.", "c": "x" * 300}
     data = data_with(
         companies=[company(*pair) for pair in names.items()],
@@ -103,12 +103,47 @@ def test_report_files_are_kept_apart_and_one_failure_stops_no_other(spark, data_
     assert Warehouse(spark, str(tmp_path)).read(tables.REPORT_FILES).count() == 6
     files = {str(path.relative_to(tmp_path / "reports")): path for path in tmp_path.rglob("*.md")}
     assert set(files) == {
-        f"company_id={folder}/report_göl_a_ş__2022-02_{language}.md"
+        f"company_id={folder}/edition=1/report_göl_a_ş__2022-02_{language}.md"
         for folder in ("a", "..%2Fb")
         for language in ("tr", "en")
     }
     assert {path.read_text("utf-8") for path in files.values()} == set(values(stored, "markdown"))
-    assert "2 report files were not written" in caplog.text
+    failed = values(Warehouse(spark, str(tmp_path)).read(tables.FAILED_EXPORTS), "path")
+    assert [path.partition("/")[0] for path in failed] == ["company_id=c"] * 2
+
+
+def test_a_renamed_company_gets_a_folder_with_one_file_per_month_and_language(spark, data_with, tmp_path):
+    for name, months in (("Unknown", ["2022-02", "2022-03"]), ("Acme", ["2022-02"])):
+        asked = [request(number, text) for number, text in enumerate(months)]
+        data = data_with(companies=[company(name=name)], ledger_lines=monthly_lines([1, 9, 99]), view_requests=asked)
+        assert reports.report_sink(spark, data, str(tmp_path)).count() == 2 * len(months)
+    stems = ("acme_2022-02", "unknown_2022-03")
+    expected = [f"report_{stem}_{language}.md" for stem in stems for language in ("en", "tr")]
+    stored = Warehouse(spark, str(tmp_path)).read(tables.REPORT_FILES)
+    assert values(stored, "file_name", "edition") == [(name, 2) for name in expected]
+    assert sorted(path.name for path in (tmp_path / "reports/company_id=acme/edition=2").iterdir()) == expected
+
+
+def test_reports_are_checked_against_the_anomalies(spark, data_with, tmp_path):
+    def naming(*metrics):
+        return {"anomalies": [{"metric": metric} for metric in metrics]}
+
+    replies = [
+        (2, {"report_en": naming(" MARKETING_", "marketing"), "report_tr": naming("marketing", None)}),
+        (3, {"report_en": naming("Office Rent", "net_sales", "Marketing")}),
+        (4, ["no object"]),
+        (1, {"report_en": naming("marketing")}),
+    ]
+    replies = [reply(number, json.dumps(body), number, "executive") for number, body in replies]
+    data = data_with(ledger_lines=monthly_lines([1, 9, 99, 999]), model_replies=replies)
+    checked = reports.report_fact_check(spark, data, str(tmp_path)).drop("company_id")
+    assert values(checked, *checked.columns) == [
+        (month(2), "en", 2, 0, ["marketing"], [], [], True),
+        (month(2), "tr", 2, 2, [], ["marketing"], [], False),
+        (month(3), "en", 3, 0, ["marketing"], [], ["net_sales", "office_rent"], False),
+        (month(3), "tr", 0, 0, [], ["marketing"], [], False),
+    ]
+    assert Warehouse(spark, str(tmp_path)).read(tables.QUESTIONED_REPORTS).count() == 3
 
 
 def test_only_an_anomalous_latest_month_is_reported(spark, data_with, tmp_path):

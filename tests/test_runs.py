@@ -4,17 +4,22 @@ import json
 
 import pytest
 
-from ledgerloom import Selection, Warehouse, cli, full_run, load_folder, load_pending, tables
+from ledgerloom import Analysis, Settings, Thresholds, Warehouse, cli, tables
+from ledgerloom.plans import ingest, results
+from ledgerloom.plans.runs import Selection, full_run, load_folder, load_pending
+from ledgerloom.queries import ingestion
 from tests.support import (
     NOW,
     company,
     delivery,
     differences,
+    frame,
     item,
     line,
     local_path,
     moment,
     month,
+    monthly_lines,
     payload,
     records,
     registered,
@@ -26,6 +31,7 @@ from tests.support import (
 RESULT_TABLES = [
     tables.COMPANIES,
     tables.RAW_REPORTS,
+    tables.REPORT_STATUSES,
     tables.LEDGER_LINES,
     tables.MONTHLY_KPIS,
     tables.ANOMALIES,
@@ -88,9 +94,76 @@ def test_a_full_run_and_its_repetition(warehouse_with):
     assert values(register, "anomaly_id", "status", "created_at", "curr_value") == [(1, "muted", moment(1), 500)]
     assert len(list(local_path(warehouse, "reports").rglob("report_acme_ltd_2022-02_2025-04-30_*.md"))) == 2
 
-    stored = contents(warehouse)
+    stored, kpi_files = contents(warehouse), set(warehouse.read(tables.MONTHLY_KPIS).inputFiles())
     assert values(run(warehouse), "lines_added", "highlights_generated") == [(0, 0)] * 3
     assert differences(contents(warehouse), stored) == []
+    assert set(warehouse.read(tables.MONTHLY_KPIS).inputFiles()) == kpi_files
+    assert warehouse.read(tables.COMPANY_STATEMENTS).count() == 4
+
+
+def test_a_run_keeps_totals_and_reviewed_contributors_and_writes_only_what_changed(spark, warehouse_with):
+    lines = [*monthly_lines([100, 100], description="Ajans"), line(7, month(1, 2020), company_id="idle")]
+    warehouse = warehouse_with(ledger_lines=lines, anomaly_register=[registered(1, 2, "confirmed")])
+    load_pending(warehouse, NOW)
+    with warehouse.transaction() as tx:
+        results.upsert_totals(tx, Analysis(tx).catalog)
+        results.backfill_contributors(tx, Analysis(tx))
+    untouched = {name for name in warehouse.read(tables.MONTHLY_KPIS).inputFiles() if "year=2020" in name}
+
+    arrived = frame(spark, tables.REPORT_DELIVERIES, [delivery(1, payload(item(5), item(900, "2022-03-01")), 3)])
+    assert values(full_run(warehouse, arrived, NOW), "anomalies", "contributors") == [(2, 1)]
+    kpis = warehouse.read(tables.MONTHLY_KPIS)
+    assert values(kpis.where("metric_name = 'total_expenses'"), "value") == [7, 100, 105, 900]
+    assert values(warehouse.read(tables.ANOMALY_CONTRIBUTORS), "label", "amount") == [("Ajans", 100), ("Unknown", 900)]
+    assert untouched and untouched < set(kpis.inputFiles())
+
+    load_pending(warehouse, NOW, Settings(Thresholds(10_000, 10_000, 10_000)))
+    assert warehouse.read(tables.ANOMALIES).isEmpty()
+
+
+def test_sums_too_large_for_money_are_set_aside_and_stop_no_other_company(spark, data_with):
+    huge = item(9 * 10**15)
+    stored = [report(1, payload(huge, huge)), report(2, payload(item(5)), company_id="modest")]
+    data = data_with(companies=[company(), company("modest")], raw_reports=stored)
+    assert values(ingestion.pending_drain(spark, data), "lines_added", "amount_added") == [(1, 5), (2, None)]
+
+    warehouse = Warehouse.over(spark, data)
+    assert values(run(warehouse), "company_id", "error_reports", "line_count", "amount_total", "kpi_rows") == [
+        ("acme", 0, 2, None, 0),
+        ("modest", 0, 1, 5, 1),
+    ]
+    assert values(warehouse.read(tables.REPORT_STATUSES).dropna(subset="warning"), "report_id") == [1]
+    assert values(warehouse.read(tables.OVERFLOWING_KPIS), "company_id", "line_count") == [("acme", 2)]
+
+
+def test_fetching_and_running_in_one_call(spark, data_with):
+    answer = payload(item(10), item(20), companyName="Acme Ltd")
+    data = data_with(
+        companies=[company()],
+        raw_reports=[
+            report(1, status="processed"),
+            report(2, payload(item(500, "2022-02-01")), "error"),
+            report(3, "[]"),
+            report(4, payload(item(9999))),
+        ],
+        ledger_lines=[line(1), line(2), line(3)],
+        report_deliveries=[
+            delivery(1, None, 1, force_refresh=True),
+            delivery(2, None, 2),
+            delivery(3, None, 3),
+            delivery(4, answer, 5, day=9),
+            delivery(5, "<html>", company_id="down"),
+        ],
+    )
+    result = ingestion.fetch_and_run(spark, data).drop("period_end")
+    acme = ("Acme Ltd", 5, 560, 2, 1, 1, 0, month(2))
+    assert values(result, *result.columns) == [
+        ("acme", month(1), "fetched", False, 3, 2, 30, *acme),
+        ("acme", month(2), "skipped", False, 0, 1, 500, *acme),
+        ("acme", month(3), "skipped", True, 0, 0, 0, *acme),
+        ("acme", month(5), "fetched", False, 0, 2, 30, *acme),
+        ("down", month(1), "failed", *[None] * 12),
+    ]
 
 
 def test_a_run_can_be_limited_to_companies_and_periods(warehouse_with):
@@ -118,7 +191,7 @@ def test_a_stopped_full_run_ends_like_an_unbroken_one(warehouse_with, monkeypatc
 def test_a_stopped_load_shows_nothing_half_done_and_loses_nothing(warehouse_with, monkeypatch):
     unbroken, broken = warehouse_with(**START), warehouse_with(**START)
     load_pending(unbroken, NOW)
-    for table, visible_lines in ((tables.RAW_REPORTS, 1), (tables.ANOMALIES, 3)):
+    for table, visible_lines in ((tables.REPORT_STATUSES, 1), (tables.ANOMALIES, 3)):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             stop_before_writing(patch, table)
             load_pending(broken, NOW)
@@ -141,7 +214,7 @@ def test_loading_a_folder_touches_only_what_its_valid_files_name(warehouse_with,
     loaded = load_folder(warehouse, str(tmp_path), NOW)
     assert values(loaded.contributors, "month", "amount") == [(month(2), 900)]
     assert values(warehouse.read(tables.MONTHLY_KPIS), "value") == [100, 900]
-    assert values(warehouse.read(tables.RAW_REPORTS), "status") == ["pending", "processed", "processed"]
+    assert values(ingest.read_reports(warehouse), "status") == ["pending", "processed", "processed"]
     assert values(warehouse.read(tables.REJECTED_DELIVERIES), "delivery_id") == [3]
 
     before = contents(warehouse)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom import Analysis, Warehouse, tables
+from ledgerloom.plans.ingest import read_reports
 from ledgerloom.streaming import deliveries, duplicates, kpis, triage
 from ledgerloom.streaming.sink import read_arrivals
 from tests.support import (
@@ -147,7 +148,7 @@ def test_streamed_reports_end_as_a_batch_load_would(warehouse_with, arrive):
     feed([delivery(6, payload(item(112, "2022-02-01")), number=2, day=8)])
     assert_current([111, 112, 500])
 
-    assert values(warehouse.read(tables.RAW_REPORTS), "delivery_id", "status") == [
+    assert values(read_reports(warehouse), "delivery_id", "status") == [
         (None, "processed"),
         (4, "processed"),
         (5, "error"),

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
-import json
-from pathlib import Path
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +9,8 @@ from pyspark.sql import functions as F
 from ledgerloom import Warehouse
 from ledgerloom.operators.identifiers import assign_ids, fill_ids, reserved_id
 from ledgerloom.session import materialize, shared_folder
-from ledgerloom.sources.warehouse import MIN_PATCHES_TO_COMPACT, WriteConflict
 from ledgerloom.tables import COMPANIES, LEDGER_LINES, RAW_REPORTS
-from tests.support import company, frame, line, local_path, report, values
+from tests.support import company, frame, line, month, monthly_lines, report, started_jobs, values
 
 
 def names(store):
@@ -75,17 +73,13 @@ def test_one_failed_write_publishes_none(spark, warehouse_with):
     assert names(warehouse) == [("a", "A"), ("c", "C")]
 
 
-def test_jobs_conflict_only_over_the_same_table(spark, warehouse_with):
+def test_jobs_on_different_tables_may_overlap(spark, warehouse_with):
     warehouse = warehouse_with()
     with warehouse.transaction() as slow:
         slow.append(RAW_REPORTS, frame(spark, RAW_REPORTS, [report(1)]))
         with warehouse.transaction() as fast:
             fast.append(COMPANIES, companies(spark, ("a", "A")))
-    with pytest.raises(WriteConflict), warehouse.transaction() as slow:
-        slow.append(COMPANIES, companies(spark, ("b", "slow")))
-        with warehouse.transaction() as fast:
-            fast.append(COMPANIES, companies(spark, ("b", "fast")))
-    assert names(warehouse) == [("a", "A"), ("b", "fast")]
+    assert names(warehouse) == [("a", "A")]
     assert warehouse.read(RAW_REPORTS).count() == 1
 
 
@@ -94,29 +88,30 @@ def test_rows_must_have_all_columns(spark, warehouse_with):
         tx.append(COMPANIES, companies(spark, ("a", "A")).drop("name"))
 
 
-def test_many_upserts_are_compacted_without_removing_a_file(spark, warehouse_with):
-    warehouse = warehouse_with(companies=[company("a", "A"), company("b", "B")])
-    root = local_path(warehouse, "")
-    seen: set[Path] = set()
-    for number in range(MIN_PATCHES_TO_COMPACT):
-        with warehouse.transaction() as tx:
-            tx.upsert(COMPANIES, companies(spark, ("a", f"A{number}")))
-        seen |= set(root.rglob("*.parquet"))
-    manifest = json.loads(max((root / "commits").glob("*.json")).read_text())
-    assert len(manifest["tables"]["companies"]) == 1
-    assert names(warehouse) == [("a", f"A{MIN_PATCHES_TO_COMPACT - 1}"), ("b", "B")]
-    assert all(path.exists() for path in seen)
-
-
-def test_the_highest_id_includes_deleted_rows(spark, warehouse_with):
-    warehouse = warehouse_with(ledger_lines=[line(1, line_id=7)])
+def test_a_change_rewrites_only_its_partitions_and_reading_stays_a_plain_scan(spark, warehouse_with):
+    warehouse = warehouse_with(ledger_lines=[line(1, month(1))])
     with warehouse.transaction() as tx:
-        assert tx.highest(LEDGER_LINES, "line_id") == 7
-        assert tx.highest(RAW_REPORTS, "report_id") == 0
-        tx.append(LEDGER_LINES, frame(spark, LEDGER_LINES, [line(1, line_id=9)]))
-        tx.delete(LEDGER_LINES, tx.read(LEDGER_LINES).select("line_id"))
+        tx.append(LEDGER_LINES, frame(spark, LEDGER_LINES, [*monthly_lines([2, 3, 4]), line(5, month(2), line_id=5)]))
+    before = set(warehouse.read(LEDGER_LINES).inputFiles())
     with warehouse.transaction() as tx:
-        assert tx.highest(LEDGER_LINES, "line_id") == 9
+        tx.upsert(LEDGER_LINES, frame(spark, LEDGER_LINES, [line(6, month(9), line_id=5)]))
+    with started_jobs(spark) as jobs:
+        lines = warehouse.read(LEDGER_LINES)
+    (replaced,) = before - set(lines.inputFiles())
+    assert "month=2022-02-01" in replaced and values(lines, "amount") == [1, 2, 3, 4, 6] and not jobs
+
+    plan = lines.where(F.col("month") == month(3))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and re.search(r"PartitionFilters: \[[^]]*= 2022-03-01", plan)
+    assert values(warehouse.read(LEDGER_LINES, near=lines.where("amount = 4")), "amount") == [1, 4]
+
+
+def test_the_highest_id_follows_appends(spark, warehouse_with):
+    with warehouse_with(ledger_lines=[line(1, line_id=7, source_report_id=3)]).transaction() as tx:
+        assert (tx.highest(LEDGER_LINES, "line_id"), tx.highest(RAW_REPORTS, "report_id")) == (7, 0)
+        with started_jobs(spark) as jobs:
+            assert tx.highest(LEDGER_LINES, "source_report_id") == 3
+        tx.append(LEDGER_LINES, frame(spark, LEDGER_LINES, [line(1, line_id=9)]))
+        assert tx.highest(LEDGER_LINES, "line_id") == 9 and not jobs
 
 
 def test_assigned_ids_are_unused_distinct_and_independent_of_partitioning(spark):
