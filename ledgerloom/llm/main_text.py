@@ -57,6 +57,7 @@ _STATE_NAMES = frozenset("category has no open tag with".split())
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 6)
 _MARKED_CONTENT_FACTOR = 3
+_HEADLINE_BONUS = 3
 _SIBLING_SHARE = 0.25
 
 
@@ -194,7 +195,7 @@ def _content_blocks(page: _Page) -> list[_Block]:
             holds_article.update((element, element.parent))
     ends = [0, *accumulate(len(text) for _, text, _ in page.blocks)]
     for element in page.elements[1:]:
-        if element.tag == "article" or element.parent in in_article:
+        if element.tag == "article" or element.parent.is_marked_content or element.parent in in_article:
             in_article.add(element)
         is_wrapper = element.tag in ("article", "div", "form", "main") and element.end - element.first > 2
         is_wrapper = is_wrapper and 2 * (ends[element.end] - ends[element.first]) > ends[-1]
@@ -204,17 +205,23 @@ def _content_blocks(page: _Page) -> list[_Block]:
 
 
 def _score(page: _Page, blocks: list[_Block]) -> None:
-    """Pass each block's points to the containers above it. Paragraphs, lists and tables are no containers."""
+    """Pass each block's points to the containers above it, which paragraphs, lists and tables are not.
+
+    A container that holds a headline gets more for its own paragraphs, so a long discussion does not outweigh it.
+    """
     containers = {None: None}
     for element in page.elements:
         is_container = element.tag not in _PARAGRAPHS and element.tag not in _GROUPINGS
         containers[element] = element if is_container else containers[element.parent]
+    headed = {containers[block.element] for block in blocks if block.element.tag == "h1"}
     for element, text, link_chars in blocks:
         element.chars += len(text)
         element.link_chars += link_chars
         points = min(len(text) / 25, 1) + text.count(",") + text.count("，") + len(text) / 100
         points *= max(1 - link_chars / len(text), 0)
         container = containers[element]
+        if container in headed and element.tag != "h1":
+            container.points += _HEADLINE_BONUS * points
         for share in _ANCESTOR_SHARES:
             if container:
                 container.points += share * points

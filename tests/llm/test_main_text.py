@@ -21,6 +21,8 @@ LAYOUTS = {
     "named": f"""<div class="cookieNotice">{OTHER}</div><div class="page has-sidebar"><div class="post"><h1>Title</h1>
         <div class="post-body">{BODY}</div></div><div id="sidebar"><p>{OTHER}</p></div></div>""",
     "nameless": f"<div><ul>{LINKS}</ul></div><div><h2>Title</h2>{BODY}</div><div>All rights reserved</div>",
+    "long discussion": f"<div><h1>Title</h1>{BODY}</div><div class='k7'>{f'<div><p>{TWO}</p></div>' * 8}</div>",
+    "own header": f"<div class='post'><div class='post-header'><h1>Title</h1></div>{BODY}</div><div>Imprint</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}<tr><td>Imprint</table>",
     "split": f"<div><h1>Title</h1><div><p>{ONE}<p>Short.</div><div class='ad'>Buy!</div><div><p>{TWO}</div></div>",
     "interrupted": f"""<article><header><h1>Title</h1></header><p>{ONE}<span class="ad">Buy <b>now</b></span></p>
