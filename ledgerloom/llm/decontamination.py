@@ -86,22 +86,25 @@ def _windows(items: DataFrame, scheme: Winnowing) -> DataFrame:
     )
 
 
-def _candidate_passages(docs: DataFrame, schemes: list[Winnowing], anchors: Lookup, window: int) -> DataFrame:
-    """The passages around each fingerprint hit that have the shape of a window with that fingerprint."""
+def _hits(docs: DataFrame, schemes: list[Winnowing], anchors: Lookup) -> DataFrame:
+    """Each fingerprint of ``docs (key, text)`` that has an ``anchor``, with its ``position`` among the ``words``."""
     picks = F.concat(*(F.array_distinct(scheme.picks(F.col("words"))) for scheme in schemes))
-    fingerprints = docs.withColumn("picks", picks).withColumn("pick", F.explode_outer("picks"))
-    # Only the words that an extension can reach go along, in case the fingerprints have to be shuffled.
-    fingerprints = fingerprints.withColumns(_unpacked(F.col("pick"))).selectExpr(
-        "key",
-        "hash",
-        "position",
-        f"greatest(position - {window - 1}, 0) AS context_start",
-        f"slice(words, context_start + 1, {2 * window - 1}) AS context",
-    )
+    fingerprints = docs.select("key", bare_words("text").alias("words")).withColumn("picks", picks)
+    fingerprints = fingerprints.withColumn("pick", F.explode_outer("picks")).withColumns(_unpacked(F.col("pick")))
     hits = anchors.attach(fingerprints, F.col("hash"), "anchor", F.struct("key", "position"), "inner")
+    if anchors.is_broadcast:
+        return hits
+    # Fingerprints that are shuffled travel without their words, and the hits are brought back to their text.
+    by_text = Lookup(hits.groupBy("key").agg(F.collect_set(F.struct("position", "anchor")).alias("hits")))
+    texts = by_text.attach(docs, F.col("key"), "found", F.col("key"), "inner").dropDuplicates(["key"])
+    return texts.withColumn("words", bare_words("text")).select("key", "words", F.inline_outer("found.hits"))
+
+
+def _candidate_passages(hits: DataFrame) -> DataFrame:
+    """The passages around each hit that have the shape of a window with its fingerprint."""
     shaped = hits.selectExpr("*", "inline(anchor.shapes)").withColumn("start", F.expr("position - offset"))
-    return shaped.where("start >= 0 AND start + length <= context_start + size(context)").selectExpr(
-        "key", "start", "length", "array_join(slice(context, start - context_start + 1, length), ' ') AS passage"
+    return shaped.where("start >= 0 AND start + length <= size(words)").selectExpr(
+        "key", "start", "length", "array_join(slice(words, start + 1, length), ' ') AS passage"
     )
 
 
@@ -118,7 +121,7 @@ def _merged_spans(occurrences: Column) -> Column:
 
 
 def _leaks(docs: DataFrame, items: DataFrame, window: int, gram: int) -> Lookup:
-    """For each ``key`` of the documents ``(key, words)`` in which a window occurs, its ``spans`` and ``item_ids``."""
+    """For each ``key`` of the documents ``(key, text)`` in which a window occurs, its ``spans`` and ``item_ids``."""
     guarantees = items.agg(F.collect_set("guarantee")).first()[0] or [window]
     schemes = [Winnowing(guarantee, min(gram, guarantee)) for guarantee in sorted(guarantees)]
     windows = materialize(reduce(DataFrame.union, (_windows(items, scheme) for scheme in schemes)), "benchmark-windows")
@@ -127,7 +130,7 @@ def _leaks(docs: DataFrame, items: DataFrame, window: int, gram: int) -> Lookup:
     anchors = Lookup(windows.groupBy(F.col("hash").alias("key")).agg(shapes))
     passages = Lookup(windows.select(F.col("passage").alias("key"), "item_id").distinct())
 
-    candidates = _candidate_passages(docs, schemes, anchors, window)
+    candidates = _candidate_passages(_hits(docs, schemes, anchors))
     occurring = passages.attach(candidates, F.col("passage"), "window", F.struct("key", "start"), "inner")
     found = occurring.groupBy("key").agg(
         F.collect_set(F.struct("start", "length")).alias("occurrences"),
@@ -156,7 +159,7 @@ def find_benchmark_leaks(
     if not 1 <= gram <= window:
         raise ValueError("gram must be between 1 and window")
     key, leak = content_key(doc_id, text), spare_name(docs, "leak")
-    keyed = docs.select(evaluated_once(key).alias("key"), bare_words(text).alias("words"))
+    keyed = docs.select(evaluated_once(key).alias("key"), F.col(text).alias("text"))
     leaks = _leaks(keyed, _items(benchmark, window, item_id, item_text), window, gram)
     results = {
         "leaked_spans": F.coalesce(F.col(leak).spans, F.array()),

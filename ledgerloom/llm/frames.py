@@ -65,9 +65,9 @@ class Lookup:
     of the other side's rows are found first, and those rows are salted over all partitions.
     """
 
-    def __init__(self, table: DataFrame, *, is_stored: bool = False):
+    def __init__(self, table: DataFrame, *, is_stored: bool = False, may_broadcast: bool = True):
         self.table = table if is_stored else materialize(table, "lookup")
-        self._is_small = fits_broadcast(self.table)
+        self.is_broadcast = may_broadcast and fits_broadcast(self.table)
 
     def attach(
         self,
@@ -85,7 +85,7 @@ class Lookup:
         entries = self.table.select(F.struct("*").alias(into))
         entry_key = F.col(into)["key"]
         matches = key == entry_key if where is None else (key == entry_key) & where
-        if self._is_small:
+        if self.is_broadcast:
             return rows.join(F.broadcast(entries), matches, how)
 
         hot = rows.select(F.xxhash64(key).alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
