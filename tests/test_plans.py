@@ -11,9 +11,11 @@ from ledgerloom import Analysis, Scope, Warehouse
 from ledgerloom.operators import scope, skew
 from ledgerloom.operators.month_views import hand_out
 from ledgerloom.operators.reconciliation import shared_postings
+from ledgerloom.plans.results import apply_status_updates
 from ledgerloom.queries import anomalies, audits, counterparties, ingestion, kpis, reports
-from ledgerloom.tables import LEDGER_LINES
-from tests.support import frame, line, values
+from ledgerloom.sources.warehouse import Transaction
+from ledgerloom.tables import LATEST_DECISIONS, LEDGER_LINES, STATUS_UPDATES
+from tests.support import frame, line, registered, update, values
 
 
 @pytest.fixture
@@ -88,6 +90,16 @@ def test_only_shared_postings_go_on_to_be_paired(spark):
     assert values(shared, "source_report_id", "amount") == [(7, 7), (9, 7)]
 
 
+def test_a_batch_of_decisions_shuffles_only_its_anomalies(spark, warehouse_with, plan_of, with_settings, monkeypatch):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse, written = warehouse_with(anomaly_register=[registered(1)], latest_decisions=[{"anomaly_id": 2}]), {}
+    monkeypatch.setattr(Transaction, "upsert", lambda tx, table, rows, on=None: written.update({table: rows}))
+    with warehouse.transaction() as tx:
+        apply_status_updates(tx, frame(spark, STATUS_UPDATES, [update(n, n, "muted") for n in range(20)]))
+    steps = " ".join(operators(plan_of(written[LATEST_DECISIONS]))).replace("LocalTableScan", "")
+    assert [("BroadcastHashJoin" in scan.partition(" Exchange")[0]) for scan in steps.split("Scan")[1:]] == [True] * 2
+
+
 @pytest.fixture
 def lopsided(spark, with_settings):
     """Rows of which a third share one key, in a session that broadcasts nothing and treats them as large."""
