@@ -1,7 +1,7 @@
 """Logistic context mixing over the bits of a text (Mahoney, 2005), as array arithmetic inside one task.
 
 Five predictors each hash a context to counts of what followed it, and give every bit its log-odds. The contexts are the
-last two and four bytes, and the last three, five and eight within the word. The shortest of each kind also hold the
+last two and five bytes, and the last three, five and eight within the word. The shortest of each kind also hold the
 latest non-ASCII character, which hints at the language. A weight set, gated by the place in the word and in the byte,
 scales the log-odds. A second set sums them and keeps learning while a text is read. A last table refines that sum by
 the byte before.
@@ -16,12 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ORDERS = (2, 4)
+_ORDERS = (2, 5)
 _WORD_ORDERS = (3, 5, 8)
 PREDICTORS = len(_ORDERS) + len(_WORD_ORDERS)
 
 _END = b"\n"
-_HISTORY = 128
+_HISTORY = 16
 _GATES = 16
 _PIECE_BYTES = 4096
 _BYTES_BY_DEPTH = [[*_ORDERS, *(min(order, depth + 1) for order in _WORD_ORDERS)] for depth in range(_GATES)]
@@ -62,15 +62,16 @@ class Piece(NamedTuple):
 
 
 def pieces(stream: bytes, table_bits: int, piece_bytes: int = _PIECE_BYTES) -> Iterator[Piece]:
-    """Hash the contexts of every byte. Pieces bound the memory; contexts reach back into the one before."""
-    padded = _END * _HISTORY + stream
+    """Hash the contexts of every byte. Pieces bound the memory; contexts reach back across them."""
+    padded, script = _END * _HISTORY + stream, np.zeros(1, np.uint64)
     table_starts = np.arange(PREDICTORS)[:, None] << (table_bits + 4)
     for start in range(0, len(stream), piece_bytes):
         size = min(piece_bytes, len(stream) - start)
         window = np.frombuffer(padded, np.uint8, size + _HISTORY, start)
         current, places, before = window[_HISTORY:].astype(np.int64), np.arange(len(window)), slice(_HISTORY - 1, -1)
         depth = np.minimum((places - np.maximum.accumulate(places * (window <= 32)))[before], _GATES - 1)
-        script = window.take(np.maximum.accumulate(places * (window >> 6 == 2))[before]).astype(np.uint64)
+        latest = np.maximum.accumulate(places * (window >> 6 == 2))[before]
+        script = np.where(latest, window.take(latest), script[-1])
 
         last_eight = np.ndarray(size, "<u8", padded, start + _HISTORY - 8, (1,)).copy()
         contexts = last_eight >> _SHIFTS_BY_DEPTH.take(depth, axis=1)
@@ -128,8 +129,9 @@ class ContextMixer(NamedTuple):
         """
         trust, block = np.ones(PREDICTORS, np.float32), _TRUST_BLOCK_BITS[0]
         for piece in pieces(stream, self.table_bits):
-            votes = self.weights.take(piece.gate, axis=1)
-            votes *= self.predictions(piece)
+            votes = self.predictions(piece).astype(np.float32)
+            for own, weights in zip(votes, self.weights):
+                own *= weights.take(piece.gate, axis=0)
             votes = votes.reshape(PREDICTORS, -1)
             mixed, start = np.empty(votes.shape[1], np.float32), 0
             while start < len(mixed):
@@ -139,7 +141,7 @@ class ContextMixer(NamedTuple):
                 start, block = start + block, min(2 * block, _TRUST_BLOCK_BITS[1])
             steps = np.rint(mixed * (1 / _LOG_ODDS_STEP)).clip(-_LARGEST_STEP, _LARGEST_STEP)
             steps += _ROW_MIDDLES.take(piece.previous, axis=0).ravel()
-            yield steps.astype(np.int32)
+            yield steps.astype(np.int32).astype(np.intp)
 
     def bits(self, stream: bytes) -> float:
         """The stream's code length: minus the binary logarithm of its probability."""

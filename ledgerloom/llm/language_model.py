@@ -7,7 +7,6 @@ and one end token per text. A document's score depends on its text and the model
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -15,16 +14,18 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.context_mixing import ContextMixer, fit_mixer, pieces, table_size, token_stream, tokens
+from ledgerloom.llm.batches import slices
+from ledgerloom.llm.context_mixing import ContextMixer, fit_mixer, pieces, table_size, token_stream
 from ledgerloom.llm.frames import Lookup, content_key, sample_texts, spare_name, text_of
 from ledgerloom.session import materialize
 
 _SLOTS_PER_BLOCK = 1 << 15
 _TASKS_PER_SUM = 256
-_TOKENS_PER_FLUSH = 500_000
+_BYTES_AT_ONCE = 8 << 20
 
 
 def _bytes_of(text: str) -> Column:
@@ -60,7 +61,7 @@ def _sum_blocks(blocks: DataFrame, *keys: str) -> DataFrame:
 
 
 def _count_contexts(texts: DataFrame, table_bits: int) -> np.ndarray:
-    """How often each slot is hit in all texts. Every task counts into a table of its own; a two-level tree adds them."""
+    """How often each slot is hit in all texts. Every task counts into its own table; a two-level tree adds them."""
     starts = range(0, table_size(table_bits), _SLOTS_PER_BLOCK)
 
     def blocks_of(counts: np.ndarray) -> pa.RecordBatch:
@@ -111,12 +112,17 @@ def score_language(docs: DataFrame, model: ContextMixer, *, text: str = "text")
 
     The bytes are those of its tokens, each with one separator, so even an empty text has one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    packed = model._replace(log_odds=pa.compress(model.log_odds, "zstd", asbytes=True))
+    shared, table_bytes = docs.sparkSession.sparkContext.broadcast(tuple(packed)), model.log_odds.nbytes
 
     @F.arrow_udf("bits double, bytes long")
-    def code_length(texts: pa.Array) -> pa.Array:
-        mixer, streams = ContextMixer(*shared.value), (token_stream(text.as_py()) for text in texts)
-        return pa.array([{"bits": mixer.bits(stream), "bytes": len(stream)} for stream in streams])
+    def code_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        mixer = ContextMixer(*shared.value)
+        # NumPy puts its own copy on huge pages, which the random look-ups need.
+        mixer = mixer._replace(log_odds=np.frombuffer(pa.decompress(mixer.log_odds, table_bytes, "zstd"), "u4").copy())
+        for texts in batches:
+            streams = (token_stream(text.as_py()) for text in texts)
+            yield pa.array([{"bits": mixer.bits(stream), "bytes": len(stream)} for stream in streams])
 
     name = spare_name(docs, "code")
     code = F.col(name)
@@ -134,20 +140,20 @@ class Vocabulary:
     distinct: int
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """The words of each of the binary ``texts``."""
+    lowered = pc.ascii_lower(pc.ascii_trim_whitespace(texts.cast(pa.string(), safe=False)))
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(lowered, ""), None, lowered))
+    return pa.ListArray.from_arrays(words.offsets, words.values.cast(pa.binary()))
+
+
 def count_vocabulary(docs: DataFrame, *, text: str = "text") -> Vocabulary:
     """Count every token of ``docs``. The counts are stored as a table, however many different words there are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def as_batch(counts: Counter) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(counts.keys(), "binary"), pa.array(counts.values(), "i8")], ["key", "n"])
-
-        counts = Counter()
-        for (text,) in _values(batches):
-            counts.update(tokens(text))
-            if len(counts) > _TOKENS_PER_FLUSH:
-                yield as_batch(counts)
-                counts = Counter()
-        yield as_batch(counts)
+        for batch in batches:
+            for texts in slices(batch["text"], 2 * _BYTES_AT_ONCE):
+                yield pa.record_batch(pc.value_counts(_words(texts).values).flatten(), ["key", "n"])
 
     partial = docs.select(_bytes_of(text)).mapInArrow(count, "key binary, n long")
     counts = materialize(partial.groupBy("key").agg(F.sum("n").alias("count")), "vocabulary")
@@ -178,15 +184,17 @@ def score_unigrams(
 
     @F.arrow_udf("words long, logs double, rare array<binary>")
     def tally(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        log_of = dict(zip(*(column.to_numpy().tolist() for column in shared.value.columns))).get
+        common_keys, common_logs = shared.value.columns
 
-        def one(text: pa.Scalar) -> tuple:
-            words = tokens(text.as_py())
-            logs = list(map(log_of, words))
-            return len(words), sum(filter(None, logs), 0.0), [word for word, log in zip(words, logs) if log is None]
+        def tally_slice(texts: pa.Array) -> pa.Array:
+            words = _words(texts)
+            logs = common_logs.take(pc.index_in(words.values, common_keys)).fill_null(0).to_numpy()
+            rare = np.flatnonzero(logs == 0)
+            sums = np.bincount(pc.list_parent_indices(words), logs, len(texts)).astype(float)
+            rare = pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets).astype("i4"), words.values.take(rare))
+            return pa.StructArray.from_arrays([words.value_lengths().cast("i8"), sums, rare], ["words", "logs", "rare"])
 
-        kind = pa.struct({"words": pa.int64(), "logs": pa.float64(), "rare": pa.list_(pa.binary())})
-        return (pa.array(map(one, texts), kind, size=len(texts)) for texts in batches)
+        return (pa.concat_arrays(list(map(tally_slice, slices(texts, _BYTES_AT_ONCE)))) for texts in batches)
 
     key, serial = content_key(text), F.monotonically_increasing_id().alias("serial")
     tallies = docs.select(key.alias("key"), tally(_bytes_of(text)).alias("tally"))
