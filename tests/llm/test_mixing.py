@@ -2,7 +2,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerloom.llm.mixing import MixTarget, mix_sources, temperature_weights
 from tests.llm.support import passes_through, plan_of, prose, table, with_clashing_columns
