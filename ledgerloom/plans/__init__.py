@@ -1,5 +1,5 @@
 """Jobs: they read tables from a warehouse, apply operators and write the results back.
 
 A step takes a ``Transaction``, so that the caller decides which steps are published together. A whole run takes the
-``Warehouse`` and commits stage by stage. Running either again on the same input changes nothing.
+``Warehouse`` and publishes stage by stage. Running either again on the same input changes nothing.
 """

@@ -1,4 +1,4 @@
-"""Single upkeep jobs on a warehouse that already holds results. Each commits once and reports what it did."""
+"""Single upkeep jobs on a warehouse that already holds results. Each publishes once and reports what it did."""
 
 from __future__ import annotations
 
