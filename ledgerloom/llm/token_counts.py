@@ -26,6 +26,9 @@ from ledgerloom.session import materialize
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SEGMENT_CHARS = 256
 
+_SPARSE_SHARE = 0.1
+"""A log that touches more of the documents than this grows with them, so it is joined by a shuffle at every size."""
+
 _LONGEST_SPLIT = 100_000
 _TREE_FIELDS = {"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())}
 
@@ -147,8 +150,9 @@ def apply_edits(
     scripts = materialize(turns.groupBy("key", "turn").agg(in_order), "edits")
 
     ranks = counted.sparkSession.sparkContext.broadcast(vocabulary)
-    docs = counted.withColumn("reencoded_chars", F.lit(0).cast("long"))
+    docs, documents = counted.withColumn("reencoded_chars", F.lit(0).cast("long")), counted.count()
     for turn in range(1 + (scripts.agg(F.max("turn")).first()[0] or 0)):
-        due = Lookup(scripts.where(F.col("turn") == turn).drop("turn"), is_stored=True)
+        due = scripts.where(F.col("turn") == turn).drop("turn")
+        due = Lookup(due, is_stored=True, may_broadcast=due.count() <= _SPARSE_SHARE * documents)
         docs = _replay(materialize(docs, "edited") if turn else docs, due, ranks, segment_chars, doc_id, text)
     return docs
