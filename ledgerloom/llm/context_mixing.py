@@ -1,35 +1,50 @@
 """Logistic context mixing over the bits of a text (Mahoney, 2005), as array arithmetic inside one task.
 
-Five predictors each hash a context to counts of what followed it, and give every bit its log-odds. The contexts are the
-last two and five bytes, and the last three, five and eight within the word. The shortest of each kind also hold the
-latest non-ASCII character, which hints at the language. A weight set, gated by the place in the word and in the byte,
-scales the log-odds. A second set sums them and keeps learning while a text is read. A last table refines that sum by
-the byte before.
+Five predictors each hash a context to counts of what followed it, and give every bit its log-odds. A weight, gated by
+how much evidence the predictor has for that bit, scales them. A second set of weights sums them and keeps learning
+while a text is read. A last table refines that sum by the byte before.
 
-Counts are kept per half byte, so one look-up serves four bits. All log-odds are those of the bit that really came.
+Counts are kept per half byte, so one look-up serves four bits. A gate depends only on the counts in a slot, so a
+trained model stores its log-odds already weighted. All log-odds are those of the bit that really came.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-_ORDERS = (2, 5)
-_WORD_ORDERS = (3, 5, 8)
-PREDICTORS = len(_ORDERS) + len(_WORD_ORDERS)
+
+class Context(NamedTuple):
+    """The last ``order`` bytes, perhaps cut off at the word's start, perhaps with the latest non-ASCII character.
+
+    That character hints at the language.
+    """
+
+    order: int
+    within_word: bool = False
+    with_script: bool = False
+
+
+CONTEXTS = (
+    Context(2, with_script=True),
+    Context(5),
+    Context(3, within_word=True, with_script=True),
+    Context(5, within_word=True),
+    Context(8, within_word=True),
+)
 
 _END = b"\n"
 _HISTORY = 16
-_GATES = 16
 _PIECE_BYTES = 4096
-_BYTES_BY_DEPTH = [[*_ORDERS, *(min(order, depth + 1) for order in _WORD_ORDERS)] for depth in range(_GATES)]
-_SHIFTS_BY_DEPTH = 64 - 8 * np.array(_BYTES_BY_DEPTH, np.uint64).T.copy()
+_WORD_MASKS = np.array([(1 << 64) - (1 << max(56 - 8 * depth, 0)) for depth in range(_HISTORY)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+_GATES = 16
 _PSEUDO_COUNT = 0.3
 _LOG_ODDS_STEP = 1 / 12
+_VOTE_STEP = 1 / 20
 _LARGEST_STEP = 127
 _TRAINING_RATE = 0.05
 _TRUST_RATE = 3.0
@@ -50,125 +65,139 @@ def token_stream(text: bytes) -> bytes:
 
 def table_size(table_bits: int) -> int:
     """The slots of all predictors: sixteen for each hashed context, and room for the last one's second half byte."""
-    return (PREDICTORS << (table_bits + 4)) + 256
+    return (len(CONTEXTS) << (table_bits + 4)) + 256
 
 
 class Piece(NamedTuple):
-    """A stretch of a stream: its ``slots`` by predictor, byte and half, and each byte's ``gate`` and ``previous``."""
+    """A stretch of a stream: its ``slots`` by predictor, byte and half, and each byte's ``previous`` one."""
 
     slots: np.ndarray
-    gate: np.ndarray
     previous: np.ndarray
 
+    def look_up(self, table: np.ndarray) -> np.ndarray:
+        """The entries, by predictor and bit, of a table that packs four into each slot."""
+        return table.take(self.slots).view(np.int8).reshape(len(CONTEXTS), -1)
+
 
 def pieces(stream: bytes, table_bits: int, piece_bytes: int = _PIECE_BYTES) -> Iterator[Piece]:
     """Hash the contexts of every byte. Pieces bound the memory; contexts reach back across them."""
     padded, script = _END * _HISTORY + stream, np.zeros(1, np.uint64)
-    table_starts = np.arange(PREDICTORS)[:, None] << (table_bits + 4)
+    table_starts = np.arange(len(CONTEXTS))[:, None] << (table_bits + 4)
     for start in range(0, len(stream), piece_bytes):
         size = min(piece_bytes, len(stream) - start)
         window = np.frombuffer(padded, np.uint8, size + _HISTORY, start)
         current, places, before = window[_HISTORY:].astype(np.int64), np.arange(len(window)), slice(_HISTORY - 1, -1)
-        depth = np.minimum((places - np.maximum.accumulate(places * (window <= 32)))[before], _GATES - 1)
-        latest = np.maximum.accumulate(places * (window >> 6 == 2))[before]
-        script = np.where(latest, window.take(latest), script[-1])
+        depth = np.minimum((places - np.maximum.accumulate(places * (window <= 32)))[before], _HISTORY - 1)
+        script = script[-1:]
+        if not padded[start : start + len(window)].isascii():
+            latest = np.maximum.accumulate(places * (window >> 6 == 2))[before]
+            script = np.where(latest, window.take(latest).astype(np.uint64) << 48, script)
 
         last_eight = np.ndarray(size, "<u8", padded, start + _HISTORY - 8, (1,)).copy()
-        contexts = last_eight >> _SHIFTS_BY_DEPTH.take(depth, axis=1)
-        contexts[len(_ORDERS) :] += depth.view(np.uint64) << 41
-        contexts[0] += script << 48
-        contexts[len(_ORDERS)] += script << 48
-        contexts *= _GOLDEN_RATIO
-        contexts >>= 64 - table_bits
-        first = (contexts.view(np.int64) << 4) + table_starts
-
-        slots = np.empty((PREDICTORS, size, 2), np.int64)
+        in_word, place_in_word = last_eight & _WORD_MASKS.take(depth), depth.view(np.uint64) << 41
+        hashes = np.empty((len(CONTEXTS), size), np.uint64)
+        for context, values in zip(CONTEXTS, hashes):
+            np.right_shift(in_word if context.within_word else last_eight, 64 - 8 * context.order, out=values)
+            if context.within_word:
+                values += place_in_word
+            if context.with_script:
+                values += script
+        hashes *= _GOLDEN_RATIO
+        hashes >>= 64 - table_bits
+        first = hashes.view(np.int64)
+        first <<= 4
+        first += table_starts
+
+        slots = np.empty((len(CONTEXTS), size, 2), np.int64)
         np.add(first, current >> 4, out=slots[..., 0])
         np.add(first, current + 16, out=slots[..., 1])
-        yield Piece(slots, depth, window[before])
+        yield Piece(slots, window[before])
 
 
-def _log_odds(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-    """For each slot, the quantised log-odds of its four bits in one 32-bit value, less ``left_out`` sightings."""
+def _bit_table(counts: np.ndarray, entry: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each slot's four bits, ``entry(predictor, count of that bit, count of the other)``, packed into 32 bits."""
     contexts = counts.reshape(-1, 16)
     table = np.zeros((len(contexts), 16, 4), np.int8)
-    seen = np.flatnonzero(contexts.any(axis=1))
+    seen, per_predictor = np.flatnonzero(contexts.any(axis=1)), (len(contexts) - 16) // len(CONTEXTS)
     for rows in np.array_split(seen, len(seen) // 4096 + 1):
-        branches, steps = contexts[rows], np.empty((len(rows), 16, 4), np.int8)
+        predictors = np.minimum(rows // per_predictor, len(CONTEXTS) - 1)[:, None, None]
+        branches, entries = contexts[rows], np.empty((len(rows), 16, 4), np.int8)
         for bit in (3, 2, 1, 0):
             pairs = branches.reshape(len(rows), 1 << bit, 2)
-            odds = (np.maximum(pairs - left_out, 0) + _PSEUDO_COUNT) / (pairs[..., ::-1] + _PSEUDO_COUNT)
-            quantised = np.rint(np.log(odds) / _LOG_ODDS_STEP).clip(-_LARGEST_STEP, _LARGEST_STEP)
-            steps[..., bit] = quantised.reshape(len(rows), 2 << bit).repeat(8 >> bit, axis=1)
+            values = np.rint(entry(predictors, pairs, pairs[..., ::-1])).clip(-_LARGEST_STEP, _LARGEST_STEP)
+            entries[..., bit] = values.reshape(len(rows), 2 << bit).repeat(8 >> bit, axis=1)
             branches = pairs[..., 0] + pairs[..., 1]
-        table[rows] = steps
+        table[rows] = entries
     return table.view(np.uint32).ravel()
 
 
+def _log_odds(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.log((own + _PSEUDO_COUNT) / (other + _PSEUDO_COUNT))
+
+
+def _gate(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.minimum(np.frexp(own + other)[1], _GATES - 1)
+
+
 def _miss_chance(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 - 0.5 * np.tanh(0.5 * log_odds)
 
 
 class ContextMixer(NamedTuple):
-    """A trained model: predictors' ``log_odds`` by slot, gated ``weights``, and the refined ``costs`` in bits."""
+    """A trained model: the predictors' weighted log-odds as ``votes`` by slot, and the refined ``costs`` in bits."""
 
     table_bits: int
-    log_odds: np.ndarray
-    weights: np.ndarray
+    votes: np.ndarray
     costs: np.ndarray
 
-    def predictions(self, piece: Piece) -> np.ndarray:
-        """Quantised log-odds by predictor, byte and bit."""
-        return self.log_odds.take(piece.slots).view(np.int8)
-
     def cells(self, stream: bytes) -> Iterator[np.ndarray]:
         """Each bit's cell of ``costs``: the byte before it and its mixed log-odds.
 
         The trust in each predictor takes a gradient step after every block, so a bit is predicted only from earlier
         ones. Blocks start short and double. Every stream starts afresh.
         """
-        trust, block = np.ones(PREDICTORS, np.float32), _TRUST_BLOCK_BITS[0]
+        trust, block = np.full(len(CONTEXTS), _VOTE_STEP, np.float32), _TRUST_BLOCK_BITS[0]
+        bits_left = 8 * len(stream)
         for piece in pieces(stream, self.table_bits):
-            votes = self.predictions(piece).astype(np.float32)
-            for own, weights in zip(votes, self.weights):
-                own *= weights.take(piece.gate, axis=0)
-            votes = votes.reshape(PREDICTORS, -1)
+            votes = piece.look_up(self.votes).astype(np.float32)
             mixed, start = np.empty(votes.shape[1], np.float32), 0
             while start < len(mixed):
-                part = slice(start, start + block)
-                mixed[part] = trust @ votes[:, part]
-                trust += votes[:, part] @ _miss_chance(mixed[part]) * (_TRUST_RATE / block)
+                part = votes[:, start : start + block]
+                predicted = np.matmul(trust, part, out=mixed[start : start + block])
+                if bits_left := bits_left - len(predicted):
+                    trust += part @ _miss_chance(predicted) * (_TRUST_RATE * _VOTE_STEP**2 / block)
                 start, block = start + block, min(2 * block, _TRUST_BLOCK_BITS[1])
-            steps = np.rint(mixed * (1 / _LOG_ODDS_STEP)).clip(-_LARGEST_STEP, _LARGEST_STEP)
-            steps += _ROW_MIDDLES.take(piece.previous, axis=0).ravel()
-            yield steps.astype(np.int32).astype(np.intp)
+            mixed *= 1 / _LOG_ODDS_STEP
+            np.rint(mixed, out=mixed).clip(-_LARGEST_STEP, _LARGEST_STEP, out=mixed)
+            mixed += _ROW_MIDDLES.take(piece.previous, axis=0).ravel()
+            yield mixed.astype(np.int32)
 
     def bits(self, stream: bytes) -> float:
         """The stream's code length: minus the binary logarithm of its probability."""
         return float(sum(self.costs.take(cells).sum() for cells in self.cells(stream)))
 
 
-def _learn_weights(mixer: ContextMixer, streams: Iterable[bytes]) -> None:
-    """One pass of online gradient descent on the code length, with a step size for each weight (AdaGrad)."""
-    squares = np.ones_like(mixer.weights)
-    gates = np.eye(_GATES, dtype=np.float32)
-    for stream in streams:
-        for piece in pieces(stream, mixer.table_bits, 512):
-            inputs = mixer.predictions(piece).astype(np.float32)
-            misses = _miss_chance((inputs * mixer.weights.take(piece.gate, axis=1)).sum(axis=0))
-            gradient = gates[:, piece.gate] @ (inputs * misses) * _LOG_ODDS_STEP
-            squares += gradient**2
-            mixer.weights[...] += _TRAINING_RATE * _LOG_ODDS_STEP * gradient / np.sqrt(squares)
+def _learn_weights(log_odds: np.ndarray, gates: np.ndarray, sample: Iterable[Piece]) -> np.ndarray:
+    """Weights by predictor and gate, from online gradient descent on the code length (AdaGrad)."""
+    weights = np.full(len(CONTEXTS) * _GATES, 1 / len(CONTEXTS))
+    squares, first_gates = np.ones_like(weights), _GATES * np.arange(len(CONTEXTS))[:, None]
+    for piece in sample:
+        inputs, chosen = piece.look_up(log_odds) * _LOG_ODDS_STEP, piece.look_up(gates) + first_gates
+        misses = _miss_chance((inputs * weights.take(chosen)).sum(axis=0))
+        gradient = np.bincount(chosen.ravel(), (inputs * misses).ravel(), len(weights))
+        squares += gradient**2
+        weights += _TRAINING_RATE * gradient / np.sqrt(squares)
+    return weights.reshape(-1, _GATES).astype(np.float32)
 
 
-def _learn_costs(mixer: ContextMixer, streams: Iterable[bytes]) -> None:
+def _learn_costs(mixer: ContextMixer, streams: Iterable[bytes]) -> np.ndarray:
     """Move each cell's probability from what its log-odds claim towards how often that claim came true."""
-    came = np.zeros(mixer.costs.shape)
+    came = np.zeros((256, 2 * _LARGEST_STEP + 1))
     for stream in streams:
         for cells in mixer.cells(stream):
             np.add.at(came.ravel(), cells, 1.0)
     came += _REFINING_PRIOR * _miss_chance(-_LOG_ODDS_STEP * np.arange(-_LARGEST_STEP, _LARGEST_STEP + 1))
-    mixer.costs[...] = -np.log2(came / (came + came[:, ::-1]))
+    return -np.log2(came / (came + came[:, ::-1]))
 
 
 def fit_mixer(counts: np.ndarray, table_bits: int, streams: list[bytes]) -> ContextMixer:
@@ -176,8 +205,17 @@ def fit_mixer(counts: np.ndarray, table_bits: int, streams: list[bytes]) -> Cont
 
     Each bit's own sighting is left out meanwhile. Otherwise the rarest contexts would seem never to be wrong.
     """
-    weights = np.full((PREDICTORS, _GATES, 8), _LOG_ODDS_STEP / PREDICTORS, np.float32)
-    mixer = ContextMixer(table_bits, _log_odds(counts, left_out=1), weights, np.empty((256, 2 * _LARGEST_STEP + 1)))
-    _learn_weights(mixer, streams)
-    _learn_costs(mixer, streams)
-    return mixer._replace(log_odds=_log_odds(counts))
+
+    def as_if_unseen(entry: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        return _bit_table(counts, lambda predictor, own, other: entry(predictor, np.maximum(own - 1, 0), other))
+
+    def vote(predictor: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return weights.take(predictor * _GATES + _gate(own, other)) * _log_odds(own, other) / _VOTE_STEP
+
+    weights = _learn_weights(
+        as_if_unseen(lambda _, own, other: _log_odds(own, other) / _LOG_ODDS_STEP),
+        as_if_unseen(lambda _, own, other: _gate(own, other)),
+        (piece for stream in streams for piece in pieces(stream, table_bits, 512)),
+    )
+    costs = _learn_costs(ContextMixer(table_bits, as_if_unseen(vote), np.empty(0)), streams)
+    return ContextMixer(table_bits, _bit_table(counts, vote), costs)

@@ -73,7 +73,7 @@ def _count_contexts(texts: DataFrame, table_bits: int) -> np.ndarray:
         for (text,) in _values(batches):
             for piece in pieces(token_stream(text), table_bits):
                 np.add.at(counts, piece.slots.ravel(), np.uint32(1))
-                counted += len(piece.gate)
+                counted += len(piece.previous)
                 if counted > 1 << 29:
                     yield blocks_of(counts)
                     counts, counted = np.zeros_like(counts), 0
@@ -85,7 +85,7 @@ def _count_contexts(texts: DataFrame, table_bits: int) -> np.ndarray:
     total = np.zeros(len(starts) * _SLOTS_PER_BLOCK, np.float32)
     for start, block in _sum_blocks(_sum_blocks(partial, "start", "branch"), "start").collect():
         total[start : start + _SLOTS_PER_BLOCK] = _unpacked(block)
-    return total
+    return total[: table_size(table_bits)]
 
 
 def train_language_model(
@@ -112,14 +112,14 @@ def score_language(docs: DataFrame, model: ContextMixer, *, text: str = "text")
 
     The bytes are those of its tokens, each with one separator, so even an empty text has one.
     """
-    packed = model._replace(log_odds=pa.compress(model.log_odds, "zstd", asbytes=True))
-    shared, table_bytes = docs.sparkSession.sparkContext.broadcast(tuple(packed)), model.log_odds.nbytes
+    packed = model._replace(votes=pa.compress(model.votes, "zstd", asbytes=True))
+    shared, table_bytes = docs.sparkSession.sparkContext.broadcast(tuple(packed)), model.votes.nbytes
 
     @F.arrow_udf("bits double, bytes long")
     def code_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         mixer = ContextMixer(*shared.value)
         # NumPy puts its own copy on huge pages, which the random look-ups need.
-        mixer = mixer._replace(log_odds=np.frombuffer(pa.decompress(mixer.log_odds, table_bytes, "zstd"), "u4").copy())
+        mixer = mixer._replace(votes=np.frombuffer(pa.decompress(mixer.votes, table_bytes, "zstd"), "u4").copy())
         for texts in batches:
             streams = (token_stream(text.as_py()) for text in texts)
             yield pa.array([{"bits": mixer.bits(stream), "bytes": len(stream)} for stream in streams])
