@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import quality
-from ledgerloom.llm.decontamination import bare_words, find_benchmark_leaks
+from ledgerloom.llm.decontamination import find_benchmark_leaks
 from ledgerloom.llm.frames import text_of
 from ledgerloom.llm.language_model import count_vocabulary, score_language, score_unigrams, train_language_model
 from ledgerloom.llm.main_text import extract_main_text
@@ -17,6 +17,7 @@ from ledgerloom.llm.near_duplicates import find_near_duplicates
 from ledgerloom.llm.sharding import assign_shards, stored_size
 from ledgerloom.llm.similarity import Similarity
 from ledgerloom.llm.toxicity import score_toxicity, train_toxicity_model
+from ledgerloom.llm.words import BARE_WORD, count_words
 from ledgerloom.sources.storage import Folder
 
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -79,7 +80,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word benchmark passages, and a digest of those items' ids."""
-    docs = read_table(spark, data_dir, "documents").withColumn("n_words", F.size(bare_words("text")).cast("long"))
+    docs = read_table(spark, data_dir, "documents").withColumn("n_words", count_words(text_of("text"), BARE_WORD))
     return find_benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id",
         "n_words",
