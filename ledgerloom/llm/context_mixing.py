@@ -10,7 +10,9 @@ trained model stores its log-odds already weighted. All log-odds are those of th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, groupby, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +42,12 @@ _HISTORY = 16
 _PIECE_BYTES = 4096
 _WORD_MASKS = np.array([(1 << 64) - (1 << max(56 - 8 * depth, 0)) for depth in range(_HISTORY)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_PIECES_AT_ONCE = 64
+_SORTED_BYTES = 1 << 18
+
+# A byte's two slots are computed at once, as the two halves of one 64-bit value.
+_BOTH_HALVES = np.uint64(16 + (16 << 32))
+_SLOT_PAIRS = np.array([(byte >> 4) + (byte + 16 << 32) for byte in range(256)], "<u8")
 
 _GATES = 16
 _PSEUDO_COUNT = 0.3
@@ -69,24 +77,34 @@ def table_size(table_bits: int) -> int:
 
 
 class Piece(NamedTuple):
-    """A stretch of a stream: its ``slots`` by predictor, byte and half, and each byte's ``previous`` one."""
+    """A stretch of a stream: its hashed ``contexts`` by predictor and byte, each byte, and the one before it.
+
+    A context's sixteen slots count the first half of a byte. The 256 slots after them count the whole byte.
+    """
 
-    slots: np.ndarray
+    contexts: np.ndarray
+    current: np.ndarray
     previous: np.ndarray
 
     def look_up(self, table: np.ndarray) -> np.ndarray:
         """The entries, by predictor and bit, of a table that packs four into each slot."""
-        return table.take(self.slots).view(np.int8).reshape(len(CONTEXTS), -1)
+        entries, offsets = np.empty((len(CONTEXTS), 2 * len(self.current)), np.uint32), _SLOT_PAIRS.take(self.current)
+        for contexts, own_table, found in zip(self.contexts, _by_predictor(table), entries):
+            own_table.take((contexts * _BOTH_HALVES + offsets).view(np.int32), out=found, mode="clip")
+        return entries.view(np.int8)
+
+
+def _by_predictor(table: np.ndarray) -> list[np.ndarray]:
+    return [table[start:] for start in range(0, len(table) - 256, (len(table) - 256) // len(CONTEXTS))]
 
 
 def pieces(stream: bytes, table_bits: int, piece_bytes: int = _PIECE_BYTES) -> Iterator[Piece]:
     """Hash the contexts of every byte. Pieces bound the memory; contexts reach back across them."""
     padded, script = _END * _HISTORY + stream, np.zeros(1, np.uint64)
-    table_starts = np.arange(len(CONTEXTS))[:, None] << (table_bits + 4)
     for start in range(0, len(stream), piece_bytes):
         size = min(piece_bytes, len(stream) - start)
         window = np.frombuffer(padded, np.uint8, size + _HISTORY, start)
-        current, places, before = window[_HISTORY:].astype(np.int64), np.arange(len(window)), slice(_HISTORY - 1, -1)
+        places, before = np.arange(len(window)), slice(_HISTORY - 1, -1)
         depth = np.minimum((places - np.maximum.accumulate(places * (window <= 32)))[before], _HISTORY - 1)
         script = script[-1:]
         if not padded[start : start + len(window)].isascii():
@@ -104,14 +122,28 @@ def pieces(stream: bytes, table_bits: int, piece_bytes: int = _PIECE_BYTES) -> I
                 values += script
         hashes *= _GOLDEN_RATIO
         hashes >>= 64 - table_bits
-        first = hashes.view(np.int64)
-        first <<= 4
-        first += table_starts
+        yield Piece(hashes, window[_HISTORY:], window[before])
 
-        slots = np.empty((len(CONTEXTS), size, 2), np.int64)
-        np.add(first, current >> 4, out=slots[..., 0])
-        np.add(first, current + 16, out=slots[..., 1])
-        yield Piece(slots, window[before])
+
+def count_slots(stretches: Iterable[Piece], counts: np.ndarray) -> None:
+    """Add the pieces' sightings to ``counts``. Sorting them first is faster than visiting the table at random."""
+    contexts, current = np.empty((len(CONTEXTS), _SORTED_BYTES), np.uint32), np.empty(_SORTED_BYTES, np.uint32)
+
+    def add(size: int) -> None:
+        for own_contexts, table in zip(contexts, _by_predictor(counts)):
+            keys, times = np.unique(own_contexts[:size] << 8 | current[:size], return_counts=True)
+            keys, times = keys.astype(np.int64), times.astype(counts.dtype)
+            np.add.at(table, keys >> 4, times)
+            np.add.at(table, (keys >> 8 << 4) + (keys & 255) + 16, times)
+
+    held = 0
+    for piece in stretches:
+        if held + len(piece.current) > _SORTED_BYTES:
+            add(held)
+            held = 0
+        part = slice(held, held + len(piece.current))
+        contexts[:, part], current[part], held = piece.contexts, piece.current, part.stop
+    add(held)
 
 
 def _bit_table(counts: np.ndarray, entry: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -150,31 +182,42 @@ class ContextMixer(NamedTuple):
     votes: np.ndarray
     costs: np.ndarray
 
-    def cells(self, stream: bytes) -> Iterator[np.ndarray]:
-        """Each bit's cell of ``costs``: the byte before it and its mixed log-odds.
+    def _voted(self, streams: Iterable[bytes]) -> Iterator[tuple[int, Piece, np.ndarray]]:
+        """Each piece with its stream's number and its votes. Looking up many at once keeps one table in the cache."""
+        numbered = ((n, piece) for n, stream in enumerate(streams) for piece in pieces(stream, self.table_bits))
+        while group := list(islice(numbered, _PIECES_AT_ONCE)):
+            numbers, parts = zip(*group)
+            votes = Piece(*(np.concatenate(field, axis=-1) for field in zip(*parts))).look_up(self.votes)
+            ends = accumulate((8 * len(part.current) for part in parts), initial=0)
+            yield from zip(numbers, parts, (votes[:, start:end] for start, end in pairwise(ends)))
+
+    def cells(self, streams: Iterable[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+        """Piece by piece, a stream's number and each bit's cell of ``costs``: the byte before and the mixed log-odds.
 
         The trust in each predictor takes a gradient step after every block, so a bit is predicted only from earlier
         ones. Blocks start short and double. Every stream starts afresh.
         """
-        trust, block = np.full(len(CONTEXTS), _VOTE_STEP, np.float32), _TRUST_BLOCK_BITS[0]
-        bits_left = 8 * len(stream)
-        for piece in pieces(stream, self.table_bits):
-            votes = piece.look_up(self.votes).astype(np.float32)
-            mixed, start = np.empty(votes.shape[1], np.float32), 0
-            while start < len(mixed):
-                part = votes[:, start : start + block]
-                predicted = np.matmul(trust, part, out=mixed[start : start + block])
-                if bits_left := bits_left - len(predicted):
-                    trust += part @ _miss_chance(predicted) * (_TRUST_RATE * _VOTE_STEP**2 / block)
-                start, block = start + block, min(2 * block, _TRUST_BLOCK_BITS[1])
-            mixed *= 1 / _LOG_ODDS_STEP
-            np.rint(mixed, out=mixed).clip(-_LARGEST_STEP, _LARGEST_STEP, out=mixed)
-            mixed += _ROW_MIDDLES.take(piece.previous, axis=0).ravel()
-            yield mixed.astype(np.int32)
-
-    def bits(self, stream: bytes) -> float:
-        """The stream's code length: minus the binary logarithm of its probability."""
-        return float(sum(self.costs.take(cells).sum() for cells in self.cells(stream)))
+        for number, voted in groupby(self._voted(streams), itemgetter(0)):
+            trust, block = np.full(len(CONTEXTS), _VOTE_STEP, np.float32), _TRUST_BLOCK_BITS[0]
+            for _, piece, votes in voted:
+                mixed, start = np.empty(votes.shape[1], np.float32), 0
+                while start < len(mixed):
+                    part = votes[:, start : start + block].astype(np.float32)
+                    predicted = np.matmul(trust, part, out=mixed[start : start + block])
+                    if start + block < len(mixed) or len(piece.current) == _PIECE_BYTES:
+                        trust += part @ _miss_chance(predicted) * (_TRUST_RATE * _VOTE_STEP**2 / block)
+                    start, block = start + block, min(2 * block, _TRUST_BLOCK_BITS[1])
+                mixed *= 1 / _LOG_ODDS_STEP
+                np.rint(mixed, out=mixed).clip(-_LARGEST_STEP, _LARGEST_STEP, out=mixed)
+                mixed += _ROW_MIDDLES.take(piece.previous, axis=0).ravel()
+                yield number, mixed.astype(np.int32)
+
+    def bits(self, streams: Sequence[bytes]) -> np.ndarray:
+        """Each stream's code length: minus the binary logarithm of its probability."""
+        lengths = np.zeros(len(streams))
+        for number, cells in self.cells(streams):
+            lengths[number] += self.costs.take(cells).sum()
+        return lengths
 
 
 def _learn_weights(log_odds: np.ndarray, gates: np.ndarray, sample: Iterable[Piece]) -> np.ndarray:
@@ -193,9 +236,8 @@ def _learn_weights(log_odds: np.ndarray, gates: np.ndarray, sample: Iterable[Pie
 def _learn_costs(mixer: ContextMixer, streams: Iterable[bytes]) -> np.ndarray:
     """Move each cell's probability from what its log-odds claim towards how often that claim came true."""
     came = np.zeros((256, 2 * _LARGEST_STEP + 1))
-    for stream in streams:
-        for cells in mixer.cells(stream):
-            np.add.at(came.ravel(), cells, 1.0)
+    for _, cells in mixer.cells(streams):
+        np.add.at(came.ravel(), cells, 1.0)
     came += _REFINING_PRIOR * _miss_chance(-_LOG_ODDS_STEP * np.arange(-_LARGEST_STEP, _LARGEST_STEP + 1))
     return -np.log2(came / (came + came[:, ::-1]))
 

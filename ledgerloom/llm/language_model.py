@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import slices
-from ledgerloom.llm.context_mixing import ContextMixer, fit_mixer, pieces, table_size, token_stream
+from ledgerloom.llm.context_mixing import ContextMixer, count_slots, fit_mixer, pieces, table_size, token_stream
 from ledgerloom.llm.frames import Lookup, content_key, sample_texts, spare_name, text_of
 from ledgerloom.session import materialize
 
 _SLOTS_PER_BLOCK = 1 << 15
 _TASKS_PER_SUM = 256
 _BYTES_AT_ONCE = 8 << 20
+_PIECES_PER_TABLE = 1 << 17
+"""So few that a task's 32-bit counts cannot overflow."""
 
 
 def _bytes_of(text: str) -> Column:
@@ -69,15 +71,10 @@ def _count_contexts(texts: DataFrame, table_bits: int) -> np.ndarray:
         return pa.record_batch({"start": list(starts), "counts": [_packed(block) for block in blocks]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, counted = np.zeros(len(starts) * _SLOTS_PER_BLOCK, np.uint32), 0
-        for (text,) in _values(batches):
-            for piece in pieces(token_stream(text), table_bits):
-                np.add.at(counts, piece.slots.ravel(), np.uint32(1))
-                counted += len(piece.previous)
-                if counted > 1 << 29:
-                    yield blocks_of(counts)
-                    counts, counted = np.zeros_like(counts), 0
-        if counted:
+        stretches = (piece for (text,) in _values(batches) for piece in pieces(token_stream(text), table_bits))
+        for first in stretches:
+            counts = np.zeros(len(starts) * _SLOTS_PER_BLOCK, np.uint32)
+            count_slots(chain([first], islice(stretches, _PIECES_PER_TABLE)), counts[: table_size(table_bits)])
             yield blocks_of(counts)
 
     partial = texts.mapInArrow(count, "start long, counts binary")
@@ -102,6 +99,8 @@ def train_language_model(
     bits, are fitted on at most ``tuning_rows`` whole texts of ``tuning_bytes`` together. Without any documents, every
     bit costs one bit.
     """
+    if not 1 <= table_bits <= 24:
+        raise ValueError("table_bits must be between 1 and 24")
     texts = docs.select(_bytes_of(text))
     streams = [token_stream(bytes(row.text)) for row in sample_texts(texts, tuning_rows, tuning_bytes)]
     return fit_mixer(_count_contexts(texts, table_bits), table_bits, streams)
@@ -120,9 +119,12 @@ def score_language(docs: DataFrame, model: ContextMixer, *, text: str = "text")
         mixer = ContextMixer(*shared.value)
         # NumPy puts its own copy on huge pages, which the random look-ups need.
         mixer = mixer._replace(votes=np.frombuffer(pa.decompress(mixer.votes, table_bytes, "zstd"), "u4").copy())
-        for texts in batches:
-            streams = (token_stream(text.as_py()) for text in texts)
-            yield pa.array([{"bits": mixer.bits(stream), "bytes": len(stream)} for stream in streams])
+
+        def measure(texts: pa.Array) -> pa.Array:
+            streams = list(map(token_stream, texts.to_pylist()))
+            return pa.StructArray.from_arrays([mixer.bits(streams), list(map(len, streams))], ["bits", "bytes"])
+
+        return (pa.concat_arrays(list(map(measure, slices(texts, _BYTES_AT_ONCE)))) for texts in batches)
 
     name = spare_name(docs, "code")
     code = F.col(name)
@@ -154,6 +156,7 @@ def count_vocabulary(docs: DataFrame, *, text: str = "text") -> Vocabulary:
         for batch in batches:
             for texts in slices(batch["text"], 2 * _BYTES_AT_ONCE):
                 yield pa.record_batch(pc.value_counts(_words(texts).values).flatten(), ["key", "n"])
+        pa.default_memory_pool().release_unused()
 
     partial = docs.select(_bytes_of(text)).mapInArrow(count, "key binary, n long")
     counts = materialize(partial.groupBy("key").agg(F.sum("n").alias("count")), "vocabulary")
@@ -194,7 +197,9 @@ def score_unigrams(
             rare = pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets).astype("i4"), words.values.take(rare))
             return pa.StructArray.from_arrays([words.value_lengths().cast("i8"), sums, rare], ["words", "logs", "rare"])
 
-        return (pa.concat_arrays(list(map(tally_slice, slices(texts, _BYTES_AT_ONCE)))) for texts in batches)
+        for texts in batches:
+            yield pa.concat_arrays(list(map(tally_slice, slices(texts, _BYTES_AT_ONCE))))
+        pa.default_memory_pool().release_unused()
 
     key, serial = content_key(text), F.monotonically_increasing_id().alias("serial")
     tallies = docs.select(key.alias("key"), tally(_bytes_of(text)).alias("tally"))

@@ -24,7 +24,7 @@ def model(spark):
 @pytest.mark.parametrize("length", [0, 5, 300, 4096])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, length):
     start = token_stream((phrases(999) * 9).encode())[:length]
-    chances = [2 ** (model.bits(start) - model.bits(start + bytes([byte]))) for byte in range(256)]
+    chances = 2 ** (model.bits([start]) - model.bits([start + bytes([byte]) for byte in range(256)]))
     assert sum(chances) == pytest.approx(1, abs=1e-3)
 
 
@@ -40,13 +40,14 @@ def test_unseen_text_costs_less_than_its_shuffled_words_and_those_less_than_nois
 
 def test_the_mixer_learns_to_distrust_its_predictors_within_a_foreign_text(model):
     foreign = token_stream(phrases(1)[::-1].encode())[:512]
-    assert model.bits(foreign * 6) - model.bits(foreign * 5) < 0.9 * model.bits(foreign)
+    once, five_times, six_times = model.bits([foreign, foreign * 5, foreign * 6])
+    assert six_times - five_times < 0.9 * once
 
 
 def test_contexts_reach_across_pieces():
     stream = token_stream(f"{prose(1)} {'long' * 20} {prose(2)}".encode())
     (whole,) = pieces(stream, 10)
-    assert np.array_equal(whole.slots, np.concatenate([piece.slots for piece in pieces(stream, 10, 7)], axis=1))
+    assert np.array_equal(whole.contexts, np.concatenate([piece.contexts for piece in pieces(stream, 10, 7)], axis=1))
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, model):
