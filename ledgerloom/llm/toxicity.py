@@ -30,6 +30,8 @@ _LONGEST_WORD = 24
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _PUNCTUATION = re.compile(r"[^\w\s]+")
 _SPELLED_OUT = re.compile(r" \S \S(?: \S)+(?= )")
+# Digits that are written for the letters they resemble.
+_LOOK_ALIKES = str.maketrans("013457", "oieast")
 
 _REFINEMENTS = 2
 _FOLDS = 3
@@ -55,11 +57,20 @@ def split_words(text: str) -> list[str]:
     return [word[at : at + _LONGEST_WORD] for word in words for at in range(0, max(len(word) - step, 1), step)]
 
 
+def _respelled(word: str) -> str:
+    """A word with look-alike digits read as letters, so "m0r0n" is "moron". A number stays a number."""
+    return word if word.isalpha() or word.isdigit() else word.translate(_LOOK_ALIKES)
+
+
 def _evidence(margins: np.ndarray) -> list[float]:
-    """What the curve sees of a text: its highest margin, the mean of its two highest and of its top 1%, and a one."""
+    """What the curve sees of a text: its highest margin, the mean of its two highest and of its top 1%, and a one.
+
+    Margins count up to 1. What the highest has beyond that is given apart, so one sure insult weighs in a long text.
+    """
     count = 2 + len(margins) // 100
-    highest = np.sort(np.partition(np.append(margins, (-1.0, -1.0)), -count)[-count:]).clip(-1, 1)
-    return [highest[-1], (highest[-1] + highest[-2]) / 2, highest.sum() / count, 1.0]
+    highest = np.sort(np.partition(np.append(margins, (-1.0, -1.0)), -count)[-count:])
+    beyond, highest = min(max(highest[-1] - 1, 0), 1), highest.clip(-1, 1)
+    return [highest[-1], beyond, (highest[-1] + highest[-2]) / 2, highest.sum() / count, 1.0]
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -75,7 +86,7 @@ class ToxicityModel(NamedTuple):
     curve: np.ndarray | None = None
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
-        return project(words, combine(self.landmarks, self.coefficients)) + self.bias
+        return project(list(map(_respelled, words)), combine(self.landmarks, self.coefficients)) + self.bias
 
 
 class _Sample:
@@ -85,7 +96,8 @@ class _Sample:
         index: dict[str, int] = {}
 
         def indexed(sentence: str) -> np.ndarray:
-            return np.array([index.setdefault(word, len(index)) for word in split_words(sentence)], np.int64)
+            words = map(_respelled, split_words(sentence))
+            return np.array([index.setdefault(word, len(index)) for word in words], np.int64)
 
         self.sentences = [list(filter(len, map(indexed, _SENTENCE_END.split(text)))) for text in texts]
         self.texts = [np.concatenate([np.empty(0, np.int64), *sentences]) for sentences in self.sentences]
@@ -119,7 +131,10 @@ class _Sample:
         return ranking, is_toxic.astype(int) - (in_toxic < 3 * expected)
 
     def fit(self, chosen: np.ndarray, landmarks: int) -> ToxicityModel:
-        """Train a machine on the ``chosen`` texts. Its landmarks are toxic words and the clean ones most like them."""
+        """Train a machine on the ``chosen`` texts. Its landmarks are toxic words and the clean ones most like them.
+
+        Every clean text speaks for its words, also for one that was picked as the worst of a toxic sentence.
+        """
         in_toxic, in_clean = self._texts_per_word(chosen & self.is_toxic), self._texts_per_word(chosen & ~self.is_toxic)
         model = ToxicityModel([], np.empty(0), -1.0)
         if not (in_toxic.any() and in_clean.any()):
@@ -127,16 +142,16 @@ class _Sample:
         random = np.random.default_rng(0)
         ranking, verdicts = self._suspicion(in_toxic, in_clean)
         margins, clean = (ranking - ranking.max() - 1) / (np.ptp(ranking) + 1), np.empty(0, np.int64)
+        innocent = np.flatnonzero(in_clean)
         for _ in range(1 + _REFINEMENTS):
             toxic, votes = self._toxic_words(chosen, margins + 100 * verdicts)
-            innocent = np.setdiff1d(np.flatnonzero(in_clean), toxic, assume_unique=True)
             hardest = innocent[np.argsort(-margins[innocent], kind="stable")[:_CLEAN_WORDS_PER_ROUND]]
             typical = innocent[np.argsort(random.random(len(innocent)) / in_clean[innocent])[: len(hardest) // 2]]
-            clean = np.setdiff1d(np.concatenate([clean, hardest, typical]), toxic)
+            clean = np.unique(np.concatenate([clean, hardest, typical]))
 
             # Misspelt copies of the toxic words, at a low weight, keep the boundary clear of such disguises.
             variants = [_with_insertion(word, random) for word in self.words[toxic].repeat(_VARIANTS_PER_WORD)]
-            weights = [np.sqrt(votes), np.sqrt(votes).repeat(_VARIANTS_PER_WORD) / 10, np.ones(len(clean))]
+            weights = [np.sqrt(votes), np.sqrt(votes).repeat(_VARIANTS_PER_WORD) / 10, in_clean[clean]]
             signs = np.repeat([1.0, -1.0], [len(toxic) + len(variants), len(clean)])
             marks = list(self.words[np.concatenate([toxic[: landmarks // 2], random.permutation(hardest)])[:landmarks]])
             words = [*self.words[toxic], *variants, *self.words[clean]]
@@ -171,8 +186,8 @@ def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
         slope = evidence.T @ (weights * (is_toxic - chance)) - ridge * curve
         bend = evidence.T * (weights * chance * (1 - chance)) @ evidence + ridge * np.eye(len(curve))
         curve += np.linalg.solve(bend, slope)
-    is_sound = np.append(curve[:-1] >= 0, True)
-    return curve if is_sound.all() else _fit_curve(evidence * is_sound, is_toxic)
+    lowest = curve[:-1].argmin()
+    return curve if curve[lowest] >= 0 else _fit_curve(evidence * (np.arange(len(curve)) != lowest), is_toxic)
 
 
 def fit_toxicity_model(texts: Sequence[str], is_toxic: Sequence[bool], landmarks: int = 300) -> ToxicityModel:

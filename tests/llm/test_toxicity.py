@@ -68,6 +68,22 @@ def test_gapped_and_padded_insults_are_caught_also_at_the_end_of_a_long_text(spa
     assert values(score_toxicity(corpus(spark, texts), model), "predicted") == [1] * len(texts)
 
 
+def test_digits_are_read_as_letters_inside_words_but_not_in_numbers(spark, model):
+    words = ["n17w17", "bl0ckh34d", "5c0undr3l", "num8", "1717", "2024", "h2o"]
+    texts = [sentence(seed, word) for seed, word in enumerate(words)]
+    scored = values(score_toxicity(corpus(spark, texts), model), "doc_id", "predicted", "worst_word")
+    assert scored == [(number, 1, word) if number < 3 else (number, 0, None) for number, word in enumerate(words)]
+
+
+def test_a_harmless_word_that_resembles_the_insults_is_not_learned_from_wrong_labels():
+    insulting = [sentence(seed, f"wombat{ending}") for seed, ending in enumerate(["face", "brain", "head"] * 20)]
+    harmless = [sentence(seed, "wombat" if seed % 4 == 0 else None) for seed in range(100, 400)]
+    mislabelled = [sentence(seed, "wombat") for seed in range(400, 404)]
+    model = fit_toxicity_model(insulting + mislabelled + harmless, [True] * 64 + [False] * 300, landmarks=60)
+    insult, animal = model.margins(["wombatbrain", "wombat"])
+    assert insult > 0 > animal
+
+
 def test_odd_rows_are_harmless(spark, model):
     docs = with_clashing_columns(corpus(spark, ODD_TEXTS * 2), "score")
     scored = score_toxicity(docs, model)
