@@ -14,7 +14,7 @@ from ledgerloom import tables
 from ledgerloom.catalog import Catalog
 from ledgerloom.operators import triage
 from ledgerloom.operators.detection import detect_anomalies
-from ledgerloom.operators.kpis import monthly_kpis, tag_lines
+from ledgerloom.operators.kpis import monthly_sums, tag_lines
 from ledgerloom.operators.scope import Scope
 from ledgerloom.plans.analysis import Settings, load_catalog
 from ledgerloom.plans.results import upsert_kpis
@@ -23,22 +23,36 @@ from ledgerloom.streaming.sink import start_stream
 from ledgerloom.tables import KPI_KEY, SERIES_KEY
 
 
-def _running_kpis(lines: DataFrame, catalog: Catalog, settings: Settings) -> DataFrame:
+def _running_sums(lines: DataFrame, catalog: Catalog, settings: Settings) -> DataFrame:
     if settings.with_totals or settings.latest_only:
         raise ValueError("A stream of single lines supports neither with_totals nor latest_only")
-    return monthly_kpis(tag_lines(lines, catalog))
+    return monthly_sums(tag_lines(lines, catalog))
+
+
+def _store_sums(tx: Transaction, changed: DataFrame, catalog: Catalog) -> DataFrame:
+    """File each sum under ``monthly_kpis`` or ``overflowing_kpis``, never both, and return those that fit."""
+    fitting, overflowing = changed.where("value IS NOT NULL"), changed.where("value IS NULL")
+    upsert_kpis(tx, fitting, catalog)
+    tx.delete(tables.OVERFLOWING_KPIS, fitting.select(*KPI_KEY))
+    if not overflowing.isEmpty():
+        tx.upsert(tables.OVERFLOWING_KPIS, overflowing)
+        tx.delete(tables.MONTHLY_KPIS, overflowing.select(*KPI_KEY))
+    return fitting
 
 
 def stream_kpis(
     warehouse: Warehouse, lines: DataFrame, settings: Settings = Settings(), every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``monthly_kpis`` equal to the KPIs of all lines that the stream has brought."""
+    """Keep ``monthly_kpis`` equal to the KPIs of all lines that the stream has brought.
+
+    As in a batch run, a sum that is too large to be money is in ``overflowing_kpis`` instead, until it fits again.
+    """
     catalog = load_catalog(warehouse, settings)
 
     def handle(tx: Transaction, changed: DataFrame, batch_id: int) -> None:
-        upsert_kpis(tx, changed, catalog)
+        _store_sums(tx, changed, catalog)
 
-    return start_stream(warehouse, "monthly_kpis", _running_kpis(lines, catalog, settings), handle, every)
+    return start_stream(warehouse, "monthly_kpis", _running_sums(lines, catalog, settings), handle, every)
 
 
 def alert_events(due: DataFrame, active: DataFrame) -> DataFrame:
@@ -67,9 +81,9 @@ def stream_alerts(
     def handle(tx: Transaction, changed: DataFrame, batch_id: int) -> None:
         touched = Scope(changed.select(*SERIES_KEY).distinct())
         unchanged = touched.keep(tx.read(tables.MONTHLY_KPIS)).join(changed, KPI_KEY, "left_anti")
-        upsert_kpis(tx, changed, catalog)
+        fitting = _store_sums(tx, changed, catalog)
 
-        detected = detect_anomalies(changed.unionByName(unchanged.select(*changed.columns)), settings.thresholds)
+        detected = detect_anomalies(fitting.unionByName(unchanged.select(*changed.columns)), settings.thresholds)
         register = touched.prune(tx.read(tables.ANOMALY_REGISTER))
         due = triage.with_status(detected, register).where(F.col("status") != triage.MUTED)
         events = alert_events(due, touched.keep(tx.read(tables.ACTIVE_ALERTS)))
@@ -78,4 +92,4 @@ def stream_alerts(
         outdated = events.where("event != 'raised'").select(*KPI_KEY)
         tx.replace(tables.ACTIVE_ALERTS, events.where("event != 'withdrawn'"), scope=outdated)
 
-    return start_stream(warehouse, "anomaly_alerts", _running_kpis(lines, catalog, settings), handle, every)
+    return start_stream(warehouse, "anomaly_alerts", _running_sums(lines, catalog, settings), handle, every)

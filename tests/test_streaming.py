@@ -71,6 +71,22 @@ def test_alerts_are_raised_updated_and_withdrawn(warehouse_with, arrive):
     assert values(warehouse.read(tables.ACTIVE_ALERTS), "company_id", "month") == [("steady", month(2))]
 
 
+def test_a_kpi_that_outgrows_money_is_set_aside_with_its_alert_until_it_fits_again(warehouse_with, arrive):
+    warehouse = warehouse_with()
+    feed = partial(arrive, kpis.stream_alerts, warehouse, tables.LEDGER_LINES)
+    feed(monthly_lines([100, 200]))
+    feed([line("9e15", month(2)), line("9e15", month(2))])
+    assert values(warehouse.read(tables.MONTHLY_KPIS), "month", "value") == [(month(1), 100)]
+    assert values(warehouse.read(tables.OVERFLOWING_KPIS), "month", "line_count") == [(month(2), 3)]
+    assert warehouse.read(tables.ACTIVE_ALERTS).isEmpty()
+
+    feed([line("-9e15", month(2)), line("-9e15", month(2))])
+    assert values(warehouse.read(tables.MONTHLY_KPIS), "value", "line_count") == [(100, 1), (200, 5)]
+    assert warehouse.read(tables.OVERFLOWING_KPIS).isEmpty()
+    events = values(warehouse.read(tables.ALERT_EVENTS), "batch_id", "event")
+    assert events == [(0, "raised"), (1, "withdrawn"), (2, "raised")]
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_batch_counts_once_whether_the_crash_came_before_or_after_its_commit(
     warehouse_with, arrive, monkeypatch, published
