@@ -42,9 +42,13 @@ def with_payloads(tx: Transaction, reports: DataFrame) -> DataFrame:
     return wanted.keep(tx.read(tables.RAW_REPORTS, near=wanted.keys), ["report_id"])
 
 
-def register_companies(tx: Transaction, rows: DataFrame, run_time: datetime) -> None:
-    """Add a placeholder for each company that ``rows`` name and that is not registered. Others stay as they are."""
-    tx.append(tables.COMPANIES, companies.unregistered(rows, tx.read(tables.COMPANIES), run_time))
+def register_companies(tx: Transaction, rows: DataFrame, run_time: datetime, scope: Scope | None = None) -> None:
+    """Add a placeholder for each company that ``rows`` name and that is not registered. Others stay as they are.
+
+    If all of ``rows`` are of the companies in a ``scope``, only those are looked at.
+    """
+    registered = scope.prune(tx.read(tables.COMPANIES)) if scope else tx.read(tables.COMPANIES)
+    tx.append(tables.COMPANIES, companies.unregistered(rows, registered, run_time))
 
 
 def enrich_companies(tx: Transaction, scope: Scope | None = None) -> None:

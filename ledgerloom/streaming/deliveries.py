@@ -54,25 +54,25 @@ def stream_reports(
     jobs are never touched.
 
     A company's KPIs are computed from its whole ledger when the stream first meets it. From then on only the new lines
-    are added to them, so a batch costs what it brings. After changing the catalogue, rebuild with a batch run.
-    ``run_time`` fixes the clock; by default each batch takes the current time.
+    are added to them. Stored tables are cut down to the batch's companies before they are shuffled. After changing the
+    catalogue, rebuild with a batch run. ``run_time`` fixes the clock; by default each batch takes the current time.
     """
     catalog = load_catalog(warehouse, settings)
     is_additive = not (settings.with_totals or settings.latest_only)
 
     def handle(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
         now = run_time or datetime.now(timezone.utc)
-        streamed = tx.read(tables.STREAMED_REPORTS)
         screened = ingest.screen_deliveries(tx, batch)
-        reports = Scope(screened.select("company_id")).prune(tx.read(tables.RAW_REPORTS, near=screened))
-        winners = earliest_winners(screened, reports, streamed)
+        named = Scope(screened.select("company_id"))
+        streamed = named.prune(tx.read(tables.STREAMED_REPORTS))
+        winners = earliest_winners(screened, named.prune(tx.read(tables.RAW_REPORTS, near=screened)), streamed)
         winners = materialize(ingest.with_report_ids(tx, winners), "winning-deliveries")
         stored, replaced = winners.selectExpr("count(*)", "count_if(action = 'replaced')").first()
         if not stored:
             return
         if replaced:
             ingest.withdraw_reports(tx, winners.where("action = 'replaced'"))
-        ingest.register_companies(tx, winners, now)
+        ingest.register_companies(tx, winners, now, named)
         tx.append(tables.STREAMED_REPORTS, winners)
         companies = (
             winners.groupBy("company_id")

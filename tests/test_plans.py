@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerloom import Analysis, Scope, Warehouse
@@ -14,8 +15,23 @@ from ledgerloom.operators.reconciliation import shared_postings
 from ledgerloom.plans.results import apply_status_updates
 from ledgerloom.queries import anomalies, audits, counterparties, ingestion, kpis, reports
 from ledgerloom.sources.warehouse import Transaction
-from ledgerloom.tables import LATEST_DECISIONS, LEDGER_LINES, STATUS_UPDATES
-from tests.support import frame, line, registered, update, values
+from ledgerloom.streaming.deliveries import stream_reports
+from ledgerloom.streaming.sink import read_arrivals
+from ledgerloom.tables import LATEST_DECISIONS, LEDGER_LINES, MONTHLY_KPIS, REPORT_DELIVERIES, STATUS_UPDATES
+from tests.support import (
+    company,
+    delivery,
+    frame,
+    item,
+    line,
+    payload,
+    registered,
+    report,
+    series,
+    update,
+    values,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -100,6 +116,41 @@ def test_a_batch_of_decisions_shuffles_only_its_anomalies(spark, warehouse_with,
     assert [("BroadcastHashJoin" in scan.partition(" Exchange")[0]) for scan in steps.split("Scan")[1:]] == [True] * 2
 
 
+def shuffled_whole(node, is_shuffled=False):
+    """The names of the files or folders whose rows reach a shuffle without passing a broadcast join."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_whole(node.executedPlan())
+    if node.nodeName().startswith("Scan parquet"):
+        return [node.relation().location().rootPaths().head().getName()] if is_shuffled else []
+    is_shuffled = node.nodeName() == "Exchange" or (is_shuffled and node.nodeName() != "BroadcastHashJoin")
+    inputs = map(node.children().apply, range(node.children().size()))
+    return [name for child in inputs for name in shuffled_whole(child, is_shuffled)]
+
+
+def test_a_batch_of_reports_shuffles_no_history(spark, warehouse_with, with_settings, monkeypatch, tmp_path):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    history = {
+        "companies": [company()],
+        "raw_reports": [report(1)],
+        "streamed_reports": [{"report_id": 1, "company_id": "acme"}],
+        "ledger_lines": [line(1)],
+        "monthly_kpis": series([1]),
+        "anomaly_register": [registered(1)],
+    }
+    warehouse, shuffled, write = warehouse_with(**history), set(), DataFrameWriter.parquet
+    arrivals = [delivery(number, payload(item(5)), company_id=f"new-{number}") for number in range(12)]
+    write_rows(tmp_path / "arrivals.parquet", REPORT_DELIVERIES, arrivals)
+
+    def watch(writer, *args, **options):
+        shuffled.update(shuffled_whole(writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watch)
+    stream_reports(warehouse, read_arrivals(spark, REPORT_DELIVERIES, str(tmp_path))).awaitTermination()
+    assert shuffled and not shuffled & {f"{name}.parquet" for name in history}
+    assert values(warehouse.read(MONTHLY_KPIS), "value") == [1] + [5] * 12
+
+
 @pytest.fixture
 def lopsided(spark, with_settings):
     """Rows of which a third share one key, in a session that broadcasts nothing and treats them as large."""
