@@ -38,12 +38,13 @@ CONTEXTS = (
 )
 
 _END = b"\n"
+_PLAIN_BYTES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 _HISTORY = 16
 _PIECE_BYTES = 4096
 _WORD_MASKS = np.array([(1 << 64) - (1 << max(56 - 8 * depth, 0)) for depth in range(_HISTORY)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_PIECES_AT_ONCE = 64
-_SORTED_BYTES = 1 << 18
+_PIECES_AT_ONCE = 16
+_SORTED_BYTES = 1 << 19
 
 # A byte's two slots are computed at once, as the two halves of one 64-bit value.
 _BOTH_HALVES = np.uint64(16 + (16 << 32))
@@ -61,14 +62,12 @@ _REFINING_PRIOR = 100.0
 _ROW_MIDDLES = (np.arange(256, dtype=np.float32) * (2 * _LARGEST_STEP + 1) + _LARGEST_STEP)[:, None].repeat(8, axis=1)
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """The words between ASCII white space, with A-Z lower-cased."""
-    return text.lower().split()
-
-
 def token_stream(text: bytes) -> bytes:
-    """What is modelled of a text: each token with a space after it, then an end mark."""
-    return b" ".join([*tokens(text), _END])
+    """What is modelled of a text: each word, with A-Z lower-cased and one space after it, then an end mark."""
+    spaced = text.translate(_PLAIN_BYTES) + b" "
+    while len(shorter := spaced.replace(b"  ", b" ")) < len(spaced):
+        spaced = shorter
+    return spaced.lstrip() + _END
 
 
 def table_size(table_bits: int) -> int:
@@ -210,7 +209,7 @@ class ContextMixer(NamedTuple):
                 mixed *= 1 / _LOG_ODDS_STEP
                 np.rint(mixed, out=mixed).clip(-_LARGEST_STEP, _LARGEST_STEP, out=mixed)
                 mixed += _ROW_MIDDLES.take(piece.previous, axis=0).ravel()
-                yield number, mixed.astype(np.int32)
+                yield number, mixed.astype(np.intp)
 
     def bits(self, streams: Sequence[bytes]) -> np.ndarray:
         """Each stream's code length: minus the binary logarithm of its probability."""

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings, strategies
 
 from ledgerloom.llm.context_mixing import pieces, token_stream
 from ledgerloom.llm.language_model import count_vocabulary, score_language, score_unigrams, train_language_model
@@ -44,6 +45,12 @@ def test_the_mixer_learns_to_distrust_its_predictors_within_a_foreign_text(model
     assert six_times - five_times < 0.9 * once
 
 
+@settings(deadline=None, database=None)
+@given(strategies.text(" \t\n\v\f\r\x00\x1c\x85\xa0aZÉ"))
+def test_a_stream_has_every_word_and_one_space_after_each(text):
+    assert token_stream(text.encode()) == b"".join(word + b" " for word in text.encode().lower().split()) + b"\n"
+
+
 def test_contexts_reach_across_pieces():
     stream = token_stream(f"{prose(1)} {'long' * 20} {prose(2)}".encode())
     (whole,) = pieces(stream, 10)
