@@ -4,19 +4,22 @@ Five predictors each hash a context to counts of what followed it, and give ever
 how much evidence the predictor has for that bit, scales them. A second set of weights sums them and keeps learning
 while a text is read. A last table refines that sum by the byte before.
 
-Counts are kept per half byte, so one look-up serves four bits. A gate depends only on the counts in a slot, so a
-trained model stores its log-odds already weighted. All log-odds are those of the bit that really came.
+Every context has counts of its own. A gate depends only on those, so the log-odds of the common contexts are worked
+out once, already weighted. All log-odds are those of the bit that really came.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import accumulate, groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
+from ledgerloom.llm.context_counts import CONTEXT_MASK, PREDICTOR_SHIFT, Counts, run_starts
+
 
 class Context(NamedTuple):
     """The last ``order`` bytes, perhaps cut off at the word's start, perhaps with the latest non-ASCII character.
@@ -43,12 +46,14 @@ _HISTORY = 16
 _PIECE_BYTES = 4096
 _WORD_MASKS = np.array([(1 << 64) - (1 << max(56 - 8 * depth, 0)) for depth in range(_HISTORY)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_PLACE_SALTS = np.arange(_HISTORY, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+_PREDICTORS = np.arange(len(CONTEXTS), dtype=np.uint64)[:, None] << PREDICTOR_SHIFT
+_NO_KEY = ~np.uint64(0)
 _PIECES_AT_ONCE = 16
+_KEYS_AT_ONCE = 1 << 13
 _SORTED_BYTES = 1 << 19
-
-# A byte's two slots are computed at once, as the two halves of one 64-bit value.
-_BOTH_HALVES = np.uint64(16 + (16 << 32))
-_SLOT_PAIRS = np.array([(byte >> 4) + (byte + 16 << 32) for byte in range(256)], "<u8")
+_RUNS_PER_MERGE = 8
+_KEYS_HELD = 3_000_000
 
 _GATES = 16
 _PSEUDO_COUNT = 0.3
@@ -56,6 +61,7 @@ _LOG_ODDS_STEP = 1 / 12
 _VOTE_STEP = 1 / 20
 _LARGEST_STEP = 127
 _TRAINING_RATE = 0.05
+_TRAINING_STEP_BITS = 4096
 _TRUST_RATE = 3.0
 _TRUST_BLOCK_BITS = (1024, 8192)
 _REFINING_PRIOR = 100.0
@@ -70,34 +76,15 @@ def token_stream(text: bytes) -> bytes:
     return spaced.lstrip() + _END
 
 
-def table_size(table_bits: int) -> int:
-    """The slots of all predictors: sixteen for each hashed context, and room for the last one's second half byte."""
-    return (len(CONTEXTS) << (table_bits + 4)) + 256
-
-
 class Piece(NamedTuple):
-    """A stretch of a stream: its hashed ``contexts`` by predictor and byte, each byte, and the one before it.
-
-    A context's sixteen slots count the first half of a byte. The 256 slots after them count the whole byte.
-    """
+    """A stretch of a stream: its hashed ``contexts`` by predictor and byte, each byte, and the one before it."""
 
     contexts: np.ndarray
     current: np.ndarray
     previous: np.ndarray
 
-    def look_up(self, table: np.ndarray) -> np.ndarray:
-        """The entries, by predictor and bit, of a table that packs four into each slot."""
-        entries, offsets = np.empty((len(CONTEXTS), 2 * len(self.current)), np.uint32), _SLOT_PAIRS.take(self.current)
-        for contexts, own_table, found in zip(self.contexts, _by_predictor(table), entries):
-            own_table.take((contexts * _BOTH_HALVES + offsets).view(np.int32), out=found, mode="clip")
-        return entries.view(np.int8)
-
 
-def _by_predictor(table: np.ndarray) -> list[np.ndarray]:
-    return [table[start:] for start in range(0, len(table) - 256, (len(table) - 256) // len(CONTEXTS))]
-
-
-def pieces(stream: bytes, table_bits: int, piece_bytes: int = _PIECE_BYTES) -> Iterator[Piece]:
+def pieces(stream: bytes, piece_bytes: int = _PIECE_BYTES) -> Iterator[Piece]:
     """Hash the contexts of every byte. Pieces bound the memory; contexts reach back across them."""
     padded, script = _END * _HISTORY + stream, np.zeros(1, np.uint64)
     for start in range(0, len(stream), piece_bytes):
@@ -111,7 +98,7 @@ def pieces(stream: bytes, table_bits: int, piece_bytes: int = _PIECE_BYTES) -> I
             script = np.where(latest, window.take(latest).astype(np.uint64) << 48, script)
 
         last_eight = np.ndarray(size, "<u8", padded, start + _HISTORY - 8, (1,)).copy()
-        in_word, place_in_word = last_eight & _WORD_MASKS.take(depth), depth.view(np.uint64) << 41
+        in_word, place_in_word = last_eight & _WORD_MASKS.take(depth), _PLACE_SALTS.take(depth)
         hashes = np.empty((len(CONTEXTS), size), np.uint64)
         for context, values in zip(CONTEXTS, hashes):
             np.right_shift(in_word if context.within_word else last_eight, 64 - 8 * context.order, out=values)
@@ -120,46 +107,100 @@ def pieces(stream: bytes, table_bits: int, piece_bytes: int = _PIECE_BYTES) -> I
             if context.with_script:
                 values += script
         hashes *= _GOLDEN_RATIO
-        hashes >>= 64 - table_bits
+        hashes >>= 64 - PREDICTOR_SHIFT
+        hashes &= CONTEXT_MASK
+        hashes |= _PREDICTORS
         yield Piece(hashes, window[_HISTORY:], window[before])
 
 
-def count_slots(stretches: Iterable[Piece], counts: np.ndarray) -> None:
-    """Add the pieces' sightings to ``counts``. Sorting them first is faster than visiting the table at random."""
-    contexts, current = np.empty((len(CONTEXTS), _SORTED_BYTES), np.uint32), np.empty(_SORTED_BYTES, np.uint32)
-
-    def add(size: int) -> None:
-        for own_contexts, table in zip(contexts, _by_predictor(counts)):
-            keys, times = np.unique(own_contexts[:size] << 8 | current[:size], return_counts=True)
-            keys, times = keys.astype(np.int64), times.astype(counts.dtype)
-            np.add.at(table, keys >> 4, times)
-            np.add.at(table, (keys >> 8 << 4) + (keys & 255) + 16, times)
-
-    held = 0
-    for piece in stretches:
-        if held + len(piece.current) > _SORTED_BYTES:
-            add(held)
-            held = 0
-        part = slice(held, held + len(piece.current))
-        contexts[:, part], current[part], held = piece.contexts, piece.current, part.stop
-    add(held)
-
-
-def _bit_table(counts: np.ndarray, entry: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """For each slot's four bits, ``entry(predictor, count of that bit, count of the other)``, packed into 32 bits."""
-    contexts = counts.reshape(-1, 16)
-    table = np.zeros((len(contexts), 16, 4), np.int8)
-    seen, per_predictor = np.flatnonzero(contexts.any(axis=1)), (len(contexts) - 16) // len(CONTEXTS)
-    for rows in np.array_split(seen, len(seen) // 4096 + 1):
-        predictors = np.minimum(rows // per_predictor, len(CONTEXTS) - 1)[:, None, None]
-        branches, entries = contexts[rows], np.empty((len(rows), 16, 4), np.int8)
-        for bit in (3, 2, 1, 0):
-            pairs = branches.reshape(len(rows), 1 << bit, 2)
-            values = np.rint(entry(predictors, pairs, pairs[..., ::-1])).clip(-_LARGEST_STEP, _LARGEST_STEP)
-            entries[..., bit] = values.reshape(len(rows), 2 << bit).repeat(8 >> bit, axis=1)
-            branches = pairs[..., 0] + pairs[..., 1]
-        table[rows] = entries
-    return table.view(np.uint32).ravel()
+def _sightings(streams: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """The keys by predictor and byte, in a buffer that is filled again and again."""
+    keys, held = np.empty((len(CONTEXTS), _SORTED_BYTES), np.uint64), 0
+    for stream in streams:
+        for piece in pieces(stream):
+            if held + len(piece.current) > _SORTED_BYTES:
+                yield keys[:, :held]
+                held = 0
+            np.bitwise_or(piece.contexts, piece.current, out=keys[:, held : held + len(piece.current)])
+            held += len(piece.current)
+    yield keys[:, :held]
+
+
+def count_streams(streams: Iterable[bytes]) -> Iterator[Counts]:
+    """Parts of bounded size that add up to the counts of ``streams``."""
+    runs = [[] for _ in CONTEXTS]
+    for keys in _sightings(streams):
+        for own_runs, own_keys in zip(runs, keys):
+            own_runs.append(Counts(*np.unique(own_keys, return_counts=True)))
+            if len(own_runs) > _RUNS_PER_MERGE:
+                own_runs[:] = [Counts.total(own_runs)]
+        if sum(len(own_runs[0].keys) for own_runs in runs) > _KEYS_HELD:
+            yield from map(Counts.total, runs)
+            runs = [[] for _ in CONTEXTS]
+    yield from map(Counts.total, runs)
+
+
+def contexts_outside(common: Counts, streams: Iterable[bytes]) -> np.ndarray:
+    """The distinct contexts of ``streams`` that ``common`` lacks, in rising order."""
+
+    def distinct(contexts: np.ndarray) -> np.ndarray:
+        contexts.sort()
+        return contexts.take(run_starts(contexts))
+
+    found = (distinct(own_keys & CONTEXT_MASK) for keys in _sightings(streams) for own_keys in keys)
+    return distinct(np.concatenate([contexts[~common.has(contexts)] for contexts in found]))
+
+
+class BitTable:
+    """Gives every bit each of ``entries(predictor, count of that bit, count of the other)``, rounded to a byte.
+
+    The entries of the ``common`` keys are cached beside the whole key, the more frequent one winning a slot. Those of
+    any other key are worked out from the counts, so the cache changes no result.
+    """
+
+    def __init__(self, common: Counts, *entries: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]):
+        self._common, self._entries, self._slot_bits = common, entries, max(len(common.keys).bit_length(), 1)
+        self._cache = np.full((1 << self._slot_bits, 1 + len(entries)), _NO_KEY)
+        rising = common.keys.take(np.argsort(common.times, kind="stable"))
+        self._cache[self._slots(rising), 0] = rising
+        for start in range(0, len(common.keys), _KEYS_AT_ONCE):
+            keys = common.keys[start : start + _KEYS_AT_ONCE]
+            keys = keys[self._cache[self._slots(keys), 0] == keys]
+            self._cache[self._slots(keys), 1:] = self._work_out(keys, Counts())
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * _GOLDEN_RATIO >> 64 - self._slot_bits).view(np.int64)
+
+    def _work_out(self, keys: np.ndarray, rare: Counts) -> np.ndarray:
+        agreement = (self._common.agreement(keys) + rare.agreement(keys)).T.astype(np.float32, order="C")
+        own, other = agreement[:0:-1].cumsum(axis=0)[::-1], agreement[:-1]
+        values = np.array([entry((keys >> PREDICTOR_SHIFT).view(np.int64), own, other) for entry in self._entries])
+        rounded = np.rint(values).clip(-_LARGEST_STEP, _LARGEST_STEP).transpose(2, 0, 1).astype(np.int8, order="C")
+        return rounded.view(np.uint64)[..., 0]
+
+    def _look_up(self, piece: Piece, rare: Counts) -> np.ndarray:
+        entries = np.empty((len(self._entries), *piece.contexts.shape), np.uint64)
+        for predictor, keys in enumerate(piece.contexts | piece.current):
+            found = self._cache.take(self._slots(keys), axis=0)
+            missed = np.flatnonzero(found[:, 0] != keys)
+            missed = missed.take(np.argsort(keys.take(missed)))
+            for start in range(0, len(missed), _KEYS_AT_ONCE):
+                some = missed[start : start + _KEYS_AT_ONCE]
+                found[some, 1:] = self._work_out(keys.take(some), rare)
+            entries[:, predictor] = found[:, 1:].T
+        return entries.view(np.int8)
+
+    def read(self, streams: Iterable[bytes], rare: Counts) -> Iterator[tuple[int, Piece, np.ndarray]]:
+        """Each piece with its stream's number and its values by entry, predictor and bit.
+
+        ``rare`` has the counts of those of the streams' contexts that are not common.
+        """
+        numbered = ((number, piece) for number, stream in enumerate(streams) for piece in pieces(stream))
+        while group := list(islice(numbered, _PIECES_AT_ONCE)):
+            numbers, parts = zip(*group)
+            values = self._look_up(Piece(*(np.concatenate(field, axis=-1) for field in zip(*parts))), rare)
+            ends = accumulate((8 * len(part.current) for part in parts), initial=0)
+            yield from zip(numbers, parts, (values[..., start:end] for start, end in pairwise(ends)))
 
 
 def _log_odds(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -174,31 +215,56 @@ def _miss_chance(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 - 0.5 * np.tanh(0.5 * log_odds)
 
 
+def _vote(weights: np.ndarray, predictor: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return weights.take(predictor * _GATES + _gate(own, other)) * _log_odds(own, other) / _VOTE_STEP
+
+
+def _less_one(own: np.ndarray) -> np.ndarray:
+    """A count without the sighting that is learned from. Otherwise the rarest contexts would seem never to be wrong."""
+    return np.maximum(own - 1, 0)
+
+
+def _training_log_odds(predictor: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return _log_odds(_less_one(own), other) / _LOG_ODDS_STEP
+
+
+def _training_gate(predictor: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return _gate(_less_one(own), other)
+
+
+def _training_vote(weights: np.ndarray, predictor: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return _vote(weights, predictor, _less_one(own), other)
+
+
+def training_inputs(common: Counts) -> BitTable:
+    """The log-odds and the gate of each bit of a counted text."""
+    return BitTable(common, _training_log_odds, _training_gate)
+
+
+def training_votes(common: Counts, weights: np.ndarray) -> BitTable:
+    """The weighted log-odds of each bit of a counted text."""
+    return BitTable(common, partial(_training_vote, weights))
+
+
+def scoring_votes(common: Counts, weights: np.ndarray) -> BitTable:
+    return BitTable(common, partial(_vote, weights))
+
+
 class ContextMixer(NamedTuple):
-    """A trained model: the predictors' weighted log-odds as ``votes`` by slot, and the refined ``costs`` in bits."""
+    """The predictors' weighted log-odds as ``votes``, and the refined ``costs`` in bits."""
 
-    table_bits: int
-    votes: np.ndarray
+    votes: BitTable
     costs: np.ndarray
 
-    def _voted(self, streams: Iterable[bytes]) -> Iterator[tuple[int, Piece, np.ndarray]]:
-        """Each piece with its stream's number and its votes. Looking up many at once keeps one table in the cache."""
-        numbered = ((n, piece) for n, stream in enumerate(streams) for piece in pieces(stream, self.table_bits))
-        while group := list(islice(numbered, _PIECES_AT_ONCE)):
-            numbers, parts = zip(*group)
-            votes = Piece(*(np.concatenate(field, axis=-1) for field in zip(*parts))).look_up(self.votes)
-            ends = accumulate((8 * len(part.current) for part in parts), initial=0)
-            yield from zip(numbers, parts, (votes[:, start:end] for start, end in pairwise(ends)))
-
-    def cells(self, streams: Iterable[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    def cells(self, streams: Iterable[bytes], rare: Counts) -> Iterator[tuple[int, np.ndarray]]:
         """Piece by piece, a stream's number and each bit's cell of ``costs``: the byte before and the mixed log-odds.
 
         The trust in each predictor takes a gradient step after every block, so a bit is predicted only from earlier
         ones. Blocks start short and double. Every stream starts afresh.
         """
-        for number, voted in groupby(self._voted(streams), itemgetter(0)):
+        for number, voted in groupby(self.votes.read(streams, rare), itemgetter(0)):
             trust, block = np.full(len(CONTEXTS), _VOTE_STEP, np.float32), _TRUST_BLOCK_BITS[0]
-            for _, piece, votes in voted:
+            for _, piece, (votes,) in voted:
                 mixed, start = np.empty(votes.shape[1], np.float32), 0
                 while start < len(mixed):
                     part = votes[:, start : start + block].astype(np.float32)
@@ -211,52 +277,39 @@ class ContextMixer(NamedTuple):
                 mixed += _ROW_MIDDLES.take(piece.previous, axis=0).ravel()
                 yield number, mixed.astype(np.intp)
 
-    def bits(self, streams: Sequence[bytes]) -> np.ndarray:
+    def bits(self, streams: Sequence[bytes], rare: Counts) -> np.ndarray:
         """Each stream's code length: minus the binary logarithm of its probability."""
         lengths = np.zeros(len(streams))
-        for number, cells in self.cells(streams):
+        for number, cells in self.cells(streams, rare):
             lengths[number] += self.costs.take(cells).sum()
         return lengths
 
 
-def _learn_weights(log_odds: np.ndarray, gates: np.ndarray, sample: Iterable[Piece]) -> np.ndarray:
+def learn_weights(inputs: BitTable, streams: Sequence[bytes], rare: Counts) -> np.ndarray:
     """Weights by predictor and gate, from online gradient descent on the code length (AdaGrad)."""
     weights = np.full(len(CONTEXTS) * _GATES, 1 / len(CONTEXTS))
     squares, first_gates = np.ones_like(weights), _GATES * np.arange(len(CONTEXTS))[:, None]
-    for piece in sample:
-        inputs, chosen = piece.look_up(log_odds) * _LOG_ODDS_STEP, piece.look_up(gates) + first_gates
-        misses = _miss_chance((inputs * weights.take(chosen)).sum(axis=0))
-        gradient = np.bincount(chosen.ravel(), (inputs * misses).ravel(), len(weights))
-        squares += gradient**2
-        weights += _TRAINING_RATE * gradient / np.sqrt(squares)
-    return weights.reshape(-1, _GATES).astype(np.float32)
-
-
-def _learn_costs(mixer: ContextMixer, streams: Iterable[bytes]) -> np.ndarray:
+    for _, _, (log_odds, gates) in inputs.read(streams, rare):
+        for start in range(0, gates.shape[1], _TRAINING_STEP_BITS):
+            step = slice(start, start + _TRAINING_STEP_BITS)
+            given, chosen = log_odds[:, step] * _LOG_ODDS_STEP, gates[:, step] + first_gates
+            given *= _miss_chance(np.einsum("pb,pb->b", given, weights.take(chosen)))
+            gradient = np.bincount(chosen.ravel(), given.ravel(), len(weights))
+            squares += gradient**2
+            weights += _TRAINING_RATE * gradient / np.sqrt(squares)
+    return weights.astype(np.float32)
+
+
+def count_cells(votes: BitTable, streams: Sequence[bytes], rare: Counts) -> np.ndarray:
+    """How many bits fall into each cell of the refining table."""
+    came = np.zeros(256 * (2 * _LARGEST_STEP + 1), np.int64)
+    for _, cells in ContextMixer(votes, np.empty(0)).cells(streams, rare):
+        np.add.at(came, cells, 1)
+    return came
+
+
+def refined_costs(cell_counts: np.ndarray) -> np.ndarray:
     """Move each cell's probability from what its log-odds claim towards how often that claim came true."""
-    came = np.zeros((256, 2 * _LARGEST_STEP + 1))
-    for _, cells in mixer.cells(streams):
-        np.add.at(came.ravel(), cells, 1.0)
-    came += _REFINING_PRIOR * _miss_chance(-_LOG_ODDS_STEP * np.arange(-_LARGEST_STEP, _LARGEST_STEP + 1))
+    claimed = _miss_chance(-_LOG_ODDS_STEP * np.arange(-_LARGEST_STEP, _LARGEST_STEP + 1))
+    came = cell_counts.reshape(256, -1) + _REFINING_PRIOR * claimed
     return -np.log2(came / (came + came[:, ::-1]))
-
-
-def fit_mixer(counts: np.ndarray, table_bits: int, streams: list[bytes]) -> ContextMixer:
-    """Learn how to mix the predictors with these ``counts``, from ``streams`` that are among the counted ones.
-
-    Each bit's own sighting is left out meanwhile. Otherwise the rarest contexts would seem never to be wrong.
-    """
-
-    def as_if_unseen(entry: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        return _bit_table(counts, lambda predictor, own, other: entry(predictor, np.maximum(own - 1, 0), other))
-
-    def vote(predictor: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return weights.take(predictor * _GATES + _gate(own, other)) * _log_odds(own, other) / _VOTE_STEP
-
-    weights = _learn_weights(
-        as_if_unseen(lambda _, own, other: _log_odds(own, other) / _LOG_ODDS_STEP),
-        as_if_unseen(lambda _, own, other: _gate(own, other)),
-        (piece for stream in streams for piece in pieces(stream, table_bits, 512)),
-    )
-    costs = _learn_costs(ContextMixer(table_bits, as_if_unseen(vote), np.empty(0)), streams)
-    return ContextMixer(table_bits, _bit_table(counts, vote), costs)

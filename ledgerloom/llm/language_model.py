@@ -7,10 +7,9 @@ and one end token per text. A document's score depends on its text and the model
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,118 +17,89 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import context_mixing
 from ledgerloom.llm.batches import slices
-from ledgerloom.llm.context_mixing import ContextMixer, count_slots, fit_mixer, pieces, table_size, token_stream
+from ledgerloom.llm.context_mixing import ContextMixer
+from ledgerloom.llm.context_table import ContextTable, count_contexts, join_counts, read_blocks
 from ledgerloom.llm.frames import Lookup, content_key, sample_texts, spare_name, text_of
 from ledgerloom.session import materialize
 
-_SLOTS_PER_BLOCK = 1 << 15
-_TASKS_PER_SUM = 256
 _BYTES_AT_ONCE = 8 << 20
-_PIECES_PER_TABLE = 1 << 17
-"""So few that a task's 32-bit counts cannot overflow."""
+_COMMON_KEYS = 2_000_000
 
 
 def _bytes_of(text: str) -> Column:
     return text_of(text).cast("binary").alias("text")
 
 
-def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    return (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+def _keyed_texts(docs: DataFrame, text: str) -> DataFrame:
+    return docs.select(content_key(text).alias("key"), _bytes_of(text), F.lit(1).alias("copies"))
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """A block of counts, compressed byte plane by byte plane, since all but the lowest are nearly empty."""
-    return pa.compress(counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+def _with_scores(docs: DataFrame, by_text: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Add the columns of ``by_text``, which has one row for each text's ``key``."""
+    key, found = spare_name(docs, "key"), spare_name(docs, "found")
+    joined = Lookup(by_text).attach(docs.withColumn(key, content_key(text)), F.col(key), found, F.col(doc_id))
+    return joined.withColumns({name: F.col(found)[name] for name in by_text.columns if name != "key"}).drop(key, found)
 
 
-def _unpacked(block: bytes) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(block, 8 * _SLOTS_PER_BLOCK, "zstd"), np.uint8).reshape(8, -1)
-    counts = planes[0].astype(np.int64)
-    for plane in np.flatnonzero(planes[1:].any(axis=1)) + 1:
-        counts += planes[plane].astype(np.int64) << (8 * plane)
-    return counts
+class LanguageModel(NamedTuple):
+    """The counted ``contexts``, the ``weights`` by predictor and gate, and the refined ``costs`` in bits."""
 
+    contexts: ContextTable
+    weights: np.ndarray
+    costs: np.ndarray
 
-def _sum_blocks(blocks: DataFrame, *keys: str) -> DataFrame:
-    """Add up the blocks ``(start, counts)`` that agree in ``keys``, one at a time."""
+    def mixer(self) -> ContextMixer:
+        return ContextMixer(context_mixing.scoring_votes(self.contexts.common, self.weights), self.costs)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start, parts in groupby(_values(batches), itemgetter(0)):
-            yield pa.record_batch({"start": [start], "counts": [_packed(sum(_unpacked(part) for _, part in parts))]})
-
-    ordered = blocks.repartition(*keys).select("start", "counts").sortWithinPartitions("start")
-    return ordered.mapInArrow(add, "start long, counts binary")
-
-
-def _count_contexts(texts: DataFrame, table_bits: int) -> np.ndarray:
-    """How often each slot is hit in all texts. Every task counts into its own table; a two-level tree adds them."""
-    starts = range(0, table_size(table_bits), _SLOTS_PER_BLOCK)
-
-    def blocks_of(counts: np.ndarray) -> pa.RecordBatch:
-        blocks = counts.reshape(len(starts), -1)
-        return pa.record_batch({"start": list(starts), "counts": [_packed(block) for block in blocks]})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches = (piece for (text,) in _values(batches) for piece in pieces(token_stream(text), table_bits))
-        for first in stretches:
-            counts = np.zeros(len(starts) * _SLOTS_PER_BLOCK, np.uint32)
-            count_slots(chain([first], islice(stretches, _PIECES_PER_TABLE)), counts[: table_size(table_bits)])
-            yield blocks_of(counts)
-
-    partial = texts.mapInArrow(count, "start long, counts binary")
-    partial = partial.withColumn("branch", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-    total = np.zeros(len(starts) * _SLOTS_PER_BLOCK, np.float32)
-    for start, block in _sum_blocks(_sum_blocks(partial, "start", "branch"), "start").collect():
-        total[start : start + _SLOTS_PER_BLOCK] = _unpacked(block)
-    return total[: table_size(table_bits)]
+    def bits(self, streams: Sequence[bytes]) -> np.ndarray:
+        """The code lengths of a few token streams in memory."""
+        return self.mixer().bits(streams, self.contexts.rare_counts(streams))
 
 
 def train_language_model(
     docs: DataFrame,
     *,
-    table_bits: int = 17,
+    common_keys: int = _COMMON_KEYS,
     tuning_rows: int = 1000,
     tuning_bytes: int = 1 << 20,
     text: str = "text",
-) -> ContextMixer:
-    """Count the contexts of all ``docs`` into ``2 ** table_bits`` hashed contexts per predictor, and fit the mixer.
+) -> LanguageModel:
+    """Count the contexts of all ``docs`` and fit the mixer. Without any documents, every bit costs one bit.
 
-    The model takes ``320 << table_bits`` bytes on every worker. The gated weights and the refinement, a classifier of
-    bits, are fitted on at most ``tuning_rows`` whole texts of ``tuning_bytes`` together. Without any documents, every
-    bit costs one bit.
+    At most ``common_keys`` pairs of a frequent context and a byte are broadcast. The others are joined, so that number
+    changes no score. The gated weights and the refinement are fitted on at most ``tuning_rows`` whole texts of
+    ``tuning_bytes`` together.
     """
-    if not 1 <= table_bits <= 24:
-        raise ValueError("table_bits must be between 1 and 24")
     texts = docs.select(_bytes_of(text))
-    streams = [token_stream(bytes(row.text)) for row in sample_texts(texts, tuning_rows, tuning_bytes)]
-    return fit_mixer(_count_contexts(texts, table_bits), table_bits, streams)
+    contexts = count_contexts(texts, common_keys)
+    streams = [context_mixing.token_stream(bytes(row.text)) for row in sample_texts(texts, tuning_rows, tuning_bytes)]
+    rare = contexts.rare_counts(streams)
+    weights = context_mixing.learn_weights(context_mixing.training_inputs(contexts.common), streams, rare)
+    cells = context_mixing.count_cells(context_mixing.training_votes(contexts.common, weights), streams, rare)
+    return LanguageModel(contexts, weights, context_mixing.refined_costs(cells))
 
 
-def score_language(docs: DataFrame, model: ContextMixer, *, text: str = "text") -> DataFrame:
-    """Add each text's code length as ``total_bits`` and ``bits_per_byte``, and its log10 probability as ``score``.
+def _code_lengths(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    shared = blocks.sparkSession.sparkContext.broadcast(model.mixer())
 
-    The bytes are those of its tokens, each with one separator, so even an empty text has one.
-    """
-    packed = model._replace(votes=pa.compress(model.votes, "zstd", asbytes=True))
-    shared, table_bytes = docs.sparkSession.sparkContext.broadcast(tuple(packed)), model.votes.nbytes
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in read_blocks(batches):
+            bits = shared.value.bits(block.streams, block.rare)
+            yield pa.record_batch({"key": block.keys, "total_bits": bits, "bytes": list(map(len, block.streams))})
 
-    @F.arrow_udf("bits double, bytes long")
-    def code_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        mixer = ContextMixer(*shared.value)
-        # NumPy puts its own copy on huge pages, which the random look-ups need.
-        mixer = mixer._replace(votes=np.frombuffer(pa.decompress(mixer.votes, table_bytes, "zstd"), "u4").copy())
+    measured = blocks.mapInArrow(measure, "key struct<high long, low long>, total_bits double, bytes long")
+    bits = F.col("total_bits")
+    return measured.withColumns({"bits_per_byte": bits / F.col("bytes"), "score": -math.log10(2) * bits}).drop("bytes")
 
-        def measure(texts: pa.Array) -> pa.Array:
-            streams = list(map(token_stream, texts.to_pylist()))
-            return pa.StructArray.from_arrays([mixer.bits(streams), list(map(len, streams))], ["bits", "bytes"])
 
-        return (pa.concat_arrays(list(map(measure, slices(texts, _BYTES_AT_ONCE)))) for texts in batches)
+def score_language(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Add each text's code length as ``total_bits`` and ``bits_per_byte``, and its log10 probability as ``score``.
 
-    name = spare_name(docs, "code")
-    code = F.col(name)
-    results = {"total_bits": code.bits, "bits_per_byte": code.bits / code.bytes, "score": -math.log10(2) * code.bits}
-    return docs.withColumn(name, code_length.asNondeterministic()(_bytes_of(text))).withColumns(results).drop(name)
+    The bytes are those of its tokens, each with one separator, so even an empty text has one.
+    """
+    return _with_scores(docs, _code_lengths(join_counts(_keyed_texts(docs, text), model.contexts), model), doc_id, text)
 
 
 @dataclass(frozen=True)
@@ -213,7 +183,4 @@ def score_unigrams(
     logs = F.col("logs") + F.zeroifnull("rare_logs") + math.log10(vocabulary.texts + 1)
     scores = {"n_tokens": n_tokens, "n_known": n_known, "base_score": logs - n_tokens * per_token}
     by_text = tallies.join(sums, "serial", "left").groupBy("key").agg(*(F.max(v).alias(n) for n, v in scores.items()))
-
-    key_name, found = spare_name(docs, "key"), spare_name(docs, "found")
-    joined = Lookup(by_text).attach(docs.withColumn(key_name, key), F.col(key_name), found, F.col(doc_id))
-    return joined.withColumns({name: F.col(found)[name] for name in scores}).drop(key_name, found)
+    return _with_scores(docs, by_text, doc_id, text)

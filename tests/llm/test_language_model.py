@@ -1,12 +1,14 @@
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
-from ledgerloom.llm.context_mixing import pieces, token_stream
+from ledgerloom.llm.context_counts import PREDICTOR_SHIFT, Counts
+from ledgerloom.llm.context_mixing import CONTEXTS, Context, pieces, token_stream
 from ledgerloom.llm.language_model import count_vocabulary, score_language, score_unigrams, train_language_model
 from tests.llm.support import ODD_TEXTS, corpus, passes_through, prose, with_clashing_columns
 from tests.support import records, values
@@ -17,9 +19,17 @@ def phrases(seed):
     return " ".join(prose(number, 4) for number in random.Random(seed).choices(range(40), k=30))
 
 
+def all_counts(model):
+    return Counts.total(Counts.unpack(bytes(row.counts)) for row in model.contexts.rows.collect())
+
+
+def arrays_of(model):
+    return [*all_counts(model), *model.contexts.common, model.weights, model.costs]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(corpus(spark, [*map(phrases, range(200)), *ODD_TEXTS[:-1]]), table_bits=13)
+    return train_language_model(corpus(spark, [*map(phrases, range(200)), *ODD_TEXTS[:-1]]))
 
 
 @pytest.mark.parametrize("length", [0, 5, 300, 4096])
@@ -39,8 +49,14 @@ def test_unseen_text_costs_less_than_its_shuffled_words_and_those_less_than_nois
     assert rows[0]["score"] == pytest.approx(-costs[0] * (len(text) + 2) * math.log10(2))
 
 
-def test_the_mixer_learns_to_distrust_its_predictors_within_a_foreign_text(model):
+def test_unseen_contexts_do_not_mislead_the_predictors(model):
     foreign = token_stream(phrases(1)[::-1].encode())[:512]
+    assert model.bits([foreign])[0] < 8 * len(foreign)
+
+
+def test_the_mixer_learns_to_distrust_its_predictors_within_a_foreign_text(model):
+    # Known words in reverse order, so that the predictors are sure and wrong.
+    foreign = token_stream(" ".join(phrases(1).split()[::-1]).encode())[:512]
     once, five_times, six_times = model.bits([foreign, foreign * 5, foreign * 6])
     assert six_times - five_times < 0.9 * once
 
@@ -53,13 +69,37 @@ def test_a_stream_has_every_word_and_one_space_after_each(text):
 
 def test_contexts_reach_across_pieces():
     stream = token_stream(f"{prose(1)} {'long' * 20} {prose(2)}".encode())
-    (whole,) = pieces(stream, 10)
-    assert np.array_equal(whole.contexts, np.concatenate([piece.contexts for piece in pieces(stream, 10, 7)], axis=1))
+    (whole,) = pieces(stream)
+    assert np.array_equal(whole.contexts, np.concatenate([piece.contexts for piece in pieces(stream, 7)], axis=1))
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, model):
     docs = corpus(spark, [*map(phrases, range(200)), *ODD_TEXTS[:-1]]).repartition(3)
-    assert all(map(np.array_equal, model, train_language_model(docs, table_bits=13)))
+    assert all(map(np.array_equal, arrays_of(model), arrays_of(train_language_model(docs))))
+
+
+def test_every_context_keeps_its_own_counts_and_an_unseen_one_has_none(spark):
+    # Made-up noise, with some 300,000 different contexts of five bytes.
+    texts = ["".join(random.Random(seed).choices(string.ascii_lowercase, k=3000)) for seed in range(100)]
+    trained = train_language_model(corpus(spark, texts), common_keys=1000)
+    padded = [b"\n" * 5 + token_stream(text.encode()) for text in texts]
+    expected = Counter(stream[start : start + 6] for stream in padded for start in range(len(stream) - 5))
+
+    def of_order_five(counts):
+        return counts.times[counts.keys >> PREDICTOR_SHIFT == CONTEXTS.index(Context(5))]
+
+    assert sorted(of_order_five(all_counts(trained))) == sorted(expected.values())
+    # Of a number's contexts, only the start of a text was ever seen.
+    assert of_order_five(trained.contexts.rare_counts([str(7**2000).encode()])).sum() == len(texts)
+
+
+@pytest.mark.parametrize("common_keys", [0, 500])
+def test_joined_counts_give_the_same_scores_as_broadcast_ones(spark, model, without_broadcasts, common_keys):
+    joined = train_language_model(corpus(spark, [*map(phrases, range(200)), *ODD_TEXTS[:-1]]), common_keys=common_keys)
+    texts = [phrases(1), phrases(1), phrases(999), prose(5), *ODD_TEXTS]
+    expected = model.bits([token_stream((text or "").encode()) for text in texts])
+    assert len(joined.contexts.common.keys) <= common_keys
+    assert values(score_language(corpus(spark, texts), joined), "doc_id", "total_bits") == list(enumerate(expected))
 
 
 def test_odd_rows_get_finite_scores(spark, model):
@@ -88,6 +128,6 @@ def test_unigram_scores_equal_a_plain_count_with_most_words_shuffled(spark, with
 
 def test_without_training_texts_every_bit_costs_one(spark):
     nothing, docs = corpus(spark, []), corpus(spark, ["ab"])
-    untrained = train_language_model(nothing, table_bits=8)
+    untrained = train_language_model(nothing)
     scored = score_unigrams(score_language(docs, untrained), count_vocabulary(nothing))
     assert values(scored, "total_bits", "n_known", "base_score") == [(32.0, 0, 0.0)]
