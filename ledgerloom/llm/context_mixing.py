@@ -62,11 +62,15 @@ _VOTE_STEP = 1 / 20
 _LARGEST_STEP = 127
 _TRAINING_RATE = 0.05
 _TRAINING_STEP_BITS = 4096
+_WEIGHT_UNIT = 2.0**-20
 _TRUST_RATE = 3.0
 _TRUST_BLOCK_BITS = (1024, 8192)
 _REFINING_PRIOR = 100.0
 _ROW_MIDDLES = (np.arange(256, dtype=np.float32) * (2 * _LARGEST_STEP + 1) + _LARGEST_STEP)[:, None].repeat(8, axis=1)
 
+WEIGHTS = len(CONTEXTS) * _GATES
+CELLS = 256 * (2 * _LARGEST_STEP + 1)
+
 
 def token_stream(text: bytes) -> bytes:
     """What is modelled of a text: each word, with A-Z lower-cased and one space after it, then an end mark."""
@@ -285,26 +289,37 @@ class ContextMixer(NamedTuple):
         return lengths
 
 
-def learn_weights(inputs: BitTable, streams: Sequence[bytes], rare: Counts) -> np.ndarray:
-    """Weights by predictor and gate, from online gradient descent on the code length (AdaGrad)."""
-    weights = np.full(len(CONTEXTS) * _GATES, 1 / len(CONTEXTS))
-    squares, first_gates = np.ones_like(weights), _GATES * np.arange(len(CONTEXTS))[:, None]
-    for _, _, (log_odds, gates) in inputs.read(streams, rare):
+def learn_weights(inputs: BitTable, streams: Sequence[bytes], copies: Sequence[int], rare: Counts) -> np.ndarray:
+    """Learn weights by predictor and gate by online gradient descent on the code length (AdaGrad).
+
+    The result is for ``mean_weights``: each weight times the number of steps that moved it, then those numbers. They
+    are integers, so the results for many sets of streams add up to the same in any order.
+    """
+    weights = np.full(WEIGHTS, 1 / len(CONTEXTS))
+    squares, steps, first_gates = np.ones(WEIGHTS), np.zeros(WEIGHTS), _GATES * np.arange(len(CONTEXTS))[:, None]
+    for number, _, (log_odds, gates) in inputs.read(streams, rare):
         for start in range(0, gates.shape[1], _TRAINING_STEP_BITS):
             step = slice(start, start + _TRAINING_STEP_BITS)
             given, chosen = log_odds[:, step] * _LOG_ODDS_STEP, gates[:, step] + first_gates
             given *= _miss_chance(np.einsum("pb,pb->b", given, weights.take(chosen)))
-            gradient = np.bincount(chosen.ravel(), given.ravel(), len(weights))
+            gradient = copies[number] * np.bincount(chosen.ravel(), given.ravel(), WEIGHTS)
             squares += gradient**2
             weights += _TRAINING_RATE * gradient / np.sqrt(squares)
-    return weights.astype(np.float32)
+            steps += gradient != 0
+    return np.rint(np.append(weights * steps / _WEIGHT_UNIT, steps)).astype(np.int64)
+
+
+def mean_weights(sums: np.ndarray) -> np.ndarray:
+    """The weights that summed results of ``learn_weights`` come to. One that never moved keeps its starting value."""
+    totals, steps = sums.reshape(2, WEIGHTS)
+    return np.where(steps, totals * _WEIGHT_UNIT / np.maximum(steps, 1), 1 / len(CONTEXTS)).astype(np.float32)
 
 
-def count_cells(votes: BitTable, streams: Sequence[bytes], rare: Counts) -> np.ndarray:
+def count_cells(votes: BitTable, streams: Sequence[bytes], copies: Sequence[int], rare: Counts) -> np.ndarray:
     """How many bits fall into each cell of the refining table."""
-    came = np.zeros(256 * (2 * _LARGEST_STEP + 1), np.int64)
-    for _, cells in ContextMixer(votes, np.empty(0)).cells(streams, rare):
-        np.add.at(came, cells, 1)
+    came = np.zeros(CELLS, np.int64)
+    for number, cells in ContextMixer(votes, np.empty(0)).cells(streams, rare):
+        np.add.at(came, cells, copies[number])
     return came
 
 

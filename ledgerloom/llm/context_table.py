@@ -22,8 +22,10 @@ from ledgerloom.llm.context_mixing import contexts_outside, count_streams, token
 from ledgerloom.session import materialize
 
 _TEXT_BYTES_PER_RANGE = 16 << 20
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 16 << 20
+_BYTES_AT_ONCE = 4 << 20
 _ROW_OVERHEAD_BYTES = 64
+_LARGE_COUNT = 127
 
 
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -35,7 +37,7 @@ def _size(texts: DataFrame) -> int:
 
 
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values.view(np.int64))
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
@@ -145,7 +147,7 @@ def _deal(texts: DataFrame) -> DataFrame:
             if (high, low, text) not in held:
                 size += len(text) + _ROW_OVERHEAD_BYTES
             held[high, low, text] += copies
-            if size > _BLOCK_BYTES:
+            if size > _BYTES_AT_ONCE:
                 yield batch()
                 held, size = Counter(), 0
         if held:
@@ -155,8 +157,33 @@ def _deal(texts: DataFrame) -> DataFrame:
     return rows.mapInArrow(collapse, "block long, high long, low long, stream binary, copies long")
 
 
+def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+    """What followed each context that was asked of one range. Only ``large`` counts take more than a byte."""
+    counts, lengths = _total(stored), pc.list_value_length(asked["contexts"]).to_numpy()
+    places, sizes = counts.find(_flat(asked["contexts"]).view(np.uint64))
+    (keys, times), first_contexts = counts.at(places), lengths.cumsum() - lengths
+    first_keys, large = np.append(0, sizes.cumsum())[first_contexts], np.flatnonzero(times >= _LARGE_COUNT)
+    answers = {
+        "block": asked["block"],
+        "range": asked["range"],
+        "sizes": _lists(sizes.astype(np.int16), first_contexts),
+        "bytes": _lists(keys.astype(np.int8), first_keys),
+        "times": _lists(times.clip(max=_LARGE_COUNT).astype(np.int8), first_keys),
+        "large": _lists(times[large], large.searchsorted(first_keys)),
+    }
+    return pa.table(answers)
+
+
+def _answered(wanted: np.ndarray, answers: pa.Table) -> Counts:
+    """The counts of a block's ``wanted`` contexts, which the answers do not repeat."""
+    ordered = answers.sort_by("range")
+    times = _flat(ordered["times"]).astype(np.int64)
+    times[times == _LARGE_COUNT] = _flat(ordered["large"])
+    return Counts(wanted.repeat(_flat(ordered["sizes"])) | _flat(ordered["bytes"]).view(np.uint8), times)
+
+
 def join_counts(texts: DataFrame, table: ContextTable) -> DataFrame:
-    """Store all ``texts (key, text, copies)`` in blocks of a few megabytes, for ``read_blocks``.
+    """Store all ``texts (key, text, copies)`` in blocks of some megabytes, for ``read_blocks``.
 
     ``key`` is a ``content_key``. It decides a text's block and its place there, so partitioning changes neither.
     """
@@ -166,21 +193,14 @@ def join_counts(texts: DataFrame, table: ContextTable) -> DataFrame:
         wanted = contexts_outside(common.value, rows["stream"].to_pylist())
         numbers, starts = _ranges(wanted, shift)
         asker = np.full(len(starts), rows["block"][0].as_py())
-        return pa.table({"range": numbers, "block": asker, "contexts": _lists(wanted, starts)})
-
-    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        counts = _total(stored)
-        places, sizes = counts.find(_flat(asked["contexts"]).view(np.uint64))
-        askers = asked["block"].to_numpy().repeat(pc.list_value_length(asked["contexts"]).to_numpy()).repeat(sizes)
-        starts, (keys, times) = run_starts(askers), counts.at(places)
-        return pa.table({"block": askers[starts], "keys": _lists(keys, starts), "times": _lists(times, starts)})
+        return pa.table({"range": numbers, "block": asker, "contexts": _lists(wanted.view(np.int64), starts)})
 
     def pack(rows: pa.Table, answers: pa.Table) -> pa.Table:
         copies = Counter()
         for high, low, stream, n in _values(rows.select(["high", "low", "stream", "copies"]).to_batches()):
             copies[high, low, stream] += n
         ordered = sorted(copies)
-        rare = Counts.total([Counts(_flat(answers["keys"]).view(np.uint64), _flat(answers["times"]))])
+        rare = _answered(contexts_outside(common.value, (stream for *_, stream in ordered)), answers)
         block = {
             "keys": [{"high": high, "low": low} for high, low, _ in ordered],
             "lengths": [len(stream) for *_, stream in ordered],
@@ -194,7 +214,9 @@ def join_counts(texts: DataFrame, table: ContextTable) -> DataFrame:
     dealt = _deal(texts).groupBy("block")
     asked = dealt.applyInArrow(ask, "range long, block long, contexts array<long>")
     met = asked.groupBy("range").cogroup(table.rows.groupBy("range"))
-    answers = met.applyInArrow(answer, "block long, keys array<long>, times array<long>")
+    answers = met.applyInArrow(
+        _answer, "block long, range long, sizes array<short>, bytes array<byte>, times array<byte>, large array<long>"
+    )
     blocks = dealt.cogroup(answers.groupBy("block")).applyInArrow(
         pack,
         "keys array<struct<high long, low long>>, lengths array<long>, streams binary, copies array<long>, "

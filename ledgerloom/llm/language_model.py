@@ -1,14 +1,15 @@
 """Scoring documents with a context-mixing language model, and with a unigram baseline to hold it against.
 
-Both are counted over every training document. Tokens are the words between ASCII white space, with A-Z lower-cased,
+Both are learned from every training document. Tokens are the words between ASCII white space, with A-Z lower-cased,
 and one end token per text. A document's score depends on its text and the model alone.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -19,21 +20,23 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import context_mixing
 from ledgerloom.llm.batches import slices
-from ledgerloom.llm.context_mixing import ContextMixer
+from ledgerloom.llm.context_mixing import CELLS, WEIGHTS, BitTable, ContextMixer
 from ledgerloom.llm.context_table import ContextTable, count_contexts, join_counts, read_blocks
-from ledgerloom.llm.frames import Lookup, content_key, sample_texts, spare_name, text_of
+from ledgerloom.llm.frames import Lookup, content_key, spare_name, text_of
 from ledgerloom.session import materialize
 
 _BYTES_AT_ONCE = 8 << 20
 _COMMON_KEYS = 2_000_000
+_COMMON_WORDS = 400_000
 
 
 def _bytes_of(text: str) -> Column:
     return text_of(text).cast("binary").alias("text")
 
 
-def _keyed_texts(docs: DataFrame, text: str) -> DataFrame:
-    return docs.select(content_key(text).alias("key"), _bytes_of(text), F.lit(1).alias("copies"))
+def _keyed_texts(docs: DataFrame, text: str, is_training: Column | bool = True) -> DataFrame:
+    copies = F.when(F.lit(is_training), 1).otherwise(0)
+    return docs.select(content_key(text).alias("key"), _bytes_of(text), copies.alias("copies"))
 
 
 def _with_scores(docs: DataFrame, by_text: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -58,27 +61,41 @@ class LanguageModel(NamedTuple):
         return self.mixer().bits(streams, self.contexts.rare_counts(streams))
 
 
-def train_language_model(
-    docs: DataFrame,
-    *,
-    common_keys: int = _COMMON_KEYS,
-    tuning_rows: int = 1000,
-    tuning_bytes: int = 1 << 20,
-    text: str = "text",
-) -> LanguageModel:
-    """Count the contexts of all ``docs`` and fit the mixer. Without any documents, every bit costs one bit.
+def _sum_over(blocks: DataFrame, learn: Callable[..., np.ndarray], table: BitTable, size: int) -> np.ndarray:
+    """Add up the ``size`` integers that ``learn`` makes of each block's training texts."""
+    shared = blocks.sparkSession.sparkContext.broadcast(table)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size, np.int64)
+        for _, streams, copies, rare in read_blocks(batches):
+            sums += learn(shared.value, list(compress(streams, copies)), list(filter(None, copies)), rare)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "n": sums[sums != 0]})
+
+    places, sums = blocks.mapInArrow(add, "place long, n long").groupBy("place").sum("n").toArrow().columns
+    shared.destroy()
+    total = np.zeros(size, np.int64)
+    total[places.to_numpy()] = sums.to_numpy()
+    return total
+
+
+def _fit(blocks: DataFrame, contexts: ContextTable) -> LanguageModel:
+    """Learn weights online in every block and average them, then count the refining table with those."""
+    inputs = context_mixing.training_inputs(contexts.common)
+    weights = context_mixing.mean_weights(_sum_over(blocks, context_mixing.learn_weights, inputs, 2 * WEIGHTS))
+    votes = context_mixing.training_votes(contexts.common, weights)
+    costs = context_mixing.refined_costs(_sum_over(blocks, context_mixing.count_cells, votes, CELLS))
+    return LanguageModel(contexts, weights, costs)
+
+
+def train_language_model(docs: DataFrame, *, common_keys: int = _COMMON_KEYS, text: str = "text") -> LanguageModel:
+    """Learn the counts, the gated weights and the refinement from all ``docs``. Without any, every bit costs one bit.
 
     At most ``common_keys`` pairs of a frequent context and a byte are broadcast. The others are joined, so that number
-    changes no score. The gated weights and the refinement are fitted on at most ``tuning_rows`` whole texts of
-    ``tuning_bytes`` together.
+    changes no score.
     """
-    texts = docs.select(_bytes_of(text))
+    texts = _keyed_texts(docs, text)
     contexts = count_contexts(texts, common_keys)
-    streams = [context_mixing.token_stream(bytes(row.text)) for row in sample_texts(texts, tuning_rows, tuning_bytes)]
-    rare = contexts.rare_counts(streams)
-    weights = context_mixing.learn_weights(context_mixing.training_inputs(contexts.common), streams, rare)
-    cells = context_mixing.count_cells(context_mixing.training_votes(contexts.common, weights), streams, rare)
-    return LanguageModel(contexts, weights, context_mixing.refined_costs(cells))
+    return _fit(join_counts(texts, contexts), contexts)
 
 
 def _code_lengths(blocks: DataFrame, model: LanguageModel) -> DataFrame:
@@ -144,14 +161,7 @@ def _most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
     return counts.where(level >= lowest)
 
 
-def score_unigrams(
-    docs: DataFrame, vocabulary: Vocabulary, *, common_words: int = 400_000, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Add ``n_tokens``, ``n_known`` (those in the vocabulary) and ``base_score``, their add-one log10 probability.
-
-    At most ``common_words`` frequent words, of up to 32 bytes, are broadcast. Only occurrences of the others, which
-    are few and evenly spread, are shuffled to meet their counts.
-    """
+def _unigram_scores(docs: DataFrame, vocabulary: Vocabulary, common_words: int, text: str) -> DataFrame:
     common = _most_frequent(vocabulary.counts.where("octet_length(key) <= 32"), common_words)
     shared = docs.sparkSession.sparkContext.broadcast(common.selectExpr("key", "log10(count + 1)").toArrow())
 
@@ -182,5 +192,34 @@ def score_unigrams(
     n_known = F.col("words") - F.size("rare") + F.zeroifnull("known") + int(vocabulary.texts > 0)
     logs = F.col("logs") + F.zeroifnull("rare_logs") + math.log10(vocabulary.texts + 1)
     scores = {"n_tokens": n_tokens, "n_known": n_known, "base_score": logs - n_tokens * per_token}
-    by_text = tallies.join(sums, "serial", "left").groupBy("key").agg(*(F.max(v).alias(n) for n, v in scores.items()))
-    return _with_scores(docs, by_text, doc_id, text)
+    return tallies.join(sums, "serial", "left").groupBy("key").agg(*(F.max(v).alias(n) for n, v in scores.items()))
+
+
+def score_unigrams(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    common_words: int = _COMMON_WORDS,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """Add ``n_tokens``, ``n_known`` (those in the vocabulary) and ``base_score``, their add-one log10 probability.
+
+    At most ``common_words`` frequent words, of up to 32 bytes, are broadcast. Only occurrences of the others, which
+    are few and evenly spread, are shuffled to meet their counts.
+    """
+    return _with_scores(docs, _unigram_scores(docs, vocabulary, common_words, text), doc_id, text)
+
+
+def train_and_score(docs: DataFrame, is_training: Column, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Train both models where ``is_training``, and add their scores and ``train_tokens`` to all ``docs``.
+
+    The columns are as in ``score_language`` and ``score_unigrams``. Training and scoring share one set of blocks.
+    """
+    training = docs.where(is_training)
+    contexts = count_contexts(training.select(_bytes_of(text)), _COMMON_KEYS)
+    blocks = join_counts(_keyed_texts(docs, text, is_training), contexts)
+    lengths = _code_lengths(blocks, _fit(blocks, contexts))
+    vocabulary = count_vocabulary(training, text=text)
+    by_text = lengths.join(_unigram_scores(docs, vocabulary, _COMMON_WORDS, text), "key")
+    return _with_scores(docs, by_text, doc_id, text).withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import quality
 from ledgerloom.llm.decontamination import find_benchmark_leaks
 from ledgerloom.llm.frames import text_of
-from ledgerloom.llm.language_model import count_vocabulary, score_language, score_unigrams, train_language_model
+from ledgerloom.llm.language_model import train_and_score
 from ledgerloom.llm.main_text import extract_main_text
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.near_duplicates import find_near_duplicates
@@ -53,10 +53,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a unigram and a context-mixing model of six sevenths of the corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _is_held_out(2, 7).alias("held_out"))
-    training = docs.where("NOT held_out")
-    vocabulary = count_vocabulary(training)
-    scored = score_unigrams(score_language(docs, train_language_model(training)), vocabulary)
-    return scored.withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long")).select(
+    return train_and_score(docs, ~F.col("held_out")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
 

@@ -8,8 +8,22 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from ledgerloom.llm.context_counts import PREDICTOR_SHIFT, Counts
-from ledgerloom.llm.context_mixing import CONTEXTS, Context, pieces, token_stream
-from ledgerloom.llm.language_model import count_vocabulary, score_language, score_unigrams, train_language_model
+from ledgerloom.llm.context_mixing import (
+    CONTEXTS,
+    Context,
+    count_cells,
+    pieces,
+    refined_costs,
+    token_stream,
+    training_votes,
+)
+from ledgerloom.llm.language_model import (
+    count_vocabulary,
+    score_language,
+    score_unigrams,
+    train_and_score,
+    train_language_model,
+)
 from tests.llm.support import ODD_TEXTS, corpus, passes_through, prose, with_clashing_columns
 from tests.support import records, values
 
@@ -102,6 +116,28 @@ def test_joined_counts_give_the_same_scores_as_broadcast_ones(spark, model, with
     assert values(score_language(corpus(spark, texts), joined), "doc_id", "total_bits") == list(enumerate(expected))
 
 
+def test_the_weights_and_the_refinement_learn_from_every_text_however_long(spark, monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.context_table._BLOCK_BYTES", 1 << 20)
+    monkeypatch.setattr("ledgerloom.llm.context_table._TEXT_BYTES_PER_RANGE", 1 << 20)
+    texts = [*map(phrases, range(20)), "ж" * 2_200_000]
+    trained = train_language_model(corpus(spark, texts), common_keys=500)
+    # Only the long text has these bytes, and contexts frequent enough for the last gate.
+    assert not np.array_equal(trained.costs["ж".encode()[0]], trained.costs[255])
+    assert np.all(trained.weights.reshape(len(CONTEXTS), -1)[:, -1] > np.float32(1 / len(CONTEXTS)))
+
+    streams = [token_stream(text.encode()) for text in texts]
+    votes = training_votes(all_counts(trained), trained.weights)
+    assert np.array_equal(trained.costs, refined_costs(count_cells(votes, streams, [1] * len(texts), Counts())))
+
+
+def test_held_out_texts_are_scored_but_teach_nothing(spark, model):
+    training, held_out = [*map(phrases, range(200)), *ODD_TEXTS[:-1]], [phrases(1), prose(7, 2000)]
+    docs = corpus(spark, training + held_out)
+    expected = model.bits([token_stream((text or "").encode()) for text in training + held_out])
+    scored = train_and_score(docs, docs.doc_id < len(training))
+    assert values(scored, "doc_id", "total_bits") == list(enumerate(expected))
+
+
 def test_odd_rows_get_finite_scores(spark, model):
     docs = with_clashing_columns(corpus(spark, ODD_TEXTS), "score")
     scored = score_language(docs, model)
