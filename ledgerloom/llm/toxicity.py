@@ -4,6 +4,9 @@ A sentence is as toxic as its worst word, so the machine is trained on sentences
 2002). Labelled texts may be single sentences or longer. All sentences of a clean text are clean. Of a toxic text, the
 worst sentence and any that the machine already flags are toxic; that choice and the machine are refined in turn. A
 logistic curve over the highest margins in a text, fitted on texts that their machine has not seen, gives its score.
+
+The kernel reads one word at a time. Pieces with white space between them are read as one word if they are all single
+characters, or if together they spell a toxic word that was learned.
 """
 
 from __future__ import annotations
@@ -11,8 +14,9 @@ from __future__ import annotations
 import re
 import string
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -44,13 +48,17 @@ _BYTES_AT_ONCE = 2 << 20
 _REMEMBERED_WORDS = 600_000
 
 
+def _bare_words(text: str) -> list[str]:
+    return _PUNCTUATION.sub("", text.lower()).replace("_", "").split()
+
+
 def split_words(text: str) -> list[str]:
     """Lower-cased words without punctuation, so "i.d.i.o.t" is "idiot". So is "i d i o t", beside its letters.
 
     A very long word gives overlapping parts that cover all of it.
     """
-    bare = _PUNCTUATION.sub("", text.lower()).replace("_", "").replace("\n", " ")
-    words = bare.split() + [run.replace(" ", "") for run in _SPELLED_OUT.findall(f" {bare} ")]
+    words = _bare_words(text)
+    words += [run.replace(" ", "") for run in _SPELLED_OUT.findall(f" {' '.join(words)} ")]
     if max(map(len, words), default=0) <= _LONGEST_WORD:
         return words
     step = _LONGEST_WORD // 2
@@ -62,6 +70,18 @@ def _respelled(word: str) -> str:
     return word if word.isalpha() or word.isdigit() else word.translate(_LOOK_ALIKES)
 
 
+def _rejoined(words: list[str], insults: frozenset[str], beginnings: set[str], openers: set[str]) -> Iterator[str]:
+    """Runs of ``words`` that start with one of the ``openers`` and spell an insult, so "st up id" gives "stupid"."""
+    for start in compress(range(len(words)), map(openers.__contains__, words)):
+        joined = words[start]
+        for word in words[start + 1 : start + _LONGEST_WORD]:
+            joined += word
+            if _respelled(joined) in insults:
+                yield joined
+            if joined.translate(_LOOK_ALIKES) not in beginnings:
+                break
+
+
 def _evidence(margins: np.ndarray) -> list[float]:
     """What the curve sees of a text: its highest margin, the mean of its two highest and of its top 1%, and a one.
 
@@ -78,12 +98,16 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel(NamedTuple):
-    """The ``landmarks`` with their ``coefficients`` and the ``bias`` give a word's margin; ``curve`` scores a text."""
+    """The ``landmarks`` with their ``coefficients`` and the ``bias`` give a word's margin; ``curve`` scores a text.
+
+    ``insults`` are the words that the machine was taught as toxic and flags.
+    """
 
     landmarks: list[str]
     coefficients: np.ndarray
     bias: float
     curve: np.ndarray | None = None
+    insults: frozenset[str] = frozenset()
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         return project(list(map(_respelled, words)), combine(self.landmarks, self.coefficients)) + self.bias
@@ -158,7 +182,7 @@ class _Sample:
             solution = fit_svm(words, signs, _ERROR_COST * np.concatenate(weights), marks)
             model = ToxicityModel(marks, solution[:-1], solution[-1])
             margins = model.margins(self.words)
-        return model
+        return model._replace(insults=frozenset(self.words[toxic[margins[toxic] > 0]]))
 
 
 def _without_near_copies(texts: Sequence[str]) -> list[int]:
@@ -231,14 +255,30 @@ def train_toxicity_model(
 def _score_texts(model: ToxicityModel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Score texts a few megabytes at a time. The kernel is evaluated once for each word that is not remembered."""
     margin_of: dict[str, float] = {}
+    beginnings, openers = {word[:end] for word in model.insults for end in range(1, len(word))}, set()
+    rejoined = partial(_rejoined, insults=model.insults, beginnings=beginnings, openers=openers)
+
+    def remember(words: Iterable[str]) -> None:
+        if new := list(set(words).difference(margin_of)):
+            margin_of.update(zip(new, model.margins(new).tolist()))
+            openers.update(word for word in new if word.translate(_LOOK_ALIKES) in beginnings)
+
     for texts in batches:
         evidence, worst_words = [], []
         for part in slices(texts, _BYTES_AT_ONCE):
-            split = [split_words(text.decode(errors="replace")) for text in part.to_pylist()]
+            decoded = [text.decode(errors="replace") for text in part.to_pylist()]
+            split, gapped = list(map(split_words, decoded)), []
             if len(margin_of) > _REMEMBERED_WORDS:
                 margin_of.clear()
-            new = list(set(chain.from_iterable(split)).difference(margin_of))
-            margin_of.update(zip(new, model.margins(new).tolist()))
+            remember(chain.from_iterable(split))
+            for text, words in zip(decoded, split):
+                # Few texts have such a run, so only those are cut into sentences.
+                if any(rejoined(words)):
+                    present, sentences = set(words), map(_bare_words, _SENTENCE_END.split(text))
+                    found = [word for sentence in sentences for word in rejoined(sentence) if word not in present]
+                    words += found
+                    gapped += found
+            remember(gapped)
             for words in split:
                 margins = np.fromiter(map(margin_of.__getitem__, words), float, len(words))
                 evidence.append(_evidence(margins))
