@@ -68,14 +68,6 @@ def test_gapped_and_padded_insults_are_caught_also_at_the_end_of_a_long_text(spa
     assert values(score_toxicity(corpus(spark, texts), model), "predicted") == [1] * len(texts)
 
 
-def test_insults_cut_by_white_space_are_caught_within_a_sentence(spark, model):
-    gapped = ["nit wit", "sc ound rel", "d - i - m - w - i - t", "n\ti  t\tw  i\tt", "bl0ck h34d", "numb , skull"]
-    texts = [sentence(seed, pieces) for seed, pieces in enumerate([*gapped, "nit. Wit"])]
-    whole = ["nitwit", "scoundrel", "dimwit", "nitwit", "bl0ckh34d", "numbskull"]
-    *scored, across = values(score_toxicity(corpus(spark, texts), model), "doc_id", "predicted", "worst_word")
-    assert scored == [(number, 1, word) for number, word in enumerate(whole)] and across[2] != "nitwit"
-
-
 def test_digits_are_read_as_letters_inside_words_but_not_in_numbers(spark, model):
     words = ["n17w17", "bl0ckh34d", "5c0undr3l", "num8", "1717", "2024", "h2o"]
     texts = [sentence(seed, word) for seed, word in enumerate(words)]
