@@ -2,7 +2,8 @@
 
 Spark's JSON readers stop at the end of the first value and ignore what follows, and ``from_json`` passes numbers
 through doubles. Model replies need better, so they are parsed once into a variant, which keeps every value's type,
-and then read with the functions below.
+and then read with the functions below. A variant holds at most 128 MiB and a thousand levels; ``is_json`` and
+``top_level_strings`` stream through a text instead and have no such limits.
 """
 
 from __future__ import annotations
@@ -10,10 +11,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.columns import evaluated_once
+from ledgerloom.functions.columns import evaluated_once, given
 
 ANY_OBJECT = "struct<>"
 
+_STRICT_AND_UNBOUNDED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unread",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+
+
+def is_json(text: Column) -> Column:
+    """Whether all of a text is exactly one JSON value, however long or deep. Only its keys are bounded in length.
+
+    The text is passed over as the value of a field, and again as the content of a list, each time up to a field that
+    holds its own hash. Nothing but a single value fits in both places.
+    """
+    seal = F.xxhash64(text)
+
+    def fits_between(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit('{"text":' + opening), text, F.lit(closing + ',"seal":'), seal, F.lit("}"))
+        read = F.from_json(wrapped, "seal bigint, unread string", _STRICT_AND_UNBOUNDED)
+        return given(read, lambda found: found.unread.isNull() & found.seal.eqNullSafe(seal))
+
+    return fits_between("", "") & fits_between("[", "]")
+
+
+def top_level_strings(text: Column, *keys: str) -> Column:
+    """Of a text that is one JSON object, a struct of its values for ``keys``, each null unless it is a string.
+
+    The struct itself is null if one of those values is nested too deeply to be passed over.
+    """
+    # The reader gives any value as text. With an "s" put in front of every string, no other value starts like one.
+    marked = F.regexp_replace(text, _STRING, '"s$1')
+    read = F.from_json(marked, ", ".join([*(f"s{key} string" for key in keys), "unread string"]), _STRICT_AND_UNBOUNDED)
+
+    def unmarked(found: Column) -> Column:
+        values = {key: found[f"s{key}"] for key in keys}
+        strings = [F.when(value.startswith("s"), F.substr(value, F.lit(2))).alias(key) for key, value in values.items()]
+        return F.when(found.unread.isNull(), F.struct(*strings))
+
+    return given(read, unmarked)
+
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add the column ``document``: the parsed column ``text``, or null unless all of it is exactly one JSON value.

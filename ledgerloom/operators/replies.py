@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.documents import is_object, string_at, with_document
+from ledgerloom.functions.columns import evaluated_once
+from ledgerloom.functions.documents import is_json, is_object, top_level_strings, with_document
 from ledgerloom.functions.text import or_text, strip
 from ledgerloom.operators.ranking import ranked
 from ledgerloom.tables import KPI_KEY, MONTH_KEY
@@ -17,6 +18,11 @@ SUBJECT_KEYS = {HIGHLIGHT: KPI_KEY, DETECTION: KPI_KEY, EXECUTIVE: MONTH_KEY}
 
 FENCE = "```"
 
+_NO_REPLY = "The model gave no reply"
+_TOO_LARGE = "The reply is too large or too deeply nested to be read"
+_UNREADABLE_KEY = r'(?s)[{,]\s*+"(?:[^"\\]|\\.){50000,}+"\s*+:'
+"""No setting lets the JSON reader take a key this long, so it cannot tell whether a text that holds one is JSON."""
+
 
 def latest_replies(replies: DataFrame, key: list[str]) -> DataFrame:
     """The ``body`` and ``error`` of the reply that was received last for each key."""
@@ -28,32 +34,44 @@ def _without_json_tag(text: Column) -> Column:
     return F.regexp_replace(text, r"\Ajson", "")
 
 
+def _shape(text: Column) -> Column:
+    """Whether a text is a JSON ``object``, ``other`` JSON, ``prose``, or ``unreadable``; null for no text."""
+    return (
+        F.when(is_json(text), F.when(text.rlike(r"\A\s*\{"), "object").otherwise("other"))
+        .when(text.rlike(_UNREADABLE_KEY), "unreadable")
+        .when(text.isNotNull(), "prose")
+    )
+
+
 def read_highlights(replies: DataFrame) -> DataFrame:
     """Read the ``body`` of highlight replies into ``outcome``, ``tr_explanation``, ``en_explanation`` and ``error``.
 
-    Of a reply that opens with a code fence, only the fenced part counts. A JSON object gives both languages
-    (``json``), and anything that is not JSON is taken as the Turkish text (``text``). A failed call and JSON of
-    another shape give no texts (``error``).
+    Of a reply that opens with a code fence, only the fenced part counts. A JSON object of any size gives both languages
+    (``json``), and anything that is not JSON is taken as the Turkish text (``text``). A failed call, JSON of another
+    shape and JSON that is beyond the reader give no texts (``error``).
     """
     text = F.col("text")
     fenced = _without_json_tag(F.split(text, FENCE, 3)[1])
     unfenced = replies.withColumn("text", strip("body")).withColumn(
         "text", F.when(text.startswith(FENCE), fenced).otherwise(text)
     )
-    outcome = F.when(is_object(), "json").when(F.expr("text IS NOT NULL AND document IS NULL"), "text")
-    judged = with_document(unfenced, "text").withColumn("outcome", outcome.otherwise("error"))
-    is_json, is_text = F.col("outcome") == "json", F.col("outcome") == "text"
-    error = """CASE
-        WHEN text IS NULL THEN coalesce(error, 'The model gave no reply')
-        WHEN outcome = 'error' THEN 'The reply is JSON but not an object'
+    shaped = unfenced.withColumn("shape", evaluated_once(_shape(text)))
+    strings = F.when(F.col("shape") == "object", top_level_strings(text, "tr_explanation", "en_explanation"))
+    read = shaped.withColumn("strings", evaluated_once(strings))
+    is_read, is_prose = F.isnotnull("strings"), F.col("shape") == "prose"
+    error = f"""CASE
+        WHEN text IS NULL THEN coalesce(error, '{_NO_REPLY}')
+        WHEN shape = 'other' THEN 'The reply is JSON but not an object'
+        WHEN shape != 'prose' AND strings IS NULL THEN '{_TOO_LARGE}'
     END"""
-    return judged.withColumns(
+    return read.withColumns(
         {
-            "tr_explanation": F.when(is_json, or_text(string_at("tr_explanation"))).when(is_text, text),
-            "en_explanation": F.when(is_json, or_text(string_at("en_explanation"))).when(is_text, ""),
+            "outcome": F.when(is_read, "json").when(is_prose, "text").otherwise("error"),
+            "tr_explanation": F.when(is_read, or_text("strings.tr_explanation")).when(is_prose, text),
+            "en_explanation": F.when(is_read, or_text("strings.en_explanation")).when(is_prose, ""),
             "error": F.expr(error),
         }
-    ).drop("text", "document")
+    ).drop("text", "shape", "strings")
 
 
 def read_executive(replies: DataFrame) -> DataFrame:
@@ -65,14 +83,14 @@ def read_executive(replies: DataFrame) -> DataFrame:
     inner_lines = rf"(?s)\A{FENCE}[^\n]*\n(?:json)?(.*)\n[^\n]*\z"
     unfenced = replies.withColumn("text", F.regexp_replace(strip("body"), inner_lines, "$1"))
     failed = F.col("body").isNull()
+    is_too_large = _shape(F.col("text")).isin("object", "unreadable")
+    unusable = F.when(is_too_large, _TOO_LARGE).otherwise("The reply is not one JSON object")
     return (
         with_document(unfenced, "text")
         .withColumns(
             {
                 "source": F.when(failed, "count_only").when(is_object(), "model").otherwise("itemised"),
-                "error": F.when(failed, or_text("error", "The model gave no reply")).when(
-                    ~is_object(), "The reply is not one JSON object"
-                ),
+                "error": F.when(failed, or_text("error", _NO_REPLY)).when(~is_object(), unusable),
             }
         )
         .drop("text")
