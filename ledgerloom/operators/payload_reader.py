@@ -1,7 +1,8 @@
 """Reading one report's JSON item by item, strictly, and with every number's digits as they were sent.
 
 Spark's own readers cannot do this. ``from_json`` accepts trailing text and passes numbers through doubles, and a
-variant does the latter for exponents and holds at most 128 MiB. Here no tree of the whole payload is ever built.
+variant does the latter for exponents and holds at most 128 MiB. Here no tree of the whole payload is ever built, and
+what is nested inside a field is checked with a stack and sliced from the source, so it may be of any depth.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NEXT_CHARACTER = re.compile(r"[ \t\n\r]*(.?)", re.DOTALL)
+_STRING_OR_SPACE = re.compile(r'"(?:[^"\\]++|\\.)*+"|[ \t\n\r]+')
+_CLOSING = {"{": "}", "[": "]"}
+_CONTAINERS = frozenset((dict, list))
 
 
-class _Number(str):
-    """A JSON number's own spelling."""
+class _Source(str):
+    """The JSON text of a number, a list or an object."""
 
 
 class Payload(NamedTuple):
@@ -35,30 +39,31 @@ class Payload(NamedTuple):
     company_info: dict
     misshapen: bytes | None = None
 
+    def stated(self) -> tuple[bytes | None, bytes | None]:
+        """The company's name and business model."""
+        return as_text(self.company_info.get("companyName")), as_text(self.company_info.get("businessModelName"))
 
-def _json_text(value: object) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_json_text(key)}:{_json_text(inner)}" for key, inner in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_json_text, value)) + "]"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
 
-
-def as_text(value: object) -> bytes | None:
-    """A string or number verbatim, null as ``None``, and anything else as its JSON text; in UTF-8."""
+def as_text(value: str | bool | None) -> bytes | None:
+    """A field's string or number verbatim, null as ``None``, and anything else as its JSON text; in UTF-8."""
     if value is None:
         return None
-    return (value if isinstance(value, str) else _json_text(value)).encode(errors="replace")
+    return (value if isinstance(value, str) else json.dumps(value)).encode(errors="replace")
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _plainest(found: re.Match) -> str:
+    """Nothing for white space, and a string without needless escapes."""
+    return json.dumps(json.loads(found[0]), ensure_ascii=False) if "\\" in found[0] else found[0].strip()
+
+
 class _Cursor:
     def __init__(self, text: str):
         self._text, self._at = text, 0
-        self._decode = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_refuse).raw_decode
+        self._decode = json.JSONDecoder(parse_float=_Source, parse_int=_Source, parse_constant=_refuse).raw_decode
 
     def peek(self) -> str:
         found = _NEXT_CHARACTER.match(self._text, self._at)
@@ -74,27 +79,79 @@ class _Cursor:
         if not self.skip(character):
             raise ValueError(f"Expected {character!r} at {self._at}")
 
-    def value(self) -> object:
-        self.peek()
+    def _scalar(self) -> str | bool | None:
         value, self._at = self._decode(self._text, self._at)
         return value
 
-    def values(self, opening: str, closing: str) -> Iterator[object]:
-        """The first value of each entry between the brackets: a list's elements, or an object's keys."""
+    def _key(self) -> str:
+        if self.peek() != '"':
+            raise ValueError(f"Expected a key at {self._at}")
+        key = self._scalar()
+        self.expect(":")
+        return key
+
+    def _pass_over_value(self) -> None:
+        """Check the next value and move behind it. ``owed`` holds the brackets that have yet to close."""
+        owed = []
+        while True:
+            if closing := _CLOSING.get(self.peek()):
+                self._at += 1
+                owed.append(closing)
+            else:
+                self._scalar()
+            if not closing or self.peek() == closing:
+                while owed and self.skip(owed[-1]):
+                    owed.pop()
+                if not owed:
+                    return
+                self.expect(",")
+            if owed[-1] == "}":
+                self._key()
+
+    def field(self) -> str | bool | None:
+        """The next value, with a list or an object as its JSON text on one line."""
+        if self.peek() not in _CLOSING:
+            return self._scalar()
+        start = self._at
+        self._pass_over_value()
+        return _Source(_STRING_OR_SPACE.sub(_plainest, self._text[start : self._at]))
+
+    def record(self) -> dict | str | bool | None:
+        """As ``field``, but an object comes as a dictionary of its fields."""
+        if self.peek() != "{":
+            return self.field()
+        return self._flat_record() or {key: self.field() for key in self.keys()}
+
+    def _flat_record(self) -> dict | None:
+        """The next object in one go, if it is of the usual kind: with some fields, none of them nested."""
+        try:
+            fields, end = self._decode(self._text, self._at)
+        except RecursionError:
+            return None
+        if not fields or not _CONTAINERS.isdisjoint(map(type, fields.values())):
+            return None
+        self._at = end
+        return fields
+
+    def _entries(self, opening: str, read: Callable[[], object]) -> Iterator:
         self.expect(opening)
-        goes_on = self.peek() != closing
+        goes_on = self.peek() != _CLOSING[opening]
         while goes_on:
-            yield self.value()
+            yield read()
             goes_on = self.skip(",")
-        self.expect(closing)
+        self.expect(_CLOSING[opening])
 
-    def keys(self) -> Iterator[str]:
-        """An object's keys. The caller reads each key's value before it asks for the next."""
-        for key in self.values("{", "}"):
-            if type(key) is not str:
-                raise ValueError(f"Expected a key before {self._at}")
-            self.expect(":")
-            yield key
+    def records(self) -> Iterator[object]:
+        """A list's elements."""
+        return self._entries("[", self.record)
+
+    def keys(self, *wanted: str) -> Iterator[str]:
+        """An object's keys, or only the ``wanted`` ones. The caller reads each one's value before asking on."""
+        for key in self._entries("{", self._key):
+            if key in wanted or not wanted:
+                yield key
+            else:
+                self._pass_over_value()
 
 
 def read_payload(text: bytes | None, gather: Callable[[Iterator[object]], object]) -> Payload:
@@ -105,28 +162,23 @@ def read_payload(text: bytes | None, gather: Callable[[Iterator[object]], object
     empty = payload = Payload(True, gather(iter(())), {})
     try:
         cursor = _Cursor((text or b"").decode())
-        for key in cursor.keys():
-            if key == "data":
-                payload = _read_data(cursor, gather, empty)
-            else:
-                cursor.value()
+        for _ in cursor.keys("data"):
+            payload = _read_data(cursor, gather, empty)
         cursor.expect("")
-    except (ValueError, RecursionError):
+    except ValueError:
         return Payload(False, empty.items, {}, (text or b"").decode(errors="replace").encode())
     return payload
 
 
 def _read_data(cursor: _Cursor, gather: Callable[[Iterator[object]], object], empty: Payload) -> Payload:
     if cursor.peek() != "{":
-        return empty._replace(misshapen=as_text(cursor.value()))
+        return empty._replace(misshapen=as_text(cursor.field()))
     payload = empty
-    for key in cursor.keys():
-        if key == "reportData" and cursor.peek() == "[":
-            payload = payload._replace(items=gather(cursor.values("[", "]")), misshapen=None)
-        elif key == "reportData":
-            payload = payload._replace(items=empty.items, misshapen=as_text(cursor.value()))
-        elif key == "companyInfo":
-            payload = payload._replace(company_info=info if isinstance(info := cursor.value(), dict) else {})
+    for key in cursor.keys("companyInfo", "reportData"):
+        if key == "companyInfo":
+            payload = payload._replace(company_info=info if isinstance(info := cursor.record(), dict) else {})
+        elif cursor.peek() == "[":
+            payload = payload._replace(items=gather(cursor.records()), misshapen=None)
         else:
-            cursor.value()
+            payload = payload._replace(items=empty.items, misshapen=as_text(cursor.field()))
     return payload
