@@ -1,4 +1,4 @@
-"""Ready-made corpus queries: each applies one operator, as it is run in production, to the tables of a folder."""
+"""Ready-made corpus queries: each applies one operator, as it is run in production, to a folder's or given tables."""
 
 from __future__ import annotations
 
@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import quality
 from ledgerloom.llm.decontamination import find_benchmark_leaks
 from ledgerloom.llm.frames import text_of
+from ledgerloom.llm.language_id import identify_languages, train_prototypes
 from ledgerloom.llm.language_model import train_and_score
 from ledgerloom.llm.main_text import extract_main_text
+from ledgerloom.llm.manifest import LEAF_FIELDS, build_manifest, leaf_digest
 from ledgerloom.llm.mixing import mix_sources
+from ledgerloom.llm.multiproof import prove, verify
 from ledgerloom.llm.near_duplicates import find_near_duplicates
+from ledgerloom.llm.periodic_runs import find_periodic_runs
 from ledgerloom.llm.sharding import assign_shards, stored_size
 from ledgerloom.llm.similarity import Similarity
 from ledgerloom.llm.toxicity import score_toxicity, train_toxicity_model
@@ -102,3 +106,38 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "byte_offset"
     )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by prototypes that are learned from two thirds of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(1, 3)
+    identified = identify_languages(docs, train_prototypes(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the one with the most periods, and digests of all and of its collapsed text."""
+    more_periods = "if(best IS NULL OR run.length * best.period > best.length * run.period, run, best)"
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    digested = find_periodic_runs(docs).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        f"aggregate(runs, get(runs, 0), (best, run) -> {more_periods}) AS most_periodic",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed_text, 256) AS collapsed_sha256",
+    )
+    exponent = "1000 * most_periodic.length div most_periodic.period AS exponent_milli"
+    return digested.selectExpr("doc_id", "n_runs", "most_periodic.*", exponent, "runs_sha256", "collapsed_sha256")
+
+
+def audited_proofs(docs: DataFrame, presented: str) -> DataFrame:
+    """Commit to ``docs``, and check each row by its proof with the text in the column ``presented`` for its own."""
+    presented_leaf = leaf_digest(*(presented if name == "text" else name for name in LEAF_FIELDS))
+    manifest = build_manifest(docs.withColumn("presented_leaf", presented_leaf), keep=["presented_leaf"])
+    siblings = F.flatten(F.transform("proof", lambda step: F.concat(step.left, step.right)))
+    return verify(prove(manifest), manifest.root, leaf="presented_leaf").select(
+        "doc_id", "leaf", "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root", "verified",
+    )

@@ -38,3 +38,10 @@ def test_the_mixture_is_as_large_as_the_corpus(spark, small_data):
     mixture = records(queries.source_mixture(spark, small_data))
     words = sum(len(text.split()) for text in values(queries.read_table(spark, small_data, "documents"), "text"))
     assert sum(row["n_tokens"] for row in mixture) == pytest.approx(words, rel=0.1) and 0 < mixture[0]["exponent"] < 1
+
+
+def test_languages_are_recognised_in_held_out_documents(spark, medium_data):
+    docs = queries.read_table(spark, medium_data, "documents")
+    rows = records(queries.predicted_languages(spark, medium_data).where("held_out").join(docs, "doc_id"))
+    right = [row["lang_pred"] == row["lang"] for row in rows if row["lang_pred"] != "und"]
+    assert len(right) > 300 and sum(right) > 0.98 * len(right)
