@@ -5,7 +5,7 @@ from ledgerloom.operators.contributors import ContributorRule
 from ledgerloom.operators.detection import Thresholds
 from ledgerloom.operators.scope import Scope
 from ledgerloom.plans.analysis import Analysis, Settings, StoredAnalysis
-from ledgerloom.plans.runs import Selection, fetch_and_run, full_run, load_folder, load_pending
+from ledgerloom.plans.runs import Selection, apply_restatements, fetch_and_run, full_run, load_folder, load_pending
 from ledgerloom.plans.serving import register_sql_views, serve_month_views
 from ledgerloom.session import build_session
 from ledgerloom.sources.models import HostedModel, RecordedModel
@@ -30,6 +30,7 @@ __all__ = [
     "StoredAnalysis",
     "Thresholds",
     "Warehouse",
+    "apply_restatements",
     "build_session",
     "fetch_and_run",
     "full_run",

@@ -15,7 +15,7 @@ from ledgerloom.operators.kpis import available_months
 from ledgerloom.operators.scope import Scope
 from ledgerloom.operators.triage import update_outcomes
 from ledgerloom.plans import ingest, maintenance, results, runs, serving
-from ledgerloom.plans.analysis import StoredAnalysis
+from ledgerloom.plans.analysis import Analysis, StoredAnalysis
 from ledgerloom.plans.checks import check_integrity
 from ledgerloom.session import build_session
 from ledgerloom.sources.models import HostedModel, TextModel
@@ -56,7 +56,15 @@ def _fetch_requests(warehouse: Warehouse, options: Options) -> DataFrame:
 def run(warehouse: Warehouse, options: Options) -> DataFrame:
     """take the delivery feed through every stage"""
     deliveries, model = warehouse.read(tables.REPORT_DELIVERIES), _model(warehouse, options)
-    return runs.full_run(warehouse, deliveries, options.run_time, model, selection=_selection(options))
+    choices = {"selection": _selection(options), "report_folder": options.report_folder}
+    return runs.full_run(warehouse, deliveries, options.run_time, model, **choices)
+
+
+def restate(warehouse: Warehouse, options: Options) -> DataFrame:
+    """apply the forced deliveries that replace a stored report, and list the KPIs that change"""
+    deliveries = _selection(options).periods(warehouse.read(tables.REPORT_DELIVERIES))
+    model = _model(warehouse, options)
+    return runs.apply_restatements(warehouse, deliveries, options.run_time, model, report_folder=options.report_folder)
 
 
 def fetch(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -68,7 +76,8 @@ def fetch(warehouse: Warehouse, options: Options) -> DataFrame:
 def fetch_and_run(warehouse: Warehouse, options: Options) -> DataFrame:
     """fetch, and then take those companies through every stage"""
     requests, source = _fetch_requests(warehouse, options), _service(options.source, options)
-    return runs.fetch_and_run(warehouse, requests, source, options.run_time, _model(warehouse, options))
+    model = _model(warehouse, options)
+    return runs.fetch_and_run(warehouse, requests, source, options.run_time, model, report_folder=options.report_folder)
 
 
 def load_files(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -93,6 +102,16 @@ def months(warehouse: Warehouse, options: Options) -> DataFrame:
     return available_months(kpis).orderBy("company_id", "month_rank")
 
 
+def history(warehouse: Warehouse, options: Options) -> DataFrame:
+    """replay all loads into versions of each KPI, or look up the stored versions --as-of a time"""
+    analysis = Analysis.of_companies(warehouse, options.company or None)
+    if options.as_of:
+        return results.kpis_as_of(warehouse, options.as_of, analysis.scope)
+    with warehouse.transaction() as tx:
+        results.rebuild_history(tx, analysis, options.run_time)
+    return analysis.stored(tables.KPI_HISTORY)
+
+
 def apply_updates(warehouse: Warehouse, options: Options) -> DataFrame:
     """apply the feed of status updates to the anomaly register"""
     register, updates = warehouse.read(tables.ANOMALY_REGISTER), warehouse.read(tables.STATUS_UPDATES)
@@ -113,10 +132,15 @@ def check(warehouse: Warehouse, options: Options) -> DataFrame:
         return check_integrity(tx)
 
 
-COMMANDS = {
-    command.__name__.replace("_", "-"): command
-    for command in (run, fetch, fetch_and_run, load_files, view, export_prompts, months, apply_updates, purge, check)
-}
+def compact(warehouse: Warehouse, options: Options) -> None:
+    """merge the folders that appends have left in each partition"""
+    maintenance.compact(warehouse)
+
+
+_LOADING = (run, restate, fetch, fetch_and_run, load_files)
+_READING = (view, export_prompts, months, history)
+_UPKEEP = (apply_updates, purge, check, compact)
+COMMANDS = {command.__name__.replace("_", "-"): command for command in (*_LOADING, *_READING, *_UPKEEP)}
 
 
 def parse_options(arguments: Sequence[str] | None) -> Options:
@@ -127,11 +151,14 @@ def parse_options(arguments: Sequence[str] | None) -> Options:
     parser.add_argument("command", choices=COMMANDS, metavar="command")
     parser.add_argument("--warehouse", required=True, help="folder in which the tables are kept")
     parser.add_argument("--data", help="read-only folder with the feeds and the tables' starting state")
+    parser.add_argument("--buckets", type=int, help="company buckets of a new warehouse; by default by size of --data")
+    parser.add_argument("--report-folder", help="folder for the report files; by default inside the warehouse")
     parser.add_argument("--output", help="new folder for the command's result as JSON lines; by default it is shown")
     parser.add_argument("--company", action="append", default=[], help="only this company; may be repeated")
     parser.add_argument("--period-start", type=date.fromisoformat, help="only reports from this date on")
     parser.add_argument("--period-end", type=date.fromisoformat, help="only reports up to this date")
     parser.add_argument("--refresh", action="store_true", help="fetch the given period even if it is stored")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="a time such as 2024-07-01T00:00Z")
     parser.add_argument("--month", help="YYYY-MM to ask for, instead of reading the feed of view requests")
     parser.add_argument("--skip-compute", action="store_true", help="with --month: use stored results only")
     parser.add_argument("--no-highlights", action="store_true", help="with --month: write no new texts")
@@ -151,8 +178,10 @@ def parse_options(arguments: Sequence[str] | None) -> Options:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_options(arguments)
-    warehouse = Warehouse(build_session(), options.warehouse, seed=options.data)
+    warehouse = Warehouse(build_session(), options.warehouse, seed=options.data, buckets=options.buckets)
     result = COMMANDS[options.command](warehouse, options)
+    if result is None:
+        return
     if options.output:
         result.write.json(options.output, ignoreNullFields=False)
     else:

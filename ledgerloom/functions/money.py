@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import column
 
 MONEY = "decimal(18,2)"
+MONEY_TOTAL = "decimal(38,2)"
+"""For the sum of a whole report or ledger, which no number of lines can overflow."""
 
 
 def exact(number: float) -> Column:

@@ -5,16 +5,29 @@ The decisions are made on a few small columns per delivery. Bodies are shuffled
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_day
-from ledgerloom.operators.payloads import outline
+from ledgerloom.operators.payloads import check_items, heads, outline
 from ledgerloom.operators.scope import Scope
 from ledgerloom.operators.skew import join_salted, lookup_side, salts_in_use, with_salt
 from ledgerloom.tables import PERIOD_KEY
 
-_SCREENED = ["delivery_id", *PERIOD_KEY, "received_at", "force_refresh", "body_bytes", "reject_reason"]
+ENVELOPE = ["delivery_id", *PERIOD_KEY, "received_at", "force_refresh"]
+"""What is known of a delivery without reading its body."""
+
+_FINDINGS = [*ENVELOPE, "body_bytes", "reject_reason"]
+_SCREENED = [*_FINDINGS, "copy_id"]
+_NOT_UNPACKED = "bigint(NULL) AS copy_id"
+_BODY_BYTES = "bigint(coalesce(octet_length(body), 0)) AS body_bytes"
+_REJECT_REASON = """CASE
+    WHEN company_id IS NULL OR period_start IS NULL OR period_end IS NULL THEN 'missing_key'
+    WHEN body_bytes = 0 THEN 'no_body'
+    WHEN NOT is_valid THEN 'bad_json'
+END AS reject_reason"""
 
 
 def inspect(deliveries: DataFrame) -> DataFrame:
@@ -23,24 +36,39 @@ def inspect(deliveries: DataFrame) -> DataFrame:
     A delivery is usable if it names a company and period and its whole body is one JSON object. What the object
     holds is judged later, when the report is loaded.
     """
-    measured = deliveries.withColumn("outline", outline("body")).withColumns(
-        {
-            "body_bytes": F.expr("bigint(coalesce(octet_length(body), 0))"),
-            "is_valid": F.col("outline.is_valid"),
-            "item_count": F.col("outline.item_count"),
-        }
-    )
-    reason = """CASE
-        WHEN company_id IS NULL OR period_start IS NULL OR period_end IS NULL THEN 'missing_key'
-        WHEN body_bytes = 0 THEN 'no_body'
-        WHEN NOT is_valid THEN 'bad_json'
-    END"""
-    return measured.withColumn("reject_reason", F.expr(reason)).drop("outline")
+    outlined = deliveries.withColumn("outline", outline("body"))
+    measured = outlined.selectExpr("* EXCEPT (outline)", _BODY_BYTES, "outline.is_valid", "outline.item_count")
+    return measured.selectExpr("*", _REJECT_REASON)
 
 
 def screen(deliveries: DataFrame) -> DataFrame:
     """One row per delivery, without its body, with the ``reject_reason`` that ``inspect`` gives it."""
-    return inspect(deliveries).selectExpr(*_SCREENED).distinct()
+    return inspect(deliveries).select(*_FINDINGS).distinct().selectExpr("*", _NOT_UNPACKED)
+
+
+def unpack(deliveries: DataFrame, default_date: date) -> DataFrame:
+    """``check_items`` of the bodies. A ``copy_id`` tells repeated rows apart, so store the result before using it."""
+    copy_id = "monotonically_increasing_id() AS copy_id"
+    bodies = deliveries.selectExpr(*ENVELOPE, _BODY_BYTES, copy_id, "body AS payload")
+    return check_items(bodies, default_date, carried=bodies.columns[:-1])
+
+
+def screen_unpacked(unpacked: DataFrame) -> DataFrame:
+    """As ``screen``, without parsing anything again. ``copy_id`` names the copy whose items stand for the delivery."""
+    return heads(unpacked).selectExpr("*", _REJECT_REASON).groupBy(*_FINDINGS).agg(F.min("copy_id").alias("copy_id"))
+
+
+def screened_before(log: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What a ``log`` of screened deliveries says of those ``deliveries`` that it has, with the very same envelope."""
+    envelope = F.struct(*ENVELOPE).alias("envelope")
+    known = log.select("*", envelope).join(deliveries.select(envelope), "envelope", "left_semi")
+    return known.selectExpr(*_FINDINGS, _NOT_UNPACKED)
+
+
+def items_of_winners(unpacked: DataFrame, winners: DataFrame) -> DataFrame:
+    """The unpacked rows of the ``winners``, as ``check_items`` would give them for the reports that those became."""
+    items = unpacked.join(winners.select("copy_id", "report_id"), "copy_id")
+    return items.withColumnRenamed("received_at", "ingested_at").drop(*set(_SCREENED) - set(PERIOD_KEY))
 
 
 def with_already_stored(rows: DataFrame, reports: DataFrame) -> DataFrame:
@@ -66,7 +94,7 @@ def first_wins(screened: DataFrame, reports: DataFrame) -> DataFrame:
 
 def _offers(screened: DataFrame, reports: DataFrame) -> DataFrame:
     """Per delivered company and period: its first and its last forced usable delivery, and the stored report."""
-    arrival = F.struct("received_at", "delivery_id", "body_bytes")
+    arrival = F.struct("received_at", "delivery_id", "body_bytes", "copy_id")
     offers = (
         screened.where("reject_reason IS NULL")
         .groupBy(*PERIOD_KEY)

@@ -7,7 +7,7 @@ are ignored, and a null counts as missing.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 from itertools import islice
 
@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import evaluated_once
-from ledgerloom.functions.money import or_zero
+from ledgerloom.functions.money import MONEY_TOTAL
 from ledgerloom.functions.text import or_text, parse_amount, parse_date
 from ledgerloom.operators.identifiers import assign_ids, reserved_id
 from ledgerloom.operators.payload_reader import as_text, read_payload
+from ledgerloom.tables import PERIOD_KEY
 
 # The keys of a report item, and the columns they are read into.
 ITEM_COLUMNS = {
@@ -34,6 +35,7 @@ ITEM_COLUMNS = {
 }
 
 PROBLEMS = ("bad_payload", "bad_item", "bad_date", "bad_amount")
+REPORT_COLUMNS = ("report_id", *PERIOD_KEY, "ingested_at")
 
 _BLANK_IF_MISSING = ("account_code", "account_name", "coa_code", "coa_name", "description")
 _ITEMS_PER_BATCH = 8192
@@ -43,9 +45,9 @@ def outline(text: str) -> Column:
     """Of a payload column: whether it ``is_valid``, its ``item_count``, its ``stated_name`` and ``stated_model``."""
     kind = pa.struct({"is_valid": "bool", "item_count": "int64", "stated_name": "string", "stated_model": "string"})
 
-    def describe(payload: pa.Scalar) -> tuple:
-        is_valid, items, info, _ = read_payload(payload.as_py(), lambda items: sum(1 for _ in items))
-        return is_valid, items, as_text(info.get("companyName")), as_text(info.get("businessModelName"))
+    def describe(text: pa.Scalar) -> tuple:
+        payload = read_payload(text.as_py(), lambda items: sum(1 for _ in items))
+        return payload.is_valid, payload.items, *payload.stated()
 
     @F.arrow_udf("is_valid boolean, item_count bigint, stated_name string, stated_model string")
     def outlines(payloads: pa.Array) -> pa.Array:
@@ -54,15 +56,16 @@ def outline(text: str) -> Column:
     return evaluated_once(outlines(F.col(text).cast("binary")))
 
 
-def _read_items(reports: DataFrame) -> DataFrame:
-    """Each item's fields as text, and one row without an ``item_pos`` for a report that has no item."""
-    keys, texts = list(ITEM_COLUMNS), ["bad_payload", "bad_item", *ITEM_COLUMNS.values()]
-    kind, no_fields = pa.struct({"item_pos": "int32", **dict.fromkeys(texts, "string")}), [None] * len(keys)
+def _read_items(reports: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """For each payload one head row without an ``item_pos``, and one row with the fields of each item as text."""
+    keys, texts = list(ITEM_COLUMNS), ["stated_name", "stated_model", "bad_payload", "bad_item", *ITEM_COLUMNS.values()]
+    kind = pa.struct({"item_pos": "int32", "is_valid": "bool", **dict.fromkeys(texts, "string")})
+    no_head, no_fields = [None] * 4, [None] * len(keys)
 
     def as_row(position: int, item: object) -> tuple:
         if isinstance(item, dict):
-            return position, None, None, *map(as_text, map(item.get, keys))
-        return position, None, b"null" if item is None else as_text(item), *no_fields
+            return position, *no_head, None, *map(as_text, map(item.get, keys))
+        return position, *no_head, b"null" if item is None else as_text(item), *no_fields
 
     def in_chunks(items: Iterator[object]) -> list[pa.Array]:
         rows = (as_row(position, item) for position, item in enumerate(items))
@@ -73,33 +76,37 @@ def _read_items(reports: DataFrame) -> DataFrame:
             owners, chunks = [], []
             for index, text in enumerate(batch["payload"]):
                 payload = read_payload(text.as_py(), in_chunks)
-                for chunk in payload.items or [pa.array([(None, payload.misshapen, None, *no_fields)], kind)]:
+                head = None, payload.is_valid, *payload.stated(), payload.misshapen, None, *no_fields
+                for chunk in (pa.array([head], kind), *payload.items):
                     owners += [index] * len(chunk)
                     chunks.append(chunk)
                     if len(owners) >= _ITEMS_PER_BATCH or index + 1 == len(batch):
                         yield batch.drop_columns("payload").take(owners).append_column("item", pa.concat_arrays(chunks))
                         owners, chunks = [], []
 
-    fields = ", ".join(f"{name}: string" for name in texts)
-    sources = reports.select("report_id", "company_id", F.col("payload").cast("binary"))
-    items = sources.mapInArrow(read, f"report_id bigint, company_id string, item struct<item_pos: int, {fields}>")
-    return items.select("report_id", "company_id", "item.*")
+    fields = ", ".join(["item_pos: int", "is_valid: boolean", *(f"{name}: string" for name in texts)])
+    schema = f"{reports.select(*carried).schema.toNullable().toDDL()}, item struct<{fields}>"
+    sources = reports.select(*carried, F.col("payload").cast("binary"))
+    return sources.mapInArrow(read, schema).select(*carried, "item.*")
 
 
 def explode_items(reports: DataFrame) -> DataFrame:
-    """One untyped row per item, exactly as sent. An item that is no object gives a row of nulls."""
-    items = _read_items(reports).where("item_pos IS NOT NULL")
+    """One untyped row per item, exactly as sent. An item that is no object gives a row of nulls.
+
+    A field that holds a list or an object, however deeply nested, comes as its JSON text.
+    """
+    items = _read_items(reports, ["report_id", "company_id"]).where("item_pos IS NOT NULL")
     return items.select("report_id", "item_pos", "company_id", *ITEM_COLUMNS.values())
 
 
-def check_items(reports: DataFrame, default_date: date) -> DataFrame:
-    """Type every item and note what is wrong with it, in one pass over the payloads.
+def check_items(reports: DataFrame, default_date: date, carried: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
+    """Validate every payload, read its company block, type its items and note what is wrong, all in one pass.
 
-    There is one row per item, and one with a null ``item_pos`` for a report that has none. Each of the ``PROBLEMS``
-    columns holds the offending text, or null. An item without a date is booked on ``default_date``, and one without
-    an amount is worth 0.
+    There is one row per item, and one of the ``heads`` per payload; all have the ``carried`` columns. Each of the
+    ``PROBLEMS`` columns holds the offending text, or null. An item without a date is booked on ``default_date``, and
+    one without an amount is worth 0.
     """
-    typed = _read_items(reports).withColumns(
+    typed = _read_items(reports, carried).withColumns(
         {
             **{name: or_text(name) for name in _BLANK_IF_MISSING},
             "tx_date": F.when(F.col("receipt_date") != "", parse_date("receipt_date")).otherwise(default_date),
@@ -113,6 +120,11 @@ def check_items(reports: DataFrame, default_date: date) -> DataFrame:
     )
 
 
+def heads(items: DataFrame) -> DataFrame:
+    """Of ``check_items``, each payload's own row, with ``is_valid``, ``stated_name`` and ``stated_model``."""
+    return items.where("item_pos IS NULL")
+
+
 def item_problems(items: DataFrame) -> DataFrame:
     """One row per problem found by ``check_items``. A problem of the whole payload is at position -1."""
     return (
@@ -125,19 +137,18 @@ def item_problems(items: DataFrame) -> DataFrame:
 def load_outcomes(items: DataFrame) -> DataFrame:
     """Each checked report's new ``status`` and what it adds to the ledger. One problem keeps a whole report out.
 
-    Sound amounts can add up to more than money holds. ``amount_added`` is then null, and ``warning`` says why.
+    Sound amounts can add up to more than one amount may be, so ``amount_added`` has more digits.
     """
-    totals = items.groupBy("report_id").agg(
+    totals = items.groupBy("report_id", "company_id").agg(
         F.bool_and(F.coalesce(*PROBLEMS).isNull()).alias("is_sound"),
         F.count("item_pos").alias("item_count"),
         F.sum("amount").alias("amount"),
     )
-    return totals.select(
-        "report_id",
-        F.expr("if(is_sound, 'processed', 'error') AS status"),
-        F.expr("if(is_sound, item_count, 0) AS lines_added"),
-        or_zero(F.expr("if(is_sound, amount, 0)")).alias("amount_added"),
-        F.expr("if(amount_added IS NULL, 'The amounts add up to too much: ' || amount, NULL) AS warning"),
+    return totals.selectExpr(
+        "report_id", "company_id",
+        "if(is_sound, 'processed', 'error') AS status",
+        "if(is_sound, item_count, 0) AS lines_added",
+        f"cast(if(is_sound, amount, 0) AS {MONEY_TOTAL}) AS amount_added",
     )
 
 
@@ -145,7 +156,8 @@ def new_ledger_lines(items: DataFrame, outcomes: DataFrame, after_line_id: int)
     """The items of the sound reports as ledger lines. Their ids are unused and ascend within each report."""
     loaded = outcomes.where("lines_added > 0")
     first_ids = assign_ids(loaded, "first_line_id", ["report_id"], after_line_id, count=F.col("lines_added"))
-    return items.join(first_ids.select("report_id", "first_line_id"), "report_id").withColumns(
+    numbered = items.where("item_pos IS NOT NULL").join(first_ids.select("report_id", "first_line_id"), "report_id")
+    return numbered.withColumns(
         {
             "line_id": reserved_id(F.col("first_line_id"), F.col("item_pos")),
             "month": F.trunc("tx_date", "month"),

@@ -31,7 +31,8 @@ def restatement_differences(displaced: DataFrame, lines: DataFrame, items: DataF
     restated = displaced.join(outcomes, "delivery_id")
     stored = Scope(displaced.select("report_id")).prune(lines.withColumnRenamed("source_report_id", "report_id"))
     old = _summed(stored, "report_id", "old").join(restated, "report_id")
-    new = _summed(items.withColumnRenamed("report_id", "delivery_id"), "delivery_id", "new")
+    offered = items.where("item_pos IS NOT NULL").withColumnRenamed("report_id", "delivery_id")
+    new = _summed(offered, "delivery_id", "new")
     both = old.unionByName(new.join(restated.where("NOT bad_report"), "delivery_id"), allowMissingColumns=True)
     compared = both.groupBy(*restated.columns, *_POSTING).agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("old_lines", "new_lines")),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -25,6 +26,8 @@ class Scope:
 
     def __init__(self, keys: DataFrame):
         self.keys = keys
+        self._distinct_values: dict[tuple[str, ...], set[tuple]] = {}
+        self._counting = threading.Lock()
 
     @classmethod
     def of(cls, rows: DataFrame, key: list[str]) -> Scope:
@@ -40,6 +43,21 @@ class Scope:
         """The number of rows in ``keys``; a key that is listed twice counts twice."""
         return self.keys.count()
 
+    @cached_property
+    def companies(self) -> Scope:
+        """The same companies, whatever else the keys name."""
+        return self if self.keys.columns == ["company_id"] else Scope(self.keys.select("company_id"))
+
+    def distinct_values(self, *expressions: str) -> set[tuple]:
+        """The values that SQL expressions take over the keys. They are fetched, so their range must be bounded."""
+        with self._counting:
+            if expressions not in self._distinct_values:
+                taken = self.keys.selectExpr(*expressions)
+                counts = taken.groupBy(*taken.columns).count().collect()
+                self._distinct_values[expressions] = {tuple(row[:-1]) for row in counts}
+                self.size = sum(row[-1] for row in counts)
+        return self._distinct_values[expressions]
+
     @cached_property
     def _few_keys(self) -> list[Row]:
         return self.keys.take(MAX_PUSHED_KEYS)

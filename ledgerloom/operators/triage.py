@@ -172,7 +172,7 @@ def update_outcomes(updates: DataFrame, register: DataFrame) -> DataFrame:
 def status_board(register: DataFrame, decisions: DataFrame) -> DataFrame:
     """Per company and status: how many anomalies have it, how many a decision moved there, and the last decision."""
     return (
-        register.join(decisions.drop("status"), "anomaly_id", "left")
+        register.join(decisions.drop("company_id", "status"), "anomaly_id", "left")
         .groupBy("company_id", "status")
         .agg(
             F.count("*").alias("anomalies"),

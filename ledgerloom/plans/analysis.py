@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.catalog import STANDARD_CATALOG, Catalog, Metric
@@ -17,7 +18,7 @@ from ledgerloom.operators.distortions import newest_loaded_reports
 from ledgerloom.operators.month_views import metrics_overview
 from ledgerloom.operators.scope import Scope
 from ledgerloom.session import materialize
-from ledgerloom.sources.warehouse import Transaction, Warehouse
+from ledgerloom.sources.warehouse import Store, Warehouse
 from ledgerloom.tables import COMPANY_KEY, KPI_KEY, Table
 
 
@@ -37,7 +38,7 @@ class Settings:
     latest_only: bool = False
 
 
-def load_catalog(store: Warehouse | Transaction, settings: Settings = Settings()) -> Catalog:
+def load_catalog(store: Store, settings: Settings = Settings()) -> Catalog:
     """The warehouse's metric catalogue, or the standard one if it has none, with the user's extra metrics."""
     has_own = store.has(tables.METRIC_CATALOG)
     catalog = Catalog.from_table(store.read(tables.METRIC_CATALOG)) if has_own else STANDARD_CATALOG
@@ -53,7 +54,7 @@ class Analysis:
     who already has the ``catalog``, or the KPIs of the scope's companies as ``known_kpis``, can pass them in.
     """
 
-    store: Warehouse | Transaction
+    store: Store
     settings: Settings = Settings()
     scope: Scope | None = None
     ledger: DataFrame | None = None
@@ -68,6 +69,11 @@ class Analysis:
         """The analysis of the named companies as if there were no others, or of all for ``None``."""
         return cls(warehouse, scope=None if company_ids is None else Scope.of_companies(warehouse.spark, company_ids))
 
+    @cached_property
+    def companies(self) -> Scope | None:
+        """The companies in scope, or ``None`` for all."""
+        return self.scope and self.scope.companies
+
     def within(self, scope: Scope) -> Analysis:
         """The same analysis, narrowed to ``scope``, which must lie inside the present one."""
         known_kpis = None if self.known_kpis is None else scope.keep(self.known_kpis, COMPANY_KEY)
@@ -79,20 +85,35 @@ class Analysis:
 
     def read_pruned(self, table: Table) -> DataFrame:
         """A table to look things up in, less the rows outside the scope if those are cheap to drop."""
-        return self.scope.prune(self.store.read(table)) if self.scope else self.store.read(table)
+        return self.scope.prune(self.store.read(table, self.scope)) if self.scope else self.store.read(table)
+
+    def stored(self, table: Table, on: list[str] | None = None) -> DataFrame:
+        """Exactly the rows of a table that this analysis is about. Only their companies' buckets are read."""
+        return self.store.lookup(table, self.scope, on)
 
     def in_scope(self, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
         """Exactly those of ``rows`` that this analysis is about."""
         return self.scope.keep(rows, on) if self.scope else rows
 
+    def lines_around(self, keys: Scope | None) -> DataFrame:
+        """The ledger that is analysed, less the stored partitions into which none of ``keys`` falls."""
+
+        def read(scope: Scope | None) -> DataFrame:
+            return self.store.read(tables.LEDGER_LINES, scope) if self.ledger is None else self.ledger
+
+        if self.settings.latest_only:
+            companies = keys and keys.companies
+            newest = newest_loaded_reports(read(companies), self.store.read(tables.RAW_REPORTS, companies))
+            return Scope.of(newest, newest.columns).keep(read(keys))
+        return read(keys)
+
+    def _tagged_for(self, keys: Scope) -> DataFrame:
+        return keys.prune(kpis.tag_lines(self.lines_around(keys), self.catalog))
+
     @cached_property
     def lines(self) -> DataFrame:
         """The ledger that is analysed, before any scope."""
-        lines = self.store.read(tables.LEDGER_LINES) if self.ledger is None else self.ledger
-        if self.settings.latest_only:
-            newest = newest_loaded_reports(lines, self.store.read(tables.RAW_REPORTS))
-            return Scope.of(newest, newest.columns).keep(lines)
-        return lines
+        return self.lines_around(None)
 
     @cached_property
     def tagged(self) -> DataFrame:
@@ -107,11 +128,13 @@ class Analysis:
     @cached_property
     def sums(self) -> DataFrame:
         """``kpis``, and with a null value those sums that are too large to be money."""
-        if self.known_kpis is not None:
-            return self.known_kpis
-        if self.scope:
-            tagged = kpis.tag_lines(self.scope.prune(self.lines, COMPANY_KEY), self.catalog)
-            monthly = self.scope.settle(kpis.monthly_sums(tagged), COMPANY_KEY)
+        return self.sums_of(self.companies) if self.known_kpis is None else self.known_kpis
+
+    def sums_of(self, keys: Scope | None) -> DataFrame:
+        """The sums of some companies, or of some of their months, or of all for ``None``."""
+        if keys:
+            tagged = kpis.tag_lines(keys.prune(self.lines_around(keys)), self.catalog)
+            monthly = keys.settle(kpis.monthly_sums(tagged))
         else:
             monthly = kpis.monthly_sums(self.tagged)
         if self.settings.with_totals:
@@ -134,12 +157,12 @@ class Analysis:
 
     def contributors_of(self, anomalous: Scope) -> DataFrame:
         """The contributors of the KPIs with these keys."""
-        totals = contributors.label_totals(anomalous.prune(self.tagged))
+        totals = contributors.label_totals(self._tagged_for(anomalous))
         return anomalous.settle(contributors.leading_contributors(totals, self.settings.contributor_rule))
 
     def evidence_of(self, anomalous: Scope, limit: int = contributors.EVIDENCE_LIMIT) -> DataFrame:
         """The largest postings of the KPIs with these keys."""
-        return anomalous.settle(contributors.largest_postings(anomalous.prune(self.tagged), limit))
+        return anomalous.settle(contributors.largest_postings(self._tagged_for(anomalous), limit))
 
     @cached_property
     def contributors(self) -> DataFrame:
@@ -152,7 +175,7 @@ class Analysis:
             self.pinned_anomalies if anomalies is None else anomalies,
             self.contributors_of(anomalous),
             self.evidence_of(anomalous, details.PAYLOAD_EVIDENCE_LIMIT),
-            self.store.read(tables.COMPANIES),
+            self.store.read(tables.COMPANIES, self.scope),
             self.catalog,
         )
 
@@ -177,26 +200,32 @@ class Analysis:
 
 
 class StoredAnalysis(Analysis):
-    """The same results as the last run stored them. Only the evidence is still looked up in the ledger."""
+    """The same results as the last run stored them. No ledger line is read for them."""
 
     @cached_property
     def kpis(self) -> DataFrame:
-        return self.in_scope(self.store.read(tables.MONTHLY_KPIS), COMPANY_KEY)
+        return self.stored(tables.MONTHLY_KPIS, COMPANY_KEY)
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        return self.in_scope(self.store.read(tables.ANOMALIES))
+        return self.stored(tables.ANOMALIES)
 
     @property
     def pinned_anomalies(self) -> DataFrame:
         return self.anomalies
 
     def contributors_of(self, anomalous: Scope) -> DataFrame:
-        return anomalous.keep(self.store.read(tables.ANOMALY_CONTRIBUTORS))
+        return self.store.lookup(tables.ANOMALY_CONTRIBUTORS, anomalous)
+
+    def evidence_of(self, anomalous: Scope, limit: int = contributors.EVIDENCE_LIMIT) -> DataFrame:
+        """The stored evidence. If there is none, or more is asked for than runs keep, it comes from the ledger."""
+        if limit > contributors.EVIDENCE_LIMIT or not self.store.has(tables.ANOMALY_EVIDENCE):
+            return super().evidence_of(anomalous, limit)
+        return self.store.lookup(tables.ANOMALY_EVIDENCE, anomalous).where(F.col("evidence_rank") <= limit)
 
     @cached_property
     def contributors(self) -> DataFrame:
-        return self.in_scope(self.store.read(tables.ANOMALY_CONTRIBUTORS))
+        return self.stored(tables.ANOMALY_CONTRIBUTORS)
 
     @cached_property
     def overview(self) -> DataFrame:
@@ -206,9 +235,7 @@ class StoredAnalysis(Analysis):
         return self
 
 
-def preview_metrics(
-    store: Warehouse | Transaction, metrics: Sequence[Metric], settings: Settings = Settings()
-) -> DataFrame:
+def preview_metrics(store: Store, metrics: Sequence[Metric], settings: Settings = Settings()) -> DataFrame:
     """Try out new metrics before they go into the catalogue.
 
     Returns their KPIs and the totals that they now enter, each with its ``detection_reason``. An anomaly of a new

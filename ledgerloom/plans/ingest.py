@@ -1,8 +1,14 @@
-"""Getting reports in: registering companies, storing deliveries as raw reports, and loading those into the ledger."""
+"""Getting reports in: registering companies, storing deliveries as raw reports, and loading those into the ledger.
+
+A job that both stores and loads a delivery parses its body once, for its validity, its company block and its items.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,36 +16,64 @@ from pyspark.sql import functions as F
 from ledgerloom import tables
 from ledgerloom.operators import companies, payloads
 from ledgerloom.operators.deliveries import (
+    ENVELOPE,
     as_pending_reports,
     first_wins,
     forced_winners,
     inspect,
+    items_of_winners,
     screen,
+    screen_unpacked,
+    screened_before,
+    unpack,
     with_already_stored,
 )
 from ledgerloom.operators.identifiers import assign_ids
-from ledgerloom.operators.ranking import ranked
 from ledgerloom.operators.restatements import restatement_differences
 from ledgerloom.operators.scope import Scope
+from ledgerloom.plans import ledger
 from ledgerloom.plans.analysis import load_catalog
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, side_by_side
+from ledgerloom.sources.journal import Journal
 from ledgerloom.sources.landing import read_landing_folder
 from ledgerloom.sources.report_sources import ReportSource
-from ledgerloom.sources.warehouse import Transaction, Warehouse
-from ledgerloom.tables import PERIOD_KEY
+from ledgerloom.sources.warehouse import Store, Transaction, Warehouse
+from ledgerloom.tables import COMPANY_KEY, PERIOD_KEY
+
+_REPORT_ID = ["report_id"]
+_REPORT_PLACE = ["report_id", "company_id", "period_start"]
+"""The id alone identifies a report. The other two say in which partition it lies."""
+
 
+class Arrivals(NamedTuple):
+    """Deliveries on their way in.
+
+    ``screened`` has one small row for each, ``scope`` their companies and periods, and ``stored_reports`` at least the
+    raw reports of those. ``unpacked`` holds the items of the bodies that were new, if they were read too, and
+    ``winners`` the deliveries that became reports, once that is decided.
+    """
 
-def read_reports(store: Warehouse | Transaction) -> DataFrame:
-    """The raw reports with their present ``status``. Leave ``payload`` unused, or the join has to move it."""
-    statuses = store.read(tables.REPORT_STATUSES).withColumnRenamed("status", "later_status")
-    reports = store.read(tables.RAW_REPORTS).join(statuses, "report_id", "left")
+    deliveries: DataFrame
+    screened: DataFrame
+    scope: Scope
+    stored_reports: DataFrame
+    unpacked: DataFrame | None
+    winners: DataFrame | None = None
+
+
+def read_reports(store: Store, scope: Scope | None = None) -> DataFrame:
+    """The raw reports, or those of the companies in ``scope``, with their present ``status``.
+
+    Leave ``payload`` unused, or the join has to move it.
+    """
+    statuses = store.lookup(tables.REPORT_STATUSES, scope).selectExpr("report_id", "status AS later_status")
+    reports = store.lookup(tables.RAW_REPORTS, scope).join(statuses, "report_id", "left")
     return reports.withColumn("status", F.coalesce("later_status", "status")).drop("later_status")
 
 
 def with_payloads(tx: Transaction, reports: DataFrame) -> DataFrame:
     """The stored rows of ``reports``, which are picked by their ids so that no other payload is moved or parsed."""
-    wanted = Scope.of(reports, ["report_id", "period_start"])
-    return wanted.keep(tx.read(tables.RAW_REPORTS, near=wanted.keys), ["report_id"])
+    return tx.lookup(tables.RAW_REPORTS, Scope.of(reports, _REPORT_PLACE), _REPORT_ID)
 
 
 def register_companies(tx: Transaction, rows: DataFrame, run_time: datetime, scope: Scope | None = None) -> None:
@@ -47,32 +81,46 @@ def register_companies(tx: Transaction, rows: DataFrame, run_time: datetime, sco
 
     If all of ``rows`` are of the companies in a ``scope``, only those are looked at.
     """
-    registered = scope.prune(tx.read(tables.COMPANIES)) if scope else tx.read(tables.COMPANIES)
+    registered = tx.lookup(tables.COMPANIES, scope, COMPANY_KEY)
     tx.append(tables.COMPANIES, companies.unregistered(rows, registered, run_time))
+    ledger.note_due_reports(tx, tx.written(tables.COMPANIES))
 
 
 def enrich_companies(tx: Transaction, scope: Scope | None = None) -> None:
     """Take the names and business models of all companies, or those in ``scope``, from their stored reports.
 
-    What a payload says is kept in ``company_statements``, so each is parsed once. Only changed companies are upserted.
+    What a payload says is kept in ``company_statements`` when it is first parsed. Only changed companies are upserted.
     """
-
-    def in_scope(table: tables.Table) -> DataFrame:
-        return scope.keep(tx.read(table)) if scope else tx.read(table)
-
-    unread = in_scope(tables.RAW_REPORTS)
+    unread = tx.lookup(tables.RAW_REPORTS, scope)
     if scope or tx.has(tables.COMPANY_STATEMENTS):
-        unread = with_payloads(tx, unread.join(tx.read(tables.COMPANY_STATEMENTS), "report_id", "left_anti"))
+        unread = with_payloads(tx, unread.join(tx.lookup(tables.COMPANY_STATEMENTS, scope), "report_id", "left_anti"))
     tx.append(tables.COMPANY_STATEMENTS, companies.company_statements(unread))
-    enriched = companies.enriched(tx.read(tables.COMPANIES), in_scope(tables.COMPANY_STATEMENTS))
+    enriched = companies.enriched(tx.lookup(tables.COMPANIES, scope), tx.lookup(tables.COMPANY_STATEMENTS, scope))
     tx.upsert(tables.COMPANIES, enriched.where("changed"))
+    ledger.note_due_reports(tx, tx.written(tables.COMPANIES))
+
 
+def receive(tx: Transaction, deliveries: DataFrame, load_on: date | None = None) -> Arrivals:
+    """Validate the deliveries that no earlier job has seen, and quarantine the unusable ones.
 
-def screen_deliveries(tx: Transaction, deliveries: DataFrame) -> DataFrame:
-    """Validate the deliveries once and quarantine the unusable ones. Returns one small row per delivery."""
-    screened = materialize(screen(deliveries), "screened-deliveries")
-    tx.upsert(tables.REJECTED_DELIVERIES, screened.where("reject_reason IS NOT NULL"))
-    return screened
+    One that comes again with the same id, period and time of receipt is not parsed again. A caller who will load the
+    winners gives the date to ``load_on``, and their items are then read in the same pass.
+    """
+    scope, new = Scope.of(deliveries, ENVELOPE), deliveries
+    known = screened_before(tx.lookup(tables.SCREENED_DELIVERIES, scope, ["delivery_id"]), scope.keys)
+    if tx.has(tables.SCREENED_DELIVERIES):
+        known = materialize(known, "known-deliveries")
+        if not known.isEmpty():
+            new = Scope.of(scope.keys.join(known, "delivery_id", "left_anti"), ["delivery_id"]).keep(deliveries)
+    unpacked = materialize(unpack(new, load_on), "unpacked-deliveries") if load_on else None
+    screened = materialize(screen_unpacked(unpacked) if load_on else screen(new), "screened-deliveries")
+    side_by_side(
+        tx.spark,
+        lambda: tx.append(tables.SCREENED_DELIVERIES, screened),
+        lambda: tx.append(tables.REJECTED_DELIVERIES, screened.where("reject_reason IS NOT NULL")),
+    )
+    stored_reports = scope.prune(tx.read(tables.RAW_REPORTS, scope), COMPANY_KEY)
+    return Arrivals(deliveries, screened.unionByName(known), scope, stored_reports, unpacked)
 
 
 def with_report_ids(tx: Transaction, rows: DataFrame) -> DataFrame:
@@ -81,99 +129,149 @@ def with_report_ids(tx: Transaction, rows: DataFrame) -> DataFrame:
     return assign_ids(rows, "report_id", PERIOD_KEY, highest)
 
 
-def withdraw_reports(tx: Transaction, periods: DataFrame) -> None:
-    """Delete the stored reports of these companies and periods, together with their lines and their rejected items."""
-    withdrawn = tx.read(tables.RAW_REPORTS).join(periods.select(*PERIOD_KEY), PERIOD_KEY).select("report_id")
-    withdrawn = materialize(withdrawn, "withdrawn-reports")
-    if not withdrawn.isEmpty():
-        tx.delete(tables.LEDGER_LINES, withdrawn.toDF("source_report_id"))
-        for table in (tables.RAW_REPORTS, tables.REPORT_STATUSES, tables.COMPANY_STATEMENTS, tables.REJECTED_ITEMS):
-            tx.delete(table, withdrawn)
+def withdraw_reports(tx: Transaction, periods: DataFrame, successors: DataFrame | None = None) -> None:
+    """Delete the stored reports of these companies and periods, with their lines and all else that came of them.
+
+    ``successors`` are raw reports to store in the same merge, for these periods or for new ones.
+    """
+    wanted = Scope(periods.select(*PERIOD_KEY))
+    withdrawn = Scope.of(tx.lookup(tables.RAW_REPORTS, wanted), _REPORT_PLACE)
+
+    def merge_reports() -> None:
+        if successors is None:
+            tx.delete(tables.RAW_REPORTS, withdrawn, _REPORT_ID)
+        else:
+            tx.replace(tables.RAW_REPORTS, successors, withdrawn, _REPORT_ID)
+
+    children = (tables.REPORT_STATUSES, tables.COMPANY_STATEMENTS, tables.REJECTED_ITEMS)
+    side_by_side(
+        tx.spark,
+        merge_reports,
+        lambda: ledger.withdraw_lines(tx, withdrawn),
+        *(partial(tx.delete, table, withdrawn, _REPORT_ID) for table in children),
+    )
+
+
+def _store_reports(tx: Transaction, reports: DataFrame, replaced_periods: DataFrame) -> None:
+    if replaced_periods.isEmpty():
+        tx.append(tables.RAW_REPORTS, reports)
+    else:
+        withdraw_reports(tx, replaced_periods, reports)
+
+
+def store_winners(
+    tx: Transaction, arrivals: Arrivals, choose: Callable[[DataFrame, DataFrame], DataFrame] = forced_winners
+) -> Arrivals:
+    """Store as pending reports what ``choose`` picks, given the screened deliveries and the stored reports.
+
+    A winner whose ``action`` is replaced displaces the stored report and its lines.
+    """
+    winners = with_report_ids(tx, choose(arrivals.screened, arrivals.stored_reports))
+    winners = materialize(winners, "winning-deliveries")
+    _store_reports(tx, as_pending_reports(winners, arrivals.deliveries), winners.where("action = 'replaced'"))
+    return arrivals._replace(winners=winners)
+
+
+def first_winners(screened: DataFrame, reports: DataFrame) -> DataFrame:
+    """For ``store_winners``: the first usable delivery of each company and period that is not stored yet."""
+    return first_wins(screened, reports).where("outcome = 'stored'").withColumn("action", F.lit("added"))
+
+
+def restating_winners(screened: DataFrame, reports: DataFrame) -> DataFrame:
+    """For ``store_winners``: only the forced deliveries that replace a stored report."""
+    return forced_winners(screened, reports).where("action = 'replaced'")
 
 
 def append_deliveries(tx: Transaction, deliveries: DataFrame) -> DataFrame:
     """Store the first usable delivery of each new company and period as a pending report; returns every outcome."""
-    outcomes = first_wins(screen_deliveries(tx, deliveries), tx.read(tables.RAW_REPORTS))
-    winners = materialize(with_report_ids(tx, outcomes.where("outcome = 'stored'")), "winning-deliveries")
-    tx.append(tables.RAW_REPORTS, as_pending_reports(winners, deliveries))
-    return outcomes
+    arrivals = store_winners(tx, receive(tx, deliveries), first_winners)
+    return first_wins(arrivals.screened, arrivals.stored_reports)
 
 
 def merge_deliveries(tx: Transaction, deliveries: DataFrame) -> DataFrame:
     """As ``append_deliveries``, but a forced delivery replaces the stored report and its lines; returns the winners."""
-    winners = forced_winners(screen_deliveries(tx, deliveries), tx.read(tables.RAW_REPORTS))
-    winners = materialize(with_report_ids(tx, winners), "winning-deliveries")
-    withdraw_reports(tx, winners.where("action = 'replaced'"))
-    tx.append(tables.RAW_REPORTS, as_pending_reports(winners, deliveries))
-    return winners
-
-
-def _ask_source(warehouse: Warehouse, due: DataFrame, source: ReportSource) -> DataFrame:
-    """Each due company's ``payload`` or ``error``. Answers are kept as they come, so a stopped fetch can go on."""
-    table = tables.FETCHED_ANSWERS
-    unanswered = due.join(warehouse.read(table).where("error IS NULL"), "company_id", "left_anti")
-    for wave in source.ask(unanswered.selectExpr("company_id", "company_id AS asked").distinct(), "asked"):
-        with warehouse.transaction() as tx:
-            tx.append(table, wave)
-    best = ranked(warehouse.read(table), "attempt", table.key, [F.asc_nulls_first("error")], limit=1)
-    return best.selectExpr("company_id", "body AS payload", "error")
+    return store_winners(tx, receive(tx, deliveries)).winners
 
 
 def fetch_reports(warehouse: Warehouse, requests: DataFrame, source: ReportSource, run_time: datetime) -> DataFrame:
     """Fetch the requested periods that are missing or ``forced``, and store them as pending reports.
 
-    The source is asked by company id alone, so it is called once per company however many periods are due. Failures
+    The source is asked by company id alone, so it is called once per company however many periods are due. Answers
+    gather in a journal and are published once, at the end; a fetch that was stopped goes on from that journal. Failures
     go to ``failed_fetches``, which has the shape of ``requests`` and can be passed to a later run. Returns each request
     with its ``outcome``, ``payload`` and ``error``.
     """
-    requests = with_already_stored(requests.select(*PERIOD_KEY, "forced"), warehouse.read(tables.RAW_REPORTS))
+    scope = Scope.of(requests, [*PERIOD_KEY, "forced"])
+    requests = with_already_stored(scope.keys, warehouse.lookup(tables.RAW_REPORTS, scope, PERIOD_KEY))
     is_due = F.col("forced") | ~F.col("already_stored")
-    due = requests.where(is_due)
-    answered = materialize(due.join(_ask_source(warehouse, due, source).hint("merge"), "company_id"), "fetched-reports")
+    due, journal = requests.where(is_due), Journal(warehouse, "fetched_reports")
+    answers = source.ask(due.selectExpr("company_id", "company_id AS asked").distinct(), "asked", journal)
+    answers = answers.withColumnRenamed("body", "payload").hint("merge")
+    answered = materialize(due.join(answers, "company_id"), "fetched-reports")
 
     fetched = answered.where("error IS NULL")
+    failed = answered.where("error IS NOT NULL").withColumn("failed_at", F.lit(run_time))
     with warehouse.transaction() as tx:
         reports = with_report_ids(tx, fetched).withColumns(
             {"ingested_at": F.lit(run_time), "status": F.lit("pending"), "delivery_id": F.lit(None)}
         )
-        register_companies(tx, fetched, run_time)
-        withdraw_reports(tx, fetched.where("already_stored"))
-        tx.append(tables.RAW_REPORTS, reports)
-        failed = answered.where("error IS NOT NULL").withColumn("failed_at", F.lit(run_time))
-        tx.replace(tables.FAILED_FETCHES, failed, scope=answered.select(*PERIOD_KEY))
-        tx.delete(tables.FETCHED_ANSWERS, answered.select("company_id"))
+        side_by_side(
+            tx.spark,
+            lambda: register_companies(tx, fetched, run_time, scope),
+            lambda: _store_reports(tx, reports, fetched.where("already_stored")),
+            lambda: tx.replace(tables.FAILED_FETCHES, failed, Scope(answered.select(*PERIOD_KEY))),
+        )
+        journal.close(tx)
 
     outcome = "if(already_stored AND NOT forced, 'skipped', if(error IS NULL, 'fetched', 'failed'))"
     everything = answered.unionByName(requests.where(~is_due), allowMissingColumns=True)
     return everything.selectExpr(*PERIOD_KEY, "forced", f"{outcome} AS outcome", "payload", "error")
 
 
-def without_lines(tx: Transaction, reports: DataFrame) -> DataFrame:
-    """Those of ``reports`` that have no ledger line, whatever their status says, with their payloads."""
-    loaded = tx.read(tables.LEDGER_LINES).selectExpr("source_report_id AS report_id").distinct()
-    return with_payloads(tx, reports.join(loaded, "report_id", "left_anti"))
+def without_lines(tx: Transaction, reports: DataFrame, scope: Scope | None = None) -> DataFrame:
+    """Those of ``reports`` that have no ledger line, whatever their status says. A ``scope`` names their companies."""
+    return reports.join(ledger.loaded_reports(tx, scope), "report_id", "left_anti")
 
 
-def load_reports(tx: Transaction, reports: DataFrame, run_date: date) -> DataFrame:
-    """Turn ``reports``, which have no lines yet, into ledger lines, and record their new status.
+def _items_to_load(tx: Transaction, reports: DataFrame, run_date: date, arrivals: Arrivals | None) -> DataFrame:
+    def parse(wanted: Scope) -> DataFrame:
+        items = payloads.check_items(tx.lookup(tables.RAW_REPORTS, wanted, _REPORT_ID), run_date)
+        return materialize(items, "report-items")
 
-    A report is loaded wholly and marked processed, or not at all and marked error, with its problems quarantined.
-    Lines and statuses are published together, so no stop can leave one without the other. Returns each report's
-    ``status``, ``lines_added`` and ``amount_added``.
+    if arrivals is None:
+        return parse(Scope.of(reports, _REPORT_PLACE))
+    unpacked = arrivals.winners.where("copy_id IS NOT NULL")
+    items = items_of_winners(arrivals.unpacked, unpacked)
+    others = Scope.of(reports.join(unpacked, "report_id", "left_anti"), _REPORT_PLACE)
+    return items.unionByName(parse(others)) if others.size else items
+
+
+def load_reports(tx: Transaction, reports: DataFrame, run_date: date, arrivals: Arrivals | None = None) -> DataFrame:
+    """Turn stored ``reports``, which have no lines yet, into ledger lines, and record their new status.
+
+    ``arrivals`` saves parsing its winners again; they must all be among ``reports``. A report is loaded wholly and
+    marked processed, or not at all and marked error, with its problems quarantined. Lines and statuses are published
+    together, so no stop can leave one without the other. Returns each report's ``status``, ``lines_added`` and
+    ``amount_added``.
     """
-    items = materialize(payloads.check_items(reports, run_date), "report-items")
-    outcomes = payloads.load_outcomes(items)
-    lines = payloads.new_ledger_lines(items, outcomes, tx.highest(tables.LEDGER_LINES, "line_id"))
-    tx.append(tables.LEDGER_LINES, lines)
-    tx.upsert(tables.REPORT_STATUSES, outcomes)
-    tx.upsert(tables.REJECTED_ITEMS, payloads.item_problems(items), on=["report_id"])
-    return outcomes
+    items = _items_to_load(tx, reports, run_date, arrivals)
+    outcomes = materialize(payloads.load_outcomes(items), "load-outcomes")
+    read = Scope(outcomes.select("report_id", "company_id"))
+    if read.size:
+        lines = payloads.new_ledger_lines(items, outcomes, tx.highest(tables.LEDGER_LINES, "line_id"))
+        side_by_side(
+            tx.spark,
+            lambda: ledger.post_lines(tx, lines),
+            lambda: tx.replace(tables.REPORT_STATUSES, outcomes, read),
+            lambda: tx.replace(tables.COMPANY_STATEMENTS, payloads.heads(items), read),
+            lambda: tx.replace(tables.REJECTED_ITEMS, payloads.item_problems(items), read),
+        )
+    return outcomes.drop("company_id")
 
 
-def drain_pending(tx: Transaction, run_date: date, reports: DataFrame | None = None) -> DataFrame:
-    """Load the pending reports, of all stored ones or of ``reports``. One that already has lines is left alone."""
-    reports = read_reports(tx) if reports is None else reports
-    return load_reports(tx, without_lines(tx, reports.where("status = 'pending'")), run_date)
+def drain_pending(tx: Transaction, run_date: date) -> DataFrame:
+    """Load all pending reports. One that already has lines is left alone."""
+    return load_reports(tx, without_lines(tx, read_reports(tx).where("status = 'pending'")), run_date)
 
 
 def quarantine_problems(tx: Transaction, run_date: date) -> None:
@@ -185,13 +283,13 @@ def quarantine_problems(tx: Transaction, run_date: date) -> None:
 def preview_restatements(tx: Transaction, deliveries: DataFrame, run_date: date) -> None:
     """List in ``restated_postings`` what merging the forced ``deliveries`` would change. No report or line changes."""
     reports = tx.read(tables.RAW_REPORTS)
-    winners = forced_winners(screen(deliveries.where("force_refresh")), reports).where("action = 'replaced'")
+    unpacked = materialize(unpack(deliveries.where("force_refresh"), run_date), "unpacked-deliveries")
+    winners = restating_winners(screen_unpacked(unpacked), reports)
     winners = materialize(winners.withColumn("report_id", F.col("delivery_id")), "winning-deliveries")
-    items = materialize(payloads.check_items(as_pending_reports(winners, deliveries), run_date), "report-items")
     displaced = reports.select("report_id", *PERIOD_KEY).join(winners.drop("report_id"), PERIOD_KEY)
     displaced = materialize(displaced.select("report_id", "company_id", "delivery_id"), "displaced-reports")
-    differences = restatement_differences(displaced, tx.read(tables.LEDGER_LINES), items, load_catalog(tx))
-    tx.replace(tables.RESTATED_POSTINGS, differences)
+    items, lines = items_of_winners(unpacked, winners), tx.read(tables.LEDGER_LINES)
+    tx.replace(tables.RESTATED_POSTINGS, restatement_differences(displaced, lines, items, load_catalog(tx)))
 
 
 def inspect_landing_folder(warehouse: Warehouse, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Single upkeep jobs on a warehouse that already holds results. Each publishes once and reports what it did."""
+"""Single upkeep jobs on a warehouse that already holds results. Each publishes once."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,36 @@ from ledgerloom import tables
 from ledgerloom.operators import month_views
 from ledgerloom.operators.contributors import contributor_changes
 from ledgerloom.operators.kpis import kpi_changes
-from ledgerloom.plans import results
+from ledgerloom.plans import ledger, results
 from ledgerloom.plans.analysis import Analysis
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import KPI_KEY
 
 
+def import_seeds(warehouse: Warehouse) -> None:
+    """Copy the seeded tables into their partitions and take stock of the ledger, unless that has been done.
+
+    It is the one full pass over the ledger after which a job about some companies reads only their buckets.
+    """
+    with warehouse.transaction() as tx:
+        seeded = [table for table in tables.all_tables() if table.partitions and tx.is_seeded(table)]
+        copies = (partial(tx.replace, table, tx.read(table)) for table in seeded)
+        side_by_side(tx.spark, lambda: ledger.take_stock(tx), *copies)
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Write each table that appends have left with several folders in a partition again, with one."""
+
+    def is_scattered(table: tables.Table) -> bool:
+        partitions = [folder.partition("/")[2] for folder in warehouse.folders(table) or []]
+        return len(set(partitions)) < len(partitions)
+
+    with warehouse.transaction() as tx:
+        scattered = filter(is_scattered, tables.all_tables())
+        side_by_side(tx.spark, *(partial(tx.replace, table, tx.read(table)) for table in scattered))
+
+
 def refresh_kpis(warehouse: Warehouse, analysis: Analysis) -> DataFrame:
     """Merge recomputed KPIs into the stored ones. Returns every stored KPI with its old value and its ``action``."""
     before = warehouse.read(tables.MONTHLY_KPIS)

@@ -19,7 +19,8 @@ from ledgerloom.operators.ranking import most_severe_first, ranked
 from ledgerloom.operators.replies import DETECTION, EXECUTIVE, HIGHLIGHT, read_highlights
 from ledgerloom.operators.scope import Scope
 from ledgerloom.plans.analysis import Analysis
-from ledgerloom.session import materialize
+from ledgerloom.plans.ledger import note_due_reports
+from ledgerloom.session import materialize, side_by_side
 from ledgerloom.sources.exports import export_markdown, report_path
 from ledgerloom.sources.models import TextModel
 from ledgerloom.sources.warehouse import Transaction
@@ -53,9 +54,13 @@ def _explain(
 
     texts = explanations.texts_by_language(explained, "prompt_digest")
     texts = texts.withColumns({"highlight_id": F.lit(None), "created_at": F.lit(run_time)})
-    tx.append(tables.ANOMALY_HIGHLIGHTS, _with_highlight_ids(tx, texts))
     failed = explained.where("error IS NOT NULL").withColumn("failed_at", F.lit(run_time))
-    tx.replace(tables.FAILED_HIGHLIGHTS, failed, scope=explained.select(*KPI_KEY))
+    side_by_side(
+        tx.spark,
+        lambda: tx.append(tables.ANOMALY_HIGHLIGHTS, _with_highlight_ids(tx, texts)),
+        lambda: tx.replace(tables.FAILED_HIGHLIGHTS, failed, Scope(explained.select(*KPI_KEY))),
+        lambda: note_due_reports(tx, texts),
+    )
 
     outcome = """CASE
         WHEN error IS NOT NULL THEN 'failed'
@@ -78,7 +83,7 @@ def generate_highlights(
     A failure goes to ``failed_highlights`` and is never stored as an explanation, so the next run tries again. Returns
     each queued anomaly's ``queue_rank``, its ``outcome`` (stored, empty or failed) and its texts.
     """
-    waiting = explanations.unexplained(analysis.anomalies, tx.read(tables.ANOMALY_HIGHLIGHTS))
+    waiting = explanations.unexplained(analysis.anomalies, tx.read(tables.ANOMALY_HIGHLIGHTS, analysis.scope))
     order = [most_severe_first(), "month", "metric_name"]
     queue = materialize(ranked(waiting, "queue_rank", COMPANY_KEY, order, batch_size), "highlight-queue")
     return _explain(tx, analysis, queue, model, run_time, "queue_rank")
@@ -92,10 +97,11 @@ def refresh_outdated_highlights(
     Returns each such KPI with both values, the number of texts ``dropped``, and an ``outcome`` and texts as from
     ``generate_highlights``. The outcome is withdrawn, and no model is asked, if the KPI is no anomaly any more.
     """
-    stored = analysis.in_scope(tx.read(tables.ANOMALY_HIGHLIGHTS))
+    stored = tx.lookup(tables.ANOMALY_HIGHLIGHTS, analysis.scope)
     outdated = explanations.outdated(stored, analysis.tagged, tx.read(tables.RAW_REPORTS))
     outdated = materialize(outdated, "outdated-highlights")
-    tx.delete(tables.ANOMALY_HIGHLIGHTS, outdated.select(*KPI_KEY))
+    tx.delete(tables.ANOMALY_HIGHLIGHTS, Scope(outdated.select(*KPI_KEY)))
+    note_due_reports(tx, outdated)
 
     analysis = analysis.within(Scope.of(outdated, COMPANY_KEY))
     queue = materialize(analysis.anomalies.join(outdated, KPI_KEY, "left_semi"), "highlight-queue")
@@ -117,6 +123,7 @@ def merge_highlight_replies(tx: Transaction, replies: DataFrame) -> DataFrame:
     merged = materialize(explanations.merge_replies(read_highlights(replies), register, stored), "merged-highlights")
     changed = merged.where("action != 'kept'").withColumn("prompt_digest", F.lit(None))
     tx.upsert(tables.ANOMALY_HIGHLIGHTS, _with_highlight_ids(tx, changed))
+    note_due_reports(tx, changed)
     return merged.drop("highlight_id")
 
 
@@ -150,7 +157,6 @@ def write_reports(digest: DataFrame, companies: DataFrame, model: TextModel | No
 def _in_editions(reports: DataFrame, stored: DataFrame) -> DataFrame:
     """Give ``reports`` their company's ``edition``. One that starts a new edition brings its other reports along."""
     key = tables.REPORT_FILES.key
-    stored = Scope(reports.select(*COMPANY_KEY)).keep(stored)
     compared = stored.join(reports.select(*key, F.col("file_name").alias("new_name")), key, "left")
     editions = compared.groupBy("company_id").agg(
         F.expr("max(edition) + int(bool_or(new_name != file_name) IS TRUE) AS current_edition")
@@ -161,35 +167,54 @@ def _in_editions(reports: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def publish_reports(
-    tx: Transaction, written: DataFrame, run_date: date | None = None, company_ids: list[str] | None = None
+    tx: Transaction,
+    written: DataFrame,
+    run_date: date | None = None,
+    company_ids: list[str] | None = None,
+    folder: str | None = None,
+    scope: Scope | None = None,
 ) -> DataFrame:
     """Render reports as Markdown into ``report_files``, and export those of ``company_ids``, or all, as named files.
 
-    The files go to a folder for each company and ``edition`` under the warehouse's ``reports``, which holds one file
-    per month and language. No file is ever removed, so a report that returns under another name, as after a renaming,
-    starts its company's next edition. Files that cannot be written go to ``failed_exports``. Returns the new reports.
+    The files go under ``folder``, by default the warehouse's ``reports``, with a subfolder for each company and
+    ``edition`` that holds one file per month and language. No file is ever removed, so a report that returns under
+    another name, as after a renaming, starts its company's next edition. Files that cannot be written go to
+    ``failed_exports``. A ``scope`` names the companies of ``written``. Returns the new reports.
     """
     table = tables.REPORT_FILES
-    named = with_company(reports.with_markdown(written), tx.read(tables.COMPANIES))
+    named = with_company(reports.with_markdown(written), tx.read(tables.COMPANIES, scope))
     named = named.withColumns({"file_name": reports.report_file_name(run_date), "edition": F.lit(1)}).to(table.schema)
     if tx.has(table):
         named = materialize(named, "report-files")
-        tx.upsert(table, _in_editions(named, tx.read(table)))
+        tx.upsert(table, _in_editions(named, tx.lookup(table, Scope(named.select(*COMPANY_KEY)))))
     else:
         tx.append(table, named)
         named = tx.written(table)
     chosen = tx.written(table).where(F.lit(True) if company_ids is None else F.col("company_id").isin(company_ids))
-
-    def export() -> None:
-        failures = export_markdown(chosen, tx.warehouse.path(REPORT_FOLDER))
-        tx.replace(tables.FAILED_EXPORTS, failures, scope=chosen.select(report_path()))
-
-    tx.start(export)
+    failures = export_markdown(chosen, folder or tx.warehouse.path(REPORT_FOLDER))
+    if tx.has(tables.FAILED_EXPORTS) or not failures.isEmpty():
+        tx.replace(tables.FAILED_EXPORTS, failures, Scope(chosen.select(report_path())))
     return named
 
 
-def publish_latest_reports(tx: Transaction, analysis: Analysis, model: TextModel | None, run_date: date) -> DataFrame:
+def publish_latest_reports(
+    tx: Transaction, analysis: Analysis, model: TextModel | None, run_date: date, folder: str | None = None
+) -> DataFrame:
     """Publish each registered company's report for its latest month with KPIs, if that month has anomalies."""
-    analysis, companies = analysis.with_pinned_kpis(), tx.read(tables.COMPANIES)
+    analysis, companies = analysis.with_pinned_kpis(), tx.read(tables.COMPANIES, analysis.scope)
     latest = Scope.of(latest_months(analysis.kpis).join(companies, "company_id"), MONTH_KEY)
-    return publish_reports(tx, write_reports(analysis.within(latest).digest, companies, model), run_date)
+    written = write_reports(analysis.within(latest).digest, companies, model)
+    return publish_reports(tx, written, run_date, folder=folder, scope=latest)
+
+
+def publish_due_reports(
+    tx: Transaction, analysis: Analysis, model: TextModel | None, run_date: date, folder: str | None = None
+) -> None:
+    """``publish_latest_reports`` for only those companies of ``analysis`` that are in ``due_reports``."""
+    due = Scope.of(tx.lookup(tables.DUE_REPORTS, analysis.scope, COMPANY_KEY), COMPANY_KEY)
+    if due.size:
+        side_by_side(
+            tx.spark,
+            lambda: publish_latest_reports(tx, analysis.within(due), model, run_date, folder),
+            lambda: tx.delete(tables.DUE_REPORTS, due),
+        )

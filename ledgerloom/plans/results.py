@@ -7,6 +7,7 @@ was ever put up for review, with its id and its verdict.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
@@ -14,19 +15,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom import tables
 from ledgerloom.catalog import TOTALS, Catalog
-from ledgerloom.functions.money import total
-from ledgerloom.operators import contributors, triage
+from ledgerloom.operators import contributors, history, merges, triage
 from ledgerloom.operators.detection import detect_anomalies
 from ledgerloom.operators.identifiers import fill_ids
-from ledgerloom.operators.kpis import describe_kpis, tag_lines_and_accounts, total_kpis
+from ledgerloom.operators.kpis import describe_kpis, tag_lines, tag_lines_and_accounts, total_kpis
 from ledgerloom.operators.scope import Scope
+from ledgerloom.plans import ledger
 from ledgerloom.plans.analysis import Analysis
-from ledgerloom.session import materialize
-from ledgerloom.sources.warehouse import Transaction, Warehouse
-from ledgerloom.tables import COMPANY_KEY, KPI_KEY, Table
-
-_REGISTER_PLACE = ["month", "anomaly_id"]
-"""The id alone identifies a registered anomaly. Its month spares an upsert the search through other partitions."""
+from ledgerloom.session import materialize, side_by_side
+from ledgerloom.sources.warehouse import Store, Transaction
+from ledgerloom.tables import COMPANY_KEY, KPI_KEY, MONTH_KEY, Table
 
 
 def upsert_kpis(tx: Transaction, kpis: DataFrame, catalog: Catalog) -> None:
@@ -45,82 +43,170 @@ def register_anomalies(tx: Transaction, detected: DataFrame, run_time: datetime,
     If all detections are of the companies in a ``scope``, only their part of the register is looked at.
     """
     table = tables.ANOMALY_REGISTER
-    register = scope.prune(tx.read(table), COMPANY_KEY) if scope else tx.read(table)
-    changed = triage.merge_detections(detected, register, run_time, how="left").where("differs")
-    changed = changed.withColumnRenamed("stored_id", "anomaly_id")
-    tx.upsert(table, fill_ids(changed, "anomaly_id", KPI_KEY, tx.highest(table, "anomaly_id")), on=_REGISTER_PLACE)
-
-
-def _write_differences(tx: Transaction, table: Table, stored: DataFrame, rows: DataFrame) -> None:
-    """Turn ``stored``, a part of ``table``, into ``rows``. Partitions in which nothing differs are not written."""
-    rows, stored = rows.to(table.schema), stored.select(*table.columns)
-    if tx.has(table):
-        rows = materialize(rows, table.name)
-        tx.replace(table, rows.subtract(stored), scope=stored.subtract(rows).select(*table.key))
+    changed = triage.merge_detections(detected, tx.lookup(table, scope, COMPANY_KEY), run_time, how="left")
+    changed = changed.where("differs").withColumnRenamed("stored_id", "anomaly_id")
+    tx.upsert(table, fill_ids(changed, "anomaly_id", KPI_KEY, tx.highest(table, "anomaly_id")))
+
+
+def _current_sums(tx: Transaction, analysis: Analysis, changed: Scope | None, renew_totals: bool) -> DataFrame:
+    """All sums of the companies in scope. With ``changed`` months, those of the others are taken as they are stored."""
+    catalog, with_totals = analysis.catalog, analysis.settings.with_totals
+    is_total = F.col("metric_name").isin(*TOTALS)
+    stored = tx.lookup(tables.MONTHLY_KPIS, analysis.companies)
+    if changed:
+        fresh = analysis.sums_of(changed)
+        overflowing = tx.lookup(tables.OVERFLOWING_KPIS, analysis.companies)
+        is_summed = F.when(is_total, with_totals).otherwise(F.col("metric_name").isin(catalog.names))
+        earlier = stored.unionByName(overflowing, allowMissingColumns=True).where(is_summed).select(*fresh.columns)
+        sums = materialize(merges.replaced(earlier, fresh, changed), "kpis")
     else:
-        tx.append(table, rows)
+        sums = materialize(analysis.sums, "kpis")
+    if renew_totals and not with_totals and not stored.where(is_total).isEmpty():
+        totals = total_kpis(sums.join(stored.where(is_total), COMPANY_KEY, "left_semi"), catalog.total_members())
+        sums = materialize(sums.unionByName(totals), "kpis")
+    return sums
+
+
+def _trace_causes(
+    tx: Transaction,
+    analysis: Analysis,
+    before: DataFrame,
+    detected: DataFrame,
+    changed: Scope | None = None,
+    from_scratch: bool = False,
+) -> None:
+    """Renew the contributors and evidence of anomalies that have come, gone, or lie in a ``changed`` month, or any."""
+    holding = detected.selectExpr(*KPI_KEY, "true AS holds")
+    retraced = before.selectExpr(*KPI_KEY, "true AS held").join(holding, KPI_KEY, "full")
+    if changed:
+        retraced = retraced.join(changed.keys.withColumn("is_changed", F.lit(True)), MONTH_KEY, "left")
+        retraced = retraced.where("is_changed OR held IS NULL OR holds IS NULL")
+    retraced = materialize(retraced.select(*KPI_KEY, "holds"), "retraced-anomalies")
+    due = Scope(retraced.where("holds").select(*KPI_KEY))
+    outdated = analysis.companies if from_scratch else Scope(retraced.select(*KPI_KEY))
+    side_by_side(
+        tx.spark,
+        lambda: tx.replace(tables.ANOMALY_CONTRIBUTORS, analysis.contributors_of(due), outdated),
+        lambda: tx.replace(tables.ANOMALY_EVIDENCE, analysis.evidence_of(due), outdated),
+    )
 
 
 def rebuild_results(
-    tx: Transaction, analysis: Analysis, run_time: datetime, with_contributors: bool = True, from_scratch: bool = False
+    tx: Transaction,
+    analysis: Analysis,
+    run_time: datetime,
+    with_contributors: bool = True,
+    from_scratch: bool = False,
+    changed: Scope | None = None,
 ) -> None:
-    """Bring the stored KPIs, anomalies and contributors of the companies in the scope of ``analysis`` in line with it.
+    """Bring the stored KPIs, anomalies, contributors and evidence of the companies of ``analysis`` in line with it.
 
-    A back-dated posting moves the baselines of the year after it, so whole histories are compared. Totals are renewed
-    for companies that have them stored. What the analysis does not speak for stays, unless it is ``from_scratch``: the
-    rows of metrics outside its catalogue, and the contributors of anomalies that it does not find. A sum that is too
-    large to be money goes to ``overflowing_kpis``.
+    If the caller knows which months have ``changed``, only those are summed, and causes are traced only in them and
+    for anomalies that are new. Detection always sees whole histories, since a back-dated posting moves the baselines
+    of the year after it. An anomaly that no longer holds loses its causes, but keeps its place in the register.
+
+    Totals are renewed for companies that have them stored. What the analysis does not speak for stays, unless it is
+    ``from_scratch``: the rows of metrics outside its catalogue, and the contributors of anomalies that were only ever
+    registered. A sum that is too large to be money goes to ``overflowing_kpis``.
     """
-    catalog = analysis.catalog
-    is_analysed = F.lit(from_scratch) | F.col("metric_name").isin(*catalog.names, *TOTALS)
+    companies = analysis.companies
+    is_analysed = F.lit(from_scratch) | F.col("metric_name").isin(*analysis.catalog.names, *TOTALS)
+    flagged_before = tx.lookup(tables.ANOMALIES, companies).where(is_analysed)
+    sums = _current_sums(tx, analysis, changed, renew_totals=not from_scratch)
+    kpis, overflowing = sums.where("value IS NOT NULL"), sums.where("value IS NULL")
+
+    def store_kpis() -> None:
+        tx.replace(tables.MONTHLY_KPIS, describe_kpis(kpis, analysis.catalog), companies, where=is_analysed)
+        if tx.has(tables.OVERFLOWING_KPIS) or not overflowing.isEmpty():
+            tx.replace(tables.OVERFLOWING_KPIS, overflowing, companies, where=is_analysed)
+
+    def store_anomalies() -> None:
+        detected = materialize(detect_anomalies(kpis, analysis.settings.thresholds), "anomalies")
+        steps = [
+            lambda: tx.replace(tables.ANOMALIES, detected, companies, where=is_analysed),
+            lambda: register_anomalies(tx, detected, run_time, companies),
+        ]
+        if with_contributors:
+            steps.append(lambda: _trace_causes(tx, analysis, flagged_before, detected, changed, from_scratch))
+        side_by_side(tx.spark, *steps)
+
+    side_by_side(tx.spark, store_kpis, store_anomalies)
+
+
+def _outdated_months(tx: Transaction, analysis: Analysis, recipe: str) -> Scope:
+    """The months in the scope of ``analysis`` whose lines changed, or that were last analysed by another recipe."""
+    changed = tx.lookup(tables.CHANGED_COMPANIES, analysis.companies)
+    analysed = tx.lookup(tables.ANALYSED_MONTHS, analysis.companies)
+    outdated = analysed.where(F.col("recipe") != recipe)
+    if analysis.settings.latest_only:
+        # A new report supersedes all earlier ones, also in the months in which it has no line.
+        outdated = outdated.unionByName(analysed.join(changed, COMPANY_KEY, "left_semi"))
+    return Scope.of(changed.unionByName(outdated.select(*MONTH_KEY)), MONTH_KEY)
+
+
+def _trace_skipped_causes(tx: Transaction, analysis: Analysis) -> None:
+    """Catch up on the companies that were last refreshed without contributors. Their KPIs are not written again."""
+    untraced = tx.lookup(tables.ANALYSED_MONTHS, analysis.companies).where("NOT is_traced")
+    if not untraced.isEmpty():
+        companies = Scope.of(untraced, COMPANY_KEY)
+        traced_once = tx.lookup(tables.ANOMALY_EVIDENCE, companies).where("evidence_rank = 1")
+        _trace_causes(tx, analysis, traced_once, tx.lookup(tables.ANOMALIES, companies))
+        tx.upsert(tables.ANALYSED_MONTHS, untraced.withColumn("is_traced", F.lit(True)))
 
-    def stored(table: Table) -> DataFrame:
-        return analysis.in_scope(tx.read(table), COMPANY_KEY).where(is_analysed)
 
-    sums = materialize(analysis.sums, "kpis")
-    if tx.has(tables.MONTHLY_KPIS) and not (analysis.settings.with_totals or from_scratch):
-        old_totals = stored(tables.MONTHLY_KPIS).where(F.col("metric_name").isin(*TOTALS))
-        totals = total_kpis(sums.join(old_totals, COMPANY_KEY, "left_semi"), catalog.total_members())
-        sums = materialize(sums.unionByName(totals), "kpis")
-    kpis = sums.where("value IS NOT NULL")
-    _write_differences(tx, tables.MONTHLY_KPIS, stored(tables.MONTHLY_KPIS), describe_kpis(kpis, catalog))
-    overflowing = sums.where("value IS NULL")
-    if tx.has(tables.OVERFLOWING_KPIS) or not overflowing.isEmpty():
-        _write_differences(tx, tables.OVERFLOWING_KPIS, stored(tables.OVERFLOWING_KPIS), overflowing)
-
-    detected = materialize(detect_anomalies(kpis, analysis.settings.thresholds), "anomalies")
-    _write_differences(tx, tables.ANOMALIES, stored(tables.ANOMALIES), detected)
+def refresh_results(tx: Transaction, analysis: Analysis, run_time: datetime, with_contributors: bool = True) -> None:
+    """``rebuild_results`` for only what loads and withdrawals have noted in ``changed_companies``, which is cleared.
+
+    Another catalogue or other settings than last time count as a change of every month. The reports of refreshed
+    companies become due. If nothing has changed, no ledger line is read and nothing is written.
+    """
+    ledger.take_stock(tx)
+    recipe = sha256(repr((analysis.settings, analysis.catalog)).encode()).hexdigest()
+    months = _outdated_months(tx, analysis, recipe)
+
+    def note_analysed() -> None:
+        lines = months.prune(tx.read(tables.LEDGER_LINES, months))
+        totals = lines.groupBy(*MONTH_KEY).agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount_total"))
+        manner = {"recipe": F.lit(recipe), "is_traced": F.lit(with_contributors)}
+        tx.replace(tables.ANALYSED_MONTHS, months.settle(totals).withColumns(manner), months)
+
     if with_contributors:
-        anomalous, before = Scope(detected.select(*KPI_KEY)), stored(tables.ANOMALY_CONTRIBUTORS)
-        before = before if from_scratch else anomalous.keep(before)
-        _write_differences(tx, tables.ANOMALY_CONTRIBUTORS, before, analysis.contributors_of(anomalous))
-    register_anomalies(tx, detected, run_time, analysis.scope)
+        _trace_skipped_causes(tx, analysis)
+    if months.size:
+        companies = Scope.of(months.keys, COMPANY_KEY)
+        side_by_side(
+            tx.spark,
+            lambda: rebuild_results(tx, analysis.within(companies), run_time, with_contributors, changed=months),
+            note_analysed,
+            lambda: tx.delete(tables.CHANGED_COMPANIES, companies),
+            lambda: tx.append(tables.DUE_REPORTS, companies.keys),
+        )
 
 
-def refresh_results(tx: Transaction, analysis: Analysis, run_time: datetime, with_contributors: bool = True) -> None:
-    """``rebuild_results`` for only those companies whose ledger, catalogue or settings changed since the last refresh.
+def stored_results(store: Store, companies: Scope | None) -> history.Results:
+    """The KPIs, anomalies and contributors of some companies as they stand now. Later writes do not change them."""
+    results = (tables.MONTHLY_KPIS, tables.ANOMALIES, tables.ANOMALY_CONTRIBUTORS)
+    return history.Results(*(store.lookup(table, companies) for table in results))
+
 
-    ``analysed_ledgers`` keeps a checksum of each. To force a company's rebuild, delete its row there.
+def rebuild_history(tx: Transaction, analysis: Analysis, run_time: datetime) -> None:
+    """Replay every load of the companies of ``analysis`` into ``kpi_history``. Other companies' versions stay.
+
+    The history is that of the ledger as it stands, so a withdrawn report leaves no trace in it. A line whose source
+    report is unknown counts from ``run_time``.
     """
-    table, scope = tables.ANALYSED_LEDGERS, analysis.scope
-    recipe = sha256(repr((analysis.settings, analysis.catalog, with_contributors)).encode()).hexdigest()
-    lines = tx.read(tables.LEDGER_LINES)
-    ledgers = (scope.prune(lines) if scope else lines).groupBy("company_id").agg(
-        F.count("*").alias("line_count"),
-        total("amount").alias("amount_total"),
-        F.bit_xor(F.xxhash64("line_id", "source_report_id")).alias("checksum"),
-        F.lit(recipe).alias("recipe"),
-    )
-    ledgers = scope.settle(ledgers) if scope else ledgers
-    if not tx.has(table):
-        tx.append(table, ledgers)
-        rebuild_results(tx, analysis, run_time, with_contributors)
-        return
-    ledgers, known = materialize(ledgers, "ledgers"), analysis.in_scope(tx.read(table))
-    changed = Scope.of(ledgers.subtract(known).union(known.subtract(ledgers)), COMPANY_KEY)
-    if changed.size:
-        tx.replace(table, changed.keep(ledgers), scope=changed.keys)
-        rebuild_results(tx, analysis.within(changed), run_time, with_contributors)
+    if analysis.settings.with_totals or analysis.settings.latest_only:
+        raise ValueError("The history supports neither with_totals nor latest_only")
+    companies = analysis.companies
+    lines = companies.prune(analysis.lines_around(companies)) if companies else analysis.lines
+    amounts = history.amounts_by_load(tag_lines(lines, analysis.catalog), tx.read(tables.RAW_REPORTS), run_time)
+    amounts = materialize(companies.settle(amounts) if companies else amounts, "amounts-by-load")
+    tx.replace(tables.KPI_HISTORY, history.kpi_versions(amounts, analysis.settings.thresholds), companies)
+
+
+def kpis_as_of(store: Store, moment: datetime, companies: Scope | None = None) -> DataFrame:
+    """From the stored history, each KPI's value and verdict as a reader would have seen them at ``moment``."""
+    return history.as_of(store.lookup(tables.KPI_HISTORY, companies), moment)
 
 
 def registered_label_totals(analysis: Analysis, anomalies: Scope) -> DataFrame:
@@ -149,7 +235,7 @@ def replace_contributors(tx: Transaction, analysis: Analysis) -> None:
     tx.upsert(tables.ANOMALY_CONTRIBUTORS, _registered_contributors(analysis, everything), on=KPI_KEY)
 
 
-def without_contributors(store: Warehouse | Transaction) -> DataFrame:
+def without_contributors(store: Store) -> DataFrame:
     """The registered anomalies that have no stored contributor."""
     return triage.lacking(store.read(tables.ANOMALY_REGISTER), store.read(tables.ANOMALY_CONTRIBUTORS))
 
@@ -162,10 +248,13 @@ def apply_status_updates(tx: Transaction, updates: DataFrame) -> None:
     """
     named = Scope(updates.select("anomaly_id"))
     register = named.prune(tx.read(tables.ANOMALY_REGISTER))
-    tx.upsert(tables.REJECTED_UPDATES, triage.unusable_updates(updates, register))
     decided = triage.newly_decided(register, updates, named.prune(tx.read(tables.LATEST_DECISIONS)))
-    tx.upsert(tables.LATEST_DECISIONS, decided)
-    tx.upsert(tables.ANOMALY_REGISTER, decided.where("status != old_status"), on=_REGISTER_PLACE)
+    side_by_side(
+        tx.spark,
+        lambda: tx.upsert(tables.REJECTED_UPDATES, triage.unusable_updates(updates, register)),
+        lambda: tx.upsert(tables.LATEST_DECISIONS, decided),
+        lambda: tx.upsert(tables.ANOMALY_REGISTER, decided.where("status != old_status")),
+    )
 
 
 def purge_stale_anomalies(tx: Transaction, analysis: Analysis) -> DataFrame:
@@ -174,10 +263,17 @@ def purge_stale_anomalies(tx: Transaction, analysis: Analysis) -> DataFrame:
     Nothing outside the scope of ``analysis`` is touched. Returns the scope's part of the register from before, with
     ``is_stale`` marking the deleted rows.
     """
-    register = analysis.in_scope(tx.read(tables.ANOMALY_REGISTER)).select("anomaly_id", *KPI_KEY, "status")
+    register = tx.lookup(tables.ANOMALY_REGISTER, analysis.scope).select("anomaly_id", *KPI_KEY, "status")
     judged = materialize(triage.with_staleness(register, analysis.anomalies), "judged-anomalies")
-    tx.delete(tables.ANOMALY_REGISTER, judged.where("is_stale").select(*_REGISTER_PLACE))
-    for table in (tables.ANOMALY_CONTRIBUTORS, tables.ANOMALY_HIGHLIGHTS, tables.FAILED_HIGHLIGHTS):
-        children = analysis.in_scope(tx.read(table)).select(*KPI_KEY)
+
+    def delete_orphans(table: Table) -> None:
+        children = tx.lookup(table, analysis.scope).select(*KPI_KEY)
         tx.delete(table, triage.lacking(children, judged.where("NOT is_stale")))
+
+    children = (tables.ANOMALY_CONTRIBUTORS, tables.ANOMALY_HIGHLIGHTS, tables.FAILED_HIGHLIGHTS)
+    side_by_side(
+        tx.spark,
+        lambda: tx.delete(tables.ANOMALY_REGISTER, Scope(judged.where("is_stale")), on=["anomaly_id"]),
+        *(partial(delete_orphans, table) for table in children),
+    )
     return judged

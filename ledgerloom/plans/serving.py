@@ -22,7 +22,7 @@ from ledgerloom.operators.scope import Scope
 from ledgerloom.plans import ingest, narration
 from ledgerloom.plans.analysis import Analysis, Settings, StoredAnalysis
 from ledgerloom.plans.results import rebuild_results
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, side_by_side
 from ledgerloom.sources.exports import write_json_lines
 from ledgerloom.sources.models import TextModel
 from ledgerloom.sources.warehouse import Transaction, Warehouse
@@ -49,11 +49,14 @@ def answer_requests(tx: Transaction, analysis: Analysis, requests: DataFrame, mo
     reported = executive_digest(details).join(wanted.where("NOT no_highlights"), MONTH_KEY, "left_semi")
     reports = materialize(narration.write_reports(reported, companies, model), "executive-reports")
     views = month_views.month_views(wanted, month_views.month_contents(analysis.overview, details), reports)
-    stored_views = tx.start(lambda: materialize(views, "month-views"))
-    narration.publish_reports(tx, reports)
-    write_json_lines(stored_views.result(), "view_json", tx.warehouse.new_path(VIEW_FOLDER))
 
-    return month_views.hand_out(month_views.resolve_requests(requests, companies), stored_views.result())
+    def store_views() -> DataFrame:
+        stored = materialize(views, "month-views")
+        write_json_lines(stored, "view_json", tx.warehouse.new_path(VIEW_FOLDER))
+        return stored
+
+    stored_views, _ = side_by_side(tx.spark, store_views, lambda: narration.publish_reports(tx, reports))
+    return month_views.hand_out(month_views.resolve_requests(requests, companies), stored_views)
 
 
 def review_lists(
@@ -93,7 +96,7 @@ def rebuild_missing_months(
     asked = asked.groupBy(*MONTH_KEY).agg(F.expr("bool_or(NOT skip_compute) AS is_due"))
     asked = materialize(asked, "requested-months")
     scope = Scope(asked.select(*MONTH_KEY))
-    missing = asked.where("is_due").join(scope.prune(warehouse.read(tables.MONTHLY_KPIS)), MONTH_KEY, "left_anti")
+    missing = asked.where("is_due").join(warehouse.lookup(tables.MONTHLY_KPIS, scope), MONTH_KEY, "left_anti")
     missing = materialize(missing.select(*MONTH_KEY), "missing-months")
     companies = Scope.of(missing, COMPANY_KEY)
     if companies.size:
@@ -102,7 +105,7 @@ def rebuild_missing_months(
 
     results = (tables.MONTHLY_KPIS, tables.ANOMALIES, tables.ANOMALY_CONTRIBUTORS)
     months = (
-        month_views.with_result_counts(scope.keys, *(scope.prune(warehouse.read(table)) for table in results))
+        month_views.with_result_counts(scope.keys, *(warehouse.lookup(table, scope) for table in results))
         .join(missing.withColumn("was_missing", F.lit(True)), MONTH_KEY, "left")
         .join(companies.keys.withColumn("rebuilt", F.lit(True)), COMPANY_KEY, "left")
         .fillna(False, ["was_missing", "rebuilt"])

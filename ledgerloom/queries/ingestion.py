@@ -42,6 +42,23 @@ def fetch_and_run(
     return runs.fetch_and_run(warehouse, fetch_requests(deliveries), RecordedSource(deliveries), run_time, model)
 
 
+def changed_company_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = AS_OF,
+    report_folder: str | None = None,
+) -> DataFrame:
+    """Store the ledger's results, carry the restated reports through to them, and list the KPIs that this changes.
+
+    The changed companies' latest reports are written to ``report_folder``, or else into the warehouse.
+    """
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    deliveries, model = warehouse.read(tables.REPORT_DELIVERIES), RecordedModel(warehouse.read(tables.MODEL_REPLIES))
+    runs.refresh(warehouse, run_time)
+    return runs.apply_restatements(warehouse, deliveries, run_time, model, report_folder=report_folder)
+
+
 def _companies_marked(tx: Transaction, flag: str) -> DataFrame:
     """All companies, with ``flag`` set on those that the transaction has just written."""
     written = tx.written(tables.COMPANIES).select("company_id", F.lit(True).alias(flag))
@@ -112,13 +129,11 @@ def pending_drain(
     action = "CASE WHEN lines_added IS NULL THEN 'skipped' WHEN status = 'error' THEN 'failed' ELSE 'loaded' END"
     return (
         ingest.read_reports(tx)
-        .join(outcomes.drop("status").alias("outcome"), "report_id", "left")
+        .join(outcomes.drop("status"), "report_id", "left")
         .join(line_counts(tx.read(tables.LEDGER_LINES)), "report_id", "left")
         .select(
             "report_id", "company_id", F.expr(action).alias("action"), "status",
-            F.zeroifnull("lines_added").alias("lines_added"),
-            F.expr("if(outcome.lines_added IS NULL, 0, amount_added) AS amount_added"),
-            F.zeroifnull("line_count").alias("line_count"),
+            *(F.zeroifnull(name).alias(name) for name in ("lines_added", "amount_added", "line_count")),
         )
     )
 

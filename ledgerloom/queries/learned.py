@@ -49,7 +49,7 @@ def triage_scoring(
         examples = materialize(examples, "triage-examples")
         model = triage.train(examples.where(F.col("month") < train_before))
         if model is not None:
-            tx.start(lambda: model.save(tx.warehouse.new_path("models/triage_scoring")))
+            model.save(tx.warehouse.new_path("models/triage_scoring"))
         scored = triage.score(examples.where(F.col("month") >= train_before), model)
         tx.upsert(tables.MODEL_QUALITY, triage.quality(scored))
     return scored.select("anomaly_id", "status", "confirm_score")

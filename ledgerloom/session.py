@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,7 +24,7 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A table has a folder or two per month. Listing that many needs no job.
+    # Listing a few hundred partition folders needs no job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # A run or a stream's batch generates several hundred classes; keep them compiled from one batch to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -65,3 +67,10 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     path = scratch_path(spark, label)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at the same time. A failure is raised once all have ended."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

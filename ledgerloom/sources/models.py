@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.identifiers import assign_ids
 from ledgerloom.operators.replies import SUBJECT_KEYS, latest_replies, usable_replies
 from ledgerloom.session import materialize
+from ledgerloom.sources.journal import Journal
 from ledgerloom.sources.services import Service
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.tables import MODEL_REPLIES
@@ -43,8 +44,9 @@ class RecordedModel:
 class HostedModel:
     """Answers from a live service, with every reply kept once in the warehouse's ``model_replies``.
 
-    Each wave of replies is published before the next is asked for. A prompt that already has a usable reply is not
-    sent again, so a repeated or restarted run pays only for what is new, has changed or failed.
+    Replies gather in a journal as they arrive and are published together at the end. A prompt that already has a
+    usable reply is not sent again, so a repeated run pays only for what is new, has changed or failed, and a restarted
+    one only for the chunks that were in progress.
     """
 
     service: Service
@@ -54,11 +56,15 @@ class HostedModel:
         key = [*SUBJECT_KEYS[kind], "prompt_digest"]
         prompts = materialize(prompts.withColumn("prompt_digest", F.sha2("prompt", 256)), "prompts")
         answered = usable_replies(self.warehouse.read(MODEL_REPLIES).join(prompts, key, "left_semi"), kind)
-        for wave in self.service.ask(prompts.join(answered, key, "left_anti").select(*key, "prompt"), "prompt"):
+        waiting = prompts.join(answered, key, "left_anti").select(*key, "prompt")
+        journal = Journal(self.warehouse, f"{kind}_replies")
+        replies = materialize(self.service.ask(waiting, "prompt", journal), "replies")
+        if not replies.isEmpty():
             with self.warehouse.transaction() as tx:
-                entries = assign_ids(wave, "reply_id", key, tx.highest(MODEL_REPLIES, "reply_id")).withColumns(
+                entries = assign_ids(replies, "reply_id", key, tx.highest(MODEL_REPLIES, "reply_id")).withColumns(
                     {"kind": F.lit(kind), "received_at": F.lit(datetime.now(timezone.utc))}
                 )
                 tx.append(MODEL_REPLIES, entries.to(MODEL_REPLIES.schema))
-        journal = self.warehouse.read(MODEL_REPLIES).where((F.col("kind") == kind) & F.isnotnull("prompt_digest"))
-        return prompts.join(latest_replies(journal, key), key)
+                journal.close(tx)
+        stored = self.warehouse.read(MODEL_REPLIES).where((F.col("kind") == kind) & F.isnotnull("prompt_digest"))
+        return prompts.join(latest_replies(stored, key), key)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,11 +10,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.payloads import outline
 from ledgerloom.operators.ranking import ranked
+from ledgerloom.sources.journal import Journal
 
 
 class ReportSource(Protocol):
-    def ask(self, rows: DataFrame, argument: str) -> Iterator[DataFrame]:
-        """All ``rows``, in waves, with a ``body`` or an ``error`` in place of the company id ``argument``."""
+    def ask(self, rows: DataFrame, argument: str, journal: Journal) -> DataFrame:
+        """Each of ``rows`` with a ``body`` or an ``error`` in place of the company id ``argument``.
+
+        A source whose answers are costly keeps them in ``journal``, which outlives a stop.
+        """
 
 
 @dataclass(frozen=True)
@@ -24,9 +27,9 @@ class RecordedSource:
 
     deliveries: DataFrame
 
-    def ask(self, rows: DataFrame, argument: str) -> Iterator[DataFrame]:
+    def ask(self, rows: DataFrame, argument: str, journal: Journal) -> DataFrame:
         newest_first = [F.desc("received_at"), F.desc("delivery_id")]
         latest = ranked(self.deliveries.where("channel = 'api'"), "recency", ["company_id"], newest_first, limit=1)
         usable = latest.withColumn("outline", outline("body")).where("outline.is_valid")
         answered = rows.join(usable.select(F.col("company_id").alias(argument), "body").hint("merge"), argument, "left")
-        yield answered.withColumn("error", F.when(F.isnull("body"), "The source has no usable report")).drop(argument)
+        return answered.withColumn("error", F.when(F.isnull("body"), "The source has no usable report")).drop(argument)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.session import materialize
+from ledgerloom.sources.journal import Journal
 
 
 @dataclass(frozen=True)
@@ -32,19 +33,24 @@ class Service:
         if min(self.concurrency, self.attempts, self.chunk_size) < 1:
             raise ValueError("concurrency, attempts and chunk_size must be at least 1")
 
-    def ask(self, rows: DataFrame, argument: str) -> Iterator[DataFrame]:
-        """Call the service with each row's ``argument``, and put in its place the ``body`` or the ``error``.
+    def ask(self, rows: DataFrame, argument: str, journal: Journal) -> DataFrame:
+        """Call the service with the ``argument`` of each row that ``journal`` has no answer to yet.
 
-        The answers come in waves of ``concurrency`` chunks, and the next wave starts only when it is asked for. A
-        caller that keeps each wave therefore loses at most one to a stop. Reading a wave again repeats no call.
+        The other columns identify a row. Chunks run in waves of ``concurrency``, and each is appended to the journal
+        as it ends, so a stop or a lost executor repeats only unfinished chunks. Returns all that the journal then
+        holds: each row once, with a ``body`` or an ``error`` in place of its argument. Reading it repeats no call.
         """
-        rows = materialize(rows, "questions")
-        waves = math.ceil(rows.count() / (self.concurrency * self.chunk_size))
-        if waves:
-            dealt = rows.withColumn("wave", F.pmod(F.xxhash64("*"), F.lit(waves))).repartition("wave")
-            dealt = materialize(dealt, "waves", partition_by="wave")
-            for wave in range(waves):
-                yield self._answer(dealt.where(F.col("wave") == wave).drop("wave"), argument)
+        key = rows.drop(argument).columns
+        schema = rows.selectExpr(*key, "string(NULL) AS body", "string(NULL) AS error").schema
+        waiting = materialize(rows.join(journal.read(schema), key, "left_anti"), "questions")
+        waves = math.ceil(waiting.count() / (self.concurrency * self.chunk_size))
+        dealt = waiting.withColumn("wave", F.pmod(F.xxhash64(*key), F.lit(max(waves, 1))))
+        if waves > 1:
+            # In this order, Parquet's statistics let each wave skip the questions of the others.
+            dealt = materialize(dealt.orderBy("wave"), "waves")
+        for wave in range(waves):
+            journal.append(self._answer(dealt.where(F.col("wave") == wave).drop("wave"), argument))
+        return journal.read(schema).dropDuplicates(key)
 
     def _answer(self, rows: DataFrame, argument: str) -> DataFrame:
         call, attempts, pause_seconds = self.call, self.attempts, self.pause_seconds
@@ -68,4 +74,4 @@ class Service:
 
         answer = F.pandas_udf(attempt_all, "body string, error string").asNondeterministic()
         answered = rows.repartition(self.concurrency).withColumn("answer", answer(argument))
-        return materialize(answered.select(*rows.drop(argument).columns, "answer.*"), "answers")
+        return answered.select(*rows.drop(argument).columns, "answer.*")

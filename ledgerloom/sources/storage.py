@@ -26,10 +26,10 @@ class Folder:
     def size(self) -> int:
         return self._files.getContentSummary(self._at("")).getLength()
 
-    def names(self, name: str) -> list[str]:
-        """What the subfolder ``name`` holds, if it exists."""
-        entries = self._files.listStatus(self._at(name)) if self.exists(name) else []
-        return [entry.getPath().getName() for entry in entries]
+    def find(self, *patterns: str) -> list[str]:
+        """The names of all that match one glob pattern for each level below this folder, in order."""
+        entries = self._files.globStatus(self._at("/".join(patterns))) or []
+        return sorted("/".join(entry.getPath().toString().split("/")[-len(patterns) :]) for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

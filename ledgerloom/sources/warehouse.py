@@ -1,8 +1,9 @@
-"""Plain Parquet tables that change by writing new folders and then publishing one pointer.
+"""Partitioned Parquet tables that change by writing new folders and then publishing one pointer.
 
-The pointer is a small file that names the folders of every table, so reading a table is a scan of those. An append
-adds folders. An upsert or a delete is an anti join over the partitions that hold one of its keys, written out in their
-place. Readers never see half of a change, and a job that dies leaves the tables as they were.
+Tables are partitioned by a hash bucket of the company, so a job about a few companies reads and writes only theirs. A
+change is a merge from ``operators.merges`` over the partitions that its keys fall into, written out in their place.
+The pointer names the folders of every table: readers never see half of a change, and a job that dies leaves the tables
+as they were.
 
 No file is ever overwritten or removed, so a DataFrame keeps showing the state it was read from. A table must have one
 writer at a time.
@@ -13,46 +14,95 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import merges
+from ledgerloom.operators.scope import Scope
 from ledgerloom.session import materialize, scratch_path
+from ledgerloom.sources.partitions import Partitions, buckets_for
 from ledgerloom.sources.storage import Folder
-from ledgerloom.tables import Table
+from ledgerloom.tables import LEDGER_LINES, Table
 
-PARALLEL_STEPS = 16
-
-_WRITTEN_FOLDER = r"/(write=\w+(/\w+=[^/]+)?)/[^/]+$"
 _publishing = threading.Lock()
 
 
-class Warehouse:
+class Store(ABC):
+    """Tables to read: a ``Warehouse`` as last published, or a ``Transaction`` with its own writes so far."""
+
+    def __init__(self, spark: SparkSession, warehouse: Warehouse):
+        self.spark, self.warehouse = spark, warehouse
+
+    @abstractmethod
+    def folders(self, table: Table) -> list[str] | None:
+        """The table's seed by its full address, and written folders by their names. ``None`` if there is no table."""
+
+    @abstractmethod
+    def mark(self, name: str, default: int | None = None) -> int | None:
+        """A number that is published with the tables, such as the last batch of a stream."""
+
+    def has(self, table: Table) -> bool:
+        return self.folders(table) is not None
+
+    def is_seeded(self, table: Table) -> bool:
+        """Whether some of the table's rows still lie in the seed, outside its partitions."""
+        return not all(map(_is_written, self.folders(table) or []))
+
+    def read(self, table: Table, scope: Scope | None = None) -> DataFrame:
+        """The whole table, or with a ``scope`` the partitions that its keys fall into."""
+        return self._scan(table, self.folders(table) or [], scope)
+
+    def lookup(self, table: Table, scope: Scope | None, on: list[str] | None = None) -> DataFrame:
+        """Exactly the rows that match a key of ``scope``, in all its columns or in ``on``. ``None`` matches all."""
+        return scope.keep(self.read(table, scope), on) if scope and self.folders(table) else self.read(table)
+
+    def _scan(self, table: Table, folders: list[str], scope: Scope | None = None) -> DataFrame:
+        scans = [self.spark.read.schema(table.schema).parquet(seed) for seed in folders if not _is_written(seed)]
+        if written := list(filter(_is_written, folders)):
+            root = self.warehouse.path(f"tables/{table.name}")
+            reader = self.spark.read.schema(table.schema).option("basePath", root)
+            wanted = Partitions.of(table, scope, self.warehouse.buckets)
+            scans.append(reader.parquet(*(f"{root}/{folder}" for folder in written)).where(wanted.condition))
+        if not scans:
+            return self.spark.range(1).select().to(table.schema).limit(0)
+        return reduce(DataFrame.union, (scan.selectExpr(*table.columns) for scan in scans))
+
+
+class Warehouse(Store):
     """The tables under ``root``, or without one in a scratch folder that is chosen when it is first needed.
 
     A table that has never been written starts out as ``<seed>/<name>.parquet`` if that exists, and empty otherwise.
-    The seed is only read. It counts as one partition, so it must stay in place until a row of it is replaced.
+    The seed is only read. It counts as one partition that every key falls into, so the first merge copies it.
+
+    The number of company ``buckets`` is fixed when the warehouse first publishes. By default it follows the size of
+    the seed's ledger; give it for a warehouse that starts small and will grow.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None, seed: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | None, seed: str | None = None, buckets: int | None = None):
+        super().__init__(spark, self)
         self._root = Folder(spark, root) if root else None
         self._seed = Folder(spark, seed) if seed else None
-        self._last_pointer = {"number": 0, "tables": {}, "batches": {}}
-        self._highest_ids: dict[Table, tuple[dict[str, int], set[str]]] = {}
+        self._last_pointer = {"number": 0, "buckets": buckets, "tables": {}, "marks": {}}
         if self._seed and not self._seed.exists():
             raise FileNotFoundError(f"No folder of tables at {seed}")
+        if buckets is not None and (buckets < 1 or buckets != self.buckets):
+            raise ValueError(f"Cannot use {buckets} buckets: the number must be positive and can never change")
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
         """The tables in ``data_dir``. Changes are kept in ``out_dir``, or else only as long as scratch data is."""
         return cls(spark, out_dir, seed=data_dir)
 
+    @cached_property
+    def buckets(self) -> int:
+        seeds = self._seeds(LEDGER_LINES)
+        return self._pointer()["buckets"] or buckets_for(sum(Folder(self.spark, seed).size() for seed in seeds))
+
     def path(self, name: str) -> str:
         """A location inside the warehouse, also for what belongs to it but is no table, such as exports and models."""
         return f"{self._writable_root().path}/{name}"
@@ -61,35 +111,34 @@ class Warehouse:
         """An unused folder under ``path(name)``."""
         return self.path(f"{name}/{uuid.uuid4().hex}")
 
-    def has(self, table: Table) -> bool:
-        return table.name in self._pointer()["tables"] or bool(self._folders(table))
-
-    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """The table as last published. With ``near``, partitions into which none of those rows fall are left out."""
-        return self._scan(table, _near(table, self._folders(table), near))
+    def folders(self, table: Table) -> list[str] | None:
+        published = self._pointer()["tables"]
+        return published[table.name] if table.name in published else self._seeds(table) or None
 
-    def last_batch(self, stream: str) -> int:
-        """The number of the last batch that ``stream`` has published, or -1."""
-        return self._pointer()["batches"].get(stream, -1)
+    def mark(self, name: str, default: int | None = None) -> int | None:
+        return self._pointer()["marks"].get(name, default)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect writes and publish them together when the block ends. An exception publishes none of them."""
         self._writable_root()
-        with ThreadPoolExecutor(PARALLEL_STEPS) as workers:
-            transaction = Transaction(self, workers)
-            yield transaction
-            transaction._publish()
+        transaction = Transaction(self)
+        yield transaction
+        if transaction.new_folders or transaction.new_marks:
+            self._publish(transaction.new_folders, transaction.new_marks)
 
     def write_folder(self, table: Table, rows: DataFrame, path: str) -> None:
-        """Write rows of ``table`` to a new folder. Within a partition they go by company, for readers to skip."""
-        if table.partitioning:
-            unit = table.partitioning.unit
-            dealt = rows.withColumn(unit, table.partitioning.value()).hint("rebalance", unit)
-            order = [unit, "company_id"] if "company_id" in table.columns else [unit]
-            dealt.sortWithinPartitions(*order).write.partitionBy(unit).parquet(path)
-        else:
-            rows.write.parquet(path)
+        """Write rows of ``table`` to a new folder. A large partition is split over tasks, and sorted by company."""
+        names = [column.name for column in table.partitions]
+        if names:
+            rows = rows.selectExpr("*", *(column.sql(self.buckets) for column in table.partitions))
+            order = [name for name in ("company_id", "month") if name in table.columns]
+            rows = rows.hint("rebalance", *names).sortWithinPartitions(*names, *order)
+        rows.write.parquet(path, partitionBy=names)
+
+    def _seeds(self, table: Table) -> list[str]:
+        name = f"{table.name}.parquet"
+        return [f"{self._seed.path}/{name}"] if self._seed and self._seed.exists(name) else []
 
     def _writable_root(self) -> Folder:
         self._root = self._root or Folder(self.spark, scratch_path(self.spark, "warehouse"))
@@ -100,154 +149,120 @@ class Warehouse:
         if not self._root:
             return self._last_pointer
         pointer = self._last_pointer
-        number = pointer["number"] or len(self._root.names("pointers"))
+        number = pointer["number"] or len(self._root.find("pointers", "*.json"))
         while self._root.exists(_pointer_name(number + 1)):
             number += 1
         if number != pointer["number"]:
             pointer = self._last_pointer = json.loads(self._root.read_text(_pointer_name(number)))
         return pointer
 
-    def _publish(self, tables: dict[str, list[str]], batches: dict[str, int]) -> None:
+    def _publish(self, tables: dict[str, list[str]], marks: dict[str, int]) -> None:
         with _publishing:
             last = self._pointer()
-            number = last["number"] + 1
-            pointer = {"number": number, "tables": last["tables"] | tables, "batches": last["batches"] | batches}
-            self._root.publish_text(_pointer_name(number), json.dumps(pointer), f"drafts/{uuid.uuid4().hex}.json")
+            pointer = {"number": last["number"] + 1, "buckets": self.buckets}
+            text = json.dumps(pointer | {"tables": last["tables"] | tables, "marks": last["marks"] | marks})
+            self._root.publish_text(_pointer_name(pointer["number"]), text, f"drafts/{uuid.uuid4().hex}.json")
 
-    def _folders(self, table: Table) -> list[str]:
-        """The seed by its full address, and written folders by their names inside the table's own."""
-        published = self._pointer()["tables"]
-        if table.name in published:
-            return published[table.name]
-        is_seeded = self._seed and self._seed.exists(f"{table.name}.parquet")
-        return [f"{self._seed.path}/{table.name}.parquet"] if is_seeded else []
 
-    def _scan(self, table: Table, folders: list[str], *more: Column) -> DataFrame:
-        written = [self.path(f"tables/{table.name}/{folder}") for folder in folders if _is_written(folder)]
-        scans = [self.spark.read.schema(table.schema).parquet(seed) for seed in folders if not _is_written(seed)]
-        if written:
-            reader = self.spark.read.schema(table.schema).option("basePath", self.path(f"tables/{table.name}"))
-            scans.append(reader.parquet(*written))
-        if not scans:
-            return self.spark.range(1).select().to(table.schema).limit(0)
-        return reduce(DataFrame.union, (scan.select(*table.columns, *more) for scan in scans))
-
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex}"
-        self.write_folder(table, rows, self.path(f"tables/{table.name}/{name}"))
-        if not table.partitioning:
-            return [name]
-        entries = self._root.names(f"tables/{table.name}/{name}")
-        return [f"{name}/{entry}" for entry in sorted(entries) if "=" in entry]
-
-    def _without(self, table: Table, folders: list[str], keys: DataFrame) -> list[str]:
-        """``folders`` less the rows that match ``keys``. Only folders that hold such a row are written again."""
-        if touched := _near(table, folders, keys):
-            origin = F.regexp_extract("_metadata.file_path", _WRITTEN_FOLDER, 1).alias("origin")
-            matches = self._scan(table, touched, origin).join(keys, keys.columns, "left_semi")
-            origins = set(matches.agg(F.collect_set("origin")).first()[0])
-            touched = [folder for folder in touched if (folder if _is_written(folder) else "") in origins]
-        if not touched:
-            return folders
-        kept = self._scan(table, touched).join(keys, keys.columns, "left_anti").select(*table.columns)
-        return sorted(set(folders) - set(touched)) + self._write(table, kept)
-
-
-class Transaction:
+class Transaction(Store):
     """New folders for any number of tables, which one pointer makes visible together.
 
-    Each write starts at once and runs beside the others; ``read`` and ``written`` wait for those they depend on.
+    Every write has ended when its call returns. Appends, and merges into different tables, may run ``side_by_side``.
     """
 
-    def __init__(self, warehouse: Warehouse, workers: ThreadPoolExecutor):
-        self.warehouse = warehouse
-        self._workers = workers
-        self._staged: dict[Table, Future] = {}
-        self._written: dict[Table, Future] = {}
-        self._started: list[Future] = []
-        self._batches: dict[str, int] = {}
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse)
+        self.new_folders: dict[str, list[str]] = {}
+        self.new_marks: dict[str, int] = {}
+        self._written: dict[Table, DataFrame] = {}
+        self._listing = threading.Lock()
 
-    def has(self, table: Table) -> bool:
-        return table in self._staged or self.warehouse.has(table)
+    def folders(self, table: Table) -> list[str] | None:
+        return self.new_folders[table.name] if table.name in self.new_folders else self.warehouse.folders(table)
 
-    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """As ``Warehouse.read``, with this transaction's writes so far."""
-        return self.warehouse._scan(table, _near(table, self._folders(table)(), near))
+    def mark(self, name: str, default: int | None = None) -> int | None:
+        return self.new_marks[name] if name in self.new_marks else self.warehouse.mark(name, default)
 
     def written(self, table: Table) -> DataFrame:
-        """Only the rows that this transaction's last append, upsert or replace put into ``table``."""
-        return self.warehouse._scan(table, self._written[table].result() if table in self._written else [])
+        """Only the rows that this transaction's last append or upsert put into ``table``."""
+        return self._written[table] if table in self._written else self._scan(table, [])
 
     def highest(self, table: Table, id_column: str) -> int:
-        """The greatest value of an id column, or 0. One scan serves all of a table's ids; no folder is read twice."""
-        known, scanned = self.warehouse._highest_ids.get(table, ({}, set()))
-        if unscanned := set(self._folders(table)()) - scanned:
-            rows = self.warehouse._scan(table, sorted(unscanned))
-            ids = [name for name, kind in rows.dtypes if name.endswith("_id") and kind == "bigint"]
-            found = rows.agg(*(F.greatest(F.max(name), F.lit(known.get(name, 0))) for name in ids)).first()
-            known = dict(zip(ids, found))
-            self.warehouse._highest_ids[table] = (known, scanned | unscanned)
-        return known.get(id_column, 0)
+        """The greatest value so far in one of the table's ``ids``, or 0. Only a seed is ever scanned for it."""
+        if self.mark(f"{table.name}.{id_column}") is None and self.has(table):
+            self._mark_ids(table, self.read(table))
+        return self.mark(f"{table.name}.{id_column}", 0)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        added = self._add(table, rows)
-        self._stage(table, lambda folders: folders + added.result())
+        self._written[table] = self._scan(table, self._write(table, _shaped(table, rows), set()))
 
     def upsert(self, table: Table, rows: DataFrame, on: list[str] | None = None) -> None:
-        """Add ``rows`` in place of the stored ones with equal values in ``on``, by default the table's key."""
-        added = self._add(table, rows)
-
-        def merge(folders: list[str]) -> list[str]:
-            if folders and added.result():
-                keys = self.warehouse._scan(table, added.result()).select(*(on or table.key))
-                folders = self.warehouse._without(table, folders, keys)
-            return folders + added.result()
-
-        self._stage(table, merge)
-
-    def delete(self, table: Table, keys: DataFrame) -> None:
-        """Remove the rows that agree with a row of ``keys`` in all of its columns."""
-        if self.has(table):
-            self._stage(table, lambda folders: self.warehouse._without(table, folders, materialize(keys, "keys")))
-
-    def replace(self, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of the whole table, or of the rows that match the keys in ``scope``."""
-        if scope is None:
-            self._staged[table] = self._add(table, rows)
-        else:
-            self.delete(table, scope)
-            self.append(table, rows)
+        """Add ``rows`` in place of the stored ones with equal values in ``on``, by default the table's key.
 
-    def mark_batch(self, stream: str, batch_id: int) -> None:
-        """Record in the pointer that it holds the effects of a stream's batch, so that a replay can be skipped."""
-        self._batches[stream] = batch_id
-
-    def start(self, work: Callable[[], object]) -> Future:
-        """Run other Spark work, such as an export, beside the writes. Publishing waits for it and fails with it."""
-        started = self._workers.submit(inheritable_thread_target(self.warehouse.spark)(work))
-        self._started.append(started)
-        return started
-
-    def _folders(self, table: Table) -> Callable[[], list[str]]:
-        """A function that waits for the table's writes up to now and gives its folders after them."""
-        return self._staged[table].result if table in self._staged else self.warehouse._folders(table).copy
-
-    def _stage(self, table: Table, change: Callable[[list[str]], list[str]]) -> None:
-        earlier = self._folders(table)
-        self._staged[table] = self.start(lambda: change(earlier()))
-
-    def _add(self, table: Table, rows: DataFrame) -> Future:
-        if missing := set(table.columns) - set(rows.columns):
-            raise ValueError(f"Rows for {table.name} lack the columns {sorted(missing)}")
-        self._written[table] = self.start(lambda: self.warehouse._write(table, rows.to(table.schema)))
-        return self._written[table]
-
-    def _publish(self) -> None:
-        for work in self._started:
-            work.result()
-        if self._staged or self._batches:
-            tables = {table.name: folders.result() for table, folders in self._staged.items()}
-            self.warehouse._publish(tables, self._batches)
+        A row is sought in its own partition only. To move one, delete it and append it.
+        """
+        if not self.folders(table):
+            self.append(table, rows)
+            return
+        new = self._written[table] = materialize(_shaped(table, rows), table.name)
+        scope = Scope(new)
+        if Partitions.of(table, scope, self.warehouse.buckets).values and scope.size:
+            self.merge(table, lambda old: merges.upserted(old, scope, on or table.key), scope)
+
+    def delete(self, table: Table, keys: Scope | DataFrame, on: list[str] | None = None) -> None:
+        """Remove the rows that agree with one of ``keys``, in all its columns or in ``on``."""
+        if self.folders(table):
+            scope = _as_scope(keys)
+            if self._touched(table, scope) and scope.size:
+                self.merge(table, lambda old: merges.without(old, scope, on), scope)
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        scope: Scope | DataFrame | None = None,
+        on: list[str] | None = None,
+        where: Column | None = None,
+    ) -> None:
+        """Put ``rows`` in place of the whole table, or of the rows that match a key of ``scope`` and meet ``where``."""
+        new = _shaped(table, rows)
+        scope = _as_scope(scope) if scope is not None and self.folders(table) else None
+        self.merge(table, lambda old: merges.replaced(old, new, scope, on, where), scope)
+
+    def merge(self, table: Table, change: Callable[[DataFrame], DataFrame], scope: Scope | None = None) -> None:
+        """Write ``change(old)`` in place of ``old``: the partitions that the keys of ``scope`` fall into, or all."""
+        self._write(table, change(self.read(table, scope)), self._touched(table, scope))
+
+    def _touched(self, table: Table, scope: Scope | None) -> set[str]:
+        partitions = Partitions.of(table, scope, self.warehouse.buckets)
+        return {folder for folder in self.folders(table) or [] if not _is_written(folder) or partitions.include(folder)}
+
+    def _write(self, table: Table, rows: DataFrame, replaced: set[str]) -> list[str]:
+        """Write ``rows`` to new folders, which take the place of the ``replaced`` ones. Returns the new folders."""
+        root, name = Folder(self.spark, self.warehouse.path(f"tables/{table.name}")), f"write=w{uuid.uuid4().hex}"
+        self.warehouse.write_folder(table, rows, f"{root.path}/{name}")
+        added = root.find(name, *(f"{column.name}=*" for column in table.partitions))
+        with self._listing:
+            self.new_folders[table.name] = sorted(set(self.folders(table) or []) - replaced) + added
+        if table.ids and added:
+            is_marked = self.mark(f"{table.name}.{table.ids[0]}") is not None
+            self._mark_ids(table, self._scan(table, added) if is_marked else self.read(table))
+        return added
+
+    def _mark_ids(self, table: Table, rows: DataFrame) -> None:
+        for id_column, found in zip(table.ids, rows.agg(*map(F.max, table.ids)).first()):
+            name = f"{table.name}.{id_column}"
+            self.new_marks[name] = max(found or 0, self.mark(name, 0))
+
+
+def _shaped(table: Table, rows: DataFrame) -> DataFrame:
+    if missing := set(table.columns) - set(rows.columns):
+        raise ValueError(f"Rows for {table.name} lack the columns {sorted(missing)}")
+    return rows.to(table.schema)
+
+
+def _as_scope(keys: Scope | DataFrame) -> Scope:
+    return keys if isinstance(keys, Scope) else Scope.of(keys, keys.columns)
 
 
 def _pointer_name(number: int) -> str:
@@ -256,13 +271,3 @@ def _pointer_name(number: int) -> str:
 
 def _is_written(folder: str) -> bool:
     return folder.startswith("write=")
-
-
-def _near(table: Table, folders: list[str], rows: DataFrame | None) -> list[str]:
-    """Those of a table's folders into which ``rows`` could fall, as far as their columns tell."""
-    by = table.partitioning
-    if rows is None or by is None or by.column not in rows.columns or not any(map(_is_written, folders)):
-        return folders
-    value = F.coalesce(by.value().cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
-    values = set(rows.agg(F.collect_set(value)).first()[0])
-    return [folder for folder in folders if not _is_written(folder) or folder.rpartition("=")[2] in values]

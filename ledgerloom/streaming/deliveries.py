@@ -3,41 +3,23 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import tables
-from ledgerloom.catalog import TOTALS, Catalog
-from ledgerloom.operators.deliveries import as_pending_reports, daily_health, earliest_winners
-from ledgerloom.operators.kpis import add_up, monthly_sums, tag_lines, with_verdicts
+from ledgerloom.operators.deliveries import daily_health, earliest_winners
+from ledgerloom.operators.kpis import with_verdicts
 from ledgerloom.operators.scope import Scope
 from ledgerloom.plans import ingest
 from ledgerloom.plans.analysis import Analysis, Settings, load_catalog
-from ledgerloom.plans.results import rebuild_results
-from ledgerloom.session import materialize
+from ledgerloom.plans.maintenance import import_seeds
+from ledgerloom.plans.results import refresh_results
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import start_stream
-
-
-def _refresh_results(
-    tx: Transaction, companies: DataFrame, settings: Settings, catalog: Catalog, run_time: datetime
-) -> None:
-    """Update the results of ``companies`` after lines were appended. Only those marked ``afresh`` read the ledger."""
-    afresh, carried = (Scope(companies.where(which).select("company_id")) for which in ("afresh", "NOT afresh"))
-    parts = []
-    if afresh.size:
-        parts.append(Analysis(tx, settings, afresh, catalog=catalog).sums)
-    if carried.size:
-        added = monthly_sums(tag_lines(tx.written(tables.LEDGER_LINES), catalog))
-        stored = tx.read(tables.MONTHLY_KPIS).unionByName(tx.read(tables.OVERFLOWING_KPIS), allowMissingColumns=True)
-        summed = stored.where(F.col("metric_name").isin([name for name in catalog.names if name not in TOTALS]))
-        parts.append(add_up(carried.keep(added.union(summed.select(*added.columns)))))
-    scope, kpis = Scope(companies.select("company_id")), reduce(DataFrame.union, parts)
-    analysis = Analysis(tx, settings, scope, catalog=catalog, known_kpis=kpis)
-    rebuild_results(tx, analysis, run_time, with_contributors=tx.has(tables.ANOMALY_CONTRIBUTORS))
+from ledgerloom.tables import COMPANY_KEY
 
 
 def stream_reports(
@@ -53,37 +35,28 @@ def stream_reports(
     it: a report that this stream loaded gives way to an earlier delivery that turns up late. Reports stored by other
     jobs are never touched.
 
-    A company's KPIs are computed from its whole ledger when the stream first meets it. From then on only the new lines
-    are added to them. Stored tables are cut down to the batch's companies before they are shuffled. After changing the
-    catalogue, rebuild with a batch run. ``run_time`` fixes the clock; by default each batch takes the current time.
+    Seeded tables are imported before the first batch. From then on a batch reads and writes only the buckets of its
+    own companies, parses each body once, and sums only the months in which a line came or went. ``run_time`` fixes the
+    clock; by default each batch takes the current time.
     """
+    import_seeds(warehouse)
     catalog = load_catalog(warehouse, settings)
-    is_additive = not (settings.with_totals or settings.latest_only)
 
     def handle(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
         now = run_time or datetime.now(timezone.utc)
-        screened = ingest.screen_deliveries(tx, batch)
-        named = Scope(screened.select("company_id"))
-        streamed = named.prune(tx.read(tables.STREAMED_REPORTS))
-        winners = earliest_winners(screened, named.prune(tx.read(tables.RAW_REPORTS, near=screened)), streamed)
-        winners = materialize(ingest.with_report_ids(tx, winners), "winning-deliveries")
-        stored, replaced = winners.selectExpr("count(*)", "count_if(action = 'replaced')").first()
-        if not stored:
-            return
-        if replaced:
-            ingest.withdraw_reports(tx, winners.where("action = 'replaced'"))
-        ingest.register_companies(tx, winners, now, named)
-        tx.append(tables.STREAMED_REPORTS, winners)
-        companies = (
-            winners.groupBy("company_id")
-            .agg(F.expr("bool_or(action = 'replaced') AS lost_lines"))
-            .join(streamed.selectExpr("company_id", "true AS met").distinct(), "company_id", "left")
-            .selectExpr("company_id", f"met IS NULL OR lost_lines OR NOT {is_additive} AS afresh")
-        )
-        listed = tx.start(lambda: materialize(companies, "batch-companies"))
-        tx.append(tables.RAW_REPORTS, as_pending_reports(winners, batch))
-        ingest.load_reports(tx, tx.written(tables.RAW_REPORTS), now.date())
-        _refresh_results(tx, listed.result(), settings, catalog, now)
+        arrivals = ingest.receive(tx, batch, now.date())
+        streamed = tx.lookup(tables.STREAMED_REPORTS, arrivals.scope, COMPANY_KEY)
+        arrivals = ingest.store_winners(tx, arrivals, partial(earliest_winners, provisional=streamed))
+        companies = Scope(arrivals.winners.select(*COMPANY_KEY))
+        if companies.size:
+            side_by_side(
+                tx.spark,
+                lambda: ingest.load_reports(tx, arrivals.winners, now.date(), arrivals),
+                lambda: ingest.register_companies(tx, companies.keys, now, companies),
+                lambda: tx.append(tables.STREAMED_REPORTS, arrivals.winners),
+            )
+            analysis = Analysis(tx, settings, companies, catalog=catalog)
+            refresh_results(tx, analysis, now, with_contributors=tx.has(tables.ANOMALY_CONTRIBUTORS))
 
     return start_stream(warehouse, "reports", deliveries, handle, every)
 

@@ -23,7 +23,8 @@ from ledgerloom.tables import POSTING_COLUMNS
 def _flag_copies(tx: Transaction, postings: DataFrame, batch_id: int) -> None:
     """Of each set of copies the lowest line id is the original, so a late line can take that place from a known one."""
     shared = [*FINGERPRINT, "company_id", "tx_date", "amount"]
-    known = Scope(postings.select(*FINGERPRINT)).prune(tx.read(tables.ORIGINAL_POSTINGS, near=postings))
+    arrived = Scope(postings.select(*FINGERPRINT, "tx_date"))
+    known = arrived.prune(tx.read(tables.ORIGINAL_POSTINGS, arrived), FINGERPRINT)
     known = known.selectExpr(*FINGERPRINT, "line_id AS known_id", "source_report_id AS known_report_id")
     sets = (
         postings.groupBy(*shared)

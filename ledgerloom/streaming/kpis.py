@@ -80,16 +80,16 @@ def stream_alerts(
 
     def handle(tx: Transaction, changed: DataFrame, batch_id: int) -> None:
         touched = Scope(changed.select(*SERIES_KEY).distinct())
-        unchanged = touched.keep(tx.read(tables.MONTHLY_KPIS)).join(changed, KPI_KEY, "left_anti")
+        unchanged = tx.lookup(tables.MONTHLY_KPIS, touched).join(changed, KPI_KEY, "left_anti")
         fitting = _store_sums(tx, changed, catalog)
 
         detected = detect_anomalies(fitting.unionByName(unchanged.select(*changed.columns)), settings.thresholds)
-        register = touched.prune(tx.read(tables.ANOMALY_REGISTER))
+        register = touched.prune(tx.read(tables.ANOMALY_REGISTER, touched))
         due = triage.with_status(detected, register).where(F.col("status") != triage.MUTED)
-        events = alert_events(due, touched.keep(tx.read(tables.ACTIVE_ALERTS)))
+        events = alert_events(due, tx.lookup(tables.ACTIVE_ALERTS, touched))
         tx.append(tables.ALERT_EVENTS, events.withColumn("batch_id", F.lit(batch_id)))
         events = tx.written(tables.ALERT_EVENTS)
         outdated = events.where("event != 'raised'").select(*KPI_KEY)
-        tx.replace(tables.ACTIVE_ALERTS, events.where("event != 'withdrawn'"), scope=outdated)
+        tx.replace(tables.ACTIVE_ALERTS, events.where("event != 'withdrawn'"), Scope(outdated))
 
     return start_stream(warehouse, "anomaly_alerts", _running_sums(lines, catalog, settings), handle, every)

@@ -37,10 +37,10 @@ def start_stream(
         # back outside the stream's own session gives the handler adaptive execution.
         path = scratch_path(warehouse.spark, f"{name}-batch")
         batch.write.parquet(path)
-        if batch_id > warehouse.last_batch(name):
+        if batch_id > warehouse.mark(f"batches.{name}", -1):
             with warehouse.transaction() as tx:
                 handle(tx, warehouse.spark.read.schema(batch.schema).parquet(path), batch_id)
-                tx.mark_batch(name, batch_id)
+                tx.new_marks[f"batches.{name}"] = batch_id
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", warehouse.path(f"streams/{name}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

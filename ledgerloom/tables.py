@@ -10,8 +10,6 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMPANY_KEY = ["company_id"]
@@ -33,27 +31,33 @@ POSTING_COLUMNS = [
 ]
 
 
-class Partitioning(NamedTuple):
-    """One folder for each ``unit``, month or year, of a date ``column``."""
+class PartitionColumn(NamedTuple):
+    """A whole number that is computed from the column ``source`` and decides a row's folder."""
 
-    column: str
-    unit: str
+    name: str
+    source: str
+    formula: str
+
+    def sql(self, buckets: int) -> str:
+        return f"int(coalesce({self.formula.format(self.source, buckets=buckets)}, 0)) AS {self.name}"
 
-    def value(self) -> Column:
-        return F.col(self.column) if self.column == self.unit else F.trunc(self.column, self.unit)
+
+BUCKET = PartitionColumn("bucket", "company_id", "pmod(xxhash64({0}), {buckets})")
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, the columns that identify one of its rows, and all its columns as DDL.
 
-    Tables as long as the ledger are partitioned by month, and its far shorter results by year.
+    What changes company by company is partitioned by company bucket, and by year too if it is as large as the ledger.
+    ``ids`` are the columns for which jobs hand out unused numbers.
     """
 
     name: str
     key: list[str]
     ddl: str
-    partitioning: Partitioning | None = None
+    partitions: tuple[PartitionColumn, ...] = ()
+    ids: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -64,10 +68,12 @@ class Table:
         return self.schema.fieldNames()
 
 
-_BY_YEAR = Partitioning("month", "year")
+_BY_COMPANY = (BUCKET,)
 _KPI = "company_id string, month date, metric_name string"
 _PERIOD = "company_id string, period_start date, period_end date"
 _RULES = "array<struct<field: string, test: string, pattern: string>>"
+_POSTING = """tx_date date, account_code string, account_name string, coa_code string, coa_name string,
+    description string, customer_name string, amount decimal(18,2)"""
 _SIGNALS = """prev_value decimal(18,2), curr_value decimal(18,2), pct_change double, yoy_value decimal(18,2),
     yoy_pct double, rolling_3m_avg double, rolling_pct double, zscore double, severity_score double,
     detection_reason string"""
@@ -78,6 +84,7 @@ COMPANIES = Table(
     "companies",
     COMPANY_KEY,
     "company_id string, name string, business_model string, created_at timestamp",
+    _BY_COMPANY,
 )
 METRIC_CATALOG = Table(
     "metric_catalog",
@@ -101,9 +108,8 @@ MODEL_REPLIES = Table(
     "model_replies",
     ["reply_id"],
     f"reply_id bigint, kind string, {_KPI}, body string, error string, received_at timestamp, prompt_digest string",
+    ids=("reply_id",),
 )
-FETCHED_ANSWERS = Table("fetched_answers", COMPANY_KEY, "company_id string, body string, error string")
-"""What a source has answered during a fetch that is not finished yet."""
 VIEW_REQUESTS = Table(
     "view_requests",
     ["request_id"],
@@ -113,18 +119,33 @@ VIEW_REQUESTS = Table(
 
 # Bronze and silver: reports as delivered, and their items as typed ledger lines.
 
+SCREENED_DELIVERIES = Table(
+    "screened_deliveries",
+    ["delivery_id"],
+    f"""delivery_id bigint, {_PERIOD}, received_at timestamp, force_refresh boolean, body_bytes bigint,
+    reject_reason string""",
+    _BY_COMPANY,
+)
+"""Every delivery whose body has been parsed, so that it need not be when the feed brings it again."""
 RAW_REPORTS = Table(
     "raw_reports",
     ["report_id"],
     f"report_id bigint, {_PERIOD}, payload string, ingested_at timestamp, status string, delivery_id bigint",
-    Partitioning("period_start", "month"),
+    (PartitionColumn("year", "period_start", "year({0})"), BUCKET),
+    ids=("report_id",),
 )
 """``status`` is the one that a report arrived with. ``report_statuses`` overrides it once the report was read."""
-REPORT_STATUSES = Table("report_statuses", ["report_id"], "report_id bigint, status string, warning string")
+REPORT_STATUSES = Table(
+    "report_statuses",
+    ["report_id"],
+    "report_id bigint, company_id string, status string",
+    _BY_COMPANY,
+)
 COMPANY_STATEMENTS = Table(
     "company_statements",
     ["report_id"],
     f"report_id bigint, {_PERIOD}, ingested_at timestamp, stated_name string, stated_model string",
+    _BY_COMPANY,
 )
 LEDGER_LINES = Table(
     "ledger_lines",
@@ -132,9 +153,31 @@ LEDGER_LINES = Table(
     """line_id bigint, company_id string, tx_date date, month date, account_code string, account_name string,
     coa_code string, coa_name string, description string, customer_name string, amount decimal(18,2),
     source_report_id bigint, item_pos int""",
-    Partitioning("month", "month"),
+    (PartitionColumn("year", "month", "year({0})"), BUCKET),
+    ids=("line_id", "source_report_id"),
 )
 
+# What has changed and what is up to date, so that no job has to scan the ledger to find out.
+
+LOADED_REPORTS = Table(
+    "loaded_reports",
+    ["report_id", "posted_to", "month"],
+    "report_id bigint, company_id string, posted_to string, month date, line_count bigint",
+    _BY_COMPANY,
+)
+"""Where each report's lines are. ``company_id`` is the report's, and ``posted_to`` the one on the lines."""
+CHANGED_COMPANIES = Table("changed_companies", MONTH_KEY, "company_id string, month date", _BY_COMPANY)
+"""The months in which a company has gained or lost a line since its results were refreshed. Rows may repeat."""
+ANALYSED_MONTHS = Table(
+    "analysed_months",
+    MONTH_KEY,
+    "company_id string, month date, line_count bigint, amount_total decimal(38,2), recipe string, is_traced boolean",
+    _BY_COMPANY,
+)
+"""The months behind the stored results, with a digest of catalogue and settings, and whether causes were traced."""
+DUE_REPORTS = Table("due_reports", COMPANY_KEY, "company_id string", _BY_COMPANY)
+"""The companies whose results, name or highlights are newer than their latest executive report. Rows may repeat."""
+
 # Gold: what is computed from the ledger, and what people and models have said about it.
 
 MONTHLY_KPIS = Table(
@@ -142,30 +185,41 @@ MONTHLY_KPIS = Table(
     KPI_KEY,
     f"""{_KPI}, value decimal(18,2), line_count bigint, last_tx_date date, description string, is_revenue boolean,
     definition string""",
-    _BY_YEAR,
+    _BY_COMPANY,
+)
+ANOMALIES = Table("anomalies", KPI_KEY, f"{_KPI}, {_SIGNALS}, prev_month date", _BY_COMPANY)
+KPI_HISTORY = Table(
+    "kpi_history",
+    [*KPI_KEY, "version"],
+    f"""{_KPI}, version int, valid_from timestamp, valid_to timestamp, value decimal(18,2), detection_reason string,
+    change string""",
+    _BY_COMPANY,
 )
-ANOMALIES = Table("anomalies", KPI_KEY, f"{_KPI}, {_SIGNALS}, prev_month date", _BY_YEAR)
 ANOMALY_REGISTER = Table(
     "anomaly_register",
     ["anomaly_id"],
     f"anomaly_id bigint, {_KPI}, status string, created_at timestamp, {_SIGNALS}",
-    _BY_YEAR,
+    _BY_COMPANY,
+    ids=("anomaly_id",),
 )
 ANOMALY_CONTRIBUTORS = Table(
     "anomaly_contributors",
     [*KPI_KEY, "label"],
     f"{_KPI}, label string, contributor_rank int, amount decimal(18,2), share_of_total double, line_count bigint",
-    _BY_YEAR,
+    _BY_COMPANY,
 )
-ANALYSED_LEDGERS = Table(
-    "analysed_ledgers",
-    COMPANY_KEY,
-    "company_id string, line_count bigint, amount_total decimal(18,2), checksum bigint, recipe string",
+ANOMALY_EVIDENCE = Table(
+    "anomaly_evidence",
+    [*KPI_KEY, "evidence_rank"],
+    f"{_KPI}, evidence_rank int, line_id bigint, {_POSTING}",
+    _BY_COMPANY,
 )
 ANOMALY_HIGHLIGHTS = Table(
     "anomaly_highlights",
     [*KPI_KEY, "language"],
     f"highlight_id bigint, {_KPI}, language string, text string, created_at timestamp, prompt_digest string",
+    _BY_COMPANY,
+    ids=("highlight_id",),
 )
 PROMPTS = Table("prompts", [*KPI_KEY, "kind"], f"{_KPI}, kind string, anomaly_count bigint, prompt string")
 EXECUTIVE_REPORTS = Table(
@@ -174,12 +228,14 @@ EXECUTIVE_REPORTS = Table(
     """company_id string, month date, language string, anomalies bigint, source string, title string,
     overview string, entries array<struct<metric: string, change: string, why_anomaly: string, root_cause: string>>,
     actions array<string>, narrative string, error string, prompt_digest string""",
+    _BY_COMPANY,
 )
 REPORT_FILES = Table(
     "report_files",
     [*MONTH_KEY, "language"],
     """company_id string, month date, language string, anomalies bigint, source string, file_name string,
     markdown string, prompt_digest string, edition int""",
+    _BY_COMPANY,
 )
 QUESTIONED_REPORTS = Table(
     "questioned_reports",
@@ -206,11 +262,13 @@ REJECTED_DELIVERIES = Table(
     "rejected_deliveries",
     ["delivery_id"],
     f"delivery_id bigint, {_PERIOD}, received_at timestamp, reject_reason string",
+    _BY_COMPANY,
 )
 REJECTED_ITEMS = Table(
     "rejected_items",
     ["report_id", "item_pos", "problem"],
     "report_id bigint, item_pos int, problem string, company_id string, raw_value string",
+    _BY_COMPANY,
 )
 REJECTED_UPDATES = Table(
     "rejected_updates",
@@ -223,6 +281,7 @@ FAILED_HIGHLIGHTS = Table(
     "failed_highlights",
     KPI_KEY,
     f"{_KPI}, error string, failed_at timestamp, prompt_digest string",
+    _BY_COMPANY,
 )
 FAILED_EXPORTS = Table("failed_exports", ["path"], "path string, error string")
 OVERFLOWING_KPIS = Table("overflowing_kpis", KPI_KEY, f"{_KPI}, line_count bigint, last_tx_date date")
@@ -234,11 +293,12 @@ INTEGRITY_VIOLATIONS = Table(
 
 # Kept current by streams.
 
-STREAMED_REPORTS = Table("streamed_reports", ["report_id"], "report_id bigint, company_id string")
+STREAMED_REPORTS = Table("streamed_reports", ["report_id"], "report_id bigint, company_id string", _BY_COMPANY)
 ACTIVE_ALERTS = Table(
     "active_alerts",
     KPI_KEY,
     f"{_KPI}, curr_value decimal(18,2), detection_reason string, severity_score double, status string",
+    _BY_COMPANY,
 )
 ALERT_EVENTS = Table(
     "alert_events",
@@ -249,13 +309,14 @@ ALERT_EVENTS = Table(
 LATEST_DECISIONS = Table(
     "latest_decisions",
     ["anomaly_id"],
-    "anomaly_id bigint, status string, changed_at timestamp, update_id bigint, first_status string",
+    "anomaly_id bigint, company_id string, status string, changed_at timestamp, update_id bigint, first_status string",
+    _BY_COMPANY,
 )
 ORIGINAL_POSTINGS = Table(
     "original_postings",
     ["tx_date", "fingerprint_high", "fingerprint_low"],
     "tx_date date, fingerprint_high bigint, fingerprint_low bigint, line_id bigint, source_report_id bigint",
-    Partitioning("tx_date", "month"),
+    (PartitionColumn("year_month", "tx_date", "year({0}) * 100 + month({0})"),),
 )
 COPIED_POSTINGS = Table(
     "copied_postings",

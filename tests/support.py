@@ -11,6 +11,7 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -135,6 +136,33 @@ def local_path(warehouse: Warehouse, name: str) -> Path:
     return Path(warehouse.path(name).removeprefix("file:"))
 
 
+def table_files(warehouse: Warehouse, *chosen: Table) -> set[str]:
+    """The files that some tables, by default all partitioned ones, now consist of."""
+    chosen = chosen or [table for table in tables.all_tables() if table.partitions]
+    return {name for table in chosen for name in warehouse.read(table).inputFiles()}
+
+
+def other_buckets(warehouse: Warehouse, company_id: str) -> set[str]:
+    """The files of all partitioned tables outside one company's bucket."""
+    own = warehouse.spark.sql("SELECT :id AS company_id", {"id": company_id})
+    bucket = own.selectExpr(tables.BUCKET.sql(warehouse.buckets)).first()[0]
+    return {name for name in table_files(warehouse) if f"/bucket={bucket}/" not in name}
+
+
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Fill a test's own files with zeros for the length of the block, so that any job that opens one fails."""
+    contents = {path: path.read_bytes() for path in (Path(unquote(urlparse(name).path)) for name in files)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def _arrow(table: Table, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(table.schema))
 

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import json
+import random
 from hashlib import sha256
 
 import pytest
 
 from ledgerloom import Analysis, HostedModel, RecordedModel, Service, Settings, Thresholds, Warehouse, tables
 from ledgerloom.operators.explanations import with_detection_explanation, with_signal_texts
-from ledgerloom.operators.replies import read_highlights
+from ledgerloom.operators.replies import read_executive, read_highlights
 from ledgerloom.plans import narration
 from ledgerloom.plans.results import rebuild_results
 from ledgerloom.plans.runs import narrate_everything
 from ledgerloom.queries import explanations
 from ledgerloom.queries.reports import executive_report
+from ledgerloom.sources.journal import Journal
 from tests.support import (
     NOW,
     company,
@@ -71,6 +73,46 @@ def test_replies_are_read_through_fences_prose_and_failures(spark):
     assert all((error is not None) == (outcome == "error") for _, outcome, _, _, error in read)
 
 
+def test_a_reply_is_json_exactly_if_a_whole_text_parser_takes_it(spark):
+    def expected(text):
+        try:
+            value = json.loads(text, parse_constant=int)
+        except ValueError:
+            return "text", text
+        if not isinstance(value, dict):
+            return "error", None
+        return "json", found if isinstance(found := value.get("tr_explanation"), str) else ""
+
+    pieces = [*'[{}],:" 1\\s\t', '"tr_explanation":', '"s"', '"seal":', '],"a":[', ',"a":1', "01", "null", "NaN", "'a'"]
+    chance, texts = random.Random(0), set()
+    while len(texts) < 5000:
+        sound = chance.choice(["", '"a"', "[1]", '{"x": [{}], "tr_explanation": "\\"\\u015f\\\\"}'])
+        place = chance.randint(0, len(sound))
+        texts.add((sound[:place] + "".join(chance.choices(pieces, k=chance.randrange(4))) + sound[place:]).strip())
+    read = read_highlights(frame(spark, tables.MODEL_REPLIES, [{"body": text} for text in texts]))
+    assert values(read, "body", "outcome", "tr_explanation") == [(text, *expected(text)) for text in sorted(texts)]
+
+
+def test_an_oversized_reply_is_parsed_or_an_error_but_never_prose(spark):
+    deep = "repeat('[', 5000) || repeat(']', 5000)"
+    second_fields = [
+        ("'en_explanation'", f"""'"' || repeat('x', {129 << 20} + int(id)) || '"'"""),
+        ("'notes'", deep),
+        ("'count'", "repeat('7', 5000)"),
+        ("'en_explanation'", deep),
+        ("repeat('k', 60000)", "'1'"),
+    ]
+    bodies = [f"""'{{"tr_explanation": "a", "' || {key} || '": ' || {value} || '}}'""" for key, value in second_fields]
+    body = f"elt(int(id) + 1, {', '.join(bodies)}) AS body"
+    replies = spark.range(len(bodies), numPartitions=1).selectExpr("id", body, "string(NULL) AS error")
+    read = read_highlights(replies).selectExpr("id", "outcome", "tr_explanation", "length(en_explanation) AS length")
+    assert [row[1:] for row in sorted(read.collect())] == [
+        ("json", "a", 129 << 20), ("json", "a", 0), ("json", "a", 0), ("error", None, None), ("error", None, None),
+    ]
+    ((source, error),) = values(read_executive(replies.where("id = 1")), "source", "error")
+    assert source == "itemised" and "too large" in error
+
+
 def test_the_most_severe_are_explained_first_and_failures_are_tried_again(spark, warehouse_with):
     warehouse = warehouse_with(ledger_lines=RISING)
 
@@ -193,31 +235,9 @@ def test_a_hosted_model_is_asked_once_for_each_prompt_that_it_answered(warehouse
     assert len(set(values(warehouse.read(tables.MODEL_REPLIES), "reply_id"))) == 5
 
 
-def test_a_stop_loses_only_the_replies_of_the_wave_in_progress(spark, warehouse_with, tmp_path, monkeypatch):
-    calls, write, writes = tmp_path / "calls", Warehouse.write_folder, []
-
-    def model(prompt):
-        with calls.open("a") as log:
-            log.write(f"{prompt}\n")
-        return "Because."
-
-    def stop_at_the_third_wave(self, table, rows, path):
-        writes.append(rows.count())
-        if len(writes) == 3:
-            raise InterruptedError
-        write(self, table, rows, path)
-
-    monkeypatch.setattr(Warehouse, "write_folder", stop_at_the_third_wave)
-    prompts = frame(spark, tables.PROMPTS, [{**subject(number), "prompt": str(number)} for number in range(1, 41)])
-    hosted = HostedModel(Service(model, concurrency=2, chunk_size=5), warehouse_with())
-    with pytest.raises(InterruptedError):
-        hosted.answer(prompts, "detection")
-    assert values(hosted.answer(prompts, "detection"), "body") == ["Because."] * 40
-    assert len(calls.read_text().split()) == 40 + writes[2] < 60
-
-
-def test_a_service_must_answer_with_text(spark):
-    (answered,) = Service(lambda text: None).ask(spark.sql("SELECT 1 AS id, 'hello' AS prompt"), "prompt")
+def test_a_service_must_answer_with_text(spark, warehouse_with):
+    question, journal = spark.sql("SELECT 1 AS id, 'hello' AS prompt"), Journal(warehouse_with(), "greetings")
+    answered = Service(lambda text: None).ask(question, "prompt", journal)
     assert values(answered, "body", "error") == [(None, "Expected text but got NoneType")]
     with pytest.raises(ValueError):
         Service(str, concurrency=0)

@@ -13,7 +13,7 @@ from ledgerloom import Service, tables
 from ledgerloom.operators import payloads
 from ledgerloom.operators.companies import company_statements, enriched
 from ledgerloom.operators.deliveries import fetch_requests
-from ledgerloom.operators.payload_reader import read_payload
+from ledgerloom.operators.payload_reader import as_text, read_payload
 from ledgerloom.plans import ingest
 from ledgerloom.sources.exports import write_text_files
 from ledgerloom.sources.landing import landing_file_name, read_landing_folder
@@ -92,6 +92,45 @@ def test_a_payload_is_valid_exactly_if_a_whole_text_parser_takes_it(pieces, plac
     assert read_payload(text.encode(), list).is_valid == is_object
 
 
+NESTED_VALUES = strategies.recursive(
+    strategies.none() | strategies.booleans() | strategies.integers() | strategies.text(' ş"\\]\n', max_size=3),
+    lambda inner: strategies.lists(inner) | strategies.dictionaries(strategies.text("a }", max_size=2), inner),
+    max_leaves=8,
+)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(NESTED_VALUES, strategies.sampled_from(["", *JSON_PIECES]), strategies.integers(0, 60))
+def test_a_nested_field_is_checked_and_spelled_as_a_whole_text_parser_would(value, piece, place):
+    nested = json.dumps([value], indent=1)
+    text = '{"data": {"reportData": [{"name": ' + nested[:place] + piece + nested[place:] + "}]}}"
+    read = read_payload(text.encode(), list)
+    try:
+        parsed = json.loads(text, parse_constant=int)["data"]["reportData"][0]["name"]
+    except ValueError:
+        assert not read.is_valid
+    else:
+        assert json.loads(read.items[0]["name"]) == parsed
+    if not piece:
+        assert as_text(read.items[0]["name"]).decode() == json.dumps([value], ensure_ascii=False, separators=",:")
+
+
+def test_a_report_with_deeply_nested_values_is_valid_and_loads(warehouse_with):
+    deep = '{"a":[' * 25_000 + "1.50" + "]}" * 25_000
+    text = payload(item(7, description="DEEP", unknown="DEEP"), companyName="Deep", logo="DEEP").replace('"DEEP"', deep)
+    no_object = payload("?").replace('"?"', f"[{deep}]")
+    bodies = [f'{{"extra": {deep}, {text[1:]}', text.replace("1.50", "1.50,", 1), no_object]
+    sent = [delivery(number, body, number) for number, body in enumerate(bodies, 1)]
+    warehouse = warehouse_with(report_deliveries=sent)
+    with warehouse.transaction() as tx:
+        outcomes = ingest.append_deliveries(tx, tx.read(tables.REPORT_DELIVERIES))
+    assert values(outcomes, "delivery_id", "outcome") == [(1, "stored"), (2, "rejected"), (3, "stored")]
+    assert values(payloads.explode_items(warehouse.read(tables.RAW_REPORTS)), "description") == [None, deep]
+    assert values(drain(warehouse), "status") == ["error", "processed"]
+    assert values(warehouse.read(tables.LEDGER_LINES), "amount", "description") == [(7, deep)]
+    assert values(warehouse.read(tables.REJECTED_ITEMS), "problem", "raw_value") == [("bad_item", f"[{deep}]")]
+
+
 def test_a_report_loads_wholly_or_not_at_all(warehouse_with):
     sound = [payload(item(), item()), "{}", '{"data": null}', '{"data": {"reportData": null}}', payload()]
     bad = {

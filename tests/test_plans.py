@@ -12,12 +12,20 @@ from ledgerloom import Analysis, Scope, Warehouse
 from ledgerloom.operators import scope, skew
 from ledgerloom.operators.month_views import hand_out
 from ledgerloom.operators.reconciliation import shared_postings
+from ledgerloom.plans.maintenance import import_seeds
 from ledgerloom.plans.results import apply_status_updates
 from ledgerloom.queries import anomalies, audits, counterparties, ingestion, kpis, reports
 from ledgerloom.sources.warehouse import Transaction
 from ledgerloom.streaming.deliveries import stream_reports
 from ledgerloom.streaming.sink import read_arrivals
-from ledgerloom.tables import LATEST_DECISIONS, LEDGER_LINES, MONTHLY_KPIS, REPORT_DELIVERIES, STATUS_UPDATES
+from ledgerloom.tables import (
+    LATEST_DECISIONS,
+    LEDGER_LINES,
+    MONTHLY_KPIS,
+    REPORT_DELIVERIES,
+    STATUS_UPDATES,
+    all_tables,
+)
 from tests.support import (
     company,
     delivery,
@@ -117,11 +125,11 @@ def test_a_batch_of_decisions_shuffles_only_its_anomalies(spark, warehouse_with,
 
 
 def shuffled_whole(node, is_shuffled=False):
-    """The names of the files or folders whose rows reach a shuffle without passing a broadcast join."""
+    """The files or folders whose rows reach a shuffle without passing a broadcast join."""
     if node.nodeName() == "AdaptiveSparkPlan":
         return shuffled_whole(node.executedPlan())
     if node.nodeName().startswith("Scan parquet"):
-        return [node.relation().location().rootPaths().head().getName()] if is_shuffled else []
+        return [node.relation().location().rootPaths().head().toString()] if is_shuffled else []
     is_shuffled = node.nodeName() == "Exchange" or (is_shuffled and node.nodeName() != "BroadcastHashJoin")
     inputs = map(node.children().apply, range(node.children().size()))
     return [name for child in inputs for name in shuffled_whole(child, is_shuffled)]
@@ -145,9 +153,12 @@ def test_a_batch_of_reports_shuffles_no_history(spark, warehouse_with, with_sett
         shuffled.update(shuffled_whole(writer._df._jdf.queryExecution().executedPlan()))
         write(writer, *args, **options)
 
+    import_seeds(warehouse)
+    imported = {folder.partition("/")[0] for table in all_tables() for folder in warehouse.folders(table) or []}
     monkeypatch.setattr(DataFrameWriter, "parquet", watch)
     stream_reports(warehouse, read_arrivals(spark, REPORT_DELIVERIES, str(tmp_path))).awaitTermination()
-    assert shuffled and not shuffled & {f"{name}.parquet" for name in history}
+    assert len(imported) > len(history) and shuffled
+    assert not [path for path in shuffled if path.endswith(".parquet") or imported & set(path.split("/"))]
     assert values(warehouse.read(MONTHLY_KPIS), "value") == [1] + [5] * 12
 
 

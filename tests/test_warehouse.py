@@ -6,11 +6,26 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom import Warehouse
+from ledgerloom import Scope, Warehouse
+from ledgerloom.operators import merges
 from ledgerloom.operators.identifiers import assign_ids, fill_ids, reserved_id
+from ledgerloom.plans.maintenance import compact
 from ledgerloom.session import materialize, shared_folder
+from ledgerloom.sources.partitions import buckets_for
 from ledgerloom.tables import COMPANIES, LEDGER_LINES, RAW_REPORTS
-from tests.support import company, frame, line, month, monthly_lines, report, started_jobs, values
+from tests.support import (
+    company,
+    frame,
+    line,
+    month,
+    monthly_lines,
+    other_buckets,
+    report,
+    started_jobs,
+    table_files,
+    unreadable,
+    values,
+)
 
 
 def names(store):
@@ -88,30 +103,71 @@ def test_rows_must_have_all_columns(spark, warehouse_with):
         tx.append(COMPANIES, companies(spark, ("a", "A")).drop("name"))
 
 
-def test_a_change_rewrites_only_its_partitions_and_reading_stays_a_plain_scan(spark, warehouse_with):
-    warehouse = warehouse_with(ledger_lines=[line(1, month(1))])
-    with warehouse.transaction() as tx:
-        tx.append(LEDGER_LINES, frame(spark, LEDGER_LINES, [*monthly_lines([2, 3, 4]), line(5, month(2), line_id=5)]))
-    before = set(warehouse.read(LEDGER_LINES).inputFiles())
+def test_merges_are_plain_transforms(spark):
+    def rows(*entries):
+        return spark.createDataFrame(entries, "name string, amount int")
+
+    old = rows(("a", 1), ("a", 2), ("b", 3), ("b", None), ("c", 4), (None, 5))
+    new, keys = rows(("a", 7), ("d", 8)), Scope(rows(("a", 0), ("a", 0), ("b", 3), (None, 5)))
+    large = F.col("amount") > 1
+    assert values(merges.upserted(old, Scope(new), ["name"]), "amount") == [None, 3, 4, 5, 7, 8]
+    assert values(merges.without(old, keys), "amount") == [None, 1, 2, 4, 5]
+    assert values(merges.replaced(old, new, keys, ["name"]), "amount") == [4, 5, 7, 8]
+    assert values(merges.replaced(old, new, keys, ["name"], where=large), "amount") == [None, 1, 4, 5, 7, 8]
+    assert values(merges.replaced(old, new, None, where=large), "amount") == [None, 1, 7, 8]
+    assert values(merges.replaced(old, new, None), "amount") == [7, 8]
+
+
+def test_a_change_rewrites_only_its_bucket_and_year_and_reading_stays_a_plain_scan(spark, warehouse_with):
+    warehouse = warehouse_with()
+    lines = [line(1, month(1), line_id=5), line(2, month(2)), line(3, month(13)), line(4, company_id="other")]
     with warehouse.transaction() as tx:
-        tx.upsert(LEDGER_LINES, frame(spark, LEDGER_LINES, [line(6, month(9), line_id=5)]))
+        tx.append(LEDGER_LINES, frame(spark, LEDGER_LINES, lines))
+    before = table_files(warehouse)
+    (own,) = [name for name in before - other_buckets(warehouse, "acme") if "year=2022" in name]
+    corrected = frame(spark, LEDGER_LINES, [line(6, month(9), line_id=5)])
+    with unreadable(before - {own}), warehouse.transaction() as tx:
+        tx.upsert(LEDGER_LINES, corrected)
     with started_jobs(spark) as jobs:
-        lines = warehouse.read(LEDGER_LINES)
-    (replaced,) = before - set(lines.inputFiles())
-    assert "month=2022-02-01" in replaced and values(lines, "amount") == [1, 2, 3, 4, 6] and not jobs
+        everything = warehouse.read(LEDGER_LINES)
+    assert before - table_files(warehouse) == {own} and values(everything, "amount") == [2, 3, 4, 6] and not jobs
+
+    near = warehouse.read(LEDGER_LINES, Scope(corrected))
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2022[^]]*bucket#\d+ = ", plan)
+    assert values(near, "amount") == [2, 6]
 
-    plan = lines.where(F.col("month") == month(3))._jdf.queryExecution().executedPlan().toString()
-    assert "Join" not in plan and re.search(r"PartitionFilters: \[[^]]*= 2022-03-01", plan)
-    assert values(warehouse.read(LEDGER_LINES, near=lines.where("amount = 4")), "amount") == [1, 4]
+
+def test_the_number_of_buckets_follows_the_ledger_and_then_stays(spark, tmp_path):
+    assert [buckets_for(size) for size in (0, 100 << 30, 100 << 40)] == [8, 100, 4096]
+    with Warehouse(spark, str(tmp_path), buckets=2).transaction() as tx:
+        tx.append(COMPANIES, companies(spark, *"abcdefgh"))
+    reopened = Warehouse(spark, str(tmp_path))
+    assert reopened.buckets == len(table_files(reopened)) == 2
+    with pytest.raises(ValueError, match="buckets"):
+        Warehouse(spark, str(tmp_path), buckets=3)
+
+
+def test_compacting_leaves_one_folder_per_partition(spark, warehouse_with):
+    warehouse = warehouse_with(ledger_lines=[line(1)])
+    with warehouse.transaction() as tx:
+        for _ in range(2):
+            tx.append(LEDGER_LINES, frame(spark, LEDGER_LINES, monthly_lines([2, 3])))
+    compact(warehouse)
+    assert len(table_files(warehouse)) == 1 and values(warehouse.read(LEDGER_LINES), "amount") == [1, 2, 2, 3, 3]
 
 
 def test_the_highest_id_follows_appends(spark, warehouse_with):
-    with warehouse_with(ledger_lines=[line(1, line_id=7, source_report_id=3)]).transaction() as tx:
+    warehouse = warehouse_with(ledger_lines=[line(1, line_id=7, source_report_id=3)])
+    with warehouse.transaction() as tx:
         assert (tx.highest(LEDGER_LINES, "line_id"), tx.highest(RAW_REPORTS, "report_id")) == (7, 0)
         with started_jobs(spark) as jobs:
             assert tx.highest(LEDGER_LINES, "source_report_id") == 3
         tx.append(LEDGER_LINES, frame(spark, LEDGER_LINES, [line(1, line_id=9)]))
         assert tx.highest(LEDGER_LINES, "line_id") == 9 and not jobs
+    with started_jobs(spark) as jobs, Warehouse(spark, warehouse.path("")).transaction() as tx:
+        assert tx.highest(LEDGER_LINES, "line_id") == 9
+    assert not jobs
 
 
 def test_assigned_ids_are_unused_distinct_and_independent_of_partitioning(spark):
