@@ -157,29 +157,42 @@ def _trace_skipped_causes(tx: Transaction, analysis: Analysis) -> None:
 def refresh_results(tx: Transaction, analysis: Analysis, run_time: datetime, with_contributors: bool = True) -> None:
     """``rebuild_results`` for only what loads and withdrawals have noted in ``changed_companies``, which is cleared.
 
-    Another catalogue or other settings than last time count as a change of every month. The reports of refreshed
-    companies become due. If nothing has changed, no ledger line is read and nothing is written.
+    In the first refresh every month counts as changed, as it does under another catalogue or other settings than last
+    time. The reports of refreshed companies become due. If nothing has changed, no ledger line is read and nothing is
+    written.
     """
-    ledger.take_stock(tx)
     recipe = sha256(repr((analysis.settings, analysis.catalog)).encode()).hexdigest()
-    months = _outdated_months(tx, analysis, recipe)
 
-    def note_analysed() -> None:
-        lines = months.prune(tx.read(tables.LEDGER_LINES, months))
-        totals = lines.groupBy(*MONTH_KEY).agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount_total"))
-        manner = {"recipe": F.lit(recipe), "is_traced": F.lit(with_contributors)}
-        tx.replace(tables.ANALYSED_MONTHS, months.settle(totals).withColumns(manner), months)
+    def note_analysed(months: Scope | None) -> None:
+        lines = tx.read(tables.LEDGER_LINES, months)
+        by_month = (months.prune(lines) if months else lines).groupBy(*MONTH_KEY)
+        totals = by_month.agg(F.count("*").alias("line_count"), F.sum("amount").alias("amount_total"))
+        totals = totals.withColumns({"recipe": F.lit(recipe), "is_traced": F.lit(with_contributors)})
+        tx.replace(tables.ANALYSED_MONTHS, months.settle(totals) if months else totals, months)
+        refreshed = months.keys if months else tx.read(tables.ANALYSED_MONTHS)
+        tx.append(tables.DUE_REPORTS, refreshed.select(*COMPANY_KEY).distinct())
+
+    if not (analysis.scope or tx.has(tables.ANALYSED_MONTHS)):
+        side_by_side(
+            tx.spark,
+            lambda: rebuild_results(tx, analysis, run_time, with_contributors),
+            lambda: note_analysed(None),
+            lambda: ledger.take_stock(tx),
+        )
+        tx.clear(tables.CHANGED_COMPANIES)
+        return
 
+    ledger.take_stock(tx)
     if with_contributors:
         _trace_skipped_causes(tx, analysis)
+    months = _outdated_months(tx, analysis, recipe)
     if months.size:
         companies = Scope.of(months.keys, COMPANY_KEY)
         side_by_side(
             tx.spark,
             lambda: rebuild_results(tx, analysis.within(companies), run_time, with_contributors, changed=months),
-            note_analysed,
+            lambda: note_analysed(months),
             lambda: tx.delete(tables.CHANGED_COMPANIES, companies),
-            lambda: tx.append(tables.DUE_REPORTS, companies.keys),
         )
 
 

@@ -229,6 +229,9 @@ class Transaction(Store):
         scope = _as_scope(scope) if scope is not None and self.folders(table) else None
         self.merge(table, lambda old: merges.replaced(old, new, scope, on, where), scope)
 
+    def clear(self, table: Table) -> None:
+        self.new_folders[table.name] = []
+
     def merge(self, table: Table, change: Callable[[DataFrame], DataFrame], scope: Scope | None = None) -> None:
         """Write ``change(old)`` in place of ``old``: the partitions that the keys of ``scope`` fall into, or all."""
         self._write(table, change(self.read(table, scope)), self._touched(table, scope))

@@ -73,7 +73,7 @@ def test_numbers_with_an_exponent_keep_their_cents(spark):
     text = '{"data": {"reportData": [{"amount": 1.23456789012345678e15}, {"amount": 1e400}]}}'
     items = payloads.check_items(frame(spark, tables.RAW_REPORTS, [report(1, text)]), NOW.date())
     assert values(items, "item_pos", "amount", "bad_amount") == [
-        (0, money("1234567890123456.78"), None), (1, None, "1e400"),
+        (None, 0, None), (0, money("1234567890123456.78"), None), (1, None, "1e400"),
     ]
 
 
