@@ -1,8 +1,9 @@
 """The main text of web pages, by scoring their trees.
 
-A page is parsed into its block elements. Those that tags, roles or names mark as furniture are set aside. Every
-paragraph then earns points for its length and commas and passes them up to its ancestors, less at each level. A
-container's points are discounted by its link density, and the best one is kept with those siblings that belong to it.
+A page is parsed into its block elements, and what is hidden or is furniture by its tag is set aside. Every paragraph
+then earns points for its length and commas and passes them up to its ancestors, less at each level. A container's
+points are discounted by its link density and by a name that suggests furniture. The best one is kept with the siblings
+that score well enough, less the parts that are both suspicious and poor in prose.
 """
 
 from __future__ import annotations
@@ -45,25 +46,38 @@ _WIDGETS = frozenset("audio button canvas label object select svg template video
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}}
 _CLOSED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}}
 
-# Words in classes, ids and roles that mark page furniture, and those that mark content.
+# Words in classes, ids and roles: those that mark furniture, those that may also be what an article is about, those
+# that say only where something lies, those that mark content, and those that describe a state rather than a part.
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion foot footer header login masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary contentinfo disqus
+    footer masthead nav navbar newsletter pager pagination popup promo replies sidebar signup sponsored""".split()
+)
+_AMBIGUOUS_NAMES = frozenset(
+    """advertising alert banner consent cookie cookies copyright dialog discussion foot header login menu modal
+    navigation notice related reply share sharing social sponsor subscribe toolbar widget""".split()
+)
+_LAYOUT_NAMES = frozenset(
+    "area articles bar block bottom box container left list page posts right section site top wrap wrapper".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
-_STATE_NAMES = frozenset("category has no open tag with".split())
+_STATE_NAMES = frozenset("has no tag with".split())
+_COMPOUND = re.compile(rf"({'|'.join(sorted(_FURNITURE_NAMES | _AMBIGUOUS_NAMES))})(?:{'|'.join(_LAYOUT_NAMES)})")
 
+_UNLIKELY, _DOUBTFUL = 0.05, 0.5
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 6)
 _MARKED_CONTENT_FACTOR = 3
 _HEADLINE_BONUS = 3
 _SIBLING_SHARE = 0.25
+_SENTENCE_POINTS = 2
+_LEAST_PROSE = 0.5
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An element whose text is the page's blocks from ``first`` up to ``end``."""
+    """An element whose text is the page's blocks from ``first`` up to ``end``.
+
+    ``trust`` is the share of points that its own name leaves it, and ``standing`` what its ancestors' names do too.
+    """
 
     tag: str
     parent: _Element | None
@@ -71,7 +85,11 @@ class _Element:
     end: int = 0
     names: frozenset[str] = frozenset()
     is_furniture: bool = False
+    trust: float = 1.0
+    standing: float = 1.0
     points: float = 0.0
+    prose_points: float = 0.0
+    paragraphs: int = 0
     chars: int = 0
     link_chars: int = 0
 
@@ -85,7 +103,16 @@ class _Element:
 
     @property
     def score(self) -> float:
-        return self.points * (1 - self.link_density) * (_MARKED_CONTENT_FACTOR if self.is_marked_content else 1)
+        factor = self.standing * (_MARKED_CONTENT_FACTOR if self.is_marked_content else 1)
+        return self.points * (1 - self.link_density) * factor
+
+    @property
+    def is_clutter(self) -> bool:
+        """Whether it is a list of links, or has too little prose to outweigh a suspicious name."""
+        if self.tag in ("div", "ol", "ul") and self.link_density > 0.8:
+            return True
+        prose = self.prose_points / max(self.paragraphs, 1) * (1 - self.link_density)
+        return self.trust < 1 and self.trust * prose < _LEAST_PROSE
 
 
 class _Block(NamedTuple):
@@ -96,14 +123,27 @@ class _Block(NamedTuple):
     link_chars: int
 
 
-def _names_and_hiding(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words of an element's classes, id and role, but for states such as "has-sidebar"; and if it is hidden."""
+def _trust_in(label: set[str]) -> float:
+    """An ambiguous word alone ("share") marks furniture. Beside a word of substance ("share price") it only may."""
+    if label & _FURNITURE_NAMES:
+        return _UNLIKELY
+    if label & _AMBIGUOUS_NAMES:
+        substance = label - _AMBIGUOUS_NAMES - _LAYOUT_NAMES - _CONTENT_NAMES
+        return _DOUBTFUL if any(map(str.isalpha, substance)) else _UNLIKELY
+    return 1.0
+
+
+def _names_and_hiding(attributes: str) -> tuple[frozenset[str], float, bool]:
+    """The words of an element's classes, id and role, the trust that they leave, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = [{part.lower() for part in _NAME_PART.findall(label)} for label in labels]
-    names = frozenset().union(*(parts for parts in words if not parts & _STATE_NAMES))
+    labels = []
+    for label in " ".join(values.get(name, "") for name in ("class", "id", "role")).split():
+        words = {part.lower() for part in _NAME_PART.findall(label)}
+        if not words & _STATE_NAMES:
+            labels.append({found[1] if (found := _COMPOUND.fullmatch(word)) else word for word in words})
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    return names, is_hidden or bool(_HIDING_STYLE.search(values.get("style", "")))
+    is_hidden = is_hidden or bool(_HIDING_STYLE.search(values.get("style", "")))
+    return frozenset().union(*labels), min(map(_trust_in, labels), default=1.0), is_hidden
 
 
 class _Page:
@@ -155,15 +195,17 @@ class _Page:
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             self._text(" " if tag in ("br", "hr") else "")
             return
-        names, is_hidden = _names_and_hiding(attributes) if attributes else (frozenset(), False)
-        is_furniture = is_hidden or tag in _FURNITURE or tag in _WIDGETS or bool(names & _FURNITURE_NAMES)
-        if self._skipped or (is_furniture and tag not in _BLOCKS and tag not in ("html", "body") and not self._in_code):
+        names, trust, is_hidden = _names_and_hiding(attributes) if attributes else (frozenset(), 1.0, False)
+        is_furniture = is_hidden or tag in _FURNITURE or tag in _WIDGETS
+        is_insert = is_furniture or (bool(names) and names <= _FURNITURE_NAMES)
+        if self._skipped or (is_insert and tag not in _BLOCKS and tag not in ("html", "body") and not self._in_code):
             self._skipped.append(tag)
         elif tag in _BLOCKS:
             while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSED_BY.get(tag, ()):
                 self._close()
             self._end_block()
-            self.elements.append(_Element(tag, self._open[-1], len(self.blocks), 0, names, is_furniture))
+            trust = 1.0 if tag in _HEADINGS else trust
+            self.elements.append(_Element(tag, self._open[-1], len(self.blocks), 0, names, is_furniture, trust))
             self._open.append(self.elements[-1])
             self._open_tags[tag] += 1
         elif tag == "a":
@@ -188,47 +230,68 @@ class _Page:
 
 
 def _content_blocks(page: _Page) -> list[_Block]:
-    """The blocks outside furniture. A wrapper around the page's article, or the article's own header, is none."""
-    holds_article, in_article = set(), set()
+    """The blocks outside furniture. Nothing is held against a wrapper of the page's article, or a header inside it."""
+    holds_article, holds_heading, in_article, in_section = set(), set(), set(), set()
     for element in reversed(page.elements[1:]):
         if element in holds_article or element.tag in ("h1", "main"):
             holds_article.update((element, element.parent))
+        if element in holds_heading or element.tag in _HEADINGS:
+            holds_heading.update((element, element.parent))
     ends = [0, *accumulate(len(text) for _, text, _ in page.blocks)]
     for element in page.elements[1:]:
-        if element.tag == "article" or element.parent.is_marked_content or element.parent in in_article:
+        parent = element.parent
+        if element.tag == "article" or parent.is_marked_content or parent in in_article:
             in_article.add(element)
+        if parent.tag in ("article", "section") or parent in in_section:
+            in_section.add(element)
         is_wrapper = element.tag in ("article", "div", "form", "main") and element.end - element.first > 2
         is_wrapper = is_wrapper and 2 * (ends[element.end] - ends[element.first]) > ends[-1]
-        is_spared = element in holds_article and (is_wrapper or element in in_article)
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_spared)
+        is_own_header = "header" in (element.tag, *element.names) and element in in_section and element in holds_heading
+        if is_own_header or (element in holds_article and (is_wrapper or element in in_article)):
+            element.is_furniture, element.trust = False, 1.0
+        element.is_furniture |= parent.is_furniture
+        element.standing = parent.standing * element.trust
     return [block for block in page.blocks if not block.element.is_furniture]
 
 
+def _points(block: _Block) -> float:
+    """For length and commas, as far as the text is not in links."""
+    points = min(len(block.text) / 25, 1) + block.text.count(",") + block.text.count("，") + len(block.text) / 100
+    return points * max(1 - block.link_chars / len(block.text), 0)
+
+
 def _score(page: _Page, blocks: list[_Block]) -> None:
     """Pass each block's points to the containers above it, which paragraphs, lists and tables are not.
 
-    A container that holds a headline gets more for its own paragraphs, so a long discussion does not outweigh it.
+    Points lose the trust of each element that they leave. A container that holds a headline gets more for its own
+    paragraphs, so a long discussion does not outweigh it.
     """
-    containers = {None: None}
+    containers = {None: (None, 1.0)}
     for element in page.elements:
+        above, trust = containers[element.parent]
         is_container = element.tag not in _PARAGRAPHS and element.tag not in _GROUPINGS
-        containers[element] = element if is_container else containers[element.parent]
-    headed = {containers[block.element] for block in blocks if block.element.tag == "h1"}
-    for element, text, link_chars in blocks:
-        element.chars += len(text)
-        element.link_chars += link_chars
-        points = min(len(text) / 25, 1) + text.count(",") + text.count("，") + len(text) / 100
-        points *= max(1 - link_chars / len(text), 0)
-        container = containers[element]
+        containers[element] = (element, 1.0) if is_container else (above, trust * element.trust)
+    headed = {containers[block.element][0] for block in blocks if block.element.tag == "h1"}
+    for block in blocks:
+        element, points = block.element, _points(block)
+        element.chars += len(block.text)
+        element.link_chars += block.link_chars
+        if element.tag not in _HEADINGS:
+            element.prose_points += min(points, _SENTENCE_POINTS)
+            element.paragraphs += 1
+        container, trust = containers[element]
         if container in headed and element.tag != "h1":
-            container.points += _HEADLINE_BONUS * points
+            container.points += _HEADLINE_BONUS * points * trust
         for share in _ANCESTOR_SHARES:
             if container:
-                container.points += share * points
-                container = containers[container.parent]
+                container.points += share * points * trust
+                points *= trust * container.trust
+                container, trust = containers[container.parent]
     for element in reversed(page.elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
+        element.parent.prose_points += element.prose_points * element.trust
+        element.parent.paragraphs += element.paragraphs
 
 
 def _article_parts(page: _Page) -> list[_Element]:
@@ -242,15 +305,20 @@ def _article_parts(page: _Page) -> list[_Element]:
         best.parent.points, best.parent.names = best.points, best.parent.names | best.names
         best = best.parent
 
+    headline = max((at for at in range(best.first) if page.blocks[at].element.tag == "h1"), default=-1)
+
     def belongs(sibling: _Element) -> bool:
+        is_inside_content = best.parent.is_marked_content
         if sibling.tag in _HEADINGS:
-            return sibling.first < best.first or best.parent.is_marked_content
-        if sibling.link_density > 0.25 or not sibling.chars:
+            return sibling.first < best.first or is_inside_content
+        if sibling.link_density > 0.25 or not sibling.chars or sibling.is_clutter:
             return False
-        if best.parent.is_marked_content or (best.names and (sibling.tag, sibling.names) == (best.tag, best.names)):
+        if sibling.tag in _PARAGRAPHS or sibling.tag in _GROUPINGS:
+            return is_inside_content or sibling.chars > 80
+        is_alike = sibling.tag == best.tag and (best.tag == "section" or (best.names and sibling.names == best.names))
+        if is_alike or (is_inside_content and sibling.first <= headline < sibling.end):
             return True
-        is_prose = sibling.tag in _PARAGRAPHS | _GROUPINGS and sibling.chars > 80
-        return is_prose or sibling.score >= _SIBLING_SHARE * best.score * (1 if sibling.names == best.names else 2)
+        return sibling.score >= _SIBLING_SHARE * best.score * (1 if sibling.names == best.names else 2)
 
     return [part for part in page.elements if part is best or (part.parent is best.parent and belongs(part))]
 
@@ -262,8 +330,7 @@ def main_text(html: str) -> str:
     _score(page, blocks)
     kept = set(_article_parts(page))
     for element in page.elements:
-        is_menu = element.tag in ("div", "ol", "ul") and element.link_density > 0.8
-        if element.parent in kept and not is_menu:
+        if element.parent in kept and not element.is_clutter:
             kept.add(element)
     return " ".join(text for element, text, _ in blocks if element in kept)
 

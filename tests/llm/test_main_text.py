@@ -5,7 +5,7 @@ import time
 import pytest
 from hypothesis import given, settings, strategies
 
-from ledgerloom.llm.main_text import extract_main_text, main_text
+from ledgerloom.llm.main_text import _content_blocks, _Page, _score, extract_main_text, main_text
 from tests.llm.support import passes_through, prose, table, with_clashing_columns
 from tests.support import values
 
@@ -40,6 +40,86 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<html>{head}<body class='menu'><!-- <p>no</p> -->{LAYOUTS[layout]}") == ARTICLE
 
 
+OWN_PARTS = {
+    f'<section id="social-impact"><h2>Impact</h2><p>{TWO}</p></section>': f"Impact {TWO}",
+    '<h2 id="related-work">Related work</h2>': "Related work",
+    '<h2 class="section-header">Method</h2>': "Method",
+    '<div class="section-header"><h2>Method</h2></div>': "Method",
+    '<p>It closed at <span class="share-price">12.50</span> today.</p>': "It closed at 12.50 today.",
+    "<header><h2>Part two</h2><p>The lead.</p></header>": "Part two The lead.",
+    '<div class="alert-warning"><p>Unplug the machine before you open it.</p></div>': (
+        "Unplug the machine before you open it."
+    ),
+}
+FOREIGN_PARTS = [
+    f'<div class="comments-open"><p>{OTHER}</p><p>{OTHER}</p></div>',
+    f'<ol class="commentlist"><li>{OTHER}<li>{OTHER}</ol>',
+    f'<div id="disqus_thread"><p>{OTHER}</p></div>',
+    '<div class="category-menu"><p>Sport</p><p>Travel and leisure</p><a href="/all">All of our categories</a></div>',
+    f'<div class="related-posts"><h3>More</h3><p>{TWO}</p></div>',
+]
+
+
+@pytest.mark.parametrize("part", OWN_PARTS)
+def test_a_name_alone_removes_no_prose_heading_or_inline_text(part):
+    assert main_text(f"<article><h1>Title</h1>{BODY}{part}</article>") == f"{ARTICLE} {OWN_PARTS[part]}"
+
+
+@pytest.mark.parametrize("part", FOREIGN_PARTS)
+def test_comments_and_menus_go_inside_the_article_and_beside_it(part):
+    for frame in ("<article><h1>Title</h1>{}{}</article>", "<main><div><h1>Title</h1>{}</div>{}</main>"):
+        assert main_text(frame.format(BODY, part)) == ARTICLE
+
+
+def test_siblings_earn_their_place_also_inside_main():
+    parts = f"<div><h1>Title</h1></div><div class='story'>{BODY}</div><div>Follow us</div>"
+    assert main_text(f"<main>{parts}</main>") == ARTICLE
+    assert main_text(f"<main><div><h1>Title</h1>{BODY}</div><div>Follow us</div></main>") == ARTICLE
+
+
+def test_an_article_is_found_under_a_misleading_name():
+    assert main_text(f"<div><ul>{LINKS}</ul></div><div class='widget'><h2>Title</h2>{BODY}</div>") == ARTICLE
+
+
+def plain_scores(page, blocks):
+    """Each container's score, gathered from the top down by recursion."""
+    children = {element: [child for child in page.elements if child.parent is element] for element in page.elements}
+    containers = "body article aside div footer form header main nav section td".split()
+
+    def below(element, depth=0, trust=1.0):
+        yield from ((block, depth, trust) for block in blocks if block.element is element)
+        for child in children[element]:
+            yield from below(child, depth + (child.tag in containers), trust * child.trust)
+
+    def standing(element):
+        return element.trust * standing(element.parent) if element else 1
+
+    def score(element):
+        found, points = list(below(element)), 0
+        is_headed = any(block.element.tag == "h1" and depth == 0 for block, depth, _ in found)
+        for (source, text, linked), depth, trust in found:
+            share = [1, 1 / 2, 1 / 4, 1 / 6, 0][min(depth, 4)] + 3 * (is_headed and depth == 0 and source.tag != "h1")
+            earned = min(len(text) / 25, 1) + text.count(",") + len(text) / 100
+            points += share * trust * earned * (1 - linked / len(text))
+        density = sum(block.link_chars for block, *_ in found) / max(sum(len(block.text) for block, *_ in found), 1)
+        return points * (1 - density) * standing(element) * (3 if element.is_marked_content else 1)
+
+    return [score(element) if element.tag in containers else 0 for element in page.elements]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_scores_equal_a_plain_recursive_scorer(layout):
+    page = _Page(f"<div><div>{''.join([*OWN_PARTS, *FOREIGN_PARTS])}<p>a, b, c</p></div></div>{LAYOUTS[layout]}")
+    blocks = _content_blocks(page)
+    _score(page, blocks)
+    assert [element.score for element in page.elements] == pytest.approx(plain_scores(page, blocks))
+
+
+def test_a_very_long_page_comes_out_whole():
+    paragraphs = [prose(number, 20) for number in range(5000)]
+    assert main_text(f"<nav>{LINKS}</nav><div><p>{'<p>'.join(paragraphs)}</div>") == " ".join(paragraphs)
+
+
 def test_references_white_space_and_inline_markup():
     html = """<article><p title="a>b"> Fish &amp;\n\tchips&nbsp;&#x20AC;5 &lt;p&gt; 1 < 2, un<i>broken</i>
         <a href="/x">link</a>.</p><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><pre> e\n f </pre></article>"""
