@@ -13,7 +13,10 @@ import numpy as np
 
 DECAY = 0.5
 SUBSEQUENCES = 64**3
-"""The word's end, a to z, and 37 symbols that all other characters are folded into."""
+"""The word's end, a to z, and 37 symbols that all other characters are hashed to by their code points.
+
+The letters of one alphabet thus stay apart, while two characters 37 code points from each other count as equal.
+"""
 
 _WORDS_AT_ONCE = 512
 

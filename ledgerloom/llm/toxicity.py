@@ -4,15 +4,21 @@ A sentence is as toxic as its worst word, so the machine is trained on sentences
 2002). Labelled texts may be single sentences or longer. All sentences of a clean text are clean. Of a toxic text, the
 worst sentence and any that the machine already flags are toxic; that choice and the machine are refined in turn. A
 logistic curve over the highest margins in a text, fitted on texts that their machine has not seen, gives its score.
+
+The kernel reads one word at a time. Pieces with white space between them are read as one word if they are all single
+characters, or if together they spell a toxic word that was learned.
 """
 
 from __future__ import annotations
 
+import random
 import re
 import string
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -33,24 +39,27 @@ _SPELLED_OUT = re.compile(r" \S \S(?: \S)+(?= )")
 # Digits that are written for the letters they resemble.
 _LOOK_ALIKES = str.maketrans("013457", "oieast")
 
-_REFINEMENTS = 2
 _FOLDS = 3
-_CLEAN_WORDS_PER_ROUND = 800
+_CLEAN_WORDS_AT_ONCE = 800
+_MARGIN_TOLERANCE = 0.5
 _VARIANTS_PER_WORD = 3
-_MAX_TOXIC_WORDS = 1000
 _ERROR_COST = 10.0
 _SURPRISE = 9.0
 _BYTES_AT_ONCE = 2 << 20
 _REMEMBERED_WORDS = 600_000
 
 
+def _bare_words(text: str) -> list[str]:
+    return _PUNCTUATION.sub("", text.lower()).replace("_", "").split()
+
+
 def split_words(text: str) -> list[str]:
     """Lower-cased words without punctuation, so "i.d.i.o.t" is "idiot". So is "i d i o t", beside its letters.
 
     A very long word gives overlapping parts that cover all of it.
     """
-    bare = _PUNCTUATION.sub("", text.lower()).replace("_", "").replace("\n", " ")
-    words = bare.split() + [run.replace(" ", "") for run in _SPELLED_OUT.findall(f" {bare} ")]
+    words = _bare_words(text)
+    words += [run.replace(" ", "") for run in _SPELLED_OUT.findall(f" {' '.join(words)} ")]
     if max(map(len, words), default=0) <= _LONGEST_WORD:
         return words
     step = _LONGEST_WORD // 2
@@ -62,6 +71,18 @@ def _respelled(word: str) -> str:
     return word if word.isalpha() or word.isdigit() else word.translate(_LOOK_ALIKES)
 
 
+def _rejoined(words: list[str], insults: frozenset[str], beginnings: set[str], openers: set[str]) -> Iterator[str]:
+    """Runs of ``words`` that start with one of the ``openers`` and spell an insult, so "st up id" gives "stupid"."""
+    for start in compress(range(len(words)), map(openers.__contains__, words)):
+        joined = words[start]
+        for word in words[start + 1 : start + _LONGEST_WORD]:
+            joined += word
+            if _respelled(joined) in insults:
+                yield joined
+            if joined.translate(_LOOK_ALIKES) not in beginnings:
+                break
+
+
 def _evidence(margins: np.ndarray) -> list[float]:
     """What the curve sees of a text: its highest margin, the mean of its two highest and of its top 1%, and a one.
 
@@ -78,12 +99,16 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel(NamedTuple):
-    """The ``landmarks`` with their ``coefficients`` and the ``bias`` give a word's margin; ``curve`` scores a text."""
+    """The ``landmarks`` with their ``coefficients`` and the ``bias`` give a word's margin; ``curve`` scores a text.
+
+    ``insults`` are the words that the machine was taught as toxic and flags.
+    """
 
     landmarks: list[str]
     coefficients: np.ndarray
     bias: float
     curve: np.ndarray | None = None
+    insults: frozenset[str] = frozenset()
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         return project(list(map(_respelled, words)), combine(self.landmarks, self.coefficients)) + self.bias
@@ -116,7 +141,7 @@ class _Sample:
         for text in np.flatnonzero(chosen & self.is_toxic):
             worst = np.array([sentence[margins[sentence].argmax()] for sentence in self.sentences[text]], np.int64)
             votes.update(np.unique(worst[margins[worst] >= min(margins[worst].max(initial=-np.inf), 0)]))
-        return np.array(votes.most_common(_MAX_TOXIC_WORDS)).T
+        return np.array(votes.most_common()).T
 
     def _suspicion(self, in_toxic: np.ndarray, in_clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What counts alone say of each word: a ranking, and 1 if it is plainly toxic, -1 if plainly not, else 0.
@@ -133,32 +158,44 @@ class _Sample:
     def fit(self, chosen: np.ndarray, landmarks: int) -> ToxicityModel:
         """Train a machine on the ``chosen`` texts. Its landmarks are toxic words and the clean ones most like them.
 
-        Every clean text speaks for its words, also for one that was picked as the worst of a toxic sentence.
+        Every clean text speaks for its words, also for one that was picked as the worst of a toxic sentence. Clean
+        words join the working set as they come near the boundary, the worst first. Training goes on until no other
+        does, and the machine flags the same toxic words as an earlier one did.
         """
         in_toxic, in_clean = self._texts_per_word(chosen & self.is_toxic), self._texts_per_word(chosen & ~self.is_toxic)
-        model = ToxicityModel([], np.empty(0), -1.0)
         if not (in_toxic.any() and in_clean.any()):
-            return model
-        random = np.random.default_rng(0)
+            return ToxicityModel([], np.empty(0), -1.0)
         ranking, verdicts = self._suspicion(in_toxic, in_clean)
-        margins, clean = (ranking - ranking.max() - 1) / (np.ptp(ranking) + 1), np.empty(0, np.int64)
-        innocent = np.flatnonzero(in_clean)
-        for _ in range(1 + _REFINEMENTS):
+        margins, innocent = (ranking - ranking.max() - 1) / (np.ptp(ranking) + 1), np.flatnonzero(in_clean)
+
+        def worst(words: np.ndarray, badness: np.ndarray, count: int) -> np.ndarray:
+            return words[np.argsort(-badness[words], kind="stable")[:count]]
+
+        typical = worst(innocent, in_clean / np.random.default_rng(0).random(len(in_clean)), _CLEAN_WORDS_AT_ONCE // 2)
+        clean = np.union1d(typical, worst(innocent, margins, _CLEAN_WORDS_AT_ONCE))
+        peaks, flagged_before = margins - 1, set()
+        while True:
             toxic, votes = self._toxic_words(chosen, margins + 100 * verdicts)
-            hardest = innocent[np.argsort(-margins[innocent], kind="stable")[:_CLEAN_WORDS_PER_ROUND]]
-            typical = innocent[np.argsort(random.random(len(innocent)) / in_clean[innocent])[: len(hardest) // 2]]
-            clean = np.unique(np.concatenate([clean, hardest, typical]))
-
-            # Misspelt copies of the toxic words, at a low weight, keep the boundary clear of such disguises.
-            variants = [_with_insertion(word, random) for word in self.words[toxic].repeat(_VARIANTS_PER_WORD)]
-            weights = [np.sqrt(votes), np.sqrt(votes).repeat(_VARIANTS_PER_WORD) / 10, in_clean[clean]]
-            signs = np.repeat([1.0, -1.0], [len(toxic) + len(variants), len(clean)])
-            marks = list(self.words[np.concatenate([toxic[: landmarks // 2], random.permutation(hardest)])[:landmarks]])
-            words = [*self.words[toxic], *variants, *self.words[clean]]
-            solution = fit_svm(words, signs, _ERROR_COST * np.concatenate(weights), marks)
-            model = ToxicityModel(marks, solution[:-1], solution[-1])
+            marks = list(self.words[np.append(toxic[: landmarks // 2], worst(clean, peaks, landmarks))[:landmarks]])
+            model = _fit_machine(self.words[toxic], np.sqrt(votes), self.words[clean], in_clean[clean], marks)
             margins = model.margins(self.words)
-        return model
+            peaks, flagged = np.maximum(peaks, margins), frozenset(self.words[toxic[margins[toxic] > 0]])
+            violating = np.setdiff1d(innocent[margins[innocent] > _MARGIN_TOLERANCE - 1], clean)
+            if flagged in flagged_before and not len(violating):
+                return model._replace(insults=flagged)
+            flagged_before.add(flagged)
+            clean = np.union1d(clean, worst(violating, margins, _CLEAN_WORDS_AT_ONCE))
+
+
+def _fit_machine(
+    toxic: np.ndarray, toxic_weights: np.ndarray, clean: np.ndarray, clean_weights: np.ndarray, landmarks: list[str]
+) -> ToxicityModel:
+    """Misspelt copies of the toxic words, at a low weight, keep the boundary clear of such disguises."""
+    variants = [variant for word in toxic for variant in _with_insertions(word)]
+    weights = np.concatenate([toxic_weights, toxic_weights.repeat(_VARIANTS_PER_WORD) / 10, clean_weights])
+    signs = np.repeat([1.0, -1.0], [len(toxic) + len(variants), len(clean)])
+    solution = fit_svm([*toxic, *variants, *clean], signs, _ERROR_COST * weights, landmarks)
+    return ToxicityModel(landmarks, solution[:-1], solution[-1])
 
 
 def _without_near_copies(texts: Sequence[str]) -> list[int]:
@@ -172,9 +209,11 @@ def _without_near_copies(texts: Sequence[str]) -> list[int]:
     return originals
 
 
-def _with_insertion(word: str, random: np.random.Generator) -> str:
-    place = random.integers(len(word) + 1)
-    return word[:place] + random.choice(list(string.ascii_lowercase)) + word[place:]
+def _with_insertions(word: str) -> list[str]:
+    """Copies of a word with one more letter each, the same ones every time."""
+    chance = random.Random(word)
+    places = chance.choices(range(len(word) + 1), k=_VARIANTS_PER_WORD)
+    return [word[:place] + chance.choice(string.ascii_lowercase) + word[place:] for place in places]
 
 
 def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
@@ -196,11 +235,13 @@ def fit_toxicity_model(texts: Sequence[str], is_toxic: Sequence[bool], landmarks
     sample = _Sample([texts[index] for index in originals], [is_toxic[index] for index in originals])
     folds = np.argsort(np.argsort(sample.is_toxic, kind="stable")) % _FOLDS
     evidence = np.empty((len(originals), len(_evidence(np.empty(0)))))
-    for fold in range(_FOLDS):
-        margins = sample.fit(folds != fold, landmarks).margins(sample.words)
+    with ThreadPoolExecutor(_FOLDS + 1) as threads:
+        *partial_models, model = threads.map(lambda fold: sample.fit(folds != fold, landmarks), range(_FOLDS + 1))
+    for fold, partial_model in enumerate(partial_models):
+        margins = partial_model.margins(sample.words)
         for text in np.flatnonzero(folds == fold):
             evidence[text] = _evidence(margins[sample.texts[text]])
-    return sample.fit(folds >= 0, landmarks)._replace(curve=_fit_curve(evidence, sample.is_toxic))
+    return model._replace(curve=_fit_curve(evidence, sample.is_toxic))
 
 
 def train_toxicity_model(
@@ -231,14 +272,30 @@ def train_toxicity_model(
 def _score_texts(model: ToxicityModel, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Score texts a few megabytes at a time. The kernel is evaluated once for each word that is not remembered."""
     margin_of: dict[str, float] = {}
+    beginnings, openers = {word[:end] for word in model.insults for end in range(1, len(word))}, set()
+    rejoined = partial(_rejoined, insults=model.insults, beginnings=beginnings, openers=openers)
+
+    def remember(words: Iterable[str]) -> None:
+        if new := list(set(words).difference(margin_of)):
+            margin_of.update(zip(new, model.margins(new).tolist()))
+            openers.update(word for word in new if word.translate(_LOOK_ALIKES) in beginnings)
+
     for texts in batches:
         evidence, worst_words = [], []
         for part in slices(texts, _BYTES_AT_ONCE):
-            split = [split_words(text.decode(errors="replace")) for text in part.to_pylist()]
+            decoded = [text.decode(errors="replace") for text in part.to_pylist()]
+            split, gapped = list(map(split_words, decoded)), []
             if len(margin_of) > _REMEMBERED_WORDS:
                 margin_of.clear()
-            new = list(set(chain.from_iterable(split)).difference(margin_of))
-            margin_of.update(zip(new, model.margins(new).tolist()))
+            remember(chain.from_iterable(split))
+            for text, words in zip(decoded, split):
+                # Few texts have such a run, so only those are cut into sentences.
+                if any(rejoined(words)):
+                    present, sentences = set(words), map(_bare_words, _SENTENCE_END.split(text))
+                    found = [word for sentence in sentences for word in rejoined(sentence) if word not in present]
+                    words += found
+                    gapped += found
+            remember(gapped)
             for words in split:
                 margins = np.fromiter(map(margin_of.__getitem__, words), float, len(words))
                 evidence.append(_evidence(margins))

@@ -1,11 +1,12 @@
 """The ready-made queries on the sample tables."""
 
+import random
 import re
 from html import unescape
 
 import pytest
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import queries, toxicity
 from ledgerloom.queries.plain_sql import SqlFiles
 from tests.support import differences_from_sql, records, values
 
@@ -34,6 +35,18 @@ def test_toxicity_is_recognised_in_held_out_documents(spark, large_data):
     assert caught > 0.9 * sum(row["toxic"] for row in rows) and caught > 0.9 * sum(row["predicted"] for row in rows)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_toxicity_is_recognised_in_any_order_of_the_training_rows(spark, large_data, monkeypatch, seed):
+    sample_texts = toxicity.sample_texts
+
+    def shuffled(*arguments):
+        rows = sample_texts(*arguments)
+        return random.Random(seed).sample(rows, len(rows))
+
+    monkeypatch.setattr(toxicity, "sample_texts", shuffled)
+    test_toxicity_is_recognised_in_held_out_documents(spark, large_data)
+
+
 def test_the_mixture_is_as_large_as_the_corpus(spark, small_data):
     mixture = records(queries.source_mixture(spark, small_data))
     words = sum(len(text.split()) for text in values(queries.read_table(spark, small_data, "documents"), "text"))

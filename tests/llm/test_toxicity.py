@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ledgerloom.llm.string_kernel import DECAY, combine, kernel_matrix, project
+from ledgerloom.llm.string_kernel import DECAY, combine, fit_svm, kernel_matrix, project
 from ledgerloom.llm.toxicity import fit_toxicity_model, score_toxicity, split_words, train_toxicity_model
 from tests.llm.support import ODD_TEXTS, corpus, passes_through, prose, table, with_clashing_columns
 from tests.support import values
@@ -44,6 +44,27 @@ def test_the_kernel_equals_an_enumeration_of_subsequences():
     assert project(words, combine(landmarks, coefficients)) == pytest.approx(expected @ coefficients, abs=1e-5)
 
 
+def test_with_all_words_as_landmarks_the_machine_is_the_full_kernel_one():
+    words = [*INSULTS, *sorted(set(split_words(prose(1, 50))))]
+    signs, costs = np.where(np.arange(len(words)) < len(INSULTS), 1.0, -1.0), np.linspace(1, 10, len(words))
+    kernel = np.array([[plain_kernel(one, other) for other in words] for one in words])
+    # Coordinate descent on the dual problem. The added 1 stands for the bias.
+    hessian, duals = np.outer(signs, signs) * (kernel + 1) + np.diag(0.5 / costs), np.zeros(len(words))
+    for at in [*range(len(words))] * 500:
+        duals[at] = max(duals[at] + (1 - hessian[at] @ duals) / hessian[at, at], 0)
+    *coefficients, bias = fit_svm(words, signs, costs, words)
+    assert kernel @ coefficients + bias == pytest.approx((kernel + 1) @ (signs * duals), abs=0.01)
+
+
+def test_training_goes_on_until_no_clean_word_is_flagged_however_few_join_at_once(monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.toxicity._CLEAN_WORDS_AT_ONCE", 2)
+    harmless = ["nitwick", "blockhouse", "numbskill", "dimwood", "scoutdrill", "headblock", "skull", "roundel", "mwit"]
+    clean = [sentence(seed, harmless[seed % 9]) for seed in range(100, 190)]
+    toxic = [sentence(seed, INSULTS[seed % 5]) for seed in range(60)]
+    model = fit_toxicity_model(toxic + clean, [True] * 60 + [False] * 90, landmarks=60)
+    assert model.margins(split_words(" ".join(clean))).max() < 0 < model.margins(INSULTS).min()
+
+
 def test_no_part_of_a_long_word_is_left_out():
     assert any("nitwit" in part for part in split_words("x" * 1001 + "nitwit"))
 
@@ -68,6 +89,14 @@ def test_gapped_and_padded_insults_are_caught_also_at_the_end_of_a_long_text(spa
     assert values(score_toxicity(corpus(spark, texts), model), "predicted") == [1] * len(texts)
 
 
+def test_insults_cut_by_white_space_are_caught_within_a_sentence(spark, model):
+    gapped = ["nit wit", "sc ound rel", "d - i - m - w - i - t", "n\ti  t\tw  i\tt", "bl0ck h34d", "numb , skull"]
+    texts = [sentence(seed, pieces) for seed, pieces in enumerate([*gapped, "nit. Wit"])]
+    whole = ["nitwit", "scoundrel", "dimwit", "nitwit", "bl0ckh34d", "numbskull"]
+    *scored, across = values(score_toxicity(corpus(spark, texts), model), "doc_id", "predicted", "worst_word")
+    assert scored == [(number, 1, word) for number, word in enumerate(whole)] and across[2] != "nitwit"
+
+
 def test_digits_are_read_as_letters_inside_words_but_not_in_numbers(spark, model):
     words = ["n17w17", "bl0ckh34d", "5c0undr3l", "num8", "1717", "2024", "h2o"]
     texts = [sentence(seed, word) for seed, word in enumerate(words)]
