@@ -75,3 +75,7 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert values(find_benchmark_leaks(corpus(spark, [prose(1)]), benchmark(spark, [])), "contaminated") == [False]
+
+
+def test_an_empty_table_has_no_leaks(spark):
+    assert find_benchmark_leaks(corpus(spark, []), benchmark(spark, [(1, prose(1))])).isEmpty()

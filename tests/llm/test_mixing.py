@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from ledgerloom.llm.mixing import MixTarget, mix_sources, temperature_weights
 from tests.llm.support import passes_through, plan_of, prose, table, with_clashing_columns
@@ -52,6 +53,32 @@ def test_every_source_meets_its_budget_with_even_repeats_however_the_input_is_la
     assert values(again, "doc_id", "epoch") == sorted((row["doc_id"], row["epoch"]) for row in drawn)
 
 
+def chained_hash(*parts):
+    """Spark's ``xxhash64``, unsigned, of the 32-bit seed 0 and then these texts and long integers."""
+    value = xxh64_intdigest(bytes(4), 42)
+    for part in parts:
+        value = xxh64_intdigest(part.encode() if isinstance(part, str) else part.to_bytes(8, "little"), value)
+    return value
+
+
+def test_the_mixture_equals_a_plain_replay_of_the_block_permutations(spark):
+    rows = [(n, prose(n, 1 + n % 20), "web" if n % 10 else "books") for n in range(400)]
+    drawn, expected = records(mix_sources(table(spark, "doc_id long, text string, source string", rows))), []
+    for source, weight in {(row["source"], row["source_weight"]) for row in drawn}:
+        own = [(n, (chained_hash(n, text) + 2**63) % 2**64 - 2**63) for n, text, name in rows if name == source]
+        blocks, room = math.ceil(math.sqrt(len(own))), round(weight * 4200)
+        for epoch in range(5):
+            for doc_id, _ in sorted(own, key=lambda doc: (chained_hash(source, epoch, doc[1] % blocks), doc[1])):
+                tokens = 1 + doc_id % 20
+                expected += [(doc_id, epoch)] * (tokens / 2 < room)
+                room -= tokens
+    assert sorted((row["doc_id"], row["epoch"]) for row in drawn) == sorted(expected)
+
+
+def test_an_empty_table_gives_an_empty_mixture(spark):
+    assert mix_sources(table(spark, "doc_id long, text string, source string", [])).isEmpty()
+
+
 def test_nulls_repeated_rows_and_clashing_columns(spark):
     rows = [(1, "a b", "s"), (1, "a b", "s"), (None, None, "s"), (2, "x " * 50_000, "s"), (3, None, "void")]
     docs = with_clashing_columns(table(spark, "doc_id long, text string, source string", rows), "epoch")

@@ -77,3 +77,7 @@ def test_every_bin_is_filled_and_agreement_is_concentrated_at_the_similarity(siz
         assert np.array_equal(np.minimum(one, other), similarity_sketch(elements, 128)) and len(set(one)) == 128
         estimates.append(np.mean(one == other))
     assert abs(np.mean(estimates) - 0.5) < 0.02 and np.std(estimates) < 1.2 * (0.25 / 128) ** 0.5
+
+
+def test_an_empty_table_has_no_classes(spark):
+    assert find_near_duplicates(corpus(spark, [])).isEmpty()
