@@ -135,6 +135,16 @@ def assign_shards(
     return _assign(docs, shards, order, size, partition_bytes)
 
 
+def shuffle_into_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
+    """``assign_shards`` in a random order that ``seed`` fixes, in which the copies of a row go their own ways.
+
+    Nothing tells copies apart, so all rows are numbered first, at the cost of a second shuffle. Rows that do differ in
+    some column, such as the ``epoch`` of a mixture, need only ``assign_shards`` with a hash of it in the order.
+    """
+    numbered = materialize(assign_shards(docs, 1), "numbered")
+    return assign_shards(numbered, shards, order=[F.xxhash64(F.lit(seed), "slot")])
+
+
 def write_shards(placed: DataFrame, path: str) -> None:
     """Write the result of ``assign_shards`` to a new folder: a subfolder per shard, each file in slot order."""
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

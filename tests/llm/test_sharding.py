@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from ledgerloom.llm.sharding import assign_shards, write_shards
+from ledgerloom.llm.sharding import assign_shards, shuffle_into_shards, write_shards
 from tests.llm.support import ODD_TEXTS, corpus, passes_through, plan_of, prose, table, with_clashing_columns
 from tests.support import values
 
@@ -43,3 +43,15 @@ def test_a_huge_document_few_rows_and_clashing_columns(spark):
     placed = assign_shards(docs, 4)
     assert values(placed, "doc_id", "size", "shard", "slot") == [(0, 2, 0, 0), (1, 100_001, 2, 0), (2, 1, 3, 0)]
     assert passes_through(placed, docs)
+
+
+def test_an_empty_table_fills_no_shard(spark):
+    assert assign_shards(corpus(spark, []), 4).isEmpty()
+
+
+def test_a_shuffle_spreads_copies_over_the_shards_however_the_input_is_laid_out(spark):
+    docs = table(spark, "doc_id long, text string", [(number // 4, prose(number // 4, 9)) for number in range(400)])
+    placed = values(shuffle_into_shards(docs, 16), "shard", "slot", "doc_id")
+    assert placed == values(shuffle_into_shards(docs.repartition(3), 16), "shard", "slot", "doc_id")
+    assert Counter(doc_id for *_, doc_id in placed) == dict.fromkeys(range(100), 4)
+    assert len({(shard, doc_id) for shard, _, doc_id in placed}) > 330
