@@ -14,7 +14,7 @@ from ledgerloom.llm.mixing import resample_sources
 from ledgerloom.llm.near_duplicates import drop_near_duplicates
 from ledgerloom.llm.quality import drop_low_quality
 from ledgerloom.llm.queries import SHARDS, read_table
-from ledgerloom.llm.sharding import assign_shards
+from ledgerloom.llm.sharding import shuffle_into_shards
 from ledgerloom.session import materialize
 
 
@@ -24,23 +24,32 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by five-word shingles that are 80% alike, keep one row with the least id."""
+    """Of texts linked by five-word shingles that are 80% alike, keep one row with the least id.
+
+    A null or blank text is linked with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop documents that hold ten words in a row of a benchmark item, or all of a shorter one. Null texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources at the same total size: large ones lose documents and small ones repeat some."""
+    """Even out the sources at the same total size: large ones lose documents and small ones repeat some.
+
+    Rows without a source form one source. A null text has no tokens, and a source without any is not drawn.
+    """
     return resample_sources(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``size``, ``shard``, ``slot`` and ``byte_offset``. Repeated rows get a slot each."""
-    return assign_shards(docs, SHARDS)
+    """Add each row's ``size``, ``shard``, ``slot`` and ``byte_offset``. A null text counts as an empty one.
+
+    The order is a seeded shuffle, so sources are interleaved and a repeated document's copies land apart.
+    """
+    return shuffle_into_shards(docs, SHARDS)
 
 
 STAGES = [
