@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from ledgerloom.session import materialize
 from tests.llm.support import prose, table, with_clashing_columns
@@ -31,6 +33,15 @@ def test_each_stage_does_its_part_and_keeps_clean_documents(spark, tmp_path):
         assert found == Counter(row[0] for row in rows)
     assert ids[3] == ids[4] and ids[3][0] > 1 and len(ids[3]) < 120 and abs(ids[3].total() - 120) <= 1
     assert values(docs.where("slot = 0"), "shard") == list(range(16))
+    assert len(set(values(docs, "doc_id", "shard"))) > 0.95 * ids[4].total()
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_null_empty_and_very_long_texts(spark, tmp_path, name):
+    long_text = "\n".join(prose(number) for number in range(500))
+    docs = table(spark, DOCUMENT, [(1, None), (2, ""), (3, long_text)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_inputs(spark, tmp_path, docs))
+    assert values(result, "text") == ([long_text] if name == "quality_rules" else [None, "", long_text])
 
 
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
