@@ -14,26 +14,41 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.context_counts import PREDICTOR_SHIFT, Counts, compress, decompress, run_starts
 from ledgerloom.llm.context_mixing import contexts_outside, count_streams, token_stream
-from ledgerloom.session import materialize
+from ledgerloom.llm.frames import share
+from ledgerloom.session import scratch_path
 
 _TEXT_BYTES_PER_RANGE = 16 << 20
 _BLOCK_BYTES = 16 << 20
 _BYTES_AT_ONCE = 4 << 20
 _ROW_OVERHEAD_BYTES = 64
 _LARGE_COUNT = 127
+_ANSWER_PARTS = ("sizes", "bytes", "times", "large")
+
+# Rows hold megabytes each. The writer measures after every one, so that a reader never has to hold many.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
+
+def _store(rows: DataFrame, label: str) -> DataFrame:
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
 
 
-def _size(texts: DataFrame) -> int:
-    return texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+def _size(where: str = "true") -> Column:
+    return F.expr(f"coalesce(sum(octet_length(text) + {_ROW_OVERHEAD_BYTES}) FILTER (WHERE {where}), 0)")
 
 
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
@@ -100,7 +115,7 @@ def _commonest(rows: DataFrame, at_most: int) -> Counts:
 
 def count_contexts(texts: DataFrame, common_keys: int) -> ContextTable:
     """Count what follows every context of the binary column ``text``, however many different contexts there are."""
-    shift = PREDICTOR_SHIFT - (_size(texts) // _TEXT_BYTES_PER_RANGE).bit_length()
+    shift = PREDICTOR_SHIFT - (texts.agg(_size()).first()[0] // _TEXT_BYTES_PER_RANGE).bit_length()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for counts in count_streams(token_stream(text) for (text,) in _values(batches)):
@@ -112,7 +127,7 @@ def count_contexts(texts: DataFrame, common_keys: int) -> ContextTable:
         return pa.table({"counts": [_total(parts).pack()], "range": parts["range"][:1]})
 
     partial = texts.select("text").mapInArrow(count, "counts binary, range long")
-    rows = materialize(partial.groupBy("range").applyInArrow(add, partial.schema), "contexts", "range")
+    rows = _store(partial.groupBy("range").applyInArrow(add, partial.schema), "contexts")
     return ContextTable(rows, shift, _commonest(rows, common_keys))
 
 
@@ -127,26 +142,31 @@ class Block(NamedTuple):
 
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     """The rows of ``join_counts``, inside a task."""
-    for keys, lengths, packed, copies, rare, _ in _values(batches):
+    for keys, lengths, packed, copies, rare in _values(batches):
         joined = decompress(packed)
         streams = [joined[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
-        yield Block(keys, streams, copies, Counts.unpack(rare))
+        yield Block(keys, streams, copies, Counts(*map(np.concatenate, zip(Counts(), *map(Counts.unpack, rare)))))
 
 
 def _deal(texts: DataFrame) -> DataFrame:
-    """Give each text's stream a block by its key. Tasks add up copies first, so that those overload no block."""
-    blocks = _size(texts) // _BLOCK_BYTES + 1
+    """Give each text's stream a block by its key. Tasks add up copies first, so that those overload no block.
+
+    Weights are learned block by block. So texts that are only scored get blocks of their own, with negative numbers.
+    """
+    sizes = texts.agg(_size("copies > 0"), _size("copies = 0")).first()
+    teaching, others = (size // _BLOCK_BYTES + 1 for size in sizes)
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch() -> pa.RecordBatch:
-            rows = [(high % blocks, high, low, token_stream(text), n) for (high, low, text), n in held.items()]
+            rows = [(*place, token_stream(text), copies) for (*place, text), copies in held.items()]
             return pa.record_batch(list(map(list, zip(*rows))), ["block", "high", "low", "stream", "copies"])
 
         held, size = Counter(), 0
         for high, low, text, copies in _values(batches):
-            if (high, low, text) not in held:
+            entry = high % teaching if copies else ~(high % others), high, low, text
+            if entry not in held:
                 size += len(text) + _ROW_OVERHEAD_BYTES
-            held[high, low, text] += copies
+            held[entry] += copies
             if size > _BYTES_AT_ONCE:
                 yield batch()
                 held, size = Counter(), 0
@@ -174,20 +194,22 @@ def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
     return pa.table(answers)
 
 
-def _answered(wanted: np.ndarray, answers: pa.Table) -> Counts:
-    """The counts of a block's ``wanted`` contexts, which the answers do not repeat."""
-    ordered = answers.sort_by("range")
-    times = _flat(ordered["times"]).astype(np.int64)
-    times[times == _LARGE_COUNT] = _flat(ordered["large"])
-    return Counts(wanted.repeat(_flat(ordered["sizes"])) | _flat(ordered["bytes"]).view(np.uint8), times)
+def _answered(wanted: np.ndarray, answers: pa.Table) -> Iterator[bytes]:
+    """Range by range, the packed counts of a block's ``wanted`` contexts, which the answers do not repeat."""
+    for row in np.argsort(answers["range"].to_numpy()):
+        sizes, followers, times, large = (_flat(answers[name][row : row + 1]) for name in _ANSWER_PARTS)
+        times, contexts, wanted = times.astype(np.int64), wanted[: len(sizes)], wanted[len(sizes) :]
+        times[times == _LARGE_COUNT] = large
+        yield Counts(contexts.repeat(sizes) | followers.view(np.uint8), times).pack()
 
 
 def join_counts(texts: DataFrame, table: ContextTable) -> DataFrame:
     """Store all ``texts (key, text, copies)`` in blocks of some megabytes, for ``read_blocks``.
 
-    ``key`` is a ``content_key``. It decides a text's block and its place there, so partitioning changes neither.
+    ``key`` is a ``content_key``. It decides a text's block and its place there, so partitioning changes neither. A text
+    that comes both with and without ``copies`` is in two blocks.
     """
-    common, shift = texts.sparkSession.sparkContext.broadcast(table.common), table.shift
+    common, shift = share(texts.sparkSession, table.common), table.shift
 
     def ask(rows: pa.Table) -> pa.Table:
         wanted = contexts_outside(common.value, rows["stream"].to_pylist())
@@ -200,16 +222,14 @@ def join_counts(texts: DataFrame, table: ContextTable) -> DataFrame:
         for high, low, stream, n in _values(rows.select(["high", "low", "stream", "copies"]).to_batches()):
             copies[high, low, stream] += n
         ordered = sorted(copies)
-        rare = _answered(contexts_outside(common.value, (stream for *_, stream in ordered)), answers)
+        rare = list(_answered(contexts_outside(common.value, (stream for *_, stream in ordered)), answers))
         block = {
             "keys": [{"high": high, "low": low} for high, low, _ in ordered],
             "lengths": [len(stream) for *_, stream in ordered],
             "streams": compress(b"".join(stream for *_, stream in ordered)),
             "copies": [copies[text] for text in ordered],
-            "rare": rare.pack(),
-            "block": rows["block"][0].as_py(),
         }
-        return pa.Table.from_pylist([block])
+        return pa.Table.from_pylist([block]).append_column("rare", pa.array([rare], pa.list_(pa.binary())))
 
     dealt = _deal(texts).groupBy("block")
     asked = dealt.applyInArrow(ask, "range long, block long, contexts array<long>")
@@ -220,6 +240,6 @@ def join_counts(texts: DataFrame, table: ContextTable) -> DataFrame:
     blocks = dealt.cogroup(answers.groupBy("block")).applyInArrow(
         pack,
         "keys array<struct<high long, low long>>, lengths array<long>, streams binary, copies array<long>, "
-        "rare binary, block long",
+        "rare array<binary>",
     )
-    return materialize(blocks, "blocks", "block")
+    return _store(blocks, "blocks")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pickle
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.session import materialize
@@ -37,6 +40,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+class _WithCode:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size to tasks, together with the code of its classes, which Spark alone omits."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def draw_rows(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct rows with their ``draw``, a hash: the same ones however ``rows`` is partitioned."""
     drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("*"), 1) / float(1 << 63))

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,7 @@ from ledgerloom.llm import context_mixing
 from ledgerloom.llm.batches import slices
 from ledgerloom.llm.context_mixing import CELLS, WEIGHTS, BitTable, ContextMixer
 from ledgerloom.llm.context_table import ContextTable, count_contexts, join_counts, read_blocks
-from ledgerloom.llm.frames import Lookup, content_key, spare_name, text_of
+from ledgerloom.llm.frames import Lookup, content_key, share, spare_name, text_of
 from ledgerloom.session import materialize
 
 _BYTES_AT_ONCE = 8 << 20
@@ -62,16 +61,17 @@ class LanguageModel(NamedTuple):
 
 
 def _sum_over(blocks: DataFrame, learn: Callable[..., np.ndarray], table: BitTable, size: int) -> np.ndarray:
-    """Add up the ``size`` integers that ``learn`` makes of each block's training texts."""
-    shared = blocks.sparkSession.sparkContext.broadcast(table)
+    """Add up the ``size`` integers that ``learn`` makes of each block of training texts."""
+    shared = share(blocks.sparkSession, table)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(size, np.int64)
         for _, streams, copies, rare in read_blocks(batches):
-            sums += learn(shared.value, list(compress(streams, copies)), list(filter(None, copies)), rare)
+            sums += learn(shared.value, streams, copies, rare)
         yield pa.record_batch({"place": np.flatnonzero(sums), "n": sums[sums != 0]})
 
-    places, sums = blocks.mapInArrow(add, "place long, n long").groupBy("place").sum("n").toArrow().columns
+    teaching = blocks.where("copies[0] > 0")
+    places, sums = teaching.mapInArrow(add, "place long, n long").groupBy("place").sum("n").toArrow().columns
     shared.destroy()
     total = np.zeros(size, np.int64)
     total[places.to_numpy()] = sums.to_numpy()
@@ -99,7 +99,7 @@ def train_language_model(docs: DataFrame, *, common_keys: int = _COMMON_KEYS, te
 
 
 def _code_lengths(blocks: DataFrame, model: LanguageModel) -> DataFrame:
-    shared = blocks.sparkSession.sparkContext.broadcast(model.mixer())
+    shared = share(blocks.sparkSession, model.mixer())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
@@ -214,12 +214,13 @@ def score_unigrams(
 def train_and_score(docs: DataFrame, is_training: Column, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Train both models where ``is_training``, and add their scores and ``train_tokens`` to all ``docs``.
 
-    The columns are as in ``score_language`` and ``score_unigrams``. Training and scoring share one set of blocks.
+    The columns are as in ``score_language`` and ``score_unigrams``. Other rows have no influence on either model.
+    A repeated training text counts each time: it is read once, and its counts and gradients are multiplied.
     """
     training = docs.where(is_training)
     contexts = count_contexts(training.select(_bytes_of(text)), _COMMON_KEYS)
     blocks = join_counts(_keyed_texts(docs, text, is_training), contexts)
-    lengths = _code_lengths(blocks, _fit(blocks, contexts))
+    lengths = _code_lengths(blocks, _fit(blocks, contexts)).dropDuplicates(["key"])
     vocabulary = count_vocabulary(training, text=text)
     by_text = lengths.join(_unigram_scores(docs, vocabulary, _COMMON_WORDS, text), "key")
     return _with_scores(docs, by_text, doc_id, text).withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))

@@ -1,6 +1,8 @@
 import math
 import random
 import string
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -17,6 +19,7 @@ from ledgerloom.llm.context_mixing import (
     token_stream,
     training_votes,
 )
+from ledgerloom.llm.frames import share
 from ledgerloom.llm.language_model import (
     count_vocabulary,
     score_language,
@@ -138,12 +141,61 @@ def test_held_out_texts_are_scored_but_teach_nothing(spark, model):
     assert values(scored, "doc_id", "total_bits") == list(enumerate(expected))
 
 
+def test_held_out_text_changes_no_score_with_many_blocks_either(spark, monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.context_table._BLOCK_BYTES", 8000)
+    training = list(map(phrases, range(40)))
+    expected = train_language_model(corpus(spark, training)).bits([token_stream(text.encode()) for text in training])
+    docs = corpus(spark, [*training, " " * 100_000])
+    assert values(train_and_score(docs, docs.doc_id < 40), "doc_id", "total_bits")[:40] == list(enumerate(expected))
+
+
+def plain_bits(stream):
+    """Each bit of a stream with the byte before and, by predictor, its context and the bits of its byte so far."""
+    padded = b"\n" * 16 + stream
+    for place, byte in enumerate(stream, 16):
+        before = padded[place - 16 : place]
+        word = before[max(before.rfind(b" "), before.rfind(b"\n"), 0) :]
+        contexts = [(word[-order:], len(word)) if in_word else before[-order:] for order, in_word, _ in CONTEXTS]
+        for shift in reversed(range(8)):
+            seen = [(number, context, shift, byte >> shift + 1) for number, context in enumerate(contexts)]
+            yield byte >> shift & 1, before[-1], seen
+
+
+def test_the_score_equals_a_plain_mixer_that_goes_bit_by_bit(spark):
+    texts, text = list(map(phrases, range(20))), f"{phrases(99)} {prose(5, 30)}"
+    trained, stream = train_language_model(corpus(spark, texts)), token_stream(text.encode())
+    bits = [bit for known in texts for bit in plain_bits(token_stream(known.encode()))]
+    counts = Counter((context, bit) for bit, _, contexts in bits for context in contexts)
+
+    def vote(context, bit):
+        own, other = counts[context, bit], counts[context, 1 - bit]
+        weight = trained.weights[16 * context[0] + min((own + other).bit_length(), 15)]
+        return np.clip(round(20 * weight * math.log((own + 0.3) / (other + 0.3))), -127, 127) / 20
+
+    trust, gradient, block, left, length = np.ones(len(CONTEXTS)), 0, 1024, 1024, 0
+    for bit, previous, contexts in plain_bits(stream):
+        votes = np.array([vote(context, bit) for context in contexts])
+        mixed = trust @ votes
+        length += trained.costs[previous, 127 + np.clip(round(12 * mixed), -127, 127)]
+        gradient, left = gradient + votes / (1 + math.exp(mixed)), left - 1
+        if not left:
+            trust, gradient = trust + 3 * gradient / block, 0
+            block = left = min(2 * block, 8192)
+    (score,) = values(score_language(corpus(spark, [text]), trained), "score")
+    assert score == pytest.approx(-length * math.log10(2), rel=1e-3)
+
+
+def test_a_shared_model_loads_where_the_package_is_not_installed(spark, model, tmp_path):
+    load = "import pickle, sys; pickle.load(open(sys.argv[1], 'rb')).votes"
+    subprocess.run([sys.executable, "-E", "-c", load, share(spark, model.mixer())._path], cwd=tmp_path, check=True)
+
+
 def test_odd_rows_get_finite_scores(spark, model):
     docs = with_clashing_columns(corpus(spark, ODD_TEXTS), "score")
     scored = score_language(docs, model)
     scores = [score for _, score in values(scored, "doc_id", "score")]
     assert scores[0] == scores[1] == scores[2] and all(-math.inf < score < 0 for score in scores)
-    assert passes_through(scored, docs)
+    assert passes_through(scored, docs) and score_language(corpus(spark, []), model).isEmpty()
 
 
 def test_unigram_scores_equal_a_plain_count_with_most_words_shuffled(spark, without_broadcasts):
