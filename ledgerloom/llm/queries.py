@@ -20,7 +20,9 @@ from ledgerloom.llm.near_duplicates import find_near_duplicates
 from ledgerloom.llm.periodic_runs import find_periodic_runs
 from ledgerloom.llm.sharding import assign_shards, stored_size
 from ledgerloom.llm.similarity import Similarity
+from ledgerloom.llm.token_counts import apply_edits, count_tokens, load_vocabulary
 from ledgerloom.llm.toxicity import score_toxicity, train_toxicity_model
+from ledgerloom.llm.url_lists import judge_urls
 from ledgerloom.llm.words import BARE_WORD, count_words
 from ledgerloom.sources.storage import Folder
 
@@ -108,6 +110,20 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(captures: DataFrame, history: DataFrame) -> DataFrame:
+    """Every captured page judged by a dated list as it stood when the page was fetched."""
+    return judge_urls(captures.select("page_id", "url", "fetched_at"), history)
+
+
+def token_counts_around_edits(docs: DataFrame, edits: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
+    """Every document's tokens as it stands and after its edits, and how little had to be encoded a second time."""
+    vocabulary = load_vocabulary(vocabulary_path)
+    counted = count_tokens(docs.select("doc_id", "text"), vocabulary).withColumnRenamed("n_tokens", "n_tokens_before")
+    return apply_edits(counted, edits, vocabulary).selectExpr(
+        "doc_id", "n_tokens_before AS n_tokens", "n_tokens AS n_tokens_edited", "reencoded_chars"
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by prototypes that are learned from two thirds of the corpus."""
     docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(1, 3)

@@ -58,9 +58,12 @@ def _decoded(text: pa.Scalar) -> str:
     return text.as_py().decode(errors="replace")
 
 
-def _tree_columns(sums: Column, text: Column) -> dict[str, Column]:
-    tree = F.struct(sums.chars.alias("chars"), sums.tokens.alias("tokens"), F.xxhash64(text).alias("text_hash"))
-    return {"segment_tree": tree, "n_tokens": sums.tokens[1].cast("long")}
+def _tree(sums: Column, text: Column) -> Column:
+    return F.struct(sums.chars.alias("chars"), sums.tokens.alias("tokens"), F.xxhash64(text).alias("text_hash"))
+
+
+def _tree_columns(tree: Column) -> dict[str, Column]:
+    return {"segment_tree": tree, "n_tokens": tree.tokens[1].cast("long")}
 
 
 def count_tokens(
@@ -78,19 +81,21 @@ def count_tokens(
 
     name = spare_name(docs, "sums")
     counted = docs.withColumn(name, grow(text_of(text).cast("binary")))
-    return counted.withColumns(_tree_columns(F.col(name), text_of(text))).drop(name)
+    return counted.withColumns(_tree_columns(_tree(F.col(name), text_of(text)))).drop(name)
 
 
 def _replay(
     docs: DataFrame, scripts: Lookup, ranks: Broadcast, segment_chars: int, doc_id: str, text: str
 ) -> DataFrame:
-    """Apply to each document its script, the array ``edits`` under its id."""
+    """Apply to each document its script, the array ``edits`` under its id. Other texts stay out of Python."""
 
     @F.arrow_udf("text string, encoded long, chars array<int>, tokens array<int>")
     def edit(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         count = _counter(ranks)
 
-        def edited(whole: pa.Scalar, stored: pa.Scalar, script: pa.Scalar) -> tuple:
+        def edited(whole: pa.Scalar, stored: pa.Scalar, script: pa.Scalar) -> tuple | None:
+            if not whole.is_valid:
+                return None
             if stored.is_valid:
                 sums = stored["chars"].as_py(), stored["tokens"].as_py()
                 tree = SegmentTree(_decoded(whole), *sums, count, segment_chars)
@@ -107,11 +112,13 @@ def _replay(
     script, result = F.col(script_name), F.col(result_name)
     current_tree = F.when(F.col("segment_tree.text_hash") == F.xxhash64(text_of(text)), F.col("segment_tree"))
     joined = scripts.attach(docs, F.col(doc_id), script_name, F.col(text))
-    joined = joined.withColumn(result_name, edit(text_of(text).cast("binary"), current_tree, script.edits))
+    is_due = script.isNotNull() | current_tree.isNull()
+    sent = (F.when(is_due, text_of(text).cast("binary")), F.when(script.isNotNull(), current_tree), script.edits)
+    joined = joined.withColumn(result_name, edit(*sent))
     results = {
         text: F.when(script.isNull(), F.col(text)).otherwise(result.text),
-        "reencoded_chars": F.col("reencoded_chars") + result.encoded,
-        **_tree_columns(result, result.text),
+        "reencoded_chars": F.col("reencoded_chars") + F.zeroifnull(result.encoded),
+        **_tree_columns(F.when(result.isNull(), F.col("segment_tree")).otherwise(_tree(result, result.text))),
     }
     return joined.withColumns(results).drop(script_name, result_name)
 
@@ -134,7 +141,8 @@ def apply_edits(
     counts once, an edit applies to all rows with its id, and one for a null or unknown id does nothing.
 
     ``reencoded_chars`` says how much had to be encoded. That is the whole text if its tree is null or belongs to
-    another text. A document's edits are held ``edits_per_pass`` at a time, so a longer history takes more passes.
+    another text. Only such texts and edited ones reach a Python worker, so with stored trees a sparse log is cheap.
+    A document's edits are held ``edits_per_pass`` at a time, so a longer history takes more passes.
     """
     changes = edits.select(
         F.col(doc_id).alias("key"),

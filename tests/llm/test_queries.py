@@ -8,6 +8,8 @@ import pytest
 
 from ledgerloom.llm import queries, toxicity
 from ledgerloom.queries.plain_sql import SqlFiles
+from tests.llm.test_token_counts import whole_count
+from tests.llm.test_url_lists import history
 from tests.support import differences_from_sql, records, values
 
 STATED_IN_SQL = ["quality_verdicts", "language_scores", "benchmark_leaks", "near_duplicate_classes", "balanced_shards"]
@@ -53,6 +55,24 @@ def test_the_mixture_is_as_large_as_the_corpus(spark, small_data):
     assert sum(row["n_tokens"] for row in mixture) == pytest.approx(words, rel=0.1) and 0 < mixture[0]["exponent"] < 1
 
 
+def test_pages_are_blocked_only_while_their_domain_is_listed(spark, medium_data):
+    # Made-up fetch times, from the first of October 1969 on, and a made-up list.
+    fetched_at = "timestamp_seconds(86400 * (page_id % 30 - 92)) AS fetched_at"
+    captures = queries.read_table(spark, medium_data, "pages").selectExpr("*", fetched_at)
+    rows = records(queries.url_verdicts(captures, history(spark, [("example.net", "block", 10, 20)])))
+    listed = [bool(re.match(r"\w+://[^/]*\.example\.net\b", row["url"], re.IGNORECASE)) for row in rows]
+    expected = [is_listed and 10 <= row["page_id"] % 30 < 20 for row, is_listed in zip(rows, listed)]
+    assert [row["blocked"] for row in rows] == expected and any(expected) and len(rows) == captures.count()
+
+
+def test_token_counts_equal_whole_encodings_before_and_after_an_edit(spark, small_data):
+    docs = queries.read_table(spark, small_data, "documents")
+    edits = docs.where("doc_id % 2 = 0").selectExpr("doc_id", "1 sequence", "0 start", "5 deleted", "'A' inserted")
+    counts = values(queries.token_counts_around_edits(docs, edits), "doc_id", "n_tokens", "n_tokens_edited")
+    texts = values(docs, "doc_id", "text")
+    assert counts == [(n, whole_count(text), whole_count(text if n % 2 else f"A{text[5:]}")) for n, text in texts]
+
+
 def test_languages_are_recognised_in_held_out_documents(spark, medium_data):
     docs = queries.read_table(spark, medium_data, "documents")
     rows = records(queries.predicted_languages(spark, medium_data).where("held_out").join(docs, "doc_id"))

@@ -57,6 +57,20 @@ def test_stored_trees_follow_edits_by_encoding_only_their_surroundings(spark):
     assert untouched == (1, text, whole_count(text), 0)
 
 
+def test_only_edited_documents_reach_python_when_trees_are_stored(spark, monkeypatch):
+    vocabulary, seen = load_vocabulary(), spark.sparkContext.accumulator(0)
+    stored = materialize(count_tokens(corpus(spark, map(prose, range(300))), vocabulary), "counted")
+
+    def decoded(text):
+        seen.add(1)
+        return text.as_py().decode()
+
+    monkeypatch.setattr("ledgerloom.llm.token_counts._decoded", decoded)
+    edited = apply_edits(stored, table(spark, EDIT, [(n, 1, 0, 0, "New ") for n in (0, 100, 200)]), vocabulary)
+    expected = [(n, whole_count("New " * (n % 100 == 0) + prose(n))) for n in range(300)]
+    assert sorted(edited.select("doc_id", "n_tokens").collect()) == expected and seen.value == 3
+
+
 def test_odd_edits_in_several_passes_and_a_tree_of_another_text(spark, without_broadcasts):
     vocabulary = load_vocabulary()
     rows = [(1, "abc"), (1, "abc"), (2, None), (3, None), (None, "no id"), (4, "stale")]
