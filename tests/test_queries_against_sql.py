@@ -32,6 +32,7 @@ SCOPED_QUERIES = [
     reports.anomaly_details,
     reports.month_view,
     ingestion.ledger_full_run,
+    ingestion.changed_company_refresh,
 ]
 
 
