@@ -6,7 +6,8 @@ written as its key for the byte zero.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import io
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ import pyarrow as pa
 PREDICTOR_SHIFT = 61
 CONTEXT_MASK = ~np.uint64(255)
 
+_KEYS_AT_ONCE = 1 << 13
+_ZSTD_LEVEL = 3
 _SHARED_BITS = np.array([8 - difference.bit_length() for difference in range(256)])
 
 
@@ -24,13 +27,81 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
 
 
 def compress(data: bytes) -> bytes:
-    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+    return len(data).to_bytes(8) + pa.Codec("zstd", _ZSTD_LEVEL).compress(data, asbytes=True)
 
 
 def decompress(data: bytes) -> bytes:
     return pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
 
 
+def stretches(size: int) -> Iterator[slice]:
+    """Cut work on ``size`` keys into steps that fit a processor's cache."""
+    return (slice(start, start + _KEYS_AT_ONCE) for start in range(0, size, _KEYS_AT_ONCE))
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    """Compress columns of natural numbers byte plane by byte plane, leaving out the high planes that are all zero."""
+    packed = []
+    for column in columns:
+        width = max(int(column.max(initial=0)).bit_length() + 7 >> 3, 1)
+        packed.append(bytes([width]))
+        for plane in column.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]:
+            data = compress(plane.tobytes())
+            packed += len(data).to_bytes(4), data
+    return b"".join(packed)
+
+
+def _unpack(packed: bytes) -> Iterator[np.ndarray]:
+    source = io.BytesIO(packed)
+    while width := source.read(1):
+        planes = [decompress(source.read(int.from_bytes(source.read(4)))) for _ in range(width[0])]
+        column = np.zeros((len(planes[0]), 8), np.uint8)
+        for place, plane in enumerate(planes):
+            column[:, place] = np.frombuffer(plane, np.uint8)
+        yield column.view("<u8").ravel()
+
+
+def _split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rising keys in small numbers: each context as the step from the last, its number of keys, and each key's byte."""
+    contexts = (keys >> 8).view(np.int64)
+    starts = run_starts(contexts)
+    return np.diff(contexts.take(starts), prepend=0), np.diff(starts, append=len(keys)), keys & 255
+
+
+def _join_keys(steps: np.ndarray, sizes: np.ndarray, followers: np.ndarray) -> np.ndarray:
+    return (steps.cumsum() << 8).repeat(sizes.view(np.int64)) | followers
+
+
+class Evidence(NamedTuple):
+    """All that the counts say about some rising ``keys``, seen or not.
+
+    ``agreement`` has, by key, how often its context came before a byte that shares just 0, 1, ... 8 leading bits with
+    its own. So the last number is how often the key itself was seen.
+    """
+
+    keys: np.ndarray = np.empty(0, np.uint64)
+    agreement: np.ndarray = np.empty((0, 9), np.float32)
+
+    @classmethod
+    def chain(cls, parts: Iterable[Evidence]) -> Evidence:
+        return cls(*map(np.concatenate, zip(cls(), *parts)))
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Evidence:
+        *keys, own, has_rivals, rivals = _unpack(packed)
+        others = np.zeros(8 * len(own), np.float32)
+        others[np.flatnonzero(np.unpackbits(has_rivals.astype(np.uint8)).view(bool))] = rivals
+        return cls(_join_keys(*keys), np.column_stack([others.reshape(-1, 8), own.astype(np.float32)]))
+
+    def pack(self) -> bytes:
+        others = self.agreement[:, :8].ravel()
+        has_rivals = others != 0
+        return _pack(*_split_keys(self.keys), self.agreement[:, 8], np.packbits(has_rivals), others[has_rivals])
+
+    def at(self, places: np.ndarray | slice) -> Evidence:
+        return Evidence(self.keys[places], self.agreement[places])
+
+
 class Counts(NamedTuple):
     """Distinct ``keys`` in rising order, and the ``times`` that each was seen."""
 
@@ -47,39 +118,23 @@ class Counts(NamedTuple):
 
     @classmethod
     def unpack(cls, packed: bytes) -> Counts:
-        planes = np.frombuffer(decompress(packed), np.uint8).reshape(2, 8, -1)
-        steps, times = (part.T.copy().view("<u8").ravel() for part in planes)
-        return cls(np.cumsum(steps & CONTEXT_MASK) | planes[0, 0], times.view(np.int64))
+        *keys, times = _unpack(packed)
+        return cls(_join_keys(*keys), times.view(np.int64))
 
     def pack(self) -> bytes:
-        """Compress byte plane by byte plane, each context as the step from the last, so most planes are near empty."""
-        steps = self.keys.copy()
-        steps[1:] -= self.keys[:-1] & CONTEXT_MASK
-        planes = (part.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes() for part in (steps, self.times))
-        return compress(b"".join(planes))
+        return _pack(*_split_keys(self.keys), self.times)
 
     def at(self, places: np.ndarray | slice) -> Counts:
         return Counts(self.keys[places], self.times[places])
 
-    def context_totals(self) -> np.ndarray:
-        """For each key, how often its context was seen."""
-        starts = run_starts(self.keys & CONTEXT_MASK)
-        return np.add.reduceat(self.times, starts).repeat(np.diff(starts, append=len(self.keys)))
-
-    def has(self, contexts: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros(len(contexts), bool)
-        return self.keys.take(self.keys.searchsorted(contexts), mode="clip") & CONTEXT_MASK == contexts
-
-    def find(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of all keys of one context after another, and how many each context has."""
-        first = self.keys.searchsorted(contexts)
-        sizes = self.keys.searchsorted(contexts | 255, "right") - first
-        return np.arange(sizes.sum()) + (first + sizes - sizes.cumsum()).repeat(sizes), sizes
-
-    def agreement(self, keys: np.ndarray) -> np.ndarray:
-        """By key, how often its context came before a byte that shares just 0, 1, ... 8 leading bits with its own."""
-        places, sizes = self.find(keys & CONTEXT_MASK)
+    def evidence(self, keys: np.ndarray) -> Evidence:
+        """What these counts say about rising ``keys``."""
+        return Evidence.chain(Evidence(keys[some], self._agreement(keys[some])) for some in stretches(len(keys)))
+
+    def _agreement(self, keys: np.ndarray) -> np.ndarray:
+        first = self.keys.searchsorted(keys & CONTEXT_MASK)
+        sizes = self.keys.searchsorted(keys | 255, "right") - first
+        places = np.arange(sizes.sum()) + (first + sizes - sizes.cumsum()).repeat(sizes)
         shared = _SHARED_BITS.take((self.keys.take(places) ^ keys.repeat(sizes)).view(np.int64))
         shared += np.arange(0, 9 * len(keys), 9).repeat(sizes)
-        return np.bincount(shared, self.times.take(places), 9 * len(keys)).reshape(-1, 9)
+        return np.bincount(shared, self.times.take(places), 9 * len(keys)).reshape(-1, 9).astype(np.float32)

@@ -4,8 +4,8 @@ Five predictors each hash a context to counts of what followed it, and give ever
 how much evidence the predictor has for that bit, scales them. A second set of weights sums them and keeps learning
 while a text is read. A last table refines that sum by the byte before.
 
-Every context has counts of its own. A gate depends only on those, so the log-odds of the common contexts are worked
-out once, already weighted. All log-odds are those of the bit that really came.
+Every context has counts of its own. A gate depends only on those, so a key's log-odds are worked out once, already
+weighted, and not at every sighting. All log-odds are those of the bit that really came.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ledgerloom.llm.context_counts import CONTEXT_MASK, PREDICTOR_SHIFT, Counts, run_starts
+from ledgerloom.llm.context_counts import CONTEXT_MASK, PREDICTOR_SHIFT, Counts, Evidence, run_starts, stretches
 
 
 class Context(NamedTuple):
@@ -50,10 +50,8 @@ _PLACE_SALTS = np.arange(_HISTORY, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB
 _PREDICTORS = np.arange(len(CONTEXTS), dtype=np.uint64)[:, None] << PREDICTOR_SHIFT
 _NO_KEY = ~np.uint64(0)
 _PIECES_AT_ONCE = 16
-_KEYS_AT_ONCE = 1 << 13
 _SORTED_BYTES = 1 << 19
-_RUNS_PER_MERGE = 8
-_KEYS_HELD = 3_000_000
+_GROWTH_PER_MERGE = 3
 
 _GATES = 16
 _PSEUDO_COUNT = 0.3
@@ -130,79 +128,95 @@ def _sightings(streams: Iterable[bytes]) -> Iterator[np.ndarray]:
     yield keys[:, :held]
 
 
-def count_streams(streams: Iterable[bytes]) -> Iterator[Counts]:
-    """Parts of bounded size that add up to the counts of ``streams``."""
+def count_keys(streams: Sequence[bytes], copies: Sequence[int]) -> Iterator[Counts]:
+    """By predictor, every key of ``streams``. A sighting counts once for each copy, so perhaps not at all."""
     runs = [[] for _ in CONTEXTS]
-    for keys in _sightings(streams):
-        for own_runs, own_keys in zip(runs, keys):
-            own_runs.append(Counts(*np.unique(own_keys, return_counts=True)))
-            if len(own_runs) > _RUNS_PER_MERGE:
-                own_runs[:] = [Counts.total(own_runs)]
-        if sum(len(own_runs[0].keys) for own_runs in runs) > _KEYS_HELD:
-            yield from map(Counts.total, runs)
-            runs = [[] for _ in CONTEXTS]
-    yield from map(Counts.total, runs)
-
-
-def contexts_outside(common: Counts, streams: Iterable[bytes]) -> np.ndarray:
-    """The distinct contexts of ``streams`` that ``common`` lacks, in rising order."""
-
-    def distinct(contexts: np.ndarray) -> np.ndarray:
-        contexts.sort()
-        return contexts.take(run_starts(contexts))
-
-    found = (distinct(own_keys & CONTEXT_MASK) for keys in _sightings(streams) for own_keys in keys)
-    return distinct(np.concatenate([contexts[~common.has(contexts)] for contexts in found]))
+    for times, alike in groupby(sorted(zip(copies, streams), key=itemgetter(0)), itemgetter(0)):
+        for keys in _sightings(stream for _, stream in alike):
+            for own_runs, own_keys in zip(runs, keys):
+                own_keys.sort()
+                starts = run_starts(own_keys)
+                own_runs.append(Counts(own_keys.take(starts), times * np.diff(starts, append=len(own_keys))))
+                if sum(len(run.keys) for run in own_runs) > _GROWTH_PER_MERGE * len(own_runs[0].keys):
+                    own_runs[:] = [Counts.total(own_runs)]
+    while runs:
+        yield Counts.total(runs.pop(0))
+
+
+def _slots(keys: np.ndarray, size: int, level: int = 0) -> np.ndarray:
+    """Places in a table whose ``size`` is a power of two. Each ``level`` hashes in another way."""
+    factor = np.uint64(pow(int(_GOLDEN_RATIO), level + 1, 1 << 64))
+    return (keys * factor >> 65 - size.bit_length()).view(np.int64)
+
+
+class _Rows:
+    """Rows that begin with a key, found by hashing. Those that lose their slot move on to a smaller table."""
+
+    def __init__(self, rows: np.ndarray):
+        self._rows, self._tables, left = rows, [], np.arange(len(rows), dtype=np.uint32)
+        while len(left):
+            self._tables.append(table := np.zeros(2 << len(left).bit_length(), np.uint32))
+            slots = _slots(rows[left, 0], len(table), len(self._tables))
+            table[slots] = left
+            left = left[table.take(slots) != left]
+
+    def find(self, keys: np.ndarray, level: int = 1) -> np.ndarray:
+        """The row of each of ``keys``, all of which must be there."""
+        if not len(keys):
+            return self._rows[:0]
+        table = self._tables[level - 1]
+        found = self._rows.take(table.take(_slots(keys, len(table), level)), axis=0)
+        missed = np.flatnonzero(found[:, 0] != keys)
+        found[missed] = self.find(keys.take(missed), level + 1)
+        return found
 
 
 class BitTable:
     """Gives every bit each of ``entries(predictor, count of that bit, count of the other)``, rounded to a byte.
 
-    The entries of the ``common`` keys are cached beside the whole key, the more frequent one winning a slot. Those of
-    any other key are worked out from the counts, so the cache changes no result.
+    A key's row holds the key and, by entry, the bytes of its eight bits. Those of the ``common`` keys are cached, the
+    more frequent one winning a slot. Any other is found in a second step, so the cache changes no result.
     """
 
-    def __init__(self, common: Counts, *entries: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]):
-        self._common, self._entries, self._slot_bits = common, entries, max(len(common.keys).bit_length(), 1)
-        self._cache = np.full((1 << self._slot_bits, 1 + len(entries)), _NO_KEY)
-        rising = common.keys.take(np.argsort(common.times, kind="stable"))
-        self._cache[self._slots(rising), 0] = rising
-        for start in range(0, len(common.keys), _KEYS_AT_ONCE):
-            keys = common.keys[start : start + _KEYS_AT_ONCE]
-            keys = keys[self._cache[self._slots(keys), 0] == keys]
-            self._cache[self._slots(keys), 1:] = self._work_out(keys, Counts())
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * _GOLDEN_RATIO >> 64 - self._slot_bits).view(np.int64)
-
-    def _work_out(self, keys: np.ndarray, rare: Counts) -> np.ndarray:
-        agreement = (self._common.agreement(keys) + rare.agreement(keys)).T.astype(np.float32, order="C")
-        own, other = agreement[:0:-1].cumsum(axis=0)[::-1], agreement[:-1]
-        values = np.array([entry((keys >> PREDICTOR_SHIFT).view(np.int64), own, other) for entry in self._entries])
-        rounded = np.rint(values).clip(-_LARGEST_STEP, _LARGEST_STEP).transpose(2, 0, 1).astype(np.int8, order="C")
-        return rounded.view(np.uint64)[..., 0]
-
-    def _look_up(self, piece: Piece, rare: Counts) -> np.ndarray:
+    def __init__(self, common: Evidence, *entries: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]):
+        self._entries = entries
+        self._cache = np.full((1 << max(len(common.keys).bit_length(), 1), 1 + len(entries)), _NO_KEY)
+        rising = self._work_out(common).take(np.argsort(common.agreement[:, 8]), axis=0)
+        slots = _slots(rising[:, 0], len(self._cache))
+        self._cache[slots] = rising
+        self._crowded_out = rising[self._cache[slots, 0] != rising[:, 0]]
+
+    def _work_out(self, evidence: Evidence) -> np.ndarray:
+        rows = np.empty((len(evidence.keys), 1 + len(self._entries)), np.uint64)
+        rows[:, 0] = evidence.keys
+        for some in stretches(len(rows)):
+            keys, agreement = evidence.keys[some], evidence.agreement[some].T.copy()
+            own, other = np.array(list(accumulate(agreement[:0:-1]))[::-1]), agreement[:-1]
+            values = np.array([entry((keys >> PREDICTOR_SHIFT).view(np.int64), own, other) for entry in self._entries])
+            rounded = np.rint(values).clip(-_LARGEST_STEP, _LARGEST_STEP).transpose(2, 0, 1).astype(np.int8, order="C")
+            rows[some, 1:] = rounded.view(np.uint64)[..., 0]
+        return rows
+
+    def _look_up(self, piece: Piece, uncached: _Rows) -> np.ndarray:
         entries = np.empty((len(self._entries), *piece.contexts.shape), np.uint64)
-        for predictor, keys in enumerate(piece.contexts | piece.current):
-            found = self._cache.take(self._slots(keys), axis=0)
+        for predictor, contexts in enumerate(piece.contexts):
+            keys = contexts | piece.current
+            found = self._cache.take(_slots(keys, len(self._cache)), axis=0)
             missed = np.flatnonzero(found[:, 0] != keys)
-            missed = missed.take(np.argsort(keys.take(missed)))
-            for start in range(0, len(missed), _KEYS_AT_ONCE):
-                some = missed[start : start + _KEYS_AT_ONCE]
-                found[some, 1:] = self._work_out(keys.take(some), rare)
+            found[missed] = uncached.find(keys.take(missed))
             entries[:, predictor] = found[:, 1:].T
         return entries.view(np.int8)
 
-    def read(self, streams: Iterable[bytes], rare: Counts) -> Iterator[tuple[int, Piece, np.ndarray]]:
+    def read(self, streams: Iterable[bytes], rare: Iterable[Evidence]) -> Iterator[tuple[int, Piece, np.ndarray]]:
         """Each piece with its stream's number and its values by entry, predictor and bit.
 
-        ``rare`` has the counts of those of the streams' contexts that are not common.
+        ``rare`` has the evidence for those of the streams' keys that are not common.
         """
+        uncached = _Rows(np.concatenate([self._crowded_out, *map(self._work_out, rare)]))
         numbered = ((number, piece) for number, stream in enumerate(streams) for piece in pieces(stream))
         while group := list(islice(numbered, _PIECES_AT_ONCE)):
             numbers, parts = zip(*group)
-            values = self._look_up(Piece(*(np.concatenate(field, axis=-1) for field in zip(*parts))), rare)
+            values = self._look_up(Piece(*(np.concatenate(field, axis=-1) for field in zip(*parts))), uncached)
             ends = accumulate((8 * len(part.current) for part in parts), initial=0)
             yield from zip(numbers, parts, (values[..., start:end] for start, end in pairwise(ends)))
 
@@ -233,24 +247,24 @@ def _training_log_odds(predictor: np.ndarray, own: np.ndarray, other: np.ndarray
 
 
 def _training_gate(predictor: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return _gate(_less_one(own), other)
+    return (predictor * _GATES).astype(np.float32) + _gate(_less_one(own), other).astype(np.float32)
 
 
 def _training_vote(weights: np.ndarray, predictor: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return _vote(weights, predictor, _less_one(own), other)
 
 
-def training_inputs(common: Counts) -> BitTable:
-    """The log-odds and the gate of each bit of a counted text."""
+def training_inputs(common: Evidence) -> BitTable:
+    """The log-odds of each bit of a counted text, and the number of the weight that its gate chooses."""
     return BitTable(common, _training_log_odds, _training_gate)
 
 
-def training_votes(common: Counts, weights: np.ndarray) -> BitTable:
+def training_votes(common: Evidence, weights: np.ndarray) -> BitTable:
     """The weighted log-odds of each bit of a counted text."""
     return BitTable(common, partial(_training_vote, weights))
 
 
-def scoring_votes(common: Counts, weights: np.ndarray) -> BitTable:
+def scoring_votes(common: Evidence, weights: np.ndarray) -> BitTable:
     return BitTable(common, partial(_vote, weights))
 
 
@@ -260,7 +274,7 @@ class ContextMixer(NamedTuple):
     votes: BitTable
     costs: np.ndarray
 
-    def cells(self, streams: Iterable[bytes], rare: Counts) -> Iterator[tuple[int, np.ndarray]]:
+    def cells(self, streams: Iterable[bytes], rare: Iterable[Evidence]) -> Iterator[tuple[int, np.ndarray]]:
         """Piece by piece, a stream's number and each bit's cell of ``costs``: the byte before and the mixed log-odds.
 
         The trust in each predictor takes a gradient step after every block, so a bit is predicted only from earlier
@@ -281,7 +295,7 @@ class ContextMixer(NamedTuple):
                 mixed += _ROW_MIDDLES.take(piece.previous, axis=0).ravel()
                 yield number, mixed.astype(np.intp)
 
-    def bits(self, streams: Sequence[bytes], rare: Counts) -> np.ndarray:
+    def bits(self, streams: Sequence[bytes], rare: Iterable[Evidence]) -> np.ndarray:
         """Each stream's code length: minus the binary logarithm of its probability."""
         lengths = np.zeros(len(streams))
         for number, cells in self.cells(streams, rare):
@@ -289,20 +303,23 @@ class ContextMixer(NamedTuple):
         return lengths
 
 
-def learn_weights(inputs: BitTable, streams: Sequence[bytes], copies: Sequence[int], rare: Counts) -> np.ndarray:
+def learn_weights(
+    inputs: BitTable, streams: Sequence[bytes], copies: Sequence[int], rare: Iterable[Evidence]
+) -> np.ndarray:
     """Learn weights by predictor and gate by online gradient descent on the code length (AdaGrad).
 
     The result is for ``mean_weights``: each weight times the number of steps that moved it, then those numbers. They
     are integers, so the results for many sets of streams add up to the same in any order.
     """
     weights = np.full(WEIGHTS, 1 / len(CONTEXTS))
-    squares, steps, first_gates = np.ones(WEIGHTS), np.zeros(WEIGHTS), _GATES * np.arange(len(CONTEXTS))[:, None]
+    squares, steps = np.ones(WEIGHTS), np.zeros(WEIGHTS)
     for number, _, (log_odds, gates) in inputs.read(streams, rare):
         for start in range(0, gates.shape[1], _TRAINING_STEP_BITS):
             step = slice(start, start + _TRAINING_STEP_BITS)
-            given, chosen = log_odds[:, step] * _LOG_ODDS_STEP, gates[:, step] + first_gates
-            given *= _miss_chance(np.einsum("pb,pb->b", given, weights.take(chosen)))
-            gradient = copies[number] * np.bincount(chosen.ravel(), given.ravel(), WEIGHTS)
+            given, chosen = log_odds[:, step].astype(np.float32), gates[:, step].astype(np.intp)
+            per_step = (weights * _LOG_ODDS_STEP).astype(np.float32)
+            given *= _miss_chance(np.einsum("pb,pb->b", given, per_step.take(chosen, mode="clip")))
+            gradient = copies[number] * _LOG_ODDS_STEP * np.bincount(chosen.ravel(), given.ravel(), WEIGHTS)
             squares += gradient**2
             weights += _TRAINING_RATE * gradient / np.sqrt(squares)
             steps += gradient != 0
@@ -315,7 +332,9 @@ def mean_weights(sums: np.ndarray) -> np.ndarray:
     return np.where(steps, totals * _WEIGHT_UNIT / np.maximum(steps, 1), 1 / len(CONTEXTS)).astype(np.float32)
 
 
-def count_cells(votes: BitTable, streams: Sequence[bytes], copies: Sequence[int], rare: Counts) -> np.ndarray:
+def count_cells(
+    votes: BitTable, streams: Sequence[bytes], copies: Sequence[int], rare: Iterable[Evidence]
+) -> np.ndarray:
     """How many bits fall into each cell of the refining table."""
     came = np.zeros(CELLS, np.int64)
     for number, cells in ContextMixer(votes, np.empty(0)).cells(streams, rare):

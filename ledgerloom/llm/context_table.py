@@ -1,245 +1,217 @@
-"""The counts of every context of a corpus as a stored table, and texts joined to the counts that they need.
+"""The counts of every context of a corpus as a stored table, and texts joined to the evidence that they need.
 
-The table has a row for each range of keys, and more ranges for a larger corpus. The commonest contexts are broadcast.
-Texts are dealt into blocks, and each block is sent the counts of its other contexts.
+Texts are dealt into blocks and keys into ranges, and a larger corpus has more of both. Each block sends its own counts
+to the ranges. That is its contribution and its question at once: a range adds up what it is sent, and answers each
+block with the evidence for the keys that it named. The commonest keys are left out of the answers and broadcast.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerloom.llm.context_counts import PREDICTOR_SHIFT, Counts, compress, decompress, run_starts
-from ledgerloom.llm.context_mixing import contexts_outside, count_streams, token_stream
-from ledgerloom.llm.frames import share
+from ledgerloom.llm.context_counts import PREDICTOR_SHIFT, Counts, Evidence, compress, decompress, run_starts
+from ledgerloom.llm.context_mixing import CONTEXTS, count_keys, token_stream
 from ledgerloom.session import scratch_path
 
-_TEXT_BYTES_PER_RANGE = 16 << 20
+_TEXT_BYTES_PER_RANGE = 32 << 20
 _BLOCK_BYTES = 16 << 20
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 32 << 20
 _ROW_OVERHEAD_BYTES = 64
-_LARGE_COUNT = 127
-_ANSWER_PARTS = ("sizes", "bytes", "times", "large")
 
-# Rows hold megabytes each. The writer measures after every one, so that a reader never has to hold many.
-_SMALL_ROW_GROUPS = {
+_NUMBERS = pa.list_(pa.int64())
+_TEXTS = {"highs": _NUMBERS, "lows": _NUMBERS, "lengths": _NUMBERS, "streams": pa.binary(), "copies": _NUMBERS}
+_TOTALS = {"counts": pa.binary(), "common": pa.binary()}
+_DEALT = pa.schema({"block": pa.int64(), **_TEXTS})
+_QUESTIONS = pa.schema({"range": pa.int64(), "block": pa.int64(), "counts": pa.binary()})
+_ANSWERS = pa.schema({"block": pa.int64(), "rare": pa.binary(), **_TOTALS})
+_STORED = pa.schema({"block": pa.int64(), **_TEXTS, "rare": pa.list_(pa.binary()), **_TOTALS})
+
+# Rows hold megabytes each, already compressed. The writer measures after every one, so that a reader never holds many.
+_LARGE_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
     "parquet.block.size": 4 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
 }
 
 
-def _store(rows: DataFrame, label: str) -> DataFrame:
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _values(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
 
 
-def _size(where: str = "true") -> Column:
-    return F.expr(f"coalesce(sum(octet_length(text) + {_ROW_OVERHEAD_BYTES}) FILTER (WHERE {where}), 0)")
+class ContextTable(NamedTuple):
+    """All counts as ``rows (range, counts)``, a range being ``key >> shift``, and the evidence for the ``common`` keys.
 
+    Those are the ``common_per_range`` most frequent ones of each range.
+    """
 
-def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
+    rows: DataFrame
+    shift: int
+    common_per_range: int
+    common: Evidence
 
+    def evidence(self, streams: Sequence[bytes]) -> Evidence:
+        """Fetch the evidence for all keys of a few streams in memory."""
+        keys = Counts.total(count_keys(streams, [0] * len(streams))).keys
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, packed in _values(batches):
+                counts = Counts.unpack(packed)
+                yield pa.record_batch({"counts": [counts.at(np.isin(counts.keys >> 8, keys >> 8)).pack()]})
 
+        found = self.rows.mapInArrow(select, "counts binary").toArrow()
+        return Counts.total(map(Counts.unpack, found["counts"].to_pylist())).evidence(keys)
 
-def _ranges(keys: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ranges that sorted keys fall into, and where each begins among them."""
-    numbers = (keys >> shift).view(np.int64)
-    starts = run_starts(numbers)
-    return numbers[starts], starts
 
+class Block(NamedTuple):
+    """Distinct texts' ``keys``, ``streams`` and numbers of ``copies``, and the evidence for their ``rare`` keys."""
 
-def _total(rows: pa.Table) -> Counts:
-    return Counts.total(Counts.unpack(packed.as_py()) for packed in rows["counts"])
+    keys: list[dict[str, int]]
+    streams: list[bytes]
+    copies: list[int]
+    rare: Iterator[Evidence]
 
 
-class ContextTable(NamedTuple):
-    """All counts as ``rows (counts, range)``, a range being ``key >> shift``, and a copy of the ``common`` ones."""
+def _streams(lengths: list[int], packed: bytes) -> list[bytes]:
+    joined = decompress(packed)
+    return [joined[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
 
-    rows: DataFrame
-    shift: int
-    common: Counts
 
-    def rare_counts(self, streams: Sequence[bytes]) -> Counts:
-        """Fetch the counts that a few streams in memory need beside the common ones."""
-        wanted = contexts_outside(self.common, streams)
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks of ``count_contexts`` or ``join_counts``, inside a task."""
+    for highs, lows, lengths, packed, copies, rare in _values(batches):
+        keys = [{"high": high, "low": low} for high, low in zip(highs, lows)]
+        yield Block(keys, _streams(lengths, packed), copies, map(Evidence.unpack, rare))
 
-        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for counts in _stored_counts(batches):
-                yield pa.record_batch({"counts": [counts.at(counts.find(wanted)[0]).pack()]})
 
-        return _total(self.rows.mapInArrow(select, "counts binary").toArrow())
+def _bundle(copies: Mapping[tuple[int, int, bytes], int]) -> dict[str, object]:
+    """One compressed row for the ``copies`` of some ``(high, low, stream)``, in the order of their keys."""
+    highs, lows, streams = zip(*(ordered := sorted(copies)))
+    packed, numbers = compress(b"".join(streams)), [copies[text] for text in ordered]
+    return dict(zip(_TEXTS, (highs, lows, list(map(len, streams)), packed, numbers)))
 
 
-def _stored_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
-    return (Counts.unpack(packed) for packed, _ in _values(batches))
+def _unbundle(bundles: pa.Table) -> Counter[tuple[int, int, bytes]]:
+    copies = Counter()
+    for highs, lows, lengths, packed, numbers in _values(bundles.select(list(_TEXTS)).to_batches()):
+        for text, number in zip(zip(highs, lows, _streams(lengths, packed)), numbers):
+            copies[text] += number
+    return copies
 
 
-def _commonest(rows: DataFrame, at_most: int) -> Counts:
-    """The most frequent contexts, each whole, with ``at_most`` keys in all. A histogram of logarithms cuts them."""
+def _deal(texts: DataFrame) -> tuple[GroupedData, int]:
+    """Group texts into blocks by their keys, and choose the ``shift`` that gives ranges of bounded size.
 
-    def levels(counts: Counts) -> np.ndarray:
-        return (4 * np.log(counts.context_totals())).astype(np.int64)
+    Tasks add up copies first, so that those overload no block. Weights are learned block by block, so texts that are
+    only scored get blocks of their own, with negative numbers.
+    """
+    size = f"coalesce(sum(octet_length(text) + {_ROW_OVERHEAD_BYTES}) FILTER (WHERE copies {{}} 0), 0)"
+    sizes = texts.selectExpr(size.format(">"), size.format("=")).first()
+    teaching, others = (size // _BLOCK_BYTES + 1 for size in sizes)
 
-    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counts in _stored_counts(batches):
-            yield pa.record_batch(list(np.unique(levels(counts), return_counts=True)), ["level", "n"])
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def bundles() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{"block": block, **_bundle(own)} for block, own in held.items()], _DEALT)
 
-    sizes = sorted(rows.mapInArrow(histogram, "level long, n long").groupBy("level").sum("n").collect(), reverse=True)
-    taken = accumulate(size for _, size in sizes)
-    lowest = min((level for (level, _), keys in zip(sizes, taken) if keys <= at_most), default=np.inf)
+        held, size = defaultdict(Counter), 0
+        for high, low, text, copies in _values(batches):
+            own, stream = held[high % teaching if copies else ~(high % others)], token_stream(text)
+            if (high, low, stream) not in own:
+                size += len(stream) + _ROW_OVERHEAD_BYTES
+            own[high, low, stream] += copies
+            if size > _BYTES_AT_ONCE:
+                yield bundles()
+                held, size = defaultdict(Counter), 0
+        yield bundles()
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counts in _stored_counts(batches):
-            yield pa.record_batch({"counts": [counts.at(levels(counts) >= lowest).pack()]})
+    dealt = texts.select("key.*", "text", "copies").mapInArrow(collapse, from_arrow_schema(_DEALT))
+    return dealt.groupBy("block"), PREDICTOR_SHIFT - (sum(sizes) // _TEXT_BYTES_PER_RANGE).bit_length()
 
-    return _total(rows.mapInArrow(select, "counts binary").toArrow())
 
+def _questions(dealt: GroupedData, shift: int) -> DataFrame:
+    """Each block's own counts, cut into the ranges that it has keys in."""
 
-def count_contexts(texts: DataFrame, common_keys: int) -> ContextTable:
-    """Count what follows every context of the binary column ``text``, however many different contexts there are."""
-    shift = PREDICTOR_SHIFT - (texts.agg(_size()).first()[0] // _TEXT_BYTES_PER_RANGE).bit_length()
+    def count(bundles: pa.Table) -> pa.Table:
+        block, copies, rows = bundles["block"][0].as_py(), _unbundle(bundles), []
+        for counts in count_keys([stream for *_, stream in copies], list(copies.values())):
+            ranges = (counts.keys >> shift).view(np.int64)
+            for start, end in pairwise([*run_starts(ranges), None]):
+                rows.append({"range": ranges[start], "block": block, "counts": counts.at(slice(start, end)).pack()})
+        return pa.Table.from_pylist(rows, _QUESTIONS)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counts in count_streams(token_stream(text) for (text,) in _values(batches)):
-            numbers, starts = _ranges(counts.keys, shift)
-            if parts := [counts.at(slice(*ends)).pack() for ends in pairwise([*starts, None])]:
-                yield pa.record_batch({"counts": parts, "range": numbers})
+    return dealt.applyInArrow(count, from_arrow_schema(_QUESTIONS))
 
-    def add(parts: pa.Table) -> pa.Table:
-        return pa.table({"counts": [_total(parts).pack()], "range": parts["range"][:1]})
 
-    partial = texts.select("text").mapInArrow(count, "counts binary, range long")
-    rows = _store(partial.groupBy("range").applyInArrow(add, partial.schema), "contexts")
-    return ContextTable(rows, shift, _commonest(rows, common_keys))
+def _answers(by_range: GroupedData, common_keys: int) -> DataFrame:
+    """Add up each range and answer its blocks. Its own totals travel with the block that has the range's number."""
 
+    def answer(questions: pa.Table) -> pa.Table:
+        parts = [Counts.unpack(packed.as_py()) for packed in questions["counts"]]
+        total = Counts.total(parts)
+        evidence, is_rare = total.evidence(total.keys), np.ones(len(total.keys), bool)
+        is_rare[np.argsort(-total.times, kind="stable")[: min(common_keys, np.count_nonzero(total.times))]] = False
+        totals = {"counts": total.at(total.times > 0).pack(), "common": evidence.at(~is_rare).pack()}
+        rows = [{"block": questions["range"][0].as_py(), **totals}]
+        for block, part in zip(questions["block"].to_pylist(), parts):
+            if block is not None:
+                places = total.keys.searchsorted(part.keys)
+                rows.append({"block": block, "rare": evidence.at(places[is_rare.take(places)]).pack()})
+        return pa.Table.from_pylist(rows, _ANSWERS)
 
-class Block(NamedTuple):
-    """Distinct texts' ``keys``, ``streams`` and numbers of ``copies``, and the counts of their ``rare`` contexts."""
+    return by_range.applyInArrow(answer, from_arrow_schema(_ANSWERS))
 
-    keys: list[dict[str, int]]
-    streams: list[bytes]
-    copies: list[int]
-    rare: Counts
 
+def _store(dealt: GroupedData, answers: DataFrame) -> DataFrame:
+    """Write one row for each block, with its texts and all that the ranges sent it."""
 
-def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    """The rows of ``join_counts``, inside a task."""
-    for keys, lengths, packed, copies, rare in _values(batches):
-        joined = decompress(packed)
-        streams = [joined[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
-        yield Block(keys, streams, copies, Counts(*map(np.concatenate, zip(Counts(), *map(Counts.unpack, rare)))))
+    def gather(bundles: pa.Table, sent: pa.Table) -> pa.Table:
+        row = {"block": sent["block"][0].as_py(), "rare": sent["rare"].drop_null().to_pylist()}
+        row |= {name: value.as_py() for name in _TOTALS for value in sent[name].drop_null()}
+        return pa.Table.from_pylist([row | (_bundle(_unbundle(bundles)) if len(bundles) else {})], _STORED)
+
+    rows = dealt.cogroup(answers.groupBy("block")).applyInArrow(gather, from_arrow_schema(_STORED))
+    path = scratch_path(rows.sparkSession, "blocks")
+    rows.write.options(**_LARGE_ROWS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _deal(texts: DataFrame) -> DataFrame:
-    """Give each text's stream a block by its key. Tasks add up copies first, so that those overload no block.
+def _blocks(stored: DataFrame) -> DataFrame:
+    return stored.where("copies IS NOT NULL").select(*_TEXTS, "rare")
 
-    Weights are learned block by block. So texts that are only scored get blocks of their own, with negative numbers.
-    """
-    sizes = texts.agg(_size("copies > 0"), _size("copies = 0")).first()
-    teaching, others = (size // _BLOCK_BYTES + 1 for size in sizes)
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def batch() -> pa.RecordBatch:
-            rows = [(*place, token_stream(text), copies) for (*place, text), copies in held.items()]
-            return pa.record_batch(list(map(list, zip(*rows))), ["block", "high", "low", "stream", "copies"])
+def count_contexts(texts: DataFrame, common_keys: int) -> tuple[ContextTable, DataFrame]:
+    """Count what follows every context of ``texts (key, text, copies)``, and store them in blocks for ``read_blocks``.
 
-        held, size = Counter(), 0
-        for high, low, text, copies in _values(batches):
-            entry = high % teaching if copies else ~(high % others), high, low, text
-            if entry not in held:
-                size += len(text) + _ROW_OVERHEAD_BYTES
-            held[entry] += copies
-            if size > _BYTES_AT_ONCE:
-                yield batch()
-                held, size = Counter(), 0
-        if held:
-            yield batch()
-
-    rows = texts.select("key.*", "text", "copies")
-    return rows.mapInArrow(collapse, "block long, high long, low long, stream binary, copies long")
-
-
-def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-    """What followed each context that was asked of one range. Only ``large`` counts take more than a byte."""
-    counts, lengths = _total(stored), pc.list_value_length(asked["contexts"]).to_numpy()
-    places, sizes = counts.find(_flat(asked["contexts"]).view(np.uint64))
-    (keys, times), first_contexts = counts.at(places), lengths.cumsum() - lengths
-    first_keys, large = np.append(0, sizes.cumsum())[first_contexts], np.flatnonzero(times >= _LARGE_COUNT)
-    answers = {
-        "block": asked["block"],
-        "range": asked["range"],
-        "sizes": _lists(sizes.astype(np.int16), first_contexts),
-        "bytes": _lists(keys.astype(np.int8), first_keys),
-        "times": _lists(times.clip(max=_LARGE_COUNT).astype(np.int8), first_keys),
-        "large": _lists(times[large], large.searchsorted(first_keys)),
-    }
-    return pa.table(answers)
-
-
-def _answered(wanted: np.ndarray, answers: pa.Table) -> Iterator[bytes]:
-    """Range by range, the packed counts of a block's ``wanted`` contexts, which the answers do not repeat."""
-    for row in np.argsort(answers["range"].to_numpy()):
-        sizes, followers, times, large = (_flat(answers[name][row : row + 1]) for name in _ANSWER_PARTS)
-        times, contexts, wanted = times.astype(np.int64), wanted[: len(sizes)], wanted[len(sizes) :]
-        times[times == _LARGE_COUNT] = large
-        yield Counts(contexts.repeat(sizes) | followers.view(np.uint8), times).pack()
+    ``key`` is a ``content_key``. It decides a text's block and its place there, so partitioning changes neither. A text
+    without ``copies`` adds nothing to the counts, and one that comes both with and without is in two blocks.
+    """
+    dealt, shift = _deal(texts)
+    per_range = common_keys // (len(CONTEXTS) << PREDICTOR_SHIFT - shift)
+    stored = _store(dealt, _answers(_questions(dealt, shift).groupBy("range"), per_range))
+    totals = stored.withColumnRenamed("block", "range").where("common IS NOT NULL")
+    common = totals.where(F.lit(per_range > 0)).select("range", "common").toArrow().sort_by("range")["common"]
+    common = Evidence.chain(Evidence.unpack(packed.as_py()) for packed in common)
+    return ContextTable(totals.select("range", "counts"), shift, per_range, common), _blocks(stored)
 
 
 def join_counts(texts: DataFrame, table: ContextTable) -> DataFrame:
-    """Store all ``texts (key, text, copies)`` in blocks of some megabytes, for ``read_blocks``.
+    """Store further ``texts (key, text)`` in blocks for ``read_blocks``, with the evidence of ``table``.
 
-    ``key`` is a ``content_key``. It decides a text's block and its place there, so partitioning changes neither. A text
-    that comes both with and without ``copies`` is in two blocks.
+    Where they outweigh the counted corpus, each range is copied, so that no copy has too many blocks to answer.
     """
-    common, shift = share(texts.sparkSession, table.common), table.shift
-
-    def ask(rows: pa.Table) -> pa.Table:
-        wanted = contexts_outside(common.value, rows["stream"].to_pylist())
-        numbers, starts = _ranges(wanted, shift)
-        asker = np.full(len(starts), rows["block"][0].as_py())
-        return pa.table({"range": numbers, "block": asker, "contexts": _lists(wanted.view(np.int64), starts)})
-
-    def pack(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        copies = Counter()
-        for high, low, stream, n in _values(rows.select(["high", "low", "stream", "copies"]).to_batches()):
-            copies[high, low, stream] += n
-        ordered = sorted(copies)
-        rare = list(_answered(contexts_outside(common.value, (stream for *_, stream in ordered)), answers))
-        block = {
-            "keys": [{"high": high, "low": low} for high, low, _ in ordered],
-            "lengths": [len(stream) for *_, stream in ordered],
-            "streams": compress(b"".join(stream for *_, stream in ordered)),
-            "copies": [copies[text] for text in ordered],
-        }
-        return pa.Table.from_pylist([block]).append_column("rare", pa.array([rare], pa.list_(pa.binary())))
-
-    dealt = _deal(texts).groupBy("block")
-    asked = dealt.applyInArrow(ask, "range long, block long, contexts array<long>")
-    met = asked.groupBy("range").cogroup(table.rows.groupBy("range"))
-    answers = met.applyInArrow(
-        _answer, "block long, range long, sizes array<short>, bytes array<byte>, times array<byte>, large array<long>"
-    )
-    blocks = dealt.cogroup(answers.groupBy("block")).applyInArrow(
-        pack,
-        "keys array<struct<high long, low long>>, lengths array<long>, streams binary, copies array<long>, "
-        "rare array<binary>",
-    )
-    return _store(blocks, "blocks")
+    dealt, shift = _deal(texts.withColumn("copies", F.lit(0)))
+    replicas = 1 << max(table.shift - shift, 0)
+    asked = _questions(dealt, table.shift).withColumn("replica", F.expr(f"pmod(block, {replicas})"))
+    known = table.rows.withColumn("replica", F.expr(f"explode(sequence(0L, {replicas - 1}))"))
+    by_range = asked.unionByName(known, allowMissingColumns=True).groupBy("range", "replica")
+    return _blocks(_store(dealt, _answers(by_range, table.common_per_range).where("rare IS NOT NULL")))

@@ -57,7 +57,7 @@ class LanguageModel(NamedTuple):
 
     def bits(self, streams: Sequence[bytes]) -> np.ndarray:
         """The code lengths of a few token streams in memory."""
-        return self.mixer().bits(streams, self.contexts.rare_counts(streams))
+        return self.mixer().bits(streams, [self.contexts.evidence(streams)])
 
 
 def _sum_over(blocks: DataFrame, learn: Callable[..., np.ndarray], table: BitTable, size: int) -> np.ndarray:
@@ -93,9 +93,8 @@ def train_language_model(docs: DataFrame, *, common_keys: int = _COMMON_KEYS, te
     At most ``common_keys`` pairs of a frequent context and a byte are broadcast. The others are joined, so that number
     changes no score.
     """
-    texts = _keyed_texts(docs, text)
-    contexts = count_contexts(texts, common_keys)
-    return _fit(join_counts(texts, contexts), contexts)
+    contexts, blocks = count_contexts(_keyed_texts(docs, text), common_keys)
+    return _fit(blocks, contexts)
 
 
 def _code_lengths(blocks: DataFrame, model: LanguageModel) -> DataFrame:
@@ -217,10 +216,8 @@ def train_and_score(docs: DataFrame, is_training: Column, *, doc_id: str = "doc_
     The columns are as in ``score_language`` and ``score_unigrams``. Other rows have no influence on either model.
     A repeated training text counts each time: it is read once, and its counts and gradients are multiplied.
     """
-    training = docs.where(is_training)
-    contexts = count_contexts(training.select(_bytes_of(text)), _COMMON_KEYS)
-    blocks = join_counts(_keyed_texts(docs, text, is_training), contexts)
+    contexts, blocks = count_contexts(_keyed_texts(docs, text, is_training), _COMMON_KEYS)
     lengths = _code_lengths(blocks, _fit(blocks, contexts)).dropDuplicates(["key"])
-    vocabulary = count_vocabulary(training, text=text)
+    vocabulary = count_vocabulary(docs.where(is_training), text=text)
     by_text = lengths.join(_unigram_scores(docs, vocabulary, _COMMON_WORDS, text), "key")
     return _with_scores(docs, by_text, doc_id, text).withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))

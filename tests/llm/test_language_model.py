@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
-from ledgerloom.llm.context_counts import PREDICTOR_SHIFT, Counts
+from ledgerloom.llm.context_counts import PREDICTOR_SHIFT, Counts, Evidence
 from ledgerloom.llm.context_mixing import (
     CONTEXTS,
     Context,
@@ -102,12 +102,12 @@ def test_every_context_keeps_its_own_counts_and_an_unseen_one_has_none(spark):
     padded = [b"\n" * 5 + token_stream(text.encode()) for text in texts]
     expected = Counter(stream[start : start + 6] for stream in padded for start in range(len(stream) - 5))
 
-    def of_order_five(counts):
-        return counts.times[counts.keys >> PREDICTOR_SHIFT == CONTEXTS.index(Context(5))]
+    def of_order_five(keys, numbers):
+        return numbers[keys >> PREDICTOR_SHIFT == CONTEXTS.index(Context(5))]
 
-    assert sorted(of_order_five(all_counts(trained))) == sorted(expected.values())
+    assert sorted(of_order_five(*all_counts(trained))) == sorted(expected.values())
     # Of a number's contexts, only the start of a text was ever seen.
-    assert of_order_five(trained.contexts.rare_counts([str(7**2000).encode()])).sum() == len(texts)
+    assert of_order_five(*trained.contexts.evidence([str(7**2000).encode()])).sum() == len(texts)
 
 
 @pytest.mark.parametrize("common_keys", [0, 500])
@@ -119,6 +119,30 @@ def test_joined_counts_give_the_same_scores_as_broadcast_ones(spark, model, with
     assert values(score_language(corpus(spark, texts), joined), "doc_id", "total_bits") == list(enumerate(expected))
 
 
+def test_a_small_model_scores_a_corpus_of_many_blocks(spark, model, monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.context_table._BLOCK_BYTES", 4000)
+    monkeypatch.setattr("ledgerloom.llm.context_table._TEXT_BYTES_PER_RANGE", 8000)
+    texts = [*map(phrases, range(190, 210)), *map(prose, range(20))]
+    expected = model.bits([token_stream(text.encode()) for text in texts])
+    assert values(score_language(corpus(spark, texts), model), "doc_id", "total_bits") == list(enumerate(expected))
+
+
+def test_every_copy_of_a_text_is_counted(spark):
+    texts = [phrases(1)] * 7 + [phrases(2)] * 2 + [phrases(3)]
+    parts = [piece for text in texts for piece in pieces(token_stream(text.encode()))]
+    expected = Counter(key for piece in parts for key in (piece.contexts | piece.current).ravel())
+    assert dict(zip(*all_counts(train_language_model(corpus(spark, texts))))) == expected
+
+
+@settings(deadline=None, database=None)
+@given(strategies.dictionaries(strategies.integers(0, 2**64 - 1), strategies.integers(0, 2**48)))
+def test_counts_and_evidence_survive_packing(seen):
+    counts = Counts(np.array(sorted(seen), np.uint64), np.array([seen[key] for key in sorted(seen)], np.int64))
+    evidence = counts.evidence(counts.keys)
+    assert all(map(np.array_equal, Counts.unpack(counts.pack()), counts))
+    assert all(map(np.array_equal, Evidence.unpack(evidence.pack()), evidence))
+
+
 def test_the_weights_and_the_refinement_learn_from_every_text_however_long(spark, monkeypatch):
     monkeypatch.setattr("ledgerloom.llm.context_table._BLOCK_BYTES", 1 << 20)
     monkeypatch.setattr("ledgerloom.llm.context_table._TEXT_BYTES_PER_RANGE", 1 << 20)
@@ -128,9 +152,9 @@ def test_the_weights_and_the_refinement_learn_from_every_text_however_long(spark
     assert not np.array_equal(trained.costs["ж".encode()[0]], trained.costs[255])
     assert np.all(trained.weights.reshape(len(CONTEXTS), -1)[:, -1] > np.float32(1 / len(CONTEXTS)))
 
-    streams = [token_stream(text.encode()) for text in texts]
-    votes = training_votes(all_counts(trained), trained.weights)
-    assert np.array_equal(trained.costs, refined_costs(count_cells(votes, streams, [1] * len(texts), Counts())))
+    streams, counts = [token_stream(text.encode()) for text in texts], all_counts(trained)
+    votes = training_votes(counts.evidence(counts.keys), trained.weights)
+    assert np.array_equal(trained.costs, refined_costs(count_cells(votes, streams, [1] * len(texts), [])))
 
 
 def test_held_out_texts_are_scored_but_teach_nothing(spark, model):
