@@ -84,7 +84,12 @@ class Evidence(NamedTuple):
 
     @classmethod
     def chain(cls, parts: Iterable[Evidence]) -> Evidence:
-        return cls(*map(np.concatenate, zip(cls(), *parts)))
+        """One part after the other, in buffers that grow, so that the parts need not all be held."""
+        keys, agreement = bytearray(), bytearray()
+        for part in parts:
+            keys += part.keys.tobytes()
+            agreement += part.agreement.tobytes()
+        return cls(np.frombuffer(keys, np.uint64), np.frombuffer(agreement, np.float32).reshape(-1, 9))
 
     @classmethod
     def unpack(cls, packed: bytes) -> Evidence:

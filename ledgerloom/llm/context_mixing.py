@@ -156,9 +156,11 @@ class _Rows:
         self._rows, self._tables, left = rows, [], np.arange(len(rows), dtype=np.uint32)
         while len(left):
             self._tables.append(table := np.zeros(2 << len(left).bit_length(), np.uint32))
-            slots = _slots(rows[left, 0], len(table), len(self._tables))
-            table[slots] = left
-            left = left[table.take(slots) != left]
+            steps = [left[some] for some in stretches(len(left))]
+            slots = partial(_slots, size=len(table), level=len(self._tables))
+            for numbers in steps:
+                table[slots(rows[numbers, 0])] = numbers
+            left = np.concatenate([numbers[table.take(slots(rows[numbers, 0])) != numbers] for numbers in steps])
 
     def find(self, keys: np.ndarray, level: int = 1) -> np.ndarray:
         """The row of each of ``keys``, all of which must be there."""
@@ -212,7 +214,10 @@ class BitTable:
 
         ``rare`` has the evidence for those of the streams' keys that are not common.
         """
-        uncached = _Rows(np.concatenate([self._crowded_out, *map(self._work_out, rare)]))
+        rows = bytearray(self._crowded_out)
+        for evidence in rare:
+            rows += self._work_out(evidence).tobytes()
+        uncached = _Rows(np.frombuffer(rows, np.uint64).reshape(-1, self._cache.shape[1]))
         numbered = ((number, piece) for number, stream in enumerate(streams) for piece in pieces(stream))
         while group := list(islice(numbered, _PIECES_AT_ONCE)):
             numbers, parts = zip(*group)

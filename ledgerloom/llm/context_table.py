@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,7 +25,7 @@ from ledgerloom.session import scratch_path
 
 _TEXT_BYTES_PER_RANGE = 32 << 20
 _BLOCK_BYTES = 16 << 20
-_BYTES_AT_ONCE = 32 << 20
+_BYTES_AT_ONCE = 24 << 20
 _ROW_OVERHEAD_BYTES = 64
 
 _NUMBERS = pa.list_(pa.int64())
@@ -43,6 +44,26 @@ _LARGE_ROWS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 1,
 }
+_LEAN_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+@contextmanager
+def lean_jobs(spark: SparkSession) -> Iterator[None]:
+    """For a while, send Python small batches, so one block at a time, and have Spark free each finished shuffle."""
+    before = {name: spark.conf.get(name, None) for name in _LEAN_SETTINGS}
+    for name, value in _LEAN_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _values(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -52,12 +73,12 @@ def _values(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 class ContextTable(NamedTuple):
     """All counts as ``rows (range, counts)``, a range being ``key >> shift``, and the evidence for the ``common`` keys.
 
-    Those are the ``common_per_range`` most frequent ones of each range.
+    Those are the most frequent ones of each range, at most ``common_keys`` in all.
     """
 
     rows: DataFrame
     shift: int
-    common_per_range: int
+    common_keys: int
     common: Evidence
 
     def evidence(self, streams: Sequence[bytes]) -> Evidence:
@@ -91,6 +112,7 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     """The blocks of ``count_contexts`` or ``join_counts``, inside a task."""
     for highs, lows, lengths, packed, copies, rare in _values(batches):
         keys = [{"high": high, "low": low} for high, low in zip(highs, lows)]
+        pa.default_memory_pool().release_unused()
         yield Block(keys, _streams(lengths, packed), copies, map(Evidence.unpack, rare))
 
 
@@ -152,16 +174,23 @@ def _questions(dealt: GroupedData, shift: int) -> DataFrame:
     return dealt.applyInArrow(count, from_arrow_schema(_QUESTIONS))
 
 
-def _answers(by_range: GroupedData, common_keys: int) -> DataFrame:
+def _common_share(number: int, shift: int, common_keys: int) -> int:
+    """How many of the common keys a range may choose. Longer contexts have more keys, and get more."""
+    ranges = 1 << PREDICTOR_SHIFT - shift
+    return common_keys * CONTEXTS[number // ranges].order // (ranges * sum(context.order for context in CONTEXTS))
+
+
+def _answers(by_range: GroupedData, shift: int, common_keys: int) -> DataFrame:
     """Add up each range and answer its blocks. Its own totals travel with the block that has the range's number."""
 
     def answer(questions: pa.Table) -> pa.Table:
         parts = [Counts.unpack(packed.as_py()) for packed in questions["counts"]]
-        total = Counts.total(parts)
+        number, total = questions["range"][0].as_py(), Counts.total(parts)
         evidence, is_rare = total.evidence(total.keys), np.ones(len(total.keys), bool)
-        is_rare[np.argsort(-total.times, kind="stable")[: min(common_keys, np.count_nonzero(total.times))]] = False
-        totals = {"counts": total.at(total.times > 0).pack(), "common": evidence.at(~is_rare).pack()}
-        rows = [{"block": questions["range"][0].as_py(), **totals}]
+        chosen = min(_common_share(number, shift, common_keys), np.count_nonzero(total.times))
+        is_rare[np.argsort(-total.times, kind="stable")[:chosen]] = False
+        common = evidence.at(~is_rare).pack() if chosen else None
+        rows = [{"block": number, "counts": total.at(total.times > 0).pack(), "common": common}]
         for block, part in zip(questions["block"].to_pylist(), parts):
             if block is not None:
                 places = total.keys.searchsorted(part.keys)
@@ -196,12 +225,11 @@ def count_contexts(texts: DataFrame, common_keys: int) -> tuple[ContextTable, Da
     without ``copies`` adds nothing to the counts, and one that comes both with and without is in two blocks.
     """
     dealt, shift = _deal(texts)
-    per_range = common_keys // (len(CONTEXTS) << PREDICTOR_SHIFT - shift)
-    stored = _store(dealt, _answers(_questions(dealt, shift).groupBy("range"), per_range))
-    totals = stored.withColumnRenamed("block", "range").where("common IS NOT NULL")
-    common = totals.where(F.lit(per_range > 0)).select("range", "common").toArrow().sort_by("range")["common"]
-    common = Evidence.chain(Evidence.unpack(packed.as_py()) for packed in common)
-    return ContextTable(totals.select("range", "counts"), shift, per_range, common), _blocks(stored)
+    stored = _store(dealt, _answers(_questions(dealt, shift).groupBy("range"), shift, common_keys))
+    chosen = stored.where("common IS NOT NULL").select("block", "common").toArrow().sort_by("block")
+    common = Evidence.chain(Evidence.unpack(packed.as_py()) for packed in chosen["common"])
+    totals = stored.where("counts IS NOT NULL").selectExpr("block AS range", "counts")
+    return ContextTable(totals, shift, common_keys, common), _blocks(stored)
 
 
 def join_counts(texts: DataFrame, table: ContextTable) -> DataFrame:
@@ -214,4 +242,4 @@ def join_counts(texts: DataFrame, table: ContextTable) -> DataFrame:
     asked = _questions(dealt, table.shift).withColumn("replica", F.expr(f"pmod(block, {replicas})"))
     known = table.rows.withColumn("replica", F.expr(f"explode(sequence(0L, {replicas - 1}))"))
     by_range = asked.unionByName(known, allowMissingColumns=True).groupBy("range", "replica")
-    return _blocks(_store(dealt, _answers(by_range, table.common_per_range).where("rare IS NOT NULL")))
+    return _blocks(_store(dealt, _answers(by_range, table.shift, table.common_keys).where("rare IS NOT NULL")))

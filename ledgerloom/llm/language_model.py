@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import context_mixing
 from ledgerloom.llm.batches import slices
 from ledgerloom.llm.context_mixing import CELLS, WEIGHTS, BitTable, ContextMixer
-from ledgerloom.llm.context_table import ContextTable, count_contexts, join_counts, read_blocks
+from ledgerloom.llm.context_table import ContextTable, count_contexts, join_counts, lean_jobs, read_blocks
 from ledgerloom.llm.frames import Lookup, content_key, share, spare_name, text_of
 from ledgerloom.session import materialize
 
@@ -93,8 +93,9 @@ def train_language_model(docs: DataFrame, *, common_keys: int = _COMMON_KEYS, te
     At most ``common_keys`` pairs of a frequent context and a byte are broadcast. The others are joined, so that number
     changes no score.
     """
-    contexts, blocks = count_contexts(_keyed_texts(docs, text), common_keys)
-    return _fit(blocks, contexts)
+    with lean_jobs(docs.sparkSession):
+        contexts, blocks = count_contexts(_keyed_texts(docs, text), common_keys)
+        return _fit(blocks, contexts)
 
 
 def _code_lengths(blocks: DataFrame, model: LanguageModel) -> DataFrame:
@@ -115,7 +116,9 @@ def score_language(docs: DataFrame, model: LanguageModel, *, doc_id: str = "doc_
 
     The bytes are those of its tokens, each with one separator, so even an empty text has one.
     """
-    return _with_scores(docs, _code_lengths(join_counts(_keyed_texts(docs, text), model.contexts), model), doc_id, text)
+    with lean_jobs(docs.sparkSession):
+        blocks = join_counts(_keyed_texts(docs, text), model.contexts)
+        return _with_scores(docs, _code_lengths(blocks, model), doc_id, text)
 
 
 @dataclass(frozen=True)
@@ -216,8 +219,10 @@ def train_and_score(docs: DataFrame, is_training: Column, *, doc_id: str = "doc_
     The columns are as in ``score_language`` and ``score_unigrams``. Other rows have no influence on either model.
     A repeated training text counts each time: it is read once, and its counts and gradients are multiplied.
     """
-    contexts, blocks = count_contexts(_keyed_texts(docs, text, is_training), _COMMON_KEYS)
-    lengths = _code_lengths(blocks, _fit(blocks, contexts)).dropDuplicates(["key"])
-    vocabulary = count_vocabulary(docs.where(is_training), text=text)
-    by_text = lengths.join(_unigram_scores(docs, vocabulary, _COMMON_WORDS, text), "key")
-    return _with_scores(docs, by_text, doc_id, text).withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))
+    with lean_jobs(docs.sparkSession):
+        contexts, blocks = count_contexts(_keyed_texts(docs, text, is_training), _COMMON_KEYS)
+        lengths = _code_lengths(blocks, _fit(blocks, contexts)).dropDuplicates(["key"])
+        vocabulary = count_vocabulary(docs.where(is_training), text=text)
+        by_text = lengths.join(_unigram_scores(docs, vocabulary, _COMMON_WORDS, text), "key")
+        scored = _with_scores(docs, by_text, doc_id, text)
+    return scored.withColumn("train_tokens", F.lit(vocabulary.tokens).cast("long"))

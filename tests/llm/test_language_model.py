@@ -6,6 +6,7 @@ import sys
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
@@ -19,6 +20,7 @@ from ledgerloom.llm.context_mixing import (
     token_stream,
     training_votes,
 )
+from ledgerloom.llm.context_table import lean_jobs
 from ledgerloom.llm.frames import share
 from ledgerloom.llm.language_model import (
     count_vocabulary,
@@ -127,6 +129,16 @@ def test_a_small_model_scores_a_corpus_of_many_blocks(spark, model, monkeypatch)
     assert values(score_language(corpus(spark, texts), model), "doc_id", "total_bits") == list(enumerate(expected))
 
 
+def test_large_rows_reach_python_one_by_one_and_the_settings_are_put_back(spark):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    large, before = spark.range(0, 3, 1, 1).selectExpr("repeat(string(id), 5000000)"), spark.conf.getAll
+    with lean_jobs(spark):
+        assert values(large.mapInArrow(sizes, "rows long"), "rows") == [1, 1, 1]
+    assert spark.conf.getAll == before
+
+
 def test_every_copy_of_a_text_is_counted(spark):
     texts = [phrases(1)] * 7 + [phrases(2)] * 2 + [phrases(3)]
     parts = [piece for text in texts for piece in pieces(token_stream(text.encode()))]
