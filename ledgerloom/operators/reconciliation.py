@@ -9,7 +9,7 @@ from ledgerloom.functions.columns import FINGERPRINT, fingerprint
 from ledgerloom.functions.dates import month_number
 from ledgerloom.functions.money import or_zero
 from ledgerloom.operators.scope import Scope
-from ledgerloom.operators.skew import rows_of_groups, salts_in_use, with_salt
+from ledgerloom.operators.skew import join_salted, rows_of_groups, salts_in_use, with_salt
 from ledgerloom.session import materialize
 from ledgerloom.tables import POSTING_COLUMNS
 
@@ -70,27 +70,29 @@ def overlapping_periods(reports: DataFrame) -> DataFrame:
 def shared_postings(lines: DataFrame, reports: DataFrame) -> DataFrame:
     """The ``count`` of each posting in each of ``reports``, for postings found in several of one company's.
 
-    ``reports`` is a plain scan of ``source_report_id`` and ``company_id``.
+    ``reports`` is a plain scan of ``source_report_id`` and ``company_id``. ``salts`` are those of a posting's reports.
     """
     marked = lines.select("source_report_id", "amount", *fingerprint(*POSTING_COLUMNS))
     counted = Scope(reports.select("source_report_id")).prune(marked).groupBy(*marked.columns).count()
     counted = with_salt(materialize(counted.join(reports, "source_report_id"), "postings"), "source_report_id")
     spread = counted.groupBy(*_POSTING).agg(F.count("*").alias("reports"), salts_in_use())
-    return rows_of_groups(counted, spread.where("reports > 1"), _POSTING).select(*_POSTING, "source_report_id", "count")
+    shared = rows_of_groups(counted, spread.where("reports > 1").withColumn("in_use", F.col("salts")), _POSTING)
+    return shared.select(*_POSTING, "source_report_id", "count", F.col("in_use").alias("salts"))
 
 
 def overlapping_reports(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """Overlapping reports with the number and the sum of the postings that both brought into the ledger.
 
     Only reports that do share a posting meet over it, so the work follows the lines and not lines times overlaps.
+    The meetings over a posting that very many reports hold are spread over tasks by the first report's salt.
     """
     pair = ["first_report_id", "second_report_id"]
     pairs = materialize(overlapping_periods(reports), "overlaps")
     involved = pairs.select(F.explode(F.array(*pair)).alias("source_report_id"), "company_id").distinct()
     postings = materialize(shared_postings(lines, materialize(involved, "overlapping-reports")), "shared-postings")
+    firsts = with_salt(postings.drop("salts").toDF(*_POSTING, "first_report_id", "first_copies"), "first_report_id")
     shared = (
-        postings.toDF(*_POSTING, "first_report_id", "first_copies")
-        .join(postings.toDF(*_POSTING, "second_report_id", "second_copies"), _POSTING)
+        join_salted(firsts, postings.toDF(*_POSTING, "second_report_id", "second_copies", "salts"), _POSTING)
         .where("first_report_id < second_report_id")
         .withColumn("copies", F.least("first_copies", "second_copies"))
         .groupBy(*pair)

@@ -2,7 +2,8 @@
 
 A copy can come any time after its original, so the stream must remember every posting it has seen. That is as many
 rows as the ledger has, too many for executors' state stores, so they are kept in a table, by fingerprint. A batch
-reads only the partitions of the months that its postings are dated in.
+reads only the partitions of the months that its postings are dated in. Copies meet their original under a salt, so a
+posting that is booked millions of times overloads no task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom import tables
 from ledgerloom.functions.columns import FINGERPRINT, fingerprint
 from ledgerloom.operators.scope import Scope
+from ledgerloom.operators.skew import join_salted, salts_in_use, with_salt
 from ledgerloom.session import materialize
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import start_stream
@@ -26,12 +28,14 @@ def _flag_copies(tx: Transaction, postings: DataFrame, batch_id: int) -> None:
     arrived = Scope(postings.select(*FINGERPRINT, "tx_date"))
     known = arrived.prune(tx.read(tables.ORIGINAL_POSTINGS, arrived), FINGERPRINT)
     known = known.selectExpr(*FINGERPRINT, "line_id AS known_id", "source_report_id AS known_report_id")
+    salted = with_salt(postings, "line_id")
     sets = (
-        postings.groupBy(*shared)
+        salted.groupBy(*shared)
         .agg(
             F.min("line_id").alias("line_id"),
             F.min_by("source_report_id", "line_id").alias("source_report_id"),
             F.count("*").alias("lines"),
+            salts_in_use(),
         )
         .join(known, FINGERPRINT, "left")
     )
@@ -40,8 +44,8 @@ def _flag_copies(tx: Transaction, postings: DataFrame, batch_id: int) -> None:
     tx.append(tables.ORIGINAL_POSTINGS, sets.where("known_id IS NULL"))
 
     repeated = sets.where("lines > 1 OR known_id IS NOT NULL")
-    originals = repeated.selectExpr(*FINGERPRINT, "least(line_id, known_id) AS original_id")
-    copies = postings.join(originals, FINGERPRINT).where("line_id != original_id")
+    originals = repeated.selectExpr(*FINGERPRINT, "salts", "least(line_id, known_id) AS original_id")
+    copies = join_salted(salted, originals, FINGERPRINT).where("line_id != original_id")
     displaced = sets.where("line_id < known_id").select(*shared, "known_id", "known_report_id")
     tx.append(tables.COPIED_POSTINGS, copies.select(*shared, "line_id", "source_report_id").union(displaced))
 
@@ -59,11 +63,10 @@ def flagged_copies(warehouse: Warehouse) -> DataFrame:
     """Each flagged line with its original. ``same_report`` tells double booking from a period loaded twice."""
     copies = warehouse.read(tables.COPIED_POSTINGS)
     originals = Scope(copies.select(*FINGERPRINT)).prune(warehouse.read(tables.ORIGINAL_POSTINGS))
-    return (
-        originals.selectExpr(*FINGERPRINT, "line_id AS original_line_id", "source_report_id AS original_report_id")
-        .join(copies, FINGERPRINT)
-        .selectExpr(
-            "line_id", "original_line_id", "company_id", "tx_date", "amount",
-            "source_report_id = original_report_id AS same_report",
-        )
+    originals = originals.selectExpr(*FINGERPRINT, "line_id AS original_line_id", "source_report_id AS original_report")
+    salted = with_salt(copies, "line_id")
+    copied = salted.groupBy(*FINGERPRINT).agg(salts_in_use()).join(originals, FINGERPRINT)
+    return join_salted(salted, copied, FINGERPRINT).selectExpr(
+        "line_id", "original_line_id", "company_id", "tx_date", "amount",
+        "source_report_id = original_report AS same_report",
     )

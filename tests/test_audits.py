@@ -4,12 +4,12 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import pytest
 
 from ledgerloom import Warehouse, tables
-from ledgerloom.operators import postings, running_totals
+from ledgerloom.operators import postings, reconciliation, running_totals
 from ledgerloom.queries import audits, kpis
 from ledgerloom.queries.plain_sql import SqlFiles
 from tests.support import (
@@ -23,6 +23,7 @@ from tests.support import (
     moment,
     month,
     monthly_lines,
+    records,
     registered,
     report,
     update,
@@ -165,3 +166,12 @@ def test_the_audit_sample_matches_a_plain_running_sum(spark, monkeypatch, window
     )
     sample = postings.audit_sample(frame(spark, tables.LEDGER_LINES, [*lines, line(0, company_id="zero")]), points=200)
     assert dict(values(sample, "line_id", "hits")) == expected
+
+
+def test_a_posting_in_more_reports_than_salts_is_shared_by_every_pair(spark):
+    copies = {number: 1 + number % 3 for number in range(1, 81)}
+    lines = [line(5, source_report_id=number) for number, times in copies.items() for _ in range(times)]
+    reports = frame(spark, tables.RAW_REPORTS, [report(1) | {"report_id": number} for number in copies])
+    found = reconciliation.overlapping_reports(reports, frame(spark, tables.LEDGER_LINES, lines))
+    shared = {(row["first_report_id"], row["second_report_id"]): row["shared_lines"] for row in records(found)}
+    assert shared == {(first, second): min(copies[first], copies[second]) for first, second in combinations(copies, 2)}

@@ -134,6 +134,13 @@ def test_the_lowest_id_is_the_original_whenever_it_arrives(warehouse_with, arriv
     ]
 
 
+def test_every_copy_of_a_much_copied_posting_meets_its_original(warehouse_with, arrive):
+    warehouse = warehouse_with()
+    arrive(duplicates.stream_duplicates, warehouse, tables.LEDGER_LINES, [line(1, line_id=n) for n in range(1, 500)])
+    flagged = values(duplicates.flagged_copies(warehouse), "line_id", "original_line_id")
+    assert sorted(flagged) == [(number, 1) for number in range(2, 500)]
+
+
 def test_health_counts_each_delivery_once_on_its_utc_day(warehouse_with, arrive):
     warehouse = warehouse_with()
     feed = partial(arrive, deliveries.stream_delivery_health, warehouse, tables.REPORT_DELIVERIES)
