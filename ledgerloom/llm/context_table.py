@@ -3,12 +3,14 @@
 Texts are dealt into blocks and keys into ranges, and a larger corpus has more of both. Each block sends its own counts
 to the ranges. That is its contribution and its question at once: a range adds up what it is sent, and answers each
 block with the evidence for the keys that it named. The commonest keys are left out of the answers and broadcast.
+
+Texts and answers are stored in the small rows in which they arise, and only meet in the task that works on a block.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -30,13 +32,11 @@ _ROW_OVERHEAD_BYTES = 64
 
 _NUMBERS = pa.list_(pa.int64())
 _TEXTS = {"highs": _NUMBERS, "lows": _NUMBERS, "lengths": _NUMBERS, "streams": pa.binary(), "copies": _NUMBERS}
-_TOTALS = {"counts": pa.binary(), "common": pa.binary()}
 _DEALT = pa.schema({"block": pa.int64(), **_TEXTS})
 _QUESTIONS = pa.schema({"range": pa.int64(), "block": pa.int64(), "counts": pa.binary()})
-_ANSWERS = pa.schema({"block": pa.int64(), "rare": pa.binary(), **_TOTALS})
-_STORED = pa.schema({"block": pa.int64(), **_TEXTS, "rare": pa.list_(pa.binary()), **_TOTALS})
+_ANSWERS = pa.schema([*_QUESTIONS, ("common", pa.binary()), ("rare", pa.binary())])
 
-# Rows hold megabytes each, already compressed. The writer measures after every one, so that a reader never holds many.
+# A row can hold megabytes, already compressed. The writer measures after every one, so that a reader never holds many.
 _LARGE_ROWS = {
     "compression": "none",
     "parquet.enable.dictionary": False,
@@ -52,7 +52,7 @@ _LEAN_SETTINGS = {
 
 @contextmanager
 def lean_jobs(spark: SparkSession) -> Iterator[None]:
-    """For a while, send Python small batches, so one block at a time, and have Spark free each finished shuffle."""
+    """For a while, send Python small batches and have Spark free each finished shuffle."""
     before = {name: spark.conf.get(name, None) for name in _LEAN_SETTINGS}
     for name, value in _LEAN_SETTINGS.items():
         spark.conf.set(name, value)
@@ -70,6 +70,18 @@ def _values(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
 
 
+def _store(rows: DataFrame, label: str) -> DataFrame:
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.options(**_LARGE_ROWS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _release_memory() -> None:
+    """Give back what the last block freed. Workers are reused, and their allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class ContextTable(NamedTuple):
     """All counts as ``rows (range, counts)``, a range being ``key >> shift``, and the evidence for the ``common`` keys.
 
@@ -103,19 +115,35 @@ class Block(NamedTuple):
     rare: Iterator[Evidence]
 
 
+class Blocks(NamedTuple):
+    """Stored ``texts`` and the ``answers`` to their questions, each row with the number of its block."""
+
+    texts: DataFrame
+    answers: DataFrame
+
+    def teaching(self) -> Blocks:
+        """The blocks whose texts were counted."""
+        return Blocks(*(rows.where("block >= 0") for rows in self))
+
+    def apply(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of each block. A task holds one block at a time."""
+
+        def assemble(bundles: pa.Table, answers: pa.Table) -> pa.Table:
+            texts, copies = zip(*sorted(_unbundle(bundles).items()))
+            keys = [{"high": high, "low": low} for high, low, _ in texts]
+            rare = (Evidence.unpack(packed.as_py()) for packed in answers["rare"])
+            _release_memory()
+            return work(Block(keys, [stream for *_, stream in texts], list(copies), rare))
+
+        answers = self.answers.where("block IS NOT NULL").select("block", "rare")
+        return self.texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
+
+
 def _streams(lengths: list[int], packed: bytes) -> list[bytes]:
     joined = decompress(packed)
     return [joined[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
 
 
-def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    """The blocks of ``count_contexts`` or ``join_counts``, inside a task."""
-    for highs, lows, lengths, packed, copies, rare in _values(batches):
-        keys = [{"high": high, "low": low} for high, low in zip(highs, lows)]
-        pa.default_memory_pool().release_unused()
-        yield Block(keys, _streams(lengths, packed), copies, map(Evidence.unpack, rare))
-
-
 def _bundle(copies: Mapping[tuple[int, int, bytes], int]) -> dict[str, object]:
     """One compressed row for the ``copies`` of some ``(high, low, stream)``, in the order of their keys."""
     highs, lows, streams = zip(*(ordered := sorted(copies)))
@@ -131,8 +159,8 @@ def _unbundle(bundles: pa.Table) -> Counter[tuple[int, int, bytes]]:
     return copies
 
 
-def _deal(texts: DataFrame) -> tuple[GroupedData, int]:
-    """Group texts into blocks by their keys, and choose the ``shift`` that gives ranges of bounded size.
+def _deal(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Store texts with the blocks that their keys decide, and choose the ``shift`` that gives ranges of bounded size.
 
     Tasks add up copies first, so that those overload no block. Weights are learned block by block, so texts that are
     only scored get blocks of their own, with negative numbers.
@@ -157,21 +185,22 @@ def _deal(texts: DataFrame) -> tuple[GroupedData, int]:
         yield bundles()
 
     dealt = texts.select("key.*", "text", "copies").mapInArrow(collapse, from_arrow_schema(_DEALT))
-    return dealt.groupBy("block"), PREDICTOR_SHIFT - (sum(sizes) // _TEXT_BYTES_PER_RANGE).bit_length()
+    return _store(dealt, "texts"), PREDICTOR_SHIFT - (sum(sizes) // _TEXT_BYTES_PER_RANGE).bit_length()
 
 
-def _questions(dealt: GroupedData, shift: int) -> DataFrame:
+def _questions(dealt: DataFrame, shift: int) -> DataFrame:
     """Each block's own counts, cut into the ranges that it has keys in."""
 
     def count(bundles: pa.Table) -> pa.Table:
         block, copies, rows = bundles["block"][0].as_py(), _unbundle(bundles), []
+        _release_memory()
         for counts in count_keys([stream for *_, stream in copies], list(copies.values())):
             ranges = (counts.keys >> shift).view(np.int64)
             for start, end in pairwise([*run_starts(ranges), None]):
                 rows.append({"range": ranges[start], "block": block, "counts": counts.at(slice(start, end)).pack()})
         return pa.Table.from_pylist(rows, _QUESTIONS)
 
-    return dealt.applyInArrow(count, from_arrow_schema(_QUESTIONS))
+    return dealt.groupBy("block").applyInArrow(count, from_arrow_schema(_QUESTIONS))
 
 
 def _common_share(number: int, shift: int, common_keys: int) -> int:
@@ -181,7 +210,7 @@ def _common_share(number: int, shift: int, common_keys: int) -> int:
 
 
 def _answers(by_range: GroupedData, shift: int, common_keys: int) -> DataFrame:
-    """Add up each range and answer its blocks. Its own totals travel with the block that has the range's number."""
+    """Add up each range and answer its blocks. A row without a block has its totals and its common keys."""
 
     def answer(questions: pa.Table) -> pa.Table:
         parts = [Counts.unpack(packed.as_py()) for packed in questions["counts"]]
@@ -190,7 +219,7 @@ def _answers(by_range: GroupedData, shift: int, common_keys: int) -> DataFrame:
         chosen = min(_common_share(number, shift, common_keys), np.count_nonzero(total.times))
         is_rare[np.argsort(-total.times, kind="stable")[:chosen]] = False
         common = evidence.at(~is_rare).pack() if chosen else None
-        rows = [{"block": number, "counts": total.at(total.times > 0).pack(), "common": common}]
+        rows = [{"range": number, "counts": total.at(total.times > 0).pack(), "common": common}]
         for block, part in zip(questions["block"].to_pylist(), parts):
             if block is not None:
                 places = total.keys.searchsorted(part.keys)
@@ -200,40 +229,22 @@ def _answers(by_range: GroupedData, shift: int, common_keys: int) -> DataFrame:
     return by_range.applyInArrow(answer, from_arrow_schema(_ANSWERS))
 
 
-def _store(dealt: GroupedData, answers: DataFrame) -> DataFrame:
-    """Write one row for each block, with its texts and all that the ranges sent it."""
-
-    def gather(bundles: pa.Table, sent: pa.Table) -> pa.Table:
-        row = {"block": sent["block"][0].as_py(), "rare": sent["rare"].drop_null().to_pylist()}
-        row |= {name: value.as_py() for name in _TOTALS for value in sent[name].drop_null()}
-        return pa.Table.from_pylist([row | (_bundle(_unbundle(bundles)) if len(bundles) else {})], _STORED)
-
-    rows = dealt.cogroup(answers.groupBy("block")).applyInArrow(gather, from_arrow_schema(_STORED))
-    path = scratch_path(rows.sparkSession, "blocks")
-    rows.write.options(**_LARGE_ROWS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _blocks(stored: DataFrame) -> DataFrame:
-    return stored.where("copies IS NOT NULL").select(*_TEXTS, "rare")
-
-
-def count_contexts(texts: DataFrame, common_keys: int) -> tuple[ContextTable, DataFrame]:
-    """Count what follows every context of ``texts (key, text, copies)``, and store them in blocks for ``read_blocks``.
+def count_contexts(texts: DataFrame, common_keys: int) -> tuple[ContextTable, Blocks]:
+    """Count what follows every context of ``texts (key, text, copies)``, and store them in blocks with their evidence.
 
     ``key`` is a ``content_key``. It decides a text's block and its place there, so partitioning changes neither. A text
     without ``copies`` adds nothing to the counts, and one that comes both with and without is in two blocks.
     """
     dealt, shift = _deal(texts)
-    stored = _store(dealt, _answers(_questions(dealt, shift).groupBy("range"), shift, common_keys))
-    chosen = stored.where("common IS NOT NULL").select("block", "common").toArrow().sort_by("block")
+    answers = _store(_answers(_questions(dealt, shift).groupBy("range"), shift, common_keys), "answers")
+    chosen = answers.where("common IS NOT NULL").select("range", "common").toArrow().sort_by("range")
     common = Evidence.chain(Evidence.unpack(packed.as_py()) for packed in chosen["common"])
-    totals = stored.where("counts IS NOT NULL").selectExpr("block AS range", "counts")
-    return ContextTable(totals, shift, common_keys, common), _blocks(stored)
+    totals = answers.where("counts IS NOT NULL").select("range", "counts")
+    return ContextTable(totals, shift, common_keys, common), Blocks(dealt, answers)
 
 
-def join_counts(texts: DataFrame, table: ContextTable) -> DataFrame:
-    """Store further ``texts (key, text)`` in blocks for ``read_blocks``, with the evidence of ``table``.
+def join_counts(texts: DataFrame, table: ContextTable) -> Blocks:
+    """Store further ``texts (key, text)`` in blocks, with the evidence of ``table``.
 
     Where they outweigh the counted corpus, each range is copied, so that no copy has too many blocks to answer.
     """
@@ -242,4 +253,5 @@ def join_counts(texts: DataFrame, table: ContextTable) -> DataFrame:
     asked = _questions(dealt, table.shift).withColumn("replica", F.expr(f"pmod(block, {replicas})"))
     known = table.rows.withColumn("replica", F.expr(f"explode(sequence(0L, {replicas - 1}))"))
     by_range = asked.unionByName(known, allowMissingColumns=True).groupBy("range", "replica")
-    return _blocks(_store(dealt, _answers(by_range, table.shift, table.common_keys).where("rare IS NOT NULL")))
+    answers = _answers(by_range, table.shift, table.common_keys).where("block IS NOT NULL")
+    return Blocks(dealt, _store(answers, "answers"))

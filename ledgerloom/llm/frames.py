@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from functools import partial
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -45,7 +46,10 @@ class _WithCode:
         self._value = value
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self._value),)
+        # Arrays travel beside the code, so that neither end makes a second copy of them.
+        buffers = []
+        code = cloudpickle.dumps(self._value, buffer_callback=buffers.append)
+        return partial(pickle.loads, buffers=buffers), (code,)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:

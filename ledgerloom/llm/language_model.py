@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import context_mixing
 from ledgerloom.llm.batches import slices
 from ledgerloom.llm.context_mixing import CELLS, WEIGHTS, BitTable, ContextMixer
-from ledgerloom.llm.context_table import ContextTable, count_contexts, join_counts, lean_jobs, read_blocks
+from ledgerloom.llm.context_table import Block, Blocks, ContextTable, count_contexts, join_counts, lean_jobs
 from ledgerloom.llm.frames import Lookup, content_key, share, spare_name, text_of
 from ledgerloom.session import materialize
 
@@ -60,25 +60,22 @@ class LanguageModel(NamedTuple):
         return self.mixer().bits(streams, [self.contexts.evidence(streams)])
 
 
-def _sum_over(blocks: DataFrame, learn: Callable[..., np.ndarray], table: BitTable, size: int) -> np.ndarray:
+def _sum_over(blocks: Blocks, learn: Callable[..., np.ndarray], table: BitTable, size: int) -> np.ndarray:
     """Add up the ``size`` integers that ``learn`` makes of each block of training texts."""
-    shared = share(blocks.sparkSession, table)
+    shared = share(blocks.texts.sparkSession, table)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size, np.int64)
-        for _, streams, copies, rare in read_blocks(batches):
-            sums += learn(shared.value, streams, copies, rare)
-        yield pa.record_batch({"place": np.flatnonzero(sums), "n": sums[sums != 0]})
+    def add(block: Block) -> pa.Table:
+        sums = learn(shared.value, block.streams, block.copies, block.rare)
+        return pa.table({"place": np.flatnonzero(sums), "n": sums[sums != 0]})
 
-    teaching = blocks.where("copies[0] > 0")
-    places, sums = teaching.mapInArrow(add, "place long, n long").groupBy("place").sum("n").toArrow().columns
+    places, sums = blocks.teaching().apply(add, "place long, n long").groupBy("place").sum("n").toArrow().columns
     shared.destroy()
     total = np.zeros(size, np.int64)
     total[places.to_numpy()] = sums.to_numpy()
     return total
 
 
-def _fit(blocks: DataFrame, contexts: ContextTable) -> LanguageModel:
+def _fit(blocks: Blocks, contexts: ContextTable) -> LanguageModel:
     """Learn weights online in every block and average them, then count the refining table with those."""
     inputs = context_mixing.training_inputs(contexts.common)
     weights = context_mixing.mean_weights(_sum_over(blocks, context_mixing.learn_weights, inputs, 2 * WEIGHTS))
@@ -98,15 +95,14 @@ def train_language_model(docs: DataFrame, *, common_keys: int = _COMMON_KEYS, te
         return _fit(blocks, contexts)
 
 
-def _code_lengths(blocks: DataFrame, model: LanguageModel) -> DataFrame:
-    shared = share(blocks.sparkSession, model.mixer())
+def _code_lengths(blocks: Blocks, model: LanguageModel) -> DataFrame:
+    shared = share(blocks.texts.sparkSession, model.mixer())
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in read_blocks(batches):
-            bits = shared.value.bits(block.streams, block.rare)
-            yield pa.record_batch({"key": block.keys, "total_bits": bits, "bytes": list(map(len, block.streams))})
+    def measure(block: Block) -> pa.Table:
+        bits = shared.value.bits(block.streams, block.rare)
+        return pa.table({"key": block.keys, "total_bits": bits, "bytes": list(map(len, block.streams))})
 
-    measured = blocks.mapInArrow(measure, "key struct<high long, low long>, total_bits double, bytes long")
+    measured = blocks.apply(measure, "key struct<high long, low long>, total_bits double, bytes long")
     bits = F.col("total_bits")
     return measured.withColumns({"bits_per_byte": bits / F.col("bytes"), "score": -math.log10(2) * bits}).drop("bytes")
 
