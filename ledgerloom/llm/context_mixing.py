@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate, groupby, islice, pairwise
+from itertools import accumulate, groupby, islice, pairwise, starmap
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -42,14 +42,16 @@ CONTEXTS = (
 
 _END = b"\n"
 _PLAIN_BYTES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
+_STARTING_BYTES = bytes(byte for byte in range(256) if byte >> 6 != 2)
+_NO_SCRIPT = b"\0"
 _HISTORY = 16
-_PIECE_BYTES = 4096
+_LEAD = len(_NO_SCRIPT) + _HISTORY
+_PART_BYTES = 4096
 _WORD_MASKS = np.array([(1 << 64) - (1 << max(56 - 8 * depth, 0)) for depth in range(_HISTORY)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_PLACE_SALTS = np.arange(_HISTORY, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-_PREDICTORS = np.arange(len(CONTEXTS), dtype=np.uint64)[:, None] << PREDICTOR_SHIFT
+_PLACE_SALT = np.uint64(0xC2B2AE3D27D4EB4F)
 _NO_KEY = ~np.uint64(0)
-_PIECES_AT_ONCE = 16
+_PARTS_AT_ONCE = 16
 _SORTED_BYTES = 1 << 19
 _GROWTH_PER_MERGE = 3
 
@@ -79,52 +81,79 @@ def token_stream(text: bytes) -> bytes:
 
 
 class Piece(NamedTuple):
-    """A stretch of a stream: its hashed ``contexts`` by predictor and byte, each byte, and the one before it."""
+    """Some bytes of streams: their hashed ``contexts`` by predictor and byte, each byte, and the one before it.
+
+    ``parts`` says which stretch of them belongs to which stream, by its number.
+    """
 
     contexts: np.ndarray
     current: np.ndarray
     previous: np.ndarray
-
-
-def pieces(stream: bytes, piece_bytes: int = _PIECE_BYTES) -> Iterator[Piece]:
-    """Hash the contexts of every byte. Pieces bound the memory; contexts reach back across them."""
-    padded, script = _END * _HISTORY + stream, np.zeros(1, np.uint64)
-    for start in range(0, len(stream), piece_bytes):
-        size = min(piece_bytes, len(stream) - start)
-        window = np.frombuffer(padded, np.uint8, size + _HISTORY, start)
-        places, before = np.arange(len(window)), slice(_HISTORY - 1, -1)
-        depth = np.minimum((places - np.maximum.accumulate(places * (window <= 32)))[before], _HISTORY - 1)
-        script = script[-1:]
-        if not padded[start : start + len(window)].isascii():
-            latest = np.maximum.accumulate(places * (window >> 6 == 2))[before]
-            script = np.where(latest, window.take(latest).astype(np.uint64) << 48, script)
-
-        last_eight = np.ndarray(size, "<u8", padded, start + _HISTORY - 8, (1,)).copy()
-        in_word, place_in_word = last_eight & _WORD_MASKS.take(depth), _PLACE_SALTS.take(depth)
-        hashes = np.empty((len(CONTEXTS), size), np.uint64)
-        for context, values in zip(CONTEXTS, hashes):
-            np.right_shift(in_word if context.within_word else last_eight, 64 - 8 * context.order, out=values)
-            if context.within_word:
-                values += place_in_word
-            if context.with_script:
-                values += script
-        hashes *= _GOLDEN_RATIO
-        hashes >>= 64 - PREDICTOR_SHIFT
-        hashes &= CONTEXT_MASK
-        hashes |= _PREDICTORS
-        yield Piece(hashes, window[_HISTORY:], window[before])
+    parts: list[tuple[int, slice]]
+
+
+def _windows(streams: Iterable[bytes], part_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Numbered parts of streams, each behind a lead: the last byte that continued a character, and the bytes before."""
+    for number, stream in enumerate(streams):
+        window = _END * _HISTORY
+        for start in range(0, len(stream), part_bytes):
+            script = window.translate(None, _STARTING_BYTES)[-1:] or _NO_SCRIPT
+            window = script + window[-_HISTORY:] + stream[start : start + part_bytes]
+            yield number, window
+
+
+def _word_depths(data: np.ndarray) -> np.ndarray:
+    """How far each byte lies behind the last separator, as far as the history reaches."""
+    depths, reach = (data > 32) * np.uint8(_HISTORY - 1), 1
+    while reach < _HISTORY:
+        np.minimum(depths[reach:], depths[:-reach] + reach, out=depths[reach:])
+        reach *= 2
+    return depths
+
+
+def _hash_contexts(last_eight: np.ndarray, depth: np.ndarray, script: np.ndarray) -> np.ndarray:
+    in_word, place_in_word = last_eight & _WORD_MASKS.take(depth), depth.view(np.uint64) * _PLACE_SALT
+    hashes = np.empty((len(CONTEXTS), len(depth)), np.uint64)
+    for predictor, (context, values) in enumerate(zip(CONTEXTS, hashes)):
+        np.right_shift(in_word if context.within_word else last_eight, 64 - 8 * context.order, out=values)
+        if context.within_word:
+            values += place_in_word
+        if context.with_script:
+            values += script
+        values *= _GOLDEN_RATIO
+        values >>= 64 - PREDICTOR_SHIFT
+        values &= CONTEXT_MASK
+        values |= predictor << PREDICTOR_SHIFT
+    return hashes
+
+
+def pieces(streams: Iterable[bytes], part_bytes: int = _PART_BYTES) -> Iterator[Piece]:
+    """Hash the contexts of every byte, a few parts at once. Contexts reach back across parts, never across streams."""
+    numbered = _windows(streams, part_bytes)
+    while group := list(islice(numbered, _PARTS_AT_ONCE)):
+        numbers, windows = zip(*group)
+        data = np.frombuffer(b"".join(windows), np.uint8)
+        leads = np.fromiter(accumulate(map(len, windows[:-1]), initial=0), np.intp)
+        is_text, sets_script = np.ones(len(data), bool), data & 0xC0 == 0x80
+        is_text[leads[:, None] + np.arange(_LEAD)], sets_script[leads] = False, True
+
+        changes, is_before = np.flatnonzero(sets_script), np.append(is_text[1:], False)
+        scripts = data.take(changes).repeat(np.append(changes[1:], len(data)) - changes)[is_before].astype(np.uint64)
+        last_eight = np.ndarray(len(data) - 8, "<u8", data, 0, (1,))[is_text[8:]]
+        contexts = _hash_contexts(last_eight, _word_depths(data)[is_before].astype(np.int64), scripts << 48)
+        ends = accumulate((len(window) - _LEAD for window in windows), initial=0)
+        yield Piece(contexts, data[is_text], data[is_before], list(zip(numbers, starmap(slice, pairwise(ends)))))
 
 
 def _sightings(streams: Iterable[bytes]) -> Iterator[np.ndarray]:
     """The keys by predictor and byte, in a buffer that is filled again and again."""
     keys, held = np.empty((len(CONTEXTS), _SORTED_BYTES), np.uint64), 0
-    for stream in streams:
-        for piece in pieces(stream):
-            if held + len(piece.current) > _SORTED_BYTES:
-                yield keys[:, :held]
-                held = 0
-            np.bitwise_or(piece.contexts, piece.current, out=keys[:, held : held + len(piece.current)])
-            held += len(piece.current)
+    for piece in pieces(streams):
+        if held + len(piece.current) > _SORTED_BYTES:
+            yield keys[:, :held]
+            held = 0
+        np.bitwise_or(piece.contexts, piece.current.astype(np.uint64), out=keys[:, held : held + len(piece.current)])
+        held += len(piece.current)
     yield keys[:, :held]
 
 
@@ -188,6 +217,10 @@ class BitTable:
         self._cache[slots] = rising
         self._crowded_out = rising[self._cache[slots, 0] != rising[:, 0]]
 
+    def __setstate__(self, state: dict) -> None:
+        # NumPy puts the large arrays that it allocates itself on huge pages, where random look-ups are cheaper.
+        vars(self).update(state, _cache=state["_cache"].copy())
+
     def _work_out(self, evidence: Evidence) -> np.ndarray:
         rows = np.empty((len(evidence.keys), 1 + len(self._entries)), np.uint64)
         rows[:, 0] = evidence.keys
@@ -201,16 +234,17 @@ class BitTable:
 
     def _look_up(self, piece: Piece, uncached: _Rows) -> np.ndarray:
         entries = np.empty((len(self._entries), *piece.contexts.shape), np.uint64)
+        current = piece.current.astype(np.uint64)
         for predictor, contexts in enumerate(piece.contexts):
-            keys = contexts | piece.current
+            keys = contexts | current
             found = self._cache.take(_slots(keys, len(self._cache)), axis=0)
             missed = np.flatnonzero(found[:, 0] != keys)
             found[missed] = uncached.find(keys.take(missed))
             entries[:, predictor] = found[:, 1:].T
         return entries.view(np.int8)
 
-    def read(self, streams: Iterable[bytes], rare: Iterable[Evidence]) -> Iterator[tuple[int, Piece, np.ndarray]]:
-        """Each piece with its stream's number and its values by entry, predictor and bit.
+    def read(self, streams: Iterable[bytes], rare: Iterable[Evidence]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Part by part: the stream's number, the byte before each of its own, and the values by entry, predictor and bit.
 
         ``rare`` has the evidence for those of the streams' keys that are not common.
         """
@@ -218,12 +252,10 @@ class BitTable:
         for evidence in rare:
             rows += self._work_out(evidence).tobytes()
         uncached = _Rows(np.frombuffer(rows, np.uint64).reshape(-1, self._cache.shape[1]))
-        numbered = ((number, piece) for number, stream in enumerate(streams) for piece in pieces(stream))
-        while group := list(islice(numbered, _PIECES_AT_ONCE)):
-            numbers, parts = zip(*group)
-            values = self._look_up(Piece(*(np.concatenate(field, axis=-1) for field in zip(*parts))), uncached)
-            ends = accumulate((8 * len(part.current) for part in parts), initial=0)
-            yield from zip(numbers, parts, (values[..., start:end] for start, end in pairwise(ends)))
+        for piece in pieces(streams):
+            values = self._look_up(piece, uncached)
+            for number, part in piece.parts:
+                yield number, piece.previous[part], values[..., 8 * part.start : 8 * part.stop]
 
 
 def _log_odds(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -280,24 +312,24 @@ class ContextMixer(NamedTuple):
     costs: np.ndarray
 
     def cells(self, streams: Iterable[bytes], rare: Iterable[Evidence]) -> Iterator[tuple[int, np.ndarray]]:
-        """Piece by piece, a stream's number and each bit's cell of ``costs``: the byte before and the mixed log-odds.
+        """Part by part, a stream's number and each bit's cell of ``costs``: the byte before and the mixed log-odds.
 
         The trust in each predictor takes a gradient step after every block, so a bit is predicted only from earlier
         ones. Blocks start short and double. Every stream starts afresh.
         """
         for number, voted in groupby(self.votes.read(streams, rare), itemgetter(0)):
             trust, block = np.full(len(CONTEXTS), _VOTE_STEP, np.float32), _TRUST_BLOCK_BITS[0]
-            for _, piece, (votes,) in voted:
+            for _, previous, (votes,) in voted:
                 mixed, start = np.empty(votes.shape[1], np.float32), 0
                 while start < len(mixed):
                     part = votes[:, start : start + block].astype(np.float32)
                     predicted = np.matmul(trust, part, out=mixed[start : start + block])
-                    if start + block < len(mixed) or len(piece.current) == _PIECE_BYTES:
+                    if start + block < len(mixed) or len(previous) == _PART_BYTES:
                         trust += part @ _miss_chance(predicted) * (_TRUST_RATE * _VOTE_STEP**2 / block)
                     start, block = start + block, min(2 * block, _TRUST_BLOCK_BITS[1])
                 mixed *= 1 / _LOG_ODDS_STEP
                 np.rint(mixed, out=mixed).clip(-_LARGEST_STEP, _LARGEST_STEP, out=mixed)
-                mixed += _ROW_MIDDLES.take(piece.previous, axis=0).ravel()
+                mixed += _ROW_MIDDLES.take(previous, axis=0).ravel()
                 yield number, mixed.astype(np.intp)
 
     def bits(self, streams: Sequence[bytes], rare: Iterable[Evidence]) -> np.ndarray:

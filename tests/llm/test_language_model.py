@@ -88,8 +88,15 @@ def test_a_stream_has_every_word_and_one_space_after_each(text):
 
 def test_contexts_reach_across_pieces():
     stream = token_stream(f"{prose(1)} {'long' * 20} {prose(2)}".encode())
-    (whole,) = pieces(stream)
-    assert np.array_equal(whole.contexts, np.concatenate([piece.contexts for piece in pieces(stream, 7)], axis=1))
+    (whole,) = pieces([stream])
+    assert np.array_equal(whole.contexts, np.concatenate([piece.contexts for piece in pieces([stream], 7)], axis=1))
+
+
+@settings(deadline=None, database=None)
+@given(strategies.lists(strategies.binary(min_size=1, max_size=40), min_size=1, max_size=20))
+def test_streams_that_are_hashed_together_keep_their_own_contexts(streams):
+    together = [(number, piece.contexts[:, part].tolist()) for piece in pieces(streams) for number, part in piece.parts]
+    assert together == [(number, next(pieces([stream])).contexts.tolist()) for number, stream in enumerate(streams)]
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, model):
@@ -141,7 +148,7 @@ def test_large_rows_reach_python_one_by_one_and_the_settings_are_put_back(spark)
 
 def test_every_copy_of_a_text_is_counted(spark):
     texts = [phrases(1)] * 7 + [phrases(2)] * 2 + [phrases(3)]
-    parts = [piece for text in texts for piece in pieces(token_stream(text.encode()))]
+    parts = [piece for text in texts for piece in pieces([token_stream(text.encode())])]
     expected = Counter(key for piece in parts for key in (piece.contexts | piece.current).ravel())
     assert dict(zip(*all_counts(train_language_model(corpus(spark, texts))))) == expected
 
