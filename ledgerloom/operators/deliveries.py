@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import utc_day
+from ledgerloom.operators.merges import without
 from ledgerloom.operators.payloads import check_items, heads, outline
 from ledgerloom.operators.scope import Scope
 from ledgerloom.operators.skew import join_salted, lookup_side, salts_in_use, with_salt
@@ -30,6 +31,18 @@ _REJECT_REASON = """CASE
 END AS reject_reason"""
 
 
+def without_copies(deliveries: DataFrame, repeated: Scope) -> DataFrame:
+    """One row for each envelope, given the ids of those that are ``repeated``.
+
+    While those are few, only their bodies are shuffled. Each task first keeps one of its own copies of each.
+    """
+    if not repeated.size:
+        return deliveries
+    if not repeated.is_small:
+        return deliveries.dropDuplicates(ENVELOPE)
+    return without(deliveries, repeated).unionByName(repeated.keep(deliveries).dropDuplicates(ENVELOPE))
+
+
 def inspect(deliveries: DataFrame) -> DataFrame:
     """Add each body's ``body_bytes``, ``is_valid`` and ``item_count``, and a ``reject_reason`` if it is unusable.
 

@@ -27,6 +27,7 @@ from ledgerloom.operators.deliveries import (
     screened_before,
     unpack,
     with_already_stored,
+    without_copies,
 )
 from ledgerloom.operators.identifiers import assign_ids
 from ledgerloom.operators.restatements import restatement_differences
@@ -103,15 +104,17 @@ def enrich_companies(tx: Transaction, scope: Scope | None = None) -> None:
 def receive(tx: Transaction, deliveries: DataFrame, load_on: date | None = None) -> Arrivals:
     """Validate the deliveries that no earlier job has seen, and quarantine the unusable ones.
 
-    One that comes again with the same id, period and time of receipt is not parsed again. A caller who will load the
-    winners gives the date to ``load_on``, and their items are then read in the same pass.
+    One that comes again with the same id, period and time of receipt, in this batch or a later one, is not parsed
+    again. A caller who will load the winners gives the date to ``load_on``, and their items are read in the same pass.
     """
-    scope, new = Scope.of(deliveries, ENVELOPE), deliveries
+    envelopes = materialize(deliveries.groupBy(*ENVELOPE).count(), "envelopes")
+    scope = Scope(envelopes.drop("count"))
+    new = without_copies(deliveries, Scope(envelopes.where("count > 1").select("delivery_id")))
     known = screened_before(tx.lookup(tables.SCREENED_DELIVERIES, scope, ["delivery_id"]), scope.keys)
     if tx.has(tables.SCREENED_DELIVERIES):
         known = materialize(known, "known-deliveries")
         if not known.isEmpty():
-            new = Scope.of(scope.keys.join(known, "delivery_id", "left_anti"), ["delivery_id"]).keep(deliveries)
+            new = Scope.of(scope.keys.join(known, "delivery_id", "left_anti"), ["delivery_id"]).keep(new)
     unpacked = materialize(unpack(new, load_on), "unpacked-deliveries") if load_on else None
     screened = materialize(screen_unpacked(unpacked) if load_on else screen(new), "screened-deliveries")
     side_by_side(
