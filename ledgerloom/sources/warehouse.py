@@ -11,23 +11,24 @@ writer at a time.
 
 from __future__ import annotations
 
+import copy
 import json
 import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import merges
 from ledgerloom.operators.scope import Scope
-from ledgerloom.session import materialize, scratch_path
+from ledgerloom.session import materialize, scratch_path, side_by_side
 from ledgerloom.sources.partitions import Partitions, buckets_for
 from ledgerloom.sources.storage import Folder
-from ledgerloom.tables import LEDGER_LINES, Table
+from ledgerloom.tables import BUCKET, LEDGER_LINES, Table, all_tables
 
 _publishing = threading.Lock()
 
@@ -79,8 +80,8 @@ class Warehouse(Store):
     A table that has never been written starts out as ``<seed>/<name>.parquet`` if that exists, and empty otherwise.
     The seed is only read. It counts as one partition that every key falls into, so the first merge copies it.
 
-    The number of company ``buckets`` is fixed when the warehouse first publishes. By default it follows the size of
-    the seed's ledger; give it for a warehouse that starts small and will grow.
+    The number of company ``buckets`` is set when the warehouse first publishes, by default from the size of the seed's
+    ledger. A warehouse that has outgrown it can be ``rebucketed``.
     """
 
     def __init__(self, spark: SparkSession, root: str | None, seed: str | None = None, buckets: int | None = None):
@@ -91,7 +92,7 @@ class Warehouse(Store):
         if self._seed and not self._seed.exists():
             raise FileNotFoundError(f"No folder of tables at {seed}")
         if buckets is not None and (buckets < 1 or buckets != self.buckets):
-            raise ValueError(f"Cannot use {buckets} buckets: the number must be positive and can never change")
+            raise ValueError(f"Cannot use {buckets} buckets: it must be positive and only rebucketing changes it")
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
@@ -127,6 +128,24 @@ class Warehouse(Store):
         if transaction.new_folders or transaction.new_marks:
             self._publish(transaction.new_folders, transaction.new_marks)
 
+    def rebucketed(self, buckets: int) -> Warehouse:
+        """Deal all companies into another number of buckets, and return the warehouse to use from then on.
+
+        No row changes. It fails if another job publishes meanwhile, and whoever opened the warehouse with the old
+        number fails at the next use, so nothing is lost or sought in the wrong bucket.
+        """
+        if buckets < 1:
+            raise ValueError("The number of buckets must be positive")
+        self._writable_root()
+        self._pointer()
+        successor = copy.copy(self)
+        successor.buckets = buckets
+        tx = Transaction(successor)
+        bucketed = [table for table in all_tables() if BUCKET in table.partitions and tx.folders(table)]
+        side_by_side(self.spark, *(partial(tx.replace, table, tx.read(table)) for table in bucketed))
+        successor._publish(tx.new_folders, tx.new_marks)
+        return successor
+
     def write_folder(self, table: Table, rows: DataFrame, path: str) -> None:
         """Write rows of ``table`` to a new folder. A large partition is split over tasks, and sorted by company."""
         names = [column.name for column in table.partitions]
@@ -153,7 +172,10 @@ class Warehouse(Store):
         while self._root.exists(_pointer_name(number + 1)):
             number += 1
         if number != pointer["number"]:
-            pointer = self._last_pointer = json.loads(self._root.read_text(_pointer_name(number)))
+            pointer = json.loads(self._root.read_text(_pointer_name(number)))
+            if "buckets" in vars(self) and pointer["buckets"] != self.buckets:
+                raise RuntimeError(f"Another job has published with {pointer['buckets']} buckets; start again")
+            self._last_pointer = pointer
         return pointer
 
     def _publish(self, tables: dict[str, list[str]], marks: dict[str, int]) -> None:

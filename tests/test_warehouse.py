@@ -148,6 +148,37 @@ def test_the_number_of_buckets_follows_the_ledger_and_then_stays(spark, tmp_path
         Warehouse(spark, str(tmp_path), buckets=3)
 
 
+def test_rebucketing_keeps_every_row_and_shuts_out_the_old_number(spark, tmp_path):
+    old = Warehouse(spark, str(tmp_path), buckets=1)
+    with old.transaction() as tx:
+        tx.append(COMPANIES, companies(spark, *((name, "Old") for name in "abcdefgh")))
+    before = names(old)
+    assert names(old.rebucketed(4)) == before
+
+    reopened = Warehouse(spark, str(tmp_path))
+    with unreadable(other_buckets(reopened, "a")), reopened.transaction() as tx:
+        tx.upsert(COMPANIES, companies(spark, ("a", "New")))
+    assert reopened.buckets == 4 and names(reopened) == [("a", "New"), *before[1:]]
+    with pytest.raises(RuntimeError, match="4 buckets"):
+        old.read(COMPANIES)
+
+
+def test_rebucketing_gives_way_to_a_job_that_publishes_meanwhile(spark, tmp_path):
+    class Overtaken(Warehouse):
+        def write_folder(self, table, rows, path):
+            with other.transaction() as tx:
+                tx.append(COMPANIES, companies(spark, ("b", "B")))
+            super().write_folder(table, rows, path)
+
+    other = Warehouse(spark, str(tmp_path), buckets=2)
+    with other.transaction() as tx:
+        tx.append(COMPANIES, companies(spark, ("a", "A")))
+    with pytest.raises(RuntimeError, match="2 buckets"):
+        Overtaken(spark, str(tmp_path)).rebucketed(5)
+    reopened = Warehouse(spark, str(tmp_path))
+    assert reopened.buckets == 2 and names(reopened) == [("a", "A"), ("b", "B")]
+
+
 def test_compacting_leaves_one_folder_per_partition(spark, warehouse_with):
     warehouse = warehouse_with(ledger_lines=[line(1)])
     with warehouse.transaction() as tx:
