@@ -126,6 +126,12 @@ def purge(warehouse: Warehouse, options: Options) -> DataFrame:
     return maintenance.purge_anomalies(warehouse, StoredAnalysis(warehouse, scope=analysed)).where("deleted")
 
 
+def retry_reports(warehouse: Warehouse, options: Options) -> DataFrame:
+    """ask --model again for the reports that fell back, and write the report files that failed"""
+    choices = {"company_ids": options.company or None, "report_folder": options.report_folder}
+    return runs.retry_reports(warehouse, _model(warehouse, options), **choices)
+
+
 def check(warehouse: Warehouse, options: Options) -> DataFrame:
     """test keys and foreign keys"""
     with warehouse.transaction() as tx:
@@ -137,10 +143,22 @@ def compact(warehouse: Warehouse, options: Options) -> None:
     maintenance.compact(warehouse)
 
 
+def rebucket(warehouse: Warehouse, options: Options) -> None:
+    """deal the companies --into another number of buckets"""
+    warehouse.rebucketed(options.into)
+
+
 _LOADING = (run, restate, fetch, fetch_and_run, load_files)
 _READING = (view, export_prompts, months, history)
-_UPKEEP = (apply_updates, purge, check, compact)
+_UPKEEP = (apply_updates, purge, retry_reports, check, compact, rebucket)
 COMMANDS = {command.__name__.replace("_", "-"): command for command in (*_LOADING, *_READING, *_UPKEEP)}
+_NEEDED_OPTIONS = {
+    fetch: "source",
+    fetch_and_run: "source",
+    load_files: "folder",
+    retry_reports: "model",
+    rebucket: "into",
+}
 
 
 def parse_options(arguments: Sequence[str] | None) -> Options:
@@ -152,6 +170,7 @@ def parse_options(arguments: Sequence[str] | None) -> Options:
     parser.add_argument("--warehouse", required=True, help="folder in which the tables are kept")
     parser.add_argument("--data", help="read-only folder with the feeds and the tables' starting state")
     parser.add_argument("--buckets", type=int, help="company buckets of a new warehouse; by default by size of --data")
+    parser.add_argument("--into", type=int, help="with rebucket: the new number of company buckets")
     parser.add_argument("--report-folder", help="folder for the report files; by default inside the warehouse")
     parser.add_argument("--output", help="new folder for the command's result as JSON lines; by default it is shown")
     parser.add_argument("--company", action="append", default=[], help="only this company; may be repeated")
@@ -168,9 +187,9 @@ def parse_options(arguments: Sequence[str] | None) -> Options:
     parser.add_argument("--concurrency", type=int, default=8, help="calls to --source or --model at a time")
     parser.set_defaults(run_time=datetime.now(timezone.utc))
     options = parser.parse_args(arguments)
-    for command, needed in (("fetch", "source"), ("fetch-and-run", "source"), ("load-files", "folder")):
-        if options.command == command and not getattr(options, needed):
-            parser.error(f"{command} needs --{needed}")
+    needed = _NEEDED_OPTIONS.get(COMMANDS[options.command])
+    if needed and not getattr(options, needed):
+        parser.error(f"{options.command} needs --{needed}")
     if options.month and not options.company:
         parser.error("--month needs --company")
     return options

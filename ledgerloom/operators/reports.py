@@ -211,6 +211,19 @@ def with_markdown(reports: DataFrame) -> DataFrame:
     )
 
 
+def second_attempts(fallbacks: DataFrame, rewritten: DataFrame) -> DataFrame:
+    """Each of the published ``fallbacks`` with its ``rewritten`` report as Markdown, and the ``outcome`` of that.
+
+    It is replaced if a model wrote the new report, kept if that is a fallback too, and obsolete if there is none.
+    """
+    key = [*MONTH_KEY, "language"]
+    published = fallbacks.selectExpr(*key, "file_name", "edition", "source AS old_source")
+    outcome = "CASE WHEN source = 'model' THEN 'replaced' WHEN source IS NULL THEN 'obsolete' ELSE 'kept' END"
+    return published.join(with_markdown(rewritten), key, "left").selectExpr(
+        *published.columns, "anomalies", "source", "markdown", "prompt_digest", "error", f"{outcome} AS outcome"
+    )
+
+
 def report_file_name(run_date: date | None = None) -> Column:
     """``report_<company>_<month>_<language>.md``, with the date of the run before the language if one is given."""
     run = [F.lit(run_date.isoformat())] if run_date else []

@@ -166,6 +166,13 @@ def _in_editions(reports: DataFrame, stored: DataFrame) -> DataFrame:
     return everything.withColumn("edition", F.coalesce("current_edition", F.lit(1)))
 
 
+def _export(tx: Transaction, stored: DataFrame, folder: str | None) -> None:
+    """Write the files of some rows of ``report_files``, and bring their entries in ``failed_exports`` up to date."""
+    failures = export_markdown(stored, folder or tx.warehouse.path(REPORT_FOLDER))
+    if tx.has(tables.FAILED_EXPORTS) or not failures.isEmpty():
+        tx.replace(tables.FAILED_EXPORTS, failures, Scope(stored.select(report_path())))
+
+
 def publish_reports(
     tx: Transaction,
     written: DataFrame,
@@ -191,9 +198,7 @@ def publish_reports(
         tx.append(table, named)
         named = tx.written(table)
     chosen = tx.written(table).where(F.lit(True) if company_ids is None else F.col("company_id").isin(company_ids))
-    failures = export_markdown(chosen, folder or tx.warehouse.path(REPORT_FOLDER))
-    if tx.has(tables.FAILED_EXPORTS) or not failures.isEmpty():
-        tx.replace(tables.FAILED_EXPORTS, failures, Scope(chosen.select(report_path())))
+    _export(tx, chosen, folder)
     return named
 
 
@@ -218,3 +223,27 @@ def publish_due_reports(
             lambda: publish_latest_reports(tx, analysis.within(due), model, run_date, folder),
             lambda: tx.delete(tables.DUE_REPORTS, due),
         )
+
+
+def retry_fallbacks(tx: Transaction, analysis: Analysis, model: TextModel, folder: str | None = None) -> DataFrame:
+    """Ask ``model`` again for each published report that is a fallback. No other report is asked for or changed.
+
+    A usable reply takes the fallback's place under the same file name, so links to it hold. Returns each fallback with
+    its ``outcome``: replaced, kept with the model's ``error``, or obsolete because its month has no anomaly any more.
+    """
+    table = tables.REPORT_FILES
+    fallbacks = analysis.stored(table).where("source != 'model'")
+    months = Scope.of(fallbacks, MONTH_KEY)
+    rewritten = write_reports(analysis.within(months).digest, tx.read(tables.COMPANIES, months), model)
+    attempts = materialize(reports.second_attempts(fallbacks, rewritten), "second-attempts")
+    tx.upsert(table, attempts.where("outcome = 'replaced'"))
+    _export(tx, tx.written(table), folder)
+    return attempts.select(*table.key, "file_name", "old_source", "outcome", "error")
+
+
+def retry_exports(tx: Transaction, folder: str | None = None, scope: Scope | None = None) -> None:
+    """Write the current report files that are in ``failed_exports``, of all companies or of those in ``scope``."""
+    failed = Scope(tx.read(tables.FAILED_EXPORTS).select("path"))
+    if failed.size:
+        unwritten = failed.keep(tx.lookup(tables.REPORT_FILES, scope).select("*", report_path()))
+        _export(tx, materialize(unwritten, "unwritten-reports"), folder)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
 
 from ledgerloom import Analysis, RecordedModel, Selection, Settings, StoredAnalysis, full_run, tables
 from ledgerloom.operators import payloads
-from ledgerloom.plans import ingest
-from ledgerloom.plans.runs import apply_restatements, refresh
+from ledgerloom.plans import ingest, narration
+from ledgerloom.plans.runs import apply_restatements, refresh, retry_reports
 from ledgerloom.streaming.deliveries import stream_reports
 from ledgerloom.streaming.sink import read_arrivals
 from tests.support import (
@@ -27,6 +28,7 @@ from tests.support import (
     payload,
     records,
     registered,
+    reply,
     report,
     table_files,
     unreadable,
@@ -99,6 +101,18 @@ def test_runs_parse_each_body_once_and_read_only_what_changed(spark, warehouse_w
     assert_as_if_computed_afresh(warehouse)
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_copies_within_one_batch_are_parsed_once(spark, warehouse_with, parsed, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("ledgerloom.operators.scope.MAX_BROADCAST_KEYS", broadcast_keys)
+    often, once = delivery(1, payload(item(1))), delivery(2, payload(item(2)), 2)
+    keyless = delivery(3, payload(item(3)), company_id=None)
+    batch = frame(spark, tables.REPORT_DELIVERIES, [*[often] * 40, once, keyless, keyless])
+    with warehouse_with().transaction() as tx:
+        screened = ingest.receive(tx, batch, NOW.date()).screened
+    assert values(screened, "delivery_id", "reject_reason") == [(1, None), (2, None), (3, "missing_key")]
+    assert parsed() == {row["body"]: 1 for row in (often, once, keyless)}
+
+
 def test_a_streamed_batch_reads_and_rewrites_only_its_bucket(spark, warehouse_with, parsed, tmp_path):
     warehouse = warehouse_with(**BOOKS)
     for with_contributors in (False, True):
@@ -163,3 +177,38 @@ def test_a_new_snapshot_also_supersedes_the_months_that_it_leaves_out(spark, war
     apply_restatements(warehouse, frame(spark, tables.REPORT_DELIVERIES, [snapshot]), NOW, settings=settings)
     assert values(warehouse.read(tables.MONTHLY_KPIS).where("company_id = 'acme'"), "value") == [5, 50]
     assert_as_if_computed_afresh(warehouse, settings)
+
+
+def test_a_retry_replaces_fallbacks_in_place_and_writes_the_files_that_failed(spark, warehouse_with, tmp_path):
+    def model(*replies):
+        return RecordedModel(frame(spark, tables.MODEL_REPLIES, replies))
+
+    def answer(title):
+        """A made-up reply about Acme's April."""
+        return reply(1, json.dumps({f"report_{name}": {"title": title} for name in ("tr", "en")}), 4, "executive")
+
+    def retry(*replies, **options):
+        outcomes = retry_reports(warehouse, model(*replies), report_folder=str(outbox), **options)
+        return values(outcomes.where("language = 'en'"), "company_id", "old_source", "outcome")
+
+    def files():
+        return sorted((path.name, path.read_text(encoding="utf-8")) for path in outbox.rglob("*.md"))
+
+    warehouse, outbox, no_folder = warehouse_with(**BOOKS), tmp_path / "outbox", tmp_path / "file"
+    no_folder.touch()
+    refresh(warehouse, NOW)
+    with warehouse.transaction() as tx:
+        narration.publish_due_reports(tx, StoredAnalysis(tx), model(), NOW.date(), str(no_folder))
+    assert warehouse.read(tables.FAILED_EXPORTS).count() == 4
+
+    with unreadable(table_files(warehouse, tables.LEDGER_LINES) | other_buckets(warehouse, "acme")):
+        assert retry(answer("April"), company_ids=["acme"]) == [("acme", "count_only", "replaced")]
+    mended = files()
+    assert [(name, text.splitlines()[0]) for name, text in mended] == [
+        (f"report_acme_2022-04_2025-04-30_{language}.md", "# April") for language in ("en", "tr")
+    ]
+
+    prose = reply(2, "No JSON today", 2, "executive", company_id="other")
+    assert retry(answer("Never asked for"), prose) == [("other", "count_only", "kept")]
+    assert files()[:2] == mended and files() == values(warehouse.read(tables.REPORT_FILES), "file_name", "markdown")
+    assert len(files()) == 4 and warehouse.read(tables.FAILED_EXPORTS).isEmpty()
