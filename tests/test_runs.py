@@ -239,6 +239,8 @@ def test_commands_work_on_one_warehouse(spark, data_with, tmp_path, tmp_path_fac
     assert len(command("history", "--company", "acme")) == 3
     assert [row["value"] for row in command("history", "--as-of", "2025-03-01T12:00Z")] == [500]
     cli.main(["compact", *place])
+    cli.main(["rebucket", *place, "--into", "3"])
+    assert [row["outcome"] for row in command("retry-reports", "--model", "json:dumps")] == ["kept"] * 2
     assert [row["month"] for row in command("months", "--company", "acme")] == ["2022-02-01", "2022-01-01"]
     assert command("view", "--company", "acme", "--month", "2022-02")[0]["anomaly_metrics"] == ["marketing"]
     assert command("export-prompts", "--company", "acme", "--month", "2022-02")[0]["prompt_count"] == 3
