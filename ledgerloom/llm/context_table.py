@@ -88,7 +88,7 @@ class ContextTable(NamedTuple):
     Those are the most frequent ones of each range, at most ``common_keys`` in all.
     """
 
-    rows: DataFrame
+    rows: DataFrame | None
     shift: int
     common_keys: int
     common: Evidence
@@ -229,17 +229,19 @@ def _answers(by_range: GroupedData, shift: int, common_keys: int) -> DataFrame:
     return by_range.applyInArrow(answer, from_arrow_schema(_ANSWERS))
 
 
-def count_contexts(texts: DataFrame, common_keys: int) -> tuple[ContextTable, Blocks]:
+def count_contexts(texts: DataFrame, common_keys: int, *, keep_totals: bool = True) -> tuple[ContextTable, Blocks]:
     """Count what follows every context of ``texts (key, text, copies)``, and store them in blocks with their evidence.
 
     ``key`` is a ``content_key``. It decides a text's block and its place there, so partitioning changes neither. A text
-    without ``copies`` adds nothing to the counts, and one that comes both with and without is in two blocks.
+    without ``copies`` adds nothing to the counts, and one that comes both with and without is in two blocks. The
+    table's ``rows`` serve only to score further texts later, and are ``None`` without ``keep_totals``.
     """
     dealt, shift = _deal(texts)
-    answers = _store(_answers(_questions(dealt, shift).groupBy("range"), shift, common_keys), "answers")
+    answers = _answers(_questions(dealt, shift).groupBy("range"), shift, common_keys)
+    answers = _store(answers if keep_totals else answers.drop("counts"), "answers")
     chosen = answers.where("common IS NOT NULL").select("range", "common").toArrow().sort_by("range")
     common = Evidence.chain(Evidence.unpack(packed.as_py()) for packed in chosen["common"])
-    totals = answers.where("counts IS NOT NULL").select("range", "counts")
+    totals = answers.where("counts IS NOT NULL").select("range", "counts") if keep_totals else None
     return ContextTable(totals, shift, common_keys, common), Blocks(dealt, answers)
 
 

@@ -96,6 +96,7 @@ def train_language_model(docs: DataFrame, *, common_keys: int = _COMMON_KEYS, te
 
 
 def _code_lengths(blocks: Blocks, model: LanguageModel) -> DataFrame:
+    """Each text's scores. They are stored at once, which frees the blocks' shuffle before any other begins."""
     shared = share(blocks.texts.sparkSession, model.mixer())
 
     def measure(block: Block) -> pa.Table:
@@ -103,6 +104,8 @@ def _code_lengths(blocks: Blocks, model: LanguageModel) -> DataFrame:
         return pa.table({"key": block.keys, "total_bits": bits, "bytes": list(map(len, block.streams))})
 
     measured = blocks.apply(measure, "key struct<high long, low long>, total_bits double, bytes long")
+    measured = materialize(measured, "code-lengths")
+    shared.destroy()
     bits = F.col("total_bits")
     return measured.withColumns({"bits_per_byte": bits / F.col("bytes"), "score": -math.log10(2) * bits}).drop("bytes")
 
@@ -216,7 +219,7 @@ def train_and_score(docs: DataFrame, is_training: Column, *, doc_id: str = "doc_
     A repeated training text counts each time: it is read once, and its counts and gradients are multiplied.
     """
     with lean_jobs(docs.sparkSession):
-        contexts, blocks = count_contexts(_keyed_texts(docs, text, is_training), _COMMON_KEYS)
+        contexts, blocks = count_contexts(_keyed_texts(docs, text, is_training), _COMMON_KEYS, keep_totals=False)
         lengths = _code_lengths(blocks, _fit(blocks, contexts)).dropDuplicates(["key"])
         vocabulary = count_vocabulary(docs.where(is_training), text=text)
         by_text = lengths.join(_unigram_scores(docs, vocabulary, _COMMON_WORDS, text), "key")
