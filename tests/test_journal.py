@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 
 from ledgerloom import HostedModel, Service, tables
 from ledgerloom.plans.ingest import fetch_reports
+from ledgerloom.sources.journal import Journal
 from tests.support import NOW, frame, local_path, period, subject, values
 
 
@@ -74,3 +75,20 @@ def test_a_stop_loses_only_the_replies_of_the_chunk_in_progress(spark, warehouse
     assert len(calls.read_text().split()) == 40 + lost < 50
     assert len(pointers(warehouse)) == len(warehouse.folders(tables.MODEL_REPLIES)) == 1
     assert len(set(values(warehouse.read(tables.MODEL_REPLIES), "reply_id"))) == 40
+
+
+def chunks_of(spark, warehouse, questions, **options):
+    """The number of chunks in which a service gets ``questions``, after checking that it answered each just once."""
+    rows = spark.range(questions, numPartitions=7).selectExpr("id", "string(id) AS question")
+    journal = Journal(warehouse, "echoes")
+    answers = Service(lambda text: f"<{text}>", concurrency=2, **options).ask(rows, "question", journal)
+    assert sorted(journal.read(answers.schema).collect()) == [(n, f"<{n}>", None) for n in range(questions)]
+    return len(list(local_path(warehouse, "journals").rglob("*.parquet")))
+
+
+def test_a_quick_service_gets_its_calls_in_few_waves(spark, warehouse_with):
+    assert chunks_of(spark, warehouse_with(), 6000) <= 10
+
+
+def test_a_service_that_outlasts_its_chunk_time_keeps_small_chunks(spark, warehouse_with):
+    assert chunks_of(spark, warehouse_with(), 600, chunk_seconds=0.001) == 6
