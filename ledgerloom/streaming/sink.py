@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.session import scratch_path
+from ledgerloom.session import COMPRESSION, scratch_path
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.tables import Table
 
@@ -36,7 +36,7 @@ def start_stream(
         # Storing the batch runs its stateful operators exactly once, as Spark requires even of a replay. Reading it
         # back outside the stream's own session gives the handler adaptive execution.
         path = scratch_path(warehouse.spark, f"{name}-batch")
-        batch.write.parquet(path)
+        batch.write.parquet(path, compression=COMPRESSION)
         if batch_id > warehouse.mark(f"batches.{name}", -1):
             with warehouse.transaction() as tx:
                 handle(tx, warehouse.spark.read.schema(batch.schema).parquet(path), batch_id)

@@ -36,6 +36,7 @@ from tests.support import (
     registered,
     report,
     series,
+    table_files,
     update,
     values,
     write_rows,
@@ -199,3 +200,25 @@ def test_a_popular_answer_is_copied_by_many_tasks_without_adaptive_help(lopsided
     with_settings({"spark.sql.adaptive.enabled": "false"})
     answers = lopsided.select("key").distinct().withColumn("view", F.lit("{}"))
     assert largest_share(hand_out(lopsided.withColumn("request_id", F.col("id")), answers)) < 0.06
+
+
+@pytest.mark.parametrize(("ledger_bytes", "buckets", "shuffles"), [(1 << 26, 8, 0), (1 << 26, 64, 1), (1000, 8, 1)])
+def test_results_of_a_large_ledger_reach_few_buckets_without_a_shuffle(
+    spark, plan_of, monkeypatch, tmp_path, ledger_bytes, buckets, shuffles
+):
+    warehouse, plans, write = Warehouse(spark, str(tmp_path), buckets=buckets), [], DataFrameWriter.parquet
+    warehouse.ledger_bytes = ledger_bytes
+    rows = [row for number in range(12) for row in series([number], company_id=f"company-{number}")]
+
+    def watch(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watch)
+    with warehouse.transaction() as tx:
+        tx.append(MONTHLY_KPIS, frame(spark, MONTHLY_KPIS, rows))
+        tx.upsert(MONTHLY_KPIS, frame(spark, MONTHLY_KPIS, series([12], company_id="company-0")))
+    assert operators(plans[0]).count("Exchange") == shuffles
+    assert sorted(values(warehouse.read(MONTHLY_KPIS), "value")) == list(range(1, 13))
+    assert values(warehouse.lookup(MONTHLY_KPIS, Scope.of_companies(spark, ["company-7"])), "value") == [7]
+    assert all(name.endswith(".zstd.parquet") for name in table_files(warehouse))
