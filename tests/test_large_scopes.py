@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom import Analysis, Scope, Warehouse
-from ledgerloom.operators import scope
+from ledgerloom.operators import merges, scope
 from ledgerloom.operators.distortions import ledger_as_of
 from ledgerloom.tables import LEDGER_LINES, RAW_REPORTS
 from tests.support import differences, frame, line, moment, records, report, values
@@ -61,3 +62,11 @@ def test_details_are_the_same_behind_a_bitmap(spark, small_data, monkeypatch):
     filtered = records(Analysis(Warehouse.over(spark, small_data)).details)
     monkeypatch.undo()
     assert filtered and differences(filtered, records(Analysis(Warehouse.over(spark, small_data)).details)) == []
+
+
+def test_a_large_merge_leaves_most_other_rows_in_their_task(spark):
+    old = spark.range(4000, numPartitions=4).selectExpr("id", "nullif(id, 20) AS key")
+    keys = Scope(old.where("id % 10 = 0").select("key"))
+    left = merges.without(old, keys, where=F.col("id") != 30).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in left) == [n for n in range(4000) if n % 10 or n in (20, 30)]
+    assert sum(row.task != row.id // 1000 for row in left) < 200
