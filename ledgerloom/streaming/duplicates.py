@@ -3,7 +3,8 @@
 A copy can come any time after its original, so the stream must remember every posting it has seen. That is as many
 rows as the ledger has, too many for executors' state stores, so they are kept in a table, by fingerprint. A batch
 reads only the partitions of the months that its postings are dated in. Copies meet their original under a salt, so a
-posting that is booked millions of times overloads no task.
+posting that is booked millions of times overloads no task. Of a posting that has no copy, only the fingerprint, the
+date and the ids are shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom import tables
 from ledgerloom.functions.columns import FINGERPRINT, fingerprint
 from ledgerloom.operators.scope import Scope
-from ledgerloom.operators.skew import join_salted, salts_in_use, with_salt
+from ledgerloom.operators.skew import join_salted, rows_of_groups, salts_in_use, with_salt
 from ledgerloom.session import materialize
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import start_stream
@@ -30,8 +31,9 @@ def _flag_copies(tx: Transaction, postings: DataFrame, batch_id: int) -> None:
     known = known.selectExpr(*FINGERPRINT, "line_id AS known_id", "source_report_id AS known_report_id")
     salted = with_salt(postings, "line_id")
     sets = (
-        salted.groupBy(*shared)
+        salted.groupBy(*FINGERPRINT)
         .agg(
+            F.min("tx_date").alias("tx_date"),
             F.min("line_id").alias("line_id"),
             F.min_by("source_report_id", "line_id").alias("source_report_id"),
             F.count("*").alias("lines"),
@@ -44,9 +46,13 @@ def _flag_copies(tx: Transaction, postings: DataFrame, batch_id: int) -> None:
     tx.append(tables.ORIGINAL_POSTINGS, sets.where("known_id IS NULL"))
 
     repeated = sets.where("lines > 1 OR known_id IS NOT NULL")
-    originals = repeated.selectExpr(*FINGERPRINT, "salts", "least(line_id, known_id) AS original_id")
-    copies = join_salted(salted, originals, FINGERPRINT).where("line_id != original_id")
-    displaced = sets.where("line_id < known_id").select(*shared, "known_id", "known_report_id")
+    originals = repeated.selectExpr(
+        *FINGERPRINT, "salts", "known_id", "known_report_id", "least(line_id, known_id) AS original_id"
+    )
+    members = rows_of_groups(salted, originals, FINGERPRINT)
+    copies = members.where("line_id != original_id")
+    displacing = members.where("line_id = original_id AND line_id < known_id")
+    displaced = displacing.select(*shared, "known_id", "known_report_id").distinct()
     tx.append(tables.COPIED_POSTINGS, copies.select(*shared, "line_id", "source_report_id").union(displaced))
 
 

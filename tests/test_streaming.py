@@ -7,6 +7,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from ledgerloom import Analysis, Warehouse, tables
 from ledgerloom.plans.ingest import read_reports
@@ -141,6 +142,22 @@ def test_every_copy_of_a_much_copied_posting_meets_its_original(warehouse_with,
     assert sorted(flagged) == [(number, 1) for number in range(2, 500)]
 
 
+def test_sets_of_copies_are_found_by_fingerprint_alone(warehouse_with, arrive, monkeypatch):
+    warehouse, carried, write = warehouse_with(), set(), DataFrameWriter.parquet
+
+    def watch(writer, path, **options):
+        carried.update(writer._df.columns if "posting-sets" in path else [])
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watch)
+    feed = partial(arrive, duplicates.stream_duplicates, warehouse, tables.LEDGER_LINES)
+    feed([line(7, line_id=5), line(8, line_id=6)])
+    feed([line(7, line_id=2), line(7, line_id=2), line(7, line_id=3)])
+    flagged = values(duplicates.flagged_copies(warehouse), "line_id", "original_line_id", "company_id", "amount")
+    assert flagged == [(3, 2, "acme", 7), (5, 2, "acme", 7)]
+    assert carried and not carried & {"company_id", "amount"}
+
+
 def test_health_counts_each_delivery_once_on_its_utc_day(warehouse_with, arrive):
     warehouse = warehouse_with()
     feed = partial(arrive, deliveries.stream_delivery_health, warehouse, tables.REPORT_DELIVERIES)
