@@ -46,7 +46,8 @@ def result_changes(before: Results, after: Results) -> DataFrame:
         listed = F.sort_array(F.collect_list(f"{prefix}contributor"))
         return F.when((F.count(f"{prefix}reason") > 0) & (F.size(listed) > 0), listed)
 
-    compared = stacked.groupBy(*KPI_KEY).agg(
+    # Stored results lie company by company, and compress far better in a shuffle that leaves them so.
+    compared = stacked.repartition("company_id").groupBy(*KPI_KEY).agg(
         *(F.max(name).alias(name) for name in ("old_value", "value", "old_reason")),
         F.max("reason").alias("detection_reason"),
         (~contributors("old_").eqNullSafe(contributors(""))).alias("contributors_changed"),

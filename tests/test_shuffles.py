@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from ledgerloom import Scope, Warehouse, tables
-from ledgerloom.plans import maintenance
-from tests.support import line, month, report, values
+from ledgerloom import Analysis, Scope, Warehouse, tables
+from ledgerloom.operators import contributors
+from ledgerloom.plans import maintenance, results
+from ledgerloom.tables import KPI_KEY
+from tests.support import NOW, differences, line, month, records, registered, report, values
 
 
 @pytest.fixture(autouse=True)
@@ -56,3 +58,32 @@ def test_a_large_ledger_is_partitioned_and_rewritten_without_a_shuffle(spark, da
     assert values(warehouse.read(tables.LEDGER_LINES), "amount") == list(range(3, 25))
     own = warehouse.lookup(tables.LEDGER_LINES, Scope.of_companies(spark, ["company-0"]))
     assert values(own, "amount") == list(range(3, 25, 3))
+
+
+@pytest.fixture
+def spike(data_with):
+    """One anomaly, in February, that consists of forty lines with as many labels."""
+    lines = [line(1), *(line(n, month(2), description=f"vendor {n}") for n in range(1, 41))]
+    return data_with(ledger_lines=lines, anomaly_register=[registered(1, 2)])
+
+
+def test_a_rebuild_shuffles_one_bundle_for_contributors_and_evidence(spark, spike, shuffles_into):
+    with Warehouse.over(spark, spike).transaction() as tx:
+        results.rebuild_results(tx, Analysis(tx), NOW)
+    assert shuffles_into("/causes-") == [1]
+    for table in (tables.ANOMALY_CONTRIBUTORS, tables.ANOMALY_EVIDENCE):
+        assert values(tx.read(table), "amount") == list(range(31, 41))
+
+
+def test_a_busy_month_is_reduced_before_it_is_gathered_with_equal_causes(spark, data_with, monkeypatch):
+    names = [None, "", *(f"vendor {n}" for n in range(30))]
+    busy = [line(n * 37 % 101 - 30, month(2), description=names[n % 32]) for n in range(100)]
+    too_large = [line(9 * 10**15 * sign, month(2), customer_name=str(sign)) for sign in (1, 1, -1, -1)]
+    quiet = [line(n, month(3), customer_name=names[n % 4]) for n in range(12)]
+    analysis = Analysis(Warehouse.over(spark, data_with(ledger_lines=busy + too_large + quiet)))
+    monkeypatch.setattr(contributors, "BUSY_MONTH_LINES", 50)
+    causes = analysis.causes_of(Scope.of(analysis.tagged, KPI_KEY))
+    leaders = contributors.leading_contributors(contributors.label_totals(analysis.tagged))
+    assert differences(records(causes.contributors), records(leaders)) == []
+    assert differences(records(causes.evidence), records(contributors.largest_postings(analysis.tagged))) == []
+    assert max(shuffles(causes.contributors)) > 30
