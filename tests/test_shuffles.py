@@ -9,7 +9,7 @@ from ledgerloom import Analysis, Scope, Warehouse, tables
 from ledgerloom.operators import contributors
 from ledgerloom.plans import maintenance, results
 from ledgerloom.tables import KPI_KEY
-from tests.support import NOW, differences, line, month, records, registered, report, values
+from tests.support import NOW, differences, frame, line, month, records, registered, report, subject, values
 
 
 @pytest.fixture(autouse=True)
@@ -87,3 +87,17 @@ def test_a_busy_month_is_reduced_before_it_is_gathered_with_equal_causes(spark,
     assert differences(records(causes.contributors), records(leaders)) == []
     assert differences(records(causes.evidence), records(contributors.largest_postings(analysis.tagged))) == []
     assert max(shuffles(causes.contributors)) > 30
+
+
+def test_changed_contributors_are_listed_with_one_shuffle_of_each_row(spark):
+    def stored(*rows):
+        listed = [subject() | {"label": label, "amount": amount} for label, amount in rows]
+        return frame(spark, tables.ANOMALY_CONTRIBUTORS, listed)
+
+    before, after, written = stored(("a", 1), ("gone", 2)), stored(("a", 1), ("b", 3), (None, 4)), stored(("b", 3))
+    register = frame(spark, tables.ANOMALY_REGISTER, [registered(1), registered(2)])
+    changes = contributors.contributor_changes(register, before, after, written)
+    assert sum(shuffles(changes)) == 2 + 2 + 3 + 1
+    assert values(changes, "anomaly_id", "amount", "old_amount", "is_written") == [
+        (anomaly_id, *row) for anomaly_id in (1, 2) for row in [(1, 1, False), (3, None, True), (4, None, False)]
+    ]
