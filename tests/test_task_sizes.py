@@ -39,3 +39,11 @@ def test_smaller_tasks_that_a_user_chose_stay_and_a_small_ledger_changes_nothing
     assert own_session.conf.getAll == before
     session.bound_tasks(own_session, 100 * session.TASK_BYTES)
     assert own_session.conf.get("spark.sql.files.maxPartitionBytes") == "100KB"
+
+
+def test_small_files_share_the_tasks_of_a_large_ledger(spark, tmp_path):
+    own, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    for number in range(20 * cores):
+        (tmp_path / f"{number}.json").write_text("{}")
+    session.bound_tasks(own, 2 * session.TASK_BYTES)
+    assert own.read.format("binaryFile").load(str(tmp_path)).rdd.getNumPartitions() <= 2 * cores
