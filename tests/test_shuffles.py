@@ -101,3 +101,11 @@ def test_changed_contributors_are_listed_with_one_shuffle_of_each_row(spark):
     assert values(changes, "anomaly_id", "amount", "old_amount", "is_written") == [
         (anomaly_id, *row) for anomaly_id in (1, 2) for row in [(1, 1, False), (3, None, True), (4, None, False)]
     ]
+
+
+def test_a_backfill_shuffles_one_bundle_for_an_anomaly(spark, spike, shuffles_into):
+    warehouse = Warehouse.over(spark, spike)
+    warehouse.ledger_bytes = 1 << 26
+    stored = maintenance.refresh_contributors(warehouse, Analysis(warehouse), only_missing=True)
+    assert shuffles_into("/tables/anomaly_contributors/") == [1]
+    assert values(stored, "amount") == list(range(31, 41))
