@@ -9,7 +9,19 @@ from ledgerloom import Analysis, Scope, Warehouse, tables
 from ledgerloom.operators import contributors
 from ledgerloom.plans import maintenance, results
 from ledgerloom.tables import KPI_KEY
-from tests.support import NOW, differences, frame, line, month, records, registered, report, subject, values
+from tests.support import (
+    NOW,
+    differences,
+    frame,
+    line,
+    month,
+    monthly_lines,
+    records,
+    registered,
+    report,
+    subject,
+    values,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -109,3 +121,15 @@ def test_a_backfill_shuffles_one_bundle_for_an_anomaly(spark, spike, shuffles_in
     stored = maintenance.refresh_contributors(warehouse, Analysis(warehouse), only_missing=True)
     assert shuffles_into("/tables/anomaly_contributors/") == [1]
     assert values(stored, "amount") == list(range(31, 41))
+
+
+def test_anomalies_without_contributors_are_sought_once(spark, data_with, shuffles_into):
+    given = {
+        "ledger_lines": monthly_lines([1, 2]),
+        "anomaly_register": [registered(n, n) for n in range(1, 31)],
+        "anomaly_contributors": [subject(1) | {"label": "earlier"}],
+    }
+    warehouse = Warehouse.over(spark, data_with(**given))
+    maintenance.refresh_contributors(warehouse, Analysis(warehouse), only_missing=True)
+    assert 30 not in shuffles_into("/scope-", "/tables/anomaly_contributors/")
+    assert values(results.without_contributors(warehouse), "anomaly_id") == list(range(3, 31))
