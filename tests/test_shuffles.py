@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from ledgerloom import Analysis, Scope, Warehouse, tables
 from ledgerloom.operators import contributors
 from ledgerloom.plans import maintenance, results
+from ledgerloom.queries import reports
 from ledgerloom.tables import KPI_KEY
 from tests.support import (
     NOW,
@@ -133,3 +134,11 @@ def test_anomalies_without_contributors_are_sought_once(spark, data_with, shuffl
     maintenance.refresh_contributors(warehouse, Analysis(warehouse), only_missing=True)
     assert 30 not in shuffles_into("/scope-", "/tables/anomaly_contributors/")
     assert values(results.without_contributors(warehouse), "anomaly_id") == list(range(3, 31))
+
+
+def test_details_shuffle_no_single_line_or_label(spark, spike):
+    details = reports.anomaly_details(spark, spike)
+    assert max(shuffles(details)) == 1
+    (row,) = details.collect()
+    for entries in (row.contributors, row.evidence_sample):
+        assert [entry.amount for entry in entries] == list(range(40, 30, -1))
