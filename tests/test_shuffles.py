@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from ledgerloom import Analysis, Scope, Warehouse, tables
 from ledgerloom.operators import contributors
 from ledgerloom.plans import maintenance, results
-from ledgerloom.queries import reports
+from ledgerloom.queries import explanations, reports
 from ledgerloom.tables import KPI_KEY
 from tests.support import (
     NOW,
@@ -142,3 +142,11 @@ def test_details_shuffle_no_single_line_or_label(spark, spike):
     (row,) = details.collect()
     for entries in (row.contributors, row.evidence_sample):
         assert [entry.amount for entry in entries] == list(range(40, 30, -1))
+
+
+def test_payloads_shuffle_no_single_line_or_label(spark, spike):
+    payloads = explanations.anomaly_payload(spark, spike)
+    assert shuffles(payloads) == [1, 1]
+    (row,) = payloads.collect()
+    assert [entry.amount for entry in row.contributors] == list(range(40, 30, -1))
+    assert [entry.description for entry in row.evidence_sample] == [f"vendor {n}" for n in range(40, 35, -1)]
