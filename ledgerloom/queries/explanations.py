@@ -30,8 +30,8 @@ def prompt_table(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Store the highlight, detection and executive prompts of all anomalies as a table, calling no model."""
     with Warehouse.over(spark, data_dir, out_dir).transaction() as tx:
         analysis = Analysis(tx)
-        briefs = narration.brief_months(analysis.digest, tx.read(tables.COMPANIES))
-        payloads = analysis.payloads()
+        payloads, digest = analysis.payloads_and_digest()
+        briefs = narration.brief_months(digest, tx.read(tables.COMPANIES))
         tx.replace(tables.PROMPTS, prompts.prompt_table(payloads, briefs, analysis.settings.thresholds))
     return tx.read(tables.PROMPTS)
 

@@ -150,3 +150,10 @@ def test_payloads_shuffle_no_single_line_or_label(spark, spike):
     (row,) = payloads.collect()
     assert [entry.amount for entry in row.contributors] == list(range(40, 30, -1))
     assert [entry.description for entry in row.evidence_sample] == [f"vendor {n}" for n in range(40, 35, -1)]
+
+
+def test_all_prompts_come_from_one_tracing_of_the_anomalies(spark, spike, shuffles_into):
+    prompts = dict(values(explanations.prompt_table(spark, spike), "kind", "prompt"))
+    assert max(shuffles_into("/tables/prompts/")) == 1 and len(shuffles_into("/scope-")) == 1
+    assert len(prompts) == 3 and "vendor 31" in prompts["highlight"]
+    assert "vendor 38" in prompts["executive"] and "vendor 37" not in prompts["executive"]
