@@ -14,6 +14,7 @@ from tests.support import (
     NOW,
     differences,
     frame,
+    highlight,
     line,
     month,
     monthly_lines,
@@ -157,3 +158,12 @@ def test_all_prompts_come_from_one_tracing_of_the_anomalies(spark, spike, shuffl
     assert max(shuffles_into("/tables/prompts/")) == 1 and len(shuffles_into("/scope-")) == 1
     assert len(prompts) == 3 and "vendor 31" in prompts["highlight"]
     assert "vendor 38" in prompts["executive"] and "vendor 37" not in prompts["executive"]
+
+
+def test_anomalies_are_checked_for_highlights_and_queued_in_one_shuffle(spark, data_with, shuffles_into):
+    written = [highlight(2, "tr", "Metin"), highlight(2, "en", "Text"), highlight(20, "en", "Text")]
+    data = data_with(ledger_lines=monthly_lines(3**n for n in range(9)), anomaly_highlights=written)
+    queued = explanations.generate_highlights(spark, data)
+    kpis, anomalies = 9, 8
+    assert sum(shuffles_into("/highlight-queue-")) == 2 * kpis + anomalies + len(written)
+    assert values(queued, "month") == [month(n) for n in range(3, 10)]
