@@ -167,3 +167,14 @@ def test_anomalies_are_checked_for_highlights_and_queued_in_one_shuffle(spark, d
     kpis, anomalies = 9, 8
     assert sum(shuffles_into("/highlight-queue-")) == 2 * kpis + anomalies + len(written)
     assert values(queued, "month") == [month(n) for n in range(3, 10)]
+
+
+def test_detections_are_matched_and_numbered_in_one_shuffle(spark, data_with, shuffles_into):
+    known = [registered(1, 1, "muted"), registered(2, 1, "confirmed"), registered(3, 40)]
+    detected = frame(spark, tables.ANOMALIES, [subject(n) | {"detection_reason": "yoy"} for n in range(1, 21)])
+    with Warehouse.over(spark, data_with(anomaly_register=known)).transaction() as tx:
+        results.register_anomalies(tx, detected, NOW)
+    assert shuffles_into("/anomaly_register-") == [20 + len(known)]
+    first, *new = values(tx.written(tables.ANOMALY_REGISTER), "month", "anomaly_id", "status")
+    assert first == (month(1), 2, "confirmed")
+    assert len({anomaly_id for _, anomaly_id, status in new if anomaly_id > 3 and status == "open"}) == 19
