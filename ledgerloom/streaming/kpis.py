@@ -1,7 +1,7 @@
 """KPIs and anomaly alerts from a stream of ledger lines.
 
 The running sums are Spark's own streaming aggregation, whose state is one row per KPI. Each batch hands on only the
-KPIs that changed.
+KPIs that changed. The size of the warehouse's ledger at the first start decides over how many tasks the state lies.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from ledgerloom.operators.kpis import monthly_sums, tag_lines
 from ledgerloom.operators.scope import Scope
 from ledgerloom.plans.analysis import Settings, load_catalog
 from ledgerloom.plans.results import upsert_kpis
+from ledgerloom.session import state_for
 from ledgerloom.sources.warehouse import Transaction, Warehouse
 from ledgerloom.streaming.sink import start_stream
 from ledgerloom.tables import KPI_KEY, SERIES_KEY
@@ -52,7 +53,8 @@ def stream_kpis(
     def handle(tx: Transaction, changed: DataFrame, batch_id: int) -> None:
         _store_sums(tx, changed, catalog)
 
-    return start_stream(warehouse, "monthly_kpis", _running_sums(lines, catalog, settings), handle, every)
+    with state_for(lines.sparkSession, warehouse.ledger_bytes):
+        return start_stream(warehouse, "monthly_kpis", _running_sums(lines, catalog, settings), handle, every)
 
 
 def alert_events(due: DataFrame, active: DataFrame) -> DataFrame:
@@ -92,4 +94,5 @@ def stream_alerts(
         outdated = events.where("event != 'raised'").select(*KPI_KEY)
         tx.replace(tables.ACTIVE_ALERTS, events.where("event != 'withdrawn'"), Scope(outdated))
 
-    return start_stream(warehouse, "anomaly_alerts", _running_sums(lines, catalog, settings), handle, every)
+    with state_for(lines.sparkSession, warehouse.ledger_bytes):
+        return start_stream(warehouse, "anomaly_alerts", _running_sums(lines, catalog, settings), handle, every)

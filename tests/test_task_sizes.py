@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import Warehouse, session
-from ledgerloom.tables import LEDGER_LINES
+from ledgerloom.streaming.kpis import stream_kpis
+from ledgerloom.streaming.sink import read_arrivals
+from ledgerloom.tables import LEDGER_LINES, MONTHLY_KPIS
+from tests.support import monthly_lines, values, write_rows
 
 
 @pytest.fixture
@@ -47,3 +50,14 @@ def test_small_files_share_the_tasks_of_a_large_ledger(spark, tmp_path):
         (tmp_path / f"{number}.json").write_text("{}")
     session.bound_tasks(own, 2 * session.TASK_BYTES)
     assert own.read.format("binaryFile").load(str(tmp_path)).rdd.getNumPartitions() <= 2 * cores
+
+
+def test_the_state_of_a_stream_is_spread_by_the_size_of_the_ledger(spark, warehouse_with, tmp_path):
+    warehouse, usual = warehouse_with(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    warehouse.ledger_bytes = (usual + 3) * session.TASK_BYTES
+    write_rows(tmp_path / "lines.parquet", LEDGER_LINES, monthly_lines([1, 2]))
+    stream = stream_kpis(warehouse, read_arrivals(spark, LEDGER_LINES, str(tmp_path)))
+    stream.awaitTermination()
+    assert stream.lastProgress["stateOperators"][0]["numShufflePartitions"] == usual + 3
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == usual
+    assert values(warehouse.read(MONTHLY_KPIS), "value") == [1, 2]
