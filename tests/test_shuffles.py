@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from ledgerloom import Analysis, Scope, Warehouse, tables
 from ledgerloom.operators import contributors
 from ledgerloom.plans import maintenance, results
-from ledgerloom.queries import explanations, reports
+from ledgerloom.queries import audits, explanations, reports
 from ledgerloom.tables import KPI_KEY
 from tests.support import (
     NOW,
@@ -178,3 +178,12 @@ def test_detections_are_matched_and_numbered_in_one_shuffle(spark, data_with, sh
     first, *new = values(tx.written(tables.ANOMALY_REGISTER), "month", "anomaly_id", "status")
     assert first == (month(1), 2, "confirmed")
     assert len({anomaly_id for _, anomaly_id, status in new if anomaly_id > 3 and status == "open"}) == 19
+
+
+def test_only_lines_that_may_be_late_are_shuffled_to_their_reports(spark, data_with):
+    punctual = [line(100), *(line(1, month(2), source_report_id=2) for _ in range(99))]
+    others = [line(900, source_report_id=2), line(1, month(2), source_report_id=None)]
+    data = data_with(ledger_lines=punctual + others, raw_reports=[report(1), report(2)])
+    impact = audits.late_posting_impact(spark, data)
+    assert max(shuffles(impact)) < 10
+    assert values(impact, "month", "change", "value_before", "value_after") == [(month(2), "appeared", 100, 100)]
