@@ -26,3 +26,10 @@ def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     sample = sample_texts(docs, 40, 5000)
     assert sample == sample_texts(docs.repartition(3), 40, 5000)
     assert 4500 < sum(len(row.text) for row in sample) <= 5000
+
+
+def test_a_table_that_must_not_be_broadcast_is_shuffled_however_small_its_files(spark):
+    lookup = Lookup(spark.range(1000).selectExpr("id AS key", "repeat('x', 1000) AS note"), may_broadcast=False)
+    joined = lookup.attach(spark.range(2000), F.col("id"), "found", F.col("id"))
+    assert sum(row.found is not None for row in joined.collect()) == 1000
+    assert "Broadcast" not in plan_of(joined)
