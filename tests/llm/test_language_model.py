@@ -20,8 +20,8 @@ from ledgerloom.llm.context_mixing import (
     token_stream,
     training_votes,
 )
-from ledgerloom.llm.context_table import lean_jobs
-from ledgerloom.llm.frames import share
+from ledgerloom.llm.context_table import count_contexts, lean_jobs
+from ledgerloom.llm.frames import content_key, share
 from ledgerloom.llm.language_model import (
     count_vocabulary,
     score_language,
@@ -262,3 +262,16 @@ def test_without_training_texts_every_bit_costs_one(spark):
     untrained = train_language_model(nothing)
     scored = score_unigrams(score_language(docs, untrained), count_vocabulary(nothing))
     assert values(scored, "total_bits", "n_known", "base_score") == [(32.0, 0, 0.0)]
+
+
+def test_a_worker_gives_back_its_memory_after_a_block(spark, monkeypatch):
+    texts = corpus(spark, [phrases(1)]).select(content_key("text").alias("key"), "text")
+    _, blocks = count_contexts(texts.selectExpr("key", "binary(text) AS text", "1 AS copies"), 100)
+    worked_on, releases = [], spark.sparkContext.accumulator(0)
+
+    def work(block):
+        worked_on.append(len(block.streams))
+        return pa.table({"texts": worked_on})
+
+    monkeypatch.setattr("ledgerloom.llm.context_table._release_memory", lambda: releases.add(len(worked_on)))
+    assert [row.texts for row in blocks.apply(work, "texts long").collect()] == [1] and releases.value == 1
