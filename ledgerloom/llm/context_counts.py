@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterable, Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ PREDICTOR_SHIFT = 61
 CONTEXT_MASK = ~np.uint64(255)
 
 _KEYS_AT_ONCE = 1 << 13
+_MERGED_AT_ONCE = 1 << 18
 _ZSTD_LEVEL = 3
 _SHARED_BITS = np.array([8 - difference.bit_length() for difference in range(256)])
 
@@ -114,13 +116,23 @@ class Counts(NamedTuple):
     times: np.ndarray = np.empty(0, np.int64)
 
     @classmethod
-    def total(cls, parts: Iterable[Counts]) -> Counts:
-        keys, times = map(np.concatenate, zip(cls(), *parts))
-        order = np.argsort(keys, kind="stable")
+    def of(cls, keys: np.ndarray, times: np.ndarray, *, in_runs: bool = False) -> Counts:
+        """Add up the ``times`` of ``keys`` in any order. Keys that come in rising runs are merged, not sorted."""
+        order = np.argsort(keys, stable=in_runs)
         keys = keys.take(order)
         starts = run_starts(keys)
         return cls(keys.take(starts), np.add.reduceat(times.take(order), starts))
 
+    @classmethod
+    def total(cls, parts: Iterable[Counts]) -> Counts:
+        """Merge one span of keys at a time, so that the working arrays stay small."""
+        parts = [cls(), *parts]
+        longest, size = max((part.keys for part in parts), key=len), sum(len(part.keys) for part in parts)
+        step = len(longest) * _MERGED_AT_ONCE // max(size, 1) + 1
+        spans = [part.split(longest[step::step]) for part in parts]
+        merged = (cls.of(*map(np.concatenate, zip(*span)), in_runs=True) for span in zip(*spans))
+        return cls(*map(np.concatenate, zip(*merged)))
+
     @classmethod
     def unpack(cls, packed: bytes) -> Counts:
         *keys, times = _unpack(packed)
@@ -132,6 +144,10 @@ class Counts(NamedTuple):
     def at(self, places: np.ndarray | slice) -> Counts:
         return Counts(self.keys[places], self.times[places])
 
+    def split(self, bounds: np.ndarray) -> Iterator[Counts]:
+        """The counts below the first of the rising ``bounds``, then those from each to the next."""
+        return map(self.at, starmap(slice, pairwise([0, *self.keys.searchsorted(bounds), None])))
+
     def evidence(self, keys: np.ndarray) -> Evidence:
         """What these counts say about rising ``keys``."""
         return Evidence.chain(Evidence(keys[some], self._agreement(keys[some])) for some in stretches(len(keys)))

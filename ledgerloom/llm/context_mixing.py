@@ -52,8 +52,10 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_SALT = np.uint64(0xC2B2AE3D27D4EB4F)
 _NO_KEY = ~np.uint64(0)
 _PARTS_AT_ONCE = 16
-_SORTED_BYTES = 1 << 19
+_SORTED_BYTES = 1 << 21
 _GROWTH_PER_MERGE = 3
+_SHORT_ORDER = 5
+_LONG = [predictor for predictor, context in enumerate(CONTEXTS) if context.order > _SHORT_ORDER]
 
 _GATES = 16
 _PSEUDO_COUNT = 0.3
@@ -70,6 +72,7 @@ _ROW_MIDDLES = (np.arange(256, dtype=np.float32) * (2 * _LARGEST_STEP + 1) + _LA
 
 WEIGHTS = len(CONTEXTS) * _GATES
 CELLS = 256 * (2 * _LARGEST_STEP + 1)
+_WEIGHT_PAIRS = np.array([(one, one - one % _GATES + gate) for one in range(WEIGHTS) for gate in range(_GATES)]).ravel()
 
 
 def token_stream(text: bytes) -> bytes:
@@ -80,17 +83,48 @@ def token_stream(text: bytes) -> bytes:
     return spaced.lstrip() + _END
 
 
+class _Past(NamedTuple):
+    """What came before each of some bytes: the ``last_eight``, their ``depth`` in a word, and the ``script``."""
+
+    last_eight: np.ndarray
+    depth: np.ndarray
+    script: np.ndarray
+
+    def contexts(self, predictors: Iterable[int] = range(len(CONTEXTS))) -> Iterator[np.ndarray]:
+        """The hashed contexts of one predictor after the other."""
+        depth, script = self.depth.astype(np.int64), self.script.astype(np.uint64) << 48
+        in_word = self.last_eight & _WORD_MASKS.take(depth, mode="wrap")
+        place_in_word = depth.view(np.uint64) * _PLACE_SALT
+        for predictor in predictors:
+            context = CONTEXTS[predictor]
+            values = (in_word if context.within_word else self.last_eight) >> 64 - 8 * context.order
+            if context.within_word:
+                values += place_in_word
+            if context.with_script:
+                values += script
+            values *= _GOLDEN_RATIO
+            values >>= 64 - PREDICTOR_SHIFT
+            values &= CONTEXT_MASK
+            values |= predictor << PREDICTOR_SHIFT
+            yield values
+
+
 class Piece(NamedTuple):
-    """Some bytes of streams: their hashed ``contexts`` by predictor and byte, each byte, and the one before it.
+    """Some bytes of streams: the ``past`` of each, the byte itself, and the one before it.
 
     ``parts`` says which stretch of them belongs to which stream, by its number.
     """
 
-    contexts: np.ndarray
+    past: _Past
     current: np.ndarray
     previous: np.ndarray
     parts: list[tuple[int, slice]]
 
+    @property
+    def contexts(self) -> np.ndarray:
+        """The hashed contexts by predictor and byte."""
+        return np.array(list(self.past.contexts()))
+
 
 def _windows(streams: Iterable[bytes], part_bytes: int) -> Iterator[tuple[int, bytes]]:
     """Numbered parts of streams, each behind a lead: the last byte that continued a character, and the bytes before."""
@@ -111,24 +145,8 @@ def _word_depths(data: np.ndarray) -> np.ndarray:
     return depths
 
 
-def _hash_contexts(last_eight: np.ndarray, depth: np.ndarray, script: np.ndarray) -> np.ndarray:
-    in_word, place_in_word = last_eight & _WORD_MASKS.take(depth), depth.view(np.uint64) * _PLACE_SALT
-    hashes = np.empty((len(CONTEXTS), len(depth)), np.uint64)
-    for predictor, (context, values) in enumerate(zip(CONTEXTS, hashes)):
-        np.right_shift(in_word if context.within_word else last_eight, 64 - 8 * context.order, out=values)
-        if context.within_word:
-            values += place_in_word
-        if context.with_script:
-            values += script
-        values *= _GOLDEN_RATIO
-        values >>= 64 - PREDICTOR_SHIFT
-        values &= CONTEXT_MASK
-        values |= predictor << PREDICTOR_SHIFT
-    return hashes
-
-
 def pieces(streams: Iterable[bytes], part_bytes: int = _PART_BYTES) -> Iterator[Piece]:
-    """Hash the contexts of every byte, a few parts at once. Contexts reach back across parts, never across streams."""
+    """Find the past of every byte, a few parts at once. It reaches back across parts, never across streams."""
     numbered = _windows(streams, part_bytes)
     while group := list(islice(numbered, _PARTS_AT_ONCE)):
         numbers, windows = zip(*group)
@@ -138,109 +156,149 @@ def pieces(streams: Iterable[bytes], part_bytes: int = _PART_BYTES) -> Iterator[
         is_text[leads[:, None] + np.arange(_LEAD)], sets_script[leads] = False, True
 
         changes, is_before = np.flatnonzero(sets_script), np.append(is_text[1:], False)
-        scripts = data.take(changes).repeat(np.append(changes[1:], len(data)) - changes)[is_before].astype(np.uint64)
+        scripts = data.take(changes).repeat(np.append(changes[1:], len(data)) - changes)[is_before]
         last_eight = np.ndarray(len(data) - 8, "<u8", data, 0, (1,))[is_text[8:]]
-        contexts = _hash_contexts(last_eight, _word_depths(data)[is_before].astype(np.int64), scripts << 48)
+        past = _Past(last_eight, _word_depths(data)[is_before], scripts)
         ends = accumulate((len(window) - _LEAD for window in windows), initial=0)
-        yield Piece(contexts, data[is_text], data[is_before], list(zip(numbers, starmap(slice, pairwise(ends)))))
+        yield Piece(past, data[is_text], data[is_before], list(zip(numbers, starmap(slice, pairwise(ends)))))
 
 
 def _sightings(streams: Iterable[bytes]) -> Iterator[np.ndarray]:
-    """The keys by predictor and byte, in a buffer that is filled again and again."""
-    keys, held = np.empty((len(CONTEXTS), _SORTED_BYTES), np.uint64), 0
-    for piece in pieces(streams):
-        if held + len(piece.current) > _SORTED_BYTES:
-            yield keys[:, :held]
+    """Each byte's scene, then its key for each long context, in a buffer that is filled again and again.
+
+    A scene is one number that decides the keys of all short contexts: five bytes, the depth, the script and the byte.
+    """
+    seen, held = np.empty((1 + len(_LONG), _SORTED_BYTES), np.uint64), 0
+    for past, current, *_ in pieces(streams):
+        if held + len(current) > _SORTED_BYTES:
+            yield seen[:, :held]
             held = 0
-        np.bitwise_or(piece.contexts, piece.current.astype(np.uint64), out=keys[:, held : held + len(piece.current)])
-        held += len(piece.current)
-    yield keys[:, :held]
+        scenes, *keys = seen[:, held : held + len(current)]
+        rest = current.astype(np.uint32) << 16 | past.depth.astype(np.uint32) << 8 | past.script
+        np.bitwise_or(past.last_eight & _WORD_MASKS[_SHORT_ORDER - 1], rest, out=scenes)
+        for own_keys, contexts in zip(keys, past.contexts(_LONG)):
+            np.bitwise_or(contexts, current, out=own_keys)
+        held += len(current)
+    yield seen[:, :held]
+
+
+def _keys_of_scenes(scenes: Counts, predictor: int) -> Counts:
+    """The counts of a predictor with a short context. Nearby scenes often share a key, and are added up first."""
+    parts = []
+    for values, times in map(scenes.at, stretches(len(scenes.keys))):
+        (contexts,) = _Past(values, values >> 8 & 255, values & 255).contexts([predictor])
+        parts.append(Counts.of(contexts | values >> 16 & 255, times))
+    return Counts.of(*map(np.concatenate, zip(Counts(), *parts)))
+
+
+def _sorted_runs(streams: Sequence[bytes], copies: Sequence[int]) -> list[list[Counts]]:
+    """For each row of ``_sightings``, a few counts that add up to those of all its values."""
+    runs = [[] for _ in range(1 + len(_LONG))]
+    for times, alike in groupby(sorted(zip(copies, streams), key=itemgetter(0)), itemgetter(0)):
+        for seen in _sightings(stream for _, stream in alike):
+            for own_runs, values in zip(runs, seen):
+                values.sort()
+                starts = run_starts(values)
+                own_runs.append(Counts(values.take(starts), times * np.diff(starts, append=len(values))))
+                if sum(len(run.keys) for run in own_runs) > _GROWTH_PER_MERGE * len(own_runs[0].keys):
+                    own_runs[:] = [Counts.total(own_runs)]
+    return runs
 
 
 def count_keys(streams: Sequence[bytes], copies: Sequence[int]) -> Iterator[Counts]:
     """By predictor, every key of ``streams``. A sighting counts once for each copy, so perhaps not at all."""
-    runs = [[] for _ in CONTEXTS]
-    for times, alike in groupby(sorted(zip(copies, streams), key=itemgetter(0)), itemgetter(0)):
-        for keys in _sightings(stream for _, stream in alike):
-            for own_runs, own_keys in zip(runs, keys):
-                own_keys.sort()
-                starts = run_starts(own_keys)
-                own_runs.append(Counts(own_keys.take(starts), times * np.diff(starts, append=len(own_keys))))
-                if sum(len(run.keys) for run in own_runs) > _GROWTH_PER_MERGE * len(own_runs[0].keys):
-                    own_runs[:] = [Counts.total(own_runs)]
-    while runs:
-        yield Counts.total(runs.pop(0))
+    runs = _sorted_runs(streams, copies)
+    scenes = Counts.total(runs.pop(0))
+    for predictor in range(len(CONTEXTS)):
+        yield Counts.total(runs.pop(0)) if predictor in _LONG else _keys_of_scenes(scenes, predictor)
 
 
 def _slots(keys: np.ndarray, size: int, level: int = 0) -> np.ndarray:
     """Places in a table whose ``size`` is a power of two. Each ``level`` hashes in another way."""
-    factor = np.uint64(pow(int(_GOLDEN_RATIO), level + 1, 1 << 64))
-    return (keys * factor >> 65 - size.bit_length()).view(np.int64)
+    hashes = keys * np.uint64(pow(int(_GOLDEN_RATIO), level + 1, 1 << 64))
+    hashes >>= 65 - size.bit_length()
+    return hashes.view(np.int64)
+
+
+def _put_rows(rows: np.ndarray, places: np.ndarray, others: np.ndarray) -> None:
+    """Do ``rows[places] = others`` with each row as one item, which is several times as fast."""
+    whole = np.dtype((np.void, rows.shape[1] * rows.itemsize))
+    rows.view(whole).put(places, others.view(whole))
 
 
 class _Rows:
     """Rows that begin with a key, found by hashing. Those that lose their slot move on to a smaller table."""
 
     def __init__(self, rows: np.ndarray):
-        self._rows, self._tables, left = rows, [], np.arange(len(rows), dtype=np.uint32)
+        self._rows, self._tables = rows, []
+        keys, left = rows[:, 0].copy(), np.arange(len(rows), dtype=np.uint32)
         while len(left):
             self._tables.append(table := np.zeros(2 << len(left).bit_length(), np.uint32))
-            steps = [left[some] for some in stretches(len(left))]
-            slots = partial(_slots, size=len(table), level=len(self._tables))
-            for numbers in steps:
-                table[slots(rows[numbers, 0])] = numbers
-            left = np.concatenate([numbers[table.take(slots(rows[numbers, 0])) != numbers] for numbers in steps])
+            slots = _slots(keys, len(table), len(self._tables))
+            table[slots] = left
+            lost = np.flatnonzero(table.take(slots) != left)
+            keys, left = keys.take(lost), left.take(lost)
 
     def find(self, keys: np.ndarray, level: int = 1) -> np.ndarray:
         """The row of each of ``keys``, all of which must be there."""
-        if not len(keys):
-            return self._rows[:0]
         table = self._tables[level - 1]
-        found = self._rows.take(table.take(_slots(keys, len(table), level)), axis=0)
-        missed = np.flatnonzero(found[:, 0] != keys)
-        found[missed] = self.find(keys.take(missed), level + 1)
+        found = self._rows.take(table.take(_slots(keys, len(table), level), mode="wrap"), axis=0, mode="wrap")
+        return self.complete(found, keys, level + 1)
+
+    def complete(self, found: np.ndarray, keys: np.ndarray, level: int = 1) -> np.ndarray:
+        """Replace those of the rows ``found`` for ``keys`` that belong to another key."""
+        (missed,) = (found[:, 0] != keys).nonzero()
+        if len(missed):
+            _put_rows(found, missed, self.find(keys.take(missed), level))
         return found
 
 
 class BitTable:
-    """Gives every bit each of ``entries(predictor, count of that bit, count of the other)``, rounded to a byte.
+    """Gives every bit one byte for each of ``entries(predictor, count of that bit, count of the other)``.
 
-    A key's row holds the key and, by entry, the bytes of its eight bits. Those of the ``common`` keys are cached, the
-    more frequent one winning a slot. Any other is found in a second step, so the cache changes no result.
+    A key's row holds the key and, by entry, the bytes of its eight bits. Each predictor caches those of its ``common``
+    keys, the more frequent one winning a slot. Any other is found in a second step, so the cache changes no result.
     """
 
-    def __init__(self, common: Evidence, *entries: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]):
-        self._entries = entries
-        self._cache = np.full((1 << max(len(common.keys).bit_length(), 1), 1 + len(entries)), _NO_KEY)
-        rising = self._work_out(common).take(np.argsort(common.agreement[:, 8]), axis=0)
-        slots = _slots(rising[:, 0], len(self._cache))
-        self._cache[slots] = rising
-        self._crowded_out = rising[self._cache[slots, 0] != rising[:, 0]]
+    def __init__(self, common: Evidence, *entries: Callable[[int, np.ndarray, np.ndarray], np.ndarray]):
+        self._entries, self._caches, self._crowded_out = entries, [], []
+        for predictor, evidence in _by_predictor(common):
+            cache = np.full((1 << max(len(evidence.keys).bit_length(), 1), 1 + len(entries)), _NO_KEY)
+            rising = self._work_out(predictor, evidence).take(np.argsort(evidence.agreement[:, 8]), axis=0)
+            slots = _slots(rising[:, 0], len(cache))
+            _put_rows(cache, slots, rising)
+            self._caches.append(cache)
+            self._crowded_out.append(rising[cache[slots, 0] != rising[:, 0]])
 
     def __setstate__(self, state: dict) -> None:
         # NumPy puts the large arrays that it allocates itself on huge pages, where random look-ups are cheaper.
-        vars(self).update(state, _cache=state["_cache"].copy())
+        vars(self).update(state, _caches=[cache.copy() for cache in state["_caches"]])
 
-    def _work_out(self, evidence: Evidence) -> np.ndarray:
+    def _work_out(self, predictor: int, evidence: Evidence) -> np.ndarray:
         rows = np.empty((len(evidence.keys), 1 + len(self._entries)), np.uint64)
         rows[:, 0] = evidence.keys
         for some in stretches(len(rows)):
-            keys, agreement = evidence.keys[some], evidence.agreement[some].T.copy()
+            agreement = evidence.agreement[some].T.copy()
             own, other = np.array(list(accumulate(agreement[:0:-1]))[::-1]), agreement[:-1]
-            values = np.array([entry((keys >> PREDICTOR_SHIFT).view(np.int64), own, other) for entry in self._entries])
-            rounded = np.rint(values).clip(-_LARGEST_STEP, _LARGEST_STEP).transpose(2, 0, 1).astype(np.int8, order="C")
-            rows[some, 1:] = rounded.view(np.uint64)[..., 0]
+            values = (of_bit for entry in self._entries for of_bit in entry(predictor, own, other))
+            for column, of_bit in zip(rows[some, 1:].view(np.int8).T, values):
+                column[:] = of_bit
         return rows
 
-    def _look_up(self, piece: Piece, uncached: _Rows) -> np.ndarray:
-        entries = np.empty((len(self._entries), *piece.contexts.shape), np.uint64)
+    def _uncached(self, rare: Iterable[Evidence]) -> list[_Rows]:
+        rows = [[crowded_out] for crowded_out in self._crowded_out]
+        for part in rare:
+            for predictor, evidence in _by_predictor(part):
+                rows[predictor].append(self._work_out(predictor, evidence))
+        return [_Rows(np.concatenate(rows.pop(0))) for _ in CONTEXTS]
+
+    def _look_up(self, piece: Piece, uncached: list[_Rows]) -> np.ndarray:
         current = piece.current.astype(np.uint64)
-        for predictor, contexts in enumerate(piece.contexts):
-            keys = contexts | current
-            found = self._cache.take(_slots(keys, len(self._cache)), axis=0)
-            missed = np.flatnonzero(found[:, 0] != keys)
-            found[missed] = uncached.find(keys.take(missed))
-            entries[:, predictor] = found[:, 1:].T
+        entries = np.empty((len(self._entries), len(CONTEXTS), len(current)), np.uint64)
+        for predictor, (keys, cache) in enumerate(zip(piece.past.contexts(), self._caches)):
+            keys |= current
+            found = cache.take(_slots(keys, len(cache)), axis=0, mode="wrap")
+            entries[:, predictor] = uncached[predictor].complete(found, keys)[:, 1:].T
         return entries.view(np.int8)
 
     def read(self, streams: Iterable[bytes], rare: Iterable[Evidence]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -248,16 +306,22 @@ class BitTable:
 
         ``rare`` has the evidence for those of the streams' keys that are not common.
         """
-        rows = bytearray(self._crowded_out)
-        for evidence in rare:
-            rows += self._work_out(evidence).tobytes()
-        uncached = _Rows(np.frombuffer(rows, np.uint64).reshape(-1, self._cache.shape[1]))
+        uncached = self._uncached(rare)
         for piece in pieces(streams):
             values = self._look_up(piece, uncached)
             for number, part in piece.parts:
                 yield number, piece.previous[part], values[..., 8 * part.start : 8 * part.stop]
 
 
+def _by_predictor(evidence: Evidence) -> Iterator[tuple[int, Evidence]]:
+    bounds = evidence.keys.searchsorted(np.arange(len(CONTEXTS) + 1, dtype=np.uint64) << PREDICTOR_SHIFT)
+    return enumerate(map(evidence.at, starmap(slice, pairwise(bounds))))
+
+
+def _rounded(steps: np.ndarray) -> np.ndarray:
+    return np.rint(steps).clip(-_LARGEST_STEP, _LARGEST_STEP).astype(np.int8)
+
+
 def _log_odds(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.log((own + _PSEUDO_COUNT) / (other + _PSEUDO_COUNT))
 
@@ -270,8 +334,14 @@ def _miss_chance(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 - 0.5 * np.tanh(0.5 * log_odds)
 
 
-def _vote(weights: np.ndarray, predictor: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return weights.take(predictor * _GATES + _gate(own, other)) * _log_odds(own, other) / _VOTE_STEP
+def _twice_miss_chance(half_log_odds: np.ndarray) -> np.ndarray:
+    """For loops over all bits, which move both halvings into their few weights. That changes no rounding."""
+    chances = np.tanh(half_log_odds)
+    return np.subtract(1, chances, out=chances)
+
+
+def _vote(weights: np.ndarray, predictor: int, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return _rounded(weights[predictor * _GATES :].take(_gate(own, other)) * _log_odds(own, other) / _VOTE_STEP)
 
 
 def _less_one(own: np.ndarray) -> np.ndarray:
@@ -279,21 +349,24 @@ def _less_one(own: np.ndarray) -> np.ndarray:
     return np.maximum(own - 1, 0)
 
 
-def _training_log_odds(predictor: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return _log_odds(_less_one(own), other) / _LOG_ODDS_STEP
+def _training_log_odds(predictor: int, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return _rounded(_log_odds(_less_one(own), other) / _LOG_ODDS_STEP)
 
 
-def _training_gate(predictor: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return (predictor * _GATES).astype(np.float32) + _gate(_less_one(own), other).astype(np.float32)
+def _training_gates(predictor: int, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The bytes of every two bits spell one number, low byte first: that of their pair in ``_WEIGHT_PAIRS``."""
+    gates = _gate(_less_one(own), other).astype(np.uint8)
+    gates[::2], gates[1::2] = gates[::2] * _GATES + gates[1::2], predictor
+    return gates.view(np.int8)
 
 
-def _training_vote(weights: np.ndarray, predictor: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _training_vote(weights: np.ndarray, predictor: int, own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return _vote(weights, predictor, _less_one(own), other)
 
 
 def training_inputs(common: Evidence) -> BitTable:
-    """The log-odds of each bit of a counted text, and the number of the weight that its gate chooses."""
-    return BitTable(common, _training_log_odds, _training_gate)
+    """The log-odds of each bit of a counted text, and the pairs of weights that its gates choose."""
+    return BitTable(common, _training_log_odds, _training_gates)
 
 
 def training_votes(common: Evidence, weights: np.ndarray) -> BitTable:
@@ -318,25 +391,26 @@ class ContextMixer(NamedTuple):
         ones. Blocks start short and double. Every stream starts afresh.
         """
         for number, voted in groupby(self.votes.read(streams, rare), itemgetter(0)):
-            trust, block = np.full(len(CONTEXTS), _VOTE_STEP, np.float32), _TRUST_BLOCK_BITS[0]
+            half_trust, block = np.full(len(CONTEXTS), _VOTE_STEP / 2, np.float32), _TRUST_BLOCK_BITS[0]
             for _, previous, (votes,) in voted:
                 mixed, start = np.empty(votes.shape[1], np.float32), 0
                 while start < len(mixed):
                     part = votes[:, start : start + block].astype(np.float32)
-                    predicted = np.matmul(trust, part, out=mixed[start : start + block])
+                    predicted = half_trust.dot(part, out=mixed[start : start + block])
                     if start + block < len(mixed) or len(previous) == _PART_BYTES:
-                        trust += part @ _miss_chance(predicted) * (_TRUST_RATE * _VOTE_STEP**2 / block)
+                        rate = _TRUST_RATE * _VOTE_STEP**2 / block
+                        half_trust += part.dot(_twice_miss_chance(predicted)) * (rate / 4)
                     start, block = start + block, min(2 * block, _TRUST_BLOCK_BITS[1])
-                mixed *= 1 / _LOG_ODDS_STEP
+                mixed *= 2 / _LOG_ODDS_STEP
                 np.rint(mixed, out=mixed).clip(-_LARGEST_STEP, _LARGEST_STEP, out=mixed)
-                mixed += _ROW_MIDDLES.take(previous, axis=0).ravel()
+                mixed += _ROW_MIDDLES.take(previous, axis=0, mode="wrap").ravel()
                 yield number, mixed.astype(np.intp)
 
     def bits(self, streams: Sequence[bytes], rare: Iterable[Evidence]) -> np.ndarray:
         """Each stream's code length: minus the binary logarithm of its probability."""
         lengths = np.zeros(len(streams))
         for number, cells in self.cells(streams, rare):
-            lengths[number] += self.costs.take(cells).sum()
+            lengths[number] += self.costs.take(cells, mode="wrap").sum()
         return lengths
 
 
@@ -353,10 +427,14 @@ def learn_weights(
     for number, _, (log_odds, gates) in inputs.read(streams, rare):
         for start in range(0, gates.shape[1], _TRAINING_STEP_BITS):
             step = slice(start, start + _TRAINING_STEP_BITS)
-            given, chosen = log_odds[:, step].astype(np.float32), gates[:, step].astype(np.intp)
-            per_step = (weights * _LOG_ODDS_STEP).astype(np.float32)
-            given *= _miss_chance(np.einsum("pb,pb->b", given, per_step.take(chosen, mode="clip")))
-            gradient = copies[number] * _LOG_ODDS_STEP * np.bincount(chosen.ravel(), given.ravel(), WEIGHTS)
+            given, pairs = log_odds[:, step].astype(np.float32), gates[:, step].view("<u2").astype(np.intp)
+            # Two neighbouring bits travel as one complex number, which halves the gathering and the scattering.
+            halves = (weights * (_LOG_ODDS_STEP / 2)).astype(np.float32).take(_WEIGHT_PAIRS, mode="wrap")
+            chosen = halves.view(np.complex64).take(pairs, mode="wrap").view(np.float32)
+            given *= _twice_miss_chance(np.einsum("pb,pb->b", given, chosen))
+            sums = np.zeros(len(_WEIGHT_PAIRS))
+            np.add.at(sums.view(complex), pairs.ravel(), given.ravel().astype(float).view(complex))
+            gradient = copies[number] * _LOG_ODDS_STEP / 2 * np.bincount(_WEIGHT_PAIRS, sums)
             squares += gradient**2
             weights += _TRAINING_RATE * gradient / np.sqrt(squares)
             steps += gradient != 0

@@ -10,14 +10,18 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
-from ledgerloom.llm.context_counts import PREDICTOR_SHIFT, Counts, Evidence
+from ledgerloom.llm.context_counts import PREDICTOR_SHIFT, Counts, Evidence, run_starts
 from ledgerloom.llm.context_mixing import (
     CONTEXTS,
     Context,
     count_cells,
+    count_keys,
+    learn_weights,
+    mean_weights,
     pieces,
     refined_costs,
     token_stream,
+    training_inputs,
     training_votes,
 )
 from ledgerloom.llm.context_table import count_contexts, lean_jobs
@@ -153,6 +157,23 @@ def test_every_copy_of_a_text_is_counted(spark):
     assert dict(zip(*all_counts(train_language_model(corpus(spark, texts))))) == expected
 
 
+def test_counting_sorts_two_numbers_for_each_byte_and_misses_no_key(monkeypatch):
+    # Made-up noise of all bytes, and a word that is longer than any context.
+    streams = [random.Random(1).randbytes(9000), token_stream(f"{phrases(1)} {'längé' * 9} ж".encode()), b"\n"]
+    copies, expected, sorted_sizes = [1, 3, 0], Counter(), []
+    for stream, times in zip(streams, copies):
+        for key in (key for piece in pieces([stream]) for key in (piece.contexts | piece.current).ravel()):
+            expected[key] += times
+
+    def measured(ordered):
+        sorted_sizes.append(len(ordered))
+        return run_starts(ordered)
+
+    monkeypatch.setattr("ledgerloom.llm.context_mixing.run_starts", measured)
+    assert [pair for counts in count_keys(streams, copies) for pair in zip(*counts)] == sorted(expected.items())
+    assert sum(sorted_sizes) == 2 * sum(map(len, streams))
+
+
 @settings(deadline=None, database=None)
 @given(strategies.dictionaries(strategies.integers(0, 2**64 - 1), strategies.integers(0, 2**48)))
 def test_counts_and_evidence_survive_packing(seen):
@@ -162,6 +183,13 @@ def test_counts_and_evidence_survive_packing(seen):
     assert all(map(np.array_equal, Evidence.unpack(evidence.pack()), evidence))
 
 
+def test_counts_that_are_merged_span_by_span_lose_nothing(monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.context_counts._MERGED_AT_ONCE", 7)
+    drawn = [random.Random(size).choices(range(0, 2**64, 2**57), k=size) for size in (0, 1, 30, 90, 200)]
+    parts = [Counts.of(np.array(keys, np.uint64), np.ones(len(keys), np.int64)) for keys in drawn]
+    assert list(zip(*Counts.total(parts))) == sorted(Counter(key for keys in drawn for key in keys).items())
+
+
 def test_the_weights_and_the_refinement_learn_from_every_text_however_long(spark, monkeypatch):
     monkeypatch.setattr("ledgerloom.llm.context_table._BLOCK_BYTES", 1 << 20)
     monkeypatch.setattr("ledgerloom.llm.context_table._TEXT_BYTES_PER_RANGE", 1 << 20)
@@ -228,6 +256,32 @@ def test_the_score_equals_a_plain_mixer_that_goes_bit_by_bit(spark):
     assert score == pytest.approx(-length * math.log10(2), rel=1e-3)
 
 
+def test_the_weights_equal_those_of_a_plain_descent_that_goes_bit_by_bit():
+    streams, copies = [token_stream(phrases(seed).encode()) for seed in range(3)], [1, 40, 3000]
+    counts = Counter()
+    for stream, times in zip(streams, copies):
+        for bit, _, contexts in plain_bits(stream):
+            counts.update({(context, bit): times for context in contexts})
+
+    weights, squares = np.full(16 * len(CONTEXTS), 1 / len(CONTEXTS)), 1
+    for bits, times in zip((list(plain_bits(stream)) for stream in streams), copies):
+        for start in range(0, len(bits), 4096):
+            gradient = np.zeros(len(weights))
+            for bit, _, contexts in bits[start : start + 4096]:
+                seen = [(counts[context, bit] - 1, counts[context, 1 - bit]) for context in contexts]
+                chosen = [16 * number + min(sum(both).bit_length(), 15) for number, both in enumerate(seen)]
+                steps = [round(12 * math.log((own + 0.3) / (other + 0.3))) for own, other in seen]
+                given = np.clip(steps, -127, 127) / 12
+                gradient[chosen] += times * given / (1 + math.exp(weights[chosen] @ given))
+            squares = squares + gradient**2
+            weights += 0.05 * gradient / np.sqrt(squares)
+
+    counted = Counts.total(count_keys(streams, copies))
+    evidence, is_common = counted.evidence(counted.keys), counted.times > 40
+    sums = learn_weights(training_inputs(evidence.at(is_common)), streams, copies, [evidence.at(~is_common)])
+    assert mean_weights(sums) == pytest.approx(weights, abs=1e-5)
+
+
 def test_a_shared_model_loads_where_the_package_is_not_installed(spark, model, tmp_path):
     load = "import pickle, sys; pickle.load(open(sys.argv[1], 'rb')).votes"
     subprocess.run([sys.executable, "-E", "-c", load, share(spark, model.mixer())._path], cwd=tmp_path, check=True)
