@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,3 +14,16 @@ def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
     """Runs of whole texts, each of about ``size`` bytes or else one longer text."""
     marks = np.cumsum(pc.binary_length(texts)) // size
     return (texts[start:end] for start, end in pairwise([0, *np.flatnonzero(np.diff(marks)) + 1, len(texts)]))
+
+
+def gathered(batches: Iterable[pa.Array], size: int) -> Iterator[list[pa.Array]]:
+    """The texts of all ``batches`` in order, as lists of small slices that come to about ``size`` bytes together."""
+    held, taken = [], 0
+    for texts in (part for batch in batches for part in slices(batch, size // 8 + 1)):
+        held.append(texts)
+        taken += texts.nbytes
+        if taken >= size:
+            yield held
+            held, taken = [], 0
+    if held:
+        yield held

@@ -7,7 +7,7 @@ written as its key for the byte zero.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise, starmap
 from typing import NamedTuple
 
@@ -36,9 +36,9 @@ def decompress(data: bytes) -> bytes:
     return pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
 
 
-def stretches(size: int) -> Iterator[slice]:
+def stretches(size: int, step: int = _KEYS_AT_ONCE) -> Iterator[slice]:
     """Cut work on ``size`` keys into steps that fit a processor's cache."""
-    return (slice(start, start + _KEYS_AT_ONCE) for start in range(0, size, _KEYS_AT_ONCE))
+    return (slice(start, start + step) for start in range(0, size, step))
 
 
 def _pack(*columns: np.ndarray) -> bytes:
@@ -47,8 +47,8 @@ def _pack(*columns: np.ndarray) -> bytes:
     for column in columns:
         width = max(int(column.max(initial=0)).bit_length() + 7 >> 3, 1)
         packed.append(bytes([width]))
-        for plane in column.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]:
-            data = compress(plane.tobytes())
+        for plane in np.ascontiguousarray(column, "<u8").view(np.uint8).reshape(-1, 8).T[:width]:
+            data = compress(plane.copy().tobytes())
             packed += len(data).to_bytes(4), data
     return b"".join(packed)
 
@@ -103,11 +103,16 @@ class Evidence(NamedTuple):
     def pack(self) -> bytes:
         others = self.agreement[:, :8].ravel()
         has_rivals = others != 0
-        return _pack(*_split_keys(self.keys), self.agreement[:, 8], np.packbits(has_rivals), others[has_rivals])
+        rivals = others.take(np.flatnonzero(has_rivals))
+        return _pack(*_split_keys(self.keys), self.agreement[:, 8], np.packbits(has_rivals), rivals)
 
     def at(self, places: np.ndarray | slice) -> Evidence:
         return Evidence(self.keys[places], self.agreement[places])
 
+    def take(self, places: np.ndarray) -> Evidence:
+        """As ``at``, but only for an array of numbers, and faster."""
+        return Evidence(self.keys.take(places), self.agreement.take(places, axis=0))
+
 
 class Counts(NamedTuple):
     """Distinct ``keys`` in rising order, and the ``times`` that each was seen."""
@@ -120,8 +125,10 @@ class Counts(NamedTuple):
         """Add up the ``times`` of ``keys`` in any order. Keys that come in rising runs are merged, not sorted."""
         order = np.argsort(keys, stable=in_runs)
         keys = keys.take(order)
-        starts = run_starts(keys)
-        return cls(keys.take(starts), np.add.reduceat(times.take(order), starts))
+        starts, before = run_starts(keys), np.zeros(len(keys) + 1, np.int64)
+        times.take(order, mode="wrap", out=before[1:])
+        before.cumsum(out=before)
+        return cls(keys.take(starts), np.diff(before.take(starts), append=before[-1]))
 
     @classmethod
     def total(cls, parts: Iterable[Counts]) -> Counts:
@@ -133,6 +140,20 @@ class Counts(NamedTuple):
         merged = (cls.of(*map(np.concatenate, zip(*span)), in_runs=True) for span in zip(*spans))
         return cls(*map(np.concatenate, zip(*merged)))
 
+    @classmethod
+    def total_and_places(cls, parts: Sequence[Counts]) -> tuple[Counts, list[np.ndarray]]:
+        """The total of ``parts``, and where the keys of each stand in it. The merge shows that without a search."""
+        keys = np.concatenate([part.keys for part in parts])
+        order = keys.argsort(stable=True)
+        keys = keys.take(order)
+        starts, places = run_starts(keys), np.empty(len(keys), np.intp)
+        total = cls(keys := keys.take(starts), np.zeros(len(keys), np.int64))
+        places[order] = np.arange(len(keys)).repeat(np.diff(starts, append=len(order)))
+        by_part = np.split(places, np.cumsum([len(part.keys) for part in parts])[:-1])
+        for part, own_places in zip(parts, by_part):
+            np.add.at(total.times, own_places, part.times)
+        return total, by_part
+
     @classmethod
     def unpack(cls, packed: bytes) -> Counts:
         *keys, times = _unpack(packed)
@@ -153,8 +174,12 @@ class Counts(NamedTuple):
         return Evidence.chain(Evidence(keys[some], self._agreement(keys[some])) for some in stretches(len(keys)))
 
     def _agreement(self, keys: np.ndarray) -> np.ndarray:
-        first = self.keys.searchsorted(keys & CONTEXT_MASK)
-        sizes = self.keys.searchsorted(keys | 255, "right") - first
+        starts = run_starts(keys >> 8)
+        contexts, asked = keys.take(starts) & CONTEXT_MASK, np.diff(starts, append=len(keys))
+        lowest = self.keys.searchsorted(contexts[0])
+        near = self.keys[lowest : self.keys.searchsorted(contexts[-1] | 255, "right")]
+        begins, ends = near.searchsorted(contexts), near.searchsorted(contexts | 255, "right")
+        first, sizes = (lowest + begins).repeat(asked), (ends - begins).repeat(asked)
         places = np.arange(sizes.sum()) + (first + sizes - sizes.cumsum()).repeat(sizes)
         shared = _SHARED_BITS.take((self.keys.take(places) ^ keys.repeat(sizes)).view(np.int64))
         shared += np.arange(0, 9 * len(keys), 9).repeat(sizes)

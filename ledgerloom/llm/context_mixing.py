@@ -11,14 +11,14 @@ weighted, and not at every sighting. All log-odds are those of the bit that real
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import accumulate, groupby, islice, pairwise, starmap
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
-from ledgerloom.llm.context_counts import CONTEXT_MASK, PREDICTOR_SHIFT, Counts, Evidence, run_starts, stretches
+from ledgerloom.llm.context_counts import PREDICTOR_SHIFT, Counts, Evidence, run_starts, stretches
 
 
 class Context(NamedTuple):
@@ -50,9 +50,15 @@ _PART_BYTES = 4096
 _WORD_MASKS = np.array([(1 << 64) - (1 << max(56 - 8 * depth, 0)) for depth in range(_HISTORY)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_SALT = np.uint64(0xC2B2AE3D27D4EB4F)
+_BYTE_SALT = np.uint64(0xD6E8FEB86659F801)
+_PREDICTOR_BITS = 64 - PREDICTOR_SHIFT
+_HASH_MASK = ~np.uint64((256 << _PREDICTOR_BITS) - 1)
 _NO_KEY = ~np.uint64(0)
-_PARTS_AT_ONCE = 16
-_SORTED_BYTES = 1 << 21
+_PARTS_AT_ONCE = 64
+_CELL_PARTS_AT_ONCE = 12
+_SORTED_AT_ONCE = 1 << 18
+_TALLY_SLOTS = 1 << 20
+_SCENES_AT_ONCE = 1 << 15
 _GROWTH_PER_MERGE = 3
 _SHORT_ORDER = 5
 _LONG = [predictor for predictor, context in enumerate(CONTEXTS) if context.order > _SHORT_ORDER]
@@ -68,11 +74,13 @@ _WEIGHT_UNIT = 2.0**-20
 _TRUST_RATE = 3.0
 _TRUST_BLOCK_BITS = (1024, 8192)
 _REFINING_PRIOR = 100.0
-_ROW_MIDDLES = (np.arange(256, dtype=np.float32) * (2 * _LARGEST_STEP + 1) + _LARGEST_STEP)[:, None].repeat(8, axis=1)
+_STEP_LIMITS = np.float32(-_LARGEST_STEP), np.float32(_LARGEST_STEP)
+_ROW_MIDDLES = (np.arange(256, dtype=np.uint16) * (2 * _LARGEST_STEP + 1) + _LARGEST_STEP)[:, None].repeat(8, axis=1)
 
 WEIGHTS = len(CONTEXTS) * _GATES
 CELLS = 256 * (2 * _LARGEST_STEP + 1)
-_WEIGHT_PAIRS = np.array([(one, one - one % _GATES + gate) for one in range(WEIGHTS) for gate in range(_GATES)]).ravel()
+_GATE_PAIRS = np.column_stack(np.tril_indices(_GATES))
+_WEIGHT_PAIRS = np.add.outer(np.arange(0, WEIGHTS, _GATES), _GATE_PAIRS).ravel()
 
 
 def token_stream(text: bytes) -> bytes:
@@ -90,21 +98,31 @@ class _Past(NamedTuple):
     depth: np.ndarray
     script: np.ndarray
 
-    def contexts(self, predictors: Iterable[int] = range(len(CONTEXTS))) -> Iterator[np.ndarray]:
-        """The hashed contexts of one predictor after the other."""
-        depth, script = self.depth.astype(np.int64), self.script.astype(np.uint64) << 48
-        in_word = self.last_eight & _WORD_MASKS.take(depth, mode="wrap")
-        place_in_word = depth.view(np.uint64) * _PLACE_SALT
-        for predictor in predictors:
-            context = CONTEXTS[predictor]
+    def hashes(self, predictors: Sequence[int] = range(len(CONTEXTS))) -> Iterator[np.ndarray]:
+        """The hashes of the contexts of one predictor after the other, in the top 53 bits."""
+        contexts = [CONTEXTS[predictor] for predictor in predictors]
+        if any(context.within_word for context in contexts):
+            place_in_word = self.depth.astype(np.uint64)
+            in_word = _WORD_MASKS.take(place_in_word.view(np.int64), mode="wrap")
+            in_word &= self.last_eight
+            place_in_word *= _PLACE_SALT
+        if any(context.with_script for context in contexts):
+            script = self.script.astype(np.uint64)
+            script <<= 48
+        for context in contexts:
             values = (in_word if context.within_word else self.last_eight) >> 64 - 8 * context.order
             if context.within_word:
                 values += place_in_word
             if context.with_script:
                 values += script
             values *= _GOLDEN_RATIO
-            values >>= 64 - PREDICTOR_SHIFT
-            values &= CONTEXT_MASK
+            values &= _HASH_MASK
+            yield values
+
+    def contexts(self, predictors: Sequence[int] = range(len(CONTEXTS))) -> Iterator[np.ndarray]:
+        """The hashed contexts of one predictor after the other, as they stand in keys."""
+        for predictor, values in zip(predictors, self.hashes(predictors)):
+            values >>= _PREDICTOR_BITS
             values |= predictor << PREDICTOR_SHIFT
             yield values
 
@@ -163,54 +181,115 @@ def pieces(streams: Iterable[bytes], part_bytes: int = _PART_BYTES) -> Iterator[
         yield Piece(past, data[is_text], data[is_before], list(zip(numbers, starmap(slice, pairwise(ends)))))
 
 
-def _sightings(streams: Iterable[bytes]) -> Iterator[np.ndarray]:
-    """Each byte's scene, then its key for each long context, in a buffer that is filled again and again.
+def _sightings(piece: Piece) -> Iterator[np.ndarray]:
+    """Each byte's scene, then its key for each long context.
 
     A scene is one number that decides the keys of all short contexts: five bytes, the depth, the script and the byte.
     """
-    seen, held = np.empty((1 + len(_LONG), _SORTED_BYTES), np.uint64), 0
-    for past, current, *_ in pieces(streams):
-        if held + len(current) > _SORTED_BYTES:
-            yield seen[:, :held]
-            held = 0
-        scenes, *keys = seen[:, held : held + len(current)]
-        rest = current.astype(np.uint32) << 16 | past.depth.astype(np.uint32) << 8 | past.script
-        np.bitwise_or(past.last_eight & _WORD_MASKS[_SHORT_ORDER - 1], rest, out=scenes)
-        for own_keys, contexts in zip(keys, past.contexts(_LONG)):
-            np.bitwise_or(contexts, current, out=own_keys)
-        held += len(current)
-    yield seen[:, :held]
+    past, current = piece.past, piece.current
+    rest = current.astype(np.uint32) << 16 | past.depth.astype(np.uint32) << 8 | past.script
+    yield past.last_eight & _WORD_MASKS[_SHORT_ORDER - 1] | rest
+    for contexts in past.contexts(_LONG):
+        contexts |= current
+        yield contexts
+
+
+class _Tally:
+    """Counts values by sorting them, a batch at a time.
+
+    The values of a full batch take the free slots of a table, the more frequent one winning. Their later sightings are
+    added up there and need no sort. Any other value is sorted every time, so the table changes no count.
+    """
+
+    def __init__(self):
+        # A slot's value and its later sightings lie side by side, so that one read from memory brings both.
+        table = np.tile(np.array([_NO_KEY, 0], np.uint64), _TALLY_SLOTS + 1)
+        self._owners, self._later = table, table[1:].view(np.int64)
+        self._waiting, self._runs = [], []
+
+    @staticmethod
+    def _places(values: np.ndarray) -> np.ndarray:
+        places = _slots(values, _TALLY_SLOTS)
+        places += places
+        return places
+
+    def add(self, values: np.ndarray, times: int) -> None:
+        """Count each of ``values`` so many ``times``. Call ``flush`` before that number changes."""
+        for some in (values[stretch] for stretch in stretches(len(values))):
+            places = self._places(some)
+            (missed,) = (self._owners.take(places, mode="wrap") != some).nonzero()
+            places[missed] = 2 * _TALLY_SLOTS
+            np.add.at(self._later, places, times)
+            self._waiting.append(some.take(missed))
+        if sum(map(len, self._waiting)) >= _SORTED_AT_ONCE:
+            self._give_slots(self.flush(times))
+
+    def _give_slots(self, run: Counts) -> None:
+        rising = run.keys.take(np.minimum(run.times, 255).astype(np.uint8).argsort(stable=True), mode="wrap")
+        for some in reversed([rising[stretch] for stretch in stretches(len(rising))]):
+            places = self._places(some)
+            owners = self._owners.take(places, mode="wrap")
+            self._owners[places] = np.where(owners == _NO_KEY, some, owners)
+
+    def flush(self, times: int) -> Counts:
+        """Sort and count the values that are waiting."""
+        values, self._waiting = np.concatenate([Counts().keys, *self._waiting]), []
+        values.sort()
+        starts = run_starts(values)
+        self._runs.append(newest := Counts(values.take(starts), times * np.diff(starts, append=len(values))))
+        if sum(len(run.keys) for run in self._runs) > _GROWTH_PER_MERGE * max(len(self._runs[0].keys), _TALLY_SLOTS):
+            self._runs = [Counts.total(self._runs)]
+        return newest
+
+    def total(self) -> Counts:
+        total, self._runs = Counts.total(self._runs), []
+        for keys, times in map(total.at, stretches(len(total.keys))):
+            places = self._places(keys)
+            times += self._later.take(places, mode="wrap") * (self._owners.take(places, mode="wrap") == keys)
+        return total
+
+
+def _pooled(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the ``times`` of equal keys without a sort. Those that lose their slot to another key stay as they are."""
+    table, places = np.empty(4 << len(keys).bit_length(), np.intp), np.arange(len(keys))
+    slots = _slots(keys, len(table))
+    table[slots] = places
+    owners = table.take(slots)
+    (lost,) = (keys.take(owners) != keys).nonzero()
+    owners[lost] = lost
+    np.add.at(sums := np.zeros_like(times), owners, times)
+    (kept,) = (owners == places).nonzero()
+    return keys.take(kept), sums.take(kept)
 
 
 def _keys_of_scenes(scenes: Counts, predictor: int) -> Counts:
     """The counts of a predictor with a short context. Nearby scenes often share a key, and are added up first."""
     parts = []
-    for values, times in map(scenes.at, stretches(len(scenes.keys))):
+    for values, times in map(scenes.at, stretches(len(scenes.keys), _SCENES_AT_ONCE)):
         (contexts,) = _Past(values, values >> 8 & 255, values & 255).contexts([predictor])
-        parts.append(Counts.of(contexts | values >> 16 & 255, times))
+        parts.append(_pooled(contexts | values >> 16 & 255, times))
     return Counts.of(*map(np.concatenate, zip(Counts(), *parts)))
 
 
-def _sorted_runs(streams: Sequence[bytes], copies: Sequence[int]) -> list[list[Counts]]:
-    """For each row of ``_sightings``, a few counts that add up to those of all its values."""
-    runs = [[] for _ in range(1 + len(_LONG))]
+def _tallies(streams: Sequence[bytes], copies: Sequence[int]) -> list[_Tally]:
+    """One for each kind of ``_sightings``."""
+    tallies = [_Tally() for _ in range(1 + len(_LONG))]
     for times, alike in groupby(sorted(zip(copies, streams), key=itemgetter(0)), itemgetter(0)):
-        for seen in _sightings(stream for _, stream in alike):
-            for own_runs, values in zip(runs, seen):
-                values.sort()
-                starts = run_starts(values)
-                own_runs.append(Counts(values.take(starts), times * np.diff(starts, append=len(values))))
-                if sum(len(run.keys) for run in own_runs) > _GROWTH_PER_MERGE * len(own_runs[0].keys):
-                    own_runs[:] = [Counts.total(own_runs)]
-    return runs
+        for piece in pieces(stream for _, stream in alike):
+            for tally, values in zip(tallies, _sightings(piece)):
+                tally.add(values, times)
+        for tally in tallies:
+            tally.flush(times)
+    return tallies
 
 
 def count_keys(streams: Sequence[bytes], copies: Sequence[int]) -> Iterator[Counts]:
     """By predictor, every key of ``streams``. A sighting counts once for each copy, so perhaps not at all."""
-    runs = _sorted_runs(streams, copies)
-    scenes = Counts.total(runs.pop(0))
+    tallies = _tallies(streams, copies)
+    scenes = tallies.pop(0).total()
+    long_counts = {predictor: tallies.pop(0).total() for predictor in _LONG}
     for predictor in range(len(CONTEXTS)):
-        yield Counts.total(runs.pop(0)) if predictor in _LONG else _keys_of_scenes(scenes, predictor)
+        yield long_counts.pop(predictor) if predictor in _LONG else _keys_of_scenes(scenes, predictor)
 
 
 def _slots(keys: np.ndarray, size: int, level: int = 0) -> np.ndarray:
@@ -220,6 +299,14 @@ def _slots(keys: np.ndarray, size: int, level: int = 0) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def _tags(keys: np.ndarray) -> np.ndarray:
+    """A predictor's keys in the form that is quickest to look up: the context's hash plus a multiple of the byte.
+
+    The top bits can serve as a slot. The lowest eleven are just the byte, so different keys keep different tags.
+    """
+    return (keys << _PREDICTOR_BITS & _HASH_MASK) + (keys & 255) * _BYTE_SALT
+
+
 def _put_rows(rows: np.ndarray, places: np.ndarray, others: np.ndarray) -> None:
     """Do ``rows[places] = others`` with each row as one item, which is several times as fast."""
     whole = np.dtype((np.void, rows.shape[1] * rows.itemsize))
@@ -227,58 +314,84 @@ def _put_rows(rows: np.ndarray, places: np.ndarray, others: np.ndarray) -> None:
 
 
 class _Rows:
-    """Rows that begin with a key, found by hashing. Those that lose their slot move on to a smaller table."""
+    """Rows that begin with a tag, found by hashing. Those that lose their slot move on to a sparser table."""
 
     def __init__(self, rows: np.ndarray):
         self._rows, self._tables = rows, []
-        keys, left = rows[:, 0].copy(), np.arange(len(rows), dtype=np.uint32)
+        tags, left = rows[:, 0].copy(), np.arange(len(rows), dtype=np.uint32)
         while len(left):
-            self._tables.append(table := np.zeros(2 << len(left).bit_length(), np.uint32))
-            slots = _slots(keys, len(table), len(self._tables))
+            self._tables.append(table := np.zeros((8 if self._tables else 2) << len(left).bit_length(), np.uint32))
+            slots = _slots(tags, len(table), len(self._tables))
             table[slots] = left
             lost = np.flatnonzero(table.take(slots) != left)
-            keys, left = keys.take(lost), left.take(lost)
+            tags, left = tags.take(lost), left.take(lost)
 
-    def find(self, keys: np.ndarray, level: int = 1) -> np.ndarray:
-        """The row of each of ``keys``, all of which must be there."""
+    def find(self, tags: np.ndarray, level: int = 1) -> np.ndarray:
+        """The row of each of ``tags``, all of which must be there."""
         table = self._tables[level - 1]
-        found = self._rows.take(table.take(_slots(keys, len(table), level), mode="wrap"), axis=0, mode="wrap")
-        return self.complete(found, keys, level + 1)
-
-    def complete(self, found: np.ndarray, keys: np.ndarray, level: int = 1) -> np.ndarray:
-        """Replace those of the rows ``found`` for ``keys`` that belong to another key."""
-        (missed,) = (found[:, 0] != keys).nonzero()
+        found = self._rows.take(table.take(_slots(tags, len(table), level), mode="wrap"), axis=0, mode="wrap")
+        (missed,) = (found[:, 0] != tags).nonzero()
         if len(missed):
-            _put_rows(found, missed, self.find(keys.take(missed), level))
+            _put_rows(found, missed, self.find(tags.take(missed), level + 1))
         return found
 
 
+class _Cache(NamedTuple):
+    """By slot, a tag with its first entry as ``heads``, and an array for each of its ``further`` entries.
+
+    NumPy has a fast way to fetch items of 8 or 16 bytes, and none for those of 24.
+    """
+
+    heads: np.ndarray
+    further: np.ndarray
+
+    def slots(self, tags: np.ndarray) -> np.ndarray:
+        return (tags >> 65 - len(self.heads).bit_length()).view(np.int64)
+
+    def fill(self, rows: np.ndarray) -> np.ndarray:
+        """Store ``rows``, a later one replacing an earlier one, and return those that were replaced."""
+        slots = self.slots(rows[:, 0])
+        _put_rows(self.heads, slots, rows[:, :2].copy())
+        is_kept = self.heads[slots, 0] == rows[:, 0]
+        self.further[:, slots[is_kept]] = rows[is_kept, 2:].T
+        return rows[~is_kept]
+
+    def fetch(self, tags: np.ndarray, uncached: _Rows, entries: np.ndarray) -> None:
+        """Write the ``entries`` of all ``tags``."""
+        slots = self.slots(tags)
+        found = self.heads.take(slots, axis=0, mode="wrap")
+        (missed,), entries[0] = (found[:, 0] != tags).nonzero(), found[:, 1]
+        for stored, entry in zip(self.further, entries[1:]):
+            stored.take(slots, mode="wrap", out=entry)
+        if len(missed):
+            for values, entry in zip(uncached.find(tags.take(missed))[:, 1:].T, entries):
+                entry[missed] = values
+
+
 class BitTable:
     """Gives every bit one byte for each of ``entries(predictor, count of that bit, count of the other)``.
 
-    A key's row holds the key and, by entry, the bytes of its eight bits. Each predictor caches those of its ``common``
+    A key's row holds its tag and, by entry, the bytes of its eight bits. Each predictor caches those of its ``common``
     keys, the more frequent one winning a slot. Any other is found in a second step, so the cache changes no result.
     """
 
     def __init__(self, common: Evidence, *entries: Callable[[int, np.ndarray, np.ndarray], np.ndarray]):
         self._entries, self._caches, self._crowded_out = entries, [], []
         for predictor, evidence in _by_predictor(common):
-            cache = np.full((1 << max(len(evidence.keys).bit_length(), 1), 1 + len(entries)), _NO_KEY)
+            size = 1 << max(len(evidence.keys).bit_length(), 1)
+            cache = _Cache(np.full((size, 2), _NO_KEY), np.zeros((len(entries) - 1, size), np.uint64))
             rising = self._work_out(predictor, evidence).take(np.argsort(evidence.agreement[:, 8]), axis=0)
-            slots = _slots(rising[:, 0], len(cache))
-            _put_rows(cache, slots, rising)
             self._caches.append(cache)
-            self._crowded_out.append(rising[cache[slots, 0] != rising[:, 0]])
+            self._crowded_out.append(cache.fill(rising))
 
     def __setstate__(self, state: dict) -> None:
         # NumPy puts the large arrays that it allocates itself on huge pages, where random look-ups are cheaper.
-        vars(self).update(state, _caches=[cache.copy() for cache in state["_caches"]])
+        vars(self).update(state, _caches=[_Cache(*map(np.copy, cache)) for cache in state["_caches"]])
 
     def _work_out(self, predictor: int, evidence: Evidence) -> np.ndarray:
         rows = np.empty((len(evidence.keys), 1 + len(self._entries)), np.uint64)
-        rows[:, 0] = evidence.keys
         for some in stretches(len(rows)):
-            agreement = evidence.agreement[some].T.copy()
+            rows[some, 0], agreement = _tags(evidence.keys[some]), evidence.agreement[some].T.copy()
             own, other = np.array(list(accumulate(agreement[:0:-1]))[::-1]), agreement[:-1]
             values = (of_bit for entry in self._entries for of_bit in entry(predictor, own, other))
             for column, of_bit in zip(rows[some, 1:].view(np.int8).T, values):
@@ -292,23 +405,24 @@ class BitTable:
                 rows[predictor].append(self._work_out(predictor, evidence))
         return [_Rows(np.concatenate(rows.pop(0))) for _ in CONTEXTS]
 
-    def _look_up(self, piece: Piece, uncached: list[_Rows]) -> np.ndarray:
-        current = piece.current.astype(np.uint64)
-        entries = np.empty((len(self._entries), len(CONTEXTS), len(current)), np.uint64)
-        for predictor, (keys, cache) in enumerate(zip(piece.past.contexts(), self._caches)):
-            keys |= current
-            found = cache.take(_slots(keys, len(cache)), axis=0, mode="wrap")
-            entries[:, predictor] = uncached[predictor].complete(found, keys)[:, 1:].T
+    def _look_up(self, piece: Piece, uncached: list[_Rows], room: np.ndarray) -> np.ndarray:
+        salted = piece.current.astype(np.uint64)
+        salted *= _BYTE_SALT
+        entries = room[: len(salted)].reshape(len(self._entries), len(CONTEXTS), -1)
+        for predictor, (tags, cache) in enumerate(zip(piece.past.hashes(), self._caches)):
+            tags += salted
+            cache.fetch(tags, uncached[predictor], entries[:, predictor])
         return entries.view(np.int8)
 
     def read(self, streams: Iterable[bytes], rare: Iterable[Evidence]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Part by part: the stream's number, the byte before each of its own, and the values by entry, predictor and bit.
 
-        ``rare`` has the evidence for those of the streams' keys that are not common.
+        ``rare`` has the evidence for those of the streams' keys that are not common. Reading on overwrites the values.
         """
         uncached = self._uncached(rare)
+        room = np.empty((_PARTS_AT_ONCE * _PART_BYTES, len(self._entries) * len(CONTEXTS)), np.uint64)
         for piece in pieces(streams):
-            values = self._look_up(piece, uncached)
+            values = self._look_up(piece, uncached, room)
             for number, part in piece.parts:
                 yield number, piece.previous[part], values[..., 8 * part.start : 8 * part.stop]
 
@@ -354,10 +468,15 @@ def _training_log_odds(predictor: int, own: np.ndarray, other: np.ndarray) -> np
 
 
 def _training_gates(predictor: int, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The bytes of every two bits spell one number, low byte first: that of their pair in ``_WEIGHT_PAIRS``."""
-    gates = _gate(_less_one(own), other).astype(np.uint8)
-    gates[::2], gates[1::2] = gates[::2] * _GATES + gates[1::2], predictor
-    return gates.view(np.int8)
+    """The bytes of every two bits spell one number, low byte first: that of their pair in ``_WEIGHT_PAIRS``.
+
+    A later bit of a counted byte never has more evidence than an earlier one, so only such pairs are numbered.
+    """
+    gates = _gate(_less_one(own), other).astype(np.uint16)
+    first, second = gates[::2], gates[1::2]
+    pairs = predictor * len(_GATE_PAIRS) + (first * (first + 1) >> 1) + np.minimum(first, second)
+    first[:], second[:] = pairs, pairs >> 8
+    return gates.astype(np.int8)
 
 
 def _training_vote(weights: np.ndarray, predictor: int, own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -402,9 +521,9 @@ class ContextMixer(NamedTuple):
                         half_trust += part.dot(_twice_miss_chance(predicted)) * (rate / 4)
                     start, block = start + block, min(2 * block, _TRUST_BLOCK_BITS[1])
                 mixed *= 2 / _LOG_ODDS_STEP
-                np.rint(mixed, out=mixed).clip(-_LARGEST_STEP, _LARGEST_STEP, out=mixed)
-                mixed += _ROW_MIDDLES.take(previous, axis=0, mode="wrap").ravel()
-                yield number, mixed.astype(np.intp)
+                cells = np.rint(mixed, out=mixed).clip(*_STEP_LIMITS, out=mixed).astype(np.int16).view(np.uint16)
+                cells += _ROW_MIDDLES.take(previous, axis=0, mode="wrap").ravel()
+                yield number, cells
 
     def bits(self, streams: Sequence[bytes], rare: Iterable[Evidence]) -> np.ndarray:
         """Each stream's code length: minus the binary logarithm of its probability."""
@@ -414,6 +533,32 @@ class ContextMixer(NamedTuple):
         return lengths
 
 
+class _Step:
+    """Works out the gradient of so many ``bits``. Its arrays are views of ``room``, which all steps share.
+
+    Two neighbouring bits travel as one complex number, which halves the gathering and the scattering.
+    """
+
+    def __init__(self, room: np.ndarray, bits: int):
+        size = len(CONTEXTS) * bits
+        pairs, given, wide = room[: size // 2].view(np.int64), room[size // 2 : size], room[size : 2 * size]
+        chosen = wide[: size // 2]
+        self._pairs, self._wide = pairs.reshape(len(CONTEXTS), -1), wide.reshape(-1, bits)
+        self._given, self._chosen = (values.view(np.float32).reshape(-1, bits) for values in (given, chosen))
+        self._by_pair = pairs, chosen.view(np.complex64), wide.view(complex)
+
+    def gradient(self, log_odds: np.ndarray, gates: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        """By weight, the sum of its bits' ``log_odds``, each times twice the chance of a miss."""
+        (pairs, chosen, wide), sums = self._by_pair, np.zeros(len(_WEIGHT_PAIRS))
+        self._pairs[...] = gates
+        halves.take(_WEIGHT_PAIRS, mode="wrap").view(np.complex64).take(pairs, mode="wrap", out=chosen)
+        self._given[...] = log_odds
+        self._given *= _twice_miss_chance(np.einsum("pb,pb->b", self._given, self._chosen))
+        self._wide[...] = self._given
+        np.add.at(sums.view(complex), pairs, wide)
+        return np.bincount(_WEIGHT_PAIRS, sums)
+
+
 def learn_weights(
     inputs: BitTable, streams: Sequence[bytes], copies: Sequence[int], rare: Iterable[Evidence]
 ) -> np.ndarray:
@@ -424,20 +569,18 @@ def learn_weights(
     """
     weights = np.full(WEIGHTS, 1 / len(CONTEXTS))
     squares, steps = np.ones(WEIGHTS), np.zeros(WEIGHTS)
-    for number, _, (log_odds, gates) in inputs.read(streams, rare):
-        for start in range(0, gates.shape[1], _TRAINING_STEP_BITS):
-            step = slice(start, start + _TRAINING_STEP_BITS)
-            given, pairs = log_odds[:, step].astype(np.float32), gates[:, step].view("<u2").astype(np.intp)
-            # Two neighbouring bits travel as one complex number, which halves the gathering and the scattering.
-            halves = (weights * (_LOG_ODDS_STEP / 2)).astype(np.float32).take(_WEIGHT_PAIRS, mode="wrap")
-            chosen = halves.view(np.complex64).take(pairs, mode="wrap").view(np.float32)
-            given *= _twice_miss_chance(np.einsum("pb,pb->b", given, chosen))
-            sums = np.zeros(len(_WEIGHT_PAIRS))
-            np.add.at(sums.view(complex), pairs.ravel(), given.ravel().astype(float).view(complex))
-            gradient = copies[number] * _LOG_ODDS_STEP / 2 * np.bincount(_WEIGHT_PAIRS, sums)
-            squares += gradient**2
-            weights += _TRAINING_RATE * gradient / np.sqrt(squares)
-            steps += gradient != 0
+    step_of = lru_cache(maxsize=None)(partial(_Step, np.empty(2 * len(CONTEXTS) * _TRAINING_STEP_BITS)))
+    with np.errstate():
+        # With a buffer that holds two rows of a step, NumPy would copy them there before it multiplies them.
+        np.setbufsize(_TRAINING_STEP_BITS // 8)
+        for number, _, (log_odds, gates) in inputs.read(streams, rare):
+            gates, scale = gates.view("<u2"), copies[number] * _LOG_ODDS_STEP / 2
+            for start, end in pairwise([*range(0, log_odds.shape[1], _TRAINING_STEP_BITS), log_odds.shape[1]]):
+                step, halves = step_of(end - start), (weights * (_LOG_ODDS_STEP / 2)).astype(np.float32)
+                gradient = scale * step.gradient(log_odds[:, start:end], gates[:, start // 2 : end // 2], halves)
+                squares += gradient * gradient
+                weights += _TRAINING_RATE * gradient / np.sqrt(squares)
+                steps += gradient != 0
     return np.rint(np.append(weights * steps / _WEIGHT_UNIT, steps)).astype(np.int64)
 
 
@@ -451,9 +594,12 @@ def count_cells(
     votes: BitTable, streams: Sequence[bytes], copies: Sequence[int], rare: Iterable[Evidence]
 ) -> np.ndarray:
     """How many bits fall into each cell of the refining table."""
-    came = np.zeros(CELLS, np.int64)
-    for number, cells in ContextMixer(votes, np.empty(0)).cells(streams, rare):
-        np.add.at(came, cells, copies[number])
+    came, order = np.zeros(CELLS, np.int64), sorted(range(len(streams)), key=copies.__getitem__)
+    parts = ContextMixer(votes, np.empty(0)).cells((streams[number] for number in order), rare)
+    for times, alike in groupby(parts, lambda part: copies[order[part[0]]]):
+        while some := [cells for _, cells in islice(alike, _CELL_PARTS_AT_ONCE)]:
+            found = np.bincount(np.concatenate(some, dtype=np.intp))
+            came[: len(found)] += found * times
     return came
 
 

@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import context_mixing
-from ledgerloom.llm.batches import slices
+from ledgerloom.llm.batches import gathered
 from ledgerloom.llm.context_mixing import CELLS, WEIGHTS, BitTable, ContextMixer
 from ledgerloom.llm.context_table import Block, Blocks, ContextTable, count_contexts, join_counts, lean_jobs
 from ledgerloom.llm.frames import Lookup, content_key, share, spare_name, text_of
 from ledgerloom.session import materialize
 
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 16 << 20
 _COMMON_KEYS = 2_000_000
 _COMMON_WORDS = 400_000
 
@@ -141,9 +141,9 @@ def count_vocabulary(docs: DataFrame, *, text: str = "text") -> Vocabulary:
     """Count every token of ``docs``. The counts are stored as a table, however many different words there are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in slices(batch["text"], 2 * _BYTES_AT_ONCE):
-                yield pa.record_batch(pc.value_counts(_words(texts).values).flatten(), ["key", "n"])
+        for texts in gathered((batch["text"] for batch in batches), _BYTES_AT_ONCE):
+            counted = pc.value_counts(pa.chunked_array(_words(some).values for some in texts))
+            yield pa.record_batch(counted.flatten(), ["key", "n"])
         pa.default_memory_pool().release_unused()
 
     partial = docs.select(_bytes_of(text)).mapInArrow(count, "key binary, n long")
@@ -170,27 +170,32 @@ def _unigram_scores(docs: DataFrame, vocabulary: Vocabulary, common_words: int,
     def tally(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         common_keys, common_logs = shared.value.columns
 
-        def tally_slice(texts: pa.Array) -> pa.Array:
-            words = _words(texts)
-            logs = common_logs.take(pc.index_in(words.values, common_keys)).fill_null(0).to_numpy()
+        def tally_slice(words: pa.ListArray, places: pa.ChunkedArray) -> pa.Array:
+            logs = common_logs.take(places).fill_null(0).to_numpy()
             rare = np.flatnonzero(logs == 0)
-            sums = np.bincount(pc.list_parent_indices(words), logs, len(texts)).astype(float)
+            sums = np.bincount(pc.list_parent_indices(words), logs, len(words)).astype(float)
             rare = pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets).astype("i4"), words.values.take(rare))
             return pa.StructArray.from_arrays([words.value_lengths().cast("i8"), sums, rare], ["words", "logs", "rare"])
 
-        for texts in batches:
-            yield pa.concat_arrays(list(map(tally_slice, slices(texts, _BYTES_AT_ONCE))))
+        # Every search hashes all common words anew, so it is given the words of many batches.
+        for texts in gathered(batches, _BYTES_AT_ONCE):
+            worded = [_words(texts.pop(0)) for _ in range(len(texts))]
+            places = pc.index_in(pa.chunked_array(words.values for words in worded), common_keys)
+            while worded:
+                size = len(worded[0].values)
+                yield tally_slice(worded.pop(0), places[:size])
+                places = places[size:]
         pa.default_memory_pool().release_unused()
 
     key, serial = content_key(text), F.monotonically_increasing_id().alias("serial")
     tallies = docs.select(key.alias("key"), tally(_bytes_of(text)).alias("tally"))
-    tallies = materialize(tallies.select(serial, "key", "tally.*"), "tallies")
+    tallies = materialize(tallies.select(serial, "key", "tally.*", F.size("tally.rare").alias("n_rare")), "tallies")
     rare = tallies.select("serial", F.explode("rare").alias("word"))
     known = Lookup(vocabulary.counts, is_stored=True).attach(rare, F.col("word"), "entry", F.col("serial"), "inner")
     sums = known.groupBy("serial").agg(F.expr("count(*) AS known"), F.expr("sum(log10(entry.count + 1)) AS rare_logs"))
 
     n_tokens, per_token = F.col("words") + 1, math.log10(vocabulary.tokens + vocabulary.distinct + 1)
-    n_known = F.col("words") - F.size("rare") + F.zeroifnull("known") + int(vocabulary.texts > 0)
+    n_known = F.col("words") - F.col("n_rare") + F.zeroifnull("known") + int(vocabulary.texts > 0)
     logs = F.col("logs") + F.zeroifnull("rare_logs") + math.log10(vocabulary.texts + 1)
     scores = {"n_tokens": n_tokens, "n_known": n_known, "base_score": logs - n_tokens * per_token}
     return tallies.join(sums, "serial", "left").groupBy("key").agg(*(F.max(v).alias(n) for n, v in scores.items()))

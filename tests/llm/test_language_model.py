@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings, strategies
 
@@ -174,6 +175,54 @@ def test_counting_sorts_two_numbers_for_each_byte_and_misses_no_key(monkeypatch)
     assert sum(sorted_sizes) == 2 * sum(map(len, streams))
 
 
+def counts_by_one_sort(streams, copies):
+    keys = [(piece.contexts | piece.current).ravel() for stream in streams for piece in pieces([stream])]
+    times = np.repeat(copies, [len(CONTEXTS) * len(stream) for stream in streams])
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(places, times)
+
+
+def test_most_sightings_of_a_long_corpus_are_counted_without_a_sort(monkeypatch):
+    streams, sorted_sizes = [token_stream(phrases(seed).encode()) for seed in range(1500)], []
+
+    def measured(ordered):
+        sorted_sizes.append(len(ordered))
+        return run_starts(ordered)
+
+    monkeypatch.setattr("ledgerloom.llm.context_mixing.run_starts", measured)
+    copies = [1] * len(streams)
+    assert all(map(np.array_equal, Counts.total(count_keys(streams, copies)), counts_by_one_sort(streams, copies)))
+    assert sum(sorted_sizes) < sum(map(len, streams))
+
+
+def test_sightings_that_find_their_slot_taken_are_still_counted(monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.context_mixing._TALLY_SLOTS", 256)
+    monkeypatch.setattr("ledgerloom.llm.context_mixing._SORTED_AT_ONCE", 500)
+    monkeypatch.setattr("ledgerloom.llm.context_mixing._PARTS_AT_ONCE", 2)
+    # The last stream is made-up noise of all bytes.
+    streams = [*(token_stream(phrases(seed).encode()) for seed in range(19)), random.Random(1).randbytes(20_000)]
+    copies = [3, 0, 70_000, 1] * 5
+    assert all(map(np.array_equal, Counts.total(count_keys(streams, copies)), counts_by_one_sort(streams, copies)))
+
+
+@settings(deadline=None, database=None)
+@given(strategies.lists(strategies.lists(strategies.sampled_from(range(0, 2**64, 2**59))), min_size=1))
+def test_a_merge_shows_where_the_keys_of_each_part_stand(drawn):
+    parts = [Counts.of(np.array(keys, np.uint64), np.ones(len(keys), np.int64)) for keys in drawn]
+    total, places = Counts.total_and_places(parts)
+    assert list(zip(*total)) == sorted(Counter(key for keys in drawn for key in keys).items())
+    assert [total.keys[own].tolist() for own in places] == [sorted(set(keys)) for keys in drawn]
+
+
+def test_the_cells_of_each_text_count_once_for_each_of_its_copies():
+    streams, copies = [token_stream(phrases(seed).encode()) for seed in range(90)], [5, 1, 2] * 30
+    counts = Counts.total(count_keys(streams, copies))
+    votes = training_votes(counts.evidence(counts.keys), np.full(16 * len(CONTEXTS), 0.2, np.float32))
+    one_by_one = sum(times * count_cells(votes, [stream], [1], []) for stream, times in zip(streams, copies))
+    assert np.array_equal(count_cells(votes, streams, copies, []), one_by_one)
+    assert one_by_one.sum() == 8 * np.dot(copies, list(map(len, streams)))
+
+
 @settings(deadline=None, database=None)
 @given(strategies.dictionaries(strategies.integers(0, 2**64 - 1), strategies.integers(0, 2**48)))
 def test_counts_and_evidence_survive_packing(seen):
@@ -311,6 +360,36 @@ def test_unigram_scores_equal_a_plain_count_with_most_words_shuffled(spark, with
         assert row["base_score"] == pytest.approx(expected)
 
 
+@pytest.fixture
+def with_tiny_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_the_words_of_many_small_batches_are_counted_and_searched_at_once(spark, monkeypatch, with_tiny_batches):
+    calls = spark.sparkContext.accumulator(0)
+
+    class Watched:
+        def __getattr__(self, name):
+            if name in ("value_counts", "index_in"):
+                calls.add(1)
+            return getattr(pc, name)
+
+    monkeypatch.setattr("ledgerloom.llm.language_model.pc", Watched())
+    docs = corpus(spark, list(map(phrases, range(20)))).coalesce(1)
+    assert values(score_unigrams(docs, count_vocabulary(docs)), "n_known") == [121] * 20
+    assert calls.value == 2
+
+
+def test_texts_keep_their_own_words_however_batches_are_gathered(spark, monkeypatch, with_tiny_batches):
+    monkeypatch.setattr("ledgerloom.llm.language_model._BYTES_AT_ONCE", 24)
+    texts = [*[None, "", " "] * 4, "a b", "", "c", prose(1, 50), "a", None]
+    docs = corpus(spark, texts).coalesce(1)
+    scored = score_unigrams(docs, count_vocabulary(docs))
+    assert values(scored, "doc_id", "n_known") == list(enumerate(len((text or "").split()) + 1 for text in texts))
+
+
 def test_without_training_texts_every_bit_costs_one(spark):
     nothing, docs = corpus(spark, []), corpus(spark, ["ab"])
     untrained = train_language_model(nothing)
